@@ -1,0 +1,45 @@
+"""Upserts into a partitioned table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from feelift.sources.scratch import materialize
+from feelift.sources.store import Labels, TableStore
+
+
+def partition_values(column: str, *frames: DataFrame) -> list:
+    """The values that a partition column has in any of the frames: days or loads, so a short list."""
+    values = reduce(DataFrame.union, (frame.select(column) for frame in frames)).distinct()
+    return sorted(row[0] for row in values.collect())
+
+
+def upsert(
+    store: TableStore,
+    name: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    partition_by: str,
+    labels: Labels,
+    resolve: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Merge rows into a table, rewriting only the partitions that gain a row or hold a changed key.
+
+    A change replaces the stored rows with its keys. With ``resolve``, stored and new rows are given
+    to that function instead, and it returns those that remain.
+    """
+    if not store.exists(name):
+        store.write(name, changes, partition_by, labels)
+        return
+    changes = materialize(changes)
+    changed_keys = changes.select(*keys)
+    touched = partition_values(partition_by, changes, store.read(name).join(changed_keys, list(keys), "semi"))
+    stored = store.read(name, touched)
+    if resolve is None:
+        merged = changes.unionByName(stored.join(changed_keys, list(keys), "anti"))
+    else:
+        merged = resolve(changes.unionByName(stored))
+    store.replace_partitions(name, merged, partition_by, touched, labels)

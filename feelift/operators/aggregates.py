@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feelift.operators.joins import join_back
 from feelift.terms import CONTROL
 
 
@@ -50,3 +51,31 @@ def of_control(value: str | Column, keys: Sequence[str]) -> Column:
 
 def without_control(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("variant") != CONTROL)
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bucket_width: int) -> DataFrame:
+    """The ``median`` of an integer column per group, without gathering a group's values in one task.
+
+    Counting by bucket shows which one or two buckets hold the middle. Only their distinct values,
+    at most ``bucket_width`` each, are ever sorted. The rows are read twice.
+    """
+    bucket = [*keys, "bucket"]
+    values = rows.where(F.isnotnull(value)).withColumn("bucket", F.expr(f"{value} DIV {bucket_width}"))
+    size, through, total = F.col("count"), F.col("through"), F.col("total")
+    holds_middle = (2 * through >= total) & (2 * (through - size) <= total)
+
+    group = Window.partitionBy(*keys)
+    middle_buckets = (
+        values.groupBy(*bucket)
+        .count()
+        .withColumns({"through": F.sum(size).over(group.orderBy("bucket")), "total": F.sum(size).over(group)})
+        .where(holds_middle)
+        .select(*bucket, total, (through - size).alias("before"))
+    )
+    return (
+        join_back(values.groupBy(*bucket, value).count(), middle_buckets, bucket)
+        .withColumn("through", F.col("before") + F.sum(size).over(Window.partitionBy(*bucket).orderBy(value)))
+        .where(holds_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
+    )

@@ -32,6 +32,7 @@ from feelift.terms import (
     WHOLE_TEST,
 )
 
+VISIT = [*SESSION_DAY, DEVICE, "zone_id", "vendor_code", "target_group"]
 AT_VENDOR = "vendor_code IS NOT NULL"
 
 _STEPS = {
@@ -65,7 +66,7 @@ _UPPER_COUNTS = {
 
 def visits(events: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
     """One row per session, device, zone, vendor and target group, with the funnel steps it reached."""
-    return events.groupBy(*SESSION_DAY, DEVICE, "zone_id", "vendor_code", "target_group", *segments).agg(
+    return events.groupBy(*VISIT, *segments).agg(
         *(F.expr(f"bool_or({condition}) AS {step}") for step, condition in _STEPS.items())
     )
 

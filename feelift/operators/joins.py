@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feelift.sources.scratch import materialize
+
 # Stored bytes, so this leaves room for compressed lists to expand many times over in memory.
 MAX_LOOKUP_SOURCE_BYTES = 4 * 1024 * 1024
+MAX_SUMMARY_ROWS = 200_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -26,6 +29,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if source_bytes(lookup) <= MAX_LOOKUP_SOURCE_BYTES else lookup
 
 
+def broadcast_if_few(summary: DataFrame) -> DataFrame:
+    """Compute a narrow summary of large data now, and broadcast it only if it has few rows."""
+    summary = materialize(summary)
+    return F.broadcast(summary) if summary.count() <= MAX_SUMMARY_ROWS else summary
+
+
 def flag_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether the lookup has the row's keys. Rows never multiply."""
     known = lookup.select(*keys).distinct().withColumn(flag, F.lit(True))

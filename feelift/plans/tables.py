@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
+from feelift.inference import devices
 from feelift.operators import conversion, orders, pricing, sessions, setup
 from feelift.operators.grain import Grain, daily_part, overall_part
 from feelift.sources.raw import RawSources, Sources
@@ -113,9 +114,14 @@ class ExperimentTables:
         """Stands in for ``session_events`` where no column of the events is needed."""
         return sessions.sessions_with_events(self.test_sessions, self.config)
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """``session_events`` with its repeats. Removing them needs every column; keeping them does not."""
+        return sessions.session_events(self.test_sessions, self.target_groups, self.config)
+
     @cached_property
     def session_events(self) -> DataFrame:
-        return sessions.session_events(self.test_sessions, self.target_groups, self.config).distinct()
+        return self.events.distinct()
 
     @cached_property
     def sessions_with_price(self) -> DataFrame:
@@ -127,15 +133,13 @@ class ExperimentTables:
 
     @cached_property
     def clean_events(self) -> DataFrame:
-        """A cheaper ``clean_sessions`` for readers that ignore repeats and price schemes.
-
-        Without the step that removes repeats, only the columns in use are read and shuffled.
-        """
-        events = sessions.session_events(self.test_sessions, self.target_groups, self.config)
-        lean = self.using(session_events=events, last_price_seen=self.target_vendor_prices)
-        return setup.drop_invalid_schemes(lean.sessions_with_price, self.valid_schemes).drop(
-            "vendor_price_scheme_type", "scheme_id"
+        """A much cheaper ``clean_sessions`` for readers that ignore repeats and price schemes."""
+        lean = self.using(
+            session_events=self.events,
+            last_price_seen=self.target_vendor_prices,
+            valid_schemes=self.valid_schemes,
         )
+        return lean.clean_sessions.drop("vendor_price_scheme_type", "scheme_id")
 
     @cached_property
     def session_event_strings(self) -> DataFrame:
@@ -149,6 +153,16 @@ class ExperimentTables:
     def enriched_sessions(self) -> DataFrame:
         return sessions.enrich_sessions(self.clean_sessions, self.session_event_strings, self.treatment_scope)
 
+    @cached_property
+    def exposures(self) -> DataFrame:
+        return devices.exposures(self.exposed_sessions)
+
+    @cached_property
+    def device_outcomes(self) -> DataFrame:
+        return devices.device_outcomes(
+            self.exposures, self.clean_orders, self.sources["session_orders"], self.config
+        )
+
     def flagged_visits(self, upper_funnel: bool = False, segments: Sequence[str] = ()) -> DataFrame:
         """The enriched sessions, reduced to what conversion counts need. This runs a Spark job.
 

@@ -35,6 +35,7 @@ class _Manifest:
     version: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)  # by partition value
+    last_written: list[str] = field(default_factory=list)
     labels: dict[str, Any] = field(default_factory=dict)
 
 
@@ -58,6 +59,14 @@ class TableStore:
         """The labels of the latest commit; none for a table that does not exist."""
         return self._manifest(name).labels
 
+    def partitions(self, name: str) -> list[str]:
+        """The values, as text, of the partitions that hold rows."""
+        return sorted(self._manifest(name).folders)
+
+    def last_written(self, name: str) -> list[str]:
+        """The partitions that the latest commit wrote rows to."""
+        return self._manifest(name).last_written
+
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A snapshot of the table, or of some partitions, that later writes do not change."""
         manifest = self._manifest(name)
@@ -119,10 +128,14 @@ class TableStore:
     ) -> None:
         if kept and _column_types(StructType.fromJson(previous.schema)) != _column_types(rows.schema):
             raise ValueError(f"the new rows of {name} do not have the columns of the stored ones")
-        folders = dict(kept)
-        for key, folder in self._write_files(f"{self.root}/{name}", rows, partition_by).items():
-            folders[key] = [*kept.get(key, []), folder]
-        manifest = _Manifest(previous.version + 1, rows.schema.jsonValue(), folders, dict(labels or {}))
+        written = self._write_files(f"{self.root}/{name}", rows, partition_by)
+        manifest = _Manifest(
+            version=previous.version + 1,
+            schema=rows.schema.jsonValue(),
+            folders=kept | {key: [*kept.get(key, []), folder] for key, folder in written.items()},
+            last_written=list(written),
+            labels=dict(labels or {}),
+        )
         self._files.publish_text(
             f"{self.root}/{name}/versions", f"{manifest.version:010d}.json", json.dumps(asdict(manifest))
         )
