@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feelift.config import ExperimentConfig
 from feelift.functions.decimals import exact
 from feelift.operators.joins import flag_matches, join_back
+from feelift.operators.nested import unnest
 from feelift.operators.orders import ORDER_CODE, TAGGED_ZONE, finance_records, order_conditions
 from feelift.operators.setup import active_zones, by_experiment, marketplace_entities
 from feelift.operators.spatial import with_containing_zones
@@ -61,19 +62,18 @@ def order_attrition(
     vendor = [*TEST, "vendor_id"]
     members = by_experiment(groups).selectExpr(*TEST, "vendor_code AS vendor_id", "tg_name AS target_group")
     allowed = members.join(schemes, [*TEST, "target_group"])
-    lon, lat = F.col("longitude"), F.col("latitude")
     flagged = (
         join_back(sources["session_orders"], _delivery_places(sources["warehouse_orders"]), ORDER_CODE, "left")
         .transform(flag_matches, marketplace_entities(sources["entities"]), ["entity_id"], "active")
         .transform(flag_matches, shapes, TAGGED_ZONE, "test_zone")
         .transform(flag_matches, members, vendor, "target_vendor")
         .transform(flag_matches, allowed, [*vendor, "variant", "scheme_id"], "allowed")
-        .transform(with_containing_zones, shapes, TAGGED_ZONE, lon, lat)
+        .transform(with_containing_zones, shapes, TAGGED_ZONE, "longitude", "latitude")
     )
     requirements = order_conditions(config) | {
         "inactive_entity": F.col("active"),
         "zone_not_in_test": F.col("test_zone"),
-        "no_location": lon.isNotNull() & lat.isNotNull(),
+        "no_location": F.isnotnull("longitude") & F.isnotnull("latitude"),
         "outside_zone": F.size("containing_zones") > 0,
         "invalid_scheme": F.col("allowed") | ~F.col("target_vendor"),
     }
@@ -88,7 +88,7 @@ def order_zone_assignment(sources: Sources) -> DataFrame:
     tags = sources["session_orders"].groupBy(*ORDER_CODE).agg(F.min("zone_id").alias("tagged_zone_id"))
     places = _delivery_places(sources["warehouse_orders"]).join(tags, ORDER_CODE, "left")
     zones = active_zones(sources["countries"])
-    return with_containing_zones(places, zones, ["entity_id"], F.col("longitude"), F.col("latitude")).selectExpr(
+    return with_containing_zones(places, zones, ["entity_id"], "longitude", "latitude").selectExpr(
         "entity_id",
         "platform_order_code",
         "bigint(size(containing_zones)) AS zone_count",
@@ -101,9 +101,9 @@ def order_zone_assignment(sources: Sources) -> DataFrame:
 def transaction_reconciliation(app_sessions: DataFrame, session_orders: DataFrame) -> DataFrame:
     """Order codes that the app tracked, that were booked, or both, by the day on which they first appear."""
     tracked = (
-        app_sessions.selectExpr("entity_id", DAY, "inline(arrays_zip(events.event_action, events.transaction_id))")
+        unnest(app_sessions, "events", {"event_action": "event_action", "platform_order_code": "transaction_id"})
         .where(F.col("event_action") == PURCHASE)
-        .selectExpr("entity_id", "transaction_id AS platform_order_code", f"{DAY} AS tracked_on")
+        .selectExpr(*ORDER_CODE, f"{DAY} AS tracked_on")
     )
     booked = session_orders.selectExpr(*ORDER_CODE, f"{DAY} AS booked_on")
     return (

@@ -1,4 +1,4 @@
-"""Planar geometry on longitude and latitude.
+"""Planar geometry on longitude and latitude, as SQL expressions over named columns.
 
 A ring is an array of ``struct<lon, lat>`` points. A shape is an array of rings: its outline, then
 its holes. Edges are straight lines in degrees, which is accurate for zones the size of a city.
@@ -6,62 +6,44 @@ its holes. Edges are straight lines in degrees, which is accurate for zones the
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 BANDS_PER_DEGREE = 256  # a latitude band is about 430 m high
 
 _INSIDE, _ON_BORDER, _OUTSIDE = -1, 0, 1
 
 
-def point_text(point: Column) -> Column:
+def point_text(point: str) -> str:
     """The point as well-known text, null if a coordinate is missing."""
-    return F.concat(F.lit("POINT("), point["lon"], F.lit(" "), point["lat"], F.lit(")"))
+    return f"concat('POINT(', {point}.lon, ' ', {point}.lat, ')')"
 
 
-def latitude_band(lat: Column) -> Column:
+def latitude_band(lat: str) -> str:
     """The number of the horizontal band that a latitude lies in."""
-    return F.floor(F.greatest(F.least(lat, F.lit(90.0)), F.lit(-90.0)) * BANDS_PER_DEGREE)
-
-
-def ring_edges(ring: Column) -> Column:
-    """The edges of a ring, each with its two ends and the range of bands that it touches."""
+    return f"floor(greatest(least({lat}, 90D), -90D) * {BANDS_PER_DEGREE})"
 
-    def edge(start: Column, position: Column) -> Column:
-        end = ring[(position + 1) % F.size(ring)]
-        y1, y2 = start["lat"], end["lat"]
-        return F.struct(
-            start["lon"].alias("x1"),
-            y1.alias("y1"),
-            end["lon"].alias("x2"),
-            y2.alias("y2"),
-            latitude_band(F.least(y1, y2)).alias("first_band"),
-            latitude_band(F.greatest(y1, y2)).alias("last_band"),
-        )
 
-    return F.transform(ring, edge)
+def ring_edges(ring: str) -> str:
+    """The edges of a ring, each from its southern end ``(x1, y1)`` to its northern end ``(x2, y2)``."""
+    return f"""zip_with({ring}, array_append(slice({ring}, 2, size({ring})), get({ring}, 0)), (a, b) ->
+        if(a.lat <= b.lat,
+            named_struct('x1', a.lon, 'y1', a.lat, 'x2', b.lon, 'y2', b.lat),
+            named_struct('x1', b.lon, 'y1', b.lat, 'x2', a.lon, 'y2', a.lat)))"""
 
 
-def _position(edges: Column, x: Column, y: Column) -> Column:
+def _position(edges: str, x: str, y: str) -> str:
     """Where a point lies relative to a ring: each edge that a ray to the east crosses flips the side."""
-
-    def step(side: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
-        turn = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when((y < F.least(y1, y2)) | (y > F.greatest(y1, y2)), side)
-            .when((turn == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), _ON_BORDER)
-            .when(((y1 > y) != (y2 > y)) & ((turn > 0) == (y2 > y1)), -side)
-            .otherwise(side)
-        )
-
-    return F.aggregate(edges, F.lit(_OUTSIDE), step)
+    return f"""aggregate({edges}, {_OUTSIDE}, (side, e) -> if({y} >= e.y1 AND {y} <= e.y2,
+        CASE signum((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))
+            WHEN 1 THEN if({y} < e.y2, -side, side)
+            WHEN -1 THEN side
+            ELSE if({x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2), {_ON_BORDER}, side)
+        END,
+        side))"""
 
 
-def contains(outline: Column, holes: Column, lon: Column, lat: Column) -> Column:
+def contains(outline: str, holes: str, lon: str, lat: str) -> str:
     """Whether a point is strictly inside the outline and neither in nor on a hole.
 
     Rings are given as edges. Only the edges that reach the point's latitude need to be among them.
     """
-    outside_holes = F.forall(holes, lambda hole: _position(hole, lon, lat) == _OUTSIDE)
-    return (_position(outline, lon, lat) == _INSIDE) & outside_holes
+    outside_holes = f"forall({holes}, hole -> {_position('hole', lon, lat)} = {_OUTSIDE})"
+    return f"({_position(outline, lon, lat)} = {_INSIDE} AND {outside_holes})"

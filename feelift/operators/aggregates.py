@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,23 +21,18 @@ def distinct_counts(rows: DataFrame, keys: Sequence[str], counts: Mapping[str, t
     """
     if len(counts) > 63:
         raise ValueError("at most 63 counts fit into one pass")
-    bits = defaultdict(list)
-    for position, (column, condition) in enumerate(counts.values()):
-        bits[column].append(f"if({condition}, {1 << position}L, 0L)")
-    members = ", ".join(
-        f"{kind}, string({column}), {' | '.join(marks)}" for kind, (column, marks) in enumerate(bits.items())
+    counted = list(dict.fromkeys(column for column, _ in counts.values()))
+    marks = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, (_, condition) in enumerate(counts.values()))
+    totals = (
+        F.expr(f"count(if(bit_get(marks, {bit}) = 1, {column}, NULL)) AS {name}")
+        for bit, (name, (column, _)) in enumerate(counts.items())
     )
     return (
-        rows.selectExpr(*keys, f"stack({len(bits)}, {members}) AS (kind, member, marks)")
-        .groupBy(*keys, "kind", "member")
-        .agg(F.bit_or("marks").alias("marks"))
+        rows.withColumn("marks", F.expr(marks))
+        .groupingSets([[*keys, column] for column in counted], *keys, *counted)
+        .agg(F.expr("bit_or(marks) AS marks"))
         .groupBy(*keys)
-        .agg(
-            *(
-                F.expr(f"count(member) FILTER (WHERE bit_get(marks, {position}) = 1) AS {name}")
-                for position, name in enumerate(counts)
-            )
-        )
+        .agg(*totals)
     )
 
 

@@ -115,7 +115,7 @@ def orders_in_test_zones(sources: Sources, polygons: DataFrame, config: Experime
         .join(_regions(sources["entities"]), "entity_id")
         .join(finance_records(sources["warehouse_orders"]), ORDER_CODE)
     )
-    return inside_zones(located, shapes, TAGGED_ZONE, F.col("longitude"), F.col("latitude"), "inner")
+    return inside_zones(located, shapes, TAGGED_ZONE, "longitude", "latitude", "inner")
 
 
 def order_fact(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
 from feelift.operators.joins import broadcast_if_small
+from feelift.operators.nested import unnest
 from feelift.operators.setup import by_experiment
 from feelift.operators.spatial import inside_zones
 from feelift.terms import DAY, TEST
@@ -29,6 +30,14 @@ PRICE_COLUMNS = [
     "created_at",
 ]
 
+# The columns of a quote, each with its field in an element of a call's vendors.
+QUOTE_FIELDS = {
+    "vendor_code": "id",
+    "vertical_parent": "vertical_parent",
+    "vendor_price_scheme_type": "meta_data.vendor_price_scheme_type",
+    "scheme_id": "meta_data.scheme_id",
+}
+
 # Decides which of two quotes is the later: the time, then every other column, so ties never depend
 # on row order. The first four are all that matters for attaching a scheme to an event.
 SCHEME_RECENCY = ["created_at", "scheme_id", "vendor_price_scheme_type", DAY]
@@ -52,7 +61,7 @@ def pricing_log_rows(
             "customer.session.id AS dps_session_id",
             "customer.session.timestamp AS session_timestamp",
             "customer.user_id AS perseus_id",
-            "customer.location",
+            "customer.location.*",
             DAY,
             "created_at",
             "endpoint",
@@ -61,15 +70,12 @@ def pricing_log_rows(
         )
         .where(F.col("variant").isin(*config.variants))
     )
-    in_zones = inside_zones(
-        calls, by_experiment(polygons), [*TEST, "country_code"], F.col("location.lon"), F.col("location.lat")
-    )
+    in_zones = inside_zones(calls, by_experiment(polygons), [*TEST, "country_code"], "lon", "lat")
     vendors = vendor_directory.where(F.col("vertical_type").isin(*config.verticals))
     return (
-        in_zones.selectExpr("*", "inline(vendors) AS (vendor_code, vertical_parent, scheme)")
+        unnest(in_zones, "vendors", QUOTE_FIELDS)
         .where(F.col("vertical_parent").isin(*config.parent_verticals))
         .join(broadcast_if_small(vendors), ["entity_id", "vendor_code"], "semi")
-        .selectExpr("*", "scheme.*")
         .selectExpr(*PRICE_COLUMNS)
     )
 

@@ -9,30 +9,29 @@ from feelift.config import ExperimentConfig
 from feelift.functions.geometry import point_text
 from feelift.functions.text import joined_values
 from feelift.operators.joins import broadcast_if_small, join_back
+from feelift.operators.nested import unnest
 from feelift.operators.orders import TAGGED_ZONE
 from feelift.operators.setup import by_experiment, with_target_group
 from feelift.operators.spatial import inside_zones
-from feelift.terms import ARM, CELL, DAY, DEVICE, NO_VENDOR, NON_TARGET, SESSION, TEST
+from feelift.terms import ARM, CELL, DAY, NO_VENDOR, NON_TARGET, SESSION, TEST
 
 # A session id may recur on another day or in another variant, and is then judged separately.
 SESSION_DAY = [SESSION, DAY, *ARM]
 
-_APP_FIELDS = [
-    DAY,
+EVENT_COLUMNS = [
+    "created_date",
     "entity_id",
     "platform",
     "brand",
-    SESSION,
+    "events_ga_session_id",
     "fullvisitor_id",
     "visit_id",
     "has_transaction",
     "total_transactions",
     "ga_dps_session_id",
-]
-_PRICING_FIELDS = [
     "dps_session_timestamp",
     "endpoint",
-    DEVICE,
+    "perseus_client_id",
     "variant",
     "experiment_id",
     "vertical_parent",
@@ -41,8 +40,6 @@ _PRICING_FIELDS = [
     "variant_concat",
     "location_concat",
     "customer_status_concat",
-]
-_EVENT_FIELDS = [
     "event_action",
     "vendor_code",
     "target_group",
@@ -50,9 +47,24 @@ _EVENT_FIELDS = [
     "event_time",
     "transaction_id",
     "expedition_type",
+    "city_id",
+    "city_name",
+    "zone_id",
+    "zone_name",
+    "timezone",
+    "ga_location",
 ]
-_ZONE_FIELDS = ["city_id", "city_name", "zone_id", "zone_name", "timezone"]
 
+_EVENT_FIELDS = ("vertical_type", "event_action", "vendor_code", "event_time", "transaction_id", "expedition_type")
+_ZONE_FIELDS = {
+    "zone_id": "id",
+    "zone_name": "name",
+    "city_id": "city_id",
+    "city_name": "city_name",
+    "timezone": "timezone",
+}
+
+SCHEME_COLUMNS = ["vendor_price_scheme_type", "scheme_id"]
 SESSION_TAGS = [
     "all_events_per_ga_session",
     "all_tgs_per_ga_session",
@@ -67,20 +79,18 @@ def sessions_in_test_zones(
     """One row per session of a test and test zone that it is tagged with, its events still nested."""
     return (
         config.restrict(app_sessions)
-        .selectExpr(*_APP_FIELDS, "sessions.*", "country_code", "ga_location", "events", "dps_zone")
+        .selectExpr("*", "sessions.*")
         .where(F.col("variant").isin(*config.variants))
         .where(F.col("vertical_parent").isin(*config.parent_verticals))
-        .withColumn("zone", F.explode("dps_zone"))
-        .withColumns({name: F.col("zone." + name.removeprefix("zone_")) for name in _ZONE_FIELDS})
+        .transform(unnest, "dps_zone", _ZONE_FIELDS)
         .join(broadcast_if_small(by_experiment(test_zones)), TAGGED_ZONE, "semi")
-        .drop("dps_zone", "zone")
     )
 
 
 def located_in_tagged_zone(test_sessions: DataFrame, polygons: DataFrame) -> DataFrame:
     """Keep a session's zone only if the session's location really lies in that zone."""
-    lon, lat = F.col("ga_location.lon"), F.col("ga_location.lat")
-    return inside_zones(test_sessions, by_experiment(polygons), TAGGED_ZONE, lon, lat)
+    shapes = by_experiment(polygons)
+    return inside_zones(test_sessions, shapes, TAGGED_ZONE, "ga_location.lon", "ga_location.lat")
 
 
 def session_events(test_sessions: DataFrame, groups: DataFrame, config: ExperimentConfig) -> DataFrame:
@@ -91,12 +101,12 @@ def session_events(test_sessions: DataFrame, groups: DataFrame, config: Experime
     """
     vertical = F.col("vertical_type")
     return (
-        test_sessions.withColumn("ga_location", point_text(F.col("ga_location")))
-        .selectExpr("*", "inline_outer(events)")
+        test_sessions.withColumn("ga_location", F.expr(point_text("ga_location")))
+        .transform(unnest, "events", {name: name for name in _EVENT_FIELDS}, outer=True)
         .where(vertical.isNull() | vertical.isin(*config.verticals))
         .transform(with_target_group, groups, "vendor_code")
         .withColumn("target_group", F.nvl2("vendor_code", "target_group", F.lit(NO_VENDOR)))
-        .selectExpr(*_APP_FIELDS, *_PRICING_FIELDS, *_EVENT_FIELDS, *_ZONE_FIELDS, "ga_location")
+        .selectExpr(*EVENT_COLUMNS)
     )
 
 
@@ -110,9 +120,8 @@ def sessions_with_events(test_sessions: DataFrame, config: ExperimentConfig) ->
 def sessions_with_price(events: DataFrame, last_prices: DataFrame) -> DataFrame:
     """Add the scheme last shown for each event's vendor, if it was shown on the session's day."""
     keys = ["ga_dps_session_id", "vendor_code", DAY, *TEST]
-    scheme = ["vendor_price_scheme_type", "scheme_id"]
-    prices = last_prices.withColumnRenamed("dps_session_id", "ga_dps_session_id").selectExpr(*keys, *scheme)
-    return events.join(prices, keys, "left").selectExpr(*events.columns, *scheme)
+    prices = last_prices.withColumnRenamed("dps_session_id", "ga_dps_session_id").selectExpr(*keys, *SCHEME_COLUMNS)
+    return events.join(prices, keys, "left").selectExpr(*events.columns, *SCHEME_COLUMNS)
 
 
 def session_event_strings(events: DataFrame) -> DataFrame:

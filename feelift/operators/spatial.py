@@ -1,53 +1,72 @@
 """Joins between points and zone shapes.
 
 Shapes are cut into narrow latitude bands, each holding only the edges that touch it. A point joins
-on its band, an ordinary equality key, and is then tested exactly against a handful of edges
-instead of whole outlines. A point lies in one band only, so no match is found twice.
+on its band, an ordinary equality key, and lies in one band only, so no match is found twice. Most
+points fall in the stretch of a band that no edge comes near and are settled by two comparisons.
+The others are tested exactly against the band's few edges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.functions.geometry import contains, latitude_band, ring_edges
+from feelift.functions.geometry import BANDS_PER_DEGREE, contains, latitude_band, ring_edges
 from feelift.operators.joins import broadcast_if_small
 
 
 def _zone_bands(zones: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per ``zone_shape`` and band, with the ``piece`` of the shape that lies in the band."""
-    outline, band = F.get("zone_shape", 0), F.col("band")
-    shapes = zones.where(F.size(outline) > 0).select(
-        *keep,
-        F.array_min(outline["lon"]).alias("west"),
-        F.array_max(outline["lon"]).alias("east"),
-        latitude_band(F.array_min(outline["lat"])).alias("south"),
-        latitude_band(F.array_max(outline["lat"])).alias("north"),
-        F.transform("zone_shape", ring_edges).alias("rings"),
+    bands = f"sequence({latitude_band('array_min(corners.lat)')}, {latitude_band('array_max(corners.lat)')})"
+    shapes = (
+        zones.selectExpr(*keep, "zone_shape", "get(zone_shape, 0) AS corners")
+        .where("size(corners) > 0")
+        .selectExpr(
+            *keep,
+            "array_min(corners.lon) AS west",
+            "array_max(corners.lon) AS east",
+            f"transform(zone_shape, ring -> {ring_edges('ring')}) AS rings",
+            f"{bands} AS bands",
+        )
     )
-
-    def in_band(edges: Column) -> Column:
-        return F.filter(edges, lambda edge: band.between(edge["first_band"], edge["last_band"]))
-
-    piece = F.struct(
-        "west",
-        "east",
-        in_band(F.get("rings", 0)).alias("outline"),
-        F.transform(F.slice("rings", 2, F.size("rings")), in_band).alias("holes"),
+    cut = (
+        shapes.withColumn("band", F.explode("bands"))
+        .selectExpr("*", f"band / {BANDS_PER_DEGREE} AS south", f"(band + 1) / {BANDS_PER_DEGREE} AS north")
+        .selectExpr(
+            *keep,
+            "band",
+            "west",
+            "east",
+            "south",
+            "(west + east) / 2 AS middle",
+            "transform(rings, ring -> filter(ring, e -> e.y2 >= south AND e.y1 <= north)) AS rings",
+        )
+        .selectExpr("*", "rings[0] AS outline", "slice(rings, 2, size(rings)) AS holes")
     )
-    return shapes.withColumn("band", F.explode(F.sequence("south", "north"))).select(
-        *keep, "band", piece.alias("piece")
+    # The clear stretch reaches from the middle of the shape to the nearest edge on either side.
+    return cut.selectExpr(
+        *keep,
+        "band",
+        f"""struct(
+            west, east, outline, holes,
+            aggregate(flatten(rings), if({contains("outline", "holes", "middle", "south")}, west, east),
+                (x, e) -> if(least(e.x1, e.x2) <= middle, greatest(x, e.x1, e.x2), x)) AS clear_west,
+            aggregate(flatten(rings), east,
+                (x, e) -> if(greatest(e.x1, e.x2) >= middle, least(x, e.x1, e.x2), x)) AS clear_east
+        ) AS piece""",
     )
 
 
-def _in_piece(piece: Column, lon: Column, lat: Column) -> Column:
-    return lon.between(piece["west"], piece["east"]) & contains(piece["outline"], piece["holes"], lon, lat)
+def _in_piece(piece: str, lon: str, lat: str) -> str:
+    return f"""{lon} > {piece}.west AND {lon} < {piece}.east AND abs({lat}) <= 90 AND (
+        {lon} > {piece}.clear_west AND {lon} < {piece}.clear_east
+        OR {contains(f"{piece}.outline", f"{piece}.holes", lon, lat)})"""
 
 
 def inside_zones(
-    points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: Column, lat: Column, how: str = "semi"
+    points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str, how: str = "semi"
 ) -> DataFrame:
     """The rows whose point lies in the ``zone_shape`` of a zone with the same keys.
 
@@ -55,24 +74,24 @@ def inside_zones(
     """
     renamed = {key: f"{key}_of_zone" for key in keys}
     bands = _zone_bands(zones, keys).withColumnsRenamed(renamed)
-    same_keys = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
-    match = same_keys & (latitude_band(lat) == F.col("band")) & _in_piece(F.col("piece"), lon, lat)
-    return points.join(broadcast_if_small(bands), match, how).drop(*bands.columns)
+    equal = renamed | {latitude_band(lat): "band"}
+    match = " AND ".join([*(f"{own} = {other}" for own, other in equal.items()), _in_piece("piece", lon, lat)])
+    return points.join(broadcast_if_small(bands), F.expr(match), how).drop(*bands.columns)
 
 
 def with_containing_zones(
-    points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: Column, lat: Column
+    points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str
 ) -> DataFrame:
     """Add ``containing_zones``: the distinct ids of the zones with the same keys that hold the point."""
     candidates = (
         _zone_bands(zones.withColumn("id", F.col("zone_id")).where("id IS NOT NULL"), [*keys, "id"])
         .groupBy(*keys, "band")
-        .agg(F.collect_list(F.struct("id", "piece")).alias("candidates"))
+        .agg(F.expr("collect_list(struct(id, piece)) AS candidates"))
     )
-    hits = F.filter("candidates", lambda zone: _in_piece(zone["piece"], lon, lat))
+    hits = f"filter(candidates, zone -> {_in_piece('zone.piece', lon, lat)})"
     return (
-        points.withColumn("band", latitude_band(lat))
+        points.withColumn("band", F.expr(latitude_band(lat)))
         .join(broadcast_if_small(candidates), [*keys, "band"], "left")
-        .withColumn("containing_zones", F.coalesce(F.array_distinct(hits["id"]), F.array()))
+        .withColumn("containing_zones", F.expr(f"coalesce(array_distinct({hits}.id), array())"))
         .drop("band", "candidates")
     )

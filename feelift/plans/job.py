@@ -103,7 +103,7 @@ class AnalysisJob:
         name = "enriched_sessions"
         self.store.write(name, self.tables.clean_sessions)
         cleaned = self.store.read(name)
-        return self.save(name, self.tables.using(clean_sessions=cleaned, clean_events=cleaned).enriched_sessions)
+        return self.save(name, self.tables.using(clean_sessions=cleaned).enriched_sessions)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table and return it as stored."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,12 +134,15 @@ class ExperimentTables:
     @cached_property
     def clean_events(self) -> DataFrame:
         """A much cheaper ``clean_sessions`` for readers that ignore repeats and price schemes."""
-        lean = self.using(
-            session_events=self.events,
-            last_price_seen=self.target_vendor_prices,
-            valid_schemes=self.valid_schemes,
-        )
-        return lean.clean_sessions.drop("vendor_price_scheme_type", "scheme_id")
+        return self._clean(lambda events: events)
+
+    def _clean(self, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Cleaned events after ``shrink``, which goes before the join with prices unless that is stored."""
+        if self._known.keys() & {"sessions_with_price", "clean_sessions"}:
+            return shrink(self.clean_sessions)
+        rows = shrink(self.events)
+        priced = sessions.sessions_with_price(rows, self.target_vendor_prices)
+        return setup.drop_invalid_schemes(priced, self.valid_schemes).drop(*sessions.SCHEME_COLUMNS)
 
     @cached_property
     def session_event_strings(self) -> DataFrame:
@@ -168,8 +171,10 @@ class ExperimentTables:
 
         Events without a vendor count in the upper funnel only, and are left out unless it is wanted.
         """
-        events = self.clean_events if upper_funnel else self.clean_events.where(conversion.AT_VENDOR)
-        return conversion.flag_visits(materialize(conversion.visits(events, segments)))
+        wanted = "true" if upper_funnel else conversion.AT_VENDOR
+        price_key = "ga_dps_session_id"
+        visits = self._clean(lambda events: conversion.visits(events.where(wanted), [price_key, *segments]))
+        return conversion.flag_visits(materialize(visits.drop(price_key)))
 
     def funnel_counts(self, grain: Grain, upper_funnel: bool = True) -> DataFrame:
         return conversion.funnel_counts(self.flagged_visits(upper_funnel), grain)

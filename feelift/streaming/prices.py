@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.incremental.upsert import upsert
-from feelift.operators.pricing import PRICE_KEY, last_price_seen
+from feelift.operators.nested import unnest
+from feelift.operators.pricing import PRICE_KEY, QUOTE_FIELDS, last_price_seen
 from feelift.operators.setup import with_scheme_check, with_target_group
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.store import Labels, TableStore
@@ -40,8 +41,7 @@ def stream_scheme_monitor(
     running = (
         pricing_logs.selectExpr("*", "inline(customer.experiments) AS (experiment_id, variant)")
         .where(F.col("variant").isin(*static.config.variants))
-        .selectExpr("*", "inline(vendors) AS (vendor_code, vertical_parent, scheme)")
-        .selectExpr("*", "scheme.scheme_id")
+        .transform(unnest, "vendors", QUOTE_FIELDS)
         .transform(with_target_group, static.target_groups, "vendor_code")
         .where(F.col("target_group") != NON_TARGET)
         .transform(with_scheme_check, static.valid_schemes)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.time import MINUTE, utc_day
+from feelift.operators.nested import unnest
+from feelift.operators.pricing import QUOTE_FIELDS
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.sink import enter_in_ledger, maintain
 from feelift.terms import DAY
@@ -31,9 +33,9 @@ def stream_order_quotes(
     orders = session_orders.selectExpr(
         "entity_id", "dps_sessionid AS session_id", "vendor_id", "order_placed_at AS at", "scheme_id", "order_id"
     )
-    quotes = pricing_logs.selectExpr(
-        "entity_id", "customer.session.id AS session_id", "created_at AS at", "explode(vendors) AS vendor"
-    ).selectExpr("entity_id", "session_id", "vendor.id AS vendor_id", "at", "vendor.meta_data.scheme_id")
+    quotes = unnest(pricing_logs, "vendors", QUOTE_FIELDS).selectExpr(
+        "entity_id", "customer.session.id AS session_id", "vendor_code AS vendor_id", "created_at AS at", "scheme_id"
+    )
     both = orders.unionByName(quotes, allowMissingColumns=True).dropna(subset=_SESSION_VENDOR)
 
     def apply(batch: DataFrame, labels: Labels) -> None:
