@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 from datetime import date
 
@@ -21,17 +22,17 @@ class ExperimentConfig:
     get their own columns in the wide report.
     """
 
-    entities: tuple[str, ...] | None = None
-    countries: tuple[str, ...] | None = None
-    test_ids: tuple[int, ...] | None = None
-    test_names: tuple[str, ...] | None = None
+    entities: Sequence[str] | None = None
+    countries: Sequence[str] | None = None
+    test_ids: Sequence[int] | None = None
+    test_names: Sequence[str] | None = None
     start_date: date = date(2022, 5, 9)
     end_date: date = date(2022, 6, 13)
-    verticals: tuple[str, ...] = ("groceries", "health_and_wellness")
-    parent_verticals: tuple[str, ...] = ("shop", "Shop")
-    variants: tuple[str, ...] = (CONTROL, "Variation1", "Variation2")
-    scheme_combinations: tuple[str, ...] | None = None
-    report_groups: tuple[str, ...] = ("TG1", "TG2", "TG3", "TG4")
+    verticals: Sequence[str] = ("groceries", "health_and_wellness")
+    parent_verticals: Sequence[str] = ("shop", "Shop")
+    variants: Sequence[str] = (CONTROL, "Variation1", "Variation2")
+    scheme_combinations: Sequence[str] | None = None
+    report_groups: Sequence[str] = ("TG1", "TG2", "TG3", "TG4")
 
     def __post_init__(self) -> None:
         for field in fields(self):

@@ -30,12 +30,29 @@ def chi_square_tail(statistic: Column, degrees_of_freedom: Column) -> Column:
     return F.when(statistic.isNotNull() & (degrees_of_freedom > 0), tail)
 
 
-def two_proportion_p(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:
-    """Two-sided pooled z-test of ``x1`` in ``n1`` against ``x2`` in ``n2``, without continuity correction.
+def kolmogorov_tail(x: Column) -> Column:
+    """The upper tail of the Kolmogorov distribution. Below 0.2 it is 1 to twelve places."""
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(25)),
+        F.lit(0.0),
+        lambda total, k: total - 2 * F.pow(-1.0, k) * F.exp(-2 * (k * x) ** 2),
+    )
+    return F.when(x < 0.2, 1.0).otherwise(series)
+
+
+def proportion_change(x1: Column, n1: Column, x2: Column, n2: Column) -> tuple[Column, Column]:
+    """The share ``x1`` in ``n1`` less ``x2`` in ``n2``, and its variance if the true shares are equal.
 
-    Null where there is nothing to test: no trials, more successes than trials, or a single outcome.
+    The variance is null where there is nothing to test: no trials, more successes than trials, or a
+    single outcome.
     """
     pooled = F.try_divide(x1 + x2, n1 + n2)
     variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), n1) + F.try_divide(F.lit(1), n2))
-    z = F.try_divide(F.try_divide(x1, n1) - F.try_divide(x2, n2), F.sqrt(variance))
-    return F.when((x1 <= n1) & (x2 <= n2), two_sided_p(z))
+    testable = (x1 <= n1) & (x2 <= n2) & (variance > 0)
+    return F.try_divide(x1, n1) - F.try_divide(x2, n2), F.when(testable, variance)
+
+
+def two_proportion_p(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:
+    """Two-sided pooled z-test of two proportions, without continuity correction."""
+    change, variance = proportion_change(x1, n1, x2, n2)
+    return two_sided_p(change / F.sqrt(variance))

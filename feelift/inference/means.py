@@ -18,6 +18,7 @@ from feelift.terms import ARM, TEST
 
 DIGITS = 6
 Z_95 = 1.96
+Z_POWER_80 = 0.8416
 
 DEVICE_METRICS = ("order_count", "gmv_local", "profit_local")
 PER_ORDER_METRICS = {"gmv_per_order": "gmv_local", "profit_per_order": "profit_local"}
@@ -53,30 +54,53 @@ def _against_control(arms: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _rounded(*columns: str) -> list[Column]:
-    return [F.round(name, DIGITS).alias(name) for name in columns]
+    """Rounding finely first keeps floating-point noise from deciding which way an exact half goes."""
+    return [F.round(F.round(name, DIGITS + 5), DIGITS).alias(name) for name in columns]
 
 
-def _metric_comparisons(outcomes: DataFrame) -> DataFrame:
+def _metric_comparisons(outcomes: DataFrame, metrics: Sequence[str]) -> DataFrame:
     keys = [*ARM, "metric"]
     arms = (
-        outcomes.unpivot(ARM, list(DEVICE_METRICS), "metric", "y")
+        outcomes.unpivot(ARM, list(metrics), "metric", "y")
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), _mean("y").alias("mean"), _squares("y").alias("squares"))
     )
     return _against_control(arms, keys)
 
 
-def device_mean_test(outcomes: DataFrame) -> DataFrame:
-    """Orders, order value and profit per device against Control, with unequal variances allowed."""
+def device_mean_test(outcomes: DataFrame, metrics: Sequence[str] = DEVICE_METRICS) -> DataFrame:
+    """Each metric's mean per device against Control's, with unequal variances allowed."""
     difference, margin = F.col("difference"), Z_95 * F.col("std_error")
     values = ("mean_variant", "mean_control", "difference", "std_error", "ci_low", "ci_high", "p_value")
     return (
-        _metric_comparisons(outcomes)
+        _metric_comparisons(outcomes, metrics)
         .withColumns({"ci_low": difference - margin, "ci_high": difference + margin})
         .select(*ARM, "metric", "n_variant", "n_control", *_rounded(*values))
     )
 
 
+def detectable_effects(outcomes: DataFrame, target_lift: float = 0.02) -> DataFrame:
+    """The smallest change that each comparison finds with 80% power at the 5% level.
+
+    ``devices_needed`` is how many devices the two sides would need together, split as they are now,
+    to find a relative change of ``target_lift`` as reliably.
+    """
+    change = (Z_95 + Z_POWER_80) * F.col("std_error")
+    lift = F.try_divide(change, F.abs("mean_control"))
+    devices = F.col("n_variant") + F.col("n_control")
+    return (
+        _metric_comparisons(outcomes, DEVICE_METRICS)
+        .withColumns({"detectable_change": change, "detectable_lift": lift})
+        .select(
+            *ARM,
+            "metric",
+            devices.alias("devices"),
+            *_rounded("mean_control", "detectable_change", "detectable_lift"),
+            F.ceil(devices * (lift / target_lift) ** 2).alias("devices_needed"),
+        )
+    )
+
+
 def ratio_metric_test(outcomes: DataFrame) -> DataFrame:
     """Value and profit per order against Control, by the delta method.
 

@@ -43,6 +43,17 @@ def delivery_cost_model(session_orders: DataFrame, delivery_timings: DataFrame,
     )
 
 
+def fill_costs(recorded: DataFrame, predictions: DataFrame, session_orders: DataFrame) -> DataFrame:
+    """The delivery costs with their gaps filled. An order that its vendor delivered costs nothing."""
+    by_vendor = session_orders.groupBy(*ORDER).agg((~F.bool_or("is_own_delivery")).alias("by_vendor"))
+    fillers = predictions.join(by_vendor, ORDER).selectExpr(
+        *ORDER, "coalesce(actual_cost, if(by_vendor, 0, predicted_cost)) AS filler"
+    )
+    return fillers.join(recorded, ORDER, "left").selectExpr(
+        *ORDER, "coalesce(delivery_costs_local, filler) AS delivery_costs_local"
+    )
+
+
 def _orders_with_costs(session_orders: DataFrame, delivery_timings: DataFrame, holdout_from: date) -> DataFrame:
     finite = (F.max(F.when(F.abs(name) < float("inf"), F.col(name))).alias(name) for name in FEATURES)
     orders = session_orders.groupBy(*ORDER).agg((F.min(DAY) >= holdout_from).alias("is_holdout"), *finite)

@@ -41,17 +41,13 @@ def vendor_effects(events: DataFrame, orders: DataFrame, groups: DataFrame) -> D
     """Each variation's ``effect`` on a vendor's profit per visitor, with its sampling ``variance``."""
     visitors = materialize(_profit_per_visitor(events, orders))
     test = Window.partitionBy(*TEST)
-    arms = visitors.groupBy(*ARM).agg(
-        F.count_distinct(DEVICE).alias("users"),
-        F.count("*").alias("visits"),
-        F.expr("sum(profit * profit) AS squares"),
-    )
+    sums = [F.sum(name).alias(name) for name in ("visitors", "orders", "squares")]
+    arms = visitors.groupBy(*ARM).agg(F.count_distinct(DEVICE).alias("users"), *sums)
     variations = (
         arms.select(
             *ARM,
             (F.col("users") / F.sum("users").over(test)).alias("share"),
-            # Noise is judged over the whole test, since a small vendor cannot even estimate its own.
-            (F.sum("squares").over(test) / F.sum("visits").over(test)).alias("noise"),
+            (F.sum("squares").over(test) / F.sum("visitors").over(test)).alias("noise"),
         )
         .withColumn("control_share", of_control("share", ARM))
         .transform(without_control)
@@ -59,13 +55,9 @@ def vendor_effects(events: DataFrame, orders: DataFrame, groups: DataFrame) -> D
     )
     vendors = (
         visitors.groupBy(*_VENDOR, "variant")
-        .agg(F.count("*").alias("visitors"), F.sum("orders").alias("orders"), F.sum("profit").alias("profit"))
+        .agg(*sums, F.sum("profit").alias("profit"))
         .groupBy(*_VENDOR)
-        .agg(
-            F.sum("visitors").alias("visitors"),
-            F.sum("orders").alias("orders"),
-            F.map_from_entries(F.collect_list(F.struct("variant", "profit"))).alias("profits"),
-        )
+        .agg(*sums, F.map_from_entries(F.collect_list(F.struct("variant", "profit"))).alias("profits"))
         .join(broadcast_if_small(_home_groups(groups)), _VENDOR)
     )
     gain = f"zeroifnull(profits[variant]) / share - zeroifnull(profits['{CONTROL}']) / control_share"
@@ -75,7 +67,8 @@ def vendor_effects(events: DataFrame, orders: DataFrame, groups: DataFrame) -> D
         "visitors",
         "orders",
         f"({gain}) / visitors AS effect",
-        "noise * (1 / share + 1 / control_share) / visitors AS variance",
+        # A small vendor cannot estimate its own noise, but a freak basket must count against it.
+        "greatest(noise, squares / visitors) * (1 / share + 1 / control_share) / visitors AS variance",
     )
 
 
@@ -149,6 +142,7 @@ def _profit_per_visitor(events: DataFrame, orders: DataFrame) -> DataFrame:
         .where(f"{DEVICE} IS NOT NULL AND vendor_id IS NOT NULL")
         .groupBy(*visitor)
         .agg(F.sum("profit").alias("profit"), F.sum("orders").alias("orders"))
+        .selectExpr("*", "1 AS visitors", "profit * profit AS squares")
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feelift.functions.decimals import exact, half_even
-from feelift.functions.distributions import two_proportion_p, two_sided_p
+from feelift.functions.distributions import kolmogorov_tail, proportion_change, two_proportion_p, two_sided_p
 from feelift.operators.aggregates import of_control, without_control
 from feelift.operators.deltas import MEASURE, measures
-from feelift.terms import CELL, DAY, TEST, TREATED_SCOPE, WHOLE_TEST
+from feelift.terms import ARM, CELL, CONTROL, DAY, TEST, TREATED_SCOPE, WHOLE_TEST
 
 # The successes and the trials behind each conversion rate.
 PROPORTIONS = {
@@ -96,3 +96,54 @@ def false_discovery_adjustment(pvalues: DataFrame) -> DataFrame:
         (p_value / F.cume_dist().over(family.orderBy(p_value))).alias("q_value"),
     )
     return ranked.withColumn("q_value", F.min("q_value").over(family.orderBy(p_value.desc())))
+
+
+def sequential_pvalues(cumulative: DataFrame, typical_effect: float = 0.02) -> DataFrame:
+    """P-values for the change in cumulative conversion that stay valid when they are read every day.
+
+    This is the mixture sequential probability ratio test (Johari and others, 2017), with a normal
+    prior of spread ``typical_effect`` on the difference in rates. Its p-value never rises again.
+    """
+    keys = [*ARM, "as_of_date"]
+    x, n, x_control, n_control = map(F.col, ("transactions", "shop_menu_sessions", "x_control", "n_control"))
+    change, variance = proportion_change(x, n, x_control, n_control)
+    mixed = variance + typical_effect**2
+    inverse_odds = F.sqrt(mixed / variance) * F.exp(change**2 / 2 * (1 / mixed - 1 / variance))
+    so_far = Window.partitionBy(*ARM).orderBy("as_of_date")
+    return (
+        cumulative.withColumns({"x_control": of_control(x, keys), "n_control": of_control(n, keys)})
+        .transform(without_control)
+        .select(
+            *keys,
+            change.alias("cvr3_change"),
+            F.col("p_value").alias("fixed_p_value"),
+            half_even(F.min(F.least(inverse_odds, F.lit(1.0))).over(so_far)).alias("sequential_p_value"),
+        )
+    )
+
+
+def fee_shift_test(histogram: DataFrame) -> DataFrame:
+    """Kolmogorov-Smirnov test of each variation's binned fees against Control's in the same target group.
+
+    ``shift`` is the largest gap between the two cumulative shares, positive where the variation's
+    customers paid more. Binning makes the asymptotic p-value conservative.
+    """
+    rows, group = F.col("order_rows"), [*TEST, "target_group"]
+    variants = F.collect_set("variant").over(Window.partitionBy(*group))
+    compared = (
+        histogram.select(*group, "bin", rows, F.col("variant").alias("side"), variants.alias("variants"))
+        .withColumn("variant", F.explode(F.array_remove("variants", CONTROL)))
+        .where(F.col("side").isin(CONTROL, F.col("variant")))
+    )
+    cell, is_control = Window.partitionBy(*CELL), F.col("side") == CONTROL
+    sides = {"n_variant": F.when(is_control, 0).otherwise(rows), "n_control": F.when(is_control, rows).otherwise(0)}
+    shares = {name: F.try_divide(F.sum(own).over(cell.orderBy("bin")), name) for name, own in sides.items()}
+    gap = F.round(shares["n_control"] - shares["n_variant"], 9)
+    shifts = (
+        compared.withColumns({name: F.sum(own).over(cell) for name, own in sides.items()})
+        .withColumn("gap", gap)
+        .groupBy(*CELL, *sides)
+        .agg(F.max(F.struct(F.abs("gap"), "gap"))["gap"].alias("shift"))
+    )
+    scaled = F.expr("abs(shift) * sqrt(n_variant / (n_variant + n_control) * n_control)")
+    return shifts.withColumn("p_value", half_even(kolmogorov_tail(scaled)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.operators import journeys, segments
+from feelift.operators import bridge, journeys, segments, significance
 from feelift.operators.grain import Grain
 from feelift.operators.kpis import correction_factors
 from feelift.plans.tables import ExperimentTables
@@ -50,3 +50,16 @@ def group_switching(spark: SparkSession, data_dir: str, config: ExperimentConfig
 def reorder_cohorts(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Whether customers keep ordering under each variant's prices, by weekly cohort."""
     return journeys.reorder_cohorts(ExperimentTables.read(spark, data_dir, config).clean_orders)
+
+
+def sequential_conversion(
+    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
+) -> DataFrame:
+    """The change in treatment-scope conversion by day, with p-values that allow for looking daily."""
+    return significance.sequential_pvalues(cumulative_conversion(spark, data_dir, config))
+
+
+def profit_bridge(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Each variation's change in profit, split into order volume, each fee and delivery cost."""
+    tables = ExperimentTables.read(spark, data_dir, config)
+    return bridge.profit_bridge(tables.clean_orders, correction_factors(tables.user_counts(Grain.OVERALL)))

@@ -66,3 +66,13 @@ def person_contamination(spark: SparkSession, data_dir: str, config: ExperimentC
 def raking_weights(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Weights that give each variant's sessions Control's mix of platforms and customer status."""
     return raking.raking_weights(ExperimentTables.read(spark, data_dir, config).exposed_sessions)
+
+
+def pre_period_balance(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Whether the variants' devices already spent differently before the test."""
+    return means.device_mean_test(device_outcomes(spark, data_dir, config), metrics=["pre_gmv_local"])
+
+
+def detectable_effects(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """The smallest change per device that each test can find, and the devices needed to find 2%."""
+    return means.detectable_effects(device_outcomes(spark, data_dir, config))

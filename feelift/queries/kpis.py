@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.operators import kpis
+from feelift.operators import kpis, significance
 from feelift.operators.grain import Grain
 from feelift.plans.results import kpi_table
 from feelift.plans.tables import ExperimentTables
@@ -42,3 +42,8 @@ def kpi_per_day(spark: SparkSession, data_dir: str, config: ExperimentConfig = D
 def fee_histogram(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Cleaned orders by delivery fee paid, in bins of 0.25, per target group and variant."""
     return kpis.fee_histogram(ExperimentTables.read(spark, data_dir, config).clean_orders)
+
+
+def fee_shift_test(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Whether each variation really changed the fees that customers paid in each target group."""
+    return significance.fee_shift_test(fee_histogram(spark, data_dir, config))

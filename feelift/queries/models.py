@@ -10,6 +10,7 @@ from feelift.config import DEFAULT, ExperimentConfig
 from feelift.models import clustering, costs, elasticity, propensity, rollout, traffic
 from feelift.operators.conversion import conversion_table
 from feelift.operators.grain import Grain
+from feelift.operators.kpis import order_kpis, scope_totals
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
 
@@ -65,3 +66,13 @@ def cvr_without_automated_traffic(
     scores = automated_traffic_scores(spark, data_dir)
     human = traffic.without_automated(tables.sources["app_sessions"], scores)
     return conversion_table(tables.with_sources(app_sessions=human).funnel_counts(Grain.OVERALL))
+
+
+def order_kpis_with_filled_costs(
+    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
+) -> DataFrame:
+    """The order KPIs with predicted costs where none is recorded, so that those orders have a profit too."""
+    tables = ExperimentTables.read(spark, data_dir, config)
+    predictions = delivery_cost_model(spark, data_dir)
+    filled = costs.fill_costs(tables.delivery_costs, predictions, tables.sources["session_orders"])
+    return order_kpis(scope_totals(tables.using(delivery_costs=filled).clean_orders, Grain.OVERALL))

@@ -1,17 +1 @@
-WITH arms AS (
-    SELECT entity_id, experiment_id, variant, metric, count(*) AS n, favg(y) AS mean, var_samp(y) AS spread
-    FROM (SELECT * REPLACE (order_count::DOUBLE AS order_count) FROM device_outcomes)
-    UNPIVOT (y FOR metric IN (order_count, gmv_local, profit_local))
-    GROUP BY ALL
-), paired AS (
-    SELECT v.*, ifnull(c.n, 0) AS n_control, c.mean AS base, v.mean - c.mean AS gap,
-        sqrt(v.spread / v.n + c.spread / c.n) AS noise, gap / nullif(noise, 0) AS z
-    FROM arms v
-    LEFT JOIN (SELECT * FROM arms WHERE variant = 'Control') c USING (entity_id, experiment_id, metric)
-    WHERE v.variant <> 'Control'
-)
-SELECT entity_id, experiment_id, variant, metric, n AS n_variant, n_control,
-    six_places(mean) AS mean_variant, six_places(base) AS mean_control, six_places(gap) AS difference,
-    six_places(noise) AS std_error, six_places(gap - 1.96 * noise) AS ci_low,
-    six_places(gap + 1.96 * noise) AS ci_high, round(chi_square_tail(z * z, 1), 6) AS p_value
-FROM paired
+SELECT * FROM device_tests WHERE metric <> 'pre_gmv_local'

@@ -6,14 +6,13 @@ WITH candidates AS (
     UNION ALL BY NAME
     SELECT 'located' AS population, * FROM located_orders
 ), matched AS (
-    SELECT o.*, d AS shop, s.is_free_delivery_subscription_order AS subscribed,
+    SELECT o.*, d AS shop, d.uuid, d.created_date_utc,
         o.dps_minimum_order_value_local AS minimum, nullif(o.exchange_rate, 0) AS rate,
         o.finance.value.mov_customer_fee_local AS charged,
         o.is_delivery_fee_covered_by_discount OR o.is_delivery_fee_covered_by_voucher AS covered
     FROM candidates o
     LEFT JOIN order_details d ON d.global_entity_id = o.entity_id AND d.code = o.platform_order_code
         AND d.created_date_utc = o.created_date
-    LEFT JOIN order_subscriptions s ON s.uuid = d.uuid AND s.created_date_utc = d.created_date_utc
 )
 SELECT *,
     micros(commission_local) AS commission, micros(commission_base_local) AS base,
@@ -22,7 +21,6 @@ SELECT *,
     ifnull(shop.delivery_fee_local, if(covered, 0, dps_delivery_fee_local)) AS shop_fee,
     if(covered IS FALSE, delivery_fee_local, 0) AS order_fee,
     if(covered IS FALSE, 'No DF Voucher', 'DF Voucher') AS df_voucher_flag,
-    if(subscribed, 'Subscription FD Order', 'Non-Subscription FD Order') AS fd_subscription_flag,
     shop_fee + commission_local + joker_vendor_fee_local + ifnull(service_fee, 0)
         + ifnull(charged, if(gfv_local < minimum, minimum - gfv_local, 0)) AS revenue_local,
     ifnull(shop.delivery_fee_local / rate, if(covered, 0, dps_delivery_fee_eur))

@@ -16,8 +16,5 @@ SELECT created_date, entity_id, experiment_id, scope AS target_group, variant,
     sum(micros(dps_travel_time)) AS travel_time, count(dps_travel_time) AS travel_time_rows,
     sum(micros(delivery_distance_m)) AS delivery_dist, count(delivery_distance_m) AS delivery_dist_rows,
     sum(micros(dps_mean_delay)) AS fleet_delay, count(dps_mean_delay) AS fleet_delay_rows
-FROM (
-    SELECT *, unnest([target_group, 'TGx_Non_TG'] || if(target_group = 'Non_TG', [], ['TS'])) AS scope
-    FROM clean_orders
-)
+FROM orders_in_scopes
 GROUP BY entity_id, experiment_id, scope, variant, ROLLUP (created_date)

@@ -11,8 +11,11 @@ SELECT source_row, created_date, order_placed_at, o.entity_id, zone_name, varian
     shop.delivery_fee_original_local AS delivery_fee_original_local_pd,
     CASE entity_region IN ('Europe', 'Asia') WHEN true THEN shop_fee WHEN false THEN order_fee END
         AS actual_df_paid_by_customer,
-    df_voucher_flag, fd_subscription_flag
+    df_voucher_flag,
+    if(is_free_delivery_subscription_order, 'Subscription FD Order', 'Non-Subscription FD Order')
+        AS fd_subscription_flag
 FROM order_amounts o
+LEFT JOIN order_subscriptions USING (uuid, created_date_utc)
 LEFT JOIN delivery_costs USING (entity_id, order_id)
 LEFT JOIN target_groups g ON g.entity_id = o.entity_id AND test_id = experiment_id AND vendor_code = vendor_id
 WHERE population = 'located'

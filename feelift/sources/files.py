@@ -13,6 +13,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._hadoop.makeQualified(self._path(root)).toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden and marker files; none if it is absent."""

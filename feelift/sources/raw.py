@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feelift.sources.files import FileSystem
 from feelift.sources.schemas import SCHEMAS
 
 Sources = Mapping[str, DataFrame]
@@ -26,6 +27,14 @@ class RawSources(Mapping[str, DataFrame]):
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def present(self) -> dict[str, DataFrame]:
+        """Only the tables that the folder holds, for a delivery of new rows to some of the sources."""
+        entries = FileSystem(self.spark, self.data_dir).names(self.data_dir)
+        found = {name: self[name] for name in self if f"{name}.parquet" in entries}
+        if not found:
+            raise FileNotFoundError(f"no source tables in {self.data_dir}")
+        return found
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

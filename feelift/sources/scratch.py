@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feelift.sources.files import FileSystem
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _setting_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a single-machine session may leave it unset."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave that unset. It then gets a temporary folder that
+    lasts as long as the process.
+    """
     context = spark.sparkContext
     with _setting_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not _SINGLE_MACHINE.fullmatch(context.master):
+        configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
+        if configured:
+            if not current.startswith(FileSystem(spark, configured).root + "/"):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not _SINGLE_MACHINE.fullmatch(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feelift-"))
+            own = tempfile.mkdtemp(prefix="feelift-")
+            atexit.register(shutil.rmtree, own, ignore_errors=True)
+            context.setCheckpointDir(own)
         return context.getCheckpointDir()
 
 
