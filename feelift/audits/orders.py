@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feelift.config import ExperimentConfig
 from feelift.functions.decimals import exact
 from feelift.operators.joins import flag_matches, join_back
-from feelift.operators.nested import unnest
 from feelift.operators.orders import ORDER_CODE, TAGGED_ZONE, finance_records, order_conditions
 from feelift.operators.setup import active_zones, by_experiment, marketplace_entities
 from feelift.operators.spatial import with_containing_zones
@@ -100,10 +99,11 @@ def order_zone_assignment(sources: Sources) -> DataFrame:
 
 def transaction_reconciliation(app_sessions: DataFrame, session_orders: DataFrame) -> DataFrame:
     """Order codes that the app tracked, that were booked, or both, by the day on which they first appear."""
+    events = F.inline(F.arrays_zip("events.event_action", "events.transaction_id"))
     tracked = (
-        unnest(app_sessions, "events", {"event_action": "event_action", "platform_order_code": "transaction_id"})
+        app_sessions.select("entity_id", DAY, events)
         .where(F.col("event_action") == PURCHASE)
-        .selectExpr(*ORDER_CODE, f"{DAY} AS tracked_on")
+        .selectExpr("entity_id", "transaction_id AS platform_order_code", f"{DAY} AS tracked_on")
     )
     booked = session_orders.selectExpr(*ORDER_CODE, f"{DAY} AS booked_on")
     return (

@@ -74,11 +74,12 @@ def _touched_days(
     recosted = new_rows["delivery_timings"].select(*ORDER).union(
         new_rows["logistics_orders"].select("order_id", "entity.id")
     )
+    located = finance_records(new_rows["warehouse_orders"]).select(*ORDER_CODE)
     return partition_values(
         DAY,
         *(new_rows[name].selectExpr(f"{DATE_COLUMNS[name]} AS {DAY}").where(config.in_window()) for name in _SAME_DAY_SOURCES),
-        orders.join(recosted, ORDER, "semi"),
-        orders.join(finance_records(new_rows["warehouse_orders"]), ORDER_CODE, "semi"),
+        orders.join(recosted.distinct(), ORDER, "semi"),
+        orders.join(located.distinct(), ORDER_CODE, "semi"),
         stored_prices.join(new_prices.select(*PRICE_KEY), PRICE_KEY, "semi"),
         new_prices,
     )

@@ -1,24 +1,33 @@
-"""Unpacking lists of records."""
+"""Unpacking lists of records.
+
+Exploding whole records makes Spark read all of their fields. Taking the fields as parallel lists
+first lets the scan skip those that no later step uses.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 
-def unnest(rows: DataFrame, records: str, fields: Mapping[str, str], outer: bool = False) -> DataFrame:
-    """One row per element of the list ``records``, with a column for each name and field in ``fields``.
-
-    Exploding whole records makes Spark read all of their fields. Taking the fields as parallel lists
-    lets the scan skip those that no later step uses; only the first is always read. With ``outer``,
-    a null or empty list gives one row of nulls.
-    """
-    others = [name for name in rows.columns if name != records]
-    first, *rest = fields
-    explode = "posexplode_outer" if outer else "posexplode"
-    return (
-        rows.selectExpr(*others, *(f"{records}.{field} AS all_{name}" for name, field in fields.items()))
-        .selectExpr("*", f"{explode}(all_{first}) AS (position, {first})")
-        .selectExpr(*others, first, *(f"get(all_{name}, position) AS {name}" for name in rest))
-    )
+@dataclass(frozen=True)
+class RecordList:
+    """The list column ``source``, with the name that each of its fields gets as a column."""
+
+    source: str
+    fields: Mapping[str, str]
+
+    def lists(self) -> list[str]:
+        """Expressions that split the records into one list per field. Select them before any explode."""
+        return [f"{self.source}.{field} AS all_{name}" for name, field in self.fields.items()]
+
+    def unnest(self, rows: DataFrame, outer: bool = False) -> DataFrame:
+        """Turn the lists into one row per record. With ``outer``, no records give one row of nulls."""
+        first, *rest = self.fields
+        explode = "posexplode_outer" if outer else "posexplode"
+        return rows.selectExpr("*", f"{explode}(all_{first}) AS (position, {first})").selectExpr(
+            f"* EXCEPT (position, {', '.join(f'all_{name}' for name in self.fields)})",
+            *(f"get(all_{name}, position) AS {name}" for name in rest),
+        )

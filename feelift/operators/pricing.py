@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
 from feelift.operators.joins import broadcast_if_small
-from feelift.operators.nested import unnest
+from feelift.operators.nested import RecordList
 from feelift.operators.setup import by_experiment
 from feelift.operators.spatial import inside_zones
 from feelift.terms import DAY, TEST
@@ -30,13 +30,15 @@ PRICE_COLUMNS = [
     "created_at",
 ]
 
-# The columns of a quote, each with its field in an element of a call's vendors.
-QUOTE_FIELDS = {
-    "vendor_code": "id",
-    "vertical_parent": "vertical_parent",
-    "vendor_price_scheme_type": "meta_data.vendor_price_scheme_type",
-    "scheme_id": "meta_data.scheme_id",
-}
+QUOTED_VENDORS = RecordList(
+    "vendors",
+    {
+        "vendor_code": "id",
+        "vertical_parent": "vertical_parent",
+        "vendor_price_scheme_type": "meta_data.vendor_price_scheme_type",
+        "scheme_id": "meta_data.scheme_id",
+    },
+)
 
 # Decides which of two quotes is the later: the time, then every other column, so ties never depend
 # on row order. The first four are all that matters for attaching a scheme to an event.
@@ -44,36 +46,39 @@ SCHEME_RECENCY = ["created_at", "scheme_id", "vendor_price_scheme_type", DAY]
 _RECENCY = [*SCHEME_RECENCY, "variant", "endpoint", "perseus_id", "vertical_parent", "session_timestamp"]
 
 
+def calls_by_test(pricing_logs: DataFrame, config: ExperimentConfig) -> DataFrame:
+    """One flat row per call and test that has the device in an analysed variant. Vendors stay lists."""
+    calls = pricing_logs.selectExpr(
+        "entity_id",
+        "lower(country_code) AS country_code",
+        "endpoint",
+        DAY,
+        "created_at",
+        "customer.user_id AS perseus_id",
+        "customer.session.id AS dps_session_id",
+        "customer.session.timestamp AS session_timestamp",
+        "customer.location.*",
+        "customer.experiments",
+        *QUOTED_VENDORS.lists(),
+    )
+    assigned = calls.selectExpr("*", "inline(experiments) AS (experiment_id, variant)")
+    return assigned.where(F.col("variant").isin(*config.variants))
+
+
 def pricing_log_rows(
     pricing_logs: DataFrame, polygons: DataFrame, vendor_directory: DataFrame, config: ExperimentConfig
 ) -> DataFrame:
     """One row per call, test and vendor, for calls made inside the test's zones. Repeats are kept.
 
-    A call is located before its vendor list is unpacked, so the geometry runs once per call and test.
+    A call is located before its vendor list is unpacked, and only if that list is of interest.
     """
-    parents = F.lit(list(config.parent_verticals))
-    calls = (
-        config.restrict(pricing_logs)
-        .where(F.isnotnull("customer.session.id") & F.arrays_overlap("vendors.vertical_parent", parents))
-        .selectExpr(
-            "entity_id",
-            "lower(country_code) AS country_code",
-            "customer.session.id AS dps_session_id",
-            "customer.session.timestamp AS session_timestamp",
-            "customer.user_id AS perseus_id",
-            "customer.location.*",
-            DAY,
-            "created_at",
-            "endpoint",
-            "vendors",
-            "inline(customer.experiments) AS (experiment_id, variant)",
-        )
-        .where(F.col("variant").isin(*config.variants))
-    )
-    in_zones = inside_zones(calls, by_experiment(polygons), [*TEST, "country_code"], "lon", "lat")
+    has_wanted_vendor = F.arrays_overlap("all_vertical_parent", F.lit(list(config.parent_verticals)))
     vendors = vendor_directory.where(F.col("vertical_type").isin(*config.verticals))
     return (
-        unnest(in_zones, "vendors", QUOTE_FIELDS)
+        calls_by_test(config.restrict(pricing_logs), config)
+        .where(F.isnotnull("dps_session_id") & has_wanted_vendor)
+        .transform(inside_zones, by_experiment(polygons), [*TEST, "country_code"], "lon", "lat")
+        .transform(QUOTED_VENDORS.unnest)
         .where(F.col("vertical_parent").isin(*config.parent_verticals))
         .join(broadcast_if_small(vendors), ["entity_id", "vendor_code"], "semi")
         .selectExpr(*PRICE_COLUMNS)

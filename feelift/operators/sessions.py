@@ -9,7 +9,7 @@ from feelift.config import ExperimentConfig
 from feelift.functions.geometry import point_text
 from feelift.functions.text import joined_values
 from feelift.operators.joins import broadcast_if_small, join_back
-from feelift.operators.nested import unnest
+from feelift.operators.nested import RecordList
 from feelift.operators.orders import TAGGED_ZONE
 from feelift.operators.setup import by_experiment, with_target_group
 from feelift.operators.spatial import inside_zones
@@ -55,14 +55,21 @@ EVENT_COLUMNS = [
     "ga_location",
 ]
 
-_EVENT_FIELDS = ("vertical_type", "event_action", "vendor_code", "event_time", "transaction_id", "expedition_type")
-_ZONE_FIELDS = {
-    "zone_id": "id",
-    "zone_name": "name",
-    "city_id": "city_id",
-    "city_name": "city_name",
-    "timezone": "timezone",
-}
+EVENTS = RecordList(
+    "events",
+    {
+        "vertical_type": "vertical_type",
+        "event_action": "event_action",
+        "vendor_code": "vendor_code",
+        "event_time": "event_time",
+        "transaction_id": "transaction_id",
+        "expedition_type": "expedition_type",
+    },
+)
+_ZONES = RecordList(
+    "dps_zone",
+    {"zone_id": "id", "zone_name": "name", "city_id": "city_id", "city_name": "city_name", "timezone": "timezone"},
+)
 
 SCHEME_COLUMNS = ["vendor_price_scheme_type", "scheme_id"]
 SESSION_TAGS = [
@@ -79,10 +86,10 @@ def sessions_in_test_zones(
     """One row per session of a test and test zone that it is tagged with, its events still nested."""
     return (
         config.restrict(app_sessions)
-        .selectExpr("*", "sessions.*")
+        .selectExpr("*", "sessions.*", *EVENTS.lists(), *_ZONES.lists())
         .where(F.col("variant").isin(*config.variants))
         .where(F.col("vertical_parent").isin(*config.parent_verticals))
-        .transform(unnest, "dps_zone", _ZONE_FIELDS)
+        .transform(_ZONES.unnest)
         .join(broadcast_if_small(by_experiment(test_zones)), TAGGED_ZONE, "semi")
     )
 
@@ -102,7 +109,7 @@ def session_events(test_sessions: DataFrame, groups: DataFrame, config: Experime
     vertical = F.col("vertical_type")
     return (
         test_sessions.withColumn("ga_location", F.expr(point_text("ga_location")))
-        .transform(unnest, "events", {name: name for name in _EVENT_FIELDS}, outer=True)
+        .transform(EVENTS.unnest, outer=True)
         .where(vertical.isNull() | vertical.isin(*config.verticals))
         .transform(with_target_group, groups, "vendor_code")
         .withColumn("target_group", F.nvl2("vendor_code", "target_group", F.lit(NO_VENDOR)))
@@ -113,8 +120,8 @@ def session_events(test_sessions: DataFrame, groups: DataFrame, config: Experime
 def sessions_with_events(test_sessions: DataFrame, config: ExperimentConfig) -> DataFrame:
     """The sessions that have rows in ``session_events``, found without unpacking their events."""
     # The overlap is null, not false, when the list is null or holds an event without a vertical.
-    overlap = F.arrays_overlap("events.vertical_type", F.lit([*config.verticals]))
-    return test_sessions.where(F.coalesce(overlap, F.lit(True)) | (F.size("events.vertical_type") == 0))
+    overlap = F.arrays_overlap("all_vertical_type", F.lit([*config.verticals]))
+    return test_sessions.where(F.coalesce(overlap, F.lit(True)) | (F.size("all_vertical_type") == 0))
 
 
 def sessions_with_price(events: DataFrame, last_prices: DataFrame) -> DataFrame:

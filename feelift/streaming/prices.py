@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.incremental.upsert import upsert
-from feelift.operators.nested import unnest
-from feelift.operators.pricing import PRICE_KEY, QUOTE_FIELDS, last_price_seen
+from feelift.operators.pricing import PRICE_KEY, QUOTED_VENDORS, calls_by_test, last_price_seen
 from feelift.operators.setup import with_scheme_check, with_target_group
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.store import Labels, TableStore
@@ -39,9 +38,8 @@ def stream_scheme_monitor(
     """
     hour = [*TEST, "hour_start"]
     running = (
-        pricing_logs.selectExpr("*", "inline(customer.experiments) AS (experiment_id, variant)")
-        .where(F.col("variant").isin(*static.config.variants))
-        .transform(unnest, "vendors", QUOTE_FIELDS)
+        calls_by_test(pricing_logs, static.config)
+        .transform(QUOTED_VENDORS.unnest)
         .transform(with_target_group, static.target_groups, "vendor_code")
         .where(F.col("target_group") != NON_TARGET)
         .transform(with_scheme_check, static.valid_schemes)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.time import MINUTE, utc_day
-from feelift.operators.nested import unnest
-from feelift.operators.pricing import QUOTE_FIELDS
+from feelift.operators.pricing import QUOTED_VENDORS
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.sink import enter_in_ledger, maintain
 from feelift.terms import DAY
@@ -19,7 +18,7 @@ ORDER_QUOTES = "live_order_quotes"
 LOOKBACK = 30 * MINUTE
 
 _LEDGER = f"{ORDER_QUOTES}_ledger"
-_SESSION_VENDOR = ["session_id", "vendor_id", "entity_id"]
+_SESSION_VENDOR = ["session_id", "vendor_code", "entity_id"]
 
 
 def stream_order_quotes(
@@ -31,11 +30,17 @@ def stream_order_quotes(
     their neighbours, and writes only the pairs that no earlier batch could have formed.
     """
     orders = session_orders.selectExpr(
-        "entity_id", "dps_sessionid AS session_id", "vendor_id", "order_placed_at AS at", "scheme_id", "order_id"
+        "entity_id",
+        "dps_sessionid AS session_id",
+        "vendor_id AS vendor_code",
+        "order_placed_at AS at",
+        "scheme_id",
+        "order_id",
     )
-    quotes = unnest(pricing_logs, "vendors", QUOTE_FIELDS).selectExpr(
-        "entity_id", "customer.session.id AS session_id", "vendor_code AS vendor_id", "created_at AS at", "scheme_id"
+    calls = pricing_logs.selectExpr(
+        "entity_id", "customer.session.id AS session_id", "created_at AS at", *QUOTED_VENDORS.lists()
     )
+    quotes = QUOTED_VENDORS.unnest(calls).select(*_SESSION_VENDOR, "at", "scheme_id")
     both = orders.unionByName(quotes, allowMissingColumns=True).dropna(subset=_SESSION_VENDOR)
 
     def apply(batch: DataFrame, labels: Labels) -> None:

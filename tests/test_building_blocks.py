@@ -7,7 +7,7 @@ import pytest
 
 from feelift.operators.aggregates import distinct_counts, exact_median
 from feelift.operators.components import connected_components
-from feelift.operators.nested import unnest
+from feelift.operators.nested import RecordList
 from tests.marketplace import by
 
 
@@ -39,9 +39,10 @@ def test_the_median_is_exact_wherever_the_bucket_limits_fall(spark):
 def test_unnest_keeps_null_elements_and_only_when_outer_empty_lists(spark):
     rows = [(1, [("x", 1), None, (None, 2)]), (2, []), (3, None)]
     table = spark.createDataFrame(rows, "id int, items array<struct<name string, size int>>")
-    fields, elements = {"label": "name", "size": "size"}, [(1, "x", 1), (1, None, None), (1, None, 2)]
-    assert unnest(table, "items", fields).collect() == elements
-    assert unnest(table, "items", fields, outer=True).collect() == [*elements, (2, None, None), (3, None, None)]
+    items, elements = RecordList("items", {"label": "name", "size": "size"}), [(1, "x", 1), (1, None, None), (1, None, 2)]
+    lists = table.selectExpr("id", *items.lists())
+    assert items.unnest(lists).collect() == elements
+    assert items.unnest(lists, outer=True).collect() == [*elements, (2, None, None), (3, None, None)]
 
 
 @pytest.mark.parametrize("max_edges_in_a_task", [0, 60, 10_000])
