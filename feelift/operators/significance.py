@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feelift.functions.decimals import exact, half_even
+from feelift.functions.decimals import REPORT_DIGITS, half_even
 from feelift.functions.distributions import kolmogorov_tail, proportion_change, two_proportion_p, two_sided_p
 from feelift.operators.aggregates import of_control, without_control
 from feelift.operators.deltas import MEASURE, measures
@@ -26,15 +26,16 @@ COMPARISON = [*CELL, "variable"]
 def kpi_pvalues(kpi_per_day: DataFrame, skip_incomplete: bool = True) -> DataFrame:
     """Two-sided paired signed-rank test of every KPI's daily values against Control's.
 
-    Days are paired by date. Differences are exact decimals, zero differences drop out and ties share
-    their mean rank. The p-value uses the normal approximation without continuity correction. With
-    ``skip_incomplete``, a KPI that is null on any day of a test gets no p-value in that test.
+    Days are paired by date. Differences are counted in whole units of the last reported digit, so
+    that equal ones tie exactly and share their mean rank; zero differences drop out. The p-value
+    uses the normal approximation without continuity correction. With ``skip_incomplete``, a KPI that
+    is null on any day of a test gets no p-value in that test.
     """
     daily = measures(kpi_per_day.drop("corr_factor")).repartition(*MEASURE)
-    difference = exact("variant_value") - exact(of_control("variant_value", [DAY, *COMPARISON]))
+    difference = F.col("variant_value") - of_control("variant_value", [DAY, *COMPARISON])
     paired = daily.select(
         *COMPARISON,
-        difference.alias("difference"),
+        F.rint(difference * 10**REPORT_DIGITS).alias("difference"),
         F.bool_or(F.isnull("variant_value")).over(Window.partitionBy(*MEASURE)).alias("incomplete"),
     )
 

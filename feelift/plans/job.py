@@ -16,26 +16,21 @@ from feelift.sources.raw import RawSources
 from feelift.sources.store import TableStore
 from feelift.sources.validation import check_schemas
 
-# The tables of one step are written together, and each step reads the stored copies of earlier ones.
-# After the setup, the order steps and the session steps do not depend on each other.
-_SETUP_STEPS = [("target_groups", "experiment_zones", "zone_polygons")]
-_ORDER_STEPS = [("order_fact",), ("clean_orders",)]
-_SESSION_STEPS = [
-    ("last_price_seen", "session_events"),
-    ("sessions_with_price",),
-    ("session_event_strings", "treatment_scope"),
-    (
-        "enriched_sessions",
-        "cvr3_overall",
-        "cvr3_per_day",
-        "cvr2_overall",
-        "cvr2_per_day",
-        "cvr_overall",
-        "cvr_per_day",
-    ),
-]
-
-TABLES = tuple(name for step in (*_SETUP_STEPS, *_ORDER_STEPS, *_SESSION_STEPS) for name in step)
+_SETUP_TABLES = ("target_groups", "experiment_zones", "zone_polygons")
+_CONVERSION_TABLES = ("cvr3_overall", "cvr3_per_day", "cvr2_overall", "cvr2_per_day", "cvr_overall", "cvr_per_day")
+
+TABLES = (
+    *_SETUP_TABLES,
+    "order_fact",
+    "clean_orders",
+    "last_price_seen",
+    "session_events",
+    "sessions_with_price",
+    "session_event_strings",
+    "treatment_scope",
+    "enriched_sessions",
+    *_CONVERSION_TABLES,
+)
 REPORT_INPUTS = ("clean_orders", "cvr_overall", "cvr_per_day")
 REPORT = "full_report"
 
@@ -80,12 +75,23 @@ class AnalysisJob:
         unknown = set(names) - set(TABLES)
         if unknown:
             raise ValueError(f"not tables of the extraction: {sorted(unknown)}")
-        store_steps = partial(self._store_steps, names=names, resume=resume)
-        tables = self.tables.using(**store_steps(self.tables, _SETUP_STEPS))
-        orders, sessions = in_parallel(
-            self.spark, partial(store_steps, tables, _ORDER_STEPS), partial(store_steps, tables, _SESSION_STEPS)
-        )
-        return tables.using(**orders, **sessions)
+
+        def store(tables: ExperimentTables, *steps: Sequence[str]) -> ExperimentTables:
+            for step in steps:
+                tables = self._store_together(tables, [name for name in step if name in names], resume)
+            return tables
+
+        def store_sessions(tables: ExperimentTables) -> None:
+            priced = store(tables, ["last_price_seen", "session_events"], ["sessions_with_price"])
+            in_parallel(
+                self.spark,
+                partial(store, priced, ["session_event_strings", "treatment_scope"], ["enriched_sessions"]),
+                partial(store, priced, _CONVERSION_TABLES),
+            )
+
+        setup = store(self.tables, _SETUP_TABLES)
+        in_parallel(self.spark, partial(store, setup, ["order_fact"], ["clean_orders"]), partial(store_sessions, setup))
+        return self.tables.using(**{name: self.store.read(name) for name in names})
 
     def publish_report(self) -> Results:
         """Replace the wide report, from stored order and conversion tables that are made if absent."""
@@ -114,18 +120,9 @@ class AnalysisJob:
         """Whether a table is complete and was made from this job's sources and parameters."""
         return self.store.labels(name) == self._labels
 
-    def _store_steps(
-        self, tables: ExperimentTables, steps: Sequence[Sequence[str]], names: Collection[str], resume: bool
-    ) -> dict[str, DataFrame]:
-        stored: dict[str, DataFrame] = {}
-        for step in steps:
-            inputs = tables.using(**stored)
-            actions = {
-                name: partial(self.store.read, name)
-                if resume and self.is_current(name)
-                else partial(self.save, name, getattr(inputs, name))
-                for name in step
-                if name in names
-            }
-            stored.update(zip(actions, in_parallel(self.spark, *actions.values())))
-        return stored
+    def _store_together(self, tables: ExperimentTables, names: Sequence[str], resume: bool) -> ExperimentTables:
+        """Write tables that do not depend on each other, and carry on from their stored copies."""
+        missing = [name for name in names if not (resume and self.is_current(name))]
+        writes = (partial(self.store.write, name, getattr(tables, name), labels=self._labels) for name in missing)
+        in_parallel(self.spark, *writes)
+        return tables.using(**{name: self.store.read(name) for name in names})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feelift.config import DEFAULT, ExperimentConfig
 from feelift.inference import devices
 from feelift.operators import conversion, orders, pricing, sessions, setup
+from feelift.operators.aggregates import distinct_rows
 from feelift.operators.grain import Grain, daily_part, overall_part
 from feelift.sources.raw import RawSources, Sources
 from feelift.sources.scratch import materialize
@@ -48,6 +49,11 @@ class ExperimentTables:
         """The same analysis over other rows of some sources, such as one batch of a stream."""
         return ExperimentTables(ChainMap(replaced, self.sources), self.config, **self._known)
 
+    def keep(self, name: str) -> None:
+        """Compute a table now, unless it is given, and use that copy in everything derived from here on."""
+        if name not in self._known:
+            vars(self)[name] = self._known[name] = materialize(getattr(self, name))
+
     @cached_property
     def setups(self) -> DataFrame:
         return setup.selected_setups(self.sources["experiment_setups"], self.config)
@@ -94,6 +100,10 @@ class ExperimentTables:
             self.sources["pricing_logs"], self.zone_polygons, self.sources["vendor_directory"], self.config
         )
 
+    @cached_property
+    def pricing_log_rows(self) -> DataFrame:
+        return distinct_rows(self.quotes)
+
     @cached_property
     def last_price_seen(self) -> DataFrame:
         return pricing.last_price_seen(self.quotes)
@@ -121,7 +131,7 @@ class ExperimentTables:
 
     @cached_property
     def session_events(self) -> DataFrame:
-        return self.events.distinct()
+        return distinct_rows(self.events)
 
     @cached_property
     def sessions_with_price(self) -> DataFrame:

@@ -11,7 +11,7 @@ from feelift.plans.tables import ExperimentTables
 
 def pricing_log_rows(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The pricing calls made inside each test's zones, as distinct rows of call, vendor and test."""
-    return ExperimentTables.read(spark, data_dir, config).quotes.distinct()
+    return ExperimentTables.read(spark, data_dir, config).pricing_log_rows
 
 
 def last_price_seen(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:

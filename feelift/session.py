@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The library gives the same results in any session; these only make it faster.
+# The library gives the same results in any session; these only make it cheaper.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a long-running stream give back the checkpoints of finished batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A report compiles several hundred classes, many of them more than once with the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -15,12 +15,14 @@ class FileSystem:
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._hadoop.makeQualified(self._path(root)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden and marker files; none if it is absent."""
-        path = self._path(folder)
-        if not self._hadoop.exists(path):
+        if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._hadoop.listStatus(path))
+        names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, path: str) -> str:

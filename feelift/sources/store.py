@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -26,6 +27,8 @@ from feelift.sources.scratch import new_folder
 
 Labels = Mapping[str, Any]
 
+MAX_APPENDS_PER_PARTITION = 32
+
 _PART = "part"
 _UNPARTITIONED = ""
 
@@ -82,12 +85,13 @@ class TableStore:
         """Create the table or replace all of its rows."""
         self._commit(name, self._manifest(name), {}, rows, partition_by, labels)
 
-    def append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, labels: Labels | None = None
-    ) -> None:
-        """Add rows, creating the table if needed."""
-        manifest = self._manifest(name)
-        self._commit(name, manifest, manifest.folders, rows, partition_by, labels)
+    def append(self, name: str, rows: DataFrame, partition_by: str, labels: Labels | None = None) -> None:
+        """Add rows, creating the table if needed. Partitions that many appends have splintered are rewritten."""
+        before = self._manifest(name)
+        after = self._commit(name, before, before.folders, rows, partition_by, labels)
+        touched = after.last_written
+        if any(len(after.folders[key]) > MAX_APPENDS_PER_PARTITION for key in touched):
+            self.replace_partitions(name, self.read(name, touched), partition_by, touched, labels)
 
     def replace_partitions(
         self,
@@ -111,11 +115,18 @@ class TableStore:
         return [f"{data}/{write_id}" for write_id in self._files.names(data) if write_id not in live]
 
     def _manifest(self, name: str) -> _Manifest:
-        folder = f"{self.root}/{name}/versions"
-        versions = self._files.names(folder)
-        if not versions:
+        """The latest manifest. Versions have no gaps, so it is found without listing a long history."""
+
+        def path(version: int) -> str:
+            return f"{self.root}/{name}/versions/{version}.json"
+
+        beyond = 1
+        while self._files.exists(path(beyond)):
+            beyond *= 2
+        if beyond == 1:
             return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(f"{folder}/{versions[-1]}")))
+        first_absent = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._files.exists(path(n)))
+        return _Manifest(**json.loads(self._files.read_text(path(first_absent - 1))))
 
     def _commit(
         self,
@@ -125,7 +136,7 @@ class TableStore:
         rows: DataFrame,
         partition_by: str | None,
         labels: Labels | None,
-    ) -> None:
+    ) -> _Manifest:
         if kept and _column_types(StructType.fromJson(previous.schema)) != _column_types(rows.schema):
             raise ValueError(f"the new rows of {name} do not have the columns of the stored ones")
         written = self._write_files(f"{self.root}/{name}", rows, partition_by)
@@ -137,8 +148,9 @@ class TableStore:
             labels=dict(labels or {}),
         )
         self._files.publish_text(
-            f"{self.root}/{name}/versions", f"{manifest.version:010d}.json", json.dumps(asdict(manifest))
+            f"{self.root}/{name}/versions", f"{manifest.version}.json", json.dumps(asdict(manifest))
         )
+        return manifest
 
     def _write_files(self, table_dir: str, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"

@@ -17,7 +17,6 @@ from feelift.operators import conversion
 from feelift.operators.grain import Grain
 from feelift.operators.kpis import AMOUNTS
 from feelift.plans.tables import ExperimentTables
-from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.sink import enter_in_ledger, maintain
 from feelift.terms import DAY
@@ -41,8 +40,8 @@ def stream_order_totals(
         sums = (F.sum(name).cast("double").alias(name) for name in _TOTALS)
         return entries.groupBy(*keys).agg(F.count_distinct("order_id").alias("tot_orders"), *sums)
 
-    live = static.using(delivery_costs=materialize(static.delivery_costs))
-    orders = live.with_sources(session_orders=session_orders).clean_orders
+    static.keep("delivery_costs")
+    orders = static.with_sources(session_orders=session_orders).clean_orders
     narrow = orders.select(*keys, "order_id", *_TOTALS.values())
     return _maintain_daily(store, ORDER_TOTALS, narrow, per_order, per_day, every)
 
@@ -55,8 +54,8 @@ def stream_funnel(
     def per_day(visits: DataFrame) -> DataFrame:
         return conversion.lower_funnel(conversion.funnel_counts(conversion.flag_visits(visits), Grain.PER_DAY))
 
-    live = static.using(target_vendor_prices=materialize(static.target_vendor_prices))
-    events = live.with_sources(app_sessions=app_sessions).clean_events.where(conversion.AT_VENDOR)
+    static.keep("target_vendor_prices")
+    events = static.with_sources(app_sessions=app_sessions).clean_events.where(conversion.AT_VENDOR)
     narrow = events.select(*conversion.VISIT, "event_action")
     return _maintain_daily(store, FUNNEL, narrow, conversion.visits, per_day, every)
 

@@ -27,7 +27,8 @@ def stream_order_quotes(
     """Append each pair of an order and a quote for its session and vendor from the 30 minutes before it.
 
     Both sides wait in a ledger, so either may come first. A batch reads the days that it touched and
-    their neighbours, and writes only the pairs that no earlier batch could have formed.
+    their neighbours, and writes only the pairs that no earlier batch could have formed. They are
+    stored by the day of the order.
     """
     orders = session_orders.selectExpr(
         "entity_id",
@@ -48,7 +49,7 @@ def stream_order_quotes(
         days = map(date.fromisoformat, enter_in_ledger(store, _LEDGER, entries, labels))
         nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
         new = _matches(store.read(_LEDGER, nearby)).where(F.col("batch") == labels["batch"])
-        store.append(ORDER_QUOTES, new.drop("batch"), labels=labels)
+        store.append(ORDER_QUOTES, new.drop("batch").withColumn(DAY, utc_day("order_placed_at")), DAY, labels)
 
     return maintain(store, ORDER_QUOTES, both, apply, every)
 

@@ -56,9 +56,18 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(store, r
 
 
 def test_rows_of_another_shape_cannot_be_added(store, rows):
-    store.write("t", rows((0, 1)))
+    store.write("t", rows((0, 1)), "created_date")
     with pytest.raises(ValueError, match="columns"):
-        store.append("t", rows((0, 1)).withColumn("value", F.lit("text")))
+        store.append("t", rows((0, 1)).withColumn("value", F.lit("text")), "created_date")
+
+
+def test_many_appends_lose_nothing_and_leave_few_files(store, rows, monkeypatch):
+    monkeypatch.setattr("feelift.sources.store.MAX_APPENDS_PER_PARTITION", 3)
+    for number in range(9):
+        store.append("t", rows((0, number)), "created_date", {"batch": number})
+        assert (store.labels("t"), store.last_written("t")) == ({"batch": number}, [str(day(0))])
+    assert values(store.read("t")) == list(range(9))
+    assert len(store.read("t").inputFiles()) <= 3
 
 
 def test_a_version_cannot_be_published_twice(spark, tmp_path):

@@ -121,7 +121,8 @@ def test_order_quotes(rough_ride, messy_rows):
                 same = scheme is not None and scheme == charged
                 pairs.add((order["entity_id"], order["order_id"], placed, charged, quoted_at, scheme, same))
 
-    assert_rows(rough_ride(quotes.stream_order_quotes, quotes.ORDER_QUOTES, "session_orders", "pricing_logs"), pairs)
+    live = rough_ride(quotes.stream_order_quotes, quotes.ORDER_QUOTES, "session_orders", "pricing_logs")
+    assert_rows(live.drop("created_date"), pairs)
 
 
 def test_device_activity(rough_ride, messy_rows):
