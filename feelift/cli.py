@@ -48,6 +48,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     options = _parser().parse_args(arguments)
     if options.command is _list:
         _list()

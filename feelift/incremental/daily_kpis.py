@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -40,51 +41,65 @@ def refresh_daily_kpis(store: TableStore, tables: ExperimentTables, arrivals: So
     """
     labels = {"parameters": tables.config.to_json()}
     comparable = store.labels(DAILY_KPIS) == store.labels(PRICES) == labels
-    if arrivals is None or not comparable or not set(arrivals) <= set(_GROWING_SOURCES):
-        days = [*store.partitions(DAILY_KPIS), *store.partitions(PRICES)]
-        prices = materialize(tables.target_vendor_prices)
+    if arrivals is not None and comparable and set(arrivals) <= set(_GROWING_SOURCES):
+        _revise(store, tables, arrivals, labels)
     else:
-        new_rows = {name: arrivals.get(name, tables.sources[name].limit(0)) for name in _GROWING_SOURCES}
-        new_prices = materialize(tables.with_sources(**new_rows).target_vendor_prices)
-        days = _touched_days(tables, new_rows, store.read(PRICES), new_prices)
-        if not days:
-            return store.read(DAILY_KPIS)
-        prices = materialize(last_price_seen(store.read(PRICES, days).unionByName(new_prices)))
-        tables = tables.with_sources(
-            **{name: tables.sources[name].where(F.col(DATE_COLUMNS[name]).isin(days)) for name in _SAME_DAY_SOURCES}
-        )
-
-    # The prices are committed last: until then, a repeat of this refresh finds the same days.
-    kpis = kpi_table(tables.using(target_vendor_prices=prices), Grain.PER_DAY)
-    store.replace_partitions(DAILY_KPIS, kpis, DAY, days, labels)
-    store.replace_partitions(PRICES, prices, DAY, days, labels)
+        prices = materialize(tables.target_vendor_prices)
+        store.write(DAILY_KPIS, kpi_table(tables.using(target_vendor_prices=prices), Grain.PER_DAY), DAY, labels)
+        store.write(PRICES, prices, DAY, labels)
     return store.read(DAILY_KPIS)
 
 
-def _touched_days(
-    tables: ExperimentTables, new_rows: Sources, stored_prices: DataFrame, new_prices: DataFrame
-) -> list[date]:
-    """The days whose KPIs the new rows can change.
+def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labels: Labels) -> None:
+    new_rows = {name: arrivals.get(name, tables.sources[name].limit(0)) for name in _GROWING_SOURCES}
+    new_prices = materialize(tables.with_sources(**new_rows).target_vendor_prices)
+    earlier_prices = store.read(PRICES).join(new_prices.select(*PRICE_KEY), PRICE_KEY, "semi")
+    competing_prices = materialize(new_prices.unionByName(earlier_prices))
 
-    Costs and finance records count on the day of their order, however late they come. A new quote
-    also takes away the price of the day on which its session last saw that vendor.
-    """
-    config = tables.config
-    orders = config.restrict(tables.sources["session_orders"])
-    recosted = new_rows["delivery_timings"].select(*ORDER).union(
-        new_rows["logistics_orders"].select("order_id", "entity.id")
-    )
-    located = finance_records(new_rows["warehouse_orders"]).select(*ORDER_CODE)
+    days = _days_with_new_rows(tables, new_rows)
+    price_days = partition_values(DAY, competing_prices)
+    days += _repriced_days(_on_days(tables, set(price_days) - set(days)), competing_prices)
+    if days:
+        prices = last_price_seen(store.read(PRICES, days).unionByName(competing_prices))
+        kpis = kpi_table(_on_days(tables, days).using(target_vendor_prices=prices), Grain.PER_DAY)
+        store.replace_partitions(DAILY_KPIS, kpis, DAY, days, labels)
+    if price_days:
+        # Committed last: until then, a repeat of this refresh finds the same days.
+        prices = last_price_seen(store.read(PRICES, price_days).unionByName(new_prices))
+        store.replace_partitions(PRICES, prices, DAY, price_days, labels)
+
+
+def _on_days(tables: ExperimentTables, days: Collection[date]) -> ExperimentTables:
+    def of_days(name: str) -> DataFrame:
+        return tables.sources[name].where(F.col(DATE_COLUMNS[name]).isin(sorted(days)))
+
+    return tables.with_sources(**{name: of_days(name) for name in _SAME_DAY_SOURCES})
+
+
+def _days_with_new_rows(tables: ExperimentTables, new_rows: Sources) -> list[date]:
+    """Costs and finance records count on the day of their order, however late they come."""
+    dated = (new_rows[name].selectExpr(f"{DATE_COLUMNS[name]} AS {DAY}") for name in _SAME_DAY_SOURCES)
+    legs = new_rows["delivery_timings"].select(*ORDER)
+    links = new_rows["logistics_orders"].selectExpr("order_id", "entity.id AS entity_id")
+    records = finance_records(new_rows["warehouse_orders"]).select(*ORDER_CODE)
+    orders = tables.config.restrict(tables.sources["session_orders"])
     return partition_values(
         DAY,
-        *(new_rows[name].selectExpr(f"{DATE_COLUMNS[name]} AS {DAY}").where(config.in_window()) for name in _SAME_DAY_SOURCES),
-        orders.join(recosted.distinct(), ORDER, "semi"),
-        orders.join(located.distinct(), ORDER_CODE, "semi"),
-        stored_prices.join(new_prices.select(*PRICE_KEY), PRICE_KEY, "semi"),
-        new_prices,
+        *(rows.where(tables.config.in_window()) for rows in dated),
+        orders.join(legs.unionByName(links).distinct(), ORDER, "semi"),
+        orders.join(records.distinct(), ORDER_CODE, "semi"),
     )
 
 
+def _repriced_days(tables: ExperimentTables, prices: DataFrame) -> list[date]:
+    """The days on which an event depends on one of the prices.
+
+    A new quote takes the last price away from the day on which its session saw that vendor before.
+    """
+    events = tables.events.withColumnRenamed("ga_dps_session_id", "dps_session_id")
+    return partition_values(DAY, events.join(prices.select(*PRICE_KEY, DAY), [*PRICE_KEY, DAY], "semi"))
+
+
 def kpi_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The main KPIs of each refreshed row, with whether it was inserted, revised or left unchanged."""
     keys, values = Grain.PER_DAY.keys, F.struct(*WATCHED_KPIS)

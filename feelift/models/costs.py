@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feelift.functions.decimals import exact_sum
-from feelift.operators.joins import broadcast_if_few
+from feelift.operators.joins import broadcast_if_small
 from feelift.operators.orders import ORDER
 from feelift.sources.scratch import materialize
 from feelift.terms import DAY
@@ -36,7 +36,7 @@ def delivery_cost_model(session_orders: DataFrame, delivery_timings: DataFrame,
     usual_price = F.lit(training.agg(price).first()["price"]).cast("double")
     predicted = effort * F.coalesce("price", usual_price)
     return (
-        orders.join(broadcast_if_few(training.groupBy("entity_id").agg(price)), "entity_id", "left")
+        orders.join(broadcast_if_small(training.groupBy("entity_id").agg(price)), "entity_id", "left")
         .withColumn("predicted_cost", F.when(predicted < 0, 0.0).otherwise(predicted))
         .select("entity_id", "order_id", "is_holdout", "actual_cost", "predicted_cost")
         .withColumn("filled_cost", F.coalesce("actual_cost", "predicted_cost"))
@@ -67,7 +67,7 @@ def _fit_effort(training: DataFrame) -> Column:
     A second fit gives less weight to the orders that the first missed by far, such as those whose
     legs were booked twice. A missing feature has a coefficient of its own.
     """
-    means = broadcast_if_few(training.groupBy("entity_id").agg(F.avg("actual_cost").alias("mean_cost")))
+    means = broadcast_if_small(training.groupBy("entity_id").agg(F.avg("actual_cost").alias("mean_cost")))
     terms = [*map(F.zeroifnull, FEATURES), *(F.isnull(name).cast("double") for name in FEATURES)]
     examples = training.join(means.where("mean_cost > 0"), "entity_id").withColumns(
         {"features": array_to_vector(F.array(*terms)), "label": F.expr("actual_cost / mean_cost")}

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.operators.joins import broadcast_if_few, join_back
+from feelift.operators.joins import broadcast_if_small, join_back
 from feelift.sources.scratch import materialize
 from feelift.terms import DAY, SESSION
 
@@ -47,7 +47,7 @@ def conversion_propensity(app_sessions: DataFrame, holdout_from: date) -> DataFr
     )
     label = F.when(~F.col("is_holdout"), F.col("converted").cast("double")).alias("label")
     scores = _score_profiles(materialize(sessions.groupBy(*profile, label).count()), profile)
-    return join_back(sessions, broadcast_if_few(scores), profile).drop(*FEATURES)
+    return join_back(sessions, broadcast_if_small(scores), profile).drop(*FEATURES)
 
 
 def _score_profiles(counts: DataFrame, profile: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feelift.operators.aggregates import distinct_counts
-from feelift.operators.joins import broadcast_if_few
+from feelift.operators.joins import broadcast_if_small
 from feelift.terms import DEVICE, SESSION
 
 AUTOMATED_FROM = 0.8
@@ -95,6 +95,6 @@ def automated_traffic_scores(behaviour: DataFrame, threshold: float = AUTOMATED_
 
 def without_automated(app_sessions: DataFrame, scores: DataFrame) -> DataFrame:
     """The app sessions of all devices that are not scored as automated."""
-    crawlers = broadcast_if_few(scores.where("is_automated").select(*_DEVICE))
+    crawlers = broadcast_if_small(scores.where("is_automated").select(*_DEVICE))
     sessions = app_sessions.withColumn(DEVICE, F.col(f"sessions.{DEVICE}"))
     return sessions.join(crawlers, _DEVICE, "anti").select(*app_sessions.columns)

@@ -49,6 +49,7 @@ def of_control(value: str | Column, keys: Sequence[str]) -> Column:
 
 
 def without_control(rows: DataFrame) -> DataFrame:
+    """The rows of the variations."""
     return rows.where(F.col("variant") != CONTROL)
 
 

@@ -35,8 +35,10 @@ def keys_of(table: DataFrame) -> list[str]:
 
 
 def overall_part(table: DataFrame) -> DataFrame:
+    """The overall rows of a result at grain ``BOTH``."""
     return table.where(F.isnull(DAY)).drop(DAY)
 
 
 def daily_part(table: DataFrame) -> DataFrame:
+    """The daily rows of a result at grain ``BOTH``."""
     return table.where(F.isnotnull(DAY))

@@ -9,30 +9,30 @@ from pyspark.sql import functions as F
 
 from feelift.sources.scratch import materialize
 
-# Stored bytes, so this leaves room for compressed lists to expand many times over in memory.
-MAX_LOOKUP_SOURCE_BYTES = 4 * 1024 * 1024
-MAX_SUMMARY_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A lookup whose inputs take less storage than this stays below that limit even if it expands a hundredfold.
+TINY_SOURCE_BYTES = 512 * 1024
 
-def source_bytes(rows: DataFrame) -> int:
+
+def _source_bytes(rows: DataFrame) -> int:
     """The stored size of all that a DataFrame reads. Spark rates an input of unknown size as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup made from small tables; leave a larger one to a shuffle join.
+    """Mark a lookup for broadcast once its size is checked; leave a large one to a shuffle join.
 
-    Spark overrates a lookup that is itself a join, and would shuffle the large side before it finds
-    out. Checking the size of the inputs runs no job.
+    Spark overrates a lookup that is joined or filtered from other tables, and would shuffle the large
+    side before it finds out. Unless its inputs are tiny, the lookup is computed and measured here.
     """
-    return F.broadcast(lookup) if source_bytes(lookup) <= MAX_LOOKUP_SOURCE_BYTES else lookup
-
-
-def broadcast_if_few(summary: DataFrame) -> DataFrame:
-    """Compute a narrow summary of large data now, and broadcast it only if it has few rows."""
-    summary = materialize(summary)
-    return F.broadcast(summary) if summary.count() <= MAX_SUMMARY_ROWS else summary
+    if _source_bytes(lookup) > TINY_SOURCE_BYTES:
+        lookup = materialize(lookup)
+        size = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+        if size > MAX_BROADCAST_BYTES:
+            return lookup
+    return F.broadcast(lookup)
 
 
 def flag_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -39,7 +39,8 @@ def test_the_median_is_exact_wherever_the_bucket_limits_fall(spark):
 def test_unnest_keeps_null_elements_and_only_when_outer_empty_lists(spark):
     rows = [(1, [("x", 1), None, (None, 2)]), (2, []), (3, None)]
     table = spark.createDataFrame(rows, "id int, items array<struct<name string, size int>>")
-    items, elements = RecordList("items", {"label": "name", "size": "size"}), [(1, "x", 1), (1, None, None), (1, None, 2)]
+    items = RecordList("items", {"label": "name", "size": "size"})
+    elements = [(1, "x", 1), (1, None, None), (1, None, 2)]
     lists = table.selectExpr("id", *items.lists())
     assert items.unnest(lists).collect() == elements
     assert items.unnest(lists, outer=True).collect() == [*elements, (2, None, None), (3, None, None)]
@@ -55,7 +56,7 @@ def test_components_of_chains_hubs_and_cycles(spark, max_edges_in_a_task):
     table = spark.createDataFrame(rows, "scope string, a string, b string")
 
     found = {}
-    for node, label in by(connected_components(table, ["scope"], max_edges_in_a_task), "scope node", "scope component").items():
-        found.setdefault(label, []).append(node[1])
+    for row in connected_components(table, ["scope"], max_edges_in_a_task).collect():
+        found.setdefault((row.scope, row.component), []).append(row.node)
     expected = [chain, star, cycle, pair, [chain[0], star[0]]]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

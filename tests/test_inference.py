@@ -35,8 +35,8 @@ def test_bootstrap_bounds_match_plain_resampling(spark):
     found = by(result, "experiment_id variant", "n_control difference ci_low ci_high")
 
     random = np.random.default_rng(0)
-    variant, control = (random.choice(arms[name], (10_000, len(arms[name]))).mean(1) for name in ("Variation1", "Control"))
-    changes = variant - control
+    means = {name: random.choice(profits, (10_000, len(profits))).mean(1) for name, profits in arms.items()}
+    changes = means["Variation1"] - means["Control"]
     observed = round(arms["Variation1"].mean() - arms["Control"].mean(), 6)
     assert found[0, "Variation1"][:2] == (1500, observed)
     assert found[0, "Variation1"][2:] == pytest.approx(np.quantile(changes, [0.025, 0.975]), abs=0.25 * changes.std())
@@ -111,7 +111,8 @@ def test_orders_count_for_the_variant_that_a_device_saw_first(market):
     market.rows["session_orders"].append(market.order(1, perseus_client_id="d") | {"gmv_local": 30.0})
     market.order(2, perseus_client_id="d", when=at(days=-3), vertical_type="pets", gmv_local=7.0)
     market.order(3, perseus_client_id="never exposed")
-    assert by(market.run(inference.device_outcomes), "perseus_client_id", "variant order_count gmv_local pre_gmv_local") == {
+    devices = market.run(inference.device_outcomes)
+    assert by(devices, "perseus_client_id", "variant order_count gmv_local pre_gmv_local") == {
         "d": ("Variation2", 1, 30.0, 7.0),
         "idle": ("Control", 0, 0.0, 0.0),
     }

@@ -179,9 +179,10 @@ def test_a_crawler_is_flagged_and_removed_but_keen_customers_are_not(market):
         when = at(minutes=60 * hour)
         market.session(f"c{hour}", (SHOP_PAGE, "a"), device="crawler", when=when, fullvisitor_id=f"new-{hour}")
     for number in range(60):
-        when, events = at(days=number // 2, minutes=90 * (number % 2)), [(SHOP_PAGE, "a"), (PURCHASE, "a")]
-        market.session(f"r{number}", *events, device="regular", when=when, has_transaction=True)
-        market.session(f"p{number}", *events, device="private", when=when, has_transaction=True, fullvisitor_id=f"{number}")
+        events = [(SHOP_PAGE, "a"), (PURCHASE, "a")]
+        twice_daily = {"when": at(days=number // 2, minutes=90 * (number % 2)), "has_transaction": True}
+        market.session(f"r{number}", *events, device="regular", **twice_daily)
+        market.session(f"p{number}", *events, device="private", fullvisitor_id=f"new-{number}", **twice_daily)
     market.call("only calls", {"a": 10}, device="glance")
 
     scores = by(market.run(models.automated_traffic_scores), "perseus_client_id", "is_automated reasons")
