@@ -82,6 +82,4 @@ def heavy_pricing_keys(pricing_logs: DataFrame, one_in: int = 100) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
     )
     three_totals = counts.groupBy("kind").agg(F.sum("occurrences").alias("kind_total"))
-    return counts.join(F.broadcast(three_totals), "kind").where(
-        F.col("occurrences") * one_in >= F.col("kind_total")
-    )
+    return counts.join(F.broadcast(three_totals), "kind").where(F.col("occurrences") * one_in >= F.col("kind_total"))

@@ -49,9 +49,7 @@ def small_order_fee() -> Column:
 def paid_delivery_fee(region: Column) -> Column:
     """The delivery fee that the customer paid, from the source that is reliable in the entity's region."""
     on_order = F.when(~_fee_covered(), F.col("delivery_fee_local")).otherwise(0.0)
-    return F.when(region.isin(*SHOP_SYSTEM_REGIONS), _delivery_income("local")).when(
-        region.isNotNull(), on_order
-    )
+    return F.when(region.isin(*SHOP_SYSTEM_REGIONS), _delivery_income("local")).when(region.isNotNull(), on_order)
 
 
 def voucher_flag() -> Column:

@@ -62,9 +62,7 @@ def device_outcomes(
         (F.col("delivery_status") == COMPLETED) & (F.col(DAY) < config.start_date)
     )
     before = _spending(earlier, device, {"pre_gmv_local": "gmv_local"}).drop("order_count")
-    during = _spending(
-        clean_orders, TEST_DEVICE, {"gmv_local": "gmv_local", "profit_local": "gross_profit_local"}
-    )
+    during = _spending(clean_orders, TEST_DEVICE, {"gmv_local": "gmv_local", "profit_local": "gross_profit_local"})
     outcomes = ("order_count", "gmv_local", "profit_local", "pre_gmv_local")
     return (
         exposed.join(during, TEST_DEVICE, "left")

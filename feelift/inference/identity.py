@@ -40,9 +40,7 @@ def stitch_identities(app_sessions: DataFrame, max_edges_in_a_task: int = MAX_ED
         F.count("*").alias("device_count"),
         F.sum("cookies").alias("cookie_count"),
     )
-    return join_back(devices, persons, person).select(
-        "entity_id", DEVICE, "person_id", "device_count", "cookie_count"
-    )
+    return join_back(devices, persons, person).select("entity_id", DEVICE, "person_id", "device_count", "cookie_count")
 
 
 def person_contamination(sessions: DataFrame, identities: DataFrame) -> DataFrame:

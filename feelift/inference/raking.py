@@ -13,9 +13,7 @@ from feelift.operators.segments import MISSING_SEGMENT, SESSION_DIMENSIONS
 from feelift.terms import ARM, CONTROL, SESSION, TEST
 
 
-def raking_weights(
-    sessions: DataFrame, dimensions: Sequence[str] = SESSION_DIMENSIONS, sweeps: int = 50
-) -> DataFrame:
+def raking_weights(sessions: DataFrame, dimensions: Sequence[str] = SESSION_DIMENSIONS, sweeps: int = 50) -> DataFrame:
     """Session weights under which a variant has Control's share of every value of each dimension.
 
     Sessions with equal values get equal weights, so iterative proportional fitting runs on each

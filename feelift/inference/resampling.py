@@ -76,9 +76,7 @@ def _profit_histogram(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The devices of each variant by profit, and one summary row per variant."""
     value, copies = F.col("value"), F.col("copies")
     values = materialize(
-        outcomes.groupBy(*ARM, F.rint(F.col("profit_local") * _MICROS).alias("value")).agg(
-            F.count("*").alias("copies")
-        )
+        outcomes.groupBy(*ARM, F.rint(F.col("profit_local") * _MICROS).alias("value")).agg(F.count("*").alias("copies"))
     )
     arms = values.groupBy(*ARM).agg(
         F.sum(copies).alias("n"),

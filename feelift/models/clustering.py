@@ -43,9 +43,7 @@ def vendor_segments(session_orders: DataFrame, segments: int = 4, seed: int = 0)
         *(F.avg(name).alias(f"{name}_mean") for name in PROFILE),
         *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in PROFILE),
     )
-    axes = {
-        f"{name}_z": F.expr(f"zeroifnull(try_divide({name} - {name}_mean, {name}_spread))") for name in PROFILE
-    }
+    axes = {f"{name}_z": F.expr(f"zeroifnull(try_divide({name} - {name}_mean, {name}_spread))") for name in PROFILE}
     points = join_back(vendors, scales, ["entity_id"]).withColumns(axes).select(*vendors.columns, *axes)
     points = materialize(points)
     return points.select(*vendors.columns, k_means(points, list(axes), segments, seed).alias("segment"))

@@ -32,8 +32,6 @@ def with_deltas(overall_measures: DataFrame) -> DataFrame:
     """
     control = exact("control_value")
     change = exact(exact("variant_value") - control)
-    return overall_measures.withColumn(
-        "control_value", of_control("variant_value", [*CELL, "variable"])
-    ).withColumns(
+    return overall_measures.withColumn("control_value", of_control("variant_value", [*CELL, "variable"])).withColumns(
         {"delta_abs": half_even(change), "delta_pct": half_even(F.try_divide(change, F.abs(control)))}
     )

@@ -48,9 +48,7 @@ def cost_legs(delivery_timings: DataFrame, config: ExperimentConfig) -> DataFram
 def code_links(logistics_orders: DataFrame, config: ExperimentConfig) -> DataFrame:
     """How many logistics rows in the window link each order id with each order code."""
     links = config.restrict(logistics_orders.withColumn("entity_id", F.col("entity.id")))
-    return links.where("entity_id IS NOT NULL").groupBy(*ORDER, "platform_order_code").agg(
-        F.count("*").alias("links")
-    )
+    return links.where("entity_id IS NOT NULL").groupBy(*ORDER, "platform_order_code").agg(F.count("*").alias("links"))
 
 
 def delivery_costs(legs: DataFrame, links: DataFrame, *extra: Column) -> DataFrame:

@@ -80,9 +80,7 @@ SESSION_TAGS = [
 ]
 
 
-def sessions_in_test_zones(
-    app_sessions: DataFrame, test_zones: DataFrame, config: ExperimentConfig
-) -> DataFrame:
+def sessions_in_test_zones(app_sessions: DataFrame, test_zones: DataFrame, config: ExperimentConfig) -> DataFrame:
     """One row per session of a test and test zone that it is tagged with, its events still nested."""
     return (
         config.restrict(app_sessions)

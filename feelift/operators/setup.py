@@ -110,9 +110,7 @@ def valid_schemes(setups: DataFrame, groups: DataFrame, config: ExperimentConfig
 
 def marketplace_entities(entities: DataFrame) -> DataFrame:
     """The listed entities that are open marketplaces, with their region and country."""
-    listed = entities.selectExpr(
-        "region", "explode(platforms.entity_id) AS entity_id", "country_iso", "country_name"
-    )
+    listed = entities.selectExpr("region", "explode(platforms.entity_id) AS entity_id", "country_iso", "country_name")
     entity = F.col("entity_id")
     for pattern in NON_MARKETPLACE_PATTERNS:
         listed = listed.where(~entity.like(pattern))
@@ -137,9 +135,7 @@ def with_target_group(rows: DataFrame, groups: DataFrame, vendor: str) -> DataFr
 def with_scheme_check(rows: DataFrame, schemes: DataFrame) -> DataFrame:
     """Add ``scheme_ok``: false where a target-group vendor was served a scheme that its variant forbids."""
     untested = F.col("target_group").isin(NON_TARGET, NO_VENDOR)
-    return flag_matches(rows, schemes, _SCHEME, "scheme_ok").withColumn(
-        "scheme_ok", F.col("scheme_ok") | untested
-    )
+    return flag_matches(rows, schemes, _SCHEME, "scheme_ok").withColumn("scheme_ok", F.col("scheme_ok") | untested)
 
 
 def drop_invalid_schemes(rows: DataFrame, schemes: DataFrame) -> DataFrame:

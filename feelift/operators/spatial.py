@@ -79,9 +79,7 @@ def inside_zones(
     return points.join(broadcast_if_small(bands), F.expr(match), how).drop(*bands.columns)
 
 
-def with_containing_zones(
-    points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str
-) -> DataFrame:
+def with_containing_zones(points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str) -> DataFrame:
     """Add ``containing_zones``: the distinct ids of the zones with the same keys that hold the point."""
     candidates = (
         _zone_bands(zones.withColumn("id", F.col("zone_id")).where("id IS NOT NULL"), [*keys, "id"])

@@ -63,7 +63,6 @@ class AnalysisJob:
 
     def run(self, resume: bool = True) -> Results:
         """From the raw sources to the published report. With ``resume``, finished tables are kept."""
-        check_schemas(self.sources)
         self.extract(resume=resume)
         return self.publish_report()
 
@@ -75,22 +74,13 @@ class AnalysisJob:
         unknown = set(names) - set(TABLES)
         if unknown:
             raise ValueError(f"not tables of the extraction: {sorted(unknown)}")
-
-        def store(tables: ExperimentTables, *steps: Sequence[str]) -> ExperimentTables:
-            for step in steps:
-                tables = self._store_together(tables, [name for name in step if name in names], resume)
-            return tables
-
-        def store_sessions(tables: ExperimentTables) -> None:
-            priced = store(tables, ["last_price_seen", "session_events"], ["sessions_with_price"])
-            in_parallel(
-                self.spark,
-                partial(store, priced, ["session_event_strings", "treatment_scope"], ["enriched_sessions"]),
-                partial(store, priced, _CONVERSION_TABLES),
-            )
-
-        setup = store(self.tables, _SETUP_TABLES)
-        in_parallel(self.spark, partial(store, setup, ["order_fact"], ["clean_orders"]), partial(store_sessions, setup))
+        if not resume:
+            # Should this run stop midway, resuming it must not take an earlier run's tables for its own.
+            for name in names:
+                self.store.drop_labels(name)
+        if not all(map(self.is_current, names)):
+            check_schemas(self.sources)
+            self._store_all(names)
         return self.tables.using(**{name: self.store.read(name) for name in names})
 
     def publish_report(self) -> Results:
@@ -120,9 +110,28 @@ class AnalysisJob:
         """Whether a table is complete and was made from this job's sources and parameters."""
         return self.store.labels(name) == self._labels
 
-    def _store_together(self, tables: ExperimentTables, names: Sequence[str], resume: bool) -> ExperimentTables:
-        """Write tables that do not depend on each other, and carry on from their stored copies."""
-        missing = [name for name in names if not (resume and self.is_current(name))]
-        writes = (partial(self.store.write, name, getattr(tables, name), labels=self._labels) for name in missing)
+    def _store_all(self, names: Collection[str]) -> None:
+        """Write the tables in steps that build on each other, running independent chains side by side."""
+
+        def store(tables: ExperimentTables, *steps: Sequence[str]) -> ExperimentTables:
+            for step in steps:
+                tables = self._store_step(tables, [name for name in step if name in names])
+            return tables
+
+        def store_sessions(tables: ExperimentTables) -> None:
+            priced = store(tables, ["last_price_seen", "session_events"], ["sessions_with_price"])
+            in_parallel(
+                self.spark,
+                partial(store, priced, ["session_event_strings", "treatment_scope"], ["enriched_sessions"]),
+                partial(store, priced, _CONVERSION_TABLES),
+            )
+
+        setup = store(self.tables, _SETUP_TABLES)
+        in_parallel(self.spark, partial(store, setup, ["order_fact"], ["clean_orders"]), partial(store_sessions, setup))
+
+    def _store_step(self, tables: ExperimentTables, names: Sequence[str]) -> ExperimentTables:
+        """Write those of the tables that are not current, and carry on from the stored copies."""
+        missing = {name: getattr(tables, name) for name in names if not self.is_current(name)}
+        writes = (partial(self.store.write, name, rows, labels=self._labels) for name, rows in missing.items())
         in_parallel(self.spark, *writes)
         return tables.using(**{name: self.store.read(name) for name in names})

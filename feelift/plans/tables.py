@@ -31,10 +31,12 @@ class ExperimentTables:
         self.sources = sources
         self.config = config
         self._known = known
+        self._computed = dict(known)
         vars(self).update(known)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> ExperimentTables:
+        """The analysis of the raw sources in a folder."""
         return cls(RawSources(spark, data_dir), config)
 
     @property
@@ -49,10 +51,11 @@ class ExperimentTables:
         """The same analysis over other rows of some sources, such as one batch of a stream."""
         return ExperimentTables(ChainMap(replaced, self.sources), self.config, **self._known)
 
-    def keep(self, name: str) -> None:
-        """Compute a table now, unless it is given, and use that copy in everything derived from here on."""
-        if name not in self._known:
-            vars(self)[name] = self._known[name] = materialize(getattr(self, name))
+    def computed(self, name: str) -> DataFrame:
+        """A table computed once, for readers that would otherwise derive it again and again."""
+        if name not in self._computed:
+            self._computed[name] = materialize(getattr(self, name))
+        return self._computed[name]
 
     @cached_property
     def setups(self) -> DataFrame:
@@ -111,13 +114,13 @@ class ExperimentTables:
     @cached_property
     def target_vendor_prices(self) -> DataFrame:
         """The part of ``last_price_seen`` that cleaning the sessions depends on."""
+        if "last_price_seen" in self._known:
+            return self.last_price_seen
         return pricing.last_price_seen(pricing.target_vendor_quotes(self.quotes, self.target_groups))
 
     @cached_property
     def test_sessions(self) -> DataFrame:
-        return sessions.sessions_in_test_zones(
-            self.sources["app_sessions"], self.experiment_zones, self.config
-        )
+        return sessions.sessions_in_test_zones(self.sources["app_sessions"], self.experiment_zones, self.config)
 
     @cached_property
     def exposed_sessions(self) -> DataFrame:
@@ -127,6 +130,8 @@ class ExperimentTables:
     @cached_property
     def events(self) -> DataFrame:
         """``session_events`` with its repeats. Removing them needs every column; keeping them does not."""
+        if "session_events" in self._known:
+            return self.session_events
         return sessions.session_events(self.test_sessions, self.target_groups, self.config)
 
     @cached_property
@@ -172,9 +177,7 @@ class ExperimentTables:
 
     @cached_property
     def device_outcomes(self) -> DataFrame:
-        return devices.device_outcomes(
-            self.exposures, self.clean_orders, self.sources["session_orders"], self.config
-        )
+        return devices.device_outcomes(self.exposures, self.clean_orders, self.sources["session_orders"], self.config)
 
     def flagged_visits(self, upper_funnel: bool = False, segments: Sequence[str] = ()) -> DataFrame:
         """The enriched sessions, reduced to what conversion counts need. This runs a Spark job.
@@ -187,9 +190,11 @@ class ExperimentTables:
         return conversion.flag_visits(materialize(visits.drop(price_key)))
 
     def funnel_counts(self, grain: Grain, upper_funnel: bool = True) -> DataFrame:
+        """The counts behind the conversion tables. Without ``upper_funnel``, only the lower one's hold."""
         return conversion.funnel_counts(self.flagged_visits(upper_funnel), grain)
 
     def user_counts(self, grain: Grain) -> DataFrame:
+        """The distinct users of each scope and variant."""
         return conversion.user_counts(self.flagged_visits(), grain)
 
     @cached_property

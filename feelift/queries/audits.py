@@ -13,9 +13,7 @@ from feelift.sources.raw import RawSources
 def join_fanout_checks(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The repeated keys that multiply order rows and so inflate the KPI sums."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    return orders.join_fanout_checks(
-        tables.sources, tables.zone_polygons, tables.target_groups, tables.delivery_costs
-    )
+    return orders.join_fanout_checks(tables.sources, tables.zone_polygons, tables.target_groups, tables.delivery_costs)
 
 
 def order_attrition(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -37,16 +35,12 @@ def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.transaction_reconciliation(sources["app_sessions"], sources["session_orders"])
 
 
-def fee_source_reconciliation(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def fee_source_reconciliation(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """How far the order, finance and shop systems disagree about the same orders' amounts."""
     return orders.fee_source_reconciliation(ExperimentTables.read(spark, data_dir, config).order_fact)
 
 
-def scheme_mismatch_rates(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def scheme_mismatch_rates(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The orders and events that each group and variant loses to missing or wrong price schemes."""
     tables = ExperimentTables.read(spark, data_dir, config)
     priced = tables.using(last_price_seen=tables.target_vendor_prices).sessions_with_price
@@ -69,9 +63,7 @@ def sample_ratio_check(spark: SparkSession, data_dir: str, config: ExperimentCon
     return assignment.sample_ratio_check(tables.exposures, tables.setups, config)
 
 
-def parallel_test_overlap(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def parallel_test_overlap(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Whether tests that ran on the same devices assigned their variants independently."""
     return assignment.parallel_test_overlap(RawSources(spark, data_dir)["pricing_logs"], config)
 

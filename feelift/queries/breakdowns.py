@@ -22,9 +22,7 @@ def cvr_by_segment(spark: SparkSession, data_dir: str, config: ExperimentConfig
     return segments.cvr_by_segment(tables.flagged_visits(segments=segments.SESSION_DIMENSIONS))
 
 
-def cumulative_conversion(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def cumulative_conversion(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """How treatment-scope conversion and its significance developed as each test ran."""
     tables = ExperimentTables.read(spark, data_dir, config)
     return segments.cumulative_conversion(tables.flagged_visits(), config)
@@ -52,9 +50,7 @@ def reorder_cohorts(spark: SparkSession, data_dir: str, config: ExperimentConfig
     return journeys.reorder_cohorts(ExperimentTables.read(spark, data_dir, config).clean_orders)
 
 
-def sequential_conversion(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def sequential_conversion(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The change in treatment-scope conversion by day, with p-values that allow for looking daily."""
     return significance.sequential_pvalues(cumulative_conversion(spark, data_dir, config))
 

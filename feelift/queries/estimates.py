@@ -10,9 +10,7 @@ from feelift.plans.job import AnalysisJob
 from feelift.plans.tables import ExperimentTables
 
 
-def approx_conversion_counts(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def approx_conversion_counts(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Estimated sessions, purchases and users per scope and variant."""
     tables = ExperimentTables.read(spark, data_dir, config)
     return sketches.approx_conversion_counts(tables.flagged_visits())
@@ -27,8 +25,6 @@ def approx_user_reach(
     return sketches.user_reach(job.save("daily_user_sketches", daily))
 
 
-def approx_order_quantiles(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def approx_order_quantiles(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Estimated percentiles of fee paid, basket, profit and delivery time per group and variant."""
     return sketches.approx_order_quantiles(ExperimentTables.read(spark, data_dir, config).clean_orders)

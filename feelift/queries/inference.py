@@ -30,23 +30,17 @@ def ratio_metric_test(spark: SparkSession, data_dir: str, config: ExperimentConf
     return means.ratio_metric_test(device_outcomes(spark, data_dir, config))
 
 
-def pre_period_adjusted_lift(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def pre_period_adjusted_lift(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The lift in order value, sharpened by adjusting for what each device spent before the test."""
     return means.pre_period_adjusted_lift(device_outcomes(spark, data_dir, config))
 
 
-def bootstrap_profit_interval(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def bootstrap_profit_interval(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """A 95% resampling interval for the change in profit per device, without assuming normality."""
     return resampling.bootstrap_profit_interval(device_outcomes(spark, data_dir, config))
 
 
-def permutation_profit_test(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def permutation_profit_test(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """A randomisation p-value for the change in profit per device."""
     return resampling.permutation_profit_test(device_outcomes(spark, data_dir, config))
 

@@ -41,9 +41,7 @@ def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.vendor_segments(RawSources(spark, data_dir)["session_orders"])
 
 
-def best_variant_per_vendor(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def best_variant_per_vendor(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The variant whose prices earn most at each target-group vendor, and whether to roll it out."""
     tables = ExperimentTables.read(spark, data_dir, config)
     return rollout.best_variant_per_vendor(
@@ -58,9 +56,7 @@ def automated_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.automated_traffic_scores(behaviour)
 
 
-def cvr_without_automated_traffic(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def cvr_without_automated_traffic(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The conversion table with crawlers kept out of the session and user counts."""
     tables = ExperimentTables.read(spark, data_dir, config)
     scores = automated_traffic_scores(spark, data_dir)
@@ -68,9 +64,7 @@ def cvr_without_automated_traffic(
     return conversion_table(tables.with_sources(app_sessions=human).funnel_counts(Grain.OVERALL))
 
 
-def order_kpis_with_filled_costs(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def order_kpis_with_filled_costs(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The order KPIs with predicted costs where none is recorded, so that those orders have a profit too."""
     tables = ExperimentTables.read(spark, data_dir, config)
     predictions = delivery_cost_model(spark, data_dir)

@@ -33,9 +33,7 @@ def cvr_pvalues(spark: SparkSession, data_dir: str, config: ExperimentConfig = D
     return significance.cvr_pvalues(conversion_table(tables.funnel_counts(Grain.OVERALL)))
 
 
-def false_discovery_adjustment(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def false_discovery_adjustment(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """All p-values of each test with q-values that allow for making hundreds of comparisons."""
     tables = ExperimentTables.read(spark, data_dir, config)
     return significance.false_discovery_adjustment(results(tables).pvalues)

@@ -34,9 +34,7 @@ def clean_sessions(spark: SparkSession, data_dir: str, config: ExperimentConfig
     return ExperimentTables.read(spark, data_dir, config).clean_sessions
 
 
-def session_event_strings(
-    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT
-) -> DataFrame:
+def session_event_strings(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The kinds of events that each session had in each target group."""
     return ExperimentTables.read(spark, data_dir, config).session_event_strings
 

@@ -47,9 +47,7 @@ class RawSources(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
 
-def read_stream(
-    spark: SparkSession, name: str, landing_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, name: str, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of one source as they arrive in a folder, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch is not None:

@@ -16,7 +16,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +79,7 @@ class TableStore:
         paths = [f"{self.root}/{name}/{folder}" for key in wanted for folder in manifest.folders.get(key, [])]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
-    def write(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, labels: Labels | None = None
-    ) -> None:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, labels: Labels | None = None) -> None:
         """Create the table or replace all of its rows."""
         self._commit(name, self._manifest(name), {}, rows, partition_by, labels)
 
@@ -107,6 +105,12 @@ class TableStore:
         kept = {key: folders for key, folders in manifest.folders.items() if key not in replaced}
         self._commit(name, manifest, kept, rows, partition_by, labels)
 
+    def drop_labels(self, name: str) -> None:
+        """Withdraw what the labels say about a table, leaving its rows readable."""
+        manifest = self._manifest(name)
+        if manifest.labels:
+            self._publish(name, replace(manifest, version=manifest.version + 1, labels={}))
+
     def unused_folders(self, name: str) -> list[str]:
         """Folders of replaced or failed writes. Ask while no job is writing or reading the table."""
         folders = self._manifest(name).folders
@@ -147,11 +151,13 @@ class TableStore:
             last_written=list(written),
             labels=dict(labels or {}),
         )
-        self._files.publish_text(
-            f"{self.root}/{name}/versions", f"{manifest.version}.json", json.dumps(asdict(manifest))
-        )
+        self._publish(name, manifest)
         return manifest
 
+    def _publish(self, name: str, manifest: _Manifest) -> None:
+        versions = f"{self.root}/{name}/versions"
+        self._files.publish_text(versions, f"{manifest.version}.json", json.dumps(asdict(manifest)))
+
     def _write_files(self, table_dir: str, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{table_dir}/{folder}"
@@ -160,9 +166,7 @@ class TableStore:
             return {_UNPARTITIONED: folder}
         # Partitioning by a copy keeps the column in the files, so folders of many writes read as one.
         # Rebalancing gives each partition few files and still splits an oversized one over many tasks.
-        rows.withColumn(_PART, rows[partition_by]).hint("rebalance", _PART).write.parquet(
-            path, partitionBy=_PART
-        )
+        rows.withColumn(_PART, rows[partition_by]).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
         return {part.removeprefix(f"{_PART}="): f"{folder}/{part}" for part in self._files.names(path)}
 
 

@@ -75,9 +75,7 @@ def _profile(name: str, rows: DataFrame, config: ExperimentConfig) -> DataFrame:
         rows.groupBy(*rows.columns)
         .count()
         .withColumns(key_parts)
-        .selectExpr(
-            *key_parts, f"{whole_key} AS has_key", f"date({DATE_COLUMNS.get(name, 'NULL')}) AS day", "count"
-        )
+        .selectExpr(*key_parts, f"{whole_key} AS has_key", f"date({DATE_COLUMNS.get(name, 'NULL')}) AS day", "count")
     )
     keys = distinct_rows.groupBy(*key_parts, "has_key").agg(
         F.sum("count").alias("all_rows"),

@@ -40,8 +40,8 @@ def stream_order_totals(
         sums = (F.sum(name).cast("double").alias(name) for name in _TOTALS)
         return entries.groupBy(*keys).agg(F.count_distinct("order_id").alias("tot_orders"), *sums)
 
-    static.keep("delivery_costs")
-    orders = static.with_sources(session_orders=session_orders).clean_orders
+    live = static.using(delivery_costs=static.computed("delivery_costs"))
+    orders = live.with_sources(session_orders=session_orders).clean_orders
     narrow = orders.select(*keys, "order_id", *_TOTALS.values())
     return _maintain_daily(store, ORDER_TOTALS, narrow, per_order, per_day, every)
 
@@ -54,8 +54,8 @@ def stream_funnel(
     def per_day(visits: DataFrame) -> DataFrame:
         return conversion.lower_funnel(conversion.funnel_counts(conversion.flag_visits(visits), Grain.PER_DAY))
 
-    static.keep("target_vendor_prices")
-    events = static.with_sources(app_sessions=app_sessions).clean_events.where(conversion.AT_VENDOR)
+    live = static.using(target_vendor_prices=static.computed("target_vendor_prices"))
+    events = live.with_sources(app_sessions=app_sessions).clean_events.where(conversion.AT_VENDOR)
     narrow = events.select(*conversion.VISIT, "event_action")
     return _maintain_daily(store, FUNNEL, narrow, conversion.visits, per_day, every)
 

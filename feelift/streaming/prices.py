@@ -34,24 +34,23 @@ def stream_scheme_monitor(
 ) -> StreamingQuery:
     """Keep, per test and UTC hour, the share of quotes for target-group vendors that had a wrong scheme.
 
-    The running counts are Spark's own streaming state: one row per test and hour, whatever the traffic.
+    Counts add up, so each batch's are added to the stored ones: a row per test and hour, whatever the traffic.
     """
     hour = [*TEST, "hour_start"]
-    running = (
+    quotes = (
         calls_by_test(pricing_logs, static.config)
         .transform(QUOTED_VENDORS.unnest)
         .transform(with_target_group, static.target_groups, "vendor_code")
         .where(F.col("target_group") != NON_TARGET)
         .transform(with_scheme_check, static.valid_schemes)
-        .groupBy(*TEST, F.window("created_at", "1 hour")["start"].alias("hour_start"))
-        .agg(F.count("*").alias("quotes"), F.count_if(~F.col("scheme_ok")).alias("wrong_quotes"))
+        .withColumn("hour_start", F.window("created_at", "1 hour")["start"])
+        .selectExpr(*hour, "1L AS quotes", "bigint(NOT scheme_ok) AS wrong_quotes")
     )
 
-    def apply(changed: DataFrame, labels: Labels) -> None:
+    def apply(batch: DataFrame, labels: Labels) -> None:
         if store.exists(SCHEME_MONITOR):
-            changed = changed.unionByName(store.read(SCHEME_MONITOR).drop("wrong_rate"))
-        # Counts only grow, so the larger of a stored and a changed count is the current one.
-        current = changed.groupBy(*hour).agg(*(F.max(name).alias(name) for name in ("quotes", "wrong_quotes")))
-        store.write(SCHEME_MONITOR, current.withColumn("wrong_rate", F.expr("wrong_quotes / quotes")), labels=labels)
+            batch = batch.unionByName(store.read(SCHEME_MONITOR).drop("wrong_rate"))
+        totals = batch.groupBy(*hour).agg(*(F.sum(name).alias(name) for name in ("quotes", "wrong_quotes")))
+        store.write(SCHEME_MONITOR, totals.withColumn("wrong_rate", F.expr("wrong_quotes / quotes")), labels=labels)
 
-    return maintain(store, SCHEME_MONITOR, running, apply, every, output_mode="update")
+    return maintain(store, SCHEME_MONITOR, quotes, apply, every)

@@ -12,12 +12,7 @@ from feelift.terms import DAY
 
 
 def maintain(
-    store: TableStore,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[DataFrame, Labels], None],
-    every: str | None,
-    output_mode: str = "append",
+    store: TableStore, name: str, stream: DataFrame, apply: Callable[[DataFrame, Labels], None], every: str | None
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` with each batch and the labels to commit table ``name`` with.
 
@@ -29,20 +24,12 @@ def maintain(
         applied = store.labels(name).get("batch", -1)
         if number < applied:
             raise RuntimeError(f"{name} holds batch {applied}, but its checkpoint is back at batch {number}")
-        if number == applied:
-            # A stateful query still has to run the batch, so that its state moves on.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if number > applied:
             apply(batch, {"batch": number})
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/{name}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(apply_once)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{name}/checkpoint")
+    return writer.trigger(**trigger).foreachBatch(apply_once).start()
 
 
 def enter_in_ledger(store: TableStore, ledger: str, entries: DataFrame, labels: Labels) -> list[str]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feelift import ExperimentConfig
-from feelift.operators import pricing, sessions
+from feelift.operators import orders, pricing, sessions
 from feelift.plans.job import REPORT, TABLES, AnalysisJob, tables_through
 from feelift.terms import PURCHASE, SHOP_PAGE
 from tests.marketplace import at, by, day
@@ -68,6 +68,17 @@ def test_extracting_again_leaves_no_row_of_the_earlier_run(new_job, market, stor
     assert store.read("clean_orders").count() == 1
 
 
+def test_resuming_a_failed_rebuild_does_not_keep_the_table_from_the_run_before(new_job, market, store):
+    new_job().extract(["clean_orders"])
+    market.order(9)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(orders, "order_fact", failing(orders.order_fact))
+        new_job().extract(["clean_orders"])
+    assert store.read("clean_orders").count() == 4
+    new_job().extract(["clean_orders"], resume=True)
+    assert store.read("clean_orders").count() == 5
+
+
 def test_a_failed_enrichment_leaves_the_cleaned_sessions_and_a_rerun_adds_nothing(new_job, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
         patch.setattr(sessions, "enrich_sessions", failing(sessions.enrich_sessions))
