@@ -113,6 +113,8 @@ def _accepted(function: Callable, **offered: object) -> dict[str, object]:
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.order_by:
+        result = result.orderBy(*options.order_by)
     if options.export:
         result.write.save(options.export, format=options.format, header=True)
     else:
@@ -135,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    delivery.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result first")
     delivery.add_argument("--export", help="write the whole result to this new folder instead")
     delivery.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
 

@@ -51,7 +51,7 @@ def refresh_daily_kpis(store: TableStore, tables: ExperimentTables, arrivals: So
 
 
 def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labels: Labels) -> None:
-    new_rows = {name: arrivals.get(name, tables.sources[name].limit(0)) for name in _GROWING_SOURCES}
+    new_rows = {name: arrivals.get(name, tables.sources[name].where("false")) for name in _GROWING_SOURCES}
     new_prices = materialize(tables.with_sources(**new_rows).target_vendor_prices)
     earlier_prices = store.read(PRICES).join(new_prices.select(*PRICE_KEY), PRICE_KEY, "semi")
     competing_prices = materialize(new_prices.unionByName(earlier_prices))

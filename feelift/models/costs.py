@@ -17,9 +17,10 @@ from feelift.terms import DAY
 
 FEATURES = ("delivery_distance_m", "dps_travel_time", "dps_mean_delay")
 
-# In units of the entity's mean cost.
-_OUTLIER_ERROR = 0.1
+# In units of the entity's typical cost.
 _LOWEST_EFFORT = 0.01
+_HIGHEST_EFFORT = 5.0
+_OUTLIER_ERROR = 0.1
 
 
 def delivery_cost_model(session_orders: DataFrame, delivery_timings: DataFrame, holdout_from: date) -> DataFrame:
@@ -31,13 +32,13 @@ def delivery_cost_model(session_orders: DataFrame, delivery_timings: DataFrame,
     """
     orders = materialize(_orders_with_costs(session_orders, delivery_timings, holdout_from))
     training = orders.where("NOT is_holdout AND actual_cost IS NOT NULL")
-    effort = _fit_effort(training)
-    price = (F.sum("actual_cost") / F.sum(effort)).alias("price")
-    usual_price = F.lit(training.agg(price).first()["price"]).cast("double")
-    predicted = effort * F.coalesce("price", usual_price)
+    examples = _in_typical_costs(training)
+    effort = _fit_effort(examples)
+    price = F.greatest(F.sum(F.expr("label * typical_cost")) / F.sum(effort), F.lit(0.0)).alias("price")
+    usual_price = None if training.isEmpty() else examples.agg(price).first()["price"]
     return (
-        orders.join(broadcast_if_small(training.groupBy("entity_id").agg(price)), "entity_id", "left")
-        .withColumn("predicted_cost", F.when(predicted < 0, 0.0).otherwise(predicted))
+        orders.join(broadcast_if_small(examples.groupBy("entity_id").agg(price)), "entity_id", "left")
+        .withColumn("predicted_cost", effort * F.coalesce("price", F.lit(usual_price)))
         .select("entity_id", "order_id", "is_holdout", "actual_cost", "predicted_cost")
         .withColumn("filled_cost", F.coalesce("actual_cost", "predicted_cost"))
     )
@@ -61,17 +62,21 @@ def _orders_with_costs(session_orders: DataFrame, delivery_timings: DataFrame, h
     return orders.join(costs, ORDER, "left")
 
 
-def _fit_effort(training: DataFrame) -> Column:
-    """An order's cost relative to its entity's mean, as an expression of its features.
+def _in_typical_costs(training: DataFrame) -> DataFrame:
+    """Add ``label``: the cost relative to the entity's geometric mean, limited so that no freak cost dominates."""
+    typical = training.groupBy("entity_id").agg(F.exp(F.avg(F.ln("actual_cost"))).alias("typical_cost"))
+    label = F.expr(f"greatest(least(actual_cost / typical_cost, {_HIGHEST_EFFORT}), -{_HIGHEST_EFFORT})")
+    return training.join(broadcast_if_small(materialize(typical.dropna())), "entity_id").withColumn("label", label)
+
+
+def _fit_effort(examples: DataFrame) -> Column:
+    """The expected ``label`` of an order, as an expression of its features.
 
     A second fit gives less weight to the orders that the first missed by far, such as those whose
     legs were booked twice. A missing feature has a coefficient of its own.
     """
-    means = broadcast_if_small(training.groupBy("entity_id").agg(F.avg("actual_cost").alias("mean_cost")))
     terms = [*map(F.zeroifnull, FEATURES), *(F.isnull(name).cast("double") for name in FEATURES)]
-    examples = training.join(means.where("mean_cost > 0"), "entity_id").withColumns(
-        {"features": array_to_vector(F.array(*terms)), "label": F.expr("actual_cost / mean_cost")}
-    )
+    examples = examples.withColumn("features", array_to_vector(F.array(*terms)))
     effort, weight = F.lit(1.0), F.lit(1.0)
     if examples.where(F.abs(F.col("label") - 1) > 1e-6).isEmpty():
         return effort

@@ -26,7 +26,7 @@ _VENDOR = [*TEST, "vendor_id"]
 def best_variant_per_vendor(
     events: DataFrame, orders: DataFrame, groups: DataFrame, schemes: DataFrame, confidence: float = CONFIDENCE
 ) -> DataFrame:
-    """For each visited target-group vendor: the most promising variant and what to do about it.
+    """For each target-group vendor: the most promising variant and what to do about it.
 
     ``lift_per_visitor`` and ``win_probability`` describe the vendor's strongest variation, its
     ``challenger``. It is rolled out if it beats Control with the given confidence, and
@@ -38,7 +38,10 @@ def best_variant_per_vendor(
 
 
 def vendor_effects(events: DataFrame, orders: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each variation's ``effect`` on a vendor's profit per visitor, with its sampling ``variance``."""
+    """Each variation's ``effect`` on a vendor's profit per visitor, with its sampling ``variance``.
+
+    Both are null for a vendor that nobody visited, which will then simply follow its group.
+    """
     visitors = materialize(_profit_per_visitor(events, orders))
     test = Window.partitionBy(*TEST)
     sums = [F.sum(name).alias(name) for name in ("visitors", "orders", "squares")]
@@ -58,14 +61,14 @@ def vendor_effects(events: DataFrame, orders: DataFrame, groups: DataFrame) -> D
         .agg(*sums, F.sum("profit").alias("profit"))
         .groupBy(*_VENDOR)
         .agg(*sums, F.map_from_entries(F.collect_list(F.struct("variant", "profit"))).alias("profits"))
-        .join(broadcast_if_small(_home_groups(groups)), _VENDOR)
+        .join(_home_groups(groups), _VENDOR, "right")
     )
     gain = f"zeroifnull(profits[variant]) / share - zeroifnull(profits['{CONTROL}']) / control_share"
     return join_back(vendors, variations, TEST).selectExpr(
         *CELL,
         "vendor_id",
-        "visitors",
-        "orders",
+        "zeroifnull(visitors) AS visitors",
+        "zeroifnull(orders) AS orders",
         f"({gain}) / visitors AS effect",
         # A small vendor cannot estimate its own noise, but a freak basket must count against it.
         "greatest(noise, squares / visitors) * (1 / share + 1 / control_share) / visitors AS variance",
@@ -79,8 +82,8 @@ def shrink_effects(effects: DataFrame) -> DataFrame:
         .groupBy(*CELL)
         .agg(
             F.expr("sum(w * effect) / sum(w) AS group_effect"),
-            F.expr("sum(w * effect * effect) - pow(sum(w * effect), 2) / sum(w) - (count(*) - 1) AS excess"),
-            F.expr("if(count(*) > 1, sum(w) - sum(w * w) / sum(w), NULL) AS excess_per_unit"),
+            F.expr("sum(w * effect * effect) - pow(sum(w * effect), 2) / sum(w) - (count(w) - 1) AS excess"),
+            F.expr("if(count(w) > 1, sum(w) - sum(w * w) / sum(w), NULL) AS excess_per_unit"),
             F.expr("sum(w) AS precision"),
             F.expr("sum(w * w) / pow(sum(w), 2) AS concentration"),
         )
@@ -90,12 +93,12 @@ def shrink_effects(effects: DataFrame) -> DataFrame:
     group_variance = 1 / F.col("precision") + between * F.col("concentration")
     return (
         join_back(effects, priors, CELL)
-        .withColumn("own_weight", between / (between + F.col("variance")))
+        .withColumn("own_weight", F.zeroifnull(between / (between + F.col("variance"))))
         .select(
             *effects.columns,
             own,
-            (own * F.col("effect") + (1 - own) * F.col("group_effect")).alias("lift"),
-            F.sqrt(own * F.col("variance") + (1 - own) ** 2 * group_variance).alias("lift_error"),
+            (own * F.zeroifnull("effect") + (1 - own) * F.col("group_effect")).alias("lift"),
+            F.sqrt((1 - own) * between + (1 - own) ** 2 * group_variance).alias("lift_error"),
         )
     )
 

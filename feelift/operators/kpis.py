@@ -29,13 +29,12 @@ AMOUNTS = {
     "profit_local": "gross_profit_local",
 }
 
-# Measures that are averaged over the rows that have them: the order column, and how many of its
-# units make one reported unit.
+# Measures that are averaged over the rows that have them. Distance is reported in kilometres.
 MEANS = {
-    "mov_local": ("mov_local", 1),
-    "travel_time": ("dps_travel_time", 1),
-    "delivery_dist": ("delivery_distance_m", 1000),
-    "fleet_delay": ("dps_mean_delay", 1),
+    "mov_local": "mov_local",
+    "travel_time": "dps_travel_time",
+    "delivery_dist": "delivery_distance_m / 1000",
+    "fleet_delay": "dps_mean_delay",
 }
 
 # The averages and then all 40 KPIs, in the order of the report.
@@ -78,11 +77,11 @@ def order_totals(
     columns. Sums add up, so they are taken once by ``detail`` and only the subtotals are spread.
     Distinct counts do not, so they spread the bare order ids.
     """
-    columns = {name: AMOUNTS.get(name) or MEANS[name][0] for name in measures}
-    additive = {f"tot_{name}": exact_sum(column) for name, column in columns.items()}
-    additive |= {f"rows_{name}": F.count(column) for name, column in columns.items() if name in MEANS}
+    additive = {f"tot_{name}": exact_sum(name) for name in measures}
+    additive |= {f"rows_{name}": F.count(name) for name in measures if name in MEANS}
 
-    orders = materialize(orders.selectExpr(*detail, "order_id", *columns.values()))
+    values = (f"{(AMOUNTS | MEANS)[name]} AS {name}" for name in measures)
+    orders = materialize(orders.selectExpr(*detail, "order_id", *values))
     subtotals = orders.groupBy(*detail).agg(*(value.alias(name) for name, value in additive.items()))
     order_ids = spread(orders).select(*keys, "order_id").distinct().selectExpr(*keys, "1L AS tot_orders")
     return (
@@ -106,7 +105,7 @@ def scope_totals(orders: DataFrame, grain: Grain) -> DataFrame:
 
 def _divisor(average: str) -> Column:
     name = average.removeprefix("avg_")
-    return F.col(f"rows_{name}") * MEANS[name][1] if name in MEANS else F.col("tot_orders")
+    return F.col(f"rows_{name}" if name in MEANS else "tot_orders")
 
 
 def _total(average: str) -> Column:

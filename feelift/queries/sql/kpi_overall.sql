@@ -36,7 +36,7 @@ SELECT entity_id, experiment_id, target_group, variant, tot_orders,
     half_even_ratio(del_costs, tot_orders * 1000000) AS avg_del_costs_local,
     half_even_ratio(profit, tot_orders * 1000000) AS avg_profit_local,
     half_even_ratio(travel_time, travel_time_rows * 1000000) AS avg_travel_time,
-    half_even_ratio(delivery_dist, delivery_dist_rows * 1000000000) AS avg_delivery_dist,
+    half_even_ratio(delivery_dist, delivery_dist_rows * 1000000) AS avg_delivery_dist,
     half_even_ratio(fleet_delay, fleet_delay_rows * 1000000) AS avg_fleet_delay
 FROM order_sums NATURAL LEFT JOIN corr_factor_overall
 WHERE created_date IS NULL

@@ -23,7 +23,7 @@ SELECT entity_id, experiment_id, target_group, variant, tot_orders,
     del_costs / (tot_orders * 1000000) AS avg_del_costs_local,
     profit / (tot_orders * 1000000) AS avg_profit_local,
     travel_time / (travel_time_rows * 1000000) AS avg_travel_time,
-    delivery_dist / (delivery_dist_rows * 1000000000) AS avg_delivery_dist,
+    delivery_dist / (delivery_dist_rows * 1000000) AS avg_delivery_dist,
     fleet_delay / (fleet_delay_rows * 1000000) AS avg_fleet_delay
 FROM order_sums
 WHERE created_date IS NULL

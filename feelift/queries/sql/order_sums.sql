@@ -14,7 +14,7 @@ SELECT created_date, entity_id, experiment_id, scope AS target_group, variant,
     sum(micros(gross_profit_local)) AS profit,
     sum(micros(mov_local)) AS mov_local, count(mov_local) AS mov_local_rows,
     sum(micros(dps_travel_time)) AS travel_time, count(dps_travel_time) AS travel_time_rows,
-    sum(micros(delivery_distance_m)) AS delivery_dist, count(delivery_distance_m) AS delivery_dist_rows,
+    sum(micros(delivery_distance_m / 1000)) AS delivery_dist, count(delivery_distance_m) AS delivery_dist_rows,
     sum(micros(dps_mean_delay)) AS fleet_delay, count(dps_mean_delay) AS fleet_delay_rows
 FROM orders_in_scopes
 GROUP BY entity_id, experiment_id, scope, variant, ROLLUP (created_date)

@@ -1,7 +1,7 @@
 import pytest
 
 from feelift.cli import main, named_queries
-from tests.marketplace import at, write_rows
+from tests.marketplace import at, by, write_rows
 
 
 @pytest.fixture
@@ -26,9 +26,9 @@ def test_every_query_is_listed_with_its_purpose(cli):
 def test_a_run_can_stop_and_resume_and_its_report_can_be_exported(cli, spark, tmp_path):
     assert cli("run {data} {output} --end-date 2022-05-10 --stop-after order_fact").endswith("order_fact\n")
     assert cli("run {data} {output} --end-date 2022-05-10 --resume").endswith("full_report\n")
-    cli(f"show full_report {{output}} --export {tmp_path}/report --format csv")
-    exported = spark.read.csv(f"{tmp_path}/report", header=True).where("counter = '1'").first()
-    assert (exported.variable, exported.count("1")) == ("tot_orders_adj", 2)
+    cli(f"show full_report {{output}} --order-by counter --export {tmp_path}/report --format csv")
+    exported = spark.read.csv(f"{tmp_path}/report", header=True)
+    assert by(exported, "variable", "counter ts_control")["avg_gmv_local"] == ("17", "23.0")
 
 
 def test_a_query_takes_the_parameters(cli):

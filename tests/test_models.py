@@ -83,7 +83,13 @@ def test_costs_are_predicted_in_each_entitys_own_currency(market):
     assert 0 <= predicted["new", 99] < math.inf
 
 
-@pytest.mark.parametrize(("cost", "expected"), [(None, None), (3.0, 3.0), (-1.0, 0.0)])
+def test_one_freak_cost_does_not_spoil_the_predictions(market):
+    for number in range(200):
+        market.order(number, delivery_distance_m=20.0 * number, cost=1e6 if number == 7 else 2 + 0.02 * number)
+    assert by(market.run(models.delivery_cost_model), "order_id", "predicted_cost")[150] == pytest.approx(5, rel=0.05)
+
+
+@pytest.mark.parametrize(("cost", "expected"), [(None, None), (3.0, pytest.approx(3.0)), (-1.0, 0.0)])
 def test_the_cost_model_copes_with_at_most_one_training_order(market, cost, expected):
     market.order(1, cost=cost)
     market.order(2, when=at(days=30), cost=50.0)
@@ -155,7 +161,7 @@ def test_k_means_uses_as_many_clusters_as_there_are_distinct_points(spark, value
 
 def test_small_vendors_follow_their_group_and_large_ones_their_own_evidence(market):
     gains = {"a": 3, "v1": 3, "v2": 3, "v3": 3, "v4": 3, "against": -3, "tiny": -1}
-    market.rows["experiment_setups"][0]["matching_vendor_ids"] = list(gains)
+    market.rows["experiment_setups"][0]["matching_vendor_ids"] = [*gains, "unvisited"]
     number = 0
     for vendor, gain in (gains | {"b": -3}).items():
         schemes = SCHEMES["b" if vendor == "b" else "a"]
@@ -169,9 +175,9 @@ def test_small_vendors_follow_their_group_and_large_ones_their_own_evidence(mark
     plan = by(result, "vendor_id", "best_variant decision rollout_scheme_id")
     assert plan["a"] == ("Variation1", "roll out", 11)
     assert plan["against"] == plan["b"] == ("Control", "keep prices", None)
-    assert plan["tiny"] == ("Variation1", "test further", None)
+    assert plan["tiny"] == plan["unvisited"] == ("Variation1", "test further", None)
     own_weights = by(result, "vendor_id", "own_weight")
-    assert own_weights["tiny"] < 0.2 < 0.7 < own_weights["against"]
+    assert 0 == own_weights["unvisited"] < own_weights["tiny"] < 0.2 < 0.7 < own_weights["against"]
 
 
 def test_a_crawler_is_flagged_and_removed_but_keen_customers_are_not(market):
