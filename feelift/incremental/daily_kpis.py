@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,18 +14,16 @@ from feelift.operators.pricing import PRICE_KEY, last_price_seen
 from feelift.plans.results import kpi_table
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import Sources
-from feelift.sources.schemas import DATE_COLUMNS
+from feelift.sources.schemas import DATE_COLUMNS, SAME_DAY_SOURCES
 from feelift.sources.scratch import materialize
 from feelift.sources.store import TableStore
-from feelift.terms import DAY
+from feelift.terms import DAY, PRICING_SESSION
 
 DAILY_KPIS = "kpi_per_day"
 PRICES = "target_vendor_prices"
 
 WATCHED_KPIS = ("tot_orders", "tot_orders_adj", "tot_del_costs_local", "tot_profit_local")
 
-# A row of these sources counts on its own date only.
-_SAME_DAY_SOURCES = ("session_orders", "app_sessions", "order_details", "order_subscriptions")
 _GROWING_SOURCES = (*DATE_COLUMNS, "warehouse_orders")
 
 
@@ -58,10 +55,10 @@ def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labe
 
     days = _days_with_new_rows(tables, new_rows)
     price_days = partition_values(DAY, competing_prices)
-    days += _repriced_days(_on_days(tables, set(price_days) - set(days)), competing_prices)
+    days += _repriced_days(tables.on_days(set(price_days) - set(days)), competing_prices)
     if days:
         prices = last_price_seen(store.read(PRICES, days).unionByName(competing_prices))
-        kpis = kpi_table(_on_days(tables, days).using(target_vendor_prices=prices), Grain.PER_DAY)
+        kpis = kpi_table(tables.on_days(days).using(target_vendor_prices=prices), Grain.PER_DAY)
         store.replace_partitions(DAILY_KPIS, kpis, DAY, days, labels)
     if price_days:
         # Committed last: until then, a repeat of this refresh finds the same days.
@@ -69,16 +66,9 @@ def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labe
         store.replace_partitions(PRICES, prices, DAY, price_days, labels)
 
 
-def _on_days(tables: ExperimentTables, days: Collection[date]) -> ExperimentTables:
-    def of_days(name: str) -> DataFrame:
-        return tables.sources[name].where(F.col(DATE_COLUMNS[name]).isin(sorted(days)))
-
-    return tables.with_sources(**{name: of_days(name) for name in _SAME_DAY_SOURCES})
-
-
 def _days_with_new_rows(tables: ExperimentTables, new_rows: Sources) -> list[date]:
     """Costs and finance records count on the day of their order, however late they come."""
-    dated = (new_rows[name].selectExpr(f"{DATE_COLUMNS[name]} AS {DAY}") for name in _SAME_DAY_SOURCES)
+    dated = (new_rows[name].selectExpr(f"{DATE_COLUMNS[name]} AS {DAY}") for name in SAME_DAY_SOURCES)
     legs = new_rows["delivery_timings"].select(*ORDER)
     links = new_rows["logistics_orders"].selectExpr("order_id", "entity.id AS entity_id")
     records = finance_records(new_rows["warehouse_orders"]).select(*ORDER_CODE)
@@ -96,7 +86,7 @@ def _repriced_days(tables: ExperimentTables, prices: DataFrame) -> list[date]:
 
     A new quote takes the last price away from the day on which its session saw that vendor before.
     """
-    events = tables.events.withColumnRenamed("ga_dps_session_id", "dps_session_id")
+    events = tables.events.withColumnRenamed(PRICING_SESSION, "dps_session_id")
     return partition_values(DAY, events.join(prices.select(*PRICE_KEY, DAY), [*PRICE_KEY, DAY], "semi"))
 
 

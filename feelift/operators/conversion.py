@@ -24,6 +24,7 @@ from feelift.terms import (
     DEVICE,
     NO_VENDOR,
     NON_TARGET,
+    PRICING_SESSION,
     PURCHASE,
     SESSION,
     SHOP_LIST,
@@ -32,7 +33,7 @@ from feelift.terms import (
     WHOLE_TEST,
 )
 
-VISIT = [*SESSION_DAY, DEVICE, "zone_id", "vendor_code", "target_group"]
+VISIT = [*SESSION_DAY, PRICING_SESSION, DEVICE, "zone_id", "vendor_code", "target_group"]
 AT_VENDOR = "vendor_code IS NOT NULL"
 
 _STEPS = {

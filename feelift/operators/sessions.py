@@ -11,9 +11,9 @@ from feelift.functions.text import joined_values
 from feelift.operators.joins import broadcast_if_small, join_back
 from feelift.operators.nested import RecordList
 from feelift.operators.orders import TAGGED_ZONE
-from feelift.operators.setup import by_experiment, with_target_group
+from feelift.operators.setup import by_experiment, drop_invalid_schemes, with_target_group
 from feelift.operators.spatial import inside_zones
-from feelift.terms import ARM, CELL, DAY, NO_VENDOR, NON_TARGET, SESSION, TEST
+from feelift.terms import ARM, CELL, DAY, NO_VENDOR, NON_TARGET, PRICING_SESSION, SESSION, TEST
 
 # A session id may recur on another day or in another variant, and is then judged separately.
 SESSION_DAY = [SESSION, DAY, *ARM]
@@ -124,11 +124,16 @@ def sessions_with_events(test_sessions: DataFrame, config: ExperimentConfig) ->
 
 def sessions_with_price(events: DataFrame, last_prices: DataFrame) -> DataFrame:
     """Add the scheme last shown for each event's vendor, if it was shown on the session's day."""
-    keys = ["ga_dps_session_id", "vendor_code", DAY, *TEST]
-    prices = last_prices.withColumnRenamed("dps_session_id", "ga_dps_session_id").selectExpr(*keys, *SCHEME_COLUMNS)
+    keys = [PRICING_SESSION, "vendor_code", DAY, *TEST]
+    prices = last_prices.withColumnRenamed("dps_session_id", PRICING_SESSION).selectExpr(*keys, *SCHEME_COLUMNS)
     return events.join(prices, keys, "left").selectExpr(*events.columns, *SCHEME_COLUMNS)
 
 
+def correctly_priced(events: DataFrame, last_prices: DataFrame, schemes: DataFrame) -> DataFrame:
+    """The events, or summaries of them, that were not shown a wrong scheme. No columns are added."""
+    return drop_invalid_schemes(sessions_with_price(events, last_prices), schemes).drop(*SCHEME_COLUMNS)
+
+
 def session_event_strings(events: DataFrame) -> DataFrame:
     """The kinds of events that each session had in each target group."""
     return (

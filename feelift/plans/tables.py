@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feelift.config import DEFAULT, ExperimentConfig
 from feelift.inference import devices
@@ -14,7 +16,10 @@ from feelift.operators import conversion, orders, pricing, sessions, setup
 from feelift.operators.aggregates import distinct_rows
 from feelift.operators.grain import Grain, daily_part, overall_part
 from feelift.sources.raw import RawSources, Sources
+from feelift.sources.schemas import DATE_COLUMNS, SAME_DAY_SOURCES
 from feelift.sources.scratch import materialize
+from feelift.sources.store import TableStore
+from feelift.terms import DAY, PRICING_SESSION
 
 
 class ExperimentTables:
@@ -31,7 +36,7 @@ class ExperimentTables:
         self.sources = sources
         self.config = config
         self._known = known
-        self._computed = dict(known)
+        self._written = dict(known)
         vars(self).update(known)
 
     @classmethod
@@ -51,11 +56,21 @@ class ExperimentTables:
         """The same analysis over other rows of some sources, such as one batch of a stream."""
         return ExperimentTables(ChainMap(replaced, self.sources), self.config, **self._known)
 
-    def computed(self, name: str) -> DataFrame:
-        """A table computed once, for readers that would otherwise derive it again and again."""
-        if name not in self._computed:
-            self._computed[name] = materialize(getattr(self, name))
-        return self._computed[name]
+    def on_days(self, days: Collection[date]) -> ExperimentTables:
+        """The same analysis over the orders and sessions of some days. Costs and prices still come from all."""
+
+        def of_days(name: str) -> DataFrame:
+            return self.sources[name].where(F.col(DATE_COLUMNS[name]).isin(sorted(days)))
+
+        return self.with_sources(**{name: of_days(name) for name in SAME_DAY_SOURCES})
+
+    def written_out(self, name: str) -> DataFrame:
+        """A table written once to the shared folder, by day if it has one, for a reader that keeps coming back."""
+        if name not in self._written:
+            rows, scratch = getattr(self, name), TableStore(self.spark)
+            scratch.write(name, rows, partition_by=DAY if DAY in rows.columns else None)
+            self._written[name] = scratch.read(name)
+        return self._written[name]
 
     @cached_property
     def setups(self) -> DataFrame:
@@ -155,9 +170,7 @@ class ExperimentTables:
         """Cleaned events after ``shrink``, which goes before the join with prices unless that is stored."""
         if self._known.keys() & {"sessions_with_price", "clean_sessions"}:
             return shrink(self.clean_sessions)
-        rows = shrink(self.events)
-        priced = sessions.sessions_with_price(rows, self.target_vendor_prices)
-        return setup.drop_invalid_schemes(priced, self.valid_schemes).drop(*sessions.SCHEME_COLUMNS)
+        return sessions.correctly_priced(shrink(self.events), self.target_vendor_prices, self.valid_schemes)
 
     @cached_property
     def session_event_strings(self) -> DataFrame:
@@ -185,9 +198,8 @@ class ExperimentTables:
         Events without a vendor count in the upper funnel only, and are left out unless it is wanted.
         """
         wanted = "true" if upper_funnel else conversion.AT_VENDOR
-        price_key = "ga_dps_session_id"
-        visits = self._clean(lambda events: conversion.visits(events.where(wanted), [price_key, *segments]))
-        return conversion.flag_visits(materialize(visits.drop(price_key)))
+        visits = self._clean(lambda events: conversion.visits(events.where(wanted), segments))
+        return conversion.flag_visits(materialize(visits.drop(PRICING_SESSION)))
 
     def funnel_counts(self, grain: Grain, upper_funnel: bool = True) -> DataFrame:
         """The counts behind the conversion tables. Without ``upper_funnel``, only the lower one's hold."""

@@ -96,3 +96,6 @@ DATE_COLUMNS = {
     "logistics_orders": "created_date",
     "delivery_timings": "created_date",
 }
+
+# A row of these sources counts on its own date only, whereas costs and prices reach across days.
+SAME_DAY_SOURCES = ("session_orders", "app_sessions", "order_details", "order_subscriptions")

@@ -1,7 +1,8 @@
 """Live daily order totals and funnels.
 
 Distinct counts cannot be added up from batch to batch. Each batch is therefore reduced to one entry
-per order or visit in a ledger, and the days that it touched are counted again from there.
+per order or visit in a ledger, and the days that it touched are counted again from there. Of the
+large static tables that have a date, a batch reads only its own days.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.decimals import exact_sum
+from feelift.incremental.upsert import partition_values
 from feelift.operators import conversion
 from feelift.operators.grain import Grain
 from feelift.operators.kpis import AMOUNTS
+from feelift.operators.sessions import correctly_priced
 from feelift.plans.tables import ExperimentTables
+from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.sink import enter_in_ledger, maintain
-from feelift.terms import DAY
+from feelift.terms import DAY, PRICING_SESSION
 
 ORDER_TOTALS = "live_order_totals"
 FUNNEL = "live_funnel"
@@ -32,32 +36,35 @@ def stream_order_totals(
 ) -> StreamingQuery:
     """Enrich and clean streaming orders, and keep their totals per day, target group and variant."""
     keys = Grain.PER_DAY.keys
+    live = static.using(delivery_costs=static.written_out("delivery_costs"))
 
-    def per_order(orders: DataFrame) -> DataFrame:
+    def per_order(batch: DataFrame) -> DataFrame:
+        orders = live.on_days(partition_values(DAY, batch)).with_sources(session_orders=batch).clean_orders
         return orders.groupBy(*keys, "order_id").agg(*(exact_sum(col).alias(name) for name, col in _TOTALS.items()))
 
     def per_day(entries: DataFrame) -> DataFrame:
         sums = (F.sum(name).cast("double").alias(name) for name in _TOTALS)
         return entries.groupBy(*keys).agg(F.count_distinct("order_id").alias("tot_orders"), *sums)
 
-    live = static.using(delivery_costs=static.computed("delivery_costs"))
-    orders = live.with_sources(session_orders=session_orders).clean_orders
-    narrow = orders.select(*keys, "order_id", *_TOTALS.values())
-    return _maintain_daily(store, ORDER_TOTALS, narrow, per_order, per_day, every)
+    return _maintain_daily(store, ORDER_TOTALS, static.config.restrict(session_orders), per_order, per_day, every)
 
 
 def stream_funnel(
     app_sessions: DataFrame, static: ExperimentTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily lower funnel exact, also when a session turns out to be treated in a later batch."""
+    prices = static.written_out("target_vendor_prices")
+
+    def per_visit(events: DataFrame) -> DataFrame:
+        visits = materialize(conversion.visits(events))
+        same_days = prices.where(F.col(DAY).isin(partition_values(DAY, visits)))
+        return correctly_priced(visits, same_days, static.valid_schemes).drop(PRICING_SESSION)
 
     def per_day(visits: DataFrame) -> DataFrame:
         return conversion.lower_funnel(conversion.funnel_counts(conversion.flag_visits(visits), Grain.PER_DAY))
 
-    live = static.using(target_vendor_prices=static.computed("target_vendor_prices"))
-    events = live.with_sources(app_sessions=app_sessions).clean_events.where(conversion.AT_VENDOR)
-    narrow = events.select(*conversion.VISIT, "event_action")
-    return _maintain_daily(store, FUNNEL, narrow, conversion.visits, per_day, every)
+    events = static.with_sources(app_sessions=app_sessions).events.where(conversion.AT_VENDOR)
+    return _maintain_daily(store, FUNNEL, events.select(*conversion.VISIT, "event_action"), per_visit, per_day, every)
 
 
 def _maintain_daily(

@@ -18,6 +18,7 @@ COMPLETED = "completed"  # delivery_status of an order that reached the customer
 
 DAY = "created_date"
 SESSION = "events_ga_session_id"
+PRICING_SESSION = "ga_dps_session_id"
 DEVICE = "perseus_client_id"
 
 TEST = ["entity_id", "experiment_id"]

@@ -1,4 +1,4 @@
-"""Models are judged on held-out days, on planted effects and by their optimality conditions."""
+"""Models are checked on held-out days, on planted effects and by their optimality conditions."""
 
 import math
 from collections import Counter
