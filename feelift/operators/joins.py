@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.sources.scratch import materialize
+from feelift.sources.sizes import MEGABYTE, source_bytes
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * MEGABYTE
 
 # A lookup whose inputs take less storage than this stays below that limit even if it expands a hundredfold.
-TINY_SOURCE_BYTES = 512 * 1024
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    """The stored size of all that a DataFrame reads. Spark rates an input of unknown size as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
+TINY_SOURCE_BYTES = MEGABYTE // 2
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -27,7 +22,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Spark overrates a lookup that is joined or filtered from other tables, and would shuffle the large
     side before it finds out. Unless its inputs are tiny, the lookup is computed and measured here.
     """
-    if _source_bytes(lookup) > TINY_SOURCE_BYTES:
+    if source_bytes(lookup) > TINY_SOURCE_BYTES:
         lookup = materialize(lookup)
         size = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
         if size > MAX_BROADCAST_BYTES:

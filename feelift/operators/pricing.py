@@ -10,6 +10,7 @@ from feelift.operators.joins import broadcast_if_small
 from feelift.operators.nested import RecordList
 from feelift.operators.setup import by_experiment
 from feelift.operators.spatial import inside_zones
+from feelift.sources.sizes import spread_if_unsplit
 from feelift.terms import DAY, TEST
 
 # The most selective column leads, because Spark sorts on a prefix of the first key.
@@ -75,7 +76,7 @@ def pricing_log_rows(
     has_wanted_vendor = F.arrays_overlap("all_vertical_parent", F.lit(list(config.parent_verticals)))
     vendors = vendor_directory.where(F.col("vertical_type").isin(*config.verticals))
     return (
-        calls_by_test(config.restrict(pricing_logs), config)
+        calls_by_test(spread_if_unsplit(config.restrict(pricing_logs), "created_at"), config)
         .where(F.isnotnull("dps_session_id") & has_wanted_vendor)
         .transform(inside_zones, by_experiment(polygons), [*TEST, "country_code"], "lon", "lat")
         .transform(QUOTED_VENDORS.unnest)

@@ -1,0 +1,24 @@
+"""Decisions that depend on how much stored data a DataFrame reads. None of them runs a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MEGABYTE = 1024 * 1024
+
+_SMALLEST_SPLIT = 4 * MEGABYTE  # the default of spark.sql.files.openCostInBytes
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a DataFrame reads. Spark rates an input of unknown size as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def spread_if_unsplit(rows: DataFrame, key: str) -> DataFrame:
+    """Give each megabyte a task if Spark would read the input in one or two; larger inputs are left alone.
+
+    A few megabytes of compressed lists unpack into far more work than their size suggests.
+    """
+    size = source_bytes(rows)
+    return rows.repartition(size // MEGABYTE + 1, key) if MEGABYTE < size <= 2 * _SMALLEST_SPLIT else rows
