@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
 from feelift.functions.decimals import exact_sum
+from feelift.sources.scratch import materialize
 from feelift.terms import COMPLETED, DAY, DEVICE, SESSION, TEST
 
 TEST_DEVICE = [DEVICE, *TEST]
@@ -69,3 +70,26 @@ def device_outcomes(
         .join(before, device, "left")
         .select(*TEST, DEVICE, "variant", *(F.zeroifnull(name).alias(name) for name in outcomes))
     )
+
+
+def weekly_outcomes(exposed: DataFrame, clean_orders: DataFrame, config: ExperimentConfig) -> DataFrame:
+    """What each device ordered in each ``exposure_week``, counted from 0 at its first day in the test.
+
+    Only weeks that ended within the analysed days are listed, so late arrivals do not look like lapsed buyers.
+    """
+    week = [*TEST_DEVICE, "exposure_week"]
+    exposed = materialize(exposed.select(*TEST_DEVICE, "variant", "first_date"))
+    daily = _spending(clean_orders, [*TEST_DEVICE, DAY], {"profit_local": "gross_profit_local"})
+    weekly = (
+        daily.join(exposed, TEST_DEVICE)
+        .withColumn("exposure_week", F.floor(F.datediff(DAY, "first_date") / 7))
+        .groupBy(*week)
+        .agg(F.sum("order_count").alias("order_count"), exact_sum("profit_local").cast("double").alias("profit_local"))
+    )
+    whole_weeks = F.floor((F.datediff(F.lit(config.end_date), "first_date") + 1) / 7)
+    return (
+        exposed.where(whole_weeks > 0)
+        .withColumn("exposure_week", F.explode(F.sequence(F.lit(0), whole_weeks - 1)))
+        .join(weekly, week, "left")
+        .fillna(0, ["order_count", "profit_local"])
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feelift.functions.decimals import exact_sum, quotient
 from feelift.functions.distributions import two_sided_p
 from feelift.operators.aggregates import of_control, without_control
+from feelift.operators.joins import broadcast_if_small
 from feelift.terms import ARM, TEST
 
 DIGITS = 6
@@ -58,27 +59,38 @@ def _rounded(*columns: str) -> list[Column]:
     return [F.round(F.round(name, DIGITS + 5), DIGITS).alias(name) for name in columns]
 
 
-def _metric_comparisons(outcomes: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    keys = [*ARM, "metric"]
+def _metric_comparisons(outcomes: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    keys = [*ARM, *by, "metric"]
     arms = (
-        outcomes.unpivot(ARM, list(metrics), "metric", "y")
+        outcomes.unpivot([*ARM, *by], list(metrics), "metric", "y")
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), _mean("y").alias("mean"), _squares("y").alias("squares"))
     )
     return _against_control(arms, keys)
 
 
-def device_mean_test(outcomes: DataFrame, metrics: Sequence[str] = DEVICE_METRICS) -> DataFrame:
-    """Each metric's mean per device against Control's, with unequal variances allowed."""
+def device_mean_test(outcomes: DataFrame, metrics: Sequence[str] = DEVICE_METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """Each metric's mean per device against Control's, within the groups ``by``. Variances may differ."""
     difference, margin = F.col("difference"), Z_95 * F.col("std_error")
     values = ("mean_variant", "mean_control", "difference", "std_error", "ci_low", "ci_high", "p_value")
     return (
-        _metric_comparisons(outcomes, metrics)
+        _metric_comparisons(outcomes, metrics, by)
         .withColumns({"ci_low": difference - margin, "ci_high": difference + margin})
-        .select(*ARM, "metric", "n_variant", "n_control", *_rounded(*values))
+        .select(*ARM, *by, "metric", "n_variant", "n_control", *_rounded(*values))
     )
 
 
+def winsorized(outcomes: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Pull each outcome in to ``deviations`` root mean squares of the test's buyers. No device is dropped.
+
+    The limits ignore the variant, so comparisons stay fair while a few huge baskets no longer decide them.
+    """
+    sizes = (F.expr(f"{deviations} * sqrt(avg(pow({name}, 2))) AS {name}_limit") for name in DEVICE_METRICS)
+    limits = outcomes.where("order_count > 0").groupBy(*TEST).agg(*sizes)
+    pulled_in = {name: F.expr(f"greatest(least({name}, {name}_limit), -{name}_limit)") for name in DEVICE_METRICS}
+    return outcomes.join(broadcast_if_small(limits), TEST, "left").withColumns(pulled_in).select(*outcomes.columns)
+
+
 def detectable_effects(outcomes: DataFrame, target_lift: float = 0.02) -> DataFrame:
     """The smallest change that each comparison finds with 80% power at the 5% level.
 

@@ -56,13 +56,10 @@ class ExperimentTables:
         """The same analysis over other rows of some sources, such as one batch of a stream."""
         return ExperimentTables(ChainMap(replaced, self.sources), self.config, **self._known)
 
-    def on_days(self, days: Collection[date]) -> ExperimentTables:
-        """The same analysis over the orders and sessions of some days. Costs and prices still come from all."""
-
-        def of_days(name: str) -> DataFrame:
-            return self.sources[name].where(F.col(DATE_COLUMNS[name]).isin(sorted(days)))
-
-        return self.with_sources(**{name: of_days(name) for name in SAME_DAY_SOURCES})
+    def on_days(self, days: Collection[date], sources: Sequence[str] = SAME_DAY_SOURCES) -> ExperimentTables:
+        """The same analysis with some sources cut down to the given days."""
+        cut = {name: self.sources[name].where(F.col(DATE_COLUMNS[name]).isin(sorted(days))) for name in sources}
+        return self.with_sources(**cut)
 
     def written_out(self, name: str) -> DataFrame:
         """A table written once to the shared folder, by day if it has one, for a reader that keeps coming back."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.inference import identity, means, raking, resampling
+from feelift.inference import devices, identity, means, raking, resampling
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
+from feelift.sources.scratch import materialize
 
 
 def test_exposures(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -70,3 +71,15 @@ def pre_period_balance(spark: SparkSession, data_dir: str, config: ExperimentCon
 def detectable_effects(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The smallest change per device that each test can find, and the devices needed to find 2%."""
     return means.detectable_effects(device_outcomes(spark, data_dir, config))
+
+
+def novelty_effects(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Orders and profit per device by week since first exposure, to see whether an effect wears off."""
+    tables = ExperimentTables.read(spark, data_dir, config)
+    weekly = devices.weekly_outcomes(tables.exposures, tables.clean_orders, config)
+    return means.device_mean_test(weekly, metrics=["order_count", "profit_local"], by=["exposure_week"])
+
+
+def winsorized_mean_test(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """The per-device tests with extreme spenders pulled in, to see whether a few of them make the result."""
+    return means.device_mean_test(means.winsorized(materialize(device_outcomes(spark, data_dir, config))))

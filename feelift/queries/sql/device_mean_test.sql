@@ -1 +1 @@
-SELECT * FROM device_tests WHERE metric <> 'pre_gmv_local'
+SELECT * EXCLUDE (form, exposure_week) FROM device_tests WHERE form = 'plain' AND metric <> 'pre_gmv_local'

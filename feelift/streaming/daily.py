@@ -39,7 +39,8 @@ def stream_order_totals(
     live = static.using(delivery_costs=static.written_out("delivery_costs"))
 
     def per_order(batch: DataFrame) -> DataFrame:
-        orders = live.on_days(partition_values(DAY, batch)).with_sources(session_orders=batch).clean_orders
+        same_days = live.on_days(partition_values(DAY, batch), ["order_details", "order_subscriptions"])
+        orders = same_days.with_sources(session_orders=batch).clean_orders
         return orders.groupBy(*keys, "order_id").agg(*(exact_sum(col).alias(name) for name, col in _TOTALS.items()))
 
     def per_day(entries: DataFrame) -> DataFrame:
