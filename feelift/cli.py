@@ -16,7 +16,7 @@ from feelift import queries
 from feelift.config import ExperimentConfig
 from feelift.incremental.costs import merge_cost_load
 from feelift.incremental.daily_kpis import DAILY_KPIS, refresh_daily_kpis
-from feelift.plans.job import REPORT, TABLES, AnalysisJob, tables_through
+from feelift.plans.job import REPORT, TABLES, AnalysisJob
 from feelift.plans.tables import ExperimentTables
 from feelift.session import build_session
 from feelift.sources.raw import RawSources, read_stream
@@ -67,10 +67,7 @@ def _list() -> None:
 def _run(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Extract the tables and publish the report."""
     job = AnalysisJob(spark, options.data, config, options.output)
-    if options.stop_after:
-        job.extract(tables_through(options.stop_after), options.resume)
-    else:
-        job.run(options.resume)
+    job.run(options.resume, options.stop_after)
     print(f"complete in {job.store.root}: {', '.join(filter(job.is_current, (*TABLES, REPORT)))}")
 
 

@@ -33,9 +33,10 @@ from feelift.terms import (
     WHOLE_TEST,
 )
 
-VISIT = [*SESSION_DAY, PRICING_SESSION, DEVICE, "zone_id", "vendor_code", "target_group"]
+VISIT = [*SESSION_DAY, PRICING_SESSION, DEVICE, "vendor_code", "target_group"]
 AT_VENDOR = "vendor_code IS NOT NULL"
 
+# A completed checkout goes by the last two, which also accept other actions with these words in their name.
 _STEPS = {
     "listed": f"event_action = '{SHOP_LIST}'",
     "viewed": f"event_action = '{SHOP_PAGE}'",
@@ -65,11 +66,10 @@ _UPPER_COUNTS = {
 }
 
 
-def visits(events: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
-    """One row per session, device, zone, vendor and target group, with the funnel steps it reached."""
-    return events.groupBy(*VISIT, *segments).agg(
-        *(F.expr(f"bool_or({condition}) AS {step}") for step, condition in _STEPS.items())
-    )
+def visits(events: DataFrame, detail: Sequence[str] = ("zone_id",)) -> DataFrame:
+    """One row per session, device, vendor, target group and ``detail``, with the funnel steps it reached."""
+    steps = (F.expr(f"bool_or({condition}) AS {step}") for step, condition in _STEPS.items())
+    return events.groupBy(*VISIT, *detail).agg(*steps)
 
 
 def flag_visits(stored_visits: DataFrame) -> DataFrame:

@@ -69,9 +69,10 @@ def cvr_pvalues(cvr_overall: DataFrame) -> DataFrame:
     and its target group are known.
     """
     rates = ", ".join(f"'{name}', {x}, {n}" for name, (x, n) in PROPORTIONS.items())
-    sides = cvr_overall.selectExpr(
-        *CELL, f"stack({len(PROPORTIONS)}, {rates}) AS (variable, x_variant, n_variant)"
-    ).withColumns({f"{count}_control": of_control(f"{count}_variant", COMPARISON) for count in "xn"})
+    own = cvr_overall.selectExpr(*CELL, f"stack({len(PROPORTIONS)}, {rates}) AS (variable, x_variant, n_variant)")
+    sides = own.withColumns(
+        {"x_control": of_control("x_variant", COMPARISON), "n_control": of_control("n_variant", COMPARISON)}
+    )
     p_value = two_proportion_p(*map(F.col, ("x_variant", "n_variant", "x_control", "n_control")))
     combined_scope = F.col("target_group").isin(TREATED_SCOPE, WHOLE_TEST)
     testable = combined_scope | ~F.col("variable").isin(*_UPPER_FUNNEL_RATES)

@@ -35,11 +35,6 @@ REPORT_INPUTS = ("clean_orders", "cvr_overall", "cvr_per_day")
 REPORT = "full_report"
 
 
-def tables_through(last: str) -> tuple[str, ...]:
-    """The extracted tables in order, up to and including the given one."""
-    return TABLES[: TABLES.index(last) + 1]
-
-
 class AnalysisJob:
     """Builds the tables of the tests in ``config`` from ``data_dir`` and keeps them in ``output_dir``.
 
@@ -61,9 +56,15 @@ class AnalysisJob:
         self.store = TableStore(spark, output_dir)
         self._labels = {"sources": self.sources.data_dir, "parameters": config.to_json()}
 
-    def run(self, resume: bool = True) -> Results:
-        """From the raw sources to the published report. With ``resume``, finished tables are kept."""
-        self.extract(resume=resume)
+    def run(self, resume: bool = False, stop_after: str | None = None) -> Results | None:
+        """From the raw sources to the published report, whose results it returns.
+
+        With ``resume``, finished tables are kept. With ``stop_after``, the run ends at that table.
+        """
+        if stop_after is not None:
+            self.extract(TABLES[: TABLES.index(stop_after) + 1], resume)
+            return None
+        self.extract(TABLES, resume)
         return self.publish_report()
 
     def extract(self, names: Collection[str] = TABLES, resume: bool = False) -> ExperimentTables:

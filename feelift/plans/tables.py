@@ -189,18 +189,18 @@ class ExperimentTables:
     def device_outcomes(self) -> DataFrame:
         return devices.device_outcomes(self.exposures, self.clean_orders, self.sources["session_orders"], self.config)
 
-    def flagged_visits(self, upper_funnel: bool = False, segments: Sequence[str] = ()) -> DataFrame:
-        """The enriched sessions, reduced to what conversion counts need. This runs a Spark job.
+    def flagged_visits(self, detail: Sequence[str] = (), upper_funnel: bool = False) -> DataFrame:
+        """The enriched sessions, reduced to visits that keep the ``detail`` columns. This runs a Spark job.
 
         Events without a vendor count in the upper funnel only, and are left out unless it is wanted.
         """
         wanted = "true" if upper_funnel else conversion.AT_VENDOR
-        visits = self._clean(lambda events: conversion.visits(events.where(wanted), segments))
+        visits = self._clean(lambda events: conversion.visits(events.where(wanted), detail))
         return conversion.flag_visits(materialize(visits.drop(PRICING_SESSION)))
 
     def funnel_counts(self, grain: Grain, upper_funnel: bool = True) -> DataFrame:
         """The counts behind the conversion tables. Without ``upper_funnel``, only the lower one's hold."""
-        return conversion.funnel_counts(self.flagged_visits(upper_funnel), grain)
+        return conversion.funnel_counts(self.flagged_visits(["zone_id"], upper_funnel), grain)
 
     def user_counts(self, grain: Grain) -> DataFrame:
         """The distinct users of each scope and variant."""

@@ -19,7 +19,7 @@ def kpi_by_segment(spark: SparkSession, data_dir: str, config: ExperimentConfig
 def cvr_by_segment(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Treatment-scope conversion by platform and customer status, with subtotals."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    return segments.cvr_by_segment(tables.flagged_visits(segments=segments.SESSION_DIMENSIONS))
+    return segments.cvr_by_segment(tables.flagged_visits(segments.SESSION_DIMENSIONS))
 
 
 def cumulative_conversion(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:

@@ -65,7 +65,8 @@ def stream_funnel(
         return conversion.lower_funnel(conversion.funnel_counts(conversion.flag_visits(visits), Grain.PER_DAY))
 
     events = static.with_sources(app_sessions=app_sessions).events.where(conversion.AT_VENDOR)
-    return _maintain_daily(store, FUNNEL, events.select(*conversion.VISIT, "event_action"), per_visit, per_day, every)
+    needed = events.select(*conversion.VISIT, "zone_id", "event_action")
+    return _maintain_daily(store, FUNNEL, needed, per_visit, per_day, every)
 
 
 def _maintain_daily(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feelift import ExperimentConfig
 from feelift.operators import orders, pricing, sessions
-from feelift.plans.job import REPORT, TABLES, AnalysisJob, tables_through
+from feelift.plans.job import REPORT, TABLES, AnalysisJob
 from feelift.terms import PURCHASE, SHOP_PAGE
 from tests.marketplace import at, by, day
 from tests.sql_check import SqlResults, assert_same_rows
@@ -32,7 +32,7 @@ def test_a_run_that_fails_midway_resumes_without_rebuilding_finished_tables(new_
         patch.setattr(pricing, "last_price_seen", failing(pricing.last_price_seen))
         new_job().run()
     assert not store.exists("last_price_seen") and not store.exists(REPORT)
-    finished = {name: store.read(name).inputFiles() for name in tables_through("clean_orders")}
+    finished = {name: store.read(name).inputFiles() for name in TABLES[:5]}
 
     # A made-up fragment, like those that a killed writer leaves behind.
     fragment = Path(store.root, "last_price_seen", "data", "unfinished", "part-0.parquet")
@@ -40,7 +40,7 @@ def test_a_run_that_fails_midway_resumes_without_rebuilding_finished_tables(new_
     fragment.write_text("PAR1 cut off")
 
     job = new_job()
-    outcome = job.run()
+    outcome = job.run(resume=True)
     assert all(map(job.is_current, (*TABLES, REPORT)))
     assert {name: store.read(name).inputFiles() for name in finished} == finished
 
