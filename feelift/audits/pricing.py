@@ -51,7 +51,9 @@ def scheme_switches(quotes: DataFrame) -> DataFrame:
             "element_at(shown, -1) AS closing",
         )
     )
-    previous = F.lag("closing").over(Window.partitionBy(*PRICE_KEY).orderBy("slice"))
+    in_time = Window.partitionBy(*PRICE_KEY).orderBy("slice")
+    throughout = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    varied = F.min(F.array_min("schemes")).over(throughout) < F.max(F.array_max("schemes")).over(throughout)
     summary = {
         "quotes": F.sum("quotes"),
         "scheme_count": F.size(F.array_distinct(F.flatten(F.collect_set("schemes")))).cast("bigint"),
@@ -60,10 +62,10 @@ def scheme_switches(quotes: DataFrame) -> DataFrame:
         "last_scheme_id": F.max_by("closing", "slice"),
     }
     return (
-        slices.withColumn("previous", previous)
+        slices.withColumns({"previous": F.lag("closing").over(in_time), "varied": varied})
+        .where("varied")
         .groupBy(*PRICE_KEY)
         .agg(*(value.alias(name) for name, value in summary.items()))
-        .where("scheme_count > 1")
         .select(*TEST, "dps_session_id", "vendor_code", *summary)
     )
 

@@ -41,12 +41,18 @@ def refresh_daily_kpis(store: TableStore, tables: ExperimentTables, arrivals: So
     if arrivals is not None and comparable and set(arrivals) <= set(_GROWING_SOURCES):
         _revise(store, tables, arrivals, labels)
     else:
-        prices = materialize(tables.target_vendor_prices)
-        store.write(DAILY_KPIS, kpi_table(tables.using(target_vendor_prices=prices), Grain.PER_DAY), DAY, labels)
-        store.write(PRICES, prices, DAY, labels)
+        _rebuild(store, tables, labels)
     return store.read(DAILY_KPIS)
 
 
+def _rebuild(store: TableStore, tables: ExperimentTables, labels: Labels) -> None:
+    # Until both tables are new, no later refresh may take them for a matching pair.
+    store.drop_labels(DAILY_KPIS)
+    store.write(PRICES, tables.target_vendor_prices, DAY, labels)
+    kpis = kpi_table(tables.using(target_vendor_prices=store.read(PRICES)), Grain.PER_DAY)
+    store.write(DAILY_KPIS, kpis, DAY, labels)
+
+
 def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labels: Labels) -> None:
     new_rows = {name: arrivals.get(name, tables.sources[name].where("false")) for name in _GROWING_SOURCES}
     new_prices = materialize(tables.with_sources(**new_rows).target_vendor_prices)

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from feelift.sources.scratch import materialize
-from feelift.sources.store import Labels, TableStore
+from feelift.sources.store import Labels, Partition, TableStore
 
 
-def partition_values(column: str, *frames: DataFrame) -> list:
-    """The values that a partition column has in any of the frames: days or loads, so a short list."""
-    values = reduce(DataFrame.union, (frame.select(column) for frame in frames)).distinct()
+def partition_values(partition_by: Partition, *frames: DataFrame) -> list:
+    """The partitions that rows of any of the frames fall in: days or loads, so a short list."""
+    values = reduce(DataFrame.union, (frame.select(partition_by) for frame in frames)).distinct()
     return sorted(row[0] for row in values.collect())
 
 
@@ -22,7 +22,7 @@ def upsert(
     name: str,
     changes: DataFrame,
     keys: Sequence[str],
-    partition_by: str,
+    partition_by: Partition,
     labels: Labels,
     resolve: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:

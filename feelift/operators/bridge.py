@@ -21,12 +21,17 @@ PARTS = {
 }
 
 
-def profit_bridge(orders: DataFrame, factors: DataFrame) -> DataFrame:
+def known_profit_totals(orders: DataFrame) -> DataFrame:
+    """The totals per scope and variant of the orders whose profit is known, so that its parts add up."""
+    return scope_totals(orders.where("gross_profit_local IS NOT NULL"), Grain.OVERALL)
+
+
+def profit_bridge(totals: DataFrame, factors: DataFrame) -> DataFrame:
     """Split the user-corrected change in profit into the ``effect`` of each ``component``; they add up to it.
 
     ``order_volume`` is what the extra or lost orders earn at Control's profit per order. The others
     are changes per order, times the variation's corrected orders. ``other`` holds what revenue counts
-    differently from the reported fees. Orders whose profit is unknown are left out.
+    differently from the reported fees.
     """
     parts = PARTS | {"other": f"tot_profit_local - ({' + '.join(PARTS.values())})"}
     per_order = {name: F.expr(f"double({total}) / tot_orders") for name, total in parts.items()}
@@ -37,8 +42,7 @@ def profit_bridge(orders: DataFrame, factors: DataFrame) -> DataFrame:
         **{name: corrected_orders * (value - of_control(value, CELL)) for name, value in per_order.items()},
     }
     return (
-        scope_totals(orders.where("gross_profit_local IS NOT NULL"), Grain.OVERALL)
-        .join(factors, CELL, "left")
+        totals.join(factors, CELL, "left")
         .withColumns(effects)
         .transform(without_control)
         .where("order_volume IS NOT NULL")

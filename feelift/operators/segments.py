@@ -87,15 +87,19 @@ def cumulative_conversion(flagged: DataFrame, config: ExperimentConfig) -> DataF
     )
 
 
-def top_vendor_movers(orders: DataFrame, factors: DataFrame, top: int = 10) -> DataFrame:
-    """The vendors whose user-corrected profit differs most between Control and each variation."""
-    vendors = (
+def vendor_profits(orders: DataFrame) -> DataFrame:
+    """One row per test and vendor, with ``profits`` by variant for the variants in which it had orders."""
+    return (
         orders.where("vendor_id IS NOT NULL")
         .groupBy(*ARM, "vendor_id")
         .agg(F.zeroifnull(exact_sum("gross_profit_local")).cast("double").alias("profit"))
         .groupBy(*TEST, "vendor_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("variant", "profit"))).alias("profits"))
     )
+
+
+def top_vendor_movers(vendors: DataFrame, factors: DataFrame, top: int = 10) -> DataFrame:
+    """Those of ``vendor_profits`` whose user-corrected profit differs most between Control and each variation."""
     corrections = without_control(factors).where(f"target_group = '{WHOLE_TEST}' AND corr_factor IS NOT NULL")
     in_control, in_variant = F.col("profits")[CONTROL], F.col("profits")[F.col("variant")]
     control, adjusted = F.zeroifnull(in_control), F.zeroifnull(in_variant) * (1 + F.col("corr_factor"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,18 @@ from feelift.plans.tables import ExperimentTables
 from feelift.sources.scratch import materialize
 
 
+def with_factors(
+    tables: ExperimentTables, summarise: Callable[[DataFrame], DataFrame], grain: Grain = Grain.OVERALL
+) -> list[DataFrame]:
+    """A summary of the cleaned orders and the correction factors for it, worked out side by side."""
+    return in_parallel(
+        tables.spark, lambda: summarise(tables.clean_orders), lambda: kpis.correction_factors(tables.user_counts(grain))
+    )
+
+
 def kpi_table(tables: ExperimentTables, grain: Grain) -> DataFrame:
     """The 40 KPIs. Of the sessions, this counts nothing but the users."""
-    totals, users = in_parallel(
-        tables.spark, lambda: kpis.scope_totals(tables.clean_orders, grain), lambda: tables.user_counts(grain)
-    )
-    return kpis.corrected_kpis(totals, kpis.correction_factors(users))
+    return kpis.corrected_kpis(*with_factors(tables, lambda orders: kpis.scope_totals(orders, grain), grain))
 
 
 def overall_measures(tables: ExperimentTables) -> DataFrame:

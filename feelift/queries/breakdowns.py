@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
 from feelift.operators import bridge, journeys, segments, significance
-from feelift.operators.grain import Grain
-from feelift.operators.kpis import correction_factors
+from feelift.plans.results import with_factors
 from feelift.plans.tables import ExperimentTables
+from feelift.sources.scratch import materialize
 
 
 def kpi_by_segment(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -31,8 +31,8 @@ def cumulative_conversion(spark: SparkSession, data_dir: str, config: Experiment
 def top_vendor_movers(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The ten vendors whose user-corrected profit moved most between Control and each variation."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    factors = correction_factors(tables.user_counts(Grain.OVERALL))
-    return segments.top_vendor_movers(tables.clean_orders, factors)
+    vendors, factors = with_factors(tables, lambda orders: materialize(segments.vendor_profits(orders)))
+    return segments.top_vendor_movers(vendors, factors)
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -58,4 +58,4 @@ def sequential_conversion(spark: SparkSession, data_dir: str, config: Experiment
 def profit_bridge(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Each variation's change in profit, split into order volume, each fee and delivery cost."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    return bridge.profit_bridge(tables.clean_orders, correction_factors(tables.user_counts(Grain.OVERALL)))
+    return bridge.profit_bridge(*with_factors(tables, bridge.known_profit_totals))

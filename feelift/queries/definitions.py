@@ -28,6 +28,7 @@ def definitions() -> dict[str, str]:
         name: use.sub(lambda found: macros[found[1]].format(*found[2].split(", ")), sql)
         for name, sql in _read_all(_FOLDER).items()
     }
+    # Conversion by location is the usual chain, started from fewer events.
     located = results | {"session_events": results["located_session_events"]}
     return results | {"cvr_by_location": _with_inputs(results["cvr_overall"], located)}
 

@@ -19,13 +19,14 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feelift.sources.files import FileSystem
 from feelift.sources.scratch import new_folder
 
 Labels = Mapping[str, Any]
+Partition = str | Column  # gives each row a date or an integer, never null
 
 MAX_APPENDS_PER_PARTITION = 32
 
@@ -45,9 +46,8 @@ class _Manifest:
 class TableStore:
     """Named tables under ``root``, or under a new folder in the shared checkpoint folder.
 
-    A table has one writer at a time. It may be partitioned by a non-null date or integer column.
-    ``labels`` are committed together with the rows, so they can be trusted to say which parameters
-    made a table or which batch it already includes.
+    A table has one writer at a time. ``labels`` are committed together with the rows, so they can be
+    trusted to say which parameters made a table or which batch it already includes.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -79,11 +79,13 @@ class TableStore:
         paths = [f"{self.root}/{name}/{folder}" for key in wanted for folder in manifest.folders.get(key, [])]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, labels: Labels | None = None) -> None:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Partition | None = None, labels: Labels | None = None
+    ) -> None:
         """Create the table or replace all of its rows."""
         self._commit(name, self._manifest(name), {}, rows, partition_by, labels)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str, labels: Labels | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Partition, labels: Labels | None = None) -> None:
         """Add rows, creating the table if needed. Partitions that many appends have splintered are rewritten."""
         before = self._manifest(name)
         after = self._commit(name, before, before.folders, rows, partition_by, labels)
@@ -95,7 +97,7 @@ class TableStore:
         self,
         name: str,
         rows: DataFrame,
-        partition_by: str,
+        partition_by: Partition,
         partitions: Iterable,
         labels: Labels | None = None,
     ) -> None:
@@ -138,7 +140,7 @@ class TableStore:
         previous: _Manifest,
         kept: dict[str, list[str]],
         rows: DataFrame,
-        partition_by: str | None,
+        partition_by: Partition | None,
         labels: Labels | None,
     ) -> _Manifest:
         if kept and _column_types(StructType.fromJson(previous.schema)) != _column_types(rows.schema):
@@ -158,7 +160,7 @@ class TableStore:
         versions = f"{self.root}/{name}/versions"
         self._files.publish_text(versions, f"{manifest.version}.json", json.dumps(asdict(manifest)))
 
-    def _write_files(self, table_dir: str, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+    def _write_files(self, table_dir: str, rows: DataFrame, partition_by: Partition | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{table_dir}/{folder}"
         if partition_by is None:
@@ -166,8 +168,9 @@ class TableStore:
             return {_UNPARTITIONED: folder}
         # Partitioning by a copy keeps the column in the files, so folders of many writes read as one.
         # Rebalancing gives each partition few files and still splits an oversized one over many tasks.
-        rows.withColumn(_PART, rows[partition_by]).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
-        return {part.removeprefix(f"{_PART}="): f"{folder}/{part}" for part in self._files.names(path)}
+        part = rows[partition_by] if isinstance(partition_by, str) else partition_by
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in self._files.names(path)}
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

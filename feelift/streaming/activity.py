@@ -20,7 +20,7 @@ _DEVICE = ["entity_id", "user_id"]
 def stream_device_activity(pricing_logs: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep one row per run of a device's calls without a pause of more than 30 minutes.
 
-    The table is partitioned by ``last_day``, the day on which a spell ends. Spells that ended well
+    The table is partitioned by the day on which a spell ends. Spells that ended well
     before a batch's earliest call cannot change, and are not read.
     """
     calls = pricing_logs.where("customer.user_id IS NOT NULL").selectExpr(
@@ -39,9 +39,8 @@ def stream_device_activity(pricing_logs: DataFrame, store: TableStore, every: st
             reach = F.timestamp_micros(F.unix_micros(F.min("first_call")) - LONGEST_PAUSE)
             earliest = pieces.agg(utc_day(reach)).first()[0]
             days = [day for day in days if earliest and day >= earliest.isoformat()]
-            pieces = pieces.unionByName(store.read(DEVICE_ACTIVITY, days).drop("last_day"))
-        spells = _merge(pieces).withColumn("last_day", utc_day("last_call"))
-        store.replace_partitions(DEVICE_ACTIVITY, spells, "last_day", days, labels)
+            pieces = pieces.unionByName(store.read(DEVICE_ACTIVITY, days))
+        store.replace_partitions(DEVICE_ACTIVITY, _merge(pieces), utc_day("last_call"), days, labels)
 
     return maintain(store, DEVICE_ACTIVITY, calls, apply, every)
 

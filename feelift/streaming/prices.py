@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feelift.functions.time import utc_day
 from feelift.incremental.upsert import upsert
 from feelift.operators.pricing import PRICE_KEY, QUOTED_VENDORS, calls_by_test, last_price_seen
 from feelift.operators.setup import with_scheme_check, with_target_group
@@ -21,10 +22,16 @@ SCHEME_MONITOR = "live_scheme_monitor"
 def stream_last_price(
     pricing_logs: DataFrame, static: ExperimentTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the last price per session and vendor. A late call never displaces a later one."""
+    """Keep the last price per session and vendor. A late call never displaces a later one.
+
+    Rows are stored under the day on which their session began. A session that never ends thus keeps
+    changing one partition, rather than one for every day on which it was quoted.
+    """
+    began = F.coalesce(utc_day("session_timestamp"), DAY)
+    day = F.least(F.greatest(began, F.lit(static.config.start_date)), DAY)
 
     def apply(quotes: DataFrame, labels: Labels) -> None:
-        upsert(store, LAST_PRICE, last_price_seen(quotes), PRICE_KEY, DAY, labels, resolve=last_price_seen)
+        upsert(store, LAST_PRICE, last_price_seen(quotes), PRICE_KEY, day, labels, resolve=last_price_seen)
 
     return maintain(store, LAST_PRICE, static.with_sources(pricing_logs=pricing_logs).quotes, apply, every)
 

@@ -49,7 +49,7 @@ def stream_order_quotes(
         days = map(date.fromisoformat, enter_in_ledger(store, _LEDGER, entries, labels))
         nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
         new = _matches(store.read(_LEDGER, nearby)).where(F.col("batch") == labels["batch"])
-        store.append(ORDER_QUOTES, new.drop("batch").withColumn(DAY, utc_day("order_placed_at")), DAY, labels)
+        store.append(ORDER_QUOTES, new.drop("batch"), utc_day("order_placed_at"), labels)
 
     return maintain(store, ORDER_QUOTES, both, apply, every)
 

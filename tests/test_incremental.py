@@ -109,3 +109,11 @@ def test_other_parameters_rebuild_all_days(market, store):
     refresh_daily_kpis(store, market.tables())
     refresh_daily_kpis(store, market.tables(start_date=day(1)), arrivals={})
     assert store.partitions(DAILY_KPIS) == [str(day(1))]
+
+
+def test_a_refresh_after_an_interrupted_rebuild_finishes_the_rebuild(market, store):
+    refresh_daily_kpis(store, market.tables())
+    market.order(1)
+    with commits_fail(PRICES):
+        refresh_daily_kpis(store, market.tables())
+    assert refresh_daily_kpis(store, market.tables(), arrivals={}).count() == 3

@@ -14,7 +14,7 @@ from feelift.sources.raw import read_stream
 from feelift.streaming import activity, daily, prices, quotes
 from feelift.terms import CHECKOUT, PURCHASE, SHOP_PAGE
 from tests.faults import commits_fail
-from tests.marketplace import VARIANTS, at, by, write_rows
+from tests.marketplace import VARIANTS, at, by, day, write_rows
 from tests.sql_check import SqlResults, assert_same_rows
 
 HALF_HOUR = timedelta(minutes=30)
@@ -122,7 +122,7 @@ def test_order_quotes(rough_ride, messy_rows):
                 pairs.add((order["entity_id"], order["order_id"], placed, charged, quoted_at, scheme, same))
 
     live = rough_ride(quotes.stream_order_quotes, quotes.ORDER_QUOTES, "session_orders", "pricing_logs")
-    assert_rows(live.drop("created_date"), pairs)
+    assert_rows(live, pairs)
 
 
 def test_device_activity(rough_ride, messy_rows):
@@ -139,7 +139,7 @@ def test_device_activity(rough_ride, messy_rows):
         if None not in device
     ]
     live = rough_ride(activity.stream_device_activity, activity.DEVICE_ACTIVITY, "pricing_logs")
-    assert_rows(live.drop("last_day"), expected)
+    assert_rows(live, expected)
 
 
 def test_a_late_call_joins_two_spells_across_midnight(market, deliver, store):
@@ -170,3 +170,17 @@ def test_a_quote_from_before_midnight_finds_an_order_that_came_first(market, del
     for _ in range(2):
         deliver(quotes.stream_order_quotes, session_orders=[], pricing_logs=calls)
         assert by(store.read(quotes.ORDER_QUOTES), "order_id", "quoted_scheme_id same_scheme") == {1: (11, False)}
+
+
+def test_an_endless_session_does_not_make_every_day_of_last_prices_be_rewritten(market, deliver, store):
+    def crawl(days):
+        call = market.call("crawler", {"a": days}, when=at(days=days))
+        call["customer"]["session"]["timestamp"] = at(days=-99)
+        return call
+
+    job = partial(prices.stream_last_price, static=market.tables())
+    deliver(job, pricing_logs=[crawl(3), market.call("human", {"a": 10}, when=at(days=3))])
+    settled = store.read(prices.LAST_PRICE, [day(3)]).inputFiles()
+    deliver(job, pricing_logs=[crawl(9), crawl(1)])
+    assert by(store.read(prices.LAST_PRICE), "dps_session_id", "scheme_id") == {"crawler": 9, "human": 10}
+    assert store.read(prices.LAST_PRICE, [day(3)]).inputFiles() == settled != []
