@@ -26,6 +26,7 @@ class ExperimentConfig:
     countries: Sequence[str] | None = None
     test_ids: Sequence[int] | None = None
     test_names: Sequence[str] | None = None
+    # The default analysis: the days of the test, and the verticals that count as shops.
     start_date: date = date(2022, 5, 9)
     end_date: date = date(2022, 6, 13)
     verticals: Sequence[str] = ("groceries", "health_and_wellness")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.incremental.upsert import upsert
+from feelift.incremental.upsert import parameter_labels, upsert
 from feelift.operators.orders import ORDER, code_links, cost_legs, delivery_costs
 from feelift.sources.store import TableStore
 
@@ -31,7 +31,7 @@ def merge_cost_load(
     if load in applied:
         return False
     entered = store.labels(LEDGER).get("loads", [])
-    labels = {"loads": [*applied, load]}
+    labels = {"loads": [*applied, load], **parameter_labels(store, LEDGER, config)}
     if entered not in (applied, labels["loads"]):
         raise ValueError(f"load {entered[-1]} was interrupted and must be merged again before load {load}")
     if applied and load < applied[-1]:

@@ -47,7 +47,8 @@ def stream_order_totals(
         sums = (F.sum(name).cast("double").alias(name) for name in _TOTALS)
         return entries.groupBy(*keys).agg(F.count_distinct("order_id").alias("tot_orders"), *sums)
 
-    return _maintain_daily(store, ORDER_TOTALS, static.config.restrict(session_orders), per_order, per_day, every)
+    apply = _recount_touched_days(store, ORDER_TOTALS, per_order, per_day)
+    return maintain(store, ORDER_TOTALS, static.config.restrict(session_orders), apply, every, static.config)
 
 
 def stream_funnel(
@@ -66,17 +67,16 @@ def stream_funnel(
 
     events = static.with_sources(app_sessions=app_sessions).events.where(conversion.AT_VENDOR)
     needed = events.select(*conversion.VISIT, "zone_id", "event_action")
-    return _maintain_daily(store, FUNNEL, needed, per_visit, per_day, every)
+    apply = _recount_touched_days(store, FUNNEL, per_visit, per_day)
+    return maintain(store, FUNNEL, needed, apply, every, static.config)
 
 
-def _maintain_daily(
+def _recount_touched_days(
     store: TableStore,
     name: str,
-    stream: DataFrame,
     reduce_batch: Callable[[DataFrame], DataFrame],
     count_days: Callable[[DataFrame], DataFrame],
-    every: str | None,
-) -> StreamingQuery:
+) -> Callable[[DataFrame, Labels], None]:
     ledger = f"{name}_ledger"
 
     def apply(batch: DataFrame, labels: Labels) -> None:
@@ -87,4 +87,4 @@ def _maintain_daily(
             counts = counts.unionByName(store.read(name).where(~F.col(DAY).isin(days)))
         store.write(name, counts, labels=labels)
 
-    return maintain(store, name, stream, apply, every)
+    return apply

@@ -33,7 +33,8 @@ def stream_last_price(
     def apply(quotes: DataFrame, labels: Labels) -> None:
         upsert(store, LAST_PRICE, last_price_seen(quotes), PRICE_KEY, day, labels, resolve=last_price_seen)
 
-    return maintain(store, LAST_PRICE, static.with_sources(pricing_logs=pricing_logs).quotes, apply, every)
+    stream = static.with_sources(pricing_logs=pricing_logs).quotes
+    return maintain(store, LAST_PRICE, stream, apply, every, static.config)
 
 
 def stream_scheme_monitor(
@@ -60,4 +61,4 @@ def stream_scheme_monitor(
         totals = batch.groupBy(*hour).agg(*(F.sum(name).alias(name) for name in ("quotes", "wrong_quotes")))
         store.write(SCHEME_MONITOR, totals.withColumn("wrong_rate", F.expr("wrong_quotes / quotes")), labels=labels)
 
-    return maintain(store, SCHEME_MONITOR, quotes, apply, every)
+    return maintain(store, SCHEME_MONITOR, quotes, apply, every, static.config)

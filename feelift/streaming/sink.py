@@ -7,25 +7,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feelift.config import ExperimentConfig
+from feelift.incremental.upsert import parameter_labels
 from feelift.sources.store import Labels, TableStore
 from feelift.terms import DAY
 
 
 def maintain(
-    store: TableStore, name: str, stream: DataFrame, apply: Callable[[DataFrame, Labels], None], every: str | None
+    store: TableStore,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Labels], None],
+    every: str | None,
+    config: ExperimentConfig | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` with each batch and the labels to commit table ``name`` with.
 
     After a failure, Spark delivers the last batch again. The batch number is committed together with
     the rows, which shows whether that batch is already in the table.
     """
+    parameters = parameter_labels(store, name, config)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         applied = store.labels(name).get("batch", -1)
         if number < applied:
             raise RuntimeError(f"{name} holds batch {applied}, but its checkpoint is back at batch {number}")
         if number > applied:
-            apply(batch, {"batch": number})
+            apply(batch, {"batch": number, **parameters})
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{name}/checkpoint")

@@ -8,6 +8,7 @@ from itertools import count
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feelift import ExperimentTables
 from feelift.sources.raw import read_stream
@@ -184,3 +185,31 @@ def test_an_endless_session_does_not_make_every_day_of_last_prices_be_rewritten(
     deliver(job, pricing_logs=[crawl(9), crawl(1)])
     assert by(store.read(prices.LAST_PRICE), "dps_session_id", "scheme_id") == {"crawler": 9, "human": 10}
     assert store.read(prices.LAST_PRICE, [day(3)]).inputFiles() == settled != []
+
+
+def test_a_running_stream_takes_one_file_at_a_time(spark, market, store, tmp_path):
+    for number in range(3):
+        call = market.call("s", {}, when=at(minutes=20 * number))
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "pricing_logs", [call])
+    calls = read_stream(spark, "pricing_logs", f"{tmp_path}/landing", files_per_batch=1)
+    query = activity.stream_device_activity(calls, store, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert store.labels(activity.DEVICE_ACTIVITY)["batch"] == 2
+    assert by(store.read(activity.DEVICE_ACTIVITY), "user_id", "calls") == {"device": 3}
+
+
+def test_a_live_table_is_not_continued_with_other_parameters(market, deliver):
+    calls = [market.call("s", {"a": 10})]
+    deliver(partial(prices.stream_scheme_monitor, static=market.tables()), pricing_logs=calls)
+    with pytest.raises(ValueError, match="other parameters"):
+        deliver(partial(prices.stream_scheme_monitor, static=market.tables(variants=["Control"])), pricing_logs=calls)
+
+
+def test_a_live_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, market, deliver, store):
+    store.write(activity.DEVICE_ACTIVITY, spark.range(1), labels={"batch": 7})
+    with pytest.raises(StreamingQueryException, match="holds batch 7"):
+        deliver(activity.stream_device_activity, pricing_logs=[market.call("s", {})])
