@@ -15,7 +15,7 @@ from feelift.operators.setup import by_experiment, drop_invalid_schemes, with_ta
 from feelift.operators.spatial import inside_zones
 from feelift.terms import ARM, CELL, DAY, NO_VENDOR, NON_TARGET, PRICING_SESSION, SESSION, TEST
 
-# A session id may recur on another day or in another variant, and is then judged separately.
+# A session id may recur on another day or in another variant, and is flagged separately there.
 SESSION_DAY = [SESSION, DAY, *ARM]
 
 EVENT_COLUMNS = [
