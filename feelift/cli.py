@@ -120,7 +120,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     analysis = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
-    analysis.add_argument("--data", required=True, help="folder of the raw sources")
+    analysis.add_argument("--data", required=True, help="folder of the raw sources, or catalog:<database>")
     for field in fields(ExperimentConfig):
         flag, usual = "--" + field.name.replace("_", "-"), f"default: {field.default or 'as in the setups'}"
         if isinstance(field.default, date):

@@ -2,7 +2,7 @@
 
 A variant's effect at a vendor is its profit there per user of the variant, less Control's. Dividing
 by the share of users who visit the vendor makes effects of large and small vendors comparable. Most
-vendors have too few orders to be judged alone, so their effects are shrunk towards that of their
+vendors have too few orders to stand alone, so their effects are shrunk towards that of their
 target group with a random-effects model (DerSimonian and Laird, 1986).
 """
 

@@ -73,7 +73,7 @@ def order_totals(
 ) -> DataFrame:
     """Distinct orders and exact sums for groups that overlap.
 
-    ``spread`` repeats a row for each group of ``keys`` that it belongs to, judging by its ``detail``
+    ``spread`` repeats a row for each group of ``keys`` that it belongs to, going by its ``detail``
     columns. Sums add up, so they are taken once by ``detail`` and only the subtotals are spread.
     Distinct counts do not, so they spread the bare order ids.
     """

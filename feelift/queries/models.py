@@ -32,7 +32,7 @@ def delivery_cost_model(spark: SparkSession, data_dir: str, holdout_from: date =
 
 
 def conversion_propensity(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
-    """Each session's probability of buying, judged only by what is known at its start."""
+    """Each session's probability of buying, predicted only from what is known at its start."""
     return propensity.conversion_propensity(RawSources(spark, data_dir)["app_sessions"], holdout_from)
 
 

@@ -5,28 +5,43 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feelift.sources.files import FileSystem
 from feelift.sources.schemas import SCHEMAS
 
 Sources = Mapping[str, DataFrame]
 
+CATALOG_PREFIX = "catalog:"
+
 
 class RawSources(Mapping[str, DataFrame]):
     """The raw tables of a folder by name, each read with its declared schema on first use.
 
     A table is ``<data_dir>/<name>.parquet``: one file, or a folder that may be partitioned by date.
-    Any other mapping of names to DataFrames, such as catalog tables, can take this one's place.
+    With a ``data_dir`` of ``catalog:<database>``, it is the table ``<database>.<name>`` instead.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._database = self.data_dir[len(CATALOG_PREFIX) :] if self.data_dir.startswith(CATALOG_PREFIX) else None
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and types that it really has."""
+        if self._database:
+            return self.spark.table(f"{self._database}.{name}")
+        return self.spark.read.parquet(self.path(name))
+
+    def _as_declared(self, name: str) -> DataFrame:
+        if self._database:
+            return self.as_stored(name).to(StructType.fromDDL(SCHEMAS[name]))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
     def present(self) -> dict[str, DataFrame]:
         """Only the tables that the folder holds, for a delivery of new rows to some of the sources."""
         entries = FileSystem(self.spark, self.data_dir).names(self.data_dir)
@@ -37,7 +52,7 @@ class RawSources(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._frames[name] = self._as_declared(name)
         return self._frames[name]
 
     def __iter__(self) -> Iterator[str]:

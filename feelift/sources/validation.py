@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from feelift.config import ExperimentConfig
 from feelift.parallel import in_parallel
 from feelift.sources.raw import RawSources, Sources
-from feelift.sources.schemas import DATE_COLUMNS
+from feelift.sources.schemas import DATE_COLUMNS, SCHEMAS
 
 # The growing sources, each with the fields that identify what a row is about.
 SOURCE_KEYS = {
@@ -39,8 +39,7 @@ def check_schemas(sources: RawSources) -> None:
     """
 
     def problems(name: str) -> list[str]:
-        stored = sources.spark.read.parquet(sources.path(name)).schema
-        return list(_differences(name, sources[name].schema, stored))
+        return list(_differences(name, StructType.fromDDL(SCHEMAS[name]), sources.as_stored(name).schema))
 
     by_table = in_parallel(sources.spark, *(partial(problems, name) for name in sources))
     found = [problem for table in by_table for problem in table]

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feelift import RawSources
+from feelift.plans.job import AnalysisJob
 from feelift.queries import jobs
 from feelift.sources.validation import SchemaMismatch, check_schemas
 from tests.marketplace import at, by, day
@@ -37,3 +38,12 @@ def test_the_profile_tells_null_lists_from_empty_ones_and_handles_empty_tables(m
     assert profile["pricing_logs"] == (4, 1, 1, 1, 3, day(-5))
     assert profile["session_orders"] == (0, 0, 0, 0, 0, None)
     assert profile["warehouse_orders"] == (0, 0, 0, 0, None, None)
+
+
+def test_sources_can_be_catalog_tables_with_further_columns(spark, market):
+    market.order(1)
+    for name, rows in RawSources(spark, market.save()).items():
+        rows.withColumn("loaded_by", F.lit("nightly job")).createOrReplaceGlobalTempView(name)
+    orders = AnalysisJob(spark, "catalog:global_temp").extract(["clean_orders"]).clean_orders
+    assert len(orders.columns) == 85
+    assert by(orders, "order_id", "gross_profit_local") == {1: 5.0}
