@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import count
+
 import pytest
 
 from feelift import ExperimentTables, RawSources
@@ -23,6 +26,22 @@ def load(spark, market, store):
     return merge
 
 
+@pytest.fixture
+def new_rows(spark, market, tmp_path):
+    """Gives the rows that were added to the market since the last call, as a delivery of sources."""
+    delivered, numbers = Counter(), count()
+
+    def deliver():
+        folder = tmp_path / f"delivery-{next(numbers)}"
+        for name, rows in market.rows.items():
+            if len(rows) > delivered[name]:
+                write_rows(folder / f"{name}.parquet", name, rows[delivered[name] :])
+            delivered[name] = len(rows)
+        return RawSources(spark, folder).present()
+
+    return deliver
+
+
 def stored_costs(store):
     return by(store.read(COSTS), "order_id platform_order_code", "delivery_costs_local first_load last_load")
 
@@ -61,23 +80,19 @@ def test_an_interrupted_load_must_be_repeated_and_then_counts_once(market, store
         load(4)
 
 
-def test_a_refresh_replaces_exactly_the_days_that_late_rows_reach(spark, market, store, tmp_path):
+def test_a_refresh_replaces_exactly_the_days_that_late_rows_reach(market, store, new_rows):
     visits = [market.session(f"s{n}", (SHOP_PAGE, "a"), when=at(days=n)) for n in range(4)]
     for number in range(4):
         market.order(number, when=at(days=number))
     late_finance = market.rows["warehouse_orders"].pop()
-    before = refresh_daily_kpis(store, market.tables())
+    before = refresh_daily_kpis(store, market.tables(), new_rows())
     untouched = store.read(DAILY_KPIS, [day(0)]).inputFiles()
 
-    known = {name: len(rows) for name, rows in market.rows.items()}
     market.leg(1, 2.0, day(9))
     market.call(visits[2]["ga_dps_session_id"], {"a": 10}, when=at(days=9))
     market.rows["warehouse_orders"].append(late_finance)
     market.order(9, when=at(days=9))
-    for name, rows in market.rows.items():
-        if rows[known[name] :]:
-            write_rows(tmp_path / "arrivals" / f"{name}.parquet", name, rows[known[name] :])
-    arrivals = RawSources(spark, tmp_path / "arrivals").present()
+    arrivals = new_rows()
 
     with commits_fail(PRICES):
         refresh_daily_kpis(store, market.tables(), arrivals)
@@ -94,6 +109,23 @@ def test_a_refresh_replaces_exactly_the_days_that_late_rows_reach(spark, market,
     assert store.read(DAILY_KPIS, [day(0)]).inputFiles() == untouched
 
 
+def test_a_price_is_remembered_between_two_refreshes_and_beats_an_older_one_that_comes_later(market, store, new_rows):
+    market.order(1, when=at(days=1))
+    market.order(2, when=at(days=2))
+    refresh_daily_kpis(store, market.tables(), new_rows())
+    market.call("two days", {"a": 10}, when=at(days=2))
+    refresh_daily_kpis(store, market.tables(), new_rows())
+
+    def visit_on(number):
+        market.session(f"s{number}", (SHOP_PAGE, "a"), when=at(days=number), priced=False, ga_dps_session_id="two days")
+        kpis = refresh_daily_kpis(store, market.tables(), new_rows())
+        return by(kpis.where("target_group = 'TG1'"), "created_date", "corr_factor")
+
+    market.call("two days", {"a": 10}, when=at(days=1))
+    assert visit_on(1) == {day(1): None, day(2): None}
+    assert visit_on(2) == {day(1): None, day(2): 0.0}
+
+
 def test_a_refresh_with_scattered_late_rows_equals_a_full_build(spark, messy_dir, store):
     tables = ExperimentTables.read(spark, messy_dir)
     is_late = "pmod(xxhash64(*), 400) = 0"

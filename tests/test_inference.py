@@ -67,6 +67,15 @@ def test_resampling_does_not_depend_on_row_order_or_partitions(spark, method):
     assert method(outcomes(spark, [arms], 1)).collect() == method(outcomes(spark, [backwards], 7)).collect()
 
 
+def test_samples_have_exactly_their_size_although_blocks_draw_apart(spark):
+    # One device too many or too few would move a mean by a thousand times the real difference.
+    cents = 1e6 + np.arange(1000) / 100
+    devices = outcomes(spark, [{"Control": cents, "Variation1": cents + 1}])
+    interval = bootstrap_profit_interval(devices).first()
+    assert (interval.ci_low, interval.ci_high) == pytest.approx((0.747, 1.253), abs=0.04)
+    assert permutation_profit_test(devices).first().p_value < 0.001
+
+
 def test_raking_matches_reweighting_every_single_session(spark, messy_dir):
     sessions = defaultdict(list)
     for row in SqlResults(messy_dir).query("""
