@@ -43,6 +43,11 @@ def test_reach_is_answered_from_the_stored_summaries(spark, messy_dir, store):
     assert by(reach, keys, "daily_users weekly_users cumulative_users") == expected
 
 
+def test_a_device_whose_id_is_empty_still_counts(market):
+    market.session("s")["sessions"]["perseus_client_id"] = ""
+    assert by(market.run(estimates.approx_user_reach), "created_date", "daily_users") == {day(0): 1}
+
+
 def test_summaries_stay_small_and_accurate_for_many_users(spark):
     sessions = spark.range(900_000).selectExpr(
         "'e' AS entity_id",

@@ -46,15 +46,17 @@ def test_fee_response_zeroes_the_gradient_over_the_single_visits(spark, messy_di
         )
     """)
     keys = ["entity_id", "experiment_id", "target_group"]
-    fits = by(models.fee_elasticity(spark, messy_dir), " ".join(keys), "observations conversions intercept slope")
+    result = models.fee_elasticity(spark, messy_dir)
+    fits = by(result, " ".join(keys), "observations conversions intercept slope elasticity")
     for key, group in visits.to_pandas().groupby(keys):
-        observations, conversions, intercept, slope = fits.pop(key)
+        observations, conversions, intercept, slope, response = fits.pop(key)
         assert (observations, conversions) == (len(group), group.y.sum())
         bought, left = group.x[group.y == 1], group.x[group.y == 0]
         assert (slope is not None) == (bought.min() < left.max() and left.min() < bought.max())
         if slope is not None:
             misses = group.y - 1 / (1 + np.exp(-intercept - slope * group.x))
             assert (misses.sum(), misses @ group.x) == pytest.approx((0, 0), abs=1e-8)
+            assert response == pytest.approx(slope * group.x.mean() * (1 - group.y.mean()))
     assert not fits
 
 
@@ -127,6 +129,16 @@ def test_propensity_scores_unseen_profiles_with_little_or_no_training(market, la
     assert by(market.run(models.conversion_propensity), "events_ga_session_id", "score")["unseen"] == expected
 
 
+def test_vendor_segments_average_the_completed_rows_that_have_a_value(market):
+    for number, basket in enumerate([10.0, 10.0, 40.0, None]):
+        market.order(number, gfv_local=basket, commission_local=None)
+    market.order(7, gfv_local=900.0, delivery_status="cancelled")
+    market.order(8, "b", delivery_status=None)
+    market.order(9, None)
+    profile = "avg_basket avg_commission avg_minimum segment"
+    assert by(market.run(models.vendor_segments), "vendor_id", profile) == {"a": (20.0, None, 10.0, 0)}
+
+
 def test_vendor_segments_are_stable_and_about_as_tight_as_the_best_of_many_runs(spark, sample_dir):
     vendors = models.vendor_segments(spark, sample_dir).toPandas()
     profiles = vendors.groupby("entity_id")[list(clustering.PROFILE)]

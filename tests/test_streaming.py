@@ -164,15 +164,25 @@ def test_a_session_that_becomes_treated_brings_its_earlier_purchase_into_scope(m
     assert by(store.read(daily.FUNNEL), "target_group", "total_sessions transactions")["TS"] == (1, 1)
 
 
-def test_a_quote_from_before_midnight_finds_an_order_that_came_first(market, deliver, store):
-    order = market.order(1, when=at(minutes=730), dps_sessionid="s")
-    calls = [market.call("s", {"a": 11}, when=at(minutes=minute)) for minute in (699, 700)]
-    deliver(quotes.stream_order_quotes, session_orders=[order], pricing_logs=[])
+@pytest.mark.parametrize("first", ["session_orders", "pricing_logs"])
+def test_a_quote_from_before_midnight_meets_its_order_once_whichever_comes_first(market, deliver, store, first):
+    rows = {
+        "session_orders": [market.order(1, when=at(minutes=730), dps_sessionid="s")],
+        "pricing_logs": [market.call("s", {"a": 11}, when=at(minutes=minute)) for minute in (699, 700)],
+    }
+    deliver(quotes.stream_order_quotes, **dict.fromkeys(rows, []) | {first: rows[first]})
     for _ in range(2):
-        deliver(quotes.stream_order_quotes, session_orders=[], pricing_logs=calls)
+        deliver(quotes.stream_order_quotes, **rows | {first: []})
         assert by(store.read(quotes.ORDER_QUOTES), "order_id", "quoted_scheme_id same_scheme") == {1: (11, False)}
 
 
+def test_last_prices_leave_no_row_behind_in_the_partition_of_an_earlier_day(market, deliver, store):
+    job = partial(prices.stream_last_price, static=market.tables())
+    for days in (0, 5):
+        deliver(job, pricing_logs=[market.call("s", {"a": days}, when=at(days=days))])
+    assert by(store.read(prices.LAST_PRICE), "dps_session_id", "scheme_id") == {"s": 5}
+
+
 def test_an_endless_session_does_not_make_every_day_of_last_prices_be_rewritten(market, deliver, store):
     def crawl(days):
         call = market.call("crawler", {"a": days}, when=at(days=days))
