@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feelift.functions.text import joined_values
-from feelift.operators.components import MAX_EDGES_IN_A_TASK, connected_components
+from feelift.operators.components import connected_components
 from feelift.operators.joins import join_back
 from feelift.sources.scratch import materialize
 from feelift.terms import ARM, DEVICE, TEST
@@ -14,7 +14,7 @@ from feelift.terms import ARM, DEVICE, TEST
 _DEVICE = [DEVICE, "entity_id"]
 
 
-def stitch_identities(app_sessions: DataFrame, max_edges_in_a_task: int = MAX_EDGES_IN_A_TASK) -> DataFrame:
+def stitch_identities(app_sessions: DataFrame) -> DataFrame:
     """Each device with its person, named after the person's smallest device id.
 
     Every cookie is first given to its smallest device. That takes cookies out of the graph, a
@@ -27,7 +27,7 @@ def stitch_identities(app_sessions: DataFrame, max_edges_in_a_task: int = MAX_ED
     shared = materialize(join_back(links, owners, cookie, "left").groupBy(*_DEVICE, "owner").count())
 
     edges = shared.selectExpr("entity_id", f"{DEVICE} AS a", "owner AS b").where("a != b")
-    components = connected_components(edges, ["entity_id"], max_edges_in_a_task)
+    components = connected_components(edges, ["entity_id"])
     devices = materialize(
         shared.groupBy(*_DEVICE)
         .agg(F.expr(f"sum(if(owner = {DEVICE}, count, 0)) AS cookies"))

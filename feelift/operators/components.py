@@ -4,37 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.operators.joins import join_back
-from feelift.sources.scratch import materialize
+from feelift.sources.scratch import materialize, materialize_and_measure
 
-MAX_EDGES_IN_A_TASK = 250_000
 
-
-def connected_components(
-    edges: DataFrame, scope: Sequence[str], max_edges_in_a_task: int = MAX_EDGES_IN_A_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give each ``node`` that has an edge ``(a, b)`` a ``component`` label. Scopes never connect.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of
-    the lowest-hashed node among itself and its neighbours. Each pass removes a constant share of the
-    nodes, even along a chain, and a hub's neighbours are reduced before they are shuffled. The edges
-    that remain once they are counted to be few are settled by union-find.
+    the lowest-hashed node among itself and its neighbours, until no edge is left. Each pass removes a
+    constant share of the nodes, even along a chain, and a hub's neighbours are reduced before they are
+    shuffled.
     """
-    renamings = []
-    while edges.count() > max_edges_in_a_task:
+    renamings, edges_left = [], True
+    while edges_left:
         renamings.append(materialize(_lowest_neighbours(edges, scope, seed=len(renamings))))
         edges = _rename(_rename(edges, "a", renamings[-1], scope), "b", renamings[-1], scope)
-        edges = materialize(
-            edges.where("a != b").selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-    labels = _union_find(edges, scope)
+        edges = edges.where("a != b").selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, edges_left = materialize_and_measure(edges, F.count("*"))
+    labels = renamings.pop()
     for renaming in reversed(renamings):
-        labels = materialize(_rename(renaming, "component", labels, scope))
-    return labels
+        labels = _rename(renaming, "component", labels, scope)
+    return materialize(labels) if renamings else labels
 
 
 def _lowest_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
@@ -51,22 +45,3 @@ def _rename(rows: DataFrame, column: str, labels: DataFrame, scope: Sequence[str
     names = labels.selectExpr(*scope, f"node AS {column}", "component AS new_name")
     renamed = join_back(rows, names, [column, *scope], "left")
     return renamed.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
-
-
-def _union_find(few_edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    def label(key: tuple, edges: pd.DataFrame) -> pd.DataFrame:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(edges["a"], edges["b"]):
-            parent[root(a)] = root(b)
-        nodes = list(parent)
-        return pd.DataFrame({**dict(zip(scope, key)), "node": nodes, "component": list(map(root, nodes))})
-
-    schema = few_edges.selectExpr(*scope, "a AS node", "a AS component").schema
-    return few_edges.select(*scope, "a", "b").groupBy(*scope).applyInPandas(label, schema)

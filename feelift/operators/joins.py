@@ -7,27 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.sources.scratch import materialize
-from feelift.sources.sizes import MEGABYTE, source_bytes
+from feelift.sources.scratch import materialize_and_measure
 
-MAX_BROADCAST_BYTES = 64 * MEGABYTE
-
-# A lookup whose inputs take less storage than this stays below that limit even if it expands a hundredfold.
-TINY_SOURCE_BYTES = MEGABYTE // 2
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast once its size is checked; leave a large one to a shuffle join.
+    """Compute a lookup, and mark it for broadcast if it measures small; leave a large one to a shuffle join.
 
     Spark overrates a lookup that is joined or filtered from other tables, and would shuffle the large
-    side before it finds out. Unless its inputs are tiny, the lookup is computed and measured here.
+    side before it finds out.
     """
-    if source_bytes(lookup) > TINY_SOURCE_BYTES:
-        lookup = materialize(lookup)
-        size = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-        if size > MAX_BROADCAST_BYTES:
-            return lookup
-    return F.broadcast(lookup)
+    lookup, size = materialize_and_measure(lookup, F.expr("zeroifnull(sum(octet_length(to_json(struct(*)))))"))
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
 def flag_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

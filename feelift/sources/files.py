@@ -33,11 +33,14 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
+        self.publish(folder, name, text.encode())
+
+    def publish(self, folder: str, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, f"{folder}/{name}")

@@ -8,8 +8,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feelift.sources.files import FileSystem
 
@@ -47,3 +48,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, on shared storage so that they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize rows and take one aggregate over them, such as their count, in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, read column by column, and of a size that Spark knows."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic data set of about 2,000 orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
