@@ -1,0 +1,87 @@
+"""Exact corpus-wide counts of n-grams, delivered to the blocks of documents in which they occur.
+
+No task and no broadcast ever holds a whole model. Each block tallies its own n-grams and sends every
+distinct one to the shard that owns it. A shard adds up the tallies and answers each block in the order
+it asked. Even the most frequent n-gram therefore brings its shard only one entry per block.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+COUNTS = ("target", "background")
+
+_NGRAMS_PER_SHARD = 4_000_000
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, for multiplicative hashing
+
+
+def corpus_counts(
+    blocks: DataFrame, ngrams_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], occurrences: int
+) -> DataFrame:
+    """Rows by ``block_id`` that ``in_ngram_order`` turns into the counts of that block's distinct n-grams.
+
+    ``ngrams_of`` gives a block's n-grams as 64-bit keys: those of its target documents, and all of them.
+    ``occurrences`` is how many there are in the corpus, which sets the number of shards.
+    """
+    shards = max(occurrences // _NGRAMS_PER_SHARD, blocks.sparkSession.sparkContext.defaultParallelism)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield _tallies(block["block_id"][0].as_py(), *ngrams_of(block), shards)
+
+    tallies = blocks.mapInArrow(
+        ask, "block_id long, shard int, shards int, ngrams array<long>, target array<int>, background array<int>"
+    )
+    return tallies.groupBy("shard").applyInArrow(
+        _answers, "block_id long, shard int, shards int, target array<long>, background array<long>"
+    )
+
+
+def in_ngram_order(answers: pa.Table, distinct_ngrams: np.ndarray) -> dict[str, np.ndarray]:
+    """The target and background counts of a block's sorted distinct n-grams."""
+    answers = answers.sort_by("shard")
+    asked = np.argsort(_owners(distinct_ngrams, answers["shards"][0].as_py()), kind="stable")
+    counts = {name: np.empty(len(asked), np.int64) for name in COUNTS}
+    for name in COUNTS:
+        counts[name][asked] = _flat(answers[name])
+    return counts
+
+
+def _owners(ngrams: np.ndarray, shards: int) -> np.ndarray:
+    owners = (ngrams.view(np.uint64) * _MULTIPLIER >> np.uint64(32)) % np.uint64(shards)
+    return owners.astype(np.min_scalar_type(shards))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _tallies(block_id: int, in_target: np.ndarray, everywhere: np.ndarray, shards: int) -> pa.RecordBatch:
+    ngrams, background = np.unique(everywhere, return_counts=True)
+    target = np.bincount(np.searchsorted(ngrams, np.sort(in_target)), minlength=len(ngrams))
+    owners = _owners(ngrams, shards)
+    asked = np.argsort(owners, kind="stable")
+    shard, sizes = np.unique(owners, return_counts=True)
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    lists = {"ngrams": ngrams, "target": target.astype(np.int32), "background": background.astype(np.int32)}
+    return pa.record_batch(
+        {
+            "block_id": np.full(len(shard), block_id),
+            "shard": shard.astype(np.int32),
+            "shards": np.full(len(shard), shards, np.int32),
+            **{name: pa.ListArray.from_arrays(offsets, values[asked]) for name, values in lists.items()},
+        }
+    )
+
+
+def _answers(tallies: pa.Table) -> pa.Table:
+    _, ngram = np.unique(_flat(tallies["ngrams"]), return_inverse=True)
+    answers, offsets = tallies.select(["block_id", "shard", "shards"]), tallies["ngrams"].combine_chunks().offsets
+    for name in COUNTS:
+        totals = np.bincount(ngram, _flat(tallies[name])).astype(np.int64)
+        answers = answers.append_column(name, pa.ListArray.from_arrays(offsets, totals[ngram]))
+    return answers
