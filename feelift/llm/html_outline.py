@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -39,6 +40,7 @@ FURNITURE_WORDS = frozenset(
 _MODIFIER = re.compile(r"(has|with|without|no|is|tag|category|author)[-_]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A number, or a whole part between hyphens or underscores that has a digit before a letter.
 _GENERATED_PART = re.compile(r"(?<![^-_])(?![A-Za-z]+\d+(?![^-_]))[A-Za-z]*\d[^-_]*|\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -52,10 +54,13 @@ class Block:
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds the blocks from ``first`` up to ``end``. ``parent`` is its nearest container."""
+    """An element that holds the blocks from ``first`` up to ``end``. ``parent`` is its nearest container.
+
+    ``step`` is its part of a path: the tag with its general class names, or else with its general id.
+    """
 
     tag: str
-    classes: tuple[str, ...] = ()
+    step: str
     words: frozenset[str] = frozenset()
     parent: Element | None = None
     first: int = 0
@@ -66,11 +71,6 @@ class Element:
     def is_furniture(self) -> bool:
         return self.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(self.words)
 
-    @property
-    def step(self) -> str:
-        """Its part of a path: the tag and the sorted classes, with numbers and generated parts blanked out."""
-        return ".".join((self.tag, *self.classes))
-
 
 def outline(html: str) -> tuple[list[Block], list[Element]]:
     """A page's non-empty blocks, and its block-level elements in the order in which they start, ``body`` first."""
@@ -81,16 +81,16 @@ def outline(html: str) -> tuple[list[Block], list[Element]]:
 
 
 def _general_names(names: str | None) -> tuple[str, ...]:
-    """Class names as they are on every page of a site: "post-17" and "css-1x9f" become "post-#" and "css-#"."""
+    """Class names as they are on every page of a site: "post-17" and "css-1x9f" become "post-*" and "css-*"."""
     stable = (name for name in (names or "").split() if not _MODIFIER.match(name))
-    return tuple(sorted({_GENERATED_PART.sub("#", name) for name in stable}))
+    return tuple(sorted({_GENERATED_PART.sub("*", name) for name in stable}))
 
 
 class _OutlineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.elements = [Element("body")]
+        self.elements = [Element("body", "body")]
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
@@ -136,12 +136,13 @@ class _OutlineParser(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
         outer = self._open[-1]
         parent = outer if outer.tag in CONTAINERS or outer.parent is None else outer.parent
-        element = Element(tag, parent=parent, first=len(self.blocks), silent=outer.silent or tag in WITHOUT_PROSE)
+        element = Element(tag, tag, parent=parent, first=len(self.blocks), silent=outer.silent or tag in WITHOUT_PROSE)
         if attrs:
-            element.classes = _general_names(attrs.get("class"))
+            classes = _general_names(attrs.get("class"))
             # The id of a heading or anchor repeats its title, which says nothing about its purpose.
             ids = _general_names(attrs.get("id")) if tag in BLOCKS and tag not in HEADINGS else ()
-            names = (*element.classes, *ids, attrs.get("role") or "")
+            element.step = ".".join((tag, *classes)) if classes else "#".join((tag, *ids))
+            names = (*classes, *ids, attrs.get("role") or "")
             element.words = frozenset(part.lower() for part in _NAME_PART.findall(" ".join(names)))
             hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
             hidden = hidden or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
@@ -154,10 +155,10 @@ class _OutlineParser(HTMLParser):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), is_heading))
         self._parts, self._link_chars = [], 0
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Collection[str]) -> int:
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
-    def _close_innermost(self, tags, unless_within) -> None:
+    def _close_innermost(self, tags: Collection[str], unless_within: Collection[str]) -> None:
         if tags and (depth := self._innermost(tags)) and depth > self._innermost(unless_within):
             self._close_from(depth)
 

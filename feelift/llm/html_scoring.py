@@ -24,52 +24,86 @@ _ARTICLE_FACTOR, _HEADLINE_FACTOR, _HINT_FACTOR = 2.0, 1.75, 1.25
 def score_page(html: str) -> dict:
     """A page's blocks without furniture, each container's path and range of blocks, and the best container.
 
-    A block counts its characters outside links. A container has its own blocks' count and a share of each
-    inner container's, so a wrapper wins only if the text is really spread over its children.
+    Containers that share a path by their class names have the same role. A bare tag says nothing about
+    the role, so only the best of its containers stands for such a path.
     """
     blocks, elements = outline(html)
     kept = _outside_furniture(blocks, elements)
     number = list(accumulate(kept, initial=0))
     prose = [0, *accumulate((len(block.text) - block.link_chars) * keep for block, keep in zip(blocks, kept))]
-    filled = [element for element in elements if number[element.end] > number[element.first]]
-    containers = [element for element in filled if element.tag in CONTAINERS or element.parent is None]
-
-    weights = {container: prose[container.end] - prose[container.first] for container in containers}
-    for inner in reversed(containers[1:]):
-        weights[inner.parent] += _SHARE_PASSED_UP * weights[inner] - (prose[inner.end] - prose[inner.first])
-    with_headline = {element.parent for element in filled if element.tag == "h1"}
-
-    def score(container: Element) -> float:
-        hinted = container.tag == "main" or not CONTENT_WORDS.isdisjoint(container.words)
-        factor = _ARTICLE_FACTOR if container.tag == "article" else _HINT_FACTOR if hinted else 1
-        return weights[container] * factor * (_HEADLINE_FACTOR if container in with_headline else 1)
+    scores = _scores([element for element in elements if number[element.end] > number[element.first]], prose)
 
     path_ids = {None: 0}
-    for container in containers:
+    for container in scores:
         path_ids[container] = xxhash.xxh64_intdigest(container.step.encode(), path_ids[container.parent]) >> 1
-    best = max(containers, key=score, default=None)
+    best_of_path = {path_ids[container]: container for container in sorted(reversed(scores), key=scores.get)}
+    best = max(scores, key=scores.get, default=None)
     return {
         "blocks": [block.text for block, keep in zip(blocks, kept) if keep],
-        "containers": [(path_ids[each], number[each.first], number[each.end]) for each in containers],
+        "containers": [
+            (path_ids[container], number[container.first], number[container.end])
+            for container in scores
+            if container.step != container.tag or container is best_of_path[path_ids[container]]
+        ],
         "vote": (path_ids[best], _path(best)) if prose[-1] else None,
     }
 
 
+def _scores(elements: list[Element], prose_before: list[int]) -> dict[Element, float]:
+    """The containers in page order, each with its score.
+
+    A block counts its characters outside links. A container has its own blocks' count and a share of each
+    inner container's, so a wrapper wins only if the text is really spread over its children.
+    """
+    prose = {
+        element: prose_before[element.end] - prose_before[element.first]
+        for element in elements
+        if element.tag in CONTAINERS or element.parent is None
+    }
+    weights = dict(prose)
+    for inner in reversed(list(prose)[1:]):
+        weights[inner.parent] += _SHARE_PASSED_UP * weights[inner] - prose[inner]
+    headlines = (element.parent for element in elements if element.tag == "h1")
+    with_headline = {holder.parent if _is_header(holder) else holder for holder in headlines}
+    return {
+        container: weight * _markup_factor(container) * (_HEADLINE_FACTOR if container in with_headline else 1)
+        for container, weight in weights.items()
+    }
+
+
+def _markup_factor(container: Element) -> float:
+    if container.tag == "article":
+        return _ARTICLE_FACTOR
+    return _HINT_FACTOR if container.tag == "main" or not CONTENT_WORDS.isdisjoint(container.words) else 1
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in element.words
+
+
 def _outside_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
-    """Whether each block stays. Wrappers of the whole article and an article's own headline are no furniture."""
+    """Whether each block stays.
+
+    A list of nothing but links is a menu, unless it stands in an article. A wrapper of the whole article is
+    no furniture, whatever it is called, and neither are the headings in the article's own header.
+    """
     prose = [0, *accumulate(0 if block.is_heading else len(block.text) - block.link_chars for block in blocks)]
+    links = list(accumulate((block.link_chars == len(block.text) for block in blocks), initial=0))
     landmarks = [each.first for each in elements if each.tag in ("h1", "main") and each.end > each.first]
     covers = [0] * (len(blocks) + 1)
-    for element in filter(lambda each: each.is_furniture, elements):
-        holds_landmark = bisect_left(landmarks, element.first) < bisect_left(landmarks, element.end)
-        if holds_landmark and 2 * (prose[element.end] - prose[element.first]) > prose[-1]:
+    for element in elements[1:]:
+        first, end = element.first, element.end
+        is_menu = element.tag == "ul" and element.parent.tag != "article" and links[end] - links[first] == end - first
+        if not (element.is_furniture or is_menu):
+            continue
+        if bisect_left(landmarks, first) < bisect_left(landmarks, end) and 2 * (prose[end] - prose[first]) > prose[-1]:
             continue
-        dropped = [(element.first, element.end)]
-        if (element.tag == "header" or "header" in element.words) and element.parent.tag in ("article", "section"):
-            dropped = [(at, at + 1) for at in range(element.first, element.end) if not blocks[at].is_heading]
-        for first, end in dropped:
-            covers[first] += 1
-            covers[end] -= 1
+        dropped = [(first, end)]
+        if _is_header(element) and (element.parent.tag == "section" or _markup_factor(element.parent) > 1):
+            dropped = [(at, at + 1) for at in range(first, end) if not blocks[at].is_heading]
+        for start, stop in dropped:
+            covers[start] += 1
+            covers[stop] -= 1
     return [not depth for depth in accumulate(covers[:-1])]
 
 

@@ -27,12 +27,15 @@ def own_choice(source: str) -> list[str]:
 @pytest.mark.parametrize(
     "source, expected",
     [
-        ("<p>a &amp;\n\tb&nbsp;&#x41;&lt;c&gt; </p><p> </p><p>un<b>bro</b>ken<br>line", ["a & b A<c>", "unbroken line"]),
+        ("<p>a &amp;\n\tb&nbsp;&#x41;&lt;c&gt; </p><p> </p><p>w<b>ho</b>le<br>line", ["a & b A<c>", "whole line"]),
         ("<title>t</title><style>p{}</style><script>s='</p>x'</script><!-- <p>no</p> --><p>yes", ["yes"]),
         ("<article><p><b>one<p>two</b> too<ul><li>x<li class=ad>no<li>y</ul>end", ["one", "two too", "x", "y", "end"]),
         ("<p>a <span class=sponsored>no</span><button>no</button>b<p hidden>no<p style='display: none'>no", ["a b"]),
         ("no markup at all", ["no markup at all"]),
-        (f"</div></p><table><tr><td><a href=/>Home</a><td>{BODY}</table>", ["Home", BODY]),
+        (f"</div></p><table><tr><td><a href=/>Home</a><td>{BODY}</table>", [BODY]),
+        (f"<ul><li><a href=/>Home</a><li><a href=/b>About us</a></ul><p><a href=/>Link</a><p>{BODY}", ["Link", BODY]),
+        (f"<div class=k>{BODY}</div><div>Imprint</div><div class=k>The end</div>", [BODY, "The end"]),
+        (f"<div class=post><header><h1>Title</h1>Today</header><div class=text>{BODY}</div></div>", ["Title", BODY]),
         (
             f"<header><h1>Site</h1></header><nav>Menu</nav><div id=cookieNotice>{BODY}</div><main><article><header>"
             f"<h1>Title</h1><p>By someone</p></header><section><p>{BODY}</section><div class='ad-slot'>Buy</div>"
@@ -44,7 +47,7 @@ def own_choice(source: str) -> list[str]:
         (f"<div class=x><h1>Title</h1><div class=entry><p>{BODY}</div></div><div>Imprint</div>", ["Title", BODY]),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", ["deep �"]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_what_a_single_page_takes_for_its_article(source, expected):
     assert own_choice(source) == expected
@@ -53,7 +56,7 @@ def test_what_a_single_page_takes_for_its_article(source, expected):
 def test_paths_are_the_same_whatever_numbers_and_states_a_page_adds():
     source = "<body class=home><div class='wrap css-{}'><article class='{} post post-{}'><p>text"
     first, second = (score_page(source.format(*parts))["vote"] for parts in [("1x9f", "tag-a", 7), ("q0z", "", 81)])
-    assert first == second and first[1] == "body > div.css-#.wrap > article.post.post-#"
+    assert first == second and first[1] == "body > div.css-*.wrap > article.post.post-*"
 
 
 def test_the_host_overrules_a_page_whose_teasers_outweigh_its_article(spark):
