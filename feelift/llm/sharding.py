@@ -37,9 +37,8 @@ def assign_shards(
     """
     if shards < 1 or slack < 0 or not 0 < shards * virtual_nodes <= MAX_RING_POINTS:
         raise ValueError(f"need at least one shard, no negative slack and 1 to {MAX_RING_POINTS} ring points")
-    whole_row = F.struct(*rows.drop("shard", "slot", "overflowed").columns)
     position = F.shiftrightunsigned(F.xxhash64(key), 64 - RING_BITS)
-    waiting = rows.select(whole_row.alias("row"), position.alias("position"))
+    waiting = rows.drop("shard", "slot", "overflowed").select(F.struct("*").alias("row"), position.alias("position"))
     waiting = stage(waiting.withColumn("priority", F.xxhash64(F.to_json("row"))), "ring-keys")
     left = waiting.count()
     capacities, loads, placed = _capacities(left, shards, slack), [0] * shards, []
