@@ -67,7 +67,8 @@ def test_odd_rows_and_a_very_long_text(spark):
 
 
 def test_no_target_and_no_documents(spark):
-    assert {row.score for row in cross_entropy_difference(documents(spark, ODD_DOCUMENTS), F.lit(False)).collect()} == {0}
+    without_target = cross_entropy_difference(documents(spark, ODD_DOCUMENTS), F.lit(False))
+    assert {row.score for row in without_target.collect()} == {0}
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).collect() == []
 
 

@@ -11,7 +11,8 @@ NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 def table_of(spark, rows):
-    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "0 AS shard", "0 AS rank")
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return table.selectExpr("*", "0 AS shard", "0 AS rank")
 
 
 def brute_force(rows, every: int, k: int) -> list[tuple]:

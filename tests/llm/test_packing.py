@@ -23,7 +23,7 @@ def fewest_bins(items: tuple[int, ...], capacity: int, rooms: tuple[int, ...] =
 
 
 def items_of(patterns) -> Counter:
-    return sum((Counter({length: copies * bins}) for contents, bins in patterns for length, copies in contents), Counter())
+    return Counter(size for contents, bins in patterns for size, copies in contents for _ in range(copies * bins))
 
 
 def loads_of(patterns) -> list[int]:

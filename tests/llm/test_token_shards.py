@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, plain_ids,
 
 
 def write(table, folder: Path, **options):
-    return write_training_shards(table, Vocabulary.from_file(), str(folder), 32, 50, **options).orderBy("slot").collect()
+    return sorted(write_training_shards(table, Vocabulary.from_file(), str(folder), 32, 50, **options).collect())
 
 
 def stream_of(folder: Path, sequences) -> list[int]:
