@@ -11,7 +11,7 @@ from feelift.config import ExperimentConfig
 from feelift.functions.decimals import exact
 from feelift.operators.joins import flag_matches, join_back
 from feelift.operators.orders import ORDER_CODE, TAGGED_ZONE, finance_records, order_conditions
-from feelift.operators.setup import active_zones, by_experiment, marketplace_entities
+from feelift.operators.setup import ZONE, active_zones, by_experiment, marketplace_entities
 from feelift.operators.spatial import with_containing_zones
 from feelift.sources.raw import Sources
 from feelift.terms import ARM, DAY, PURCHASE, TEST
@@ -67,7 +67,7 @@ def order_attrition(
         .transform(flag_matches, shapes, TAGGED_ZONE, "test_zone")
         .transform(flag_matches, members, vendor, "target_vendor")
         .transform(flag_matches, allowed, [*vendor, "variant", "scheme_id"], "allowed")
-        .transform(with_containing_zones, shapes, TAGGED_ZONE, "longitude", "latitude")
+        .transform(with_containing_zones, active_zones(sources["countries"]), ZONE, "longitude", "latitude")
     )
     requirements = order_conditions(config) | {
         "inactive_entity": F.col("active"),

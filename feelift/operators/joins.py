@@ -11,6 +11,9 @@ from feelift.sources.scratch import materialize_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_FILTER_WORD_BITS = 20  # a million 64-bit words at most, which stays selective up to some ten million keys
+_BITS_PER_KEY = 3
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup, and mark it for broadcast if it measures small; leave a large one to a shuffle join.
@@ -38,3 +41,30 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     renamed = {key: f"{key}_of_group" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns, nulls being equal.
+
+    As long as the keys are few, as a batch's are, the rows are filtered where they lie.
+    """
+    wanted = broadcast_if_small(keys.select(F.struct(*keys.columns).alias("wanted_key")).distinct())
+    return rows.join(wanted, F.struct(*keys.columns) == F.col("wanted_key"), "semi")
+
+
+class KeyFilter:
+    """A Bloom filter of bounded size over the keys of some rows, to thin out a table before it is shuffled.
+
+    It never drops a row with one of the keys. The more keys it holds, the more other rows get through.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        hashed = f"xxhash64({', '.join(keys)})"
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * draw}) & 63))" for draw in range(_BITS_PER_KEY))
+        self._word, self._mask = F.expr(f"shiftright({hashed}, {64 - _FILTER_WORD_BITS})"), F.expr(" | ".join(bits))
+        words = rows.groupBy(self._word.alias("word")).agg(F.bit_or(self._mask).alias("bits"))
+        self._words = broadcast_if_small(words).toDF("filter_word", "filter_bits")
+
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        all_set = F.col("filter_bits").bitwiseAND(self._mask) == self._mask
+        return rows.join(self._words, (self._word == F.col("filter_word")) & all_set, "semi")

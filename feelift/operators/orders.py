@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
 from feelift.functions import money
-from feelift.operators.joins import broadcast_if_small, join_back
-from feelift.operators.setup import by_experiment, marketplace_entities, with_target_group
-from feelift.operators.spatial import inside_zones
+from feelift.operators.joins import KeyFilter, broadcast_if_small
+from feelift.operators.setup import ZONE, by_experiment, inside_tested_zones, marketplace_entities, with_target_group
 from feelift.sources.raw import Sources
 from feelift.terms import COMPLETED, DAY, TEST
 
@@ -57,7 +56,7 @@ def delivery_costs(legs: DataFrame, links: DataFrame, *extra: Column) -> DataFra
     Every leg counts once for every logistics row. Both sides arrive aggregated, so that is a
     multiplication and the pairs are never formed.
     """
-    return join_back(links, legs, ORDER).select(
+    return links.join(legs, ORDER).select(
         "entity_id",
         "order_id",
         "platform_order_code",
@@ -81,14 +80,16 @@ def finance_records(warehouse_orders: DataFrame) -> DataFrame:
     )
 
 
-def shop_records(order_details: DataFrame, subscriptions: DataFrame | None = None) -> DataFrame:
-    """The shop system's record of each order, named as in the order table, with its subscription flag."""
+def shop_records(order_details: DataFrame) -> DataFrame:
+    """The shop system's record of each order, named as in the order table."""
     keys = {"uuid": "uuid", "code": "platform_order_code", "global_entity_id": "entity_id"}
     names = {**keys, "created_date_utc": DAY, **_SHOP_NAMES}
-    records = order_details.toDF(*(names.get(name, f"{name}_pd") for name in order_details.columns))
-    if subscriptions is None:
-        return records
-    return records.join(subscriptions.withColumnRenamed("created_date_utc", DAY), ["uuid", DAY], "left")
+    return order_details.toDF(*(names.get(name, f"{name}_pd") for name in order_details.columns))
+
+
+def with_subscriptions(shop: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Add to shop records whether a subscription paid for the delivery."""
+    return shop.join(subscriptions.withColumnRenamed("created_date_utc", DAY), ["uuid", DAY], "left")
 
 
 def order_conditions(config: ExperimentConfig) -> dict[str, Column]:
@@ -102,37 +103,49 @@ def order_conditions(config: ExperimentConfig) -> dict[str, Column]:
     }
 
 
-def orders_in_test_zones(sources: Sources, polygons: DataFrame, config: ExperimentConfig) -> DataFrame:
-    """Completed test orders that were delivered inside their tagged zone, with their finance record."""
-    shapes = by_experiment(polygons)
-    located = (
-        config.restrict(sources["session_orders"], day=None)
+def entity_regions(entities: DataFrame) -> DataFrame:
+    """The open marketplaces, with the region that decides which system's fees are reliable."""
+    return marketplace_entities(entities).selectExpr("entity_id", "region AS entity_region")
+
+
+def tagged_orders(
+    session_orders: DataFrame, test_zones: DataFrame, regions: DataFrame, config: ExperimentConfig
+) -> DataFrame:
+    """The completed orders that are tagged with a zone of their test, wherever they were delivered."""
+    return (
+        config.restrict(session_orders, day=None)
         .where(reduce(operator.and_, order_conditions(config).values()))
-        # Implied by the exact test below, but it keeps the orders of other tests out of the shuffle.
-        .join(broadcast_if_small(shapes.select(*TAGGED_ZONE)), TAGGED_ZONE, "semi")
-        .join(_regions(sources["entities"]), "entity_id")
-        .join(finance_records(sources["warehouse_orders"]), ORDER_CODE)
+        .join(by_experiment(test_zones), TAGGED_ZONE, "semi")
+        .join(regions, "entity_id")
     )
-    return inside_zones(located, shapes, TAGGED_ZONE, "longitude", "latitude", "inner")
 
 
-def order_fact(
-    test_orders: DataFrame, sources: Sources, costs: DataFrame, groups: DataFrame, config: ExperimentConfig
+def orders_in_test_zones(
+    tagged: DataFrame, codes: KeyFilter, warehouse_orders: DataFrame, bands: DataFrame
 ) -> DataFrame:
-    """The full order table of 85 columns. Several matches in any input multiply an order's rows."""
-    shop = config.restrict(shop_records(sources["order_details"], sources["order_subscriptions"]))
-    matched = (
-        _with_costs(test_orders.withColumnsRenamed(_ORDER_NAMES), costs)
-        .join(shop, [*ORDER_CODE, DAY], "left")
-        .transform(with_target_group, groups, "vendor_id")
-    )
+    """Those of the tagged orders that were delivered inside their zone, with their finance record.
+
+    ``codes`` holds the tagged orders' codes, and keeps the records of other orders out of the shuffle.
+    """
+    located = tagged.join(codes.thin_out(finance_records(warehouse_orders)), ORDER_CODE)
+    return inside_tested_zones(located, bands, ZONE, "longitude", "latitude", "inner")
+
+
+def order_fact(test_orders: DataFrame, shop: DataFrame, costs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The full order table of 85 columns. Several matches in any input multiply an order's rows.
+
+    The orders arrive partitioned by code, so the shop records are joined before the costs.
+    """
+    matched = _with_costs(_with_shop_records(test_orders.withColumnsRenamed(_ORDER_NAMES), shop), costs)
+    matched = with_target_group(matched, groups, "vendor_id")
     return matched.withColumns(_fee_columns() | _profit_columns()).drop(*_WORKING_COLUMNS)
 
 
 def order_fees(sources: Sources) -> DataFrame:
     """Commission rate, fees paid and fee flags of every order, in a test or not."""
-    shop = shop_records(sources["order_details"], sources["order_subscriptions"])
-    matched = _all_orders(sources, shop).join(_regions(sources["entities"]), "entity_id", "left")
+    shop = with_subscriptions(shop_records(sources["order_details"]), sources["order_subscriptions"])
+    regions = broadcast_if_small(entity_regions(sources["entities"]))
+    matched = _all_orders(sources, shop).join(regions, "entity_id", "left")
     fees = _fee_columns()
     return matched.withColumns(fees).select("entity_id", "order_id", "platform_order_code", *fees)
 
@@ -146,18 +159,16 @@ def order_profit(sources: Sources, costs: DataFrame) -> DataFrame:
     )
 
 
-def _regions(entities: DataFrame) -> DataFrame:
-    regions = marketplace_entities(entities).selectExpr("entity_id", "region AS entity_region")
-    return broadcast_if_small(regions)
+def _all_orders(sources: Sources, shop: DataFrame) -> DataFrame:
+    orders = sources["session_orders"].withColumnsRenamed(_ORDER_NAMES)
+    return _with_shop_records(orders.join(finance_records(sources["warehouse_orders"]), ORDER_CODE, "left"), shop)
 
 
-def _all_orders(sources: Sources, shop: DataFrame) -> DataFrame:
-    return (
-        sources["session_orders"]
-        .withColumnsRenamed(_ORDER_NAMES)
-        .join(finance_records(sources["warehouse_orders"]), ORDER_CODE, "left")
-        .join(shop, [*ORDER_CODE, DAY], "left")
-    )
+def _with_shop_records(orders: DataFrame, shop: DataFrame) -> DataFrame:
+    """The day is compared as a difference: as a third join key, it would cost the orders another shuffle."""
+    renamed = {name: f"shop_{name}" for name in (*ORDER_CODE, DAY)}
+    same_order = [*(F.col(key) == F.col(renamed[key]) for key in ORDER_CODE), F.datediff(DAY, renamed[DAY]) == 0]
+    return orders.join(shop.withColumnsRenamed(renamed), same_order, "left").drop(*renamed.values())
 
 
 def _with_costs(orders: DataFrame, costs: DataFrame) -> DataFrame:

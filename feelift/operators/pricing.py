@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
-from feelift.operators.joins import broadcast_if_small
 from feelift.operators.nested import RecordList
-from feelift.operators.setup import by_experiment
-from feelift.operators.spatial import inside_zones
+from feelift.operators.setup import by_experiment, inside_tested_zones
 from feelift.terms import DAY, TEST
 
 # The most selective column leads, because Spark sorts on a prefix of the first key.
@@ -65,22 +63,27 @@ def calls_by_test(pricing_logs: DataFrame, config: ExperimentConfig) -> DataFram
     return assigned.where(F.col("variant").isin(*config.variants))
 
 
+def analysed_vendors(vendor_directory: DataFrame, config: ExperimentConfig) -> DataFrame:
+    """The vendors of the analysed verticals."""
+    vendors = config.restrict(vendor_directory, day=None).where(F.col("vertical_type").isin(*config.verticals))
+    return vendors.select("entity_id", "vendor_code")
+
+
 def pricing_log_rows(
-    pricing_logs: DataFrame, polygons: DataFrame, vendor_directory: DataFrame, config: ExperimentConfig
+    pricing_logs: DataFrame, bands: DataFrame, vendors: DataFrame, config: ExperimentConfig
 ) -> DataFrame:
     """One row per call, test and vendor, for calls made inside the test's zones. Repeats are kept.
 
     A call is located before its vendor list is unpacked, and only if that list is of interest.
     """
     has_wanted_vendor = F.arrays_overlap("all_vertical_parent", F.lit(list(config.parent_verticals)))
-    vendors = vendor_directory.where(F.col("vertical_type").isin(*config.verticals))
     return (
         calls_by_test(config.restrict(pricing_logs), config)
         .where(F.isnotnull("dps_session_id") & has_wanted_vendor)
-        .transform(inside_zones, by_experiment(polygons), [*TEST, "country_code"], "lon", "lat")
+        .transform(inside_tested_zones, bands, ["entity_id", "country_code"], "lon", "lat")
         .transform(QUOTED_VENDORS.unnest)
         .where(F.col("vertical_parent").isin(*config.parent_verticals))
-        .join(broadcast_if_small(vendors), ["entity_id", "vendor_code"], "semi")
+        .join(vendors, ["entity_id", "vendor_code"], "semi")
         .selectExpr(*PRICE_COLUMNS)
     )
 
@@ -102,5 +105,5 @@ def last_price_seen(quotes: DataFrame) -> DataFrame:
 def target_vendor_quotes(quotes: DataFrame, groups: DataFrame) -> DataFrame:
     """Only the quotes and columns that can decide whether a session event is dropped."""
     vendor = [*TEST, "vendor_code"]
-    members = broadcast_if_small(by_experiment(groups).select(*vendor))
+    members = by_experiment(groups).select(*vendor)
     return quotes.join(members, vendor, "semi").selectExpr(*PRICE_KEY, *SCHEME_RECENCY)

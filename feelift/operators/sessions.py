@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from feelift.config import ExperimentConfig
 from feelift.functions.geometry import point_text
 from feelift.functions.text import joined_values
-from feelift.operators.joins import broadcast_if_small, join_back
+from feelift.operators.joins import join_back
 from feelift.operators.nested import RecordList
 from feelift.operators.orders import TAGGED_ZONE
-from feelift.operators.setup import by_experiment, drop_invalid_schemes, with_target_group
-from feelift.operators.spatial import inside_zones
+from feelift.operators.setup import ZONE, by_experiment, drop_invalid_schemes, inside_tested_zones, with_target_group
 from feelift.terms import ARM, CELL, DAY, NO_VENDOR, NON_TARGET, PRICING_SESSION, SESSION, TEST
 
 # A session id may recur on another day or in another variant, and is flagged separately there.
@@ -88,14 +87,13 @@ def sessions_in_test_zones(app_sessions: DataFrame, test_zones: DataFrame, confi
         .where(F.col("variant").isin(*config.variants))
         .where(F.col("vertical_parent").isin(*config.parent_verticals))
         .transform(_ZONES.unnest)
-        .join(broadcast_if_small(by_experiment(test_zones)), TAGGED_ZONE, "semi")
+        .join(by_experiment(test_zones), TAGGED_ZONE, "semi")
     )
 
 
-def located_in_tagged_zone(test_sessions: DataFrame, polygons: DataFrame) -> DataFrame:
+def located_in_tagged_zone(test_sessions: DataFrame, bands: DataFrame) -> DataFrame:
     """Keep a session's zone only if the session's location really lies in that zone."""
-    shapes = by_experiment(polygons)
-    return inside_zones(test_sessions, shapes, TAGGED_ZONE, "ga_location.lon", "ga_location.lat")
+    return inside_tested_zones(test_sessions, bands, ZONE, "ga_location.lon", "ga_location.lat")
 
 
 def session_events(test_sessions: DataFrame, groups: DataFrame, config: ExperimentConfig) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
-from feelift.operators.joins import broadcast_if_small, flag_matches
+from feelift.operators.spatial import inside_zones, zone_bands
 from feelift.terms import CELL, NO_VENDOR, NON_TARGET, TEST
 
 # Entity ids that are not marketplaces (as LIKE patterns), closed markets and mistyped ids.
@@ -15,6 +17,8 @@ CLOSED_OR_STRAY_ENTITIES = ("FP_DE", "FP_JP", "TB_SA", "HS_BH")
 
 COMBINATION_SEPARATOR = " | "
 
+ZONE = ["entity_id", "country_code", "zone_id"]
+
 _SETUP = ["entity_id", "country_code", "test_name", "test_id"]
 _SCHEME = [*CELL, "scheme_id"]
 
@@ -79,9 +83,24 @@ def active_zones(countries: DataFrame) -> DataFrame:
 def zone_polygons(countries: DataFrame, test_zones: DataFrame) -> DataFrame:
     """The shapes of each test's active zones. A zone that is drawn twice has two rows."""
     zones = active_zones(countries)
-    return zones.join(broadcast_if_small(test_zones), ["entity_id", "country_code", "zone_id"]).select(
-        *zones.columns, "test_name", "test_id"
-    )
+    return zones.join(test_zones, ZONE).select(*zones.columns, "test_name", "test_id")
+
+
+def bands_of_tested_zones(polygons: DataFrame) -> DataFrame:
+    """The bands of each shape, cut once however many ``tests`` it takes part in."""
+    shapes = polygons.groupBy(*ZONE, "zone_shape").agg(F.collect_list("test_id").alias("tests"))
+    return zone_bands(shapes, [*ZONE, "tests"])
+
+
+def inside_tested_zones(
+    points: DataFrame, bands: DataFrame, keys: Sequence[str], lon: str, lat: str, how: str = "semi"
+) -> DataFrame:
+    """The rows whose point lies in a zone of their own test: once, or with ``inner`` once per polygon row."""
+    inside = inside_zones(points, bands, keys, lon, lat, how, also="array_contains(tests, experiment_id)")
+    if how == "semi":
+        return inside
+    polygon_rows = F.expr("sequence(1, size(tests) - size(array_remove(tests, experiment_id)))")
+    return inside.withColumn("tests", F.explode(polygon_rows)).drop("tests")
 
 
 def valid_schemes(setups: DataFrame, groups: DataFrame, config: ExperimentConfig) -> DataFrame:
@@ -92,7 +111,7 @@ def valid_schemes(setups: DataFrame, groups: DataFrame, config: ExperimentConfig
     if config.scheme_combinations is None:
         group = ["entity_id", "test_name", "test_id", "vendor_group_id"]
         names = groups.selectExpr(*group, "tg_name AS target_group").distinct()
-        allowed = setups.select(*group, F.inline("variations")).join(broadcast_if_small(names), group)
+        allowed = setups.select(*group, F.inline("variations")).join(names, group)
     else:
         listed = F.explode(F.lit(list(config.scheme_combinations)).cast("array<string>"))
         parts = [F.split_part("listed", F.lit(COMBINATION_SEPARATOR), F.lit(n)) for n in (1, 2, 3)]
@@ -127,7 +146,7 @@ def active_entities(entities: DataFrame, session_orders: DataFrame) -> DataFrame
 def with_target_group(rows: DataFrame, groups: DataFrame, vendor: str) -> DataFrame:
     """Add ``target_group`` for the vendor named in a column. A vendor in two groups gives two rows."""
     members = by_experiment(groups).selectExpr(*TEST, f"vendor_code AS {vendor}", "tg_name AS target_group")
-    return rows.join(broadcast_if_small(members), [*TEST, vendor], "left").withColumn(
+    return rows.join(members, [*TEST, vendor], "left").withColumn(
         "target_group", F.coalesce("target_group", F.lit(NON_TARGET))
     )
 
@@ -135,7 +154,8 @@ def with_target_group(rows: DataFrame, groups: DataFrame, vendor: str) -> DataFr
 def with_scheme_check(rows: DataFrame, schemes: DataFrame) -> DataFrame:
     """Add ``scheme_ok``: false where a target-group vendor was served a scheme that its variant forbids."""
     untested = F.col("target_group").isin(NON_TARGET, NO_VENDOR)
-    return flag_matches(rows, schemes, _SCHEME, "scheme_ok").withColumn("scheme_ok", F.col("scheme_ok") | untested)
+    allowed = schemes.select(*_SCHEME, F.lit(True).alias("scheme_ok"))
+    return rows.join(allowed, _SCHEME, "left").withColumn("scheme_ok", F.isnotnull("scheme_ok") | untested)
 
 
 def drop_invalid_schemes(rows: DataFrame, schemes: DataFrame) -> DataFrame:

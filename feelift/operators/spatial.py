@@ -17,7 +17,7 @@ from feelift.functions.geometry import BANDS_PER_DEGREE, contains, latitude_band
 from feelift.operators.joins import broadcast_if_small
 
 
-def _zone_bands(zones: DataFrame, keep: Sequence[str]) -> DataFrame:
+def zone_bands(zones: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per ``zone_shape`` and band, with the ``piece`` of the shape that lies in the band."""
     bands = f"sequence({latitude_band('array_min(corners.lat)')}, {latitude_band('array_max(corners.lat)')})"
     shapes = (
@@ -66,23 +66,23 @@ def _in_piece(piece: str, lon: str, lat: str) -> str:
 
 
 def inside_zones(
-    points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str, how: str = "semi"
+    points: DataFrame, bands: DataFrame, keys: Sequence[str], lon: str, lat: str, how: str = "semi", also: str = "true"
 ) -> DataFrame:
-    """The rows whose point lies in the ``zone_shape`` of a zone with the same keys.
+    """The rows whose point lies in one of the ``zone_bands`` that has the same keys and meets ``also``.
 
-    A ``semi`` join keeps such a row once; an ``inner`` join once per shape that contains it.
+    A ``semi`` join keeps such a row once. An ``inner`` join keeps it once per shape that contains it, and
+    adds that zone's other columns.
     """
     renamed = {key: f"{key}_of_zone" for key in keys}
-    bands = _zone_bands(zones, keys).withColumnsRenamed(renamed)
     equal = renamed | {latitude_band(lat): "band"}
-    match = " AND ".join([*(f"{own} = {other}" for own, other in equal.items()), _in_piece("piece", lon, lat)])
-    return points.join(broadcast_if_small(bands), F.expr(match), how).drop(*bands.columns)
+    match = " AND ".join([*(f"{own} = {other}" for own, other in equal.items()), also, _in_piece("piece", lon, lat)])
+    return points.join(bands.withColumnsRenamed(renamed), F.expr(match), how).drop(*equal.values(), "piece")
 
 
 def with_containing_zones(points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str) -> DataFrame:
     """Add ``containing_zones``: the distinct ids of the zones with the same keys that hold the point."""
     candidates = (
-        _zone_bands(zones.withColumn("id", F.col("zone_id")).where("id IS NOT NULL"), [*keys, "id"])
+        zone_bands(zones.withColumn("id", F.col("zone_id")).where("id IS NOT NULL"), [*keys, "id"])
         .groupBy(*keys, "band")
         .agg(F.expr("collect_list(struct(id, piece)) AS candidates"))
     )

@@ -15,11 +15,16 @@ from feelift.inference import devices
 from feelift.operators import conversion, orders, pricing, sessions, setup
 from feelift.operators.aggregates import distinct_rows
 from feelift.operators.grain import Grain, daily_part, overall_part
+from feelift.operators.joins import KeyFilter
+from feelift.plans.lookups import Lookups
 from feelift.sources.raw import RawSources, Sources
-from feelift.sources.schemas import DATE_COLUMNS, SAME_DAY_SOURCES
+from feelift.sources.schemas import DATE_COLUMNS, GROWING_SOURCES, SAME_DAY_SOURCES
 from feelift.sources.scratch import materialize
-from feelift.sources.store import TableStore
-from feelift.terms import DAY, PRICING_SESSION
+from feelift.sources.validation import check_schemas
+from feelift.terms import PRICING_SESSION
+
+_SETUP_TABLES = {"setups", "target_groups", "experiment_zones", "zone_polygons", "valid_schemes"}
+_SETUP_LOOKUPS = ("groups", "zones", "schemes")
 
 
 class ExperimentTables:
@@ -36,7 +41,15 @@ class ExperimentTables:
         self.sources = sources
         self.config = config
         self._known = known
-        self._written = dict(known)
+        self._files = sources if isinstance(sources, RawSources) else None
+        self.lookups = Lookups(
+            groups=lambda: self.target_groups.select("entity_id", "test_id", "vendor_code", "tg_name"),
+            zones=lambda: self.experiment_zones.drop("test_name"),
+            schemes=lambda: self.valid_schemes.drop("combination"),
+            bands=lambda: setup.bands_of_tested_zones(self.zone_polygons),
+            regions=lambda: orders.entity_regions(sources["entities"]),
+            vendors=lambda: pricing.analysed_vendors(sources["vendor_directory"], config),
+        )
         vars(self).update(known)
 
     @classmethod
@@ -50,24 +63,33 @@ class ExperimentTables:
 
     def using(self, **known: DataFrame) -> ExperimentTables:
         """The same analysis with some of its tables given."""
-        return ExperimentTables(self.sources, self.config, **(self._known | known))
+        return self._variation(self.sources, known, same_setup=_SETUP_TABLES.isdisjoint(known))
 
     def with_sources(self, **replaced: DataFrame) -> ExperimentTables:
         """The same analysis over other rows of some sources, such as one batch of a stream."""
-        return ExperimentTables(ChainMap(replaced, self.sources), self.config, **self._known)
+        return self._variation(ChainMap(replaced, self.sources), {}, same_setup=set(replaced) <= set(GROWING_SOURCES))
+
+    def _variation(self, sources: Sources, known: dict[str, DataFrame], same_setup: bool) -> ExperimentTables:
+        varied = ExperimentTables(sources, self.config, **(self._known | known))
+        varied._files = self._files
+        if same_setup:
+            varied.lookups = self.lookups
+        return varied
 
     def on_days(self, days: Collection[date], sources: Sequence[str] = SAME_DAY_SOURCES) -> ExperimentTables:
         """The same analysis with some sources cut down to the given days."""
         cut = {name: self.sources[name].where(F.col(DATE_COLUMNS[name]).isin(sorted(days))) for name in sources}
         return self.with_sources(**cut)
 
-    def written_out(self, name: str) -> DataFrame:
-        """A table written once to the shared folder, by day if it has one, for a reader that keeps coming back."""
-        if name not in self._written:
-            rows, scratch = getattr(self, name), TableStore(self.spark)
-            scratch.write(name, rows, partition_by=DAY if DAY in rows.columns else None)
-            self._written[name] = scratch.read(name)
-        return self._written[name]
+    @property
+    def data_dir(self) -> str | None:
+        """Where the sources come from, unless they were given as DataFrames."""
+        return self._files and self._files.data_dir
+
+    def check_sources(self, *names: str) -> None:
+        """Fail if one of the named sources, or of all, is stored with other columns than declared."""
+        if self._files:
+            check_schemas(self._files, names or None)
 
     @cached_property
     def setups(self) -> DataFrame:
@@ -94,25 +116,38 @@ class ExperimentTables:
         legs = orders.cost_legs(self.sources["delivery_timings"], self.config)
         return orders.delivery_costs(legs, orders.code_links(self.sources["logistics_orders"], self.config))
 
+    @cached_property
+    def tagged_orders(self) -> DataFrame:
+        self.lookups.prepare(self.spark, *_SETUP_LOOKUPS, "bands", "regions")
+        zones, regions = self.lookups["zones"], self.lookups["regions"]
+        return orders.tagged_orders(self.sources["session_orders"], zones, regions, self.config)
+
+    @cached_property
+    def _tagged_codes(self) -> KeyFilter:
+        return KeyFilter(self.tagged_orders, orders.ORDER_CODE)
+
     @cached_property
     def orders_in_test_zones(self) -> DataFrame:
-        return orders.orders_in_test_zones(self.sources, self.zone_polygons, self.config)
+        return orders.orders_in_test_zones(
+            self.tagged_orders, self._tagged_codes, self.sources["warehouse_orders"], self.lookups["bands"]
+        )
 
     @cached_property
     def order_fact(self) -> DataFrame:
-        return orders.order_fact(
-            self.orders_in_test_zones, self.sources, self.delivery_costs, self.target_groups, self.config
-        )
+        shop = self._tagged_codes.thin_out(self.config.restrict(orders.shop_records(self.sources["order_details"])))
+        shop = orders.with_subscriptions(shop, self.sources["order_subscriptions"])
+        return orders.order_fact(self.orders_in_test_zones, shop, self.delivery_costs, self.lookups["groups"])
 
     @cached_property
     def clean_orders(self) -> DataFrame:
-        return setup.drop_invalid_schemes(self.order_fact, self.valid_schemes)
+        return setup.drop_invalid_schemes(self.order_fact, self.lookups["schemes"])
 
     @cached_property
     def quotes(self) -> DataFrame:
         """The flat pricing log with its repeats, which most readers need not pay to remove."""
+        self.lookups.prepare(self.spark, "bands", "vendors")
         return pricing.pricing_log_rows(
-            self.sources["pricing_logs"], self.zone_polygons, self.sources["vendor_directory"], self.config
+            self.sources["pricing_logs"], self.lookups["bands"], self.lookups["vendors"], self.config
         )
 
     @cached_property
@@ -128,11 +163,11 @@ class ExperimentTables:
         """The part of ``last_price_seen`` that cleaning the sessions depends on."""
         if "last_price_seen" in self._known:
             return self.last_price_seen
-        return pricing.last_price_seen(pricing.target_vendor_quotes(self.quotes, self.target_groups))
+        return pricing.last_price_seen(pricing.target_vendor_quotes(self.quotes, self.lookups["groups"]))
 
     @cached_property
     def test_sessions(self) -> DataFrame:
-        return sessions.sessions_in_test_zones(self.sources["app_sessions"], self.experiment_zones, self.config)
+        return sessions.sessions_in_test_zones(self.sources["app_sessions"], self.lookups["zones"], self.config)
 
     @cached_property
     def exposed_sessions(self) -> DataFrame:
@@ -144,7 +179,8 @@ class ExperimentTables:
         """``session_events`` with its repeats. Removing them needs every column; keeping them does not."""
         if "session_events" in self._known:
             return self.session_events
-        return sessions.session_events(self.test_sessions, self.target_groups, self.config)
+        self.lookups.prepare(self.spark, "zones", "groups")
+        return sessions.session_events(self.test_sessions, self.lookups["groups"], self.config)
 
     @cached_property
     def session_events(self) -> DataFrame:
@@ -152,11 +188,12 @@ class ExperimentTables:
 
     @cached_property
     def sessions_with_price(self) -> DataFrame:
+        self._prepare_session_lookups()
         return sessions.sessions_with_price(self.session_events, self.last_price_seen)
 
     @cached_property
     def clean_sessions(self) -> DataFrame:
-        return setup.drop_invalid_schemes(self.sessions_with_price, self.valid_schemes)
+        return setup.drop_invalid_schemes(self.sessions_with_price, self.lookups["schemes"])
 
     @cached_property
     def clean_events(self) -> DataFrame:
@@ -167,7 +204,12 @@ class ExperimentTables:
         """Cleaned events after ``shrink``, which goes before the join with prices unless that is stored."""
         if self._known.keys() & {"sessions_with_price", "clean_sessions"}:
             return shrink(self.clean_sessions)
-        return sessions.correctly_priced(shrink(self.events), self.target_vendor_prices, self.valid_schemes)
+        self._prepare_session_lookups()
+        return sessions.correctly_priced(shrink(self.events), self.target_vendor_prices, self.lookups["schemes"])
+
+    def _prepare_session_lookups(self) -> None:
+        prices_given = self._known.keys() & {"quotes", "last_price_seen", "target_vendor_prices"}
+        self.lookups.prepare(self.spark, *_SETUP_LOOKUPS, *(() if prices_given else ("bands", "vendors")))
 
     @cached_property
     def session_event_strings(self) -> DataFrame:

@@ -57,5 +57,5 @@ def cvr_by_location(spark: SparkSession, data_dir: str, config: ExperimentConfig
     Where zones overlap, a session is tagged with both, which lets outside traffic leak into a test.
     """
     tables = ExperimentTables.read(spark, data_dir, config)
-    located = sessions.located_in_tagged_zone(tables.test_sessions, tables.zone_polygons)
+    located = sessions.located_in_tagged_zone(tables.test_sessions, tables.lookups["bands"])
     return conversion.conversion_table(tables.using(test_sessions=located).funnel_counts(Grain.OVERALL))

@@ -76,7 +76,7 @@ def order_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_profit(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Revenue and gross profit of every order, in local currency and in euros."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    return orders.order_profit(tables.sources, tables.delivery_costs)
+    return config.restrict(orders.order_profit(tables.sources, tables.delivery_costs), day=None)
 
 
 def order_fact(

@@ -42,6 +42,11 @@ class RawSources(Mapping[str, DataFrame]):
             return self.as_stored(name).to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    @property
+    def used(self) -> list[str]:
+        """The tables that have been asked for so far."""
+        return list(self._frames)
+
     def present(self) -> dict[str, DataFrame]:
         """Only the tables that the folder holds, for a delivery of new rows to some of the sources."""
         entries = FileSystem(self.spark, self.data_dir).names(self.data_dir)

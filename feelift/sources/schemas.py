@@ -97,5 +97,8 @@ DATE_COLUMNS = {
     "delivery_timings": "created_date",
 }
 
+GROWING_SOURCES = (*DATE_COLUMNS, "warehouse_orders")
+DELIVERY_SOURCES = ("delivery_timings", "logistics_orders")
+
 # A row of these sources counts on its own date only, whereas costs and prices reach across days.
 SAME_DAY_SOURCES = ("session_orders", "app_sessions", "order_details", "order_subscriptions")

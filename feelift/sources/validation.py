@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -31,18 +31,29 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
 
 
-def check_schemas(sources: RawSources) -> None:
+def check_schemas(sources: RawSources, names: Iterable[str] | None = None) -> None:
     """Fail with every column, nested or not, that differs from its declaration. Extra columns are fine.
 
     A reader with a declared schema fills a missing column with nulls, so without this check a
-    renamed field would silently empty the results.
+    renamed field would silently empty the results. Without ``names``, all sources are checked.
     """
+    names = list(sources if names is None else names)
+    stored = in_parallel(sources.spark, *(partial(sources.as_stored, name) for name in names))
+    _require_declared(dict(zip(names, stored)))
 
-    def problems(name: str) -> list[str]:
-        return list(_differences(name, StructType.fromDDL(SCHEMAS[name]), sources.as_stored(name).schema))
 
-    by_table = in_parallel(sources.spark, *(partial(problems, name) for name in sources))
-    found = [problem for table in by_table for problem in table]
+def check_landed_files(spark: SparkSession, name: str, landing_dir: str) -> None:
+    """The same check for the folder that a source is streamed from, if any file has arrived in it."""
+    if spark.read.schema(SCHEMAS[name]).parquet(landing_dir, recursiveFileLookup=True).inputFiles():
+        _require_declared({name: spark.read.parquet(landing_dir, recursiveFileLookup=True)})
+
+
+def _require_declared(stored: Sources) -> None:
+    found = [
+        problem
+        for name, rows in stored.items()
+        for problem in _differences(name, StructType.fromDDL(SCHEMAS[name]), rows.schema)
+    ]
     if found:
         raise SchemaMismatch("; ".join(found))
 
@@ -65,16 +76,22 @@ def profile_sources(sources: Sources, config: ExperimentConfig) -> DataFrame:
     return reduce(DataFrame.unionByName, (_profile(name, sources[name], config) for name in SOURCE_KEYS))
 
 
+def _row_digest(rows: DataFrame) -> Column:
+    """The SHA-256 of a row's JSON, which keeps nulls, empty lists and microseconds. Only this is shuffled."""
+    lossless = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), lossless), 256))
+
+
 def _profile(name: str, rows: DataFrame, config: ExperimentConfig) -> DataFrame:
     """Reduce to distinct rows, then to distinct keys, then to one row, all from a single scan."""
     key = SOURCE_KEYS[name]
     whole_key = " AND ".join(f"{field} IS NOT NULL" for field in key)
     key_parts = {f"key_{position}": F.col(field) for position, field in enumerate(key)}
     distinct_rows = (
-        rows.groupBy(*rows.columns)
+        rows.withColumns({"digest": _row_digest(rows), **key_parts})
+        .selectExpr(*key_parts, f"{whole_key} AS has_key", f"date({DATE_COLUMNS.get(name, 'NULL')}) AS day", "digest")
+        .groupBy("digest", *key_parts, "has_key", "day")
         .count()
-        .withColumns(key_parts)
-        .selectExpr(*key_parts, f"{whole_key} AS has_key", f"date({DATE_COLUMNS.get(name, 'NULL')}) AS day", "count")
     )
     keys = distinct_rows.groupBy(*key_parts, "has_key").agg(
         F.sum("count").alias("all_rows"),

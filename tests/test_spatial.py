@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from feelift.operators.spatial import inside_zones, with_containing_zones
+from feelift.operators.spatial import inside_zones, with_containing_zones, zone_bands
 from feelift.sources.schemas import POLYGON
 from tests.marketplace import box, by, ring
 
@@ -52,7 +52,9 @@ def test_borders_corners_and_holes_are_outside(spark):
 
 
 def test_an_inner_join_counts_every_containing_shape_and_a_semi_join_one(spark):
-    arguments = frames(spark, [[box(0, 0, 1, 1)], [box(0, 0, 2, 2)]], [(0.5, 0.5), (1.5, 1.5), (0.5, math.nan)])
+    shapes = [[box(0, 0, 1, 1)], [box(0, 0, 2, 2)]]
+    points, zones, keys, *place = frames(spark, shapes, [(0.5, 0.5), (1.5, 1.5), (0.5, math.nan)])
+    arguments = points, zone_bands(zones, keys), keys, *place
     assert sorted(row.lon for row in inside_zones(*arguments, "inner").collect()) == [0.5, 0.5, 1.5]
     assert sorted(row.lon for row in inside_zones(*arguments).collect()) == [0.5, 1.5]
 
