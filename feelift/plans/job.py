@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
 from feelift.sources.store import TableStore
 from feelift.sources.validation import check_schemas
+from feelift.terms import DAY
 
 _SETUP_TABLES = ("target_groups", "experiment_zones", "zone_polygons")
 _CONVERSION_TABLES = ("cvr3_overall", "cvr3_per_day", "cvr2_overall", "cvr2_per_day", "cvr_overall", "cvr_per_day")
@@ -31,6 +32,15 @@ TABLES = (
     "enriched_sessions",
     *_CONVERSION_TABLES,
 )
+# The tables with a row for every order, price or event, which readers can cut down to some days.
+STORED_BY_DAY = (
+    "order_fact",
+    "clean_orders",
+    "last_price_seen",
+    "session_events",
+    "sessions_with_price",
+    "enriched_sessions",
+)
 REPORT_INPUTS = ("clean_orders", "cvr_overall", "cvr_per_day")
 REPORT = "full_report"
 
@@ -55,8 +65,9 @@ class AnalysisJob:
         self.tables = ExperimentTables(self.sources, config)
         self.store = TableStore(spark, output_dir)
         self._labels = {"sources": self.sources.data_dir, "parameters": config.to_json()}
+        self._checked: set[str] = set()
 
-    def run(self, resume: bool = False, stop_after: str | None = None) -> Results | None:
+    def run(self, resume: bool = False, stop_after: str | None = None, view: str | None = None) -> Results | None:
         """From the raw sources to the published report, whose results it returns.
 
         With ``resume``, finished tables are kept. With ``stop_after``, the run ends at that table.
@@ -65,7 +76,7 @@ class AnalysisJob:
             self.extract(TABLES[: TABLES.index(stop_after) + 1], resume)
             return None
         self.extract(TABLES, resume)
-        return self.publish_report()
+        return self.publish_report(view)
 
     def extract(self, names: Collection[str] = TABLES, resume: bool = False) -> ExperimentTables:
         """Store the named tables and return the analysis as it reads from them.
@@ -75,20 +86,23 @@ class AnalysisJob:
         unknown = set(names) - set(TABLES)
         if unknown:
             raise ValueError(f"not tables of the extraction: {sorted(unknown)}")
-        if not resume:
-            # Should this run stop midway, resuming it must not take an earlier run's tables for its own.
-            for name in names:
+        if not (resume and all(map(self.is_current, names))):
+            self._check(self.sources)
+            # Should a fresh run stop midway, resuming it must not take an earlier run's tables for its own.
+            for name in () if resume else names:
                 self.store.drop_labels(name)
-        if not all(map(self.is_current, names)):
-            check_schemas(self.sources)
             self._store_all(names)
         return self.tables.using(**{name: self.store.read(name) for name in names})
 
-    def publish_report(self) -> Results:
-        """Replace the wide report, from stored order and conversion tables that are made if absent."""
+    def publish_report(self, view: str | None = None) -> Results:
+        """Replace the wide report, from stored order and conversion tables that are made if absent.
+
+        Other tools find it in ``<output_dir>/published/full_report``, and in the catalog if a ``view`` is named.
+        """
         outcome = results(self.extract(REPORT_INPUTS, resume=True))
         wide = report.wide_report(outcome.measures, outcome.pvalues, self.config)
         self.save(REPORT, report.published_rows(wide))
+        self.store.export(REPORT, view)
         return outcome
 
     def enrich_sessions_in_place(self) -> DataFrame:
@@ -97,20 +111,26 @@ class AnalysisJob:
         If the second write fails, the cleaned rows remain the table's content. They carry no labels,
         so a resumed run does not mistake them for the finished table.
         """
-        name = "enriched_sessions"
-        self.store.write(name, self.tables.clean_sessions)
-        cleaned = self.store.read(name)
-        return self.save(name, self.tables.using(clean_sessions=cleaned).enriched_sessions)
+        name, cleaned = "enriched_sessions", self.tables.clean_sessions
+        self._check(self.sources.used)
+        self.store.write(name, cleaned)
+        return self.save(name, self.tables.using(clean_sessions=self.store.read(name)).enriched_sessions)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace one table and return it as stored."""
-        self.store.write(name, rows, labels=self._labels)
+        """Create or replace one table and return it as stored, unless a source has other columns than declared."""
+        self._check(self.sources.used)
+        self.store.write(name, rows, DAY if name in STORED_BY_DAY else None, self._labels)
         return self.store.read(name)
 
     def is_current(self, name: str) -> bool:
         """Whether a table is complete and was made from this job's sources and parameters."""
         return self.store.labels(name) == self._labels
 
+    def _check(self, sources: Iterable[str]) -> None:
+        unchecked = [name for name in sources if name not in self._checked]
+        check_schemas(self.sources, unchecked)
+        self._checked.update(unchecked)
+
     def _store_all(self, names: Collection[str]) -> None:
         """Write the tables in steps that build on each other, running independent chains side by side."""
 
@@ -133,6 +153,6 @@ class AnalysisJob:
     def _store_step(self, tables: ExperimentTables, names: Sequence[str]) -> ExperimentTables:
         """Write those of the tables that are not current, and carry on from the stored copies."""
         missing = {name: getattr(tables, name) for name in names if not self.is_current(name)}
-        writes = (partial(self.store.write, name, rows, labels=self._labels) for name, rows in missing.items())
-        in_parallel(self.spark, *writes)
-        return tables.using(**{name: self.store.read(name) for name in names})
+        written = in_parallel(self.spark, *(partial(self.save, name, rows) for name, rows in missing.items()))
+        kept = {name: self.store.read(name) for name in names if name not in missing}
+        return tables.using(**kept, **dict(zip(missing, written)))

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets a long-running stream give back the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Listing a few months of daily folders is quicker than a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A report compiles several hundred classes, many of them more than once with the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -53,3 +53,6 @@ class FileSystem:
         self._hadoop.mkdirs(destination.getParent())
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        self._hadoop.delete(self._path(folder), True)

@@ -5,9 +5,10 @@ write goes to a new folder and takes effect only when a small JSON manifest name
 
     <root>/<table>/data/<write id>/[part=<value>/]*.parquet
     <root>/<table>/versions/<number>.json
+    <root>/published/<table>/*.parquet
 
-A failed write is therefore never seen, and a table can be rebuilt from its own rows. Nothing is
-deleted: ``unused_folders`` tells a retention job what it may remove.
+A failed write is therefore never seen, and a table can be rebuilt from its own rows. A store removes
+only replaced folders that it wrote itself; ``unused_folders`` tells a retention job about the others.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -26,7 +27,7 @@ from feelift.sources.files import FileSystem
 from feelift.sources.scratch import new_folder
 
 Labels = Mapping[str, Any]
-Partition = str | Column  # gives each row a date or an integer, never null
+Partition = str | Column  # gives each row a date or an integer; null is a partition of its own
 
 MAX_APPENDS_PER_PARTITION = 32
 
@@ -54,6 +55,7 @@ class TableStore:
         self.spark = spark
         self.root = new_folder(spark, "tables") if root is None else str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._own_writes: set[tuple[str, str]] = set()  # table and write id
 
     def exists(self, name: str) -> bool:
         return self._manifest(name).version > 0
@@ -85,13 +87,23 @@ class TableStore:
         """Create the table or replace all of its rows."""
         self._commit(name, self._manifest(name), {}, rows, partition_by, labels)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Partition, labels: Labels | None = None) -> None:
-        """Add rows, creating the table if needed. Partitions that many appends have splintered are rewritten."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Partition,
+        labels: Labels | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows, creating the table if needed.
+
+        A partition that many appends have splintered is rewritten, with what ``fold`` leaves of its rows.
+        """
         before = self._manifest(name)
         after = self._commit(name, before, before.folders, rows, partition_by, labels)
-        touched = after.last_written
-        if any(len(after.folders[key]) > MAX_APPENDS_PER_PARTITION for key in touched):
-            self.replace_partitions(name, self.read(name, touched), partition_by, touched, labels)
+        kept = {key: folders for key, folders in after.folders.items() if len(folders) <= MAX_APPENDS_PER_PARTITION}
+        if splintered := after.folders.keys() - kept.keys():
+            self._commit(name, after, kept, fold(self.read(name, splintered)), partition_by, labels, after.last_written)
 
     def replace_partitions(
         self,
@@ -113,12 +125,40 @@ class TableStore:
         if manifest.labels:
             self._publish(name, replace(manifest, version=manifest.version + 1, labels={}))
 
+    def export(self, name: str, view: str | None = None) -> str:
+        """Offer a small table's present rows to other tools, as plain Parquet in a folder whose name is fixed.
+
+        The folder is swapped by two renames, and its earlier rows are kept under ``<table>/exported``. With
+        ``view``, the catalog also gets a view of that name on the folder.
+        """
+        target, history = f"{self.root}/published/{name}", f"{self.root}/{name}/exported"
+        draft = f"{history}/{uuid.uuid4().hex}"
+        self.read(name).write.parquet(draft)
+        if self._files.exists(target):
+            self._files.move(target, f"{history}/{uuid.uuid4().hex}")
+        self._files.move(draft, target)
+        if view:
+            location = f"{self._files.root}/published/{name}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+        return target
+
     def unused_folders(self, name: str) -> list[str]:
         """Folders of replaced or failed writes. Ask while no job is writing or reading the table."""
-        folders = self._manifest(name).folders
-        live = {folder.split("/")[1] for partition in folders.values() for folder in partition}
-        data = f"{self.root}/{name}/data"
-        return [f"{data}/{write_id}" for write_id in self._files.names(data) if write_id not in live]
+        write_ids = set(self._files.names(f"{self.root}/{name}/data")) - self._live_writes(name)
+        return [self._folder_of(name, write_id) for write_id in sorted(write_ids)]
+
+    def remove_replaced(self, name: str) -> None:
+        """Remove those unused folders that this very object wrote. Snapshots that read them become invalid."""
+        own = {write_id for table, write_id in self._own_writes.copy() if table == name}
+        for write_id in own - self._live_writes(name):
+            self._files.remove(self._folder_of(name, write_id))
+            self._own_writes.remove((name, write_id))
+
+    def _folder_of(self, name: str, write_id: str) -> str:
+        return f"{self.root}/{name}/data/{write_id}"
+
+    def _live_writes(self, name: str) -> set[str]:
+        return {folder.split("/")[1] for partition in self._manifest(name).folders.values() for folder in partition}
 
     def _manifest(self, name: str) -> _Manifest:
         """The latest manifest. Versions have no gaps, so it is found without listing a long history."""
@@ -142,15 +182,16 @@ class TableStore:
         rows: DataFrame,
         partition_by: Partition | None,
         labels: Labels | None,
+        last_written: list[str] | None = None,
     ) -> _Manifest:
         if kept and _column_types(StructType.fromJson(previous.schema)) != _column_types(rows.schema):
             raise ValueError(f"the new rows of {name} do not have the columns of the stored ones")
-        written = self._write_files(f"{self.root}/{name}", rows, partition_by)
+        written = self._write_files(name, rows, partition_by)
         manifest = _Manifest(
             version=previous.version + 1,
             schema=rows.schema.jsonValue(),
             folders=kept | {key: [*kept.get(key, []), folder] for key, folder in written.items()},
-            last_written=list(written),
+            last_written=last_written or list(written),
             labels=dict(labels or {}),
         )
         self._publish(name, manifest)
@@ -160,9 +201,10 @@ class TableStore:
         versions = f"{self.root}/{name}/versions"
         self._files.publish_text(versions, f"{manifest.version}.json", json.dumps(asdict(manifest)))
 
-    def _write_files(self, table_dir: str, rows: DataFrame, partition_by: Partition | None) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{table_dir}/{folder}"
+    def _write_files(self, name: str, rows: DataFrame, partition_by: Partition | None) -> dict[str, str]:
+        write_id = uuid.uuid4().hex
+        self._own_writes.add((name, write_id))
+        folder, path = f"data/{write_id}", self._folder_of(name, write_id)
         if partition_by is None:
             rows.write.parquet(path)
             return {_UNPARTITIONED: folder}
@@ -170,7 +212,7 @@ class TableStore:
         # Rebalancing gives each partition few files and still splits an oversized one over many tasks.
         part = rows[partition_by] if isinstance(partition_by, str) else partition_by
         rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in self._files.names(path)}
+        return {entry.removeprefix(f"{_PART}="): f"{folder}/{entry}" for entry in self._files.names(path)}
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feelift import ExperimentConfig
 from feelift.operators import orders, pricing, sessions
-from feelift.plans.job import REPORT, TABLES, AnalysisJob
+from feelift.plans.job import REPORT, STORED_BY_DAY, TABLES, AnalysisJob
 from feelift.terms import PURCHASE, SHOP_PAGE
 from tests.marketplace import at, by, day
 from tests.sql_check import SqlResults, assert_same_rows
@@ -43,6 +43,7 @@ def test_a_run_that_fails_midway_resumes_without_rebuilding_finished_tables(new_
     outcome = job.run(resume=True)
     assert all(map(job.is_current, (*TABLES, REPORT)))
     assert {name: store.read(name).inputFiles() for name in finished} == finished
+    assert all(store.partitions(name) == [str(day(0)), str(day(1))] for name in STORED_BY_DAY)
 
     expected = SqlResults(job.sources.data_dir)
     assert_same_rows(outcome.pvalues.toArrow(), expected.table("all_pvalues"))
@@ -52,11 +53,12 @@ def test_a_run_that_fails_midway_resumes_without_rebuilding_finished_tables(new_
         assert len(store.read(name).columns) == (85 if "order" in name else wanted.num_columns)
 
 
-def test_other_parameters_rebuild_the_tables_and_replace_the_report(new_job, store):
-    new_job().publish_report()
-    assert by(store.read(REPORT), "variable", "ts_control")["tot_orders_adj"] == 2
-    new_job(end_date=day(0)).publish_report()
-    assert by(store.read(REPORT), "variable", "ts_control")["tot_orders_adj"] == 1
+def test_other_parameters_rebuild_the_tables_and_replace_the_report_under_its_fixed_names(spark, new_job, store):
+    for config, orders_expected in [({}, 2), ({"end_date": day(0)}, 1)]:
+        new_job(**config).publish_report(view="latest_report")
+        published = spark.read.parquet(f"{store.root}/published/{REPORT}")
+        for report in (store.read(REPORT), published, spark.table("latest_report")):
+            assert by(report, "variable", "ts_control")["tot_orders_adj"] == orders_expected
 
 
 def test_extracting_again_leaves_no_row_of_the_earlier_run(new_job, market, store):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -70,6 +71,25 @@ def test_many_appends_lose_nothing_and_leave_few_files(store, rows, monkeypatch)
     assert len(store.read("t").inputFiles()) <= 3
 
 
+def test_only_splintered_partitions_are_folded(store, rows, monkeypatch):
+    monkeypatch.setattr("feelift.sources.store.MAX_APPENDS_PER_PARTITION", 1)
+    for batch in (rows((0, 1)), rows((0, 1), (1, 2), (1, 2))):
+        store.append("t", batch, "created_date", fold=lambda stored: stored.distinct())
+    assert values(store.read("t")) == [1, 2, 2] and store.last_written("t") == [str(day(0)), str(day(1))]
+
+
+def test_a_store_removes_only_replaced_folders_that_it_wrote_itself(spark, store, rows):
+    TableStore(spark, store.root).write("t", rows((0, 0)))
+    Path(store.root, "t", "data", "notes").write_text("not written by any store")
+    foreign = sorted(map(str, Path(store.root, "t", "data").iterdir()))
+    store.write("t", rows((0, 1)))
+    store.write("t", rows((0, 2), (1, 3)), "created_date")
+    store.replace_partitions("t", rows((0, 4)), "created_date", [day(0)])
+    assert len(store.unused_folders("t")) == 3
+    store.remove_replaced("t")
+    assert store.unused_folders("t") == foreign and values(store.read("t")) == [3, 4]
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
     files.publish_text(str(tmp_path), "1.json", "first")
