@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.incremental.upsert import parameter_labels, upsert
+from feelift.incremental.journal import Journal, parameter_labels
+from feelift.operators.joins import among
 from feelift.operators.orders import ORDER, code_links, cost_legs, delivery_costs
 from feelift.sources.store import TableStore
 
-COSTS = "delivery_costs"
 LEDGER = "delivery_cost_ledger"
 
 
+def _latest_revisions(costs: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*costs.columns), "last_load")
+    return costs.groupBy(*ORDER, "platform_order_code").agg(latest.alias("latest")).select("latest.*")
+
+
+COSTS = Journal("delivery_costs", _latest_revisions, lambda: "last_load")
+
+
 def merge_cost_load(
     store: TableStore,
     load: int,
@@ -24,10 +32,11 @@ def merge_cost_load(
     """Merge one numbered load into the stored costs. Returns False for a load that is already in them.
 
     A ledger keeps every load's sums per order, so a leg or logistics row waits there until its
-    partner arrives. Only the orders in this load are costed again. Both tables record the loads they
-    hold, so a merge that failed between them can simply be repeated.
+    partner arrives. Only the orders in this load are costed again, and only the costs that it changes
+    are written. Both tables record the loads they hold, so a merge that failed between them can simply
+    be repeated.
     """
-    applied = store.labels(COSTS).get("loads", [])
+    applied = store.labels(COSTS.name).get("loads", [])
     if load in applied:
         return False
     entered = store.labels(LEDGER).get("loads", [])
@@ -42,11 +51,17 @@ def merge_cost_load(
             code_links(logistics_orders, config), allowMissingColumns=True
         )
         store.append(LEDGER, entries.withColumn("load", F.lit(load)), "load", labels)
-    history = store.read(LEDGER).join(store.read(LEDGER, [load]).select(*ORDER), ORDER, "semi")
-    upsert(store, COSTS, _costs(history), ORDER, "first_load", labels)
+    history = _entries_of(store.read(LEDGER), store.read(LEDGER, [load]).select(*ORDER))
+    COSTS.upsert(store, _costs(history).where(F.col("last_load") == load), labels)
     return True
 
 
+def _entries_of(ledger: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order ids rise with time, so their range lets the scan skip the files of most earlier loads."""
+    lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    return among(ledger.where(F.col("order_id").between(F.lit(lowest), F.lit(highest))), orders)
+
+
 def _costs(ledger: DataFrame) -> DataFrame:
     legs = (
         ledger.where("links IS NULL")

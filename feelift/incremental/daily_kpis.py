@@ -7,16 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.incremental.upsert import partition_values
+from feelift.incremental.journal import partition_values
 from feelift.operators.grain import Grain
+from feelift.operators.joins import KeyFilter, among
 from feelift.operators.orders import ORDER, ORDER_CODE, finance_records
 from feelift.operators.pricing import PRICE_KEY, last_price_seen
 from feelift.plans.results import kpi_table
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import Sources
-from feelift.sources.schemas import DATE_COLUMNS, SAME_DAY_SOURCES
+from feelift.sources.schemas import DATE_COLUMNS, DELIVERY_SOURCES, GROWING_SOURCES, SAME_DAY_SOURCES
 from feelift.sources.scratch import materialize
-from feelift.sources.store import TableStore
+from feelift.sources.store import Labels, TableStore
 from feelift.terms import DAY, PRICING_SESSION
 
 DAILY_KPIS = "kpi_per_day"
@@ -24,21 +25,20 @@ PRICES = "target_vendor_prices"
 
 WATCHED_KPIS = ("tot_orders", "tot_orders_adj", "tot_del_costs_local", "tot_profit_local")
 
-_GROWING_SOURCES = (*DATE_COLUMNS, "warehouse_orders")
-
 
 def refresh_daily_kpis(store: TableStore, tables: ExperimentTables, arrivals: Sources | None = None) -> DataFrame:
     """Bring the stored daily KPIs up to date with ``tables`` and return them.
 
     ``arrivals`` holds, by source, the rows of ``tables`` that are new since the last refresh. Only
     the days that they affect are computed and replaced. Everything is rebuilt without it, on a first
-    run, after a change of parameters, or when a setup table is among the arrivals.
+    run, after a change of parameters or data folder, or when a setup table is among the arrivals.
 
     The last prices are stored too, so that a refresh reads none of the older pricing logs.
     """
-    labels = {"parameters": tables.config.to_json()}
+    tables.check_sources()
+    labels = {"sources": tables.data_dir, "parameters": tables.config.to_json()}
     comparable = store.labels(DAILY_KPIS) == store.labels(PRICES) == labels
-    if arrivals is not None and comparable and set(arrivals) <= set(_GROWING_SOURCES):
+    if arrivals is not None and comparable and set(arrivals) <= set(GROWING_SOURCES):
         _revise(store, tables, arrivals, labels)
     else:
         _rebuild(store, tables, labels)
@@ -54,9 +54,9 @@ def _rebuild(store: TableStore, tables: ExperimentTables, labels: Labels) -> Non
 
 
 def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labels: Labels) -> None:
-    new_rows = {name: arrivals.get(name, tables.sources[name].where("false")) for name in _GROWING_SOURCES}
+    new_rows = {name: arrivals.get(name, tables.sources[name].where("false")) for name in GROWING_SOURCES}
     new_prices = materialize(tables.with_sources(**new_rows).target_vendor_prices)
-    earlier_prices = store.read(PRICES).join(new_prices.select(*PRICE_KEY), PRICE_KEY, "semi")
+    earlier_prices = among(store.read(PRICES), new_prices.select(*PRICE_KEY))
     competing_prices = materialize(new_prices.unionByName(earlier_prices))
 
     days = _days_with_new_rows(tables, new_rows)
@@ -64,7 +64,7 @@ def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labe
     days += _repriced_days(tables.on_days(set(price_days) - set(days)), competing_prices)
     if days:
         prices = last_price_seen(store.read(PRICES, days).unionByName(competing_prices))
-        kpis = kpi_table(tables.on_days(days).using(target_vendor_prices=prices), Grain.PER_DAY)
+        kpis = kpi_table(_with_own_deliveries(tables.on_days(days)).using(target_vendor_prices=prices), Grain.PER_DAY)
         store.replace_partitions(DAILY_KPIS, kpis, DAY, days, labels)
     if price_days:
         # Committed last: until then, a repeat of this refresh finds the same days.
@@ -72,6 +72,12 @@ def _revise(store: TableStore, tables: ExperimentTables, arrivals: Sources, labe
         store.replace_partitions(PRICES, prices, DAY, price_days, labels)
 
 
+def _with_own_deliveries(tables: ExperimentTables) -> ExperimentTables:
+    """Cost only the orders that are in ``tables``, although their legs may be dated on any day."""
+    own = KeyFilter(tables.tagged_orders, ["order_id"])
+    return tables.with_sources(**{name: own.thin_out(tables.sources[name]) for name in DELIVERY_SOURCES})
+
+
 def _days_with_new_rows(tables: ExperimentTables, new_rows: Sources) -> list[date]:
     """Costs and finance records count on the day of their order, however late they come."""
     dated = (new_rows[name].selectExpr(f"{DATE_COLUMNS[name]} AS {DAY}") for name in SAME_DAY_SOURCES)
@@ -82,8 +88,8 @@ def _days_with_new_rows(tables: ExperimentTables, new_rows: Sources) -> list[dat
     return partition_values(
         DAY,
         *(rows.where(tables.config.in_window()) for rows in dated),
-        orders.join(legs.unionByName(links).distinct(), ORDER, "semi"),
-        orders.join(records.distinct(), ORDER_CODE, "semi"),
+        among(orders, legs.unionByName(links)),
+        among(orders, records),
     )
 
 
@@ -93,7 +99,7 @@ def _repriced_days(tables: ExperimentTables, prices: DataFrame) -> list[date]:
     A new quote takes the last price away from the day on which its session saw that vendor before.
     """
     events = tables.events.withColumnRenamed(PRICING_SESSION, "dps_session_id")
-    return partition_values(DAY, events.join(prices.select(*PRICE_KEY, DAY), [*PRICE_KEY, DAY], "semi"))
+    return partition_values(DAY, among(events, prices.select(*PRICE_KEY, DAY)))
 
 
 def kpi_changes(before: DataFrame, after: DataFrame) -> DataFrame:

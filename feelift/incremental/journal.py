@@ -1,0 +1,49 @@
+"""Stored tables that a batch changes at no more than the cost of its own rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from feelift.config import ExperimentConfig
+from feelift.sources.store import Labels, Partition, TableStore
+
+
+def parameter_labels(store: TableStore, name: str, config: ExperimentConfig | None) -> Labels:
+    """Labels that record a table's parameters. Adding to a table that was begun with others is refused."""
+    parameters = config and config.to_json()
+    if store.labels(name).get("parameters", parameters) != parameters:
+        raise ValueError(f"{name} was begun with other parameters; keep the new results in another folder")
+    return {"parameters": parameters}
+
+
+def partition_values(partition_by: Partition, *frames: DataFrame) -> list:
+    """The partitions that rows of any of the frames fall in: days, loads or buckets, so a short list."""
+    values = reduce(DataFrame.union, (frame.select(partition_by) for frame in frames)).distinct()
+    return sorted(row[0] for row in values.collect())
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A table that is upserted by appending, and merged when it is read.
+
+    ``fold`` reduces any entries to those that still count, and must give the same result if some of them
+    were folded before. A partition is folded in storage once many batches have added to it.
+    """
+
+    name: str
+    fold: Callable[[DataFrame], DataFrame]
+    partition_by: Callable[[], Partition]
+
+    def upsert(self, store: TableStore, rows: DataFrame, labels: Labels) -> None:
+        store.append(self.name, self.fold(rows), self.partition_by(), labels, self.fold)
+
+    def read(self, store: TableStore) -> DataFrame:
+        return self.fold(store.read(self.name))
+
+    def compact(self, store: TableStore) -> None:
+        """Store exactly the rows that ``read`` gives. No batch may be applied meanwhile."""
+        store.write(self.name, self.read(store), self.partition_by(), store.labels(self.name))

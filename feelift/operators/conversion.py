@@ -122,10 +122,7 @@ def conversion_table(counts: DataFrame) -> DataFrame:
     """The lower funnel of every scope, with the upper funnel's rates where a scope has them."""
     combined = _is_combined_scope()
     return counts.select(
-        *keys_of(counts),
-        *LOWER_COUNTS,
-        rate("transactions", "shop_menu_sessions").alias("cvr3"),
-        rate("checkout_transaction_sessions", "checkout_sessions").alias("mcvr4"),
+        *_lower_columns(counts),
         F.when(combined, F.col("shop_list_sessions")).alias("shop_list_sessions"),
         *(F.when(combined, value).alias(name) for name, value in _upper_rates().items()),
     )
@@ -133,7 +130,7 @@ def conversion_table(counts: DataFrame) -> DataFrame:
 
 def lower_funnel(counts: DataFrame) -> DataFrame:
     """From vendor page to purchase (cvr3) and from checkout to purchase (mcvr4)."""
-    return conversion_table(counts).drop("shop_list_sessions", "cvr", "cvr2")
+    return counts.select(*_lower_columns(counts))
 
 
 def upper_funnel(counts: DataFrame) -> DataFrame:
@@ -155,6 +152,15 @@ def upper_funnel(counts: DataFrame) -> DataFrame:
     )
 
 
+def _lower_columns(counts: DataFrame) -> list[str | Column]:
+    return [
+        *keys_of(counts),
+        *LOWER_COUNTS,
+        rate("transactions", "shop_menu_sessions").alias("cvr3"),
+        rate("checkout_transaction_sessions", "checkout_sessions").alias("mcvr4"),
+    ]
+
+
 def _is_combined_scope() -> Column:
     return F.col("target_group").isin(TREATED_SCOPE, WHOLE_TEST)
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.time import MINUTE, utc_day
-from feelift.sources.scratch import materialize
+from feelift.incremental.journal import Journal
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.sink import maintain
 
-DEVICE_ACTIVITY = "live_device_activity"
 LONGEST_PAUSE = 30 * MINUTE
 
 _DEVICE = ["entity_id", "user_id"]
@@ -20,8 +19,8 @@ _DEVICE = ["entity_id", "user_id"]
 def stream_device_activity(pricing_logs: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep one row per run of a device's calls without a pause of more than 30 minutes.
 
-    The table is partitioned by the day on which a spell ends. Spells that ended well
-    before a batch's earliest call cannot change, and are not read.
+    A batch writes only the spells of its own calls. Those that continue or connect earlier spells are
+    joined with them when the table is read or compacted.
     """
     calls = pricing_logs.where("customer.user_id IS NOT NULL").selectExpr(
         "entity_id",
@@ -33,16 +32,9 @@ def stream_device_activity(pricing_logs: DataFrame, store: TableStore, every: st
     )
 
     def apply(batch: DataFrame, labels: Labels) -> None:
-        pieces, days = _slots(batch), store.partitions(DEVICE_ACTIVITY)
-        if days:
-            pieces = materialize(pieces)
-            reach = F.timestamp_micros(F.unix_micros(F.min("first_call")) - LONGEST_PAUSE)
-            earliest = pieces.agg(utc_day(reach)).first()[0]
-            days = [day for day in days if earliest and day >= earliest.isoformat()]
-            pieces = pieces.unionByName(store.read(DEVICE_ACTIVITY, days))
-        store.replace_partitions(DEVICE_ACTIVITY, _merge(pieces), utc_day("last_call"), days, labels)
+        DEVICE_ACTIVITY.upsert(store, _slots(batch), labels)
 
-    return maintain(store, DEVICE_ACTIVITY, calls, apply, every)
+    return maintain(store, DEVICE_ACTIVITY.name, calls, apply, every)
 
 
 def _combine(pieces: DataFrame, group: str) -> DataFrame:
@@ -70,3 +62,6 @@ def _merge(pieces: DataFrame) -> DataFrame:
     after_pause = F.unix_micros("first_call") - F.unix_micros(active_until) > LONGEST_PAUSE
     numbered = pieces.withColumn("starts", after_pause).withColumn("spell", F.count_if("starts").over(in_order))
     return _combine(numbered, "spell")
+
+
+DEVICE_ACTIVITY = Journal("live_device_activity", _merge, lambda: utc_day("last_call"))

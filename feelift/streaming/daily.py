@@ -1,90 +1,124 @@
 """Live daily order totals and funnels.
 
-Distinct counts cannot be added up from batch to batch. Each batch is therefore reduced to one entry
-per order or visit in a ledger, and the days that it touched are counted again from there. Of the
-large static tables that have a date, a batch reads only its own days.
+Distinct counts cannot be added up from batch to batch. So a ledger remembers what each count already
+includes, and a batch adds only the members that are new to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.decimals import exact_sum
-from feelift.incremental.upsert import partition_values
+from feelift.incremental.journal import partition_values
 from feelift.operators import conversion
 from feelift.operators.grain import Grain
+from feelift.operators.joins import among
 from feelift.operators.kpis import AMOUNTS
-from feelift.operators.sessions import correctly_priced
+from feelift.operators.orders import ORDER, ORDER_CODE
+from feelift.operators.pricing import PRICE_KEY
+from feelift.operators.sessions import SESSION_DAY, correctly_priced
 from feelift.plans.tables import ExperimentTables
+from feelift.sources.schemas import DELIVERY_SOURCES
 from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, TableStore
-from feelift.streaming.sink import enter_in_ledger, maintain
-from feelift.terms import DAY, PRICING_SESSION
+from feelift.streaming.ledger import enter_in_ledger
+from feelift.streaming.sink import maintain
+from feelift.streaming.static import StaticCopy, stamp_of
+from feelift.terms import DAY, PRICING_SESSION, SESSION, TEST
 
 ORDER_TOTALS = "live_order_totals"
 FUNNEL = "live_funnel"
 
+_KEYS = Grain.PER_DAY.keys
 _TOTALS = {f"tot_{name}": AMOUNTS[name] for name in ("df_local", "gmv_local", "rev_local", "profit_local")}
+_SHOP_SOURCES = ("order_details", "order_subscriptions")
 
 
 def stream_order_totals(
     session_orders: DataFrame, static: ExperimentTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Enrich and clean streaming orders, and keep their totals per day, target group and variant."""
-    keys = Grain.PER_DAY.keys
-    live = static.using(delivery_costs=static.written_out("delivery_costs"))
+    static.check_sources("experiment_setups", "countries", "entities", *_SHOP_SOURCES)
+    costs = StaticCopy(
+        store, f"{ORDER_TOTALS}_costs", ORDER, stamp_of(static, *DELIVERY_SOURCES), lambda: static.delivery_costs
+    )
+    finance = StaticCopy(
+        store,
+        f"{ORDER_TOTALS}_finance",
+        ["order_id", "global_entity_id"],
+        stamp_of(static, "warehouse_orders"),
+        lambda: static.config.restrict(static.sources["warehouse_orders"], "global_entity_id", day=None),
+    )
+
+    def cleaned(batch: DataFrame) -> DataFrame:
+        same_days = static.on_days(partition_values(DAY, batch), _SHOP_SOURCES).sources
+        details = among(same_days["order_details"], batch.select(*ORDER_CODE).toDF("code", "global_entity_id"))
+        own_rows = static.with_sources(
+            session_orders=batch,
+            warehouse_orders=finance.look_up(batch.select(*ORDER_CODE)),
+            order_details=details,
+            order_subscriptions=among(same_days["order_subscriptions"], details.select("uuid")),
+        )
+        return own_rows.using(delivery_costs=costs.look_up(batch.select(*ORDER))).clean_orders
 
-    def per_order(batch: DataFrame) -> DataFrame:
-        same_days = live.on_days(partition_values(DAY, batch), ["order_details", "order_subscriptions"])
-        orders = same_days.with_sources(session_orders=batch).clean_orders
-        return orders.groupBy(*keys, "order_id").agg(*(exact_sum(col).alias(name) for name, col in _TOTALS.items()))
-
-    def per_day(entries: DataFrame) -> DataFrame:
-        sums = (F.sum(name).cast("double").alias(name) for name in _TOTALS)
-        return entries.groupBy(*keys).agg(F.count_distinct("order_id").alias("tot_orders"), *sums)
+    def apply(batch: DataFrame, labels: Labels) -> None:
+        amounts = (f"{column} AS {name}" for name, column in _TOTALS.items())
+        orders = materialize(cleaned(batch).selectExpr(*_KEYS, "order_id", *amounts))
+        first_seen = enter_in_ledger(store, f"{ORDER_TOTALS}_ledger", orders.select(*_KEYS, "order_id"), labels)
+        gains = orders.unionByName(first_seen.selectExpr(*_KEYS, "1L AS tot_orders"), allowMissingColumns=True)
+        sums = {"tot_orders": F.sum, **dict.fromkeys(_TOTALS, lambda name: exact_sum(name).cast("double"))}
+        store.write(ORDER_TOTALS, _added_to_stored(store, ORDER_TOTALS, gains, sums), labels=labels)
 
-    apply = _recount_touched_days(store, ORDER_TOTALS, per_order, per_day)
     return maintain(store, ORDER_TOTALS, static.config.restrict(session_orders), apply, every, static.config)
 
 
 def stream_funnel(
     app_sessions: DataFrame, static: ExperimentTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily lower funnel exact, also when a session turns out to be treated in a later batch."""
-    prices = static.written_out("target_vendor_prices")
+    """Keep the daily lower funnel exact, also when a session turns out to be treated in a later batch.
+
+    Further visits can bring a session into more scopes and steps, but never take it out of one.
+    """
+    stamp = stamp_of(static, "experiment_setups", "countries", "vendor_directory", "pricing_logs")
+    prices = StaticCopy(store, f"{FUNNEL}_prices", [*PRICE_KEY, DAY], stamp, lambda: static.target_vendor_prices)
+    visit_ledger, member_ledger = f"{FUNNEL}_visits", f"{FUNNEL}_members"
 
-    def per_visit(events: DataFrame) -> DataFrame:
+    def apply(events: DataFrame, labels: Labels) -> None:
         visits = materialize(conversion.visits(events))
-        same_days = prices.where(F.col(DAY).isin(partition_values(DAY, visits)))
-        return correctly_priced(visits, same_days, static.valid_schemes).drop(PRICING_SESSION)
+        shown = prices.look_up(visits.select(PRICING_SESSION, "vendor_code", *TEST, DAY))
+        visits = correctly_priced(visits, shown, static.lookups["schemes"]).drop(PRICING_SESSION)
+        new = enter_in_ledger(store, visit_ledger, visits, labels)
 
-    def per_day(visits: DataFrame) -> DataFrame:
-        return conversion.lower_funnel(conversion.funnel_counts(conversion.flag_visits(visits), Grain.PER_DAY))
+        same_days = store.read(visit_ledger, store.last_written(visit_ledger)).drop("batch")
+        whole_sessions = among(same_days, new.where(F.isnotnull(SESSION)).select(*SESSION_DAY))
+        flagged = conversion.flag_visits(whole_sessions.unionByName(new.where(F.isnull(SESSION))))
+        joined = enter_in_ledger(store, member_ledger, _members(conversion.in_scopes(flagged)), labels)
+
+        gains = joined.selectExpr(*_KEYS, *(f"bigint(step = '{name}') AS {name}" for name in conversion.LOWER_COUNTS))
+        counts = _added_to_stored(store, FUNNEL, gains, dict.fromkeys(conversion.LOWER_COUNTS, F.sum))
+        store.write(FUNNEL, conversion.lower_funnel(counts), labels=labels)
 
     events = static.with_sources(app_sessions=app_sessions).events.where(conversion.AT_VENDOR)
     needed = events.select(*conversion.VISIT, "zone_id", "event_action")
-    apply = _recount_touched_days(store, FUNNEL, per_visit, per_day)
     return maintain(store, FUNNEL, needed, apply, every, static.config)
 
 
-def _recount_touched_days(
-    store: TableStore,
-    name: str,
-    reduce_batch: Callable[[DataFrame], DataFrame],
-    count_days: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, Labels], None]:
-    ledger = f"{name}_ledger"
+def _members(scoped_visits: DataFrame) -> DataFrame:
+    """The session, device, vendor or zone that each visit makes a ``member`` of each ``step``'s count."""
+    counts = conversion.LOWER_COUNTS
+    steps = ", ".join(f"'{name}', if({counted}, string({column}), NULL)" for name, (column, counted) in counts.items())
+    members = scoped_visits.selectExpr(*_KEYS, f"stack({len(counts)}, {steps}) AS (step, member)")
+    return members.where("member IS NOT NULL")
 
-    def apply(batch: DataFrame, labels: Labels) -> None:
-        days = enter_in_ledger(store, ledger, reduce_batch(batch), labels)
-        counts = count_days(store.read(ledger, days))
-        if store.exists(name):
-            # A few rows per test and day: copying them is cheaper than a file for each day.
-            counts = counts.unionByName(store.read(name).where(~F.col(DAY).isin(days)))
-        store.write(name, counts, labels=labels)
-
-    return apply
+
+def _added_to_stored(
+    store: TableStore, name: str, gains: DataFrame, sums: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """The table has a few rows per test and day, whatever the traffic, so it is rewritten as a whole."""
+    if store.exists(name):
+        gains = gains.unionByName(store.read(name), allowMissingColumns=True)
+    return gains.groupBy(*_KEYS).agg(*(total(column).alias(column) for column, total in sums.items()))

@@ -2,39 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feelift.functions.time import utc_day
-from feelift.incremental.upsert import upsert
-from feelift.operators.pricing import PRICE_KEY, QUOTED_VENDORS, calls_by_test, last_price_seen
+from feelift.incremental.journal import Journal
+from feelift.operators.pricing import QUOTED_VENDORS, calls_by_test, last_price_seen
 from feelift.operators.setup import with_scheme_check, with_target_group
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.sink import maintain
 from feelift.terms import DAY, NON_TARGET, TEST
 
-LAST_PRICE = "live_last_price"
+LAST_PRICE = Journal("live_last_price", last_price_seen, lambda: DAY)
 SCHEME_MONITOR = "live_scheme_monitor"
 
 
 def stream_last_price(
     pricing_logs: DataFrame, static: ExperimentTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the last price per session and vendor. A late call never displaces a later one.
-
-    Rows are stored under the day on which their session began. A session that never ends thus keeps
-    changing one partition, rather than one for every day on which it was quoted.
-    """
-    began = F.coalesce(utc_day("session_timestamp"), DAY)
-    day = F.least(F.greatest(began, F.lit(static.config.start_date)), DAY)
-
-    def apply(quotes: DataFrame, labels: Labels) -> None:
-        upsert(store, LAST_PRICE, last_price_seen(quotes), PRICE_KEY, day, labels, resolve=last_price_seen)
-
-    stream = static.with_sources(pricing_logs=pricing_logs).quotes
-    return maintain(store, LAST_PRICE, stream, apply, every, static.config)
+    """Keep the last price per session and vendor. A late call never displaces a later one."""
+    static.check_sources("experiment_setups", "countries", "vendor_directory")
+    quotes = static.with_sources(pricing_logs=pricing_logs).quotes
+    return maintain(store, LAST_PRICE.name, quotes, partial(LAST_PRICE.upsert, store), every, static.config)
 
 
 def stream_scheme_monitor(
@@ -44,13 +36,14 @@ def stream_scheme_monitor(
 
     Counts add up, so each batch's are added to the stored ones: a row per test and hour, whatever the traffic.
     """
+    static.check_sources("experiment_setups")
     hour = [*TEST, "hour_start"]
     quotes = (
         calls_by_test(pricing_logs, static.config)
         .transform(QUOTED_VENDORS.unnest)
-        .transform(with_target_group, static.target_groups, "vendor_code")
+        .transform(with_target_group, static.lookups["groups"], "vendor_code")
         .where(F.col("target_group") != NON_TARGET)
-        .transform(with_scheme_check, static.valid_schemes)
+        .transform(with_scheme_check, static.lookups["schemes"])
         .withColumn("hour_start", F.window("created_at", "1 hour")["start"])
         .selectExpr(*hour, "1L AS quotes", "bigint(NOT scheme_ok) AS wrong_quotes")
     )

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.time import MINUTE, utc_day
+from feelift.operators.joins import among
 from feelift.operators.pricing import QUOTED_VENDORS
+from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, TableStore
-from feelift.streaming.sink import enter_in_ledger, maintain
+from feelift.streaming.ledger import enter_in_ledger, unseen
+from feelift.streaming.sink import maintain
 from feelift.terms import DAY
 
 ORDER_QUOTES = "live_order_quotes"
@@ -26,9 +29,8 @@ def stream_order_quotes(
 ) -> StreamingQuery:
     """Append each pair of an order and a quote for its session and vendor from the 30 minutes before it.
 
-    Both sides wait in a ledger, so either may come first. A batch reads the days that it touched and
-    their neighbours, and writes only the pairs that no earlier batch could have formed. They are
-    stored by the day of the order.
+    Both sides wait in a ledger, so either may come first. A batch's new orders fetch only the stored
+    quotes that can match them, and its new quotes only such orders. Pairs are stored by the day of the order.
     """
     orders = session_orders.selectExpr(
         "entity_id",
@@ -45,36 +47,42 @@ def stream_order_quotes(
     both = orders.unionByName(quotes, allowMissingColumns=True).dropna(subset=_SESSION_VENDOR)
 
     def apply(batch: DataFrame, labels: Labels) -> None:
-        entries = batch.distinct().withColumns({DAY: utc_day("at"), "batch": F.lit(labels["batch"])})
-        days = map(date.fromisoformat, enter_in_ledger(store, _LEDGER, entries, labels))
-        nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-        new = _matches(store.read(_LEDGER, nearby)).where(F.col("batch") == labels["batch"])
-        store.append(ORDER_QUOTES, new.drop("batch"), utc_day("order_placed_at"), labels)
+        new = _slotted(enter_in_ledger(store, _LEDGER, batch.withColumn(DAY, utc_day("at")), labels))
+        days = map(date.fromisoformat, store.last_written(_LEDGER))
+        nearby = store.read(_LEDGER, {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
+        earlier = _slotted(nearby.where(F.col("batch") < labels["batch"]).drop("batch"))
+        pairs = _matches(materialize(new.unionByName(among(earlier, _partner_keys(new)))))
+        day = utc_day("order_placed_at")
+        store.append(ORDER_QUOTES, unseen(store, ORDER_QUOTES, pairs, day), day, labels)
 
     return maintain(store, ORDER_QUOTES, both, apply, every)
 
 
-def _matches(ledger: DataFrame) -> DataFrame:
-    """The distinct pairs in the ledger, each with the ``batch`` that first completed it.
+def _slotted(entries: DataFrame) -> DataFrame:
+    """Joining on a time slot as well keeps an order from meeting every quote of a session that never ends."""
+    return entries.withColumns({"slot": F.floor(F.unix_micros("at") / LOOKBACK), "is_order": F.isnotnull("order_id")})
 
-    Joining on a time slot as well keeps an order from meeting every quote of a session that never ends.
-    """
-    slotted = ledger.withColumn("slot", F.floor(F.unix_micros("at") / LOOKBACK))
-    orders = slotted.where("order_id IS NOT NULL").selectExpr(
+
+def _partner_keys(entries: DataFrame) -> DataFrame:
+    """An order's quotes lie in its own slot or the one before; a quote's orders in its own or the next."""
+    slots = "explode(array(slot, slot + if(is_order, -1, 1))) AS slot"
+    return entries.selectExpr(*_SESSION_VENDOR, slots, "NOT is_order AS is_order")
+
+
+def _matches(entries: DataFrame) -> DataFrame:
+    orders = entries.where("is_order").selectExpr(
         *_SESSION_VENDOR,
         "explode(array(slot - 1, slot)) AS slot",
         "order_id",
         "at AS order_placed_at",
         "scheme_id AS order_scheme_id",
-        "batch AS order_batch",
     )
-    quotes = slotted.where("order_id IS NULL").selectExpr(
-        *_SESSION_VENDOR, "slot", "at AS quoted_at", "scheme_id AS quoted_scheme_id", "batch AS quote_batch"
+    quotes = entries.where("NOT is_order").selectExpr(
+        *_SESSION_VENDOR, "slot", "at AS quoted_at", "scheme_id AS quoted_scheme_id"
     )
     return (
         orders.join(quotes, [*_SESSION_VENDOR, "slot"])
         .where((F.unix_micros("order_placed_at") - F.unix_micros("quoted_at")).between(0, LOOKBACK))
-        .groupBy("entity_id", "order_id", "order_placed_at", "order_scheme_id", "quoted_at", "quoted_scheme_id")
-        .agg(F.min(F.greatest("order_batch", "quote_batch")).alias("batch"))
+        .select("entity_id", "order_id", "order_placed_at", "order_scheme_id", "quoted_at", "quoted_scheme_id")
         .withColumn("same_scheme", F.expr("(order_scheme_id = quoted_scheme_id) IS TRUE"))
     )

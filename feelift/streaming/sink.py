@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.config import ExperimentConfig
-from feelift.incremental.upsert import parameter_labels
+from feelift.incremental.journal import parameter_labels
 from feelift.sources.store import Labels, TableStore
-from feelift.terms import DAY
 
 
 def maintain(
@@ -24,7 +23,8 @@ def maintain(
     """Start a query that calls ``apply`` with each batch and the labels to commit table ``name`` with.
 
     After a failure, Spark delivers the last batch again. The batch number is committed together with
-    the rows, which shows whether that batch is already in the table.
+    the rows, which shows whether that batch is already in the table. What one batch replaces stays
+    readable until the next begins.
     """
     parameters = parameter_labels(store, name, config)
 
@@ -33,15 +33,9 @@ def maintain(
         if number < applied:
             raise RuntimeError(f"{name} holds batch {applied}, but its checkpoint is back at batch {number}")
         if number > applied:
+            store.remove_replaced(name)
             apply(batch, {"batch": number, **parameters})
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{name}/checkpoint")
     return writer.trigger(**trigger).foreachBatch(apply_once).start()
-
-
-def enter_in_ledger(store: TableStore, ledger: str, entries: DataFrame, labels: Labels) -> list[str]:
-    """Append a batch's entries unless an interrupted attempt already did, and return their days."""
-    if store.labels(ledger) != labels:
-        store.append(ledger, entries, DAY, labels)
-    return store.last_written(ledger)

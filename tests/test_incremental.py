@@ -10,6 +10,7 @@ from feelift.sources.schemas import DATE_COLUMNS
 from feelift.terms import SHOP_PAGE
 from tests.faults import commits_fail
 from tests.marketplace import at, by, day, write_rows
+from tests.metrics import rows_moved
 from tests.sql_check import SqlResults, assert_same_rows
 
 
@@ -43,7 +44,7 @@ def new_rows(spark, market, tmp_path):
 
 
 def stored_costs(store):
-    return by(store.read(COSTS), "order_id platform_order_code", "delivery_costs_local first_load last_load")
+    return by(COSTS.read(store), "order_id platform_order_code", "delivery_costs_local first_load last_load")
 
 
 def test_rows_wait_for_their_partner_and_corrections_revise_known_costs(market, store, load):
@@ -68,9 +69,20 @@ def test_rows_wait_for_their_partner_and_corrections_revise_known_costs(market,
     }
 
 
+def test_one_correction_moves_only_the_rows_of_its_own_order(spark, market, store, load):
+    for number in range(500):
+        market.order(number)
+    load(1)
+    market.leg(7, -1.0, day(1))
+    with rows_moved(spark) as moved:
+        load(2)
+    assert moved["written"] == 2 and moved["shuffled"] < 30
+    assert stored_costs(store)[7, "code-7"] == (2.0, 1, 2)
+
+
 def test_an_interrupted_load_must_be_repeated_and_then_counts_once(market, store, load):
     market.order(1)
-    with commits_fail(COSTS):
+    with commits_fail(COSTS.name):
         load(5, keep=True)
     with pytest.raises(ValueError, match="load 5 was interrupted"):
         load(6, keep=True)
@@ -143,6 +155,13 @@ def test_other_parameters_rebuild_all_days(market, store):
     assert store.partitions(DAILY_KPIS) == [str(day(1))]
 
 
+def test_another_data_folder_rebuilds_all_days(market, store, tmp_path):
+    market.order(1)
+    refresh_daily_kpis(store, market.tables())
+    market.folder, market.rows["session_orders"] = tmp_path / "elsewhere", []
+    assert refresh_daily_kpis(store, market.tables(), arrivals={}).count() == 0
+
+
 def test_a_refresh_after_an_interrupted_rebuild_finishes_the_rebuild(market, store):
     refresh_daily_kpis(store, market.tables())
     market.order(1)

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
+from inspect import signature
 from itertools import count
 
 import pyarrow as pa
@@ -11,11 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feelift import ExperimentTables
+from feelift.incremental.journal import Journal
 from feelift.sources.raw import read_stream
 from feelift.streaming import activity, daily, prices, quotes
+from feelift.streaming.static import StaticCopy
 from feelift.terms import CHECKOUT, PURCHASE, SHOP_PAGE
 from tests.faults import commits_fail
 from tests.marketplace import VARIANTS, at, by, day, write_rows
+from tests.metrics import rows_moved
 from tests.sql_check import SqlResults, assert_same_rows
 
 HALF_HOUR = timedelta(minutes=30)
@@ -48,12 +52,13 @@ def rough_ride(deliver, messy_rows, store):
         def third(number):
             return {name: messy_rows(name)[number::3] for name in sources}
 
-        with commits_fail(table, after_publishing=True):
+        name = table.name if isinstance(table, Journal) else table
+        with commits_fail(name, after_publishing=True):
             deliver(job, **third(0))
-        with commits_fail(table):
+        with commits_fail(name):
             deliver(job, **third(1))
         deliver(job, **third(2))
-        return store.read(table)
+        return table.read(store) if isinstance(table, Journal) else store.read(table)
 
     return run
 
@@ -147,11 +152,14 @@ def test_a_late_call_joins_two_spells_across_midnight(market, deliver, store):
     def calls(*minutes):
         rows = [market.call("s", {}, when=at(minutes=minute)) for minute in minutes]
         deliver(activity.stream_device_activity, pricing_logs=rows)
-        return sorted(row.calls for row in store.read(activity.DEVICE_ACTIVITY).collect())
+        return sorted(row.calls for row in activity.DEVICE_ACTIVITY.read(store).collect())
 
     assert calls(700, 760, 790.001) == [1, 1, 1]
     assert calls() == [1, 1, 1]
     assert calls(730) == [1, 3]
+    activity.DEVICE_ACTIVITY.compact(store)
+    assert store.read(activity.DEVICE_ACTIVITY.name).count() == 2
+    assert calls(775) == [5]
 
 
 def test_a_session_that_becomes_treated_brings_its_earlier_purchase_into_scope(market, deliver, store):
@@ -180,7 +188,7 @@ def test_last_prices_leave_no_row_behind_in_the_partition_of_an_earlier_day(mark
     job = partial(prices.stream_last_price, static=market.tables())
     for days in (0, 5):
         deliver(job, pricing_logs=[market.call("s", {"a": days}, when=at(days=days))])
-    assert by(store.read(prices.LAST_PRICE), "dps_session_id", "scheme_id") == {"s": 5}
+    assert by(prices.LAST_PRICE.read(store), "dps_session_id", "scheme_id") == {"s": 5}
 
 
 def test_an_endless_session_does_not_make_every_day_of_last_prices_be_rewritten(market, deliver, store):
@@ -191,10 +199,51 @@ def test_an_endless_session_does_not_make_every_day_of_last_prices_be_rewritten(
 
     job = partial(prices.stream_last_price, static=market.tables())
     deliver(job, pricing_logs=[crawl(3), market.call("human", {"a": 10}, when=at(days=3))])
-    settled = store.read(prices.LAST_PRICE, [day(3)]).inputFiles()
+    settled = store.read(prices.LAST_PRICE.name, [day(3)]).inputFiles()
     deliver(job, pricing_logs=[crawl(9), crawl(1)])
-    assert by(store.read(prices.LAST_PRICE), "dps_session_id", "scheme_id") == {"crawler": 9, "human": 10}
-    assert store.read(prices.LAST_PRICE, [day(3)]).inputFiles() == settled != []
+    assert by(prices.LAST_PRICE.read(store), "dps_session_id", "scheme_id") == {"crawler": 9, "human": 10}
+    assert store.read(prices.LAST_PRICE.name, [day(3)]).inputFiles() == settled != []
+
+
+@pytest.mark.parametrize(
+    ("job", "sources"),
+    [
+        (prices.stream_last_price, ["pricing_logs"]),
+        (activity.stream_device_activity, ["pricing_logs"]),
+        (quotes.stream_order_quotes, ["session_orders", "pricing_logs"]),
+        (daily.stream_order_totals, ["session_orders"]),
+        (daily.stream_funnel, ["app_sessions"]),
+    ],
+)
+def test_a_small_batch_after_a_restart_moves_neither_history_nor_static_tables(spark, market, deliver, job, sources):
+    for number in range(3000):
+        session = market.session(f"s{number}", (SHOP_PAGE, "a"), (PURCHASE, "a"))
+        market.order(number, dps_sessionid=session["ga_dps_session_id"], details={})
+    data_dir = market.save()
+
+    def start_with(rows):
+        static = {"static": ExperimentTables.read(spark, data_dir)} if "static" in signature(job).parameters else {}
+        deliver(partial(job, **static), **{name: market.rows[name][rows] for name in sources})
+
+    start_with(slice(1, None))
+    with rows_moved(spark) as moved:
+        start_with(slice(1))
+    assert 0 < moved["written"] < 50 and moved["shuffled"] < 500
+
+
+def test_a_static_copy_is_read_by_bucket_and_made_again_only_for_another_stamp(spark, store, monkeypatch):
+    monkeypatch.setattr("feelift.streaming.static.ROWS_PER_BUCKET", 100)
+    for stamp, offered, expected in [("first", 1, 1), ("first", 2, 1), ("second", 3, 3)]:
+        copy = StaticCopy(store, "copy", ["id"], stamp, partial(spark.range(999).selectExpr, "id", f"{offered} AS x"))
+        found = copy.look_up(spark.range(7, 8))
+        assert found.collect() == [(7, expected)] and len(found.inputFiles()) == 1 < len(store.partitions("copy"))
+
+
+def test_prices_that_were_logged_between_two_starts_are_used(market, deliver, store):
+    for name in ("first", "second"):
+        session = market.session(name, (SHOP_PAGE, "a"))
+        deliver(partial(daily.stream_funnel, static=market.tables()), app_sessions=[session])
+    assert by(store.read(daily.FUNNEL), "target_group", "total_sessions")["TG1"] == 2
 
 
 def test_a_running_stream_takes_one_file_at_a_time(spark, market, store, tmp_path):
@@ -208,8 +257,8 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, market, store, tmp_pat
         assert query.isActive
     finally:
         query.stop()
-    assert store.labels(activity.DEVICE_ACTIVITY)["batch"] == 2
-    assert by(store.read(activity.DEVICE_ACTIVITY), "user_id", "calls") == {"device": 3}
+    assert store.labels(activity.DEVICE_ACTIVITY.name)["batch"] == 2
+    assert by(activity.DEVICE_ACTIVITY.read(store), "user_id", "calls") == {"device": 3}
 
 
 def test_a_live_table_is_not_continued_with_other_parameters(market, deliver):
@@ -220,6 +269,6 @@ def test_a_live_table_is_not_continued_with_other_parameters(market, deliver):
 
 
 def test_a_live_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, market, deliver, store):
-    store.write(activity.DEVICE_ACTIVITY, spark.range(1), labels={"batch": 7})
+    store.write(activity.DEVICE_ACTIVITY.name, spark.range(1), labels={"batch": 7})
     with pytest.raises(StreamingQueryException, match="holds batch 7"):
         deliver(activity.stream_device_activity, pricing_logs=[market.call("s", {})])
