@@ -71,7 +71,7 @@ def k_means(points: DataFrame, axes: Sequence[str], clusters: int, seed: int = 0
         if unmoved.all() and unmoved.sum() >= _SETTLED_SHARE * sizes.sum():
             return previous
         centres = summary[:, 3:]
-    return cluster
+    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
 def _nearest(centres: np.ndarray, axes: Sequence[str]) -> Column:
@@ -96,7 +96,7 @@ def _fill_up(centres: np.ndarray, points: DataFrame, axes: Sequence[str], cluste
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The centres of the best of several weighted k-means++ runs on the grid cells."""
+    """The centres of the best of several weighted k-means++ runs on the grid cells. They are only a start."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

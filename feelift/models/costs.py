@@ -19,20 +19,24 @@ FEATURES = ("delivery_distance_m", "dps_travel_time", "dps_mean_delay")
 
 # In units of the entity's typical cost.
 _LOWEST_EFFORT = 0.01
-_HIGHEST_EFFORT = 5.0
 _OUTLIER_ERROR = 0.1
 
 
-def delivery_cost_model(session_orders: DataFrame, delivery_timings: DataFrame, holdout_from: date) -> DataFrame:
+def delivery_cost_model(
+    session_orders: DataFrame, delivery_timings: DataFrame, holdout_from: date, cost_limit: float = 5.0
+) -> DataFrame:
     """Every order's recorded cost, its predicted cost, and the first of the two that exists.
 
     A cost is modelled as the effort of the delivery, linear in distance, travel time and delay, times
     the entity's price for that effort. Entities thus share what they know about effort although
     their currencies differ. Orders from ``holdout_from`` on are predicted but never learned from.
+
+    So that no freak cost dominates, training takes a cost to be at most ``cost_limit`` times the entity's
+    typical one, either way. With ``math.inf`` it takes all costs as they are.
     """
     orders = materialize(_orders_with_costs(session_orders, delivery_timings, holdout_from))
     training = orders.where("NOT is_holdout AND actual_cost IS NOT NULL")
-    examples = _in_typical_costs(training)
+    examples = _in_typical_costs(training, cost_limit)
     effort = _fit_effort(examples)
     price = F.greatest(F.sum(F.expr("label * typical_cost")) / F.sum(effort), F.lit(0.0)).alias("price")
     usual_price = None if training.isEmpty() else examples.agg(price).first()["price"]
@@ -62,11 +66,11 @@ def _orders_with_costs(session_orders: DataFrame, delivery_timings: DataFrame, h
     return orders.join(costs, ORDER, "left")
 
 
-def _in_typical_costs(training: DataFrame) -> DataFrame:
-    """Add ``label``: the cost relative to the entity's geometric mean, limited so that no freak cost dominates."""
+def _in_typical_costs(training: DataFrame, limit: float) -> DataFrame:
+    """Add ``label``: the cost relative to the entity's geometric mean, within the limit."""
     typical = training.groupBy("entity_id").agg(F.exp(F.avg(F.ln("actual_cost"))).alias("typical_cost"))
-    label = F.expr(f"greatest(least(actual_cost / typical_cost, {_HIGHEST_EFFORT}), -{_HIGHEST_EFFORT})")
-    return training.join(broadcast_if_small(materialize(typical.dropna())), "entity_id").withColumn("label", label)
+    label = F.greatest(F.least(F.expr("actual_cost / typical_cost"), F.lit(limit)), F.lit(-limit))
+    return training.join(broadcast_if_small(typical.dropna()), "entity_id").withColumn("label", label)
 
 
 def _fit_effort(examples: DataFrame) -> Column:

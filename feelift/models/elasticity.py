@@ -36,11 +36,11 @@ def fee_elasticity(priced_events: DataFrame, orders: DataFrame) -> DataFrame:
     return fit_fee_response(outcomes.join(fees.where("fee IS NOT NULL"), scheme))
 
 
-def fit_fee_response(counts: DataFrame) -> DataFrame:
+def fit_fee_response(counts: DataFrame, max_steps: int = 200) -> DataFrame:
     """Fit each target group's ``purchases`` out of ``visits`` to ``fee`` by Newton's method.
 
     The coefficients are null where the fee separates buyers from the others, since the likelihood
-    then has no maximum.
+    then has no maximum. A fit that needs more than ``max_steps`` fails the job.
     """
 
     def maximise(x: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
@@ -51,16 +51,16 @@ def fit_fee_response(counts: DataFrame) -> DataFrame:
             return successes @ logit - trials @ np.logaddexp(0, logit)
 
         coefficients = np.zeros(2)
-        for _ in range(200):
+        for _ in range(max_steps):
             chance = np.exp(-np.logaddexp(0, -design @ coefficients))
             information = design.T @ (design * (trials * chance * (1 - chance))[:, None])
             step = np.linalg.lstsq(information, design.T @ (successes - trials * chance), rcond=None)[0]
             while log_likelihood(coefficients + step) < log_likelihood(coefficients) * (1 + 1e-9):
                 step /= 2
             coefficients += step
-            if np.abs(step).max() < 1e-12:
-                break
-        return coefficients
+            if np.abs(step).max() < 1e-9 * (1 + np.abs(coefficients).max()):
+                return coefficients
+        raise RuntimeError(f"the fit did not converge in {max_steps} steps")
 
     def fit(key: tuple, schemes: pd.DataFrame) -> pd.DataFrame:
         schemes = schemes.groupby("fee", as_index=False)[["visits", "purchases"]].sum()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feelift.functions.distributions import two_sided_p
 from feelift.operators.aggregates import of_control, without_control
-from feelift.operators.joins import broadcast_if_small, join_back
+from feelift.operators.joins import join_back
 from feelift.operators.setup import by_experiment
 from feelift.sources.scratch import materialize
 from feelift.terms import ARM, CELL, CONTROL, DEVICE, TEST
@@ -31,16 +31,20 @@ def best_variant_per_vendor(
     ``lift_per_visitor`` and ``win_probability`` describe the vendor's strongest variation, its
     ``challenger``. It is rolled out if it beats Control with the given confidence, and
     ``expected_gain`` is then the profit that this would have added over all the test's users.
+
+    A vendor in several groups is judged in each, and ``target_group`` names the one that decides. Without
+    a challenger, the ``decision`` says why: there was "no price change" to judge, or "no evidence" on it.
     """
-    evidence = materialize(vendor_effects(events, orders, groups))
-    changed = broadcast_if_small(_price_changes(schemes))
-    return propose_rollout(shrink_effects(evidence).join(changed, CELL), confidence)
+    members = by_experiment(groups).selectExpr(*TEST, "vendor_code AS vendor_id", "tg_name AS target_group").distinct()
+    effects = materialize(vendor_effects(events, orders, members, _price_changes(schemes)))
+    return propose_rollout(shrink_effects(effects), confidence)
 
 
-def vendor_effects(events: DataFrame, orders: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each variation's ``effect`` on a vendor's profit per visitor, with its sampling ``variance``.
+def vendor_effects(events: DataFrame, orders: DataFrame, members: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``effect`` of each change of a group's prices on a member's profit per visitor, with its ``variance``.
 
-    Both are null for a vendor that nobody visited, which will then simply follow its group.
+    Both are null for a vendor that nobody visited, which will then simply follow its group. A group
+    without changes gives its members one row with a null variant.
     """
     visitors = materialize(_profit_per_visitor(events, orders))
     test = Window.partitionBy(*TEST)
@@ -61,12 +65,14 @@ def vendor_effects(events: DataFrame, orders: DataFrame, groups: DataFrame) -> D
         .agg(*sums, F.sum("profit").alias("profit"))
         .groupBy(*_VENDOR)
         .agg(*sums, F.map_from_entries(F.collect_list(F.struct("variant", "profit"))).alias("profits"))
-        .join(_home_groups(groups), _VENDOR, "right")
+        .join(members, _VENDOR, "right")
     )
+    candidates = join_back(vendors, changes, [*TEST, "target_group"], "left")
     gain = f"zeroifnull(profits[variant]) / share - zeroifnull(profits['{CONTROL}']) / control_share"
-    return join_back(vendors, variations, TEST).selectExpr(
+    return join_back(candidates, variations, ARM, "left").selectExpr(
         *CELL,
         "vendor_id",
+        "scheme_id",
         "zeroifnull(visitors) AS visitors",
         "zeroifnull(orders) AS orders",
         f"({gain}) / visitors AS effect",
@@ -105,11 +111,17 @@ def shrink_effects(effects: DataFrame) -> DataFrame:
 
 def propose_rollout(estimates: DataFrame, confidence: float) -> DataFrame:
     """Keep each vendor's strongest variation and decide between it and Control."""
-    strongest_first = Window.partitionBy(*_VENDOR).orderBy(F.desc("lift"), "variant")
+    strongest_first = Window.partitionBy(*_VENDOR).orderBy(F.desc("lift"), F.asc_nulls_last("variant"), "target_group")
     lift, wins = F.col("lift"), F.col("win_probability")
     tail = two_sided_p(lift / F.col("lift_error")) / 2
     roll_out = wins >= confidence
-    decision = F.when(roll_out, "roll out").when(wins <= 1 - confidence, "keep prices").otherwise("test further")
+    decision = (
+        F.when(F.isnull("variant"), "no price change")
+        .when(lift.isNull(), "no evidence")
+        .when(roll_out, "roll out")
+        .when(wins <= 1 - confidence, "keep prices")
+        .otherwise("test further")
+    )
     return (
         estimates.withColumn("place", F.row_number().over(strongest_first))
         .where("place = 1")
@@ -149,13 +161,6 @@ def _profit_per_visitor(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _home_groups(groups: DataFrame) -> DataFrame:
-    """The one group that each vendor borrows evidence from: the first that lists it."""
-    first = F.min(F.struct("vendor_group_id", "tg_name"))["tg_name"]
-    vendors = by_experiment(groups).withColumnRenamed("vendor_code", "vendor_id")
-    return vendors.groupBy(*_VENDOR).agg(first.alias("target_group"))
-
-
 def _price_changes(schemes: DataFrame) -> DataFrame:
     """The variations that offer a group a scheme that Control does not. Any other lift is pure noise."""
     control = schemes.where(F.col("variant") == CONTROL)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feelift.operators.aggregates import distinct_counts
 from feelift.operators.joins import broadcast_if_small
-from feelift.terms import DEVICE, SESSION
+from feelift.terms import DAY, DEVICE, SESSION
 
 AUTOMATED_FROM = 0.8
 
@@ -32,20 +32,20 @@ class Signal:
         return self.weight * F.least(F.greatest(position, F.lit(0.0)), F.lit(1.0))
 
 
-# No weight reaches the threshold: one odd habit alone never makes a device a crawler.
+# No weight reaches the threshold: one odd habit alone never makes a device a crawler. No signal looks at
+# purchases or grows with the days observed, so leaving crawlers out cannot select on conversion or loyalty.
 SIGNALS = {
     "never_sleeps": Signal("try_divide(active_hours, active_days)", human=8, automated=18, weight=0.75),
     "call_volume": Signal("try_divide(calls, active_days)", human=150, automated=1000, weight=0.7),
     "call_bursts": Signal("peak_hourly_calls", human=200, automated=1000, weight=0.6),
+    "session_volume": Signal("try_divide(app_sessions, app_days)", human=15, automated=60, weight=0.5),
     "drops_cookies": Signal("cookies / (app_sessions + 5)", human=0.5, automated=0.85, weight=0.7),
-    "never_buys": Signal("app_sessions / (purchases + 1)", human=10, automated=40, weight=0.5),
-    "never_rests": Signal("active_days / (purchases + 1)", human=10, automated=30, weight=0.6),
     "endless_session": Signal("longest_session_hours", human=24, automated=168, weight=0.7),
 }
 
 
 def device_behaviour(pricing_logs: DataFrame, app_sessions: DataFrame) -> DataFrame:
-    """How much and how steadily each device calls, browses and buys.
+    """How much and how steadily each device calls and browses.
 
     Calls are counted by hour first, so a crawler reaches its final task as one row per hour.
     """
@@ -74,7 +74,7 @@ def device_behaviour(pricing_logs: DataFrame, app_sessions: DataFrame) -> DataFr
         _DEVICE,
         {
             "app_sessions": (SESSION, "true"),
-            "purchases": (SESSION, "has_transaction"),
+            "app_days": (DAY, "true"),
             "cookies": ("fullvisitor_id", "true"),
         },
     )

@@ -11,7 +11,7 @@ from feelift import RawSources
 from feelift.models import clustering, costs, elasticity, propensity
 from feelift.queries import models
 from feelift.terms import PURCHASE, SHOP_PAGE
-from tests.marketplace import SCHEMES, VARIANTS, at, by
+from tests.marketplace import SCHEMES, VARIANTS, at, by, setup_row
 from tests.sql_check import SqlResults
 
 
@@ -171,6 +171,18 @@ def test_k_means_uses_as_many_clusters_as_there_are_distinct_points(spark, value
     assert sorted(clusters.values()) == sizes and set(clusters) == set(range(len(sizes)))
 
 
+def test_fits_that_do_not_converge_fail(spark, monkeypatch):
+    counts = spark.createDataFrame(
+        [("e", 1, "TG1", 1.0, 100, 50), ("e", 1, "TG1", 3.0, 100, 20)],
+        ["entity_id", "experiment_id", "target_group", "fee", "visits", "purchases"],
+    )
+    with pytest.raises(Exception, match="did not converge"):
+        elasticity.fit_fee_response(counts, max_steps=1).collect()
+    monkeypatch.setattr(clustering, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.k_means(counts, ["fee"], 2)
+
+
 def test_small_vendors_follow_their_group_and_large_ones_their_own_evidence(market):
     gains = {"a": 3, "v1": 3, "v2": 3, "v3": 3, "v4": 3, "against": -3, "tiny": -1}
     market.rows["experiment_setups"][0]["matching_vendor_ids"] = [*gains, "unvisited"]
@@ -192,6 +204,24 @@ def test_small_vendors_follow_their_group_and_large_ones_their_own_evidence(mark
     assert 0 == own_weights["unvisited"] < own_weights["tiny"] < 0.2 < 0.7 < own_weights["against"]
 
 
+def test_every_vendor_gets_a_decision_from_whichever_of_its_groups_changed_prices(market):
+    market.rows["experiment_setups"] = [
+        setup_row(1, ["twice", "unchanged"], dict.fromkeys(VARIANTS, 30)),
+        setup_row(2, ["twice", "once"], SCHEMES["a"]),
+        setup_row(3, ["unvisited"], SCHEMES["b"]),
+    ]
+    for number in range(360):
+        vendor, variant = ("twice", "once")[number % 2], VARIANTS[number % 3]
+        commission = 10.0 if variant == "Variation1" else 5.0
+        market.order(number, vendor, variant, scheme_id=SCHEMES["a"][variant], commission_local=commission)
+    assert by(market.run(models.best_variant_per_vendor), "vendor_id", "target_group decision rollout_variant") == {
+        "twice": ("TG2", "roll out", "Variation1"),
+        "once": ("TG2", "roll out", "Variation1"),
+        "unchanged": ("TG1", "no price change", "Control"),
+        "unvisited": ("TG3", "no evidence", "Control"),
+    }
+
+
 def test_a_crawler_is_flagged_and_removed_but_keen_customers_are_not(market):
     for hour in range(72):
         when = at(minutes=60 * hour)
@@ -205,7 +235,7 @@ def test_a_crawler_is_flagged_and_removed_but_keen_customers_are_not(market):
 
     scores = by(market.run(models.automated_traffic_scores), "perseus_client_id", "is_automated reasons")
     assert scores == {
-        "crawler": (True, "never_sleeps, drops_cookies, never_buys"),
+        "crawler": (True, "never_sleeps, session_volume, drops_cookies"),
         "regular": (False, None),
         "private": (False, "drops_cookies"),
         "glance": (False, None),
@@ -213,6 +243,14 @@ def test_a_crawler_is_flagged_and_removed_but_keen_customers_are_not(market):
     assert by(market.run(models.cvr_without_automated_traffic), "target_group", "users cvr3")["TS"] == (2, 1.0)
 
 
+def test_neither_loyalty_nor_buying_changes_a_score(market):
+    for number in range(40):
+        market.session(f"b{number}", (SHOP_PAGE, "a"), device="browser", when=at(days=number))
+        market.session(f"c{number}", (SHOP_PAGE, "a"), device="customer", when=at(days=number), has_transaction=True)
+    scores = market.run(models.automated_traffic_scores)
+    assert by(scores, "perseus_client_id", "score") == {"browser": 0, "customer": 0}
+
+
 def test_only_the_busiest_caller_of_the_realistic_data_is_automated(spark, sample_dir):
     scores = models.automated_traffic_scores(spark, sample_dir).toPandas()
     assert scores.score.between(0, 1).all()
