@@ -75,7 +75,8 @@ def device_outcomes(
 def weekly_outcomes(exposed: DataFrame, clean_orders: DataFrame, config: ExperimentConfig) -> DataFrame:
     """What each device ordered in each ``exposure_week``, counted from 0 at its first day in the test.
 
-    Only weeks that ended within the analysed days are listed, so late arrivals do not look like lapsed buyers.
+    A device's last week may be cut short by the end of the analysed days. ``complete_week`` keeps those apart,
+    so that late arrivals do not look like lapsed buyers.
     """
     week = [*TEST_DEVICE, "exposure_week"]
     exposed = materialize(exposed.select(*TEST_DEVICE, "variant", "first_date"))
@@ -86,10 +87,10 @@ def weekly_outcomes(exposed: DataFrame, clean_orders: DataFrame, config: Experim
         .groupBy(*week)
         .agg(F.sum("order_count").alias("order_count"), exact_sum("profit_local").cast("double").alias("profit_local"))
     )
-    whole_weeks = F.floor((F.datediff(F.lit(config.end_date), "first_date") + 1) / 7)
+    days_seen = F.datediff(F.lit(config.end_date), "first_date") + 1
     return (
-        exposed.where(whole_weeks > 0)
-        .withColumn("exposure_week", F.explode(F.sequence(F.lit(0), whole_weeks - 1)))
+        exposed.withColumn("exposure_week", F.explode(F.sequence(F.lit(0), F.ceil(days_seen / 7) - 1)))
+        .withColumn("complete_week", 7 * (F.col("exposure_week") + 1) <= days_seen)
         .join(weekly, week, "left")
         .fillna(0, ["order_count", "profit_local"])
     )

@@ -15,6 +15,7 @@ from feelift.functions.decimals import exact_sum, quotient
 from feelift.functions.distributions import two_sided_p
 from feelift.operators.aggregates import of_control, without_control
 from feelift.operators.joins import broadcast_if_small
+from feelift.operators.ranks import lower_quantile
 from feelift.terms import ARM, TEST
 
 DIGITS = 6
@@ -80,13 +81,17 @@ def device_mean_test(outcomes: DataFrame, metrics: Sequence[str] = DEVICE_METRIC
     )
 
 
-def winsorized(outcomes: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Pull each outcome in to ``deviations`` root mean squares of the test's buyers. No device is dropped.
+def winsorized(outcomes: DataFrame, percent: int = 99) -> DataFrame:
+    """Pull each outcome in to the size that ``percent`` of the test's buyers stay within. No device is dropped.
 
-    The limits ignore the variant, so comparisons stay fair while a few huge baskets no longer decide them.
+    The limits go by rank, so an outlier cannot raise its own, and they ignore the variant, so comparisons
+    stay fair. The outcomes are read several times.
     """
-    sizes = (F.expr(f"{deviations} * sqrt(avg(pow({name}, 2))) AS {name}_limit") for name in DEVICE_METRICS)
-    limits = outcomes.where("order_count > 0").groupBy(*TEST).agg(*sizes)
+    sizes = outcomes.where("order_count > 0").unpivot(TEST, list(DEVICE_METRICS), "metric", "y")
+    quantiles = lower_quantile(sizes.withColumn("y", F.abs("y")), [*TEST, "metric"], "y", percent)
+    limits = quantiles.groupBy(*TEST).agg(
+        *(F.expr(f"max(if(metric = '{name}', quantile, NULL)) AS {name}_limit") for name in DEVICE_METRICS)
+    )
     pulled_in = {name: F.expr(f"greatest(least({name}, {name}_limit), -{name}_limit)") for name in DEVICE_METRICS}
     return outcomes.join(broadcast_if_small(limits), TEST, "left").withColumns(pulled_in).select(*outcomes.columns)
 

@@ -1,29 +1,32 @@
 """Bootstrap and permutation tests of profit per device, over all devices.
 
 Devices with equal profit are interchangeable, so a sample is described by how many copies of each
-distinct value it takes. Values are hashed into blocks. Every block deals a sample's draws out to
-all blocks in the same way, from a shared seed, and then deals its own share out to its values. The
-result is an exact sample with or without replacement, though no task sees more than one block.
+distinct value it takes. Values are hashed into blocks of bounded size, the leaves of a binary tree. At
+each node, a sample's draws are split between the two halves from a seed that all blocks below it share.
+The result is an exact sample with or without replacement, though no task sees more than one block.
 Seeds depend on keys only, so neither row order nor a retried task changes the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.operators.aggregates import of_control, without_control
 from feelift.operators.joins import join_back
 from feelift.sources.scratch import materialize
+from feelift.sources.shipping import ship_library
 from feelift.terms import ARM, CONTROL, TEST
 
 SAMPLES = 2000
 MIN_DEVICES = 30
 
 _VALUES_PER_BLOCK = 256
-_MAX_BLOCKS = 1024  # beyond this, blocks grow instead
+_NUMPY_POPULATION_LIMIT = 10**9
 _MICROS = 1e6  # profits are whole millionths here, so their sums are exact and ties stay ties
 
 
@@ -100,60 +103,90 @@ def _observed(arms: DataFrame) -> DataFrame:
 
 def _sample_sums(values: DataFrame, groups: DataFrame, samples: int, seed: int, replace: bool) -> DataFrame:
     """Each row of ``groups`` once per ``sample``, with the ``sample_sum`` of ``draws`` of its values."""
-
-    def deal(random: np.random.Generator, sizes: np.ndarray, draws: np.ndarray):
-        """Yield for each pile how many of every sample's draws fall on it."""
-        left = sizes.sum()
-        for size in sizes:
-            left -= size
-            if replace:
-                taken = random.binomial(draws, size / (size + left))
-            else:
-                taken = random.hypergeometric(size, left, draws)
-            draws = draws - taken
-            yield taken
-
-    def block_sums(key: tuple, block: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
-        plan = layout.iloc[0]
-        shares = deal(np.random.default_rng([plan["seed"], 0]), plan["sizes"], np.full(samples, plan["draws"]))
-        for _ in range(plan["position"]):
-            own_share = next(shares)
+    ship_library(values.sparkSession)
+    split = _split_with_replacement if replace else split_without_replacement
+
+    def block_sums(key: tuple, block: pd.DataFrame, path: pd.DataFrame) -> pd.DataFrame:
+        *arm, arm_seed, leaf = key
+        draws = np.full(samples, block["draws"].iloc[0])
+        for fork in path.sort_values("node").itertuples():
+            left = split(np.random.default_rng([arm_seed, fork.node]), fork.left, fork.right, draws)
+            draws = draws - left if fork.turns_right else left
         copies = block.groupby("value")["copies"].sum()
-        taken = deal(np.random.default_rng([plan["seed"], plan["position"]]), copies.to_numpy(), own_share)
-        sums = sum(value * count for value, count in zip(copies.index, taken))
-        return pd.DataFrame({**dict(zip(ARM, key)), "sample": np.arange(samples), "sample_sum": sums})
+        taken = _deal(np.random.default_rng([arm_seed, leaf]), copies.to_numpy(), draws, split)
+        sums = taken @ copies.index.to_numpy()
+        return pd.DataFrame({**dict(zip(ARM, arm)), "sample": np.arange(samples), "sample_sum": sums})
 
-    blocks = F.least(F.ceil(F.col("distinct_values") / _VALUES_PER_BLOCK), F.lit(_MAX_BLOCKS))
-    block = [*ARM, "block"]
+    # Nodes are numbered from 1 at the root, with 2n and 2n + 1 below node n.
+    leaves = f"shiftleft(1L, int(ceil(log2(ceil(distinct_values / {_VALUES_PER_BLOCK})))))"
+    block = [*ARM, "seed", "leaf"]
     placed = materialize(
-        join_back(values, groups, ARM).select(
-            *ARM, F.pmod(F.xxhash64("value"), blocks).alias("block"), "value", "copies", "draws"
-        )
-    )
-    in_order = Window.partitionBy(*ARM).orderBy("block")
-    all_blocks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layouts = (
-        placed.groupBy(*block, "draws")
-        .agg(F.sum("copies").alias("size"))
-        .select(
-            *(F.col(name).alias(f"layout_{name}") for name in block),
+        join_back(values, groups, ARM).selectExpr(
+            *ARM,
+            f"shiftrightunsigned(xxhash64({seed}, {', '.join(ARM)}), 1) AS seed",
+            f"{leaves} + pmod(xxhash64(value), {leaves}) AS leaf",
+            "value",
+            "copies",
             "draws",
-            F.collect_list("size").over(all_blocks).alias("sizes"),
-            F.row_number().over(in_order).alias("position"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ARM), 1).alias("seed"),
         )
     )
+    path_block = [f"path_{name}" for name in block]
+    paths = _paths(placed, block).withColumnsRenamed(dict(zip(block, path_block)))
 
     # Blocks are few bytes but much work, so their partitions must not be merged by size.
     tasks = values.sparkSession.sparkContext.defaultParallelism
-    layout_block = layouts.columns[: len(block)]
     schema = placed.selectExpr(*ARM, "0L AS sample", "0D AS sample_sum").schema
     sums = (
         placed.repartition(tasks, *block)
         .groupBy(*block)
-        .cogroup(layouts.repartition(tasks, *layout_block).groupBy(*layout_block))
+        .cogroup(paths.repartition(tasks, *path_block).groupBy(*path_block))
         .applyInPandas(block_sums, schema)
         .groupBy(*ARM, "sample")
         .agg(F.sum("sample_sum").alias("sample_sum"))
     )
     return join_back(sums, groups, ARM)
+
+
+def _paths(placed: DataFrame, block: list[str]) -> DataFrame:
+    """For each block, every ``node`` above it: the devices in its ``left`` and ``right`` half, and the way down."""
+    forks = (
+        placed.groupBy(*block)
+        .agg(F.sum("copies").alias("size"))
+        .withColumn("below", F.expr("explode(transform(sequence(0, 62), up -> shiftright(leaf, up)))"))
+        .where("below > 1")
+        .selectExpr(*block, "size", "below DIV 2 AS node", "below % 2 = 1 AS turns_right")
+    )
+    halves = forks.groupBy(*ARM, "node").agg(
+        F.expr("sum(if(turns_right, 0, size)) AS left"), F.expr("sum(if(turns_right, size, 0)) AS right")
+    )
+    return join_back(forks, halves, [*ARM, "node"])
+
+
+def _deal(random: np.random.Generator, sizes: np.ndarray, draws: np.ndarray, split: Callable) -> np.ndarray:
+    """How many of each sample's draws fall on each pile, by halving all piles of all samples at once."""
+    piles = np.pad(sizes, (0, 2 ** (len(sizes) - 1).bit_length() - len(sizes)))
+    taken = draws[:, None]
+    while taken.shape[1] < len(piles):
+        left = split(random, *piles.reshape(taken.shape[1], 2, -1).sum(axis=2).T, taken)
+        taken = np.stack([left, taken - left], axis=2).reshape(len(draws), -1)
+    return taken[:, : len(sizes)]
+
+
+def _split_with_replacement(random: np.random.Generator, left, right, draws: np.ndarray) -> np.ndarray:
+    return random.binomial(draws, left / np.maximum(left + right, 1))
+
+
+def split_without_replacement(random: np.random.Generator, left, right, draws: np.ndarray) -> np.ndarray:
+    """How many draws fall on the ``left`` items rather than the ``right`` ones, however many there are.
+
+    Drawing is taking the first items of a random order. Coin tosses decide which items are in its front
+    half, and only the half in which the drawing stops matters further.
+    """
+    taken = 0
+    while np.max(left + right) >= _NUMPY_POPULATION_LIMIT:
+        front_left, front_right = (random.binomial(items, 0.5, draws.shape) for items in (left, right))
+        all_of_front = front_left + front_right <= draws
+        taken, draws = taken + all_of_front * front_left, draws - all_of_front * (front_left + front_right)
+        left = np.where(all_of_front, left - front_left, front_left)
+        right = np.where(all_of_front, right - front_right, front_right)
+    return taken + random.hypergeometric(left, right, draws)

@@ -1,4 +1,4 @@
-"""Running totals and row numbers within groups that are too large for one task."""
+"""Running totals, row numbers and quantiles within groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feelift.operators.joins import join_back
+
 
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, group: Sequence[str], section: Column, order: Sequence[str | Column]
@@ -32,3 +34,18 @@ def with_total_before(
         .withColumn(name, F.col("_start") + F.col(name))
         .drop("_section", "_amount", "_start")
     )
+
+
+def lower_quantile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+    """Per group, the exact ``quantile``: the largest of the lowest ``percent`` of its values, or else its smallest.
+
+    Equal values are counted first, and only those within a thousandth of each other are sorted together.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    ranked = with_total_before(counts, "lower", F.col("count"), keys, F.floor(F.asinh(value) * 1000), [value])
+    return (
+        join_back(ranked, counts.groupBy(*keys).agg(F.sum("count").alias("total")), keys)
+        .where(f"lower < greatest(total * {percent} DIV 100, 1)")
+        .groupBy(*keys)
+        .agg(F.max(value).alias("quantile"))
+    )

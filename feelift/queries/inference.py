@@ -77,7 +77,7 @@ def novelty_effects(spark: SparkSession, data_dir: str, config: ExperimentConfig
     """Orders and profit per device by week since first exposure, to see whether an effect wears off."""
     tables = ExperimentTables.read(spark, data_dir, config)
     weekly = devices.weekly_outcomes(tables.exposures, tables.clean_orders, config)
-    return means.device_mean_test(weekly, metrics=["order_count", "profit_local"], by=["exposure_week"])
+    return means.device_mean_test(weekly, ["order_count", "profit_local"], by=["exposure_week", "complete_week"])
 
 
 def winsorized_mean_test(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:

@@ -1 +1,2 @@
-SELECT * EXCLUDE (form, exposure_week) FROM device_tests WHERE form = 'plain' AND metric <> 'pre_gmv_local'
+SELECT * EXCLUDE (form, exposure_week, complete_week) FROM device_tests
+WHERE form = 'plain' AND metric <> 'pre_gmv_local'

@@ -3,11 +3,13 @@
 import statistics
 from random import Random
 
-import pytest
+from pyspark.sql import functions as F
 
 from feelift.operators.aggregates import distinct_counts, exact_median
 from feelift.operators.components import connected_components
+from feelift.operators.joins import KeyFilter, among
 from feelift.operators.nested import RecordList
+from feelift.operators.ranks import lower_quantile, with_total_before
 from tests.marketplace import by
 
 
@@ -46,8 +48,7 @@ def test_unnest_keeps_null_elements_and_only_when_outer_empty_lists(spark):
     assert items.unnest(lists, outer=True).collect() == [*elements, (2, None, None), (3, None, None)]
 
 
-@pytest.mark.parametrize("max_edges_in_a_task", [0, 60, 10_000])
-def test_components_of_chains_hubs_and_cycles(spark, max_edges_in_a_task):
+def test_components_of_chains_hubs_and_cycles(spark):
     names = [f"n{number}" for number in range(120)]
     Random(3).shuffle(names)
     chain, star, cycle, pair = names[:60], names[60:110], names[110:118], names[118:]
@@ -56,7 +57,32 @@ def test_components_of_chains_hubs_and_cycles(spark, max_edges_in_a_task):
     table = spark.createDataFrame(rows, "scope string, a string, b string")
 
     found = {}
-    for row in connected_components(table, ["scope"], max_edges_in_a_task).collect():
+    for row in connected_components(table, ["scope"]).collect():
         found.setdefault((row.scope, row.component), []).append(row.node)
     expected = [chain, star, cycle, pair, [chain[0], star[0]]]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_running_totals_carry_over_from_section_to_section(spark):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS parity")
+    totals = with_total_before(rows, "before", F.col("id"), ["parity"], F.expr("id DIV 7"), ["id"])
+    assert by(totals, "id", "before") == {number: sum(range(number % 2, number, 2)) for number in range(100)}
+
+
+def test_quantiles_are_exact_with_ties_and_in_tiny_groups(spark):
+    random = Random(4)
+    groups = {size: [random.randint(-5, 30) ** 3 / 8 for _ in range(size)] for size in (1, 2, 9, 10, 11, 250)}
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    found = by(lower_quantile(spark.createDataFrame(rows, "key int, x double"), ["key"], "x", 90), "key", "quantile")
+    assert found == {size: sorted(values)[max(size * 9 // 10, 1) - 1] for size, values in groups.items()}
+
+
+def test_a_key_filter_keeps_all_wanted_rows_and_hardly_any_others(spark):
+    kept = KeyFilter(spark.range(0, 10**6, 20), ["id"]).thin_out(spark.range(10**6))
+    wanted, others = kept.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)").first()
+    assert wanted == 50_000 and others < 100
+
+
+def test_null_is_a_key_like_any_other_when_picking_rows(spark):
+    rows = spark.createDataFrame([(1, "x", 1), (1, None, 2), (1, None, 3), (2, None, 4)], "a int, b string, id int")
+    assert sorted(row.id for row in among(rows, rows.where("id IN (2, 3)").select("a", "b")).collect()) == [2, 3]

@@ -6,7 +6,7 @@ from math import comb
 import numpy as np
 import pytest
 
-from feelift.inference.resampling import bootstrap_profit_interval, permutation_profit_test
+from feelift.inference.resampling import bootstrap_profit_interval, permutation_profit_test, split_without_replacement
 from feelift.queries import inference
 from tests.marketplace import at, by
 from tests.sql_check import SqlResults
@@ -76,6 +76,12 @@ def test_samples_have_exactly_their_size_although_blocks_draw_apart(spark):
     assert permutation_profit_test(devices).first().p_value < 0.001
 
 
+def test_drawing_without_replacement_has_the_right_spread_for_billions_of_devices():
+    taken = split_without_replacement(np.random.default_rng(1), 3 * 10**10, 10**10, np.full(20_000, 2 * 10**10))
+    spread = (2e10 * 0.75 * 0.25 * 0.5) ** 0.5
+    assert (taken.mean(), taken.std()) == pytest.approx((1.5e10, spread), abs=0.03 * spread)
+
+
 def test_raking_matches_reweighting_every_single_session(spark, messy_dir):
     sessions = defaultdict(list)
     for row in SqlResults(messy_dir).query("""
@@ -113,6 +119,13 @@ def test_a_chain_of_cookies_makes_one_person_but_nulls_and_other_entities_link_n
     }
 
 
+def test_a_chain_of_thousands_of_devices_is_one_person(market):
+    for link in range(6000):
+        market.session("s", device=f"d{link // 2}", fullvisitor_id=f"c{(link + 1) // 2}", priced=False)
+    persons = market.run(inference.identity_stitching).groupBy("person_id", "device_count", "cookie_count").count()
+    assert persons.collect() == [("d0", 3000, 3001, 3000)]
+
+
 def test_orders_count_for_the_variant_that_a_device_saw_first(market):
     market.session("first", variant="Variation2", device="d")
     market.session("second", variant="Control", device="d", when=at(minutes=1))
