@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
 from feelift.functions.distributions import chi_square_tail
 from feelift.operators.setup import by_experiment
-from feelift.terms import ARM, SESSION, TEST
+from feelift.sources.raw import Sources
+from feelift.terms import ARM, PRICING_SESSION, SESSION, TEST
+
+# Each system's source, and where it records the pricing session, the test and the variant.
+_ASSIGNMENT_RECORDS = {
+    "logs": ("pricing_logs", "customer.session.id", "inline(customer.experiments)"),
+    "sessions": ("app_sessions", PRICING_SESSION, "sessions.experiment_id", "sessions.variant"),
+    "orders": ("session_orders", "dps_sessionid", "experiment_id", "variant"),
+}
 
 
 def sample_ratio_check(exposures: DataFrame, setups: DataFrame, config: ExperimentConfig) -> DataFrame:
@@ -38,6 +49,38 @@ def sample_ratio_check(exposures: DataFrame, setups: DataFrame, config: Experime
     )
 
 
+def assignment_reconciliation(sources: Sources, config: ExperimentConfig) -> DataFrame:
+    """For each two systems, the pricing sessions of a test by whether both recorded the same variants for them.
+
+    Every variant counts as it is spelt. All three systems' records meet in a single aggregation.
+    """
+    records = (
+        config.restrict(sources[source]).selectExpr(f"'{system}'", "entity_id", *fields)
+        for system, (source, *fields) in _ASSIGNMENT_RECORDS.items()
+    )
+    variants = (
+        F.expr(f"nullif(sort_array(collect_set(if(system = '{system}', variant, NULL))), array()) AS {system}")
+        for system in _ASSIGNMENT_RECORDS
+    )
+    pairs = [f"'{left}_{right}', {left}, {right}" for left, right in combinations(_ASSIGNMENT_RECORDS, 2)]
+    return (
+        reduce(DataFrame.union, records)
+        .toDF("system", "entity_id", "session", "experiment_id", "variant")
+        .dropna()
+        .groupBy("session", *TEST)
+        .agg(*variants)
+        .selectExpr(*TEST, f"stack({len(pairs)}, {', '.join(pairs)}) AS (comparison, in_left, in_right)")
+        .groupBy(*TEST, "comparison")
+        .agg(
+            F.expr("count_if(in_left = in_right) AS agreeing"),
+            F.expr("count_if(in_left != in_right) AS disagreeing"),
+            F.expr("count_if(in_left IS NOT NULL AND in_right IS NULL) AS left_only"),
+            F.expr("count_if(in_left IS NULL AND in_right IS NOT NULL) AS right_only"),
+        )
+        .withColumn("disagreement_rate", F.expr("try_divide(disagreeing, agreeing + disagreeing)"))
+    )
+
+
 def parallel_test_overlap(pricing_logs: DataFrame, config: ExperimentConfig) -> DataFrame:
     """Devices by their variants in two tests that ran at once, with the counts that independence implies.
 

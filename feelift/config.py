@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feelift.terms import CONTROL, DAY, NON_TARGET, TREATED_SCOPE, WHOLE_TEST
+from feelift.terms import CONTROL, DAY, NON_TARGET, OTHER_GROUPS, TREATED_SCOPE, WHOLE_TEST
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,9 @@ class ExperimentConfig:
     ``scheme_combinations`` replaces the price schemes that the setups allow by an explicit list,
     each entry written like ``"TG1 | Control | 12"``. ``report_groups`` are the target groups that
     get their own columns in the wide report.
+
+    ``treated_groups`` and ``whole_test_groups`` choose whose orders make up the two combined scopes, and
+    ``scope_order`` is the order in which results list the scopes.
     """
 
     entities: Sequence[str] | None = None
@@ -34,6 +37,9 @@ class ExperimentConfig:
     variants: Sequence[str] = (CONTROL, "Variation1", "Variation2")
     scheme_combinations: Sequence[str] | None = None
     report_groups: Sequence[str] = ("TG1", "TG2", "TG3", "TG4")
+    treated_groups: Sequence[str] | None = None
+    whole_test_groups: Sequence[str] | None = None
+    scope_order: Sequence[str] = (NON_TARGET, OTHER_GROUPS, TREATED_SCOPE, WHOLE_TEST)
 
     def __post_init__(self) -> None:
         for field in fields(self):
@@ -52,6 +58,14 @@ class ExperimentConfig:
         """The scopes of the wide report, in column order."""
         return [NON_TARGET, *self.report_groups, TREATED_SCOPE, WHOLE_TEST]
 
+    def scope_sort_key(self) -> Column:
+        """Sorts ``target_group`` by ``scope_order``, TG2 before TG10. Scopes that it leaves out come last."""
+        order, scope = F.lit(list(self.scope_order)).cast("array<string>"), F.col("target_group")
+        number = F.regexp_extract(scope, r"^TG(\d+)$", 1).try_cast("bigint")
+        names = scope, F.when(number.isNotNull(), OTHER_GROUPS)
+        places = (F.nullifzero(F.array_position(order, name)) for name in names)
+        return F.struct(F.coalesce(*places, F.size(order) + 1), number, scope)
+
     def in_window(self, day: str = DAY) -> Column:
         """Whether a date column lies in the analysed days, both ends included."""
         return F.col(day).between(self.start_date, self.end_date)

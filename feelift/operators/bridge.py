@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feelift.config import ExperimentConfig
 from feelift.operators.aggregates import of_control, without_control
 from feelift.operators.grain import Grain
-from feelift.operators.kpis import scope_totals
+from feelift.operators.kpis import AMOUNTS, scope_totals
+from feelift.sources.scratch import materialize
 from feelift.terms import CELL
 
 # The parts of profit, as they follow from a row of order totals.
@@ -21,30 +23,45 @@ PARTS = {
 }
 
 
-def known_profit_totals(orders: DataFrame) -> DataFrame:
-    """The totals per scope and variant of the orders whose profit is known, so that its parts add up."""
-    return scope_totals(orders.where("gross_profit_local IS NOT NULL"), Grain.OVERALL)
+def profit_totals(orders: DataFrame, config: ExperimentConfig) -> DataFrame:
+    """Per scope and variant: ``all_orders``, and the totals of those whose profit is known, so that parts add up."""
+    orders = materialize(orders.select(*CELL, "order_id", *AMOUNTS.values()))
+    everything = scope_totals(orders, Grain.OVERALL, config, ["profit_local"])
+    known = scope_totals(orders.where("gross_profit_local IS NOT NULL"), Grain.OVERALL, config, list(AMOUNTS))
+    return everything.selectExpr(*CELL, "tot_orders AS all_orders").join(known, CELL, "left")
 
 
 def profit_bridge(totals: DataFrame, factors: DataFrame) -> DataFrame:
     """Split the user-corrected change in profit into the ``effect`` of each ``component``; they add up to it.
 
-    ``order_volume`` is what the extra or lost orders earn at Control's profit per order. The others
-    are changes per order, times the variation's corrected orders. ``other`` holds what revenue counts
-    differently from the reported fees.
+    ``order_volume`` is what the extra or lost orders earn at Control's profit per order. ``unknown_profit``
+    is no real change: it comes from a different share of orders whose profit is unknown and so counts as
+    nothing. The fees and costs are changes per order, times the variation's corrected orders of known
+    profit. ``other`` holds what revenue counts differently from the reported fees.
+
+    Every variation with users or orders in a scope has rows. Without a correction factor, effects are null.
     """
-    parts = PARTS | {"other": f"tot_profit_local - ({' + '.join(PARTS.values())})"}
-    per_order = {name: F.expr(f"double({total}) / tot_orders") for name, total in parts.items()}
-    corrected_orders = F.expr("tot_orders * (1 + corr_factor)")
-    extra_orders = corrected_orders - of_control("tot_orders", CELL)
+    parts = PARTS | {"other": f"zeroifnull(tot_profit_local) - ({' + '.join(PARTS.values())})"}
+
+    def usual(total: str, orders: str) -> Column:
+        """Control's value per order. If it has no such orders, the variation's own stands in."""
+        own = F.expr(f"try_divide(double({total}), {orders})")
+        return F.coalesce(of_control(own, CELL), own, F.lit(0.0))
+
+    def corrected(total: str) -> Column:
+        return F.expr(f"double({total}) * (1 + corr_factor)")
+
+    known_share, margin = usual("tot_orders", "all_orders"), usual("tot_profit_local", "tot_orders")
+    orders, known_orders = corrected("all_orders"), corrected("tot_orders")
     effects = {
-        "order_volume": extra_orders * of_control(F.expr("double(tot_profit_local) / tot_orders"), CELL),
-        **{name: corrected_orders * (value - of_control(value, CELL)) for name, value in per_order.items()},
+        "order_volume": (orders - of_control("all_orders", CELL)) * known_share * margin,
+        "unknown_profit": (known_orders - orders * known_share) * margin,
+        **{name: corrected(total) - known_orders * usual(total, "tot_orders") for name, total in parts.items()},
     }
     return (
-        totals.join(factors, CELL, "left")
+        factors.join(totals, CELL, "full")
+        .fillna(0, ["all_orders", "tot_orders"])
         .withColumns(effects)
         .transform(without_control)
-        .where("order_volume IS NOT NULL")
         .unpivot(CELL, list(effects), "component", "effect")
     )

@@ -13,8 +13,22 @@ from feelift.functions.time import SECOND
 from feelift.operators.aggregates import exact_median
 from feelift.operators.conversion import AT_VENDOR
 from feelift.operators.joins import join_back
+from feelift.operators.pricing import PRICE_KEY
+from feelift.operators.setup import with_target_group
 from feelift.sources.scratch import materialize
-from feelift.terms import ARM, CELL, CHECKOUT, DAY, DEVICE, PURCHASE, SESSION, SHOP_PAGE, TEST
+from feelift.terms import (
+    ARM,
+    CELL,
+    CHECKOUT,
+    DAY,
+    DEVICE,
+    LIST_PAGE_CALL,
+    PRICING_SESSION,
+    PURCHASE,
+    SESSION,
+    SHOP_PAGE,
+    TEST,
+)
 
 NO_PURCHASE = "none"
 
@@ -52,6 +66,31 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def listing_click_through(quotes: DataFrame, events: DataFrame, groups: DataFrame) -> DataFrame:
+    """How many vendors that a session saw priced on a list page it then opened, and how many it bought from.
+
+    Some event follows an impression exactly if the last one does, so both sides are reduced before they meet.
+    """
+    steps = {"opened": SHOP_PAGE, "bought": PURCHASE}
+    impressions = (
+        quotes.where(F.col("endpoint") == LIST_PAGE_CALL)
+        .groupBy(*PRICE_KEY, "variant")
+        .agg(F.min("created_at").alias("shown"))
+    )
+    last_steps = (
+        events.where(F.col("event_action").isin(*steps.values()))
+        .withColumnRenamed(PRICING_SESSION, "dps_session_id")
+        .groupBy(*PRICE_KEY)
+        .agg(*(F.expr(f"max(if(event_action = '{step}', event_time, NULL)) AS {name}") for name, step in steps.items()))
+    )
+    return (
+        with_target_group(impressions.join(last_steps, PRICE_KEY, "left"), groups, "vendor_code")
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("impressions"), *(F.expr(f"count_if({name} >= shown) AS {name}") for name in steps))
+        .withColumns({"open_rate": F.expr("opened / impressions"), "buy_rate": F.expr("bought / impressions")})
+    )
+
+
 def group_switching(events: DataFrame) -> DataFrame:
     """Sessions by the target group that they looked at first and the one that they then bought in."""
     session = [SESSION, *ARM]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feelift.config import ExperimentConfig
 from feelift.functions.decimals import exact_sum, half_even, quotient
 from feelift.operators.aggregates import of_control
 from feelift.operators.grain import Grain, keys_of
@@ -91,16 +92,20 @@ def order_totals(
     )
 
 
-def _in_scopes(rows: DataFrame) -> DataFrame:
-    """An order counts in its own group, in the whole test and, at a target-group vendor, in TS."""
+def _in_scopes(rows: DataFrame, config: ExperimentConfig) -> DataFrame:
+    """An order counts in its own group and in each combined scope that has this group as a member."""
     group = F.col("target_group")
-    scopes = F.array(group, F.lit(WHOLE_TEST), F.when(group != NON_TARGET, TREATED_SCOPE))
+    in_whole_test = F.lit(True) if config.whole_test_groups is None else group.isin(*config.whole_test_groups)
+    treated = group != NON_TARGET if config.treated_groups is None else group.isin(*config.treated_groups)
+    scopes = F.array(group, F.when(in_whole_test, WHOLE_TEST), F.when(treated, TREATED_SCOPE))
     return rows.withColumn("target_group", F.explode(scopes)).where("target_group IS NOT NULL")
 
 
-def scope_totals(orders: DataFrame, grain: Grain) -> DataFrame:
+def scope_totals(
+    orders: DataFrame, grain: Grain, config: ExperimentConfig, measures: Sequence[str] = (*AMOUNTS, *MEANS)
+) -> DataFrame:
     """The totals of cleaned orders per scope and variant."""
-    return order_totals(orders, grain.keys, lambda rows: _in_scopes(grain.spread(rows)), grain.keys)
+    return order_totals(orders, grain.keys, lambda rows: _in_scopes(grain.spread(rows), config), grain.keys, measures)
 
 
 def _divisor(average: str) -> Column:

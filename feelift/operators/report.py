@@ -88,3 +88,14 @@ def long_report(overall_measures: DataFrame, pvalues: DataFrame) -> DataFrame:
     """The published variables with one row per scope and variation, for any number of target groups."""
     deltas = without_control(with_deltas(overall_measures.where(_is_published())))
     return deltas.join(pvalues.select(*COMPARISON, "p_value"), COMPARISON, "left")
+
+
+def ordered_report(overall_measures: DataFrame, pvalues: DataFrame, config: ExperimentConfig) -> DataFrame:
+    """Every measure of every variant, Control included, with the ``scope_position`` of its scope in the test."""
+    position = F.dense_rank().over(Window.partitionBy(*TEST).orderBy(config.scope_sort_key()))
+    changes = (F.when(F.col("variant") != CONTROL, F.col(name)).alias(name) for name in ("delta_abs", "delta_pct"))
+    return (
+        with_deltas(overall_measures)
+        .select(*COMPARISON, position.alias("scope_position"), F.col("variant_value").alias("kpi_value"), *changes)
+        .join(pvalues.select(*COMPARISON, "p_value"), COMPARISON, "left")
+    )

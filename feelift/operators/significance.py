@@ -104,13 +104,15 @@ def sequential_pvalues(cumulative: DataFrame, typical_effect: float = 0.02) -> D
     """P-values for the change in cumulative conversion that stay valid when they are read every day.
 
     This is the mixture sequential probability ratio test (Johari and others, 2017), with a normal
-    prior of spread ``typical_effect`` on the difference in rates. Its p-value never rises again.
+    prior of spread ``typical_effect`` on the difference in rates. Its p-value never rises again, and is
+    null until the first day on which there is something to test.
     """
     keys = [*ARM, "as_of_date"]
     x, n, x_control, n_control = map(F.col, ("transactions", "shop_menu_sessions", "x_control", "n_control"))
     change, variance = proportion_change(x, n, x_control, n_control)
     mixed = variance + typical_effect**2
     inverse_odds = F.sqrt(mixed / variance) * F.exp(change**2 / 2 * (1 / mixed - 1 / variance))
+    p_value = F.when(inverse_odds > 1, 1.0).otherwise(inverse_odds)
     so_far = Window.partitionBy(*ARM).orderBy("as_of_date")
     return (
         cumulative.withColumns({"x_control": of_control(x, keys), "n_control": of_control(n, keys)})
@@ -119,7 +121,7 @@ def sequential_pvalues(cumulative: DataFrame, typical_effect: float = 0.02) -> D
             *keys,
             change.alias("cvr3_change"),
             F.col("p_value").alias("fixed_p_value"),
-            half_even(F.min(F.least(inverse_odds, F.lit(1.0))).over(so_far)).alias("sequential_p_value"),
+            half_even(F.min(p_value).over(so_far)).alias("sequential_p_value"),
         )
     )
 

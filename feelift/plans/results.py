@@ -27,14 +27,15 @@ def with_factors(
 
 def kpi_table(tables: ExperimentTables, grain: Grain) -> DataFrame:
     """The 40 KPIs. Of the sessions, this counts nothing but the users."""
-    return kpis.corrected_kpis(*with_factors(tables, lambda orders: kpis.scope_totals(orders, grain), grain))
+    totals, factors = with_factors(tables, lambda orders: kpis.scope_totals(orders, grain, tables.config), grain)
+    return kpis.corrected_kpis(totals, factors)
 
 
 def overall_measures(tables: ExperimentTables) -> DataFrame:
     """Every overall KPI and conversion measure as a row, without the work for daily values."""
     totals, conversions = in_parallel(
         tables.spark,
-        lambda: kpis.scope_totals(tables.clean_orders, Grain.OVERALL),
+        lambda: kpis.scope_totals(tables.clean_orders, Grain.OVERALL, tables.config),
         lambda: materialize(conversion.conversion_table(tables.funnel_counts(Grain.OVERALL))),
     )
     corrected = kpis.corrected_kpis(totals, kpis.correction_factors(conversions))
@@ -53,7 +54,7 @@ def results(tables: ExperimentTables) -> Results:
     """Evaluate the tests from their cleaned orders and their overall and daily conversion tables."""
     totals, conversions = in_parallel(
         tables.spark,
-        lambda: kpis.scope_totals(tables.clean_orders, Grain.BOTH),
+        lambda: kpis.scope_totals(tables.clean_orders, Grain.BOTH, tables.config),
         lambda: tables.cvr_per_day.unionByName(tables.cvr_overall, allowMissingColumns=True),
     )
     corrected = materialize(kpis.corrected_kpis(totals, kpis.correction_factors(conversions)))

@@ -44,7 +44,7 @@ def scheme_mismatch_rates(spark: SparkSession, data_dir: str, config: Experiment
     """The orders and events that each group and variant loses to missing or wrong price schemes."""
     tables = ExperimentTables.read(spark, data_dir, config)
     priced = tables.using(last_price_seen=tables.target_vendor_prices).sessions_with_price
-    return pricing.scheme_mismatch_rates(tables.order_fact, priced, tables.valid_schemes)
+    return pricing.scheme_mismatch_rates(tables.order_fact, priced, tables.lookups["schemes"])
 
 
 def scheme_switches(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -63,6 +63,11 @@ def sample_ratio_check(spark: SparkSession, data_dir: str, config: ExperimentCon
     return assignment.sample_ratio_check(tables.exposures, tables.setups, config)
 
 
+def assignment_reconciliation(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Whether the pricing service, the app tracker and the order system recorded the same variants."""
+    return assignment.assignment_reconciliation(RawSources(spark, data_dir), config)
+
+
 def parallel_test_overlap(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Whether tests that ran on the same devices assigned their variants independently."""
     return assignment.parallel_test_overlap(RawSources(spark, data_dir)["pricing_logs"], config)

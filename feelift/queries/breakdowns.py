@@ -40,6 +40,12 @@ def ordered_funnel(spark: SparkSession, data_dir: str, config: ExperimentConfig
     return journeys.ordered_funnel(ExperimentTables.read(spark, data_dir, config).clean_events)
 
 
+def listing_click_through(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """Vendors priced on a list page followed to page view and purchase, to see whether prices deter the click."""
+    tables = ExperimentTables.read(spark, data_dir, config)
+    return journeys.listing_click_through(tables.quotes, tables.events, tables.lookups["groups"].distinct())
+
+
 def group_switching(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Cannibalisation: the group in which sessions bought, given the group that they looked at first."""
     return journeys.group_switching(ExperimentTables.read(spark, data_dir, config).clean_events)
@@ -56,6 +62,6 @@ def sequential_conversion(spark: SparkSession, data_dir: str, config: Experiment
 
 
 def profit_bridge(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
-    """Each variation's change in profit, split into order volume, each fee and delivery cost."""
+    """Each variation's change in profit, split into order volume, each fee, delivery cost and unknown profits."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    return bridge.profit_bridge(*with_factors(tables, bridge.known_profit_totals))
+    return bridge.profit_bridge(*with_factors(tables, lambda orders: bridge.profit_totals(orders, config)))

@@ -28,9 +28,13 @@ def definitions() -> dict[str, str]:
         name: use.sub(lambda found: macros[found[1]].format(*found[2].split(", ")), sql)
         for name, sql in _read_all(_FOLDER).items()
     }
-    # Conversion by location is the usual chain, started from fewer events.
+    # Two results are the usual chains with one step exchanged.
     located = results | {"session_events": results["located_session_events"]}
-    return results | {"cvr_by_location": _with_inputs(results["cvr_overall"], located)}
+    chosen = results | {"orders_in_scopes": results["orders_in_chosen_scopes"]}
+    return results | {
+        "cvr_by_location": _with_inputs(results["cvr_overall"], located),
+        "chosen_group_analysis": _with_inputs(results["ordered_kpis"], chosen),
+    }
 
 
 def inputs_of(sql: str, results: Mapping[str, str]) -> list[str]:

@@ -26,7 +26,7 @@ def corr_factor_per_day(spark: SparkSession, data_dir: str, config: ExperimentCo
 def order_kpis(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Uncorrected totals and per-order averages of the cleaned orders, per scope and variant."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    return kpis.order_kpis(kpis.scope_totals(tables.clean_orders, Grain.OVERALL))
+    return kpis.order_kpis(kpis.scope_totals(tables.clean_orders, Grain.OVERALL, config))
 
 
 def kpi_overall(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:

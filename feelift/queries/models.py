@@ -69,4 +69,4 @@ def order_kpis_with_filled_costs(spark: SparkSession, data_dir: str, config: Exp
     tables = ExperimentTables.read(spark, data_dir, config)
     predictions = delivery_cost_model(spark, data_dir)
     filled = costs.fill_costs(tables.delivery_costs, predictions, tables.sources["session_orders"])
-    return order_kpis(scope_totals(tables.using(delivery_costs=filled).clean_orders, Grain.OVERALL))
+    return order_kpis(scope_totals(tables.using(delivery_costs=filled).clean_orders, Grain.OVERALL, config))

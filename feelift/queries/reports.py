@@ -14,6 +14,13 @@ from feelift.plans.job import AnalysisJob
 from feelift.plans.results import kpi_table, overall_measures, results
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.scratch import materialize
+from feelift.terms import DAY, NON_TARGET, TEST
+
+# Combined scopes that hold exactly the groups which the wide report has columns for.
+REPORTED_GROUPS_ONLY = ExperimentConfig(
+    treated_groups=DEFAULT.report_groups, whole_test_groups=(*DEFAULT.report_groups, NON_TARGET)
+)
+CHOSEN_DAILY_KPIS = "chosen_group_kpi_per_day"
 
 
 def variant_deltas(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -27,6 +34,25 @@ def kpi_pvalues(spark: SparkSession, data_dir: str, config: ExperimentConfig = D
     return significance.kpi_pvalues(kpi_table(tables, Grain.PER_DAY))
 
 
+def kpi_pvalues_pairwise(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """The signed-rank tests with only those days left out of a comparison on which its KPI is null."""
+    tables = ExperimentTables.read(spark, data_dir, config)
+    return significance.kpi_pvalues(kpi_table(tables, Grain.PER_DAY), skip_incomplete=False)
+
+
+def chosen_group_analysis(
+    spark: SparkSession, data_dir: str, config: ExperimentConfig = REPORTED_GROUPS_ONLY, output_dir: str | None = None
+) -> DataFrame:
+    """KPIs, deltas and p-values with chosen groups in the combined scopes; also publishes the sorted daily KPIs."""
+    job = AnalysisJob(spark, data_dir, config, output_dir)
+    kpis = materialize(kpi_table(job.tables, Grain.BOTH))
+    # One file, so that the order survives. Its rows are per test, day, scope and variant, whatever the traffic.
+    daily = daily_part(kpis).repartition(1).sortWithinPartitions(*TEST, DAY, config.scope_sort_key(), "variant")
+    job.save(CHOSEN_DAILY_KPIS, daily)
+    job.store.export(CHOSEN_DAILY_KPIS)
+    return report.ordered_report(measures(overall_part(kpis)), significance.kpi_pvalues(daily_part(kpis)), config)
+
+
 def cvr_pvalues(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """A two-proportion test of each conversion rate, for each variation against Control."""
     tables = ExperimentTables.read(spark, data_dir, config)

@@ -13,6 +13,7 @@ WITH paired AS (
     FROM paired
 )
 SELECT entity_id, experiment_id, variant, as_of_date, change AS cvr3_change, p_value AS fixed_p_value,
-    round(exp(-greatest(max(evidence) OVER so_far, 0)), 4) AS sequential_p_value
+    if(count(evidence) OVER so_far > 0, round(exp(-greatest(max(evidence) OVER so_far, 0)), 4), NULL)
+        AS sequential_p_value
 FROM weighed
 WINDOW so_far AS (PARTITION BY entity_id, experiment_id, variant ORDER BY as_of_date)

@@ -8,12 +8,15 @@ NO_VENDOR = "Unknown"  # an event that happens before a vendor is chosen
 TREATED_SCOPE = "TS"  # everything that met a target-group vendor
 WHOLE_TEST = "TGx_Non_TG"  # target groups and other vendors together
 
+OTHER_GROUPS = "TG*"  # in an order of scopes: all target groups that it does not name, by number
+
 # Values of event_action, in funnel order.
 SHOP_LIST = "shop_list.loaded"
 SHOP_PAGE = "shop_details.loaded"
 CHECKOUT = "checkout.loaded"
 PURCHASE = "transaction"
 
+LIST_PAGE_CALL = "MultipleFee"  # endpoint of a pricing call for a whole list of vendors
 COMPLETED = "completed"  # delivery_status of an order that reached the customer
 
 DAY = "created_date"

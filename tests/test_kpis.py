@@ -1,9 +1,10 @@
 import pytest
 
+from feelift import ExperimentConfig
 from feelift.operators.kpis import KPIS
 from feelift.queries import breakdowns, kpis, reports
 from feelift.terms import SHOP_PAGE
-from tests.marketplace import by
+from tests.marketplace import SCHEMES, by, setup_row
 
 
 def add_users(market, **users):
@@ -55,3 +56,40 @@ def test_the_bridge_separates_lost_orders_from_a_higher_fee(market):
     assert {name: effect for name, effect in effects.items() if effect} == pytest.approx(
         {"order_volume": -10.0, "delivery_fee": 3.0}
     )
+
+
+def test_the_bridge_tells_missing_costs_from_lost_orders_even_if_all_are_lost(market):
+    add_users(market, Control=2, Variation1=2, Variation2=2)
+    for number in range(4):
+        market.order(number)
+        market.order(10 + number, variant="Variation1", cost=3.0 if number < 2 else None)
+    effects = by(market.run(breakdowns.profit_bridge).where("target_group = 'TG1'"), "variant component", "effect")
+    assert {key: effect for key, effect in effects.items() if effect} == pytest.approx(
+        {("Variation1", "unknown_profit"): -10.0, ("Variation2", "order_volume"): -20.0}
+    )
+
+
+def test_the_bridge_adds_up_to_the_reported_change_in_profit(spark, messy_dir):
+    cell = "entity_id experiment_id target_group variant"
+    sums = by(breakdowns.profit_bridge(spark, messy_dir).groupBy(*cell.split()).sum("effect"), cell, "sum(effect)")
+    deltas = reports.variant_deltas(spark, messy_dir).where("variable = 'tot_profit_local_adj'")
+    reported = by(deltas.dropna(subset="delta_abs"), cell, "delta_abs")
+    assert reported and {key: sums[key] for key in reported} == pytest.approx(reported, abs=2e-4)
+
+
+def test_combined_scopes_hold_only_the_chosen_groups_and_scopes_are_listed_in_order(spark, market, store):
+    market.rows["experiment_setups"] = [setup_row(number, [f"v{number}"], SCHEMES["a"]) for number in range(1, 11)]
+    for number, vendor in enumerate(["v2", "v10", "v10", "other"]):
+        market.order(number, vendor, scheme_id=10)
+
+    def orders_by_scope(config):
+        rows = market.run(reports.chosen_group_analysis, config, store.root).where("variable = 'tot_orders'")
+        listed = [scope for _, scope in sorted(by(rows, "scope_position", "target_group kpi_value").items())]
+        daily = spark.read.parquet(f"{store.root}/published/{reports.CHOSEN_DAILY_KPIS}")
+        assert daily.select("target_group", "tot_orders").collect() == listed
+        return listed
+
+    usual = [("Non_TG", 1), ("TG2", 1), ("TG10", 2), ("TS", 1), ("TGx_Non_TG", 2)]
+    assert orders_by_scope(reports.REPORTED_GROUPS_ONLY) == usual
+    other = ExperimentConfig(treated_groups=["TG10", "TG99"], whole_test_groups=[], scope_order=["TS", "TG10", "TG*"])
+    assert orders_by_scope(other) == [("TS", 2), ("TG10", 2), ("TG2", 1), ("Non_TG", 1)]

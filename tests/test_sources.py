@@ -1,11 +1,16 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feelift import RawSources
+from feelift import ExperimentTables, RawSources
+from feelift.incremental.daily_kpis import refresh_daily_kpis
 from feelift.plans.job import AnalysisJob
-from feelift.queries import jobs
-from feelift.sources.validation import SchemaMismatch, check_schemas
+from feelift.queries import conversion, jobs, orders, sessions
+from feelift.sources.ingestion import sources_between
+from feelift.sources.schemas import GROWING_SOURCES
+from feelift.sources.validation import SchemaMismatch, check_landed_files, check_schemas
 from tests.marketplace import at, by, day
 
 
@@ -29,6 +34,47 @@ def test_all_schema_problems_are_named_at_once_and_extra_columns_are_not_among_t
     ]
 
 
+def test_a_renamed_column_stops_every_writing_job_and_leaves_the_old_table(spark, market, store):
+    market.order(1)
+    sources = RawSources(spark, market.save())
+    orders.clean_orders(spark, sources.data_dir, output_dir=store.root)
+    for name, column in [("session_orders", "delivery_status"), ("app_sessions", "platform")]:
+        pq.write_table(sources[name].withColumnRenamed(column, "renamed").toArrow(), sources.path(name))
+    for query in (orders.clean_orders, sessions.enriched_sessions, conversion.cvr_overall, jobs.ingest_sources_by_day):
+        with pytest.raises(SchemaMismatch, match="(delivery_status|platform) is missing"):
+            query(spark, sources.data_dir, output_dir=store.root)
+    with pytest.raises(SchemaMismatch):
+        refresh_daily_kpis(store, ExperimentTables.read(spark, sources.data_dir))
+    with pytest.raises(SchemaMismatch):
+        check_landed_files(spark, "app_sessions", sources.path("app_sessions"))
+    assert store.read("clean_orders").count() == 1
+
+
+def test_ingestion_keeps_every_row_and_dates_finance_records_by_their_first_order(spark, market, store):
+    market.order(1, when=at(days=1))
+    market.rows["session_orders"].append(market.order(2, when=at(days=3)) | {"created_date": day(2)})
+    market.rows["warehouse_orders"] += 2 * [market.rows["warehouse_orders"][0] | {"order_id": "no such order"}]
+    for vendors in ([], [], None):
+        market.call("s", {}, vendors=vendors)
+    for _ in range(2):
+        counts = market.run(jobs.ingest_sources_by_day, store.root).where("table_name = 'warehouse_orders'")
+        assert by(counts, "source_date", "row_count") == {day(1): 1, day(2): 1, None: 2}
+    tables = market.tables()
+    for name in GROWING_SOURCES:
+        stored = store.read(name).select(*tables.sources[name].columns)
+        assert Counter(map(repr, stored.collect())) == Counter(map(repr, tables.sources[name].collect()))
+
+    one_day = sources_between(store, day(1), day(1))
+    assert all(f"={day(1)}/" in path for rows in one_day.values() for path in rows.inputFiles())
+    assert by(tables.with_sources(**one_day).clean_orders, "order_id", "gross_profit_local") == {1: 5.0}
+
+
+def test_rows_that_differ_by_a_microsecond_or_a_null_are_no_repeats(market):
+    for when, customer in [(at(), None), (at(), {}), (at(seconds=1e-6), None)]:
+        market.call("s", {}, when=when, customer=customer)
+    assert by(market.run(jobs.source_validation), "table_name", "row_count repeated_rows")["pricing_logs"] == (3, 0)
+
+
 def test_the_profile_tells_null_lists_from_empty_ones_and_handles_empty_tables(market):
     for vendors in ([], [], None):
         market.call("s", {}, vendors=vendors)
