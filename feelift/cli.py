@@ -6,32 +6,35 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift import queries
-from feelift.config import ExperimentConfig
-from feelift.incremental.costs import merge_cost_load
+from feelift.config import DEFAULT, ExperimentConfig
+from feelift.incremental.costs import COSTS, merge_cost_load
 from feelift.incremental.daily_kpis import DAILY_KPIS, refresh_daily_kpis
 from feelift.plans.job import REPORT, TABLES, AnalysisJob
 from feelift.plans.tables import ExperimentTables
 from feelift.session import build_session
 from feelift.sources.raw import RawSources, read_stream
+from feelift.sources.schemas import DELIVERY_SOURCES
 from feelift.sources.store import TableStore
+from feelift.sources.validation import check_landed_files, check_schemas
 from feelift.streaming import activity, daily, prices, quotes
 
 # Each live table with its job and the sources that the job streams.
 _STREAMS = {
-    prices.LAST_PRICE: (prices.stream_last_price, ["pricing_logs"]),
+    prices.LAST_PRICE.name: (prices.stream_last_price, ["pricing_logs"]),
     prices.SCHEME_MONITOR: (prices.stream_scheme_monitor, ["pricing_logs"]),
     daily.ORDER_TOTALS: (daily.stream_order_totals, ["session_orders"]),
     daily.FUNNEL: (daily.stream_funnel, ["app_sessions"]),
     quotes.ORDER_QUOTES: (quotes.stream_order_quotes, ["session_orders", "pricing_logs"]),
-    activity.DEVICE_ACTIVITY: (activity.stream_device_activity, ["pricing_logs"]),
+    activity.DEVICE_ACTIVITY.name: (activity.stream_device_activity, ["pricing_logs"]),
 }
+_JOURNALS = {journal.name: journal for journal in (prices.LAST_PRICE, activity.DEVICE_ACTIVITY, COSTS)}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -53,9 +56,35 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command is _list:
         _list()
         return
-    given = {field.name: getattr(options, field.name) for field in fields(ExperimentConfig) if field.name in options}
-    config = ExperimentConfig(**given)
-    options.command(spark or build_session(), config, options)
+    options.command(spark or build_session(), replace(DEFAULT, **_given(options)), options)
+
+
+def _given(options: argparse.Namespace) -> dict[str, object]:
+    """The parameters of the analysis that the command line sets."""
+    return {field.name: getattr(options, field.name) for field in fields(ExperimentConfig) if field.name in options}
+
+
+def _refuse(job: str, unusable: Collection[str]) -> None:
+    if unusable:
+        raise SystemExit(f"{job} cannot use {', '.join(map(_flag, sorted(unusable)))}")
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+def _watched(config: ExperimentConfig) -> tuple[ExperimentConfig, set[str]]:
+    """The same parameters, and a set that gains the name of each one that is read."""
+    read = set()
+
+    class Watched(ExperimentConfig):
+        def __getattribute__(self, name: str):
+            read.add(name)
+            return super().__getattribute__(name)
+
+    watched = Watched(**asdict(config))
+    read.clear()
+    return watched, read
 
 
 def _list() -> None:
@@ -67,32 +96,53 @@ def _list() -> None:
 def _run(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Extract the tables and publish the report."""
     job = AnalysisJob(spark, options.data, config, options.output)
-    job.run(options.resume, options.stop_after)
+    job.run(options.resume, options.stop_after, options.view)
     print(f"complete in {job.store.root}: {', '.join(filter(job.is_current, (*TABLES, REPORT)))}")
 
 
 def _query(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Run one query, and show or export its result."""
     query = named_queries()[options.name]
-    _deliver(query(spark, options.data, **_accepted(query, config=config, output_dir=options.output)), options)
+    parameters = inspect.signature(query).parameters
+    _refuse(options.name, ["output"] if options.output and "output_dir" not in parameters else [])
+    if "config" in parameters:
+        config = replace(parameters["config"].default, **_given(options))
+    else:
+        _refuse(options.name, _given(options))
+    config, read = _watched(config)
+    result = query(spark, options.data, **_accepted(query, config=config, output_dir=options.output))
+    result = _sorted(result, config, options)
+    _refuse(options.name, _given(options).keys() - read)
+    _deliver(result, options)
 
 
 def _show(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Show or export a stored table."""
-    _deliver(TableStore(spark, options.output).read(options.name), options)
+    store = TableStore(spark, options.output)
+    rows = _JOURNALS[options.name].read(store) if options.name in _JOURNALS else store.read(options.name)
+    _deliver(_sorted(rows, config, options), options)
+
+
+def _compact(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
+    """Merge the batches of an upserted table, while its job is not running."""
+    _JOURNALS[options.name].compact(TableStore(spark, options.output))
 
 
 def _refresh_kpis(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Refresh the stored daily KPIs."""
     store, arrivals = TableStore(spark, options.output), options.arrivals
     new_rows = RawSources(spark, arrivals).present() if arrivals else None
+    if new_rows:
+        check_schemas(RawSources(spark, arrivals), new_rows)
     refresh_daily_kpis(store, ExperimentTables.read(spark, options.data, config), new_rows)
     print(f"{DAILY_KPIS} holds {len(store.partitions(DAILY_KPIS))} days")
 
 
 def _merge_costs(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Merge the load in the data folder into the stored delivery costs."""
+    _refuse("merge-costs", _given(options).keys() - {"entities", "start_date", "end_date"})
     load, store = RawSources(spark, options.data), TableStore(spark, options.output)
+    check_schemas(load, DELIVERY_SOURCES)
     merged = merge_cost_load(store, options.load, load["delivery_timings"], load["logistics_orders"], config)
     print(f"load {options.load} {'merged' if merged else 'was merged before'}")
 
@@ -100,8 +150,11 @@ def _merge_costs(spark: SparkSession, config: ExperimentConfig, options: argpars
 def _stream(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Keep a live table up to date from arriving files."""
     job, streamed = _STREAMS[options.name]
-    streams = [read_stream(spark, name, f"{options.landing}/{name}", options.files_per_batch) for name in streamed]
     static = _accepted(job, static=ExperimentTables.read(spark, options.data, config))
+    _refuse(options.name, [] if static else _given(options))
+    for name in streamed:
+        check_landed_files(spark, name, f"{options.landing}/{name}")
+    streams = [read_stream(spark, name, f"{options.landing}/{name}", options.files_per_batch) for name in streamed]
     job(*streams, **static, store=TableStore(spark, options.output), every=options.every).awaitTermination()
 
 
@@ -109,9 +162,12 @@ def _accepted(function: Callable, **offered: object) -> dict[str, object]:
     return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
 
 
+def _sorted(result: DataFrame, config: ExperimentConfig, options: argparse.Namespace) -> DataFrame:
+    keys = [config.scope_sort_key() if name == "target_group" else name for name in options.order_by or []]
+    return result.orderBy(*keys) if keys else result
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.order_by:
-        result = result.orderBy(*options.order_by)
     if options.export:
         result.write.save(options.export, format=options.format, header=True)
     else:
@@ -122,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     analysis = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
     analysis.add_argument("--data", required=True, help="folder of the raw sources, or catalog:<database>")
     for field in fields(ExperimentConfig):
-        flag, usual = "--" + field.name.replace("_", "-"), f"default: {field.default or 'as in the setups'}"
+        flag, usual = _flag(field.name), f"default: {field.default or 'as in the setups'}"
         if isinstance(field.default, date):
             analysis.add_argument(flag, type=date.fromisoformat, metavar="DATE", help=usual)
         else:
@@ -134,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    delivery.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result first")
+    delivery.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort first; scopes go in scope order")
     delivery.add_argument("--export", help="write the whole result to this new folder instead")
     delivery.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
 
@@ -152,12 +208,14 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, analysis, stored)
     run.add_argument("--resume", action="store_true", help="keep complete tables made with the same parameters")
     run.add_argument("--stop-after", choices=TABLES, metavar="TABLE", help="extract only up to this table")
+    run.add_argument("--view", help="also offer the report as a catalog view of this name")
 
     query = add(_query, analysis, delivery)
     query.add_argument("name", choices=named_queries(), metavar="QUERY")
     query.add_argument("--output", help="folder for the tables that the query stores")
 
     add(_show, stored, delivery).add_argument("name", metavar="TABLE")
+    add(_compact, stored).add_argument("name", choices=_JOURNALS)
 
     refresh = add(_refresh_kpis, analysis, stored)
     refresh.add_argument("--arrivals", help="folder with only the new rows; without it, all days are rebuilt")

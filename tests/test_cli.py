@@ -32,10 +32,30 @@ def test_a_run_can_stop_and_resume_and_its_report_can_be_exported(cli, spark, tm
 
 
 def test_a_query_takes_the_parameters(cli):
-    shown = cli("query delivery_costs {data} --start-date 2022-05-11 --test-ids 1 2")
+    shown = cli("query delivery_costs {data} --start-date 2022-05-11")
     assert "code-2" in shown and "code-1" not in shown
 
 
+@pytest.mark.parametrize(
+    ("command", "option"),
+    [
+        ("query active_entities {data} --entities x", "--entities"),
+        ("query delivery_costs {data} --entities x --test-ids 1 2", "--test-ids"),
+        ("query delivery_costs {data} {output}", "--output"),
+        ("merge-costs {data} {output} --load 1 --variants x", "--variants"),
+        ("stream live_device_activity {data} {output} --landing unused --entities x", "--entities"),
+    ],
+)
+def test_an_option_that_would_have_no_effect_is_refused(cli, command, option):
+    with pytest.raises(SystemExit, match=f"cannot use {option}$"):
+        cli(command)
+
+
+def test_scopes_are_sorted_in_scope_order(cli):
+    shown = cli("query order_kpis {data} --test-ids 1 2 --order-by target_group")
+    assert shown.index("|TG1") < shown.index("|TS") < shown.index("|TGx_Non_TG")
+
+
 def test_stored_tables_can_be_kept_current(cli, market, store, tmp_path):
     assert cli("merge-costs {data} {output} --load 1") == "load 1 merged\n"
     assert cli("merge-costs {data} {output} --load 1") == "load 1 was merged before\n"
@@ -44,4 +64,5 @@ def test_stored_tables_can_be_kept_current(cli, market, store, tmp_path):
     write_rows(tmp_path / "landing" / "pricing_logs" / "0.parquet", "pricing_logs", market.rows["pricing_logs"])
     for table in ("live_last_price", "live_device_activity"):
         cli(f"stream {table} {{data}} {{output}} --landing {tmp_path}/landing")
+        cli(f"compact {table} {{output}}")
         assert store.read(table).count() == 1
