@@ -166,6 +166,7 @@ def _add_visit(market: Marketplace, dice: _Dice) -> None:
             schemes = {shown: dice.mostly(_scheme(shown, variant), 7, None) for shown in (vendor, "b")}
             moment = when + (at(seconds=seconds) - at())
             call = market.call(pricing_session, schemes, variant, moment, dice.place(), device, **common)
+            call["endpoint"] = "MultipleFee" if len(schemes) > 1 else "SingleFee"
             call["customer"]["experiments"] = [
                 {"id": test_id, "variant": variant},
                 {"id": dice.randint(1, 4), "variant": dice.choice(VARIANTS)},
