@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 
 from feelift.operators.joins import join_back
 
+_FEWEST_ROWS_PER_SECTION = 256
+
+
+def sections_for(rows: int) -> int:
+    """Into how many even sections to cut a group, so that no task sorts much more than the root of its size."""
+    return min(rows // _FEWEST_ROWS_PER_SECTION, math.isqrt(rows)) + 1
+
 
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, group: Sequence[str], section: Column, order: Sequence[str | Column]
