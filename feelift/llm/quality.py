@@ -58,8 +58,11 @@ class Features:
 
     def shares(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The distinct buckets of a text, and the share of its n-grams in each."""
-        buckets, counts = np.unique(np.concatenate([np.empty(0, np.int64), *self.buckets(text)]), return_counts=True)
-        return buckets.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)
+        counts = np.zeros(2**self.bucket_bits, np.int32)
+        for buckets in self.buckets(text):
+            np.add.at(counts, buckets, np.int32(1))
+        filled = np.flatnonzero(counts > 0).astype(np.int32)
+        return filled, (counts[filled] / counts[filled].sum()).astype(np.float32)
 
 
 @dataclass(frozen=True)
