@@ -1,8 +1,14 @@
 """Finding licence notices with an exact set-similarity join between blocks of text and templates.
 
 The join follows PPJoin (Xiao, Wang, Lin and Yu, 2008), with containment of the template as its measure.
-Words are ordered by their frequency in the whole corpus, rarest first, and three filters discard only
-pairs that cannot reach the threshold. Only DataFrame functions run on the executors.
+Words are ordered by their frequency in the whole corpus, rarest first. Three filters then discard only
+pairs that cannot share the number of words that the template requires:
+
+- length: the block has fewer distinct template words than that;
+- prefix: without their commonest ``required - 1`` words, the two sets share none;
+- position: too few words follow the last one that those prefixes share.
+
+Only DataFrame functions run on the executors.
 """
 
 from __future__ import annotations
@@ -94,7 +100,6 @@ class LicenseScan:
         probes = reduce(DataFrame.unionByName, map(self._block_prefixes, strides))
         pair = ["row_id", "doc_id", "block_start", "stride", "block", "tokens"]
         pair += ["template", "template_tokens", "required", "label", "phrase"]
-        # Positional filter: beyond their last shared prefix token, two sets share at most the shorter rest.
         shorter_rest = F.expr("least(size(tokens) - block_place, size(template_tokens) - template_place) - 1")
         candidates = (
             probes.join(F.broadcast(self._template_prefixes()), ["stride", "token"])
