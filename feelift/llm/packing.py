@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from feelift.llm.bin_packing import Pattern, plan_bins
 from feelift.llm.tokens import EncodedDocuments, Vocabulary, map_encoded
 from feelift.operators.joins import broadcast_if_small
-from feelift.operators.ranks import with_total_before
+from feelift.operators.ranks import sections_for, with_total_before
 from feelift.sources.scratch import stage
 
-PIECES_PER_SECTION = 256
-
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACE = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
@@ -70,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     places = pieces.sparkSession.createDataFrame(_places(plan_bins(histogram, capacity)))
 
-    sections = ", ".join(str(histogram.get(size, 0) // PIECES_PER_SECTION + 1) for size in range(capacity + 1))
+    sections = ", ".join(str(sections_for(histogram.get(size, 0))) for size in range(capacity + 1))
     section = F.expr(f"pmod(xxhash64(row.doc_id, row.piece), array({sections})[length])")
     rows = pieces.select(F.struct("*").alias("row"), "length")
     ranked = with_total_before(rows, "rank", F.lit(1), ["length"], section, ["row.doc_id", "row.piece"])

@@ -12,12 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feelift.operators.ranks import with_total_before
+from feelift.operators.ranks import sections_for, with_total_before
 from feelift.sources.scratch import stage
 
 RING_BITS = 62
 MAX_RING_POINTS = 2**20  # bounds the broadcast of the ring at about 64 MB
-ROWS_PER_SECTION = 4096
 
 
 def assign_shards(
@@ -27,9 +26,10 @@ def assign_shards(
 
     Each shard owns ``virtual_nodes`` points on a hash ring, and a key belongs to the first point clockwise
     from its own hash. A shard takes at most ``1 + slack`` times the mean number of rows; without slack,
-    the counts are at most one apart. Keys that find their shard full continue clockwise to the first one
-    with room, and are marked ``overflowed``. Every round fills at least one shard, and the next round
-    reads only what overflowed. With one more shard, little more than that shard's share of the rows moves.
+    the counts are at most one apart. Rows queue in the order of their own hashes. Those that find their shard
+    full continue clockwise to the first one with room, and are marked ``overflowed``. Every round fills at
+    least one shard, and the next reads only what overflowed. With one more shard, little more than that
+    shard's share of the rows moves.
 
     Null is a key like any other. Rows with the same key have the same place on the ring but count one by
     one, so a hot key overflows instead of breaking the balance. The result does not depend on how the
@@ -45,7 +45,7 @@ def assign_shards(
     while left or not placed:
         with_room = [shard for shard in range(shards) if loads[shard] < capacities[shard]]
         ring = _Ring(rows.sparkSession, with_room, virtual_nodes)
-        section = F.pmod("priority", F.lit(left // ROWS_PER_SECTION + 1))
+        section = F.shiftright(F.shiftright("priority", 32) * sections_for(left), 32)
         queued = with_total_before(ring.locate(waiting), "slot", F.lit(1), ["shard"], section, ["priority"])
         queued = stage(queued.withColumn("slot", F.col("slot") + _literal(loads)[F.col("shard")]), "ring-round")
         fits = F.col("slot") < _literal(capacities)[F.col("shard")]

@@ -41,6 +41,11 @@ def test_one_more_shard_moves_little_more_than_its_share(spark):
     assert sum(before.shard != after.shard for before, after in zip(eight, nine)) < 1.5 * 1000
 
 
+def test_a_few_more_rows_move_hardly_any_others(spark):
+    fewer, more = (sorted(assign_shards(spark.range(rows).toDF("doc_id"), 4).collect()) for rows in (9000, 9300))
+    assert sum(before.shard != after.shard for before, after in zip(fewer, more)) < 60
+
+
 def test_a_hot_key_and_odd_rows_keep_the_balance_under_any_partitioning(spark):
     rows = [(7, f"copy {number}") for number in range(60)] + ODD_DOCUMENTS
     extra = ("shard", "position", "row", "priority", "start")
