@@ -14,14 +14,13 @@ from feelift.sources.scratch import materialize, materialize_and_measure
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give each ``node`` that has an edge ``(a, b)`` a ``component`` label. Scopes never connect.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of
-    the lowest-hashed node among itself and its neighbours, until no edge is left. Each pass removes a
-    constant share of the nodes, even along a chain, and a hub's neighbours are reduced before they are
-    shuffled.
+    This is local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): every node takes the name of the
+    lowest-hashed node within two steps, until no edge is left. A star goes in one pass and a chain loses
+    two thirds of its nodes in each. A hub's neighbours are reduced before they are shuffled.
     """
     renamings, edges_left = [], True
     while edges_left:
-        renamings.append(materialize(_lowest_neighbours(edges, scope, seed=len(renamings))))
+        renamings.append(materialize(_lowest_nearby(edges, scope, seed=len(renamings))))
         edges = _rename(_rename(edges, "a", renamings[-1], scope), "b", renamings[-1], scope)
         edges = edges.where("a != b").selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, edges_left = materialize_and_measure(edges, F.count("*"))
@@ -31,12 +30,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return materialize(labels) if renamings else labels
 
 
-def _lowest_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in "ab")
+def _lowest_nearby(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    steps = edges.selectExpr(*scope, "stack(2, a, b, b, a) AS (node, neighbour)")
+    ends = (F.expr(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS name)") for end in ("node", "neighbour"))
+    one_step = steps.groupBy("neighbour", *scope).agg(F.min(F.least(*ends)).alias("lowest"))
     return (
-        edges.select(*scope, F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
+        join_back(steps, one_step, ["neighbour", *scope])
         .groupBy("node", *scope)
-        .agg(F.min("lower")["name"].alias("component"))
+        .agg(F.min("lowest")["name"].alias("component"))
     )
 
 
