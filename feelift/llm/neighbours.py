@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feelift.llm.prefix_forest import PrefixForest
@@ -29,8 +31,8 @@ def nearest_neighbours(
 
     Both tables have a ``vec_id`` and an ``embedding``, and no query finds its own id. Scores are exact inner
     products in double precision; ties go to the smaller id. Every vector is indexed, and each block of queries
-    searches every shard. A search has no limit on candidates: it ascends until anything better than its
-    ``k``-th find would have been met with probability ``recall``. With a recall of 1 it is exact.
+    searches every shard. A search has no limit on candidates: it ascends until each of the true
+    neighbours that the shard is likely to hold has been met with probability ``recall``. With 1 it is exact.
 
     Rows take no part if their id is null or their vector is null, empty, zero or has a null or non-finite
     component. A repeated id counts once, with its greatest vector in array order. Only vectors of equal
@@ -42,12 +44,14 @@ def nearest_neighbours(
     vectors, n_vectors = materialize_and_measure(_usable(vectors), F.count("*"))
     queries, n_queries = materialize_and_measure(_usable(queries), F.count("*"))
     shards, blocks = n_vectors // vectors_per_shard + 1, n_queries // queries_per_block + 1
+    # Vectors are dealt at random, so a shard rarely holds two deviations more than its share of the neighbours.
+    assured = k if recall == 1 else min(k, math.ceil(k / shards + 2 * math.sqrt(k / shards)))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         query_ids, found = block["vec_id"].to_numpy(), []
         if len(shard) and len(block):
             forest = PrefixForest(shard["vec_id"].to_numpy(), _matrix(shard), trees, seed)
-            found = forest.search(query_ids, _matrix(block), k, recall)
+            found = forest.search(query_ids, _matrix(block), k, assured, recall)
         return pa.table(
             {
                 "query_id": query_ids[: len(found)],
@@ -56,11 +60,12 @@ def nearest_neighbours(
             }
         )
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         """Each row in one of its own side's parts, once for every part of the other side."""
-        task = {own: F.pmod(F.hash("vec_id"), F.lit(parts)), "dimensions": F.size("embedding")}
-        rows = rows.withColumns(task).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return rows.repartition(parts * copies, "shard", "block", "dimensions").groupBy("shard", "block", "dimensions")
+        place = {own: F.pmod(F.hash("vec_id"), F.lit(parts)), "dimensions": F.size("embedding")}
+        rows = rows.withColumns(place).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        rows = rows.withColumn("task", F.col("shard") * blocks + F.col("block"))
+        return rows.repartitionById(shards * blocks, "task").groupBy("task", "dimensions")
 
     tasks = dealt(vectors, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -21,59 +21,90 @@ class PrefixForest:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int) -> None:
         self._ids, self._vectors, self._trees = ids, vectors, trees
-        self._planes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, trees * HASH_BITS))
-        norms = np.hypot.reduce(np.abs(vectors), axis=1)
-        self._largest_norm = norms.max()
-        keys = self._keys(vectors / self._largest_norm, np.sqrt(1 - (norms / self._largest_norm) ** 2)).ravel()
-        order = np.argsort(keys)
-        self._sorted_keys, self._rows = keys[order], order // trees
+        dimensions = vectors.shape[1] + 1
+        self._planes = np.random.default_rng(seed).standard_normal((dimensions, trees * HASH_BITS), np.float32)
+        self._rounding = 2 * dimensions * float(np.finfo(np.float32).eps)
+        norms = _norms(vectors)
+        self._scale = norms.max()
+        self._directions = _lifted(vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2))
+        keys = self._keys(self._directions).T.copy()
+        self._rows = np.argsort(keys).astype(np.int32)
+        self._sorted_keys = np.take_along_axis(keys, self._rows, axis=1).ravel()
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, assured: int, recall: float
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and inner products of the ``k`` best vectors found, its own id aside."""
-        norms = np.hypot.reduce(np.abs(queries), axis=1)
-        keys = self._keys(queries / norms[:, None], np.zeros(len(queries)))
-        return [self._search(*query, k, recall) for query in zip(query_ids, queries, norms, keys)]
-
-    def _keys(self, vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
-        lifted = np.column_stack([vectors, extra])
-        keys = np.zeros((len(lifted), self._trees, 8), np.uint8)
-        for start in range(0, len(lifted), _VECTORS_AT_ONCE):
-            bits = np.packbits(lifted[start : start + _VECTORS_AT_ONCE] @ self._planes > 0, axis=1)
+        """For each query, the ids and inner products of the ``k`` best vectors found, its own id aside.
+
+        Each of the truly best ``assured`` is among them with probability ``recall`` or more.
+        """
+        directions, found = _lifted(queries / _norms(queries)[:, None], np.zeros(len(queries))), []
+        for query_id, query, direction, keys in zip(query_ids, queries, directions, self._keys(directions)):
+            rows = self._finalists(self._ids == query_id, direction, keys, k, assured, recall)
+            ids, scores = self._ids[rows], (self._vectors[rows] * query).sum(axis=1)
+            best = np.lexsort((ids, -scores))[:k]
+            found.append((ids[best], scores[best]))
+        return found
+
+    def _keys(self, directions: np.ndarray) -> np.ndarray:
+        keys = np.zeros((len(directions), self._trees, 8), np.uint8)
+        for start in range(0, len(directions), _VECTORS_AT_ONCE):
+            bits = np.packbits(directions[start : start + _VECTORS_AT_ONCE] @ self._planes > 0, axis=1)
             keys[start : start + len(bits), :, -HASH_BITS // 8 :] = bits.reshape(len(bits), self._trees, -1)
         return keys.view(">i8")[:, :, 0] | np.arange(self._trees) << HASH_BITS
 
-    def _search(
-        self, query_id: int, query: np.ndarray, norm: float, keys: np.ndarray, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Descend to the longest matching prefix, then shorten the prefix in all trees together."""
+    def _finalists(
+        self, seen: np.ndarray, direction: np.ndarray, keys: np.ndarray, k: int, assured: int, recall: float
+    ) -> np.ndarray:
+        """Descend to each tree's longest matching prefix, then shorten the prefixes in all trees together.
+
+        The first step ascends to the median of those lengths, since few candidates lie any deeper.
+        Candidates are weighed in single precision. Any that rounding might keep from the best ``k`` stays in.
+        """
         low = high = np.searchsorted(self._sorted_keys, keys)
-        neighbours = self._sorted_keys.take([low - 1, low], mode="clip")
-        longest_match = HASH_BITS - int((neighbours ^ keys).min()).bit_length()
-        seen, best, scores = self._ids == query_id, np.empty(0, np.int64), np.empty(0)
-        for depth in range(longest_match, -1, -1):
-            suffix = (1 << (HASH_BITS - depth)) - 1
-            wider_low = np.searchsorted(self._sorted_keys, keys & ~suffix)
-            wider_high = np.searchsorted(self._sorted_keys, keys | suffix, side="right")
-            reached = np.zeros_like(seen)
-            reached[self._rows[_ranges(np.append(wider_low, high), np.append(low, wider_high))]] = True
-            candidates = np.flatnonzero(reached & ~seen)
-            low, high, seen = wider_low, wider_high, seen | reached
-
-            found = np.einsum("ij,j->i", self._vectors.take(candidates, axis=0), query)
-            contends = found >= (scores[-1] if len(scores) == k else -np.inf)
-            best, scores = np.append(best, self._ids[candidates[contends]]), np.append(scores, found[contends])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k and self._chance_of_reaching(scores[-1] / norm / self._largest_norm, depth) > recall:
+        rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
+        for depth in range(int(np.median(self._longest_matches(keys, low))), -1, -1):
+            needed = self._trees_needed(cosines[assured - 1], depth, recall) if len(rows) >= k else math.inf
+            suffix = ((1 << (HASH_BITS - depth)) - 1) >> (np.arange(self._trees) >= needed)
+            wider_low, wider_high = np.searchsorted(self._sorted_keys, [keys & ~suffix, (keys | suffix) + 1])
+            before = seen.copy()
+            seen[self._rows.take(_ranges(np.append(wider_low, high), np.append(low, wider_high)))] = True
+            low, high, candidates = wider_low, wider_high, np.flatnonzero(seen ^ before)
+            rows, cosines = np.append(rows, candidates), np.append(cosines, self._weigh(candidates, direction))
+            if len(rows) >= k:
+                close = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k] - self._rounding)
+                close = close[np.argsort(-cosines[close])]
+                rows, cosines = rows[close], cosines[close]
+            if needed <= self._trees:
                 break
-        return best, scores
+        return rows
+
+    def _longest_matches(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Per tree, the longest prefix shared with an entry beside the key's place, which may hold the query itself."""
+        differences = (self._sorted_keys.take([places - 1, places + 1], mode="clip") ^ keys).min(axis=0)
+        return np.maximum(HASH_BITS - np.frexp(differences)[1], 0)
+
+    def _weigh(self, rows: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return self._directions.take(rows, axis=0) @ direction
+
+    def _trees_needed(self, cosine: float, depth: int, recall: float) -> float:
+        """How many trees must ascend to this depth for a vector at this angle to have been met with ``recall``."""
+        if depth == 0:
+            return 1
+        same_bit = 1 - math.acos(max(float(cosine) - self._rounding, -1.0)) / math.pi
+        missed_here, missed_below = (math.log1p(-(same_bit**bits)) for bits in (depth, depth + 1))
+        if recall == 1 or missed_here == missed_below:
+            return math.inf
+        return (math.log1p(-recall) - self._trees * missed_below) / (missed_here - missed_below)
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths that neither overflow nor vanish for extreme components."""
+    return np.hypot.reduce(np.abs(vectors), axis=1)
+
 
-    def _chance_of_reaching(self, cosine: float, depth: int) -> float:
-        """How likely a vector at this angle is to share a prefix of this length in at least one tree."""
-        same_bit = 1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi
-        return 1 - (1 - same_bit**depth) ** self._trees
+def _lifted(vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
+    return np.column_stack([vectors, extra]).astype(np.float32)
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

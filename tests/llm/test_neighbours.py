@@ -37,11 +37,11 @@ def test_recall_over_several_shards_and_blocks_with_unequal_norms(spark, recall)
 
 
 def test_a_search_among_clusters_scores_few_vectors(monkeypatch):
-    draw, scored, einsum = np.random.default_rng(2), [], np.einsum
+    draw, scored, weigh = np.random.default_rng(2), [], PrefixForest._weigh
     vectors = np.repeat(draw.normal(size=(200, 32)), 25, axis=0) + draw.normal(0, 0.2, (5000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    monkeypatch.setattr(np, "einsum", lambda rule, rows, query: scored.append(len(rows)) or einsum(rule, rows, query))
-    found = PrefixForest(np.arange(5000), vectors, 32, 0).search(np.arange(0, 5000, 100), vectors[::100], 10, 0.95)
+    monkeypatch.setattr(PrefixForest, "_weigh", lambda *call: scored.append(len(call[1])) or weigh(*call))
+    found = PrefixForest(np.arange(5000), vectors, 32, 0).search(np.arange(0, 5000, 100), vectors[::100], 10, 10, 0.95)
     assert all((ids // 25 == 4 * query).all() for query, (ids, _) in enumerate(found))
     assert 0 < sum(scored) < 0.02 * 50 * 5000
 
