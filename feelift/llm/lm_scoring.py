@@ -33,8 +33,10 @@ _SCORES = "doc_id long, in_target boolean, n_tokens long, target_bits double, ba
 class NgramModel:
     """What the two models have in common.
 
-    The vocabulary has the tokens that occur ``min_count`` times in the target and make up ``min_share`` of
-    it, so there are at most ``1 / min_share``. All others are counted and scored as one unknown token.
+    The vocabulary has the tokens of at most ``max_word_bytes`` that occur ``min_count`` times in the target
+    and make up ``min_share`` of it. So it takes at most ``max_word_bytes / min_share`` bytes, whatever the
+    corpus. All other tokens are counted and scored as one unknown token. No n-gram is pruned.
+
     Each order is smoothed towards the next lower one by a Dirichlet prior of weight ``prior``, and single
     tokens by adding one.
     """
@@ -43,6 +45,7 @@ class NgramModel:
     prior: float = 200.0
     min_count: int = 2
     min_share: float = 1e-6
+    max_word_bytes: int = 64
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= 3 or self.prior <= 0 or self.min_share * (2**_ID_BITS - _FIRST_WORD) < 1:
@@ -90,7 +93,8 @@ def shared_vocabulary(target: DataFrame, model: NgramModel) -> pa.Array:
     counts = tallies.groupBy("token").agg(F.sum("count").alias("count"))
     counts, total = materialize_and_measure(counts, F.zeroifnull(F.sum("count")))
     frequent = counts.where(F.col("count") >= max(model.min_count, model.min_share * total))
-    return frequent.toArrow()["token"].combine_chunks().sort()
+    words = frequent.where(F.octet_length("token") <= model.max_word_bytes)
+    return words.toArrow()["token"].combine_chunks().sort()
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
