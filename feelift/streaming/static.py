@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def stamp_of(static: ExperimentTables, *sources: str) -> str:
     files = [static.sources[name].inputFiles() for name in sources]
     if not all(files):
         return uuid.uuid4().hex
-    listing = static.spark.read.format("binaryFile").load([path for paths in files for path in paths])
+    listing = static.spark.read.format("binaryFile").load([unquote(path) for paths in files for path in paths])
     digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"{digest} {static.config.to_json()}"
 

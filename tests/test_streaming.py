@@ -240,6 +240,7 @@ def test_a_static_copy_is_read_by_bucket_and_made_again_only_for_another_stamp(s
 
 
 def test_prices_that_were_logged_between_two_starts_are_used(market, deliver, store):
+    market.folder /= "name with spaces"
     for name in ("first", "second"):
         session = market.session(name, (SHOP_PAGE, "a"))
         deliver(partial(daily.stream_funnel, static=market.tables()), app_sessions=[session])
