@@ -39,7 +39,7 @@ from feelift.sources.scratch import materialize_and_measure, stage
 
 MANIFEST = "manifest.json"
 
-_PARCEL = "shard long, places array<long>, lengths array<long>, ids binary"
+_PARCEL = "shard int, places array<long>, lengths array<long>, ids binary"
 _SEQUENCE = "slot long, sequence long, shard long, file string, byte_offset long, n_tokens long, ids_crc32 long"
 
 
@@ -109,7 +109,7 @@ def write_training_shards(
         return _write_shard(parcels, layout, folder)
 
     parcels = stream.select("start", "length", "ids").mapInArrow(partial(_parcels, layout=layout), _PARCEL)
-    slot_ranges = parcels.repartition(max(layout.shards, 1), "shard").groupBy("shard")
+    slot_ranges = parcels.repartitionById(max(layout.shards, 1), "shard").groupBy("shard")
     slot_ranges.applyInArrow(write, _SEQUENCE).write.parquet(f"{folder}/sequences")
     stream.select("doc_id", "start", "length").write.parquet(f"{folder}/documents")
     files.publish_text(folder, MANIFEST, json.dumps(asdict(layout), indent=2))
@@ -182,10 +182,17 @@ def _parcels(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.R
         places, ids = row * size + first % size, batch["ids"].to_pylist()
         cuts = np.stack([document, (first - start[document]) * width, lengths * width], axis=1)
         by_shard = np.argsort(shard, kind="stable")
-        for fragments in np.split(by_shard, 1 + np.flatnonzero(np.diff(shard[by_shard]))):
-            data = b"".join(ids[source][at : at + count] for source, at, count in cuts[fragments].tolist())
-            parcel = shard[fragments[0]], places[fragments], lengths[fragments], zstandard.compress(data)
-            yield pa.record_batch([[value] for value in parcel], ["shard", "places", "lengths", "ids"])
+        shards, firsts = np.unique(shard[by_shard], return_index=True)
+        bundles = np.split(by_shard, firsts[1:])
+        contents = (b"".join(ids[row][at : at + count] for row, at, count in cuts[each].tolist()) for each in bundles)
+        yield pa.record_batch(
+            {
+                "shard": shards.astype(np.int32),
+                "places": [places[bundle] for bundle in bundles],
+                "lengths": [lengths[bundle] for bundle in bundles],
+                "ids": list(map(zstandard.ZstdCompressor().compress, contents)),
+            }
+        )
 
 
 def _write_shard(parcels: pa.Table, layout: Layout, folder: str) -> pa.Table:
