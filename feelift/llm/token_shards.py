@@ -39,6 +39,7 @@ from feelift.sources.scratch import materialize_and_measure, stage
 
 MANIFEST = "manifest.json"
 
+_PARCEL_COMPRESSION_LEVEL = 5
 _PARCEL = "shard int, places array<long>, lengths array<long>, ids binary"
 _SEQUENCE = "slot long, sequence long, shard long, file string, byte_offset long, n_tokens long, ids_crc32 long"
 
@@ -190,7 +191,7 @@ def _parcels(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.R
                 "shard": shards.astype(np.int32),
                 "places": [places[bundle] for bundle in bundles],
                 "lengths": [lengths[bundle] for bundle in bundles],
-                "ids": list(map(zstandard.ZstdCompressor().compress, contents)),
+                "ids": list(map(zstandard.ZstdCompressor(_PARCEL_COMPRESSION_LEVEL).compress, contents)),
             }
         )
 
