@@ -1,4 +1,4 @@
-"""How much data Spark moves while some code runs, from an event log of just that time."""
+"""Running code under other settings, and counting the rows that it moves from an event log of just that time."""
 
 from __future__ import annotations
 
@@ -10,12 +10,26 @@ from contextlib import contextmanager
 from pathlib import Path
 
 
+@contextmanager
+def settings(spark, **values):
+    """Set some ``spark.sql.*`` options for the block, with underscores standing for dots."""
+    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def _event_log(spark, folder: Path) -> Iterator[None]:
     jvm, context = spark._jvm, spark._jsc.sc()
-    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), options, context.hadoopConfiguration()
     )
     log.start()
     context.listenerBus().waitUntilEmpty()
