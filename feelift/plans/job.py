@@ -32,15 +32,8 @@ TABLES = (
     "enriched_sessions",
     *_CONVERSION_TABLES,
 )
-# The tables with a row for every order, price or event, which readers can cut down to some days.
-STORED_BY_DAY = (
-    "order_fact",
-    "clean_orders",
-    "last_price_seen",
-    "session_events",
-    "sessions_with_price",
-    "enriched_sessions",
-)
+# The tables with a row for every price or event, which readers can cut down to some days.
+STORED_BY_DAY = ("last_price_seen", "session_events", "sessions_with_price", "enriched_sessions")
 REPORT_INPUTS = ("clean_orders", "cvr_overall", "cvr_per_day")
 REPORT = "full_report"
 

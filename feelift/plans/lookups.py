@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feelift.operators.joins import broadcast_if_small
-from feelift.parallel import in_parallel
 
 
 class Lookups:
@@ -27,6 +25,5 @@ class Lookups:
                 self._ready[name] = broadcast_if_small(self._recipes[name]())
             return self._ready[name]
 
-    def prepare(self, spark: SparkSession, *names: str) -> None:
-        """Compute several side by side, since none of them fills a cluster."""
-        in_parallel(spark, *(partial(self.__getitem__, name) for name in names if name not in self._ready))
+    def __contains__(self, name: str) -> bool:
+        return name in self._recipes

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from feelift.operators import conversion, orders, pricing, sessions, setup
 from feelift.operators.aggregates import distinct_rows
 from feelift.operators.grain import Grain, daily_part, overall_part
 from feelift.operators.joins import KeyFilter
+from feelift.parallel import in_parallel
 from feelift.plans.lookups import Lookups
 from feelift.sources.raw import RawSources, Sources
 from feelift.sources.schemas import DATE_COLUMNS, GROWING_SOURCES, SAME_DAY_SOURCES
@@ -24,7 +25,6 @@ from feelift.sources.validation import check_schemas
 from feelift.terms import PRICING_SESSION
 
 _SETUP_TABLES = {"setups", "target_groups", "experiment_zones", "zone_polygons", "valid_schemes"}
-_SETUP_LOOKUPS = ("groups", "zones", "schemes")
 
 
 class ExperimentTables:
@@ -91,6 +91,14 @@ class ExperimentTables:
         if self._files:
             check_schemas(self._files, names or None)
 
+    def _together(self, *names: str) -> list:
+        """Some tables or lookups, made side by side since measuring a lookup does not fill a cluster."""
+
+        def made(name: str):
+            return self.lookups[name] if name in self.lookups else getattr(self, name)
+
+        return in_parallel(self.spark, *(partial(made, name) for name in names))
+
     @cached_property
     def setups(self) -> DataFrame:
         return setup.selected_setups(self.sources["experiment_setups"], self.config)
@@ -118,8 +126,7 @@ class ExperimentTables:
 
     @cached_property
     def tagged_orders(self) -> DataFrame:
-        self.lookups.prepare(self.spark, *_SETUP_LOOKUPS, "bands", "regions")
-        zones, regions = self.lookups["zones"], self.lookups["regions"]
+        zones, regions = self._together("zones", "regions")
         return orders.tagged_orders(self.sources["session_orders"], zones, regions, self.config)
 
     @cached_property
@@ -128,27 +135,24 @@ class ExperimentTables:
 
     @cached_property
     def orders_in_test_zones(self) -> DataFrame:
-        return orders.orders_in_test_zones(
-            self.tagged_orders, self._tagged_codes, self.sources["warehouse_orders"], self.lookups["bands"]
-        )
+        codes, bands = self._together("_tagged_codes", "bands")
+        return orders.orders_in_test_zones(self.tagged_orders, codes, self.sources["warehouse_orders"], bands)
 
     @cached_property
     def order_fact(self) -> DataFrame:
+        located, costs, groups = self._together("orders_in_test_zones", "delivery_costs", "groups")
         shop = self._tagged_codes.thin_out(self.config.restrict(orders.shop_records(self.sources["order_details"])))
         shop = orders.with_subscriptions(shop, self.sources["order_subscriptions"])
-        return orders.order_fact(self.orders_in_test_zones, shop, self.delivery_costs, self.lookups["groups"])
+        return orders.order_fact(located, shop, costs, groups)
 
     @cached_property
     def clean_orders(self) -> DataFrame:
-        return setup.drop_invalid_schemes(self.order_fact, self.lookups["schemes"])
+        return setup.drop_invalid_schemes(*self._together("order_fact", "schemes"))
 
     @cached_property
     def quotes(self) -> DataFrame:
         """The flat pricing log with its repeats, which most readers need not pay to remove."""
-        self.lookups.prepare(self.spark, "bands", "vendors")
-        return pricing.pricing_log_rows(
-            self.sources["pricing_logs"], self.lookups["bands"], self.lookups["vendors"], self.config
-        )
+        return pricing.pricing_log_rows(self.sources["pricing_logs"], *self._together("bands", "vendors"), self.config)
 
     @cached_property
     def pricing_log_rows(self) -> DataFrame:
@@ -179,8 +183,7 @@ class ExperimentTables:
         """``session_events`` with its repeats. Removing them needs every column; keeping them does not."""
         if "session_events" in self._known:
             return self.session_events
-        self.lookups.prepare(self.spark, "zones", "groups")
-        return sessions.session_events(self.test_sessions, self.lookups["groups"], self.config)
+        return sessions.session_events(*self._together("test_sessions", "groups"), self.config)
 
     @cached_property
     def session_events(self) -> DataFrame:
@@ -188,12 +191,11 @@ class ExperimentTables:
 
     @cached_property
     def sessions_with_price(self) -> DataFrame:
-        self._prepare_session_lookups()
-        return sessions.sessions_with_price(self.session_events, self.last_price_seen)
+        return sessions.sessions_with_price(*self._together("session_events", "last_price_seen"))
 
     @cached_property
     def clean_sessions(self) -> DataFrame:
-        return setup.drop_invalid_schemes(self.sessions_with_price, self.lookups["schemes"])
+        return setup.drop_invalid_schemes(*self._together("sessions_with_price", "schemes"))
 
     @cached_property
     def clean_events(self) -> DataFrame:
@@ -204,12 +206,8 @@ class ExperimentTables:
         """Cleaned events after ``shrink``, which goes before the join with prices unless that is stored."""
         if self._known.keys() & {"sessions_with_price", "clean_sessions"}:
             return shrink(self.clean_sessions)
-        self._prepare_session_lookups()
-        return sessions.correctly_priced(shrink(self.events), self.target_vendor_prices, self.lookups["schemes"])
-
-    def _prepare_session_lookups(self) -> None:
-        prices_given = self._known.keys() & {"quotes", "last_price_seen", "target_vendor_prices"}
-        self.lookups.prepare(self.spark, *_SETUP_LOOKUPS, *(() if prices_given else ("bands", "vendors")))
+        events, prices, schemes = self._together("events", "target_vendor_prices", "schemes")
+        return sessions.correctly_priced(shrink(events), prices, schemes)
 
     @cached_property
     def session_event_strings(self) -> DataFrame:

@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A report compiles several hundred classes, many of them more than once with the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for all sessions, a restarted stream finds its classes in that cache too.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
