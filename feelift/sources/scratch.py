@@ -10,7 +10,7 @@ import threading
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feelift.sources.files import FileSystem
 
@@ -51,9 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Materialize rows and take one aggregate over them, such as their count, in the same pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+    """Materialize rows and take one aggregate over them, such as their count.
+
+    An ``Observation`` would save the second read, but after one, a session's MLlib models cannot be serialized.
+    """
+    rows = materialize(rows)
+    return rows, rows.agg(aggregate).collect()[0][0]
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
