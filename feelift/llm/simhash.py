@@ -61,14 +61,16 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     Null ids come last, and a row that is repeated stays once.
     """
     _, groups = _members_and_groups(documents, shingle_words, max_distance)
-    kept = groups.groupBy("component").agg(F.min("first").alias("member")).select("member")
-    rows = documents.select(_member().alias("member"), F.struct("*").alias("row"))
-    return rows.join(kept, "member", "left_semi").dropDuplicates(["member"]).select("row.*")
+    # Plain keys that are never null let the join and the removal of repeats share one shuffle of the texts.
+    keys = {"id_or_zero": F.zeroifnull("member.doc_id"), "row_hash": F.col("member.row_hash")}
+    kept = groups.groupBy("component").agg(F.min("first").alias("member")).withColumns(keys).select(*keys)
+    rows = documents.select(_member().alias("member"), F.struct("*").alias("row")).withColumns(keys)
+    return rows.join(kept, list(keys)).dropDuplicates(list(keys)).select("row.*")
 
 
 def _member() -> Column:
     """What tells rows apart and orders them, even where ids are null or repeated."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("doc_id", "text").alias("row_hash"))
 
 
 def _members_and_groups(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
