@@ -1,4 +1,4 @@
-"""Text aggregates."""
+"""Lists of values as text."""
 
 from __future__ import annotations
 
@@ -12,5 +12,9 @@ def joined_values(column: str | Column) -> Column:
     Meant for columns with a bounded set of values, such as actions, groups and vendors. The sets
     merge before the shuffle, so a group with many rows costs no more than its distinct values.
     """
-    values = F.collect_set(column)
+    return joined(F.collect_set(column))
+
+
+def joined(values: Column) -> Column:
+    """The values of an array in order, separated by commas; null if there are none."""
     return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ", "))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
 from feelift.functions.geometry import point_text
-from feelift.functions.text import joined_values
+from feelift.functions.text import joined, joined_values
 from feelift.operators.joins import join_back
 from feelift.operators.nested import RecordList
 from feelift.operators.orders import TAGGED_ZONE
@@ -132,37 +132,52 @@ def correctly_priced(events: DataFrame, last_prices: DataFrame, schemes: DataFra
     return drop_invalid_schemes(sessions_with_price(events, last_prices), schemes).drop(*SCHEME_COLUMNS)
 
 
-def session_event_strings(events: DataFrame) -> DataFrame:
-    """The kinds of events that each session had in each target group."""
-    return (
-        events.groupBy(*SESSION_DAY, "target_group")
-        .agg(joined_values("event_action").alias("all_events_per_ga_session"))
-        .select(DAY, *CELL, SESSION, "all_events_per_ga_session")
-    )
+def session_summaries(events: DataFrame) -> DataFrame:
+    """All that each session saw, from one aggregation whose sets merge before the shuffle.
+
+    ``event_strings`` maps each target group to the session's kinds of events in it. The other tags are
+    null for a session that met no vendor.
+    """
+    steps, groups = F.col("steps"), F.array_distinct("steps.target_group")
+    vendor_groups = F.array_remove(groups, NO_VENDOR)
+    treated = F.size(F.array_remove(vendor_groups, NON_TARGET)) > 0
 
+    def actions_in(group: Column) -> Column:
+        own = F.filter(steps, lambda step: (step["target_group"] == group) & step["event_action"].isNotNull())
+        return joined(own["event_action"])
 
-def treatment_scope(events: DataFrame) -> DataFrame:
-    """The groups and vendors that each session saw, flagged Y if a target group is among them."""
-    treated = F.bool_or(F.col("target_group") != NON_TARGET)
     return (
-        events.where(F.col("target_group") != NO_VENDOR)
-        .groupBy(*SESSION_DAY)
+        events.groupBy(*SESSION_DAY)
         .agg(
-            joined_values("target_group").alias("all_tgs_per_ga_session"),
+            F.collect_set(F.struct("target_group", "event_action")).alias("steps"),
             joined_values("vendor_code").alias("all_vendor_codes_per_ga_session"),
-            F.when(treated, "Y").otherwise("N").alias("session_in_treatment_flag"),
         )
-        .select(DAY, *ARM, SESSION, *SESSION_TAGS[1:])
+        .select(
+            *SESSION_DAY,
+            F.map_from_arrays(groups, F.transform(groups, actions_in)).alias("event_strings"),
+            joined(vendor_groups).alias("all_tgs_per_ga_session"),
+            "all_vendor_codes_per_ga_session",
+            F.when(treated, "Y").when(F.size(vendor_groups) > 0, "N").alias("session_in_treatment_flag"),
+        )
     )
 
 
-def enrich_sessions(events: DataFrame, event_strings: DataFrame, scope: DataFrame) -> DataFrame:
-    """Tag each event with what its session saw, replacing any earlier tags.
+def session_event_strings(summaries: DataFrame) -> DataFrame:
+    """The kinds of events that each session had in each target group."""
+    strings = F.explode("event_strings").alias("target_group", "all_events_per_ga_session")
+    return summaries.select(*SESSION_DAY, strings).select(DAY, *CELL, SESSION, "all_events_per_ga_session")
 
-    The two narrow summaries are joined first, so the wide events are shuffled once. Events without
-    a session id get no tags.
-    """
+
+def treatment_scope(summaries: DataFrame) -> DataFrame:
+    """The groups and vendors that each session saw, flagged Y if a target group is among them."""
+    return summaries.where(F.isnotnull("session_in_treatment_flag")).select(DAY, *ARM, SESSION, *SESSION_TAGS[1:])
+
+
+def enrich_sessions(events: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Tag each event with what its session saw, replacing any earlier tags. Events without a session id get none."""
     events = events.drop(*SESSION_TAGS)
-    tags = event_strings.where(F.isnotnull(SESSION)).join(scope, SESSION_DAY, "left")
-    tagged = join_back(events, tags, [*SESSION_DAY, "target_group"], "left")
-    return tagged.selectExpr(*events.columns, *SESSION_TAGS)
+    return (
+        join_back(events, summaries.where(F.isnotnull(SESSION)), SESSION_DAY, "left")
+        .withColumn("all_events_per_ga_session", F.try_element_at("event_strings", "target_group"))
+        .selectExpr(*events.columns, *SESSION_TAGS)
+    )

@@ -13,11 +13,13 @@ from feelift.parallel import in_parallel
 from feelift.plans.results import Results, results
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
+from feelift.sources.scratch import materialize
 from feelift.sources.store import TableStore
 from feelift.sources.validation import check_schemas
 from feelift.terms import DAY
 
 _SETUP_TABLES = ("target_groups", "experiment_zones", "zone_polygons")
+_TAG_TABLES = ("session_event_strings", "treatment_scope", "enriched_sessions")
 _CONVERSION_TABLES = ("cvr3_overall", "cvr3_per_day", "cvr2_overall", "cvr2_per_day", "cvr_overall", "cvr_per_day")
 
 TABLES = (
@@ -27,9 +29,7 @@ TABLES = (
     "last_price_seen",
     "session_events",
     "sessions_with_price",
-    "session_event_strings",
-    "treatment_scope",
-    "enriched_sessions",
+    *_TAG_TABLES,
     *_CONVERSION_TABLES,
 )
 # The tables with a row for every price or event, which readers can cut down to some days.
@@ -132,13 +132,13 @@ class AnalysisJob:
                 tables = self._store_step(tables, [name for name in step if name in names])
             return tables
 
+        def store_tags(tables: ExperimentTables) -> None:
+            if not all(self.is_current(name) for name in _TAG_TABLES if name in names):
+                store(tables.using(session_summaries=materialize(tables.session_summaries)), _TAG_TABLES)
+
         def store_sessions(tables: ExperimentTables) -> None:
             priced = store(tables, ["last_price_seen", "session_events"], ["sessions_with_price"])
-            in_parallel(
-                self.spark,
-                partial(store, priced, ["session_event_strings", "treatment_scope"], ["enriched_sessions"]),
-                partial(store, priced, _CONVERSION_TABLES),
-            )
+            in_parallel(self.spark, partial(store_tags, priced), partial(store, priced, _CONVERSION_TABLES))
 
         setup = store(self.tables, _SETUP_TABLES)
         in_parallel(self.spark, partial(store, setup, ["order_fact"], ["clean_orders"]), partial(store_sessions, setup))

@@ -209,17 +209,21 @@ class ExperimentTables:
         events, prices, schemes = self._together("events", "target_vendor_prices", "schemes")
         return sessions.correctly_priced(shrink(events), prices, schemes)
 
+    @cached_property
+    def session_summaries(self) -> DataFrame:
+        return sessions.session_summaries(self.clean_events)
+
     @cached_property
     def session_event_strings(self) -> DataFrame:
-        return sessions.session_event_strings(self.clean_events)
+        return sessions.session_event_strings(self.session_summaries)
 
     @cached_property
     def treatment_scope(self) -> DataFrame:
-        return sessions.treatment_scope(self.clean_events)
+        return sessions.treatment_scope(self.session_summaries)
 
     @cached_property
     def enriched_sessions(self) -> DataFrame:
-        return sessions.enrich_sessions(self.clean_sessions, self.session_event_strings, self.treatment_scope)
+        return sessions.enrich_sessions(self.clean_sessions, self.session_summaries)
 
     @cached_property
     def exposures(self) -> DataFrame:
