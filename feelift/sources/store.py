@@ -48,11 +48,13 @@ class TableStore:
     """Named tables under ``root``, or under a new folder in the shared checkpoint folder.
 
     A table has one writer at a time. ``labels`` are committed together with the rows, so they can be
-    trusted to say which parameters made a table or which batch it already includes.
+    trusted to say which parameters made a table or which batch it already includes. Without a
+    ``compression``, the files get the session's Parquet codec.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, compression: str | None = None) -> None:
         self.spark = spark
+        self._compression = compression
         self.root = new_folder(spark, "tables") if root is None else str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._own_writes: set[tuple[str, str]] = set()  # table and write id
@@ -206,12 +208,13 @@ class TableStore:
         self._own_writes.add((name, write_id))
         folder, path = f"data/{write_id}", self._folder_of(name, write_id)
         if partition_by is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=self._compression)
             return {_UNPARTITIONED: folder}
         # Partitioning by a copy keeps the column in the files, so folders of many writes read as one.
         # Rebalancing gives each partition few files and still splits an oversized one over many tasks.
         part = rows[partition_by] if isinstance(partition_by, str) else partition_by
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        balanced.write.parquet(path, partitionBy=_PART, compression=self._compression)
         return {entry.removeprefix(f"{_PART}="): f"{folder}/{entry}" for entry in self._files.names(path)}
 
 
