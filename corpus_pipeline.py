@@ -2,10 +2,16 @@
 
 Every stage takes the documents that the stage before it kept. All but the last return those documents
 with their columns unchanged, whatever other columns there are, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +21,8 @@ from feelift.llm.packing import cut_into_pieces, pack
 from feelift.llm.quality import keep_good_documents
 from feelift.llm.simhash import drop_near_duplicates
 from feelift.llm.tokens import Vocabulary
-from feelift.sources.scratch import stage
+from feelift.session import build_session
+from feelift.sources.store import TableStore
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +55,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    The results are tables of a ``TableStore`` in ``output_dir``, or in a new folder under
+    ``spark.checkpoint.dir``. With ``resume``, a finished stage is kept if it was made from the same
+    folder, whose tables are taken to be unchanged, or from the very result that now precedes it.
+    """
+    store = TableStore(spark, output_dir, compression="zstd")
+    docs, origin = queries.read_table(spark, sf_dir, "documents"), str(sf_dir).rstrip("/")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
+        if not (resume and store.labels(name).get("made_from") == origin):
+            store.write(name, step(spark, docs, sf_dir), labels={"made_from": origin, "result": uuid.uuid4().hex})
+        docs, origin = store.read(name), store.labels(name)["result"]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where each stage's result is stored under its name")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    run(spark, options.data_dir, options.output_dir, options.resume)
+    store = TableStore(spark, options.output_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
