@@ -20,6 +20,29 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, sampl
     assert sum(len(row.token_ids) for row in packed) == 4 * sum(len(plain_ids(texts[doc_id])) for doc_id in kept)
 
 
+def test_a_resumed_run_repeats_only_stages_that_are_missing_or_stale(spark, sample_dir, tmp_path, monkeypatch, capsys):
+    ran, broken = [], set()
+
+    def keep_first(name: str, rows: int):
+        def step(spark, docs, sf_dir):
+            ran.append(name)
+            return docs.where("raise_error('lost') IS NULL") if name in broken else docs.limit(rows)
+
+        return name, step
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep_first("first", 5), keep_first("second", 3)])
+    # The second time, the failed run leaves a finished second stage that belongs to an older first one.
+    for _ in range(2):
+        broken.add("second")
+        with pytest.raises(Exception, match="lost"):
+            corpus_pipeline.main([sample_dir, str(tmp_path)])
+        broken.clear()
+        for _ in range(2):
+            corpus_pipeline.main([sample_dir, str(tmp_path), "--resume"])
+    assert ran == ["first", "second", "second"] * 2
+    assert capsys.readouterr().out.endswith("first: 5 rows\nsecond: 3 rows\n")
+
+
 @pytest.mark.parametrize("name, step", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, sample_dir, name, step):
     table = documents(spark, ODD_DOCUMENTS, extra=("score", "fingerprint", "row", "spans", "length", "offset"))
