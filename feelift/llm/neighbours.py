@@ -1,4 +1,9 @@
-"""Approximate search for the largest inner products, with a hash-prefix forest for each shard of vectors."""
+"""Approximate search for the largest inner products, with a hash-prefix forest for each shard of vectors.
+
+Among many shards, most hold none of a query's neighbours. Left to itself, such a shard would ascend far to
+make sure of its own mediocre best. So all shards first only descend to their longest matches. The best of
+those set a floor for the query, and the shards then ascend just far enough to find what lies above it.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from feelift.llm.prefix_forest import PrefixForest
+from feelift.llm.prefix_forest import Goal, PrefixForest
 from feelift.sources.scratch import materialize_and_measure
 from feelift.sources.shipping import ship_library
 
 VECTORS_PER_SHARD = 16_384
-QUERIES_PER_BLOCK = 2_048
+QUERIES_PER_BLOCK = 16_384  # with sides of equal size, the fewest rows are copied for a task of given work
 
 
 def nearest_neighbours(
@@ -31,8 +36,8 @@ def nearest_neighbours(
 
     Both tables have a ``vec_id`` and an ``embedding``, and no query finds its own id. Scores are exact inner
     products in double precision; ties go to the smaller id. Every vector is indexed, and each block of queries
-    searches every shard. A search has no limit on candidates: it ascends until each of the true
-    neighbours that the shard is likely to hold has been met with probability ``recall``. With 1 it is exact.
+    searches every shard. A search has no limit on candidates: it ascends until each of the true neighbours
+    that the shard is likely to hold has been met with probability ``recall``. With 1 it is exact.
 
     Rows take no part if their id is null or their vector is null, empty, zero or has a null or non-finite
     component. A repeated id counts once, with its greatest vector in array order. Only vectors of equal
@@ -47,11 +52,32 @@ def nearest_neighbours(
     # Vectors are dealt at random, so a shard rarely holds two deviations more than its share of the neighbours.
     assured = k if recall == 1 else min(k, math.ceil(k / shards + 2 * math.sqrt(k / shards)))
 
+    no_floor = F.lit(-math.inf)
+    descent = _search(vectors, queries.withColumn("floor", no_floor), shards, blocks, Goal(assured, 1, 0), trees, seed)
+    floors = _best(descent, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    return _best(_search(vectors, queries, shards, blocks, Goal(k, assured, recall), trees, seed), k)
+
+
+def measured_recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the exact neighbours that were found, or 1 if there are none."""
+    pair = ["query_id", "vec_id"]
+    hits = exact.select(*pair).join(found.select(*pair, F.lit(1.0).alias("hit")), pair, "left")
+    return hits.select(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
+def _search(
+    vectors: DataFrame, queries: DataFrame, shards: int, blocks: int, goal: Goal, trees: int, seed: int
+) -> DataFrame:
+    """What each shard's forest finds for each query, with one task per shard and block of queries."""
+
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        # In a fixed order, the ascent or a repeated task meets the very candidates that the descent met.
+        shard, block = shard.sort_by("vec_id"), block.sort_by("vec_id")
         query_ids, found = block["vec_id"].to_numpy(), []
         if len(shard) and len(block):
             forest = PrefixForest(shard["vec_id"].to_numpy(), _matrix(shard), trees, seed)
-            found = forest.search(query_ids, _matrix(block), k, assured, recall)
+            found = forest.search(query_ids, _matrix(block), block["floor"].to_numpy(), goal)
         return pa.table(
             {
                 "query_id": query_ids[: len(found)],
@@ -68,20 +94,13 @@ def nearest_neighbours(
         return rows.repartitionById(shards * blocks, "task").groupBy("task", "dimensions")
 
     tasks = dealt(vectors, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        tasks.applyInArrow(search, "query_id long, vec_id array<long>, score array<double>")
-        .select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    found = tasks.applyInArrow(search, "query_id long, vec_id array<long>, score array<double>")
+    return found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
 
 
-def measured_recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact neighbours that were found, or 1 if there are none."""
-    pair = ["query_id", "vec_id"]
-    hits = exact.select(*pair).join(found.select(*pair, F.lit(1.0).alias("hit")), pair, "left")
-    return hits.select(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

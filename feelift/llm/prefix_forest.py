@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +12,17 @@ HASH_BITS = 48
 _VECTORS_AT_ONCE = 1024
 
 
+class Goal(NamedTuple):
+    """A search gives ``k`` vectors, among them each of the truly best ``assured`` with probability ``recall``.
+
+    With a recall of 0, it stops at the longest prefixes that hold ``k`` vectors.
+    """
+
+    k: int
+    assured: int
+    recall: float
+
+
 class PrefixForest:
     """Each tree is a sorted array of the vectors' hash strings, one bit for each random hyperplane.
 
@@ -32,17 +44,21 @@ class PrefixForest:
         self._sorted_keys = np.take_along_axis(keys, self._rows, axis=1).ravel()
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, assured: int, recall: float
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, goal: Goal
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and inner products of the ``k`` best vectors found, its own id aside.
+        """For each query, the ids and inner products of the best vectors found, its own id aside.
 
-        Each of the truly best ``assured`` is among them with probability ``recall`` or more.
+        A query's floor is a score that enough vectors elsewhere are known to reach, or minus infinity.
+        Nothing below it is looked for or returned.
         """
-        directions, found = _lifted(queries / _norms(queries)[:, None], np.zeros(len(queries))), []
-        for query_id, query, direction, keys in zip(query_ids, queries, directions, self._keys(directions)):
-            rows = self._finalists(self._ids == query_id, direction, keys, k, assured, recall)
-            ids, scores = self._ids[rows], (self._vectors[rows] * query).sum(axis=1)
-            best = np.lexsort((ids, -scores))[:k]
+        norms, found = _norms(queries), []
+        directions = _lifted(queries / norms[:, None], np.zeros(len(queries)))
+        least_cosines = np.clip(floors / norms / self._scale, -1, 1)
+        for at, keys in enumerate(self._keys(directions)):
+            rows = self._finalists(self._ids == query_ids[at], directions[at], keys, least_cosines[at], goal)
+            ids, scores = self._ids[rows], (self._vectors[rows] * queries[at]).sum(axis=1)
+            best = np.lexsort((ids, -scores))[: goal.k]
+            best = best[~(scores[best] < floors[at])]
             found.append((ids[best], scores[best]))
         return found
 
@@ -54,17 +70,20 @@ class PrefixForest:
         return keys.view(">i8")[:, :, 0] | np.arange(self._trees) << HASH_BITS
 
     def _finalists(
-        self, seen: np.ndarray, direction: np.ndarray, keys: np.ndarray, k: int, assured: int, recall: float
+        self, seen: np.ndarray, direction: np.ndarray, keys: np.ndarray, least_cosine: float, goal: Goal
     ) -> np.ndarray:
         """Descend to each tree's longest matching prefix, then shorten the prefixes in all trees together.
 
         The first step ascends to the median of those lengths, since few candidates lie any deeper.
         Candidates are weighed in single precision. Any that rounding might keep from the best ``k`` stays in.
         """
+        k, assured, recall = goal
         low = high = np.searchsorted(self._sorted_keys, keys)
         rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
         for depth in range(int(np.median(self._longest_matches(keys, low))), -1, -1):
-            needed = self._trees_needed(cosines[assured - 1], depth, recall) if len(rows) >= k else math.inf
+            needed = math.inf
+            if len(rows) >= k:
+                needed = self._trees_needed(max(cosines[assured - 1], least_cosine), depth, recall)
             suffix = ((1 << (HASH_BITS - depth)) - 1) >> (np.arange(self._trees) >= needed)
             wider_low, wider_high = np.searchsorted(self._sorted_keys, [keys & ~suffix, (keys | suffix) + 1])
             before = seen.copy()
@@ -89,6 +108,8 @@ class PrefixForest:
 
     def _trees_needed(self, cosine: float, depth: int, recall: float) -> float:
         """How many trees must ascend to this depth for a vector at this angle to have been met with ``recall``."""
+        if recall == 0:
+            return 0
         if depth == 0:
             return 1
         same_bit = 1 - math.acos(max(float(cosine) - self._rounding, -1.0)) / math.pi

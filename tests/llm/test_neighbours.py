@@ -5,7 +5,7 @@ import pytest
 
 from feelift.llm import queries
 from feelift.llm.neighbours import measured_recall, nearest_neighbours
-from feelift.llm.prefix_forest import PrefixForest
+from feelift.llm.prefix_forest import Goal, PrefixForest
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -36,16 +36,48 @@ def test_recall_over_several_shards_and_blocks_with_unequal_norms(spark, recall)
     assert measured_recall(found, spark.createDataFrame(brute_force(rows, 50, 10), NEIGHBOURS)) >= recall
 
 
-def test_a_search_among_clusters_scores_few_vectors(monkeypatch):
-    draw, scored, weigh = np.random.default_rng(2), [], PrefixForest._weigh
-    vectors = np.repeat(draw.normal(size=(200, 32)), 25, axis=0) + draw.normal(0, 0.2, (5000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    monkeypatch.setattr(PrefixForest, "_weigh", lambda *call: scored.append(len(call[1])) or weigh(*call))
-    found = PrefixForest(np.arange(5000), vectors, 32, 0).search(np.arange(0, 5000, 100), vectors[::100], 10, 10, 0.95)
+def clusters(count: int, size: int) -> np.ndarray:
+    """Unit vectors, of which each ``size`` in a row lie close together."""
+    draw = np.random.default_rng(2)
+    vectors = np.repeat(draw.normal(size=(count, 32)), size, axis=0) + draw.normal(0, 0.2, (count * size, 32))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.fixture
+def scored(monkeypatch) -> list[int]:
+    """How many candidates each step of a search in this process has weighed."""
+    counts, weigh = [], PrefixForest._weigh
+    monkeypatch.setattr(PrefixForest, "_weigh", lambda *call: counts.append(len(call[1])) or weigh(*call))
+    return counts
+
+
+def test_a_search_among_clusters_scores_few_vectors(scored):
+    vectors = clusters(200, 25)
+    forest = PrefixForest(np.arange(5000), vectors, 32, 0)
+    found = forest.search(np.arange(0, 5000, 100), vectors[::100], np.full(50, -np.inf), Goal(10, 10, 0.95))
     assert all((ids // 25 == 4 * query).all() for query, (ids, _) in enumerate(found))
     assert 0 < sum(scored) < 0.02 * 50 * 5000
 
 
+def test_a_floor_ends_the_ascent_early_in_a_shard_without_neighbours(scored):
+    vectors = clusters(5050, 1)
+    forest, work = PrefixForest(np.arange(50, 5050), vectors[50:], 32, 0), []
+    for floor, results in [(-np.inf, 10), (0.9, 0)]:
+        found = forest.search(np.arange(50), vectors[:50], np.full(50, floor), Goal(10, 1, 0.95))
+        assert {len(ids) for ids, _ in found} == {results}
+        work.append(sum(scored))
+        scored.clear()
+    assert work[1] < 0.02 * 50 * 5000 < work[0] / 10
+
+
+def test_clusters_that_are_spread_over_many_shards_are_found_in_full(spark):
+    rows = list(enumerate(clusters(100, 12).tolist()))
+    table = table_of(spark, rows)
+    found = nearest_neighbours(table, table.where("vec_id % 25 = 0"), 5, vectors_per_shard=40).collect()
+    exact = {(query, other) for query, _, other, _ in brute_force(rows, 25, 5)}
+    assert len(found) == len(exact) and len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(exact)
+
+
 def test_ties_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, 1.0]), (4, [2.0, -7.0]), (9, [-1.0, 0.0])]
     odd = [(20, None), (21, [0.0, 0.0]), (22, [1.0, None]), (23, [math.nan, 1.0]), (24, [-math.inf, 1.0]), (25, [])]
