@@ -13,19 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feelift.llm.ngram_counts import corpus_counts, in_ngram_order
+from feelift.llm.ngram_counts import compressed, corpus_counts, decompressed, in_ngram_order
 from feelift.llm.text import bounded_slices, whole_text
+from feelift.llm.word_ids import BOUNDARY, UNKNOWN, compressed_words, in_word_order, with_word_ids
 from feelift.sources.scratch import materialize_and_measure
 from feelift.sources.shipping import ship_library
 
-_ID_BITS = 21  # three ids make one exact 64-bit key
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-
-_BLOCK = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, ids binary, target long, background long"
+_BLOCK = (
+    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, places binary, "
+    "words binary, word_counts binary, entries long, target long, background long"
+)
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_bits double, background_bits double, score double"
 
 
@@ -33,9 +33,8 @@ _SCORES = "doc_id long, in_target boolean, n_tokens long, target_bits double, ba
 class NgramModel:
     """What the two models have in common.
 
-    The vocabulary has the tokens of at most ``max_word_bytes`` that occur ``min_count`` times in the target
-    and make up ``min_share`` of it. So it takes at most ``max_word_bytes / min_share`` bytes, whatever the
-    corpus. All other tokens are counted and scored as one unknown token. No n-gram is pruned.
+    The vocabulary has every token that occurs at least ``min_count`` times in the target, however large the
+    corpus or long the token. All other tokens are counted and scored as one unknown token. No n-gram is pruned.
 
     Each order is smoothed towards the next lower one by a Dirichlet prior of weight ``prior``, and single
     tokens by adding one.
@@ -44,12 +43,10 @@ class NgramModel:
     order: int = 2
     prior: float = 200.0
     min_count: int = 2
-    min_share: float = 1e-6
-    max_word_bytes: int = 64
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 3 or self.prior <= 0 or self.min_share * (2**_ID_BITS - _FIRST_WORD) < 1:
-            raise ValueError("need an order of 1 to 3, a positive prior and a min_share of at least 5e-7")
+        if not 1 <= self.order <= 3 or self.prior <= 0:
+            raise ValueError("need an order of 1 to 3 and a positive prior")
 
 
 def cross_entropy_difference(documents: DataFrame, is_target: Column, model: NgramModel = NgramModel()) -> DataFrame:
@@ -65,38 +62,22 @@ def cross_entropy_difference(documents: DataFrame, is_target: Column, model: Ngr
     """
     in_target = F.coalesce(is_target, F.lit(False)).alias("in_target")
     corpus = documents.select(F.col("doc_id").cast("long"), in_target, whole_text().alias("text"))
-    vocabulary = shared_vocabulary(corpus.where("in_target"), model)
-    sizes = F.struct(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("target", "background")))
-    blocks, sizes = materialize_and_measure(_encode(corpus, vocabulary), sizes)
-    tokens, symbols = sizes.asDict(), len(vocabulary) + len((_BOUNDARY, _UNKNOWN))
+    sizes = F.struct(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("entries", "target", "background")))
+    blocks, sizes = materialize_and_measure(_encode(corpus), sizes)
+    blocks, vocabulary_size, id_range = with_word_ids(blocks, model.min_count, sizes.entries)
+    tokens, symbols = sizes.asDict(), vocabulary_size + len((BOUNDARY, UNKNOWN))
 
     def ngrams_of(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        block = _Block(row, model.order)
+        block = _Block(row, model.order, id_range)
         return block.ngrams[:, block.in_target[block.document]].ravel(), block.ngrams.ravel()
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(_Block(row, model.order), answers, tokens, symbols, model.prior)
+        return _score_block(_Block(row, model.order, id_range), answers, tokens, symbols, model.prior)
 
     answers = corpus_counts(blocks, ngrams_of, tokens["background"] * model.order)
     return blocks.groupBy("block_id").cogroup(answers.groupBy("block_id")).applyInArrow(score, _SCORES)
 
 
-def shared_vocabulary(target: DataFrame, model: NgramModel) -> pa.Array:
-    """The sorted tokens that are frequent enough in the texts of the target."""
-    ship_library(target.sparkSession)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
-            yield pa.record_batch(_tokens(batch["text"])[0].value_counts().flatten(), ["token", "count"])
-
-    tallies = target.select(whole_text().alias("text")).mapInArrow(tally, "token string, count long")
-    counts = tallies.groupBy("token").agg(F.sum("count").alias("count"))
-    counts, total = materialize_and_measure(counts, F.zeroifnull(F.sum("count")))
-    frequent = counts.where(F.col("count") >= max(model.min_count, model.min_share * total))
-    words = frequent.where(F.octet_length("token") <= model.max_word_bytes)
-    return words.toArrow()["token"].combine_chunks().sort()
-
-
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts in a row, and how many each text has."""
     split = pc.utf8_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), "[[:punct:]]", r" \0 "))
@@ -105,22 +86,29 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.flatten().filter(is_token), np.bincount(owners, minlength=len(texts))
 
 
-def _encode(corpus: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """One row for each block of a few megabytes of text, with its token ids compressed."""
-    shared = corpus.sparkSession.sparkContext.broadcast(vocabulary)
+def _encode(corpus: DataFrame) -> DataFrame:
+    """One row for each block of a few megabytes of text.
+
+    It has the block's distinct ``words``, their counts in its target documents, and each token's place among them.
+    """
+    ship_library(corpus.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            tokens, words = _tokens(batch["text"])
-            ids = pc.add(pc.index_in(tokens, shared.value), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-            ids, lengths = np.insert(ids, np.cumsum(words), _BOUNDARY).astype("<u4"), words + 1
+            tokens, counts = _tokens(batch["text"])
+            encoded, lengths = tokens.dictionary_encode(), counts + 1
+            words, places = encoded.dictionary, encoded.indices.to_numpy()
             in_target = batch["in_target"].to_numpy(zero_copy_only=False)
+            target_counts = np.bincount(places[np.repeat(in_target, counts)], minlength=len(words))
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                     "in_target": [in_target],
                     "lengths": [lengths],
-                    "ids": [zstandard.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
+                    "places": [compressed(places)],
+                    "words": [compressed_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False))],
+                    "word_counts": [compressed(target_counts)],
+                    "entries": [len(words)],
                     "target": [lengths[in_target].sum()],
                     "background": [lengths.sum()],
                 }
@@ -130,21 +118,25 @@ def _encode(corpus: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
 
 class _Block:
-    """A block's tokens. ``ngrams[k]`` has, for each token, the key of the ``k + 1`` tokens that end in it."""
+    """A block's tokens. ``ngrams[k]`` has, for each token, the key of the ``k + 1`` tokens that end in it.
+
+    A key has the tokens' ids as its digits. That is exact for pairs of 4 billion ids and triples of 2.6 million.
+    Beyond, it wraps around and serves as a 64-bit hash, for which the base is odd.
+    """
 
-    def __init__(self, row: pa.RecordBatch | pa.Table, order: int) -> None:
+    def __init__(self, row: pa.RecordBatch | pa.Table, order: int, id_range: int) -> None:
         self.doc_ids, self.lengths = row["doc_ids"][0].values, row["lengths"][0].values.to_numpy()
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)
-        byte_planes = np.frombuffer(zstandard.decompress(row["ids"][0].as_py()), np.uint8).reshape(4, -1)
-        ids = np.ascontiguousarray(byte_planes.T).view("<u4").ravel().astype(np.int64)
+        word_ids = in_word_order(row["word_ids"][0], row["entries"][0].as_py())
+        ids = np.insert(word_ids[decompressed(row["places"][0].as_py())], np.cumsum(self.lengths - 1), BOUNDARY)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
         # The boundary that ends a document also serves as the history of its first token.
         self.previous = np.arange(len(ids)) - 1
         self.previous[self.starts] += self.lengths
-        ngrams = [ids]
+        ngrams, base = [ids], id_range | 1
         while len(ngrams) < order:
-            ngrams.append(ngrams[-1][self.previous] << _ID_BITS | ids)
+            ngrams.append(ngrams[-1][self.previous] * base + ids)
         self.ngrams = np.stack(ngrams)
 
     def mean_bits(self, counts: np.ndarray, tokens: np.ndarray, symbols: int, prior: float) -> np.ndarray:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 COUNTS = ("target", "background")
@@ -34,10 +35,10 @@ def corpus_counts(
             yield _tallies(block["block_id"][0].as_py(), *ngrams_of(block), shards)
 
     tallies = blocks.mapInArrow(
-        ask, "block_id long, shard int, shards int, ngrams array<long>, target array<int>, background array<int>"
+        ask, "block_id long, shard int, shards int, size int, gaps binary, target binary, background binary"
     )
     return tallies.groupBy("shard").applyInArrow(
-        _answers, "block_id long, shard int, shards int, target array<long>, background array<long>"
+        _answers, "block_id long, shard int, shards int, target binary, background binary"
     )
 
 
@@ -47,41 +48,58 @@ def in_ngram_order(answers: pa.Table, distinct_ngrams: np.ndarray) -> dict[str,
     asked = np.argsort(_owners(distinct_ngrams, answers["shards"][0].as_py()), kind="stable")
     counts = {name: np.empty(len(asked), np.int64) for name in COUNTS}
     for name in COUNTS:
-        counts[name][asked] = _flat(answers[name])
+        counts[name][asked] = concatenated(answers[name])
     return counts
 
 
+def compressed(numbers: np.ndarray) -> bytes:
+    """64-bit integers in few bytes. Bytes of equal weight are put together, since the high ones are mostly zero."""
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def decompressed(content: bytes) -> np.ndarray:
+    byte_planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1)
+    return byte_planes.T.ravel().view("<i8")
+
+
+def concatenated(lists: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of several compressed lists in a row."""
+    return np.concatenate([decompressed(each.as_py()) for each in lists])
+
+
+def cut(numbers: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    return np.split(numbers, np.cumsum(sizes)[:-1])
+
+
 def _owners(ngrams: np.ndarray, shards: int) -> np.ndarray:
     owners = (ngrams.view(np.uint64) * _MULTIPLIER >> np.uint64(32)) % np.uint64(shards)
     return owners.astype(np.min_scalar_type(shards))
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
-
-
 def _tallies(block_id: int, in_target: np.ndarray, everywhere: np.ndarray, shards: int) -> pa.RecordBatch:
     ngrams, background = np.unique(everywhere, return_counts=True)
     target = np.bincount(np.searchsorted(ngrams, np.sort(in_target)), minlength=len(ngrams))
     owners = _owners(ngrams, shards)
     asked = np.argsort(owners, kind="stable")
     shard, sizes = np.unique(owners, return_counts=True)
-    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-    lists = {"ngrams": ngrams, "target": target.astype(np.int32), "background": background.astype(np.int32)}
     return pa.record_batch(
         {
             "block_id": np.full(len(shard), block_id),
             "shard": shard.astype(np.int32),
             "shards": np.full(len(shard), shards, np.int32),
-            **{name: pa.ListArray.from_arrays(offsets, values[asked]) for name, values in lists.items()},
+            "size": sizes.astype(np.int32),
+            "gaps": [compressed(np.diff(keys, prepend=0)) for keys in cut(ngrams[asked], sizes)],
+            "target": list(map(compressed, cut(target[asked], sizes))),
+            "background": list(map(compressed, cut(background[asked], sizes))),
         }
     )
 
 
 def _answers(tallies: pa.Table) -> pa.Table:
-    _, ngram = np.unique(_flat(tallies["ngrams"]), return_inverse=True)
-    answers, offsets = tallies.select(["block_id", "shard", "shards"]), tallies["ngrams"].combine_chunks().offsets
+    ngrams = np.concatenate([np.cumsum(decompressed(gaps.as_py())) for gaps in tallies["gaps"]])
+    _, ngram = np.unique(ngrams, return_inverse=True)
+    answers, sizes = tallies.select(["block_id", "shard", "shards"]), tallies["size"].to_numpy()
     for name in COUNTS:
-        totals = np.bincount(ngram, _flat(tallies[name])).astype(np.int64)
-        answers = answers.append_column(name, pa.ListArray.from_arrays(offsets, totals[ngram]))
+        totals = np.bincount(ngram, concatenated(tallies[name])).astype(np.int64)
+        answers = answers.append_column(name, pa.array(map(compressed, cut(totals[ngram], sizes)), pa.binary()))
     return answers

@@ -1,0 +1,92 @@
+"""A vocabulary of any size, numbered in shards and delivered to the blocks of documents that use its words.
+
+As with the n-grams, each block sends every distinct word to the shard that owns it. A shard adds up the
+counts, numbers the words that are frequent enough, and answers each block with the ids of its words.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feelift.llm.ngram_counts import compressed, concatenated, cut, decompressed
+from feelift.sources.scratch import materialize
+
+BOUNDARY, UNKNOWN, _FIRST_WORD = 1, 2, 3
+
+_WORDS_PER_SHARD = 1_000_000
+_TALLY = "block_id long, shard long, gaps binary, words binary, word_counts binary"
+_ANSWER = "block_id long, shard long, gaps binary, ids binary, numbered long"
+
+
+def compressed_words(words: Iterable[bytes]) -> bytes:
+    """Words, which have no white space, in few bytes."""
+    return zstandard.compress(b" ".join(words), 1)
+
+
+def with_word_ids(blocks: DataFrame, min_count: int, entries: int) -> tuple[DataFrame, int, int]:
+    """The blocks with ``word_ids`` for ``in_word_order``, the size of the vocabulary, and a number above all ids.
+
+    A block has a ``block_id``, its distinct ``words`` and their ``word_counts``, both compressed. ``entries``
+    is how many words all blocks list together, which sets the number of shards.
+    """
+    shards = max(entries // _WORDS_PER_SHARD, blocks.sparkSession.sparkContext.defaultParallelism)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            if words := zstandard.decompress(block["words"]).split():
+                yield _tallies(block["block_id"], words, decompressed(block["word_counts"]), shards)
+
+    def answer(tallies: pa.Table) -> pa.Table:
+        return _answers(tallies.sort_by("block_id"), min_count, shards)
+
+    tallies = blocks.select("block_id", "words", "word_counts").mapInArrow(ask, _TALLY)
+    answers = materialize(tallies.groupBy("shard").applyInArrow(answer, _ANSWER))
+    by_shard = answers.select("shard", "numbered").distinct()
+    size, longest = by_shard.agg(F.zeroifnull(F.sum("numbered")), F.zeroifnull(F.max("numbered"))).first()
+    ids = answers.groupBy("block_id").agg(F.collect_list(F.struct("gaps", "ids")).alias("word_ids"))
+    # Spark cannot tell how large the compressed lists are, and might broadcast them all.
+    blocks = blocks.drop("words", "word_counts").join(ids.hint("merge"), "block_id", "left")
+    return blocks, size, _FIRST_WORD + longest * shards
+
+
+def in_word_order(word_ids: pa.ListScalar, words: int) -> np.ndarray:
+    """The id of each of a block's so many distinct ``words``, or ``UNKNOWN``."""
+    ids = np.empty(words, np.int64)
+    for answer in word_ids.as_py() or []:
+        ids[np.cumsum(decompressed(answer["gaps"]))] = decompressed(answer["ids"])
+    return ids
+
+
+def _tallies(block_id: int, words: list[bytes], counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    owners = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64) % shards
+    shard, sizes = np.unique(owners, return_counts=True)
+    asked, words = cut(np.argsort(owners, kind="stable"), sizes), np.array(words, object)
+    return pa.record_batch(
+        {
+            "block_id": np.full(len(shard), block_id),
+            "shard": shard,
+            "gaps": [compressed(np.diff(places, prepend=0)) for places in asked],
+            "words": [compressed_words(words[places]) for places in asked],
+            "word_counts": [compressed(counts[places]) for places in asked],
+        }
+    )
+
+
+def _answers(tallies: pa.Table, min_count: int, shards: int) -> pa.Table:
+    """The shards' ids interleave, so they leave few gaps although no shard knows how many the others need."""
+    lists = pa.array((zstandard.decompress(words.as_py()) for words in tallies["words"]), pa.large_binary())
+    words = pc.split_pattern(lists, " ")
+    word = words.flatten().dictionary_encode().indices.to_numpy()
+    known = np.bincount(word, concatenated(tallies["word_counts"])) >= max(min_count, 1)
+    ids = np.where(known, _FIRST_WORD + (np.cumsum(known) - 1) * shards + tallies["shard"][0].as_py(), UNKNOWN)
+    by_block = pa.array(map(compressed, cut(ids[word], words.value_lengths().to_numpy())), pa.binary())
+    answers = tallies.select(["block_id", "shard", "gaps"]).append_column("ids", by_block)
+    return answers.append_column("numbered", pa.array(np.full(len(answers), known.sum())))

@@ -16,8 +16,7 @@ def plain_bits(rows, model: NgramModel) -> dict[int, tuple[float, float]]:
     mark = f"[{re.escape(string.punctuation)}]"
     tokens = {doc_id: re.sub(mark, r" \g<0> ", (text or "").lower()).split() for doc_id, text in rows}
     in_target = Counter(token for doc_id in tokens if doc_id % 3 == 0 for token in tokens[doc_id])
-    least = max(model.min_count, model.min_share * in_target.total())
-    vocabulary = {token for token, count in in_target.items() if count >= least}
+    vocabulary = {token for token, count in in_target.items() if count >= model.min_count}
     texts = {key: ["<s>", *(t if t in vocabulary else "<unk>" for t in tokens[key]), "</s>"] for key in tokens}
 
     def ngrams(text, at):
@@ -45,7 +44,7 @@ def plain_bits(rows, model: NgramModel) -> dict[int, tuple[float, float]]:
     return result
 
 
-@pytest.mark.parametrize("model", [NgramModel(1), NgramModel(2, min_share=0.01), NgramModel(3, prior=2.0)])
+@pytest.mark.parametrize("model", [NgramModel(1), NgramModel(2, min_count=5), NgramModel(3, prior=2.0)])
 def test_losses_equal_those_of_models_counted_by_brute_force(spark, model):
     rows = [(doc_id, prose(doc_id, 2 * doc_id, 30 if doc_id % 3 else 60) + ". The END!") for doc_id in range(36)]
     rows += [(39, None), (40, ""), (41, "w1"), (42, "w1 w1 w1 w1")]
@@ -57,6 +56,22 @@ def test_losses_equal_those_of_models_counted_by_brute_force(spark, model):
         assert row.score == pytest.approx(row.target_bits - row.background_bits)
 
 
+def test_a_rare_word_of_a_large_target_scores_better_than_gibberish(spark):
+    # The texts are made up: filler, a word that the target has twice, and one that it lacks.
+    rows = [(3, "w " * 2_100_000), (6, "rare"), (9, "rare"), (1, "rare"), (2, "xqzv")]
+    scored = cross_entropy_difference(documents(spark, rows), F.col("doc_id") % 3 == 0).collect()
+    bits = {row.doc_id: row.target_bits for row in scored}
+    assert bits[1] < bits[2] - 1
+
+
+def test_long_words_keep_their_own_counts(spark):
+    first, second = "w" * 500 + "1", "w" * 500 + "2"
+    rows = [(0, f"{first} {first} w"), (3, f"w {first}"), (1, first), (2, second)]
+    scored = cross_entropy_difference(documents(spark, rows), F.col("doc_id") % 3 == 0).collect()
+    expected = {doc_id: pytest.approx(bits) for doc_id, bits in plain_bits(rows, NgramModel()).items()}
+    assert {row.doc_id: (row.target_bits, row.background_bits) for row in scored} == expected
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     rows = [(1, prose(1, 300_000)), *ODD_DOCUMENTS]
     table = documents(spark, rows, extra=("in_target", "score", "ids"))
