@@ -37,7 +37,7 @@ def nearest_neighbours(
     Both tables have a ``vec_id`` and an ``embedding``, and no query finds its own id. Scores are exact inner
     products in double precision; ties go to the smaller id. Every vector is indexed, and each block of queries
     searches every shard. A search has no limit on candidates: it ascends until each of the true neighbours
-    that the shard is likely to hold has been met with probability ``recall``. With 1 it is exact.
+    has been met with probability ``recall``, even if one shard holds them all. With 1 it is exact.
 
     Rows take no part if their id is null or their vector is null, empty, zero or has a null or non-finite
     component. A repeated id counts once, with its greatest vector in array order. Only vectors of equal
@@ -50,13 +50,14 @@ def nearest_neighbours(
     queries, n_queries = materialize_and_measure(_usable(queries), F.count("*"))
     shards, blocks = n_vectors // vectors_per_shard + 1, n_queries // queries_per_block + 1
     # Vectors are dealt at random, so a shard rarely holds two deviations more than its share of the neighbours.
-    assured = k if recall == 1 else min(k, math.ceil(k / shards + 2 * math.sqrt(k / shards)))
+    # The descent asks for no more than that. What it misses only lowers the floor.
+    share = k if recall == 1 else min(k, math.ceil(k / shards + 2 * math.sqrt(k / shards)))
 
     no_floor = F.lit(-math.inf)
-    descent = _search(vectors, queries.withColumn("floor", no_floor), shards, blocks, Goal(assured, 1, 0), trees, seed)
+    descent = _search(vectors, queries.withColumn("floor", no_floor), shards, blocks, Goal(share, 1, 0), trees, seed)
     floors = _best(descent, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
     queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
-    return _best(_search(vectors, queries, shards, blocks, Goal(k, assured, recall), trees, seed), k)
+    return _best(_search(vectors, queries, shards, blocks, Goal(k, k, recall), trees, seed), k)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:

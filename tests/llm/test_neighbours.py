@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from feelift.llm import queries
+from feelift.llm import neighbours, queries
 from feelift.llm.neighbours import measured_recall, nearest_neighbours
 from feelift.llm.prefix_forest import Goal, PrefixForest
 
@@ -78,6 +78,36 @@ def test_clusters_that_are_spread_over_many_shards_are_found_in_full(spark):
     assert len(found) == len(exact) and len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(exact)
 
 
+def test_recall_holds_when_one_of_many_shards_has_all_the_neighbours(spark):
+    vectors = np.random.default_rng(3).normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    in_one_shard = [row.id for row in spark.range(6000).where("pmod(hash(id), 31) = 0").collect()]
+    # A near copy is met at once, and close runners-up can fill the places before the other true neighbours are met.
+    groups, cosines = np.reshape(in_one_shard[:150], (10, 15)), np.append(0.999, np.linspace(0.85, 0.7, 13))[:, None]
+    for query, *others in groups:
+        vectors[others] = cosines * vectors[query] + np.sqrt(1 - cosines**2) * vectors[others]
+    table, asked = table_of(spark, list(enumerate(vectors.tolist()))), groups[:, 0].tolist()
+    found = nearest_neighbours(table, table.where(table.vec_id.isin(asked)), 5, vectors_per_shard=200).collect()
+    ranked = {query: np.argsort(-vectors @ vectors[query]) for query in asked}
+    exact = {(query, other) for query, best in ranked.items() for other in best[best != query][:5]}
+    recall = len(exact & {(row.query_id, row.vec_id) for row in found}) / len(exact)
+    assert recall >= 0.95
+
+
+def test_the_ascent_assures_all_neighbours_whatever_the_number_of_shards(spark, monkeypatch):
+    last_goals, search = {}, neighbours._search
+
+    def recorded(vectors, asked, shards, blocks, goal, *forest):
+        last_goals[shards] = goal
+        return search(vectors, asked, shards, blocks, goal, *forest)
+
+    monkeypatch.setattr(neighbours, "_search", recorded)
+    table = table_of(spark, list(enumerate(clusters(10, 12).tolist())))
+    for size in (200, 1):
+        nearest_neighbours(table, table, 20, vectors_per_shard=size)
+    assert last_goals == dict.fromkeys((1, 121), Goal(20, 20, 0.95))
+
+
 def test_ties_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, 1.0]), (4, [2.0, -7.0]), (9, [-1.0, 0.0])]
     odd = [(20, None), (21, [0.0, 0.0]), (22, [1.0, None]), (23, [math.nan, 1.0]), (24, [-math.inf, 1.0]), (25, [])]
