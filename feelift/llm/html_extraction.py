@@ -31,6 +31,10 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     best container if there is none. Menus, headers, footers, sidebars, notices, adverts, forms, scripts
     and comments are left out wherever their markup shows them.
 
+    The text is that of all containers on the path. If the path ends in a tag without class or id, those
+    beside the page's best one are left out if they hold only links, or if the host repeats their text beside
+    most of its different articles on that path, and at least two.
+
     Null HTML, or a page without prose, gives an empty text and a null path. A page whose URL is null or
     has no host does not vote. Every input row gives one row and one vote, also a repeated one. Other
     columns are ignored, and no rows give no rows.
@@ -41,19 +45,24 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     winners = broadcast_if_small(_winning_paths(scored, min_votes, min_share))
     winner = F.expr("get(filter(winners, winner -> array_contains(containers.path_id, winner.vote.path_id)), 0).vote")
     holders = "filter(containers, container -> container.path_id = chosen.path_id)"
-    blocks = f"flatten(transform({holders}, holder -> slice(blocks, holder.first + 1, holder.end - holder.first)))"
-    return (
+    text = "array_join(slice(blocks, holder.first + 1, holder.end - holder.first), '\n\n')"
+    part = f"struct({text} AS text, holder.doubtful AS doubtful)"
+    articles = (
         scored.join(winners, "host", "left")
         .withColumn("winner", winner)
         .withColumn("chosen", F.coalesce("winner", "vote"))
-        .selectExpr(
-            "page_id",
-            "url",
-            "host",
-            f"array_join({blocks}, '\n\n') AS text",
-            "chosen.path",
-            "winner IS NOT NULL AS by_consensus",
-        )
+        .withColumn("path_id", F.col("chosen.path_id"))
+        .withColumn("parts", F.expr(f"transform({holders}, holder -> {part})"))
+    )
+    is_boilerplate = "part.doubtful AND array_contains(boilerplate, xxhash64(part.text))"
+    kept = f"filter(parts, part -> ({is_boilerplate}) IS NOT TRUE)"
+    return articles.join(broadcast_if_small(_boilerplate(articles)), ["host", "path_id"], "left").selectExpr(
+        "page_id",
+        "url",
+        "host",
+        f"array_join({kept}.text, '\n\n') AS text",
+        "chosen.path",
+        "winner IS NOT NULL AS by_consensus",
     )
 
 
@@ -80,3 +89,24 @@ def _winning_paths(scored: DataFrame, min_votes: int, min_share: float) -> DataF
         .groupBy("host")
         .agg(F.expr("sort_array(collect_list(struct(-count AS standing, vote.path, vote))) AS winners"))
     )
+
+
+def _boilerplate(articles: DataFrame) -> DataFrame:
+    """Per host and path, the hashes of the doubtful texts that stand beside most of its articles.
+
+    An article is known by its best container and votes once, so that copies of a page keep all its sections.
+    """
+    ballots = articles.dropna(subset=["host", "path_id"]).selectExpr(
+        "host",
+        "path_id",
+        "xxhash64(filter(parts, part -> NOT part.doubtful).text) AS article",
+        "transform(filter(parts, part -> part.doubtful), part -> xxhash64(part.text)) AS siblings",
+    )
+    ballots, template, votes = stage(ballots, "sibling-votes"), ["host", "path_id"], F.count_distinct("article")
+    siblings = ballots.withColumn("sibling", F.explode("siblings")).groupBy(*template, "sibling")
+    return (
+        join_back(siblings.agg(votes.alias("votes")), ballots.groupBy(template).agg(votes.alias("turnout")), template)
+        .where("votes >= 2 AND 2 * votes > turnout")
+        .groupBy(template)
+        .agg(F.collect_list("sibling").alias("boilerplate"))
+    )

@@ -10,7 +10,7 @@ import xxhash
 from feelift.llm.html_outline import CONTAINERS, Block, Element, outline
 
 SCORED_PAGE = (
-    "struct<blocks: array<string>, containers: array<struct<path_id: bigint, first: int, end: int>>, "
+    "struct<blocks: array<string>, containers: array<struct<path_id: bigint, first: int, end: int, doubtful: boolean>>, "
     "vote: struct<path_id: bigint, path: string>>"
 )
 
@@ -25,7 +25,8 @@ def score_page(html: str) -> dict:
     """A page's blocks without furniture, each container's path and range of blocks, and the best container.
 
     Containers that share a path by their class names have the same role. A bare tag says nothing about
-    the role, so only the best of its containers stands for such a path.
+    the role, so beside the best container of such a path the others are ``doubtful``: more of the article, or
+    boilerplate that only the host's other pages give away. Those with nothing but links are menus.
     """
     blocks, elements = outline(html)
     kept = _outside_furniture(blocks, elements)
@@ -37,13 +38,14 @@ def score_page(html: str) -> dict:
     for container in scores:
         path_ids[container] = xxhash.xxh64_intdigest(container.step.encode(), path_ids[container.parent]) >> 1
     best_of_path = {path_ids[container]: container for container in sorted(reversed(scores), key=scores.get)}
+    doubtful = {each for each in scores if each.step == each.tag and each is not best_of_path[path_ids[each]]}
     best = max(scores, key=scores.get, default=None)
     return {
         "blocks": [block.text for block, keep in zip(blocks, kept) if keep],
         "containers": [
-            (path_ids[container], number[container.first], number[container.end])
+            (path_ids[container], number[container.first], number[container.end], container in doubtful)
             for container in scores
-            if container.step != container.tag or container is best_of_path[path_ids[container]]
+            if container not in doubtful or prose[container.end] > prose[container.first]
         ],
         "vote": (path_ids[best], _path(best)) if prose[-1] else None,
     }

@@ -20,7 +20,7 @@ def pages(spark, rows):
 
 def own_choice(source: str) -> list[str]:
     page = score_page(source)
-    ranges = [(first, end) for path_id, first, end in page["containers"] if path_id == page["vote"][0]]
+    ranges = [(first, end) for path_id, first, end, *_ in page["containers"] if path_id == page["vote"][0]]
     return [block for first, end in ranges for block in page["blocks"][first:end]]
 
 
@@ -71,6 +71,19 @@ def test_the_host_overrules_a_page_whose_teasers_outweigh_its_article(spark):
     assert found[6] == (prose(99, 40), False) and found[7] == ("another template", False)
 
 
+def test_an_article_in_bare_siblings_is_whole_without_what_the_host_repeats(spark):
+    def page(parts: list[str]) -> str:
+        return "<div>" + "".join(f"<section><p>{part}</section>" for part in parts) + "</div>"
+
+    articles = [[prose(number, 300), prose(number + 10, 12)] for number in range(4)]
+    articles += [[prose(number, 50) for number in (20, 21, 22)]]
+    rows = [("https://a.example/", page(["<a href=/>Home</a>", *parts, "Imprint"])) for parts in articles]
+    rows += [(url, page(articles[0])) for url in ("https://copies.example/1", "https://copies.example/2", None)]
+    found = sorted(extract_main_text(pages(spark, [(number, *row) for number, row in enumerate(rows)])).collect())
+    assert {row.path for row in found} == {"body > div > section"}
+    assert [row.text.split("\n\n") for row in found] == articles + 3 * articles[:1]
+
+
 def test_odd_rows_a_very_long_page_and_no_pages(spark):
     long_text = [prose(number, 20) for number in range(10_000)]
     rows = [(1, None, "<p>a"), (2, "no host", "<p>b"), (None, "http://h/", None), (3, "http://h/", "")]
