@@ -22,7 +22,10 @@ from feelift.llm.quality import keep_good_documents
 from feelift.llm.simhash import drop_near_duplicates
 from feelift.llm.tokens import Vocabulary
 from feelift.session import build_session
-from feelift.sources.store import TableStore
+from feelift.sources.files import FileSystem
+from feelift.sources.scratch import new_folder
+
+_MADE_FROM = "_MADE_FROM"  # a file that marks a result as finished and names its input
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,17 +61,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
 
-    The results are tables of a ``TableStore`` in ``output_dir``, or in a new folder under
-    ``spark.checkpoint.dir``. With ``resume``, a finished stage is kept if it was made from the same
-    folder, whose tables are taken to be unchanged, or from the very result that now precedes it.
+    A result is the plain folder ``<stage>/<attempt>-<id>`` in ``output_dir``, or in a new folder under
+    ``spark.checkpoint.dir``; none is ever overwritten. With ``resume``, a finished stage is kept if it was made
+    from the same folder, whose tables are taken to be unchanged, or from the very result that now precedes it.
     """
-    store = TableStore(spark, output_dir, compression="zstd")
+    return _run_stages(spark, sf_dir, output_dir, resume)[-1]
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, output_dir: str | None, resume: bool) -> list[DataFrame]:
+    root = new_folder(spark, "corpus") if output_dir is None else str(output_dir).rstrip("/")
+    files, results = FileSystem(spark, root), []
     docs, origin = queries.read_table(spark, sf_dir, "documents"), str(sf_dir).rstrip("/")
     for name, step in STAGES:
-        if not (resume and store.labels(name).get("made_from") == origin):
-            store.write(name, step(spark, docs, sf_dir), labels={"made_from": origin, "result": uuid.uuid4().hex})
-        docs, origin = store.read(name), store.labels(name)["result"]
-    return docs
+        attempts = [entry for entry in files.names(f"{root}/{name}") if entry.partition("-")[0].isdecimal()]
+        result = max((each for each in attempts if files.exists(f"{root}/{name}/{each}/{_MADE_FROM}")), default=None)
+        if not (resume and result and files.read_text(f"{root}/{name}/{result}/{_MADE_FROM}") == origin):
+            attempt = int(attempts[-1].partition("-")[0]) + 1 if attempts else 1
+            result = f"{attempt:06}-{uuid.uuid4().hex[:12]}"
+            step(spark, docs, sf_dir).write.parquet(f"{root}/{name}/{result}", compression="zstd")
+            files.publish_text(f"{root}/{name}/{result}", _MADE_FROM, origin)
+        docs, origin = spark.read.parquet(f"{root}/{name}/{result}"), result
+        results.append(docs)
+    return results
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -79,10 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
-    run(spark, options.data_dir, options.output_dir, options.resume)
-    store = TableStore(spark, options.output_dir)
-    for name, _ in STAGES:
-        print(f"{name}: {store.read(name).count()} rows")
+    for (name, _), result in zip(STAGES, _run_stages(spark, options.data_dir, options.output_dir, options.resume)):
+        print(f"{name}: {result.count()} rows")
 
 
 if __name__ == "__main__":

@@ -43,6 +43,13 @@ def test_a_resumed_run_repeats_only_stages_that_are_missing_or_stale(spark, samp
     assert capsys.readouterr().out.endswith("first: 5 rows\nsecond: 3 rows\n")
 
 
+def test_results_are_plain_parquet_folders_that_later_runs_leave_alone(spark, sample_dir, tmp_path, monkeypatch):
+    for rows in (5, 3):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lambda spark, docs, _, rows=rows: docs.limit(rows))])
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert [spark.read.parquet(str(folder)).count() for folder in sorted((tmp_path / "first").iterdir())] == [5, 3]
+
+
 @pytest.mark.parametrize("name, step", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, sample_dir, name, step):
     table = documents(spark, ODD_DOCUMENTS, extra=("score", "fingerprint", "row", "spans", "length", "offset"))
