@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,51 @@ def lower_case_words(text: Column) -> Column:
 def bounded_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches between rows, so that each holds at most ``size`` bytes of ``text`` plus one row."""
     for batch in batches:
-        slice_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
-        _, starts, lengths = np.unique(slice_of_row, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
+        yield from (batch[rows] for rows in row_slices(batch["text"], size))
+
+
+def row_slices(texts: pa.Array, size: int) -> list[slice]:
+    """Consecutive rows that hold at most ``size`` bytes plus one row."""
+    slice_of_row = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    _, starts = np.unique(slice_of_row, return_index=True)
+    return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
+
+
+def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and their bounds: text ``i`` lies between ``bounds[i]`` and the next."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
+def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The binary values that ``as_bytes`` would take apart like this."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+class Words:
+    """The words of some texts in a row, each with its place among the texts' bytes.
+
+    ``spelling`` is a table for ``bytes.translate`` that normalises words and turns all other bytes into spaces.
+    Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+
+    def __init__(self, texts: pa.Array, spelling: bytes) -> None:
+        self.data, self.text_bounds = as_bytes(texts)
+        spelled = np.frombuffer(self.data.tobytes().translate(spelling), np.uint8)
+        in_word = spelled != ord(" ")
+        continues = np.zeros(len(spelled) + 1, bool)
+        continues[1:-1] = in_word[:-1] & in_word[1:]
+        continues[self.text_bounds] = False
+        self.starts = np.flatnonzero(in_word & ~continues[:-1])
+        self.ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+        self.bounds = np.searchsorted(self.starts, self.text_bounds)
+        self.values = from_bytes(spelled[in_word], np.append(0, np.cumsum(self.ends - self.starts)))
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The number of the text that each of these words belongs to."""
+        return np.searchsorted(self.bounds, words, "right") - 1
 
 
 def word_chunks(text: bytes, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
