@@ -34,6 +34,16 @@ def documents(spark, rows, partitions: int = 3, extra: tuple[str, ...] = ()):
     return table.selectExpr("*", *(f"'other' AS `{name}`" for name in extra))
 
 
+def conversations(spark, rows, extra: tuple[str, ...] = ()):
+    """Rows of (conv_id, turns), each turn a role and a text."""
+    table = spark.createDataFrame(rows, "conv_id long, turns array<struct<role: string, text: string>>")
+    return table.repartition(3).selectExpr("*", *(f"'other' AS `{name}`" for name in extra))
+
+
+def whole_turns(turns: list | None) -> list[tuple[str, str]]:
+    return [tuple(part or "" for part in turn or (None, None)) for turn in turns or []]
+
+
 def plain_words(text: str | None) -> list[str]:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
