@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.incremental.journal import Journal, parameter_labels
+from feelift.incremental.batches import parameter_labels
 from feelift.operators.joins import among
 from feelift.operators.orders import ORDER, code_links, cost_legs, delivery_costs
 from feelift.sources.store import TableStore
 
+COSTS = "delivery_costs"
 LEDGER = "delivery_cost_ledger"
 
 
-def _latest_revisions(costs: DataFrame) -> DataFrame:
+def current_costs(store: TableStore) -> DataFrame:
+    """The cost of each order and code. The table has one partition per load, with the costs that the load revised."""
+    costs = store.read(COSTS)
     latest = F.max_by(F.struct(*costs.columns), "last_load")
     return costs.groupBy(*ORDER, "platform_order_code").agg(latest.alias("latest")).select("latest.*")
 
 
-COSTS = Journal("delivery_costs", _latest_revisions, lambda: "last_load")
-
-
 def merge_cost_load(
     store: TableStore,
     load: int,
@@ -36,7 +36,7 @@ def merge_cost_load(
     are written. Both tables record the loads they hold, so a merge that failed between them can simply
     be repeated.
     """
-    applied = store.labels(COSTS.name).get("loads", [])
+    applied = store.labels(COSTS).get("loads", [])
     if load in applied:
         return False
     entered = store.labels(LEDGER).get("loads", [])
@@ -52,7 +52,7 @@ def merge_cost_load(
         )
         store.append(LEDGER, entries.withColumn("load", F.lit(load)), "load", labels)
     history = _entries_of(store.read(LEDGER), store.read(LEDGER, [load]).select(*ORDER))
-    COSTS.upsert(store, _costs(history).where(F.col("last_load") == load), labels)
+    store.append(COSTS, _costs(history).where(F.col("last_load") == load), "last_load", labels)
     return True
 
 

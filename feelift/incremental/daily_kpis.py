@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.incremental.journal import partition_values
+from feelift.incremental.batches import partition_values
 from feelift.operators.grain import Grain
 from feelift.operators.joins import KeyFilter, among
 from feelift.operators.orders import ORDER, ORDER_CODE, finance_records
@@ -36,7 +36,7 @@ def refresh_daily_kpis(store: TableStore, tables: ExperimentTables, arrivals: So
     The last prices are stored too, so that a refresh reads none of the older pricing logs.
     """
     tables.check_sources()
-    labels = {"sources": tables.data_dir, "parameters": tables.config.to_json()}
+    labels = {"sources": tables.origin, "parameters": tables.config.to_json()}
     comparable = store.labels(DAILY_KPIS) == store.labels(PRICES) == labels
     if arrivals is not None and comparable and set(arrivals) <= set(GROWING_SOURCES):
         _revise(store, tables, arrivals, labels)
@@ -47,7 +47,7 @@ def refresh_daily_kpis(store: TableStore, tables: ExperimentTables, arrivals: So
 
 def _rebuild(store: TableStore, tables: ExperimentTables, labels: Labels) -> None:
     # Until both tables are new, no later refresh may take them for a matching pair.
-    store.drop_labels(DAILY_KPIS)
+    store.set_labels(DAILY_KPIS, {})
     store.write(PRICES, tables.target_vendor_prices, DAY, labels)
     kpis = kpi_table(tables.using(target_vendor_prices=store.read(PRICES)), Grain.PER_DAY)
     store.write(DAILY_KPIS, kpis, DAY, labels)

@@ -6,6 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MAX_FILTER_BITS = 2**31  # 256 MB, which lets one foreign key in a hundred through at 200 million keys
+
+_RUNTIME_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+_FILTER_BITS_PER_KEY = 10
+
 # The library gives the same results in any session; these only make it cheaper.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +21,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Large tables are thinned out by Bloom filters over the keys that they are joined with.
+    f"{_RUNTIME_FILTER}.applicationSideScanSizeThreshold": "1g",
+    # The state of a stream lies off the heap, and a batch checkpoints only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets a long-running stream give back the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Listing a few months of daily folders is quicker than a job that lists them.
@@ -33,3 +45,16 @@ SETTINGS = {
 def build_session(name: str = "feelift", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are left to the submitter."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def size_runtime_filters(spark: SparkSession, keys: int) -> None:
+    """Make the Bloom filters that Spark injects into large joins hold so many keys.
+
+    Left alone, Spark builds none from a scan of more than 10 MB, and sizes them for a million keys. These are
+    settings of the session: they are only ever raised, and change no result.
+    """
+    bits = min(_FILTER_BITS_PER_KEY * keys, MAX_FILTER_BITS)
+    for name, needed in {"expectedNumItems": keys, "maxNumItems": keys, "numBits": bits, "maxNumBits": bits}.items():
+        if needed > int(spark.conf.get(f"{_RUNTIME_FILTER}.{name}")):
+            spark.conf.set(f"{_RUNTIME_FILTER}.{name}", needed)
+    spark.conf.set(f"{_RUNTIME_FILTER}.creationSideThreshold", "1p")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class FileSystem:
@@ -56,3 +58,16 @@ class FileSystem:
 
     def remove(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
+
+
+def stamp_of_files(*tables: DataFrame) -> str:
+    """A text that changes with the name, size or time of any file of the tables.
+
+    Nothing is known about a table without files, so its stamp never repeats.
+    """
+    files = [table.inputFiles() for table in tables]
+    if not all(files):
+        return uuid.uuid4().hex
+    paths = [unquote(path) for of_table in files for path in of_table]
+    listing = tables[0].sparkSession.read.format("binaryFile").load(paths)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

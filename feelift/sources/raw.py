@@ -28,6 +28,11 @@ class RawSources(Mapping[str, DataFrame]):
         self._database = self.data_dir[len(CATALOG_PREFIX) :] if self.data_dir.startswith(CATALOG_PREFIX) else None
         self._frames: dict[str, DataFrame] = {}
 
+    @property
+    def origin(self) -> str:
+        """Where the tables come from, as recorded with what is made from them."""
+        return self.data_dir
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -1,14 +1,14 @@
-"""Parquet tables that are replaced atomically.
+"""Plain Parquet folders that count once a commit marker names them.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here every
-write goes to a new folder and takes effect only when a small JSON manifest names that folder::
+Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here every write goes
+to a new folder, and a small JSON marker follows when it is complete::
 
-    <root>/<table>/data/<write id>/[part=<value>/]*.parquet
+    <root>/<table>/data/<id>/write=<number>/[<partition>=<value>/]*.parquet
     <root>/<table>/versions/<number>.json
-    <root>/published/<table>/*.parquet
 
-A failed write is therefore never seen, and a table can be rebuilt from its own rows. A store removes
-only replaced folders that it wrote itself; ``unused_folders`` tells a retention job about the others.
+A failed write is therefore never seen, and a table can be rebuilt from its own rows. Finding and pruning
+partitions is left to Spark. A store removes only replaced folders that it wrote itself; ``unused_folders``
+tells a retention job about the others.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feelift.sources.files import FileSystem
@@ -29,109 +31,90 @@ from feelift.sources.scratch import new_folder
 Labels = Mapping[str, Any]
 Partition = str | Column  # gives each row a date or an integer; null is a partition of its own
 
-MAX_APPENDS_PER_PARTITION = 32
+_WRITE, _PART = "write", "part"
 
-_PART = "part"
-_UNPARTITIONED = ""
 
-
-@dataclass
-class _Manifest:
+@dataclass(frozen=True)
+class _Marker:
     version: int = 0
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)  # by partition value
-    last_written: list[str] = field(default_factory=list)
     labels: dict[str, Any] = field(default_factory=dict)
+    folder: str | None = None
+    schema: dict | None = None
+    partition: str | None = None
+    last_write: int = 0
+    failed_writes: list[int] = field(default_factory=list)
+    replaced: dict[str, int] = field(default_factory=dict)  # by partition value, the write that replaced it
 
 
 class TableStore:
     """Named tables under ``root``, or under a new folder in the shared checkpoint folder.
 
     A table has one writer at a time. ``labels`` are committed together with the rows, so they can be
-    trusted to say which parameters made a table or which batch it already includes. Without a
-    ``compression``, the files get the session's Parquet codec.
+    trusted to say which parameters made a table or which batch it already includes.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, compression: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self._compression = compression
         self.root = new_folder(spark, "tables") if root is None else str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self._own_writes: set[tuple[str, str]] = set()  # table and write id
+        self._own_folders: set[str] = set()
 
     def exists(self, name: str) -> bool:
-        return self._manifest(name).version > 0
+        return self._marker(name).folder is not None
 
     def labels(self, name: str) -> dict[str, Any]:
         """The labels of the latest commit; none for a table that does not exist."""
-        return self._manifest(name).labels
+        return self._marker(name).labels
+
+    def set_labels(self, name: str, labels: Labels) -> None:
+        """Change what the labels say about a table, leaving its rows as they are."""
+        marker = self._marker(name)
+        if marker.labels != labels:
+            self._commit(name, marker, labels)
 
     def partitions(self, name: str) -> list[str]:
         """The values, as text, of the partitions that hold rows."""
-        return sorted(self._manifest(name).folders)
+        marker = self._marker(name)
+        return sorted(str(row[0]) for row in self._rows(name, marker).select(marker.partition).distinct().collect())
 
     def last_written(self, name: str) -> list[str]:
-        """The partitions that the latest commit wrote rows to."""
-        return self._manifest(name).last_written
+        """The partitions that the latest write put rows in."""
+        marker = self._marker(name)
+        return [entry.partition("=")[2] for entry in self._files.names(self._path(name, marker, marker.last_write))]
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
-        """A snapshot of the table, or of some partitions, that later writes do not change."""
-        manifest = self._manifest(name)
-        if manifest.schema is None:
-            raise FileNotFoundError(f"no table {name} in {self.root}")
-        wanted = manifest.folders if partitions is None else sorted(set(map(str, partitions)))
-        paths = [f"{self.root}/{name}/{folder}" for key in wanted for folder in manifest.folders.get(key, [])]
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        """The table's present rows, or those of some partitions. Later writes do not change them."""
+        marker = self._marker(name)
+        rows = self._rows(name, marker)
+        if partitions is not None:
+            as_text = F.ifnull(F.col(marker.partition).cast("string"), F.lit(str(None)))
+            rows = rows.where(as_text.isin(*map(str, partitions)))
+        columns = StructType.fromJson(marker.schema).names
+        return rows.selectExpr(*(f"`{column}`" for column in columns if column != _PART))
 
     def write(
         self, name: str, rows: DataFrame, partition_by: Partition | None = None, labels: Labels | None = None
     ) -> None:
         """Create the table or replace all of its rows."""
-        self._commit(name, self._manifest(name), {}, rows, partition_by, labels)
+        self._add(name, _Marker(self._marker(name).version), rows, partition_by, (), labels)
 
     def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Partition,
-        labels: Labels | None = None,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, name: str, rows: DataFrame, partition_by: Partition | None = None, labels: Labels | None = None
     ) -> None:
-        """Add rows, creating the table if needed.
-
-        A partition that many appends have splintered is rewritten, with what ``fold`` leaves of its rows.
-        """
-        before = self._manifest(name)
-        after = self._commit(name, before, before.folders, rows, partition_by, labels)
-        kept = {key: folders for key, folders in after.folders.items() if len(folders) <= MAX_APPENDS_PER_PARTITION}
-        if splintered := after.folders.keys() - kept.keys():
-            self._commit(name, after, kept, fold(self.read(name, splintered)), partition_by, labels, after.last_written)
+        """Add rows, creating the table if needed."""
+        self._add(name, self._marker(name), rows, partition_by, (), labels)
 
     def replace_partitions(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Partition,
-        partitions: Iterable,
-        labels: Labels | None = None,
+        self, name: str, rows: DataFrame, partition_by: Partition, partitions: Iterable, labels: Labels | None = None
     ) -> None:
         """Put ``rows`` in the place of the given partitions; the files of all others stay as they are."""
-        manifest = self._manifest(name)
-        replaced = set(map(str, partitions))
-        kept = {key: folders for key, folders in manifest.folders.items() if key not in replaced}
-        self._commit(name, manifest, kept, rows, partition_by, labels)
-
-    def drop_labels(self, name: str) -> None:
-        """Withdraw what the labels say about a table, leaving its rows readable."""
-        manifest = self._manifest(name)
-        if manifest.labels:
-            self._publish(name, replace(manifest, version=manifest.version + 1, labels={}))
-
-    def export(self, name: str, view: str | None = None) -> str:
-        """Offer a small table's present rows to other tools, as plain Parquet in a folder whose name is fixed.
-
-        The folder is swapped by two renames, and its earlier rows are kept under ``<table>/exported``. With
-        ``view``, the catalog also gets a view of that name on the folder.
+        self._add(name, self._marker(name), rows, partition_by, partitions, labels)
+
+    def export(self, name: str) -> str:
+        """Offer a small table's present rows to tools without a catalog, in a folder whose name is fixed.
+
+        The folder is swapped by two renames, and its earlier rows are kept under ``<table>/exported``.
+        Readers that must never find it missing need a ``CatalogStore``.
         """
         target, history = f"{self.root}/published/{name}", f"{self.root}/{name}/exported"
         draft = f"{history}/{uuid.uuid4().hex}"
@@ -139,31 +122,24 @@ class TableStore:
         if self._files.exists(target):
             self._files.move(target, f"{history}/{uuid.uuid4().hex}")
         self._files.move(draft, target)
-        if view:
-            location = f"{self._files.root}/published/{name}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
         return target
 
     def unused_folders(self, name: str) -> list[str]:
-        """Folders of replaced or failed writes. Ask while no job is writing or reading the table."""
-        write_ids = set(self._files.names(f"{self.root}/{name}/data")) - self._live_writes(name)
-        return [self._folder_of(name, write_id) for write_id in sorted(write_ids)]
+        """Folders of replaced tables and failed replacements. Ask while no job is writing or reading the table."""
+        data, current = f"{self.root}/{name}/data", self._marker(name).folder
+        return [f"{data}/{folder}" for folder in self._files.names(data) if folder != current]
 
     def remove_replaced(self, name: str) -> None:
-        """Remove those unused folders that this very object wrote. Snapshots that read them become invalid."""
-        own = {write_id for table, write_id in self._own_writes.copy() if table == name}
-        for write_id in own - self._live_writes(name):
-            self._files.remove(self._folder_of(name, write_id))
-            self._own_writes.remove((name, write_id))
-
-    def _folder_of(self, name: str, write_id: str) -> str:
-        return f"{self.root}/{name}/data/{write_id}"
+        """Remove those unused folders that this very object wrote. Rows that were read from them become invalid."""
+        for folder in self._own_folders.intersection(self.unused_folders(name)):
+            self._files.remove(folder)
+            self._own_folders.remove(folder)
 
-    def _live_writes(self, name: str) -> set[str]:
-        return {folder.split("/")[1] for partition in self._manifest(name).folders.values() for folder in partition}
+    def _path(self, name: str, marker: _Marker, write: int | None = None) -> str:
+        return f"{self.root}/{name}/data/{marker.folder}" + ("" if write is None else f"/{_WRITE}={write}")
 
-    def _manifest(self, name: str) -> _Manifest:
-        """The latest manifest. Versions have no gaps, so it is found without listing a long history."""
+    def _marker(self, name: str) -> _Marker:
+        """The latest marker. Versions have no gaps, so it is found without listing a long history."""
 
         def path(version: int) -> str:
             return f"{self.root}/{name}/versions/{version}.json"
@@ -172,51 +148,51 @@ class TableStore:
         while self._files.exists(path(beyond)):
             beyond *= 2
         if beyond == 1:
-            return _Manifest()
+            return _Marker()
         first_absent = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._files.exists(path(n)))
-        return _Manifest(**json.loads(self._files.read_text(path(first_absent - 1))))
+        return _Marker(**json.loads(self._files.read_text(path(first_absent - 1))))
 
-    def _commit(
+    def _rows(self, name: str, marker: _Marker) -> DataFrame:
+        """The committed rows. All conditions are on partition columns, so no other file is opened."""
+        if marker.folder is None:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        schema, write = StructType.fromJson(marker.schema).add(_WRITE, "integer"), F.col(_WRITE)
+        rows = self.spark.read.schema(schema).parquet(self._path(name, marker))
+        committed = (write <= marker.last_write) & ~write.isin(*marker.failed_writes)
+        if marker.replaced:
+            first_writes = F.from_json(F.lit(json.dumps(marker.replaced)), "map<string, int>")
+            committed &= write >= F.zeroifnull(first_writes[F.col(marker.partition).cast("string")])
+        return rows.where(committed)
+
+    def _add(
         self,
         name: str,
-        previous: _Manifest,
-        kept: dict[str, list[str]],
+        marker: _Marker,
         rows: DataFrame,
         partition_by: Partition | None,
+        replaced: Iterable,
         labels: Labels | None,
-        last_written: list[str] | None = None,
-    ) -> _Manifest:
-        if kept and _column_types(StructType.fromJson(previous.schema)) != _column_types(rows.schema):
-            raise ValueError(f"the new rows of {name} do not have the columns of the stored ones")
-        written = self._write_files(name, rows, partition_by)
-        manifest = _Manifest(
-            version=previous.version + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept | {key: [*kept.get(key, []), folder] for key, folder in written.items()},
-            last_written=last_written or list(written),
-            labels=dict(labels or {}),
-        )
-        self._publish(name, manifest)
-        return manifest
-
-    def _publish(self, name: str, manifest: _Manifest) -> None:
-        versions = f"{self.root}/{name}/versions"
-        self._files.publish_text(versions, f"{manifest.version}.json", json.dumps(asdict(manifest)))
-
-    def _write_files(self, name: str, rows: DataFrame, partition_by: Partition | None) -> dict[str, str]:
-        write_id = uuid.uuid4().hex
-        self._own_writes.add((name, write_id))
-        folder, path = f"data/{write_id}", self._folder_of(name, write_id)
-        if partition_by is None:
-            rows.write.parquet(path, compression=self._compression)
-            return {_UNPARTITIONED: folder}
-        # Partitioning by a copy keeps the column in the files, so folders of many writes read as one.
+    ) -> None:
+        if isinstance(partition_by, Column):
+            rows, partition_by = rows.withColumn(_PART, partition_by), _PART
+        if marker.folder is None:
+            marker = replace(marker, folder=uuid.uuid4().hex, schema=rows.schema.jsonValue(), partition=partition_by)
+            self._own_folders.add(self._path(name, marker))
+        elif (_types(StructType.fromJson(marker.schema)), marker.partition) != (_types(rows.schema), partition_by):
+            raise ValueError(f"the new rows of {name} do not have the columns and partitions of the stored ones")
+
+        write = next(n for n in count(marker.last_write + 1) if not self._files.exists(self._path(name, marker, n)))
         # Rebalancing gives each partition few files and still splits an oversized one over many tasks.
-        part = rows[partition_by] if isinstance(partition_by, str) else partition_by
-        balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        balanced.write.parquet(path, partitionBy=_PART, compression=self._compression)
-        return {entry.removeprefix(f"{_PART}="): f"{folder}/{entry}" for entry in self._files.names(path)}
+        balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+        balanced.write.parquet(self._path(name, marker, write), partitionBy=partition_by)
+        failed = [*marker.failed_writes, *range(marker.last_write + 1, write)]
+        replaced = marker.replaced | dict.fromkeys(map(str, replaced), write)
+        self._commit(name, replace(marker, last_write=write, failed_writes=failed, replaced=replaced), labels)
+
+    def _commit(self, name: str, marker: _Marker, labels: Labels | None) -> None:
+        marker = replace(marker, version=marker.version + 1, labels=dict(labels or {}))
+        self._files.publish_text(f"{self.root}/{name}/versions", f"{marker.version}.json", json.dumps(asdict(marker)))
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
+def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

@@ -1,8 +1,8 @@
 """Live tables, kept by Structured Streaming.
 
-No job here has a watermark, since a row counts however late it comes. What a job must remember is
-therefore kept in stored tables. A batch only appends to them, and shuffles only those stored rows that
-share a key with it, so its cost does not grow with the history.
+No job here has a watermark, since a row counts however late it comes. Last prices and device activity are
+streaming aggregations that live in Spark's state. The other jobs keep what they must remember in stored
+tables: a batch only appends to them, and shuffles only those stored rows that share a key with it.
 
 Each job returns its running query. By default that handles the rows that have arrived and then
 ends; with ``every="1 minute"`` it keeps running. Started again on the same store, it resumes.

@@ -6,62 +6,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feelift.functions.time import MINUTE, utc_day
-from feelift.incremental.journal import Journal
-from feelift.sources.store import Labels, TableStore
-from feelift.streaming.sink import maintain
+from feelift.functions.time import MINUTE
+from feelift.sources.store import TableStore
+from feelift.streaming.state import keep_state, read_state
 
+DEVICE_ACTIVITY = "live_device_activity"
 LONGEST_PAUSE = 30 * MINUTE
 
 _DEVICE = ["entity_id", "user_id"]
 
 
 def stream_device_activity(pricing_logs: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep one row per run of a device's calls without a pause of more than 30 minutes.
+    """Keep a summary of each device's calls for every half hour, from which ``activity_spells`` follow.
 
-    A batch writes only the spells of its own calls. Those that continue or connect earlier spells are
-    joined with them when the table is read or compacted.
+    Calls in the same half hour always share a spell, so even a nonstop caller leaves 48 rows a day, and a late
+    call changes one of them. Spark's session windows would need a watermark, and so drop late calls.
     """
-    calls = pricing_logs.where("customer.user_id IS NOT NULL").selectExpr(
-        "entity_id",
-        "customer.user_id",
-        "created_at AS first_call",
-        "created_at AS last_call",
-        "1L AS calls",
-        "bigint(customer.session.id IS NULL) AS calls_without_session",
+    slot = F.floor(F.unix_micros("created_at") / LONGEST_PAUSE)
+    calls = pricing_logs.withColumns({"user_id": F.col("customer.user_id"), "slot": slot}).where("user_id IS NOT NULL")
+    slots = calls.groupBy(*_DEVICE, "slot").agg(
+        F.min("created_at").alias("first_call"),
+        F.max("created_at").alias("last_call"),
+        F.count("*").alias("calls"),
+        F.sum(F.isnull("customer.session.id").cast("long")).alias("calls_without_session"),
     )
+    return keep_state(store, DEVICE_ACTIVITY, slots, every)
 
-    def apply(batch: DataFrame, labels: Labels) -> None:
-        DEVICE_ACTIVITY.upsert(store, _slots(batch), labels)
 
-    return maintain(store, DEVICE_ACTIVITY.name, calls, apply, every)
-
-
-def _combine(pieces: DataFrame, group: str) -> DataFrame:
+def activity_spells(store: TableStore) -> DataFrame:
+    """One row per run of a device's calls without a pause of more than 30 minutes."""
+    in_order = Window.partitionBy("user_id", "entity_id").orderBy("slot")
+    pause = F.unix_micros("first_call") - F.unix_micros(F.lag("last_call").over(in_order))
     return (
-        pieces.groupBy(*_DEVICE, group)
+        read_state(store, DEVICE_ACTIVITY)
+        .withColumn("starts", pause > LONGEST_PAUSE)
+        .withColumn("spell", F.count_if("starts").over(in_order))
+        .groupBy(*_DEVICE, "spell")
         .agg(
             F.min("first_call").alias("first_call"),
             F.max("last_call").alias("last_call"),
             F.sum("calls").alias("calls"),
             F.sum("calls_without_session").alias("calls_without_session"),
         )
-        .drop(group)
+        .drop("spell")
     )
-
-
-def _slots(calls: DataFrame) -> DataFrame:
-    """Calls in the same half hour always share a spell, so even a nonstop caller leaves 48 rows a day."""
-    return _combine(calls.withColumn("slot", F.floor(F.unix_micros("first_call") / LONGEST_PAUSE)), "slot")
-
-
-def _merge(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of each device that overlap or lie within one pause of each other."""
-    in_order = Window.partitionBy("user_id", "entity_id").orderBy("first_call", "last_call")
-    active_until = F.max("last_call").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.unix_micros("first_call") - F.unix_micros(active_until) > LONGEST_PAUSE
-    numbered = pieces.withColumn("starts", after_pause).withColumn("spell", F.count_if("starts").over(in_order))
-    return _combine(numbered, "spell")
-
-
-DEVICE_ACTIVITY = Journal("live_device_activity", _merge, lambda: utc_day("last_call"))

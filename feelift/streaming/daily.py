@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.decimals import exact_sum
-from feelift.incremental.journal import partition_values
+from feelift.incremental.batches import partition_values
 from feelift.operators import conversion
 from feelift.operators.grain import Grain
 from feelift.operators.joins import among
@@ -27,7 +27,7 @@ from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.ledger import enter_in_ledger
 from feelift.streaming.sink import maintain
-from feelift.streaming.static import StaticCopy, stamp_of
+from feelift.streaming.static import StaticCopy, dated_by, stamp_of
 from feelift.terms import DAY, PRICING_SESSION, SESSION, TEST
 
 ORDER_TOTALS = "live_order_totals"
@@ -43,16 +43,7 @@ def stream_order_totals(
 ) -> StreamingQuery:
     """Enrich and clean streaming orders, and keep their totals per day, target group and variant."""
     static.check_sources("experiment_setups", "countries", "entities", *_SHOP_SOURCES)
-    costs = StaticCopy(
-        store, f"{ORDER_TOTALS}_costs", ORDER, stamp_of(static, *DELIVERY_SOURCES), lambda: static.delivery_costs
-    )
-    finance = StaticCopy(
-        store,
-        f"{ORDER_TOTALS}_finance",
-        ["order_id", "global_entity_id"],
-        stamp_of(static, "warehouse_orders"),
-        lambda: static.config.restrict(static.sources["warehouse_orders"], "global_entity_id", day=None),
-    )
+    costs, finance = _costs_and_finance_records(static, store)
 
     def cleaned(batch: DataFrame) -> DataFrame:
         same_days = static.on_days(partition_values(DAY, batch), _SHOP_SOURCES).sources
@@ -76,6 +67,24 @@ def stream_order_totals(
     return maintain(store, ORDER_TOTALS, static.config.restrict(session_orders), apply, every, static.config)
 
 
+def _costs_and_finance_records(static: ExperimentTables, store: TableStore) -> tuple[StaticCopy, StaticCopy]:
+    """Neither has a date, so both are filed under the day on which logistics or the shop first knew the order."""
+    links, code = static.sources["logistics_orders"], ["order_id", "global_entity_id"]
+
+    def costs() -> DataFrame:
+        return dated_by(static.delivery_costs, ORDER, links.select("order_id", "entity.id", DAY))
+
+    def finance() -> DataFrame:
+        shop = static.sources["order_details"].select("code", "global_entity_id", "created_date_utc")
+        records = static.config.restrict(static.sources["warehouse_orders"], "global_entity_id", day=None)
+        return dated_by(records, code, shop.union(links.select("platform_order_code", "entity.id", DAY)))
+
+    return (
+        StaticCopy(store, f"{ORDER_TOTALS}_costs", ORDER, stamp_of(static, *DELIVERY_SOURCES), costs),
+        StaticCopy(store, f"{ORDER_TOTALS}_finance", code, stamp_of(static, "warehouse_orders"), finance),
+    )
+
+
 def stream_funnel(
     app_sessions: DataFrame, static: ExperimentTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.incremental.journal import partition_values
+from feelift.incremental.batches import partition_values
 from feelift.operators.joins import among
 from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, Partition, TableStore

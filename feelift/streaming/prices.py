@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feelift.incremental.journal import Journal
-from feelift.operators.pricing import QUOTED_VENDORS, calls_by_test, last_price_seen
+from feelift.operators.pricing import PRICE_COLUMNS, QUOTED_VENDORS, calls_by_test, latest_quotes
 from feelift.operators.setup import with_scheme_check, with_target_group
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.store import Labels, TableStore
 from feelift.streaming.sink import maintain
-from feelift.terms import DAY, NON_TARGET, TEST
+from feelift.streaming.state import keep_state, read_state
+from feelift.terms import NON_TARGET, TEST
 
-LAST_PRICE = Journal("live_last_price", last_price_seen, lambda: DAY)
+LAST_PRICE = "live_last_price"
 SCHEME_MONITOR = "live_scheme_monitor"
 
 
@@ -26,7 +24,12 @@ def stream_last_price(
     """Keep the last price per session and vendor. A late call never displaces a later one."""
     static.check_sources("experiment_setups", "countries", "vendor_directory")
     quotes = static.with_sources(pricing_logs=pricing_logs).quotes
-    return maintain(store, LAST_PRICE.name, quotes, partial(LAST_PRICE.upsert, store), every, static.config)
+    return keep_state(store, LAST_PRICE, latest_quotes(quotes), every, static.config)
+
+
+def last_prices(store: TableStore) -> DataFrame:
+    """The table that ``stream_last_price`` keeps, with one row per test, pricing session and vendor."""
+    return read_state(store, LAST_PRICE).select("*", "latest.*").select(*PRICE_COLUMNS)
 
 
 def stream_scheme_monitor(

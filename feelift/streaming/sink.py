@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feelift.config import ExperimentConfig
-from feelift.incremental.journal import parameter_labels
+from feelift.incremental.batches import parameter_labels
 from feelift.sources.store import Labels, TableStore
 
 
@@ -36,6 +36,14 @@ def maintain(
             store.remove_replaced(name)
             apply(batch, {"batch": number, **parameters})
 
+    return resumable(store, name, stream, every).foreachBatch(apply_once).start()
+
+
+def checkpoint_of(store: TableStore, name: str) -> str:
+    return f"{store.root}/{name}/checkpoint"
+
+
+def resumable(store: TableStore, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
+    """A writer that carries on from the table's checkpoint, at an interval or until it has caught up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{name}/checkpoint")
-    return writer.trigger(**trigger).foreachBatch(apply_once).start()
+    return stream.writeStream.option("checkpointLocation", checkpoint_of(store, name)).trigger(**trigger)

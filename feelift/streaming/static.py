@@ -2,58 +2,52 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.incremental.journal import partition_values
-from feelift.operators.joins import among
+from feelift.incremental.batches import partition_values
+from feelift.operators.joins import among, join_back
 from feelift.plans.tables import ExperimentTables
-from feelift.sources.scratch import materialize_and_measure
+from feelift.sources.files import stamp_of_files
 from feelift.sources.store import TableStore
 from feelift.terms import DAY
 
-ROWS_PER_BUCKET = 500_000
-
 
 def stamp_of(static: ExperimentTables, *sources: str) -> str:
-    """A text that changes with the parameters, and with the name, size or time of any file of the sources.
-
-    Nothing is known about a source without files, so its stamp never repeats.
-    """
+    """A text that changes with the parameters, and with any file of the sources."""
     static.check_sources(*sources)
-    files = [static.sources[name].inputFiles() for name in sources]
-    if not all(files):
-        return uuid.uuid4().hex
-    listing = static.spark.read.format("binaryFile").load([unquote(path) for paths in files for path in paths])
-    digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"{digest} {static.config.to_json()}"
+    return f"{stamp_of_files(*(static.sources[name] for name in sources))} {static.config.to_json()}"
+
+
+def dated_by(rows: DataFrame, keys: Sequence[str], days: DataFrame) -> DataFrame:
+    """Give undated rows the first day that ``days``, rows of their keys and a day, has for them; or else null."""
+    first_days = days.toDF(*keys, DAY).groupBy(*keys).agg(F.min(DAY).alias(DAY))
+    return join_back(rows, first_days, keys, "left")
 
 
 class StaticCopy:
-    """A table to look up by ``keys``: stored by day if that is one of them, or else in hash buckets of even size.
+    """A table to look up by ``keys``, stored by day, since the rows of a batch are mostly of one or two days.
 
-    ``make`` is called only if the store has no copy with this ``stamp``.
+    If the day is not among the keys, a narrow second table tells the days of each key. So a row is found under
+    whatever day it was filed. ``make`` is called only if the store has no copy with this ``stamp``.
     """
 
     def __init__(
         self, store: TableStore, name: str, keys: Sequence[str], stamp: str, make: Callable[[], DataFrame]
     ) -> None:
-        self._store, self._name, self._keys = store, name, keys
-        self._labels = store.labels(name)
-        if self._labels.get("stamp") != stamp:
-            rows, count = (make(), 0) if DAY in keys else materialize_and_measure(make(), F.count("*"))
-            self._labels = {"stamp": stamp, "buckets": count // ROWS_PER_BUCKET + 1}
-            store.write(name, rows, self._partition(), self._labels)
-            store.remove_replaced(name)
-
-    def _partition(self) -> Column:
-        return F.col(DAY) if DAY in self._keys else F.pmod(F.xxhash64(*self._keys), F.lit(self._labels["buckets"]))
+        self._store, self._name, self._days, self._keys = store, name, f"{name}_days", keys
+        if store.labels(name).get("stamp") != stamp:
+            store.write(name, make(), DAY)
+            if DAY not in keys:
+                store.write(self._days, store.read(name).select(*keys, DAY))
+            store.set_labels(name, {"stamp": stamp})
+            for table in (name, self._days):
+                store.remove_replaced(table)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The rows with one of these keys, whose columns are taken in the order of the copy's keys."""
         keys = keys.toDF(*self._keys)
-        return among(self._store.read(self._name, partition_values(self._partition(), keys)), keys)
+        dated = keys if DAY in self._keys else among(self._store.read(self._days), keys)
+        return among(self._store.read(self._name, partition_values(DAY, dated)), keys)

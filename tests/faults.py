@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -25,3 +26,12 @@ def commits_fail(table: str, after_publishing: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
         patch.setattr(FileSystem, "publish_text", publish_and_fail)
         yield
+
+
+def spoil_other_days(folder: str, days: Iterable) -> int:
+    """Corrupt, on purpose, the Parquet files of all partitions but these days, so that opening one of them fails."""
+    kept = set(map(str, days))
+    files = [path for path in Path(folder).rglob("write=*/*/*.parquet") if path.parent.name.split("=")[1] not in kept]
+    for path in files:
+        path.write_text("not Parquet")
+    return len(files)

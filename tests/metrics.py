@@ -52,4 +52,10 @@ def rows_moved(spark) -> Iterator[Counter]:
         for event in map(json.loads, Path(folder, "events").read_text().splitlines()):
             if task := event.get("Task Metrics"):
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 moved["written"] += task["Output Metrics"]["Records Written"]
+
+
+def files_of(rows) -> set[str]:
+    """The files that some stored rows come from."""
+    return {row[0] for row in rows.selectExpr("input_file_name()").collect()}

@@ -4,13 +4,13 @@ from itertools import count
 import pytest
 
 from feelift import ExperimentTables, RawSources
-from feelift.incremental.costs import COSTS, merge_cost_load
+from feelift.incremental.costs import COSTS, current_costs, merge_cost_load
 from feelift.incremental.daily_kpis import DAILY_KPIS, PRICES, kpi_changes, refresh_daily_kpis
 from feelift.sources.schemas import DATE_COLUMNS
 from feelift.terms import SHOP_PAGE
 from tests.faults import commits_fail
 from tests.marketplace import at, by, day, write_rows
-from tests.metrics import rows_moved
+from tests.metrics import files_of, rows_moved
 from tests.sql_check import SqlResults, assert_same_rows
 
 
@@ -44,7 +44,7 @@ def new_rows(spark, market, tmp_path):
 
 
 def stored_costs(store):
-    return by(COSTS.read(store), "order_id platform_order_code", "delivery_costs_local first_load last_load")
+    return by(current_costs(store), "order_id platform_order_code", "delivery_costs_local first_load last_load")
 
 
 def test_rows_wait_for_their_partner_and_corrections_revise_known_costs(market, store, load):
@@ -82,7 +82,7 @@ def test_one_correction_moves_only_the_rows_of_its_own_order(spark, market, stor
 
 def test_an_interrupted_load_must_be_repeated_and_then_counts_once(market, store, load):
     market.order(1)
-    with commits_fail(COSTS.name):
+    with commits_fail(COSTS):
         load(5, keep=True)
     with pytest.raises(ValueError, match="load 5 was interrupted"):
         load(6, keep=True)
@@ -98,7 +98,7 @@ def test_a_refresh_replaces_exactly_the_days_that_late_rows_reach(market, store,
         market.order(number, when=at(days=number))
     late_finance = market.rows["warehouse_orders"].pop()
     before = refresh_daily_kpis(store, market.tables(), new_rows())
-    untouched = store.read(DAILY_KPIS, [day(0)]).inputFiles()
+    untouched = files_of(store.read(DAILY_KPIS, [day(0)]))
 
     market.leg(1, 2.0, day(9))
     market.call(visits[2]["ga_dps_session_id"], {"a": 10}, when=at(days=9))
@@ -118,7 +118,7 @@ def test_a_refresh_replaces_exactly_the_days_that_late_rows_reach(market, store,
             day(3): ("inserted", 1, 5.0),
             day(9): ("inserted", None, 5.0),
         }
-    assert store.read(DAILY_KPIS, [day(0)]).inputFiles() == untouched
+    assert files_of(store.read(DAILY_KPIS, [day(0)])) == untouched
 
 
 def test_a_price_is_remembered_between_two_refreshes_and_beats_an_older_one_that_comes_later(market, store, new_rows):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from feelift import TableStore
 from feelift.sources.files import FileSystem
 from feelift.sources.scratch import shared_folder
+from tests.faults import commits_fail, spoil_other_days
 from tests.marketplace import day
+from tests.metrics import files_of
 
 
 @pytest.fixture
@@ -42,11 +44,11 @@ def test_partitions_are_added_replaced_and_emptied_without_touching_the_others(s
     assert store.last_written("t") == [str(day(1))]
     assert values(store.read("t", [day(1), day(9)])) == [2, 4]
 
-    untouched = store.read("t", [day(0)]).inputFiles()
+    untouched = files_of(store.read("t", [day(0)]))
     store.replace_partitions("t", rows((1, 5), (3, 6)), "created_date", [day(1), day(2), day(3)])
     assert values(store.read("t")) == [1, 5, 6]
     assert store.partitions("t") == [str(day(number)) for number in (0, 1, 3)]
-    assert store.read("t", [day(0)]).inputFiles() == untouched
+    assert files_of(store.read("t", [day(0)])) == untouched
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(store, rows):
@@ -62,20 +64,20 @@ def test_rows_of_another_shape_cannot_be_added(store, rows):
         store.append("t", rows((0, 1)).withColumn("value", F.lit("text")), "created_date")
 
 
-def test_many_appends_lose_nothing_and_leave_few_files(store, rows, monkeypatch):
-    monkeypatch.setattr("feelift.sources.store.MAX_APPENDS_PER_PARTITION", 3)
-    for number in range(9):
+def test_appends_whose_commit_failed_are_never_read(store, rows):
+    for number in range(3):
         store.append("t", rows((0, number)), "created_date", {"batch": number})
+        with commits_fail("t"):
+            store.append("t", rows((1, 99)), "created_date", {"batch": 99})
         assert (store.labels("t"), store.last_written("t")) == ({"batch": number}, [str(day(0))])
-    assert values(store.read("t")) == list(range(9))
-    assert len(store.read("t").inputFiles()) <= 3
+    assert values(store.read("t")) == [0, 1, 2]
 
 
-def test_only_splintered_partitions_are_folded(store, rows, monkeypatch):
-    monkeypatch.setattr("feelift.sources.store.MAX_APPENDS_PER_PARTITION", 1)
-    for batch in (rows((0, 1)), rows((0, 1), (1, 2), (1, 2))):
-        store.append("t", batch, "created_date", fold=lambda stored: stored.distinct())
-    assert values(store.read("t")) == [1, 2, 2] and store.last_written("t") == [str(day(0)), str(day(1))]
+def test_a_plain_filter_prunes_the_partitions_and_null_is_one_of_them(store, rows):
+    dated = rows((0, 1), (1, 2), (2, 3)).selectExpr("if(value < 3, created_date, NULL) AS day", "value")
+    store.write("t", dated, "day")
+    assert spoil_other_days(store.root, [day(1), "__HIVE_DEFAULT_PARTITION__"]) == 1
+    assert values(store.read("t").where(F.col("day") > day(0))) == [2] and values(store.read("t", [None])) == [3]
 
 
 def test_a_store_removes_only_replaced_folders_that_it_wrote_itself(spark, store, rows):

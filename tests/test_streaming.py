@@ -5,6 +5,7 @@ from datetime import timedelta
 from functools import partial
 from inspect import signature
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,12 +13,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feelift import ExperimentTables
-from feelift.incremental.journal import Journal
 from feelift.sources.raw import read_stream
 from feelift.streaming import activity, daily, prices, quotes
 from feelift.streaming.static import StaticCopy
 from feelift.terms import CHECKOUT, PURCHASE, SHOP_PAGE
-from tests.faults import commits_fail
+from tests.faults import commits_fail, spoil_other_days
 from tests.marketplace import VARIANTS, at, by, day, write_rows
 from tests.metrics import rows_moved
 from tests.sql_check import SqlResults, assert_same_rows
@@ -34,7 +34,9 @@ def deliver(spark, store, tmp_path):
         for name, rows in batches.items():
             write_rows(tmp_path / "landing" / name / f"{next(numbers)}.parquet", name, rows)
         streams = [read_stream(spark, name, f"{tmp_path}/landing/{name}") for name in batches]
-        job(*streams, store=store).awaitTermination()
+        query = job(*streams, store=store)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -52,13 +54,33 @@ def rough_ride(deliver, messy_rows, store):
         def third(number):
             return {name: messy_rows(name)[number::3] for name in sources}
 
-        name = table.name if isinstance(table, Journal) else table
-        with commits_fail(name, after_publishing=True):
+        with commits_fail(table, after_publishing=True):
             deliver(job, **third(0))
-        with commits_fail(name):
+        with commits_fail(table):
             deliver(job, **third(1))
         deliver(job, **third(2))
-        return table.read(store) if isinstance(table, Journal) else store.read(table)
+        return store.read(table)
+
+    return run
+
+
+@pytest.fixture
+def rough_ride_in_state(deliver, messy_rows, store):
+    """The same for a table in Spark's state. One batch dies after its state is written, the next while it runs."""
+
+    def run(job, table):
+        def broken(calls, store):
+            return job(calls.where("raise_error('made-up failure') IS NULL"), store=store)
+
+        thirds = [messy_rows("pricing_logs")[number::3] for number in range(3)]
+        for rows in thirds[:2]:
+            deliver(job, pricing_logs=rows)
+        for commit in Path(store.root, table, "checkpoint", "commits").glob("*1*"):
+            commit.unlink()
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            deliver(broken, pricing_logs=thirds[2])
+        deliver(job, pricing_logs=[])
+        return store
 
     return run
 
@@ -79,8 +101,8 @@ def assert_rows(actual, rows):
     assert_same_rows(actual.toArrow(), pa.Table.from_pylist([dict(zip(actual.columns, row)) for row in rows]))
 
 
-def test_last_prices(rough_ride, static, messy_dir):
-    live = rough_ride(partial(prices.stream_last_price, static=static), prices.LAST_PRICE, "pricing_logs")
+def test_last_prices(rough_ride_in_state, static, messy_dir):
+    live = prices.last_prices(rough_ride_in_state(partial(prices.stream_last_price, static=static), prices.LAST_PRICE))
     assert_same_rows(live.toArrow(), SqlResults(messy_dir).table("last_price_seen"))
 
 
@@ -131,7 +153,7 @@ def test_order_quotes(rough_ride, messy_rows):
     assert_rows(live, pairs)
 
 
-def test_device_activity(rough_ride, messy_rows):
+def test_device_activity(rough_ride_in_state, messy_rows):
     spells = defaultdict(list)
     for call in sorted(messy_rows("pricing_logs"), key=lambda call: call["created_at"]):
         own = spells[call["entity_id"], field(call, "customer", "user_id")]
@@ -144,7 +166,7 @@ def test_device_activity(rough_ride, messy_rows):
         for calls in own
         if None not in device
     ]
-    live = rough_ride(activity.stream_device_activity, activity.DEVICE_ACTIVITY, "pricing_logs")
+    live = activity.activity_spells(rough_ride_in_state(activity.stream_device_activity, activity.DEVICE_ACTIVITY))
     assert_rows(live, expected)
 
 
@@ -152,13 +174,11 @@ def test_a_late_call_joins_two_spells_across_midnight(market, deliver, store):
     def calls(*minutes):
         rows = [market.call("s", {}, when=at(minutes=minute)) for minute in minutes]
         deliver(activity.stream_device_activity, pricing_logs=rows)
-        return sorted(row.calls for row in activity.DEVICE_ACTIVITY.read(store).collect())
+        return sorted(row.calls for row in activity.activity_spells(store).collect())
 
     assert calls(700, 760, 790.001) == [1, 1, 1]
     assert calls() == [1, 1, 1]
     assert calls(730) == [1, 3]
-    activity.DEVICE_ACTIVITY.compact(store)
-    assert store.read(activity.DEVICE_ACTIVITY.name).count() == 2
     assert calls(775) == [5]
 
 
@@ -188,21 +208,19 @@ def test_last_prices_leave_no_row_behind_in_the_partition_of_an_earlier_day(mark
     job = partial(prices.stream_last_price, static=market.tables())
     for days in (0, 5):
         deliver(job, pricing_logs=[market.call("s", {"a": days}, when=at(days=days))])
-    assert by(prices.LAST_PRICE.read(store), "dps_session_id", "scheme_id") == {"s": 5}
+    assert by(prices.last_prices(store), "dps_session_id", "scheme_id") == {"s": 5}
 
 
-def test_an_endless_session_does_not_make_every_day_of_last_prices_be_rewritten(market, deliver, store):
+def test_a_batch_changes_only_the_state_of_its_own_keys_and_drops_no_late_call(market, deliver, store):
     def crawl(days):
-        call = market.call("crawler", {"a": days}, when=at(days=days))
-        call["customer"]["session"]["timestamp"] = at(days=-99)
-        return call
+        return market.call("crawler", {"a": days}, when=at(days=days))
 
     job = partial(prices.stream_last_price, static=market.tables())
-    deliver(job, pricing_logs=[crawl(3), market.call("human", {"a": 10}, when=at(days=3))])
-    settled = store.read(prices.LAST_PRICE.name, [day(3)]).inputFiles()
-    deliver(job, pricing_logs=[crawl(9), crawl(1)])
-    assert by(prices.LAST_PRICE.read(store), "dps_session_id", "scheme_id") == {"crawler": 9, "human": 10}
-    assert store.read(prices.LAST_PRICE.name, [day(3)]).inputFiles() == settled != []
+    deliver(job, pricing_logs=[crawl(3), market.call("human", {"a": 10}, when=at(days=30))])
+    query = deliver(job, pricing_logs=[crawl(9), crawl(1), market.call("late", {"a": 11})])
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal, state.numRowsDroppedByWatermark) == (2, 3, 0)
+    assert by(prices.last_prices(store), "dps_session_id", "scheme_id") == {"crawler": 9, "human": 10, "late": 11}
 
 
 @pytest.mark.parametrize(
@@ -228,15 +246,26 @@ def test_a_small_batch_after_a_restart_moves_neither_history_nor_static_tables(s
     start_with(slice(1, None))
     with rows_moved(spark) as moved:
         start_with(slice(1))
-    assert 0 < moved["written"] < 50 and moved["shuffled"] < 500
+    kept_in_state = job in (prices.stream_last_price, activity.stream_device_activity)
+    assert (moved["written"] == 0 if kept_in_state else 0 < moved["written"] < 50) and 0 < moved["shuffled"] < 500
 
 
-def test_a_static_copy_is_read_by_bucket_and_made_again_only_for_another_stamp(spark, store, monkeypatch):
-    monkeypatch.setattr("feelift.streaming.static.ROWS_PER_BUCKET", 100)
+def test_a_static_copy_is_made_again_only_for_another_stamp(spark, store):
+    dated = f"if(id > 7, DATE '{day(0)}' + int(id % 3), NULL) AS created_date"
     for stamp, offered, expected in [("first", 1, 1), ("first", 2, 1), ("second", 3, 3)]:
-        copy = StaticCopy(store, "copy", ["id"], stamp, partial(spark.range(999).selectExpr, "id", f"{offered} AS x"))
-        found = copy.look_up(spark.range(7, 8))
-        assert found.collect() == [(7, expected)] and len(found.inputFiles()) == 1 < len(store.partitions("copy"))
+        make = partial(spark.range(99).selectExpr, "id", f"{offered} AS x", dated)
+        copy = StaticCopy(store, "copy", ["id"], stamp, make)
+        assert sorted(copy.look_up(spark.range(7, 9)).collect()) == [(7, expected, None), (8, expected, day(2))]
+
+
+def test_a_batch_of_recent_orders_opens_only_the_finance_and_cost_files_of_their_day(market, deliver, store):
+    orders = [market.order(number, when=at(days=min(number // 20, 25))) for number in range(1000)]
+    job = partial(daily.stream_order_totals, static=market.tables())
+    deliver(job, session_orders=orders[:1])
+    for copy in ("finance", "costs"):
+        assert spoil_other_days(f"{store.root}/{daily.ORDER_TOTALS}_{copy}", [day(25)]) == 25
+    deliver(job, session_orders=orders[500:])
+    assert by(store.read(daily.ORDER_TOTALS), "created_date", "tot_profit_local") == {day(0): 5, day(25): 2500}
 
 
 def test_prices_that_were_logged_between_two_starts_are_used(market, deliver, store):
@@ -258,8 +287,8 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, market, store, tmp_pat
         assert query.isActive
     finally:
         query.stop()
-    assert store.labels(activity.DEVICE_ACTIVITY.name)["batch"] == 2
-    assert by(activity.DEVICE_ACTIVITY.read(store), "user_id", "calls") == {"device": 3}
+    assert [batch.batchId for batch in query.recentProgress if batch.numInputRows] == [0, 1, 2]
+    assert by(activity.activity_spells(store), "user_id", "calls") == {"device": 3}
 
 
 def test_a_live_table_is_not_continued_with_other_parameters(market, deliver):
@@ -270,6 +299,6 @@ def test_a_live_table_is_not_continued_with_other_parameters(market, deliver):
 
 
 def test_a_live_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, market, deliver, store):
-    store.write(activity.DEVICE_ACTIVITY.name, spark.range(1), labels={"batch": 7})
+    store.write(prices.SCHEME_MONITOR, spark.range(1), labels={"batch": 7})
     with pytest.raises(StreamingQueryException, match="holds batch 7"):
-        deliver(activity.stream_device_activity, pricing_logs=[market.call("s", {})])
+        deliver(partial(prices.stream_scheme_monitor, static=market.tables()), pricing_logs=[market.call("s", {})])
