@@ -57,7 +57,7 @@ def order_attrition(
 
     Every step only flags a row, so the outcomes add up to the size of the source.
     """
-    shapes = by_experiment(polygons)
+    shapes, zones = by_experiment(polygons), active_zones(sources["countries"])
     vendor = [*TEST, "vendor_id"]
     members = by_experiment(groups).selectExpr(*TEST, "vendor_code AS vendor_id", "tg_name AS target_group")
     allowed = members.join(schemes, [*TEST, "target_group"])
@@ -67,7 +67,7 @@ def order_attrition(
         .transform(flag_matches, shapes, TAGGED_ZONE, "test_zone")
         .transform(flag_matches, members, vendor, "target_vendor")
         .transform(flag_matches, allowed, [*vendor, "variant", "scheme_id"], "allowed")
-        .transform(with_containing_zones, active_zones(sources["countries"]), ZONE, "longitude", "latitude")
+        .transform(with_containing_zones, zones, ZONE, "longitude", "latitude", config.edges)
     )
     requirements = order_conditions(config) | {
         "inactive_entity": F.col("active"),

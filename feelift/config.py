@@ -5,13 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feelift.functions.geometry import Edges, Planar
+from feelift.functions.sphere import Geodesic
 from feelift.terms import CONTROL, DAY, NON_TARGET, OTHER_GROUPS, TREATED_SCOPE, WHOLE_TEST
 
+DateRange = tuple[date, date]  # the first and the last day
+
 
 @dataclass(frozen=True)
 class ExperimentConfig:
@@ -23,6 +27,8 @@ class ExperimentConfig:
 
     ``treated_groups`` and ``whole_test_groups`` choose whose orders make up the two combined scopes, and
     ``scope_order`` is the order in which results list the scopes.
+
+    With ``geodesic_edges``, the edges of zones are great-circle arcs instead of straight lines in degrees.
     """
 
     entities: Sequence[str] | None = None
@@ -40,6 +46,7 @@ class ExperimentConfig:
     treated_groups: Sequence[str] | None = None
     whole_test_groups: Sequence[str] | None = None
     scope_order: Sequence[str] = (NON_TARGET, OTHER_GROUPS, TREATED_SCOPE, WHOLE_TEST)
+    geodesic_edges: bool = False
 
     def __post_init__(self) -> None:
         for field in fields(self):
@@ -58,6 +65,18 @@ class ExperimentConfig:
         """The scopes of the wide report, in column order."""
         return [NON_TARGET, *self.report_groups, TREATED_SCOPE, WHOLE_TEST]
 
+    @property
+    def edges(self) -> Edges:
+        return Geodesic() if self.geodesic_edges else Planar()
+
+    @property
+    def runs_of_weeks(self) -> list[DateRange]:
+        """Every run of consecutive weeks, Monday to Sunday, cut to the analysed days."""
+        days = [self.start_date + timedelta(number) for number in range((self.end_date - self.start_date).days + 1)]
+        starts = [day for day in days if day == self.start_date or day.isoweekday() == 1]
+        ends = [day for day in days if day == self.end_date or day.isoweekday() == 7]
+        return [(start, end) for start in starts for end in ends if start <= end]
+
     def scope_sort_key(self) -> Column:
         """Sorts ``target_group`` by ``scope_order``, TG2 before TG10. Scopes that it leaves out come last."""
         order, scope = F.lit(list(self.scope_order)).cast("array<string>"), F.col("target_group")

@@ -6,7 +6,7 @@ its holes. Edges are straight lines in degrees, which is accurate for zones the
 
 from __future__ import annotations
 
-BANDS_PER_DEGREE = 256  # a latitude band is about 430 m high
+from typing import Protocol
 
 _INSIDE, _ON_BORDER, _OUTSIDE = -1, 0, 1
 
@@ -16,12 +16,60 @@ def point_text(point: str) -> str:
     return f"concat('POINT(', {point}.lon, ' ', {point}.lat, ')')"
 
 
-def latitude_band(lat: str) -> str:
-    """The number of the horizontal band that a latitude lies in."""
-    return f"floor(greatest(least({lat}, 90D), -90D) * {BANDS_PER_DEGREE})"
+class Edges(Protocol):
+    """What a ``ZoneCover`` needs to know about a kind of edges. All arguments and results are SQL.
 
+    A cell is the square with this ``west`` and ``south`` limit and this ``side``, in degrees.
+    """
+
+    def is_place(self, lon: str, lat: str) -> str:
+        """Whether coordinates can lie in any shape."""
+
+    def extent(self, outline: str) -> str:
+        """Bounds of a ring's interior: ``south``, ``north`` and a list of ``spans`` from ``west`` to ``east``."""
+
+    def rings(self, shape: str) -> str:
+        """The rings of a shape in the form that the other methods take."""
+
+    def narrowed(self, rings: str, west: str, south: str, side: str) -> str:
+        """The rings with only the edges that the points of a cell need."""
+
+    def meets_cell(self, rings: str, west: str, south: str, side: str) -> str:
+        """Whether an edge of narrowed rings may touch the cell. If none does, all its points are on one side."""
+
+    def contains(self, rings: str, lon: str, lat: str) -> str:
+        """Whether a point is strictly inside the first ring and neither in nor on a later one."""
+
+
+class Planar:
+    """``Edges`` that are straight in degrees. A point is tested by a ray to the east."""
+
+    def is_place(self, lon: str, lat: str) -> str:
+        return f"abs({lat}) <= 90"
+
+    def extent(self, outline: str) -> str:
+        span = f"named_struct('west', array_min({outline}.lon), 'east', array_max({outline}.lon))"
+        south, north = f"array_min({outline}.lat)", f"array_max({outline}.lat)"
+        return f"named_struct('south', {south}, 'north', {north}, 'spans', array({span}))"
 
-def ring_edges(ring: str) -> str:
+    def rings(self, shape: str) -> str:
+        return f"transform({shape}, ring -> {_ring_edges('ring')})"
+
+    def narrowed(self, rings: str, west: str, south: str, side: str) -> str:
+        reached = f"e.y2 >= {south} AND e.y1 <= {south} + {side} AND greatest(e.x1, e.x2) >= {west}"
+        return f"transform({rings}, ring -> filter(ring, e -> {reached}))"
+
+    def meets_cell(self, rings: str, west: str, south: str, side: str) -> str:
+        from_middle = _turn(f"({west} + {side} / 2)", f"({south} + {side} / 2)")
+        line_meets = f"abs({from_middle}) <= (abs(e.x2 - e.x1) + e.y2 - e.y1) * {side} * 0.501D"
+        return f"exists(flatten({rings}), e -> least(e.x1, e.x2) <= {west} + {side} AND {line_meets})"
+
+    def contains(self, rings: str, lon: str, lat: str) -> str:
+        as_wanted = f"{_position('ring', lon, lat)} = if(number = 0, {_INSIDE}, {_OUTSIDE})"
+        return f"array_min(transform({rings}, (ring, number) -> {as_wanted}))"
+
+
+def _ring_edges(ring: str) -> str:
     """The edges of a ring, each from its southern end ``(x1, y1)`` to its northern end ``(x2, y2)``."""
     return f"""zip_with({ring}, array_append(slice({ring}, 2, size({ring})), get({ring}, 0)), (a, b) ->
         if(a.lat <= b.lat,
@@ -29,21 +77,17 @@ def ring_edges(ring: str) -> str:
             named_struct('x1', b.lon, 'y1', b.lat, 'x2', a.lon, 'y2', a.lat)))"""
 
 
+def _turn(x: str, y: str) -> str:
+    """Positive if a point lies to the left of edge ``e``, and zero on its line."""
+    return f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+
+
 def _position(edges: str, x: str, y: str) -> str:
     """Where a point lies relative to a ring: each edge that a ray to the east crosses flips the side."""
     return f"""aggregate({edges}, {_OUTSIDE}, (side, e) -> if({y} >= e.y1 AND {y} <= e.y2,
-        CASE signum((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))
+        CASE signum({_turn(x, y)})
             WHEN 1 THEN if({y} < e.y2, -side, side)
             WHEN -1 THEN side
             ELSE if({x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2), {_ON_BORDER}, side)
         END,
         side))"""
-
-
-def contains(outline: str, holes: str, lon: str, lat: str) -> str:
-    """Whether a point is strictly inside the outline and neither in nor on a hole.
-
-    Rings are given as edges. Only the edges that reach the point's latitude need to be among them.
-    """
-    outside_holes = f"forall({holes}, hole -> {_position('hole', lon, lat)} = {_OUTSIDE})"
-    return f"({_position(outline, lon, lat)} = {_INSIDE} AND {outside_holes})"

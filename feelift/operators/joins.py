@@ -66,5 +66,12 @@ class KeyFilter:
         self._words = broadcast_if_small(words).toDF("filter_word", "filter_bits")
 
     def thin_out(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "semi")
+
+    def strangers(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``thin_out`` drops. None of them has one of the keys."""
+        return self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         all_set = F.col("filter_bits").bitwiseAND(self._mask) == self._mask
-        return rows.join(self._words, (self._word == F.col("filter_word")) & all_set, "semi")
+        return rows.join(self._words, (self._word == F.col("filter_word")) & all_set, how)

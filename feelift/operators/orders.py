@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
 from feelift.functions import money
-from feelift.operators.joins import KeyFilter, broadcast_if_small
+from feelift.operators.joins import broadcast_if_small
 from feelift.operators.setup import ZONE, by_experiment, inside_tested_zones, marketplace_entities, with_target_group
+from feelift.operators.spatial import ZoneCover
 from feelift.sources.raw import Sources
 from feelift.terms import COMPLETED, DAY, TEST
 
@@ -108,27 +109,27 @@ def entity_regions(entities: DataFrame) -> DataFrame:
     return marketplace_entities(entities).selectExpr("entity_id", "region AS entity_region")
 
 
-def tagged_orders(
-    session_orders: DataFrame, test_zones: DataFrame, regions: DataFrame, config: ExperimentConfig
-) -> DataFrame:
-    """The completed orders that are tagged with a zone of their test, wherever they were delivered."""
-    return (
-        config.restrict(session_orders, day=None)
-        .where(reduce(operator.and_, order_conditions(config).values()))
-        .join(by_experiment(test_zones), TAGGED_ZONE, "semi")
-        .join(regions, "entity_id")
-    )
+def eligible_orders(session_orders: DataFrame, config: ExperimentConfig) -> DataFrame:
+    """The orders that meet all ``order_conditions``."""
+    return config.restrict(session_orders, day=None).where(reduce(operator.and_, order_conditions(config).values()))
+
+
+def tagged_orders(eligible: DataFrame, test_zones: DataFrame, regions: DataFrame) -> DataFrame:
+    """The eligible orders that are tagged with a zone of their test, wherever they were delivered."""
+    return eligible.join(by_experiment(test_zones), TAGGED_ZONE, "semi").join(regions, "entity_id")
 
 
-def orders_in_test_zones(
-    tagged: DataFrame, codes: KeyFilter, warehouse_orders: DataFrame, bands: DataFrame
-) -> DataFrame:
+def located_orders(tagged: DataFrame, warehouse_orders: DataFrame, cover: ZoneCover) -> DataFrame:
     """Those of the tagged orders that were delivered inside their zone, with their finance record.
 
-    ``codes`` holds the tagged orders' codes, and keeps the records of other orders out of the shuffle.
+    Spark puts its Bloom filter on the left side of a join if it can, so that is where the records stand.
     """
-    located = tagged.join(codes.thin_out(finance_records(warehouse_orders)), ORDER_CODE)
-    return inside_tested_zones(located, bands, ZONE, "longitude", "latitude", "inner")
+    records = finance_records(warehouse_orders)
+    renamed = {key: f"finance_{key}" for key in ORDER_CODE}
+    same_code = [F.col(other) == F.col(key) for key, other in renamed.items()]
+    matched = records.withColumnsRenamed(renamed).join(tagged, same_code)
+    matched = matched.selectExpr(*tagged.columns, *(name for name in records.columns if name not in renamed))
+    return inside_tested_zones(matched, cover, ZONE, "longitude", "latitude", "inner")
 
 
 def order_fact(test_orders: DataFrame, shop: DataFrame, costs: DataFrame, groups: DataFrame) -> DataFrame:

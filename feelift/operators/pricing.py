@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feelift.config import ExperimentConfig
 from feelift.operators.nested import RecordList
 from feelift.operators.setup import by_experiment, inside_tested_zones
+from feelift.operators.spatial import ZoneCover
 from feelift.terms import DAY, TEST
 
 # The most selective column leads, because Spark sorts on a prefix of the first key.
@@ -70,7 +71,7 @@ def analysed_vendors(vendor_directory: DataFrame, config: ExperimentConfig) -> D
 
 
 def pricing_log_rows(
-    pricing_logs: DataFrame, bands: DataFrame, vendors: DataFrame, config: ExperimentConfig
+    pricing_logs: DataFrame, cover: ZoneCover, vendors: DataFrame, config: ExperimentConfig
 ) -> DataFrame:
     """One row per call, test and vendor, for calls made inside the test's zones. Repeats are kept.
 
@@ -80,7 +81,7 @@ def pricing_log_rows(
     return (
         calls_by_test(config.restrict(pricing_logs), config)
         .where(F.isnotnull("dps_session_id") & has_wanted_vendor)
-        .transform(inside_tested_zones, bands, ["entity_id", "country_code"], "lon", "lat")
+        .transform(inside_tested_zones, cover, ["entity_id", "country_code"], "lon", "lat")
         .transform(QUOTED_VENDORS.unnest)
         .where(F.col("vertical_parent").isin(*config.parent_verticals))
         .join(vendors, ["entity_id", "vendor_code"], "semi")
@@ -88,18 +89,18 @@ def pricing_log_rows(
     )
 
 
-def last_price_seen(quotes: DataFrame) -> DataFrame:
-    """The latest of each pricing session's quotes for each vendor, with the columns it came with.
+def latest_quotes(quotes: DataFrame) -> DataFrame:
+    """Per pricing session and vendor, the other columns of its ``latest`` quote. The quotes may be a stream.
 
     A maximum is taken before the shuffle, so a crawler's session sends one row per vendor and task.
     """
     latest = F.max(F.struct(*(name for name in _RECENCY if name in quotes.columns)))
-    return (
-        quotes.groupBy(*PRICE_KEY)
-        .agg(latest.alias("latest"))
-        .selectExpr(*PRICE_KEY, "latest.*")
-        .selectExpr(*quotes.columns)
-    )
+    return quotes.groupBy(*PRICE_KEY).agg(latest.alias("latest"))
+
+
+def last_price_seen(quotes: DataFrame) -> DataFrame:
+    """The latest of each pricing session's quotes for each vendor, with the columns it came with."""
+    return latest_quotes(quotes).selectExpr(*PRICE_KEY, "latest.*").selectExpr(*quotes.columns)
 
 
 def target_vendor_quotes(quotes: DataFrame, groups: DataFrame) -> DataFrame:

@@ -12,11 +12,15 @@ from feelift.operators.joins import join_back
 from feelift.operators.nested import RecordList
 from feelift.operators.orders import TAGGED_ZONE
 from feelift.operators.setup import ZONE, by_experiment, drop_invalid_schemes, inside_tested_zones, with_target_group
+from feelift.operators.spatial import ZoneCover
 from feelift.terms import ARM, CELL, DAY, NO_VENDOR, NON_TARGET, PRICING_SESSION, SESSION, TEST
 
 # A session id may recur on another day or in another variant, and is flagged separately there.
 SESSION_DAY = [SESSION, DAY, *ARM]
 
+# What an event and a last price must agree in.
+PRICED_BY = [PRICING_SESSION, "vendor_code", DAY, *TEST]
+
 EVENT_COLUMNS = [
     "created_date",
     "entity_id",
@@ -91,9 +95,9 @@ def sessions_in_test_zones(app_sessions: DataFrame, test_zones: DataFrame, confi
     )
 
 
-def located_in_tagged_zone(test_sessions: DataFrame, bands: DataFrame) -> DataFrame:
+def located_in_tagged_zone(test_sessions: DataFrame, cover: ZoneCover) -> DataFrame:
     """Keep a session's zone only if the session's location really lies in that zone."""
-    return inside_tested_zones(test_sessions, bands, ZONE, "ga_location.lon", "ga_location.lat")
+    return inside_tested_zones(test_sessions, cover, ZONE, "ga_location.lon", "ga_location.lat")
 
 
 def session_events(test_sessions: DataFrame, groups: DataFrame, config: ExperimentConfig) -> DataFrame:
@@ -122,9 +126,8 @@ def sessions_with_events(test_sessions: DataFrame, config: ExperimentConfig) ->
 
 def sessions_with_price(events: DataFrame, last_prices: DataFrame) -> DataFrame:
     """Add the scheme last shown for each event's vendor, if it was shown on the session's day."""
-    keys = [PRICING_SESSION, "vendor_code", DAY, *TEST]
-    prices = last_prices.withColumnRenamed("dps_session_id", PRICING_SESSION).selectExpr(*keys, *SCHEME_COLUMNS)
-    return events.join(prices, keys, "left").selectExpr(*events.columns, *SCHEME_COLUMNS)
+    prices = last_prices.withColumnRenamed("dps_session_id", PRICING_SESSION).selectExpr(*PRICED_BY, *SCHEME_COLUMNS)
+    return events.join(prices, PRICED_BY, "left").selectExpr(*events.columns, *SCHEME_COLUMNS)
 
 
 def correctly_priced(events: DataFrame, last_prices: DataFrame, schemes: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
-from feelift.operators.spatial import inside_zones, zone_bands
+from feelift.functions.geometry import Edges
+from feelift.operators.spatial import ZoneCover, tile_side_for
 from feelift.terms import CELL, NO_VENDOR, NON_TARGET, TEST
 
 # Entity ids that are not marketplaces (as LIKE patterns), closed markets and mistyped ids.
@@ -24,12 +27,15 @@ _SCHEME = [*CELL, "scheme_id"]
 
 
 def selected_setups(setups: DataFrame, config: ExperimentConfig) -> DataFrame:
-    """The setup rows of the tests to analyse."""
+    """The setup rows of the tests to analyse.
+
+    People write these, a few for each test. In one partition, the setup tables follow without any shuffle.
+    """
     choices = (config.entities, config.countries, config.test_names, config.test_ids)
     for column, chosen in zip(_SETUP, choices):
         if chosen is not None:
             setups = setups.where(F.col(column).isin(*chosen))
-    return setups
+    return setups.coalesce(1)
 
 
 def by_experiment(setup_table: DataFrame) -> DataFrame:
@@ -86,21 +92,31 @@ def zone_polygons(countries: DataFrame, test_zones: DataFrame) -> DataFrame:
     return zones.join(test_zones, ZONE).select(*zones.columns, "test_name", "test_id")
 
 
-def bands_of_tested_zones(polygons: DataFrame) -> DataFrame:
-    """The bands of each shape, cut once however many ``tests`` it takes part in."""
-    shapes = polygons.groupBy(*ZONE, "zone_shape").agg(F.collect_list("test_id").alias("tests"))
-    return zone_bands(shapes, [*ZONE, "tests"])
+def cover_of_tested_zones(polygons: DataFrame, edges: Edges) -> ZoneCover:
+    """The cells of each shape, cut once however many ``tests`` it takes part in."""
+    # Shapes are few bytes but much work, so adaptive execution would put too many of them into one task.
+    spread = polygons.repartition(polygons.sparkSession.sparkContext.defaultParallelism, *ZONE)
+    shapes = spread.groupBy(*ZONE, "zone_shape").agg(F.collect_list("test_id").alias("tests"))
+    return ZoneCover(shapes, [*ZONE, "tests"], edges, tile_side_for(polygons, edges))
 
 
 def inside_tested_zones(
-    points: DataFrame, bands: DataFrame, keys: Sequence[str], lon: str, lat: str, how: str = "semi"
+    points: DataFrame, cover: ZoneCover, keys: Sequence[str], lon: str, lat: str, how: str = "semi"
 ) -> DataFrame:
-    """The rows whose point lies in a zone of their own test: once, or with ``inner`` once per polygon row."""
-    inside = inside_zones(points, bands, keys, lon, lat, how, also="array_contains(tests, experiment_id)")
+    """The rows whose point lies in a zone of their own test: once, or with ``inner`` once per distinct shape.
+
+    An inner join adds ``polygon_rows``, the number of times that the test lists this shape.
+    """
+    inside = cover.join(points, keys, lon, lat, how, also="array_contains(tests, experiment_id)")
     if how == "semi":
         return inside
-    polygon_rows = F.expr("sequence(1, size(tests) - size(array_remove(tests, experiment_id)))")
-    return inside.withColumn("tests", F.explode(polygon_rows)).drop("tests")
+    polygon_rows = F.expr("size(tests) - size(array_remove(tests, experiment_id))")
+    return inside.withColumn("polygon_rows", polygon_rows).drop("tests")
+
+
+def once_per_polygon_row(located: DataFrame) -> DataFrame:
+    """Repeat each row as often as its ``polygon_rows`` say."""
+    return located.withColumn("polygon_rows", F.explode(F.sequence(F.lit(1), "polygon_rows"))).drop("polygon_rows")
 
 
 def valid_schemes(setups: DataFrame, groups: DataFrame, config: ExperimentConfig) -> DataFrame:
@@ -128,12 +144,17 @@ def valid_schemes(setups: DataFrame, groups: DataFrame, config: ExperimentConfig
 
 
 def marketplace_entities(entities: DataFrame) -> DataFrame:
-    """The listed entities that are open marketplaces, with their region and country."""
-    listed = entities.selectExpr("region", "explode(platforms.entity_id) AS entity_id", "country_iso", "country_name")
-    entity = F.col("entity_id")
-    for pattern in NON_MARKETPLACE_PATTERNS:
-        listed = listed.where(~entity.like(pattern))
-    return listed.where(~entity.isin(*CLOSED_OR_STRAY_ENTITIES))
+    """The listed entities that are open marketplaces, with their region and country.
+
+    The ids are sifted inside their list. Spark would copy a filter on rows to every large table that is joined
+    with these, and builds no Bloom filter from a scan that has a LIKE.
+    """
+
+    def is_open(entity: Column) -> Column:
+        return ~reduce(operator.or_, map(entity.like, NON_MARKETPLACE_PATTERNS), entity.isin(*CLOSED_OR_STRAY_ENTITIES))
+
+    listed = F.explode(F.filter("platforms.entity_id", is_open)).alias("entity_id")
+    return entities.select("region", listed, "country_iso", "country_name")
 
 
 def active_entities(entities: DataFrame, session_orders: DataFrame) -> DataFrame:

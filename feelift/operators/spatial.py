@@ -1,95 +1,129 @@
-"""Joins between points and zone shapes.
+"""Joins between points and zone shapes, through a quadtree cover of each shape.
 
-Shapes are cut into narrow latitude bands, each holding only the edges that touch it. A point joins
-on its band, an ordinary equality key, and lies in one band only, so no match is found twice. Most
-points fall in the stretch of a band that no edge comes near and are settled by two comparisons.
-The others are tested exactly against the band's few edges.
+The map is cut into square tiles, somewhat smaller than a typical shape. A tile that an edge runs through is
+quartered, and so on for a few levels. That leaves inner cells, as large as they can be, and small border cells
+with the few edges that matter to them; cells outside the shape are dropped. A point joins on its tile, an ordinary
+equality key, so it meets only the zones around it however many there are. It lies in one cell of a shape at most,
+so no match is found twice, and only in a border cell is any edge looked at.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.functions.geometry import BANDS_PER_DEGREE, contains, latitude_band, ring_edges
+from feelift.functions.geometry import Edges, Planar
 from feelift.operators.joins import broadcast_if_small
 
+LEVELS = 3
 
-def zone_bands(zones: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per ``zone_shape`` and band, with the ``piece`` of the shape that lies in the band."""
-    bands = f"sequence({latitude_band('array_min(corners.lat)')}, {latitude_band('array_max(corners.lat)')})"
-    shapes = (
-        zones.selectExpr(*keep, "zone_shape", "get(zone_shape, 0) AS corners")
-        .where("size(corners) > 0")
-        .selectExpr(
-            *keep,
-            "array_min(corners.lon) AS west",
-            "array_max(corners.lon) AS east",
-            f"transform(zone_shape, ring -> {ring_edges('ring')}) AS rings",
-            f"{bands} AS bands",
+_SMALLEST_TILE, _LARGEST_TILE = 2**-10, 32  # in degrees, about 100 m and 3,500 km
+_SHAPES_MEASURED = 10_000
+_HAS_OUTLINE = "size(get(zone_shape, 0)) > 0"
+_TILE = ["tile_x", "tile_y"]
+_SQUARE = ["cell_west", "cell_south", "cell_side"]
+_CELL = [*_SQUARE, "cell_rings"]
+
+
+class ZoneCover:
+    """The cells of each ``zone_shape`` of some zones, with their ``keep`` columns. Making it runs Spark jobs.
+
+    An inner cell has null ``cell_rings``. Null and empty shapes have no cells. The cells are broadcast if they
+    measure small. Any ``tile_side`` that is a power of two gives the same matches.
+    """
+
+    def __init__(
+        self, zones: DataFrame, keep: Sequence[str], edges: Edges = Planar(), tile_side: float | None = None
+    ) -> None:
+        self.edges, self._keep = edges, list(keep)
+        self.tile_side = tile_side or tile_side_for(zones, edges)
+        shapes = zones.where(_HAS_OUTLINE).selectExpr(
+            *keep, f"{edges.extent('zone_shape[0]')} AS extent", f"{edges.rings('zone_shape')} AS cell_rings"
         )
-    )
-    cut = (
-        shapes.withColumn("band", F.explode("bands"))
-        .selectExpr("*", f"band / {BANDS_PER_DEGREE} AS south", f"(band + 1) / {BANDS_PER_DEGREE} AS north")
-        .selectExpr(
-            *keep,
-            "band",
-            "west",
-            "east",
-            "south",
-            "(west + east) / 2 AS middle",
-            "transform(rings, ring -> filter(ring, e -> e.y2 >= south AND e.y1 <= north)) AS rings",
+        self.cells = broadcast_if_small(self._cover(shapes))
+
+    def join(
+        self, points: DataFrame, keys: Sequence[str], lon: str, lat: str, how: str = "semi", also: str = "true"
+    ) -> DataFrame:
+        """The rows whose point lies in a shape that has the same keys and meets ``also``.
+
+        A ``semi`` join keeps such a row once. An ``inner`` join keeps it once per shape that contains it, and
+        adds that zone's other columns.
+        """
+        renamed = {key: f"{key}_of_zone" for key in keys}
+        match = f"{self._same_tile(renamed, lon, lat)} AND {self._holds('', lon, lat, also)}"
+        joined = points.join(self.cells.withColumnsRenamed(renamed), F.expr(match), how)
+        return joined.drop(*renamed.values(), *_TILE, *_CELL)
+
+    def with_hits(self, points: DataFrame, keys: Sequence[str], lon: str, lat: str, name: str) -> DataFrame:
+        """Add to every row the list of cells that hold its point, one for each containing shape with the same keys."""
+        renamed = {key: f"{key}_of_zone" for key in keys}
+        cell = F.struct(*(column for column in self._keep if column not in keys), *_CELL)
+        tiles = broadcast_if_small(self.cells.groupBy(*keys, *_TILE).agg(F.collect_list(cell).alias(name)))
+        return (
+            points.join(tiles.withColumnsRenamed(renamed), F.expr(self._same_tile(renamed, lon, lat)), "left")
+            .withColumn(name, F.expr(f"ifnull(filter({name}, cell -> {self._holds('cell.', lon, lat)}), array())"))
+            .drop(*renamed.values(), *_TILE)
         )
-        .selectExpr("*", "rings[0] AS outline", "slice(rings, 2, size(rings)) AS holes")
-    )
-    # The clear stretch reaches from the middle of the shape to the nearest edge on either side.
-    return cut.selectExpr(
-        *keep,
-        "band",
-        f"""struct(
-            west, east, outline, holes,
-            aggregate(flatten(rings), if({contains("outline", "holes", "middle", "south")}, west, east),
-                (x, e) -> if(least(e.x1, e.x2) <= middle, greatest(x, e.x1, e.x2), x)) AS clear_west,
-            aggregate(flatten(rings), east,
-                (x, e) -> if(greatest(e.x1, e.x2) >= middle, least(x, e.x1, e.x2), x)) AS clear_east
-        ) AS piece""",
-    )
-
-
-def _in_piece(piece: str, lon: str, lat: str) -> str:
-    return f"""{lon} > {piece}.west AND {lon} < {piece}.east AND abs({lat}) <= 90 AND (
-        {lon} > {piece}.clear_west AND {lon} < {piece}.clear_east
-        OR {contains(f"{piece}.outline", f"{piece}.holes", lon, lat)})"""
-
-
-def inside_zones(
-    points: DataFrame, bands: DataFrame, keys: Sequence[str], lon: str, lat: str, how: str = "semi", also: str = "true"
-) -> DataFrame:
-    """The rows whose point lies in one of the ``zone_bands`` that has the same keys and meets ``also``.
 
-    A ``semi`` join keeps such a row once. An ``inner`` join keeps it once per shape that contains it, and
-    adds that zone's other columns.
-    """
-    renamed = {key: f"{key}_of_zone" for key in keys}
-    equal = renamed | {latitude_band(lat): "band"}
-    match = " AND ".join([*(f"{own} = {other}" for own, other in equal.items()), also, _in_piece("piece", lon, lat)])
-    return points.join(bands.withColumnsRenamed(renamed), F.expr(match), how).drop(*equal.values(), "piece")
+    def tile_of(self, degrees: str) -> str:
+        """The number of the column or row of tiles that a longitude or latitude lies in."""
+        return f"floor(greatest(least({degrees}, 720D), -720D) / {self.tile_side}D)"
+
+    def _same_tile(self, renamed: dict[str, str], lon: str, lat: str) -> str:
+        equal = [*renamed.items(), *zip(map(self.tile_of, (lon, lat)), _TILE)]
+        return " AND ".join(f"{own} = {other}" for own, other in equal)
+
+    def _holds(self, prefix: str, lon: str, lat: str, also: str = "true") -> str:
+        west, south, side, rings = (prefix + column for column in _CELL)
+        return f"""{lon} >= {west} AND {lon} < {west} + {side} AND {lat} >= {south} AND {lat} < {south} + {side}
+            AND {also} AND {self.edges.is_place(lon, lat)}
+            AND ({rings} IS NULL OR {self.edges.contains(rings, lon, lat)})"""
 
+    def _cover(self, shapes: DataFrame) -> DataFrame:
+        def between(low: str, high: str) -> str:
+            return f"sequence({self.tile_of(low)}, {self.tile_of(high)})"
+
+        columns = f"array_distinct(flatten(transform(extent.spans, span -> {between('span.west', 'span.east')})))"
+        tile = f"struct(x * {self.tile_side}D, y * {self.tile_side}D, {self.tile_side}D)"
+        tiles = f"flatten(transform({columns}, x -> transform({between('extent.south', 'extent.north')}, y -> {tile})))"
+        quarters = """transform(if(border, array(0, 1, 2, 3), array(0)), quarter -> struct(
+            cell_west + (quarter & 1) * cell_side / 2,
+            cell_south + (quarter & 2) * cell_side / 4,
+            cell_side / if(border, 2, 1)))"""
+        cells = shapes
+        for squares in [tiles] + [quarters] * LEVELS:
+            cells = (
+                cells.selectExpr(*self._keep, f"inline({squares}) AS ({', '.join(_SQUARE)})", "cell_rings")
+                .withColumn("cell_rings", F.expr(self.edges.narrowed("cell_rings", *_SQUARE)))
+                .withColumn("border", F.expr(self.edges.meets_cell("cell_rings", *_SQUARE)))
+            )
+        inner = self.edges.contains("cell_rings", "(cell_west + cell_side / 2)", "(cell_south + cell_side / 2)")
+        return cells.selectExpr(
+            *self._keep,
+            *(f"{self.tile_of(corner)} AS {name}" for corner, name in zip(_SQUARE, _TILE)),
+            *_SQUARE,
+            f"explode(CASE WHEN border THEN array(cell_rings) WHEN {inner} THEN array(NULL) END) AS cell_rings",
+        )
 
-def with_containing_zones(points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str) -> DataFrame:
+
+def tile_side_for(zones: DataFrame, edges: Edges) -> float:
+    """About half of a typical shape, so that the number of cells follows that of the shapes at any scale of map."""
+    width = "aggregate(extent.spans, 0D, (width, span) -> width + span.east - span.west)"
+    extents = zones.where(_HAS_OUTLINE).selectExpr(f"{edges.extent('zone_shape[0]')} AS extent")
+    sizes = extents.selectExpr(f"least(({width} + extent.north - extent.south) / 4, {_LARGEST_TILE}D) AS size")
+    largest = [row.size for row in sizes.orderBy(F.desc("size")).take(_SHAPES_MEASURED)]
+    typical = math.hypot(*largest) / math.sqrt(len(largest) or 1)
+    return 2.0 ** round(math.log2(max(typical, _SMALLEST_TILE)))
+
+
+def with_containing_zones(
+    points: DataFrame, zones: DataFrame, keys: Sequence[str], lon: str, lat: str, edges: Edges = Planar()
+) -> DataFrame:
     """Add ``containing_zones``: the distinct ids of the zones with the same keys that hold the point."""
-    candidates = (
-        zone_bands(zones.withColumn("id", F.col("zone_id")).where("id IS NOT NULL"), [*keys, "id"])
-        .groupBy(*keys, "band")
-        .agg(F.expr("collect_list(struct(id, piece)) AS candidates"))
-    )
-    hits = f"filter(candidates, zone -> {_in_piece('zone.piece', lon, lat)})"
-    return (
-        points.withColumn("band", F.expr(latitude_band(lat)))
-        .join(broadcast_if_small(candidates), [*keys, "band"], "left")
-        .withColumn("containing_zones", F.expr(f"coalesce(array_distinct({hits}.id), array())"))
-        .drop("band", "candidates")
-    )
+    cover = ZoneCover(zones.withColumn("id", F.col("zone_id")).where("id IS NOT NULL"), [*keys, "id"], edges)
+    located = cover.with_hits(points, keys, lon, lat, "containing_zones")
+    return located.withColumn("containing_zones", F.array_distinct("containing_zones.id"))

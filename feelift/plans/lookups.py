@@ -8,21 +8,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feelift.operators.joins import broadcast_if_small
+from feelift.operators.spatial import ZoneCover
 
 
 class Lookups:
     """Each lookup is computed and measured once, however many steps, threads or batches ask for it."""
 
-    def __init__(self, **recipes: Callable[[], DataFrame]) -> None:
+    def __init__(self, **recipes: Callable[[], DataFrame | ZoneCover]) -> None:
         self._recipes = recipes
         self._locks = {name: threading.Lock() for name in recipes}
-        self._ready: dict[str, DataFrame] = {}
+        self._ready: dict[str, DataFrame | ZoneCover] = {}
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> DataFrame | ZoneCover:
         """The lookup, marked for broadcast if it is small."""
         with self._locks[name]:
             if name not in self._ready:
-                self._ready[name] = broadcast_if_small(self._recipes[name]())
+                made = self._recipes[name]()
+                self._ready[name] = made if isinstance(made, ZoneCover) else broadcast_if_small(made)
             return self._ready[name]
 
     def __contains__(self, name: str) -> bool:

@@ -15,9 +15,9 @@ from feelift.inference import devices
 from feelift.operators import conversion, orders, pricing, sessions, setup
 from feelift.operators.aggregates import distinct_rows
 from feelift.operators.grain import Grain, daily_part, overall_part
-from feelift.operators.joins import KeyFilter
 from feelift.parallel import in_parallel
 from feelift.plans.lookups import Lookups
+from feelift.session import size_runtime_filters
 from feelift.sources.raw import RawSources, Sources
 from feelift.sources.schemas import DATE_COLUMNS, GROWING_SOURCES, SAME_DAY_SOURCES
 from feelift.sources.scratch import materialize
@@ -46,7 +46,7 @@ class ExperimentTables:
             groups=lambda: self.target_groups.select("entity_id", "test_id", "vendor_code", "tg_name"),
             zones=lambda: self.experiment_zones.drop("test_name"),
             schemes=lambda: self.valid_schemes.drop("combination"),
-            bands=lambda: setup.bands_of_tested_zones(self.zone_polygons),
+            cover=lambda: setup.cover_of_tested_zones(self.zone_polygons, config.edges),
             regions=lambda: orders.entity_regions(sources["entities"]),
             vendors=lambda: pricing.analysed_vendors(sources["vendor_directory"], config),
         )
@@ -82,9 +82,9 @@ class ExperimentTables:
         return self.with_sources(**cut)
 
     @property
-    def data_dir(self) -> str | None:
+    def origin(self) -> str | None:
         """Where the sources come from, unless they were given as DataFrames."""
-        return self._files and self._files.data_dir
+        return self._files and self._files.origin
 
     def check_sources(self, *names: str) -> None:
         """Fail if one of the named sources, or of all, is stored with other columns than declared."""
@@ -124,26 +124,35 @@ class ExperimentTables:
         legs = orders.cost_legs(self.sources["delivery_timings"], self.config)
         return orders.delivery_costs(legs, orders.code_links(self.sources["logistics_orders"], self.config))
 
+    @cached_property
+    def _eligible_orders(self) -> DataFrame:
+        return orders.eligible_orders(self.sources["session_orders"], self.config)
+
     @cached_property
     def tagged_orders(self) -> DataFrame:
-        zones, regions = self._together("zones", "regions")
-        return orders.tagged_orders(self.sources["session_orders"], zones, regions, self.config)
+        return orders.tagged_orders(self._eligible_orders, *self._together("zones", "regions"))
+
+    @cached_property
+    def _order_count(self) -> int:
+        return self._eligible_orders.count()
 
     @cached_property
-    def _tagged_codes(self) -> KeyFilter:
-        return KeyFilter(self.tagged_orders, orders.ORDER_CODE)
+    def _located_orders(self) -> DataFrame:
+        """Spark thins out finance and shop records by the codes of these orders, as long as they are not exploded."""
+        tagged, cover, count = self._together("tagged_orders", "cover", "_order_count")
+        size_runtime_filters(self.spark, count)
+        return orders.located_orders(tagged, self.sources["warehouse_orders"], cover)
 
     @cached_property
     def orders_in_test_zones(self) -> DataFrame:
-        codes, bands = self._together("_tagged_codes", "bands")
-        return orders.orders_in_test_zones(self.tagged_orders, codes, self.sources["warehouse_orders"], bands)
+        return setup.once_per_polygon_row(self._located_orders)
 
     @cached_property
     def order_fact(self) -> DataFrame:
-        located, costs, groups = self._together("orders_in_test_zones", "delivery_costs", "groups")
-        shop = self._tagged_codes.thin_out(self.config.restrict(orders.shop_records(self.sources["order_details"])))
+        located, costs, groups = self._together("_located_orders", "delivery_costs", "groups")
+        shop = self.config.restrict(orders.shop_records(self.sources["order_details"]))
         shop = orders.with_subscriptions(shop, self.sources["order_subscriptions"])
-        return orders.order_fact(located, shop, costs, groups)
+        return setup.once_per_polygon_row(orders.order_fact(located, shop, costs, groups))
 
     @cached_property
     def clean_orders(self) -> DataFrame:
@@ -152,7 +161,7 @@ class ExperimentTables:
     @cached_property
     def quotes(self) -> DataFrame:
         """The flat pricing log with its repeats, which most readers need not pay to remove."""
-        return pricing.pricing_log_rows(self.sources["pricing_logs"], *self._together("bands", "vendors"), self.config)
+        return pricing.pricing_log_rows(self.sources["pricing_logs"], *self._together("cover", "vendors"), self.config)
 
     @cached_property
     def pricing_log_rows(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feelift.audits import assignment, orders, pricing
+from feelift.audits import assignment, borders, orders, pricing
 from feelift.config import DEFAULT, ExperimentConfig
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
@@ -76,3 +76,9 @@ def parallel_test_overlap(spark: SparkSession, data_dir: str, config: Experiment
 def zone_overlap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often sessions are tagged with two zones, which lets outside traffic leak into a test."""
     return assignment.zone_overlap_sessions(RawSources(spark, data_dir)["app_sessions"])
+
+
+def geodesic_zone_audit(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """The orders and calls that great-circle edges put in each zone, near its border, or not where straight ones do."""
+    tables = ExperimentTables.read(spark, data_dir, config)
+    return borders.geodesic_zone_audit(tables.sources, tables.zone_polygons)

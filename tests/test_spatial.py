@@ -1,4 +1,4 @@
-"""The banded spatial join against a brute-force test of every point with every whole shape."""
+"""The spatial join against a brute-force test of every point with every whole shape."""
 
 import math
 from fractions import Fraction
@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from feelift.operators.spatial import inside_zones, with_containing_zones, zone_bands
+from feelift.operators.spatial import ZoneCover, with_containing_zones
 from feelift.sources.schemas import POLYGON
 from tests.marketplace import box, by, ring
 
@@ -54,14 +54,14 @@ def test_borders_corners_and_holes_are_outside(spark):
 def test_an_inner_join_counts_every_containing_shape_and_a_semi_join_one(spark):
     shapes = [[box(0, 0, 1, 1)], [box(0, 0, 2, 2)]]
     points, zones, keys, *place = frames(spark, shapes, [(0.5, 0.5), (1.5, 1.5), (0.5, math.nan)])
-    arguments = points, zone_bands(zones, keys), keys, *place
-    assert sorted(row.lon for row in inside_zones(*arguments, "inner").collect()) == [0.5, 0.5, 1.5]
-    assert sorted(row.lon for row in inside_zones(*arguments).collect()) == [0.5, 1.5]
+    cover = ZoneCover(zones, keys)
+    assert sorted(row.lon for row in cover.join(points, keys, *place, "inner").collect()) == [0.5, 0.5, 1.5]
+    assert sorted(row.lon for row in cover.join(points, keys, *place).collect()) == [0.5, 1.5]
 
 
 @pytest.mark.parametrize("step", [1 / 1024, 1 / 256, 1 / 8])
 def test_random_shapes_on_a_grid(spark, step):
-    """Rings cross themselves and each other, and many points lie on edges and on band limits."""
+    """Rings cross themselves and each other, and many points lie on edges and on cell limits."""
     random = Random(step)
 
     def random_ring(corners):
@@ -71,3 +71,24 @@ def test_random_shapes_on_a_grid(spark, step):
     points = [(x * step, y * step / 2) for x in range(-9, 10) for y in range(-17, 18)]
     expected = {point: [n for n, shape in enumerate(shapes) if holds(shape, *point)] for point in points}
     assert zones_by_point(spark, shapes, points) == expected
+
+
+def test_a_cover_has_large_inner_cells_and_small_border_cells_with_few_edges(spark):
+    circle = ring(*((math.cos(step * math.tau / 400), math.sin(step * math.tau / 400)) for step in range(400)))
+    cover = ZoneCover(frames(spark, [[circle]], [])[1], [])
+    cells = cover.cells.collect()
+    inner, border = ([cell for cell in cells if (cell.cell_rings is None) == kind] for kind in (True, False))
+    assert {cell.cell_side for cell in border} == {cover.tile_side / 8} < {cell.cell_side for cell in inner}
+    assert 0.7 * math.pi < sum(cell.cell_side**2 for cell in inner) < math.pi < sum(cell.cell_side**2 for cell in cells)
+    assert sum(len(cell.cell_rings[0]) for cell in border) < 30 * len(border)
+
+
+def test_a_point_meets_no_more_cells_as_zones_are_added_from_west_to_east(spark):
+    candidates = []
+    for zones in (3, 150):
+        shapes = [[box(number + 0.1, 0.1, number + 0.9, 0.9)] for number in range(zones)]
+        points, zones, keys, *place = frames(spark, shapes, [(1.3, 0.3), (1.88, 0.6)])
+        cover = ZoneCover(zones, [*keys, "zone_id"])
+        tiles = points.selectExpr(f"{cover.tile_of('lon')} AS tile_x", f"{cover.tile_of('lat')} AS tile_y")
+        candidates.append(sorted(row.zone_id for row in tiles.join(cover.cells, tiles.columns).collect()))
+    assert candidates[0] == candidates[1] and set(candidates[0]) == {1}
