@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.operators import setup
+from feelift.operators import areas, setup
+from feelift.plans.job import AnalysisJob
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
 
@@ -34,3 +35,13 @@ def active_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open marketplaces that have orders, with their region."""
     sources = RawSources(spark, data_dir)
     return setup.active_entities(sources["entities"], sources["session_orders"])
+
+
+def multipart_area_import(
+    spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT, output_dir: str | None = None
+) -> DataFrame:
+    """Store each test's area as well-known text, read it back, and count the pricing calls inside it."""
+    job = AnalysisJob(spark, data_dir, config, output_dir)
+    calls = config.restrict(job.sources["pricing_logs"], day=None)
+    texts = job.save("test_areas", areas.areas_as_text(job.tables.zone_polygons))
+    return areas.calls_in_areas(texts, calls, config.edges)
