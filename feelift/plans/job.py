@@ -12,6 +12,7 @@ from feelift.operators import report
 from feelift.parallel import in_parallel
 from feelift.plans.results import Results, results
 from feelift.plans.tables import ExperimentTables
+from feelift.sources.ingestion import DailySources
 from feelift.sources.raw import RawSources
 from feelift.sources.scratch import materialize
 from feelift.sources.store import TableStore
@@ -42,7 +43,8 @@ class AnalysisJob:
     """Builds the tables of the tests in ``config`` from ``data_dir`` and keeps them in ``output_dir``.
 
     Every table is stored with the parameters that made it, so an interrupted run can be resumed.
-    Without ``output_dir``, the tables go to a new folder in ``spark.checkpoint.dir``.
+    Without ``output_dir``, the tables go to a new folder in ``spark.checkpoint.dir``. With ``daily_dir``,
+    the growing sources are read as they were ingested there, and only for the analysed days.
     """
 
     def __init__(
@@ -51,16 +53,17 @@ class AnalysisJob:
         data_dir: str,
         config: ExperimentConfig = DEFAULT,
         output_dir: str | None = None,
+        daily_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.config = config
-        self.sources = RawSources(spark, data_dir)
+        self.sources = DailySources(spark, data_dir, daily_dir, config) if daily_dir else RawSources(spark, data_dir)
         self.tables = ExperimentTables(self.sources, config)
         self.store = TableStore(spark, output_dir)
-        self._labels = {"sources": self.sources.data_dir, "parameters": config.to_json()}
+        self._labels = {"sources": self.sources.origin, "parameters": config.to_json()}
         self._checked: set[str] = set()
 
-    def run(self, resume: bool = False, stop_after: str | None = None, view: str | None = None) -> Results | None:
+    def run(self, resume: bool = False, stop_after: str | None = None) -> Results | None:
         """From the raw sources to the published report, whose results it returns.
 
         With ``resume``, finished tables are kept. With ``stop_after``, the run ends at that table.
@@ -69,7 +72,7 @@ class AnalysisJob:
             self.extract(TABLES[: TABLES.index(stop_after) + 1], resume)
             return None
         self.extract(TABLES, resume)
-        return self.publish_report(view)
+        return self.publish_report()
 
     def extract(self, names: Collection[str] = TABLES, resume: bool = False) -> ExperimentTables:
         """Store the named tables and return the analysis as it reads from them.
@@ -83,19 +86,15 @@ class AnalysisJob:
             self._check(self.sources)
             # Should a fresh run stop midway, resuming it must not take an earlier run's tables for its own.
             for name in () if resume else names:
-                self.store.drop_labels(name)
+                self.store.set_labels(name, {})
             self._store_all(names)
         return self.tables.using(**{name: self.store.read(name) for name in names})
 
-    def publish_report(self, view: str | None = None) -> Results:
-        """Replace the wide report, from stored order and conversion tables that are made if absent.
-
-        Other tools find it in ``<output_dir>/published/full_report``, and in the catalog if a ``view`` is named.
-        """
+    def publish_report(self) -> Results:
+        """Replace the wide report, from stored order and conversion tables that are made if absent."""
         outcome = results(self.extract(REPORT_INPUTS, resume=True))
         wide = report.wide_report(outcome.measures, outcome.pvalues, self.config)
         self.save(REPORT, report.published_rows(wide))
-        self.store.export(REPORT, view)
         return outcome
 
     def enrich_sessions_in_place(self) -> DataFrame:
@@ -112,13 +111,19 @@ class AnalysisJob:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table and return it as stored, unless a source has other columns than declared."""
         self._check(self.sources.used)
-        self.store.write(name, rows, DAY if name in STORED_BY_DAY else None, self._labels)
+        self._write(name, rows)
         return self.store.read(name)
 
     def is_current(self, name: str) -> bool:
         """Whether a table is complete and was made from this job's sources and parameters."""
         return self.store.labels(name) == self._labels
 
+    def _write(self, name: str, rows: DataFrame) -> None:
+        """Other tools find the report in ``<output_dir>/published/full_report``."""
+        self.store.write(name, rows, DAY if name in STORED_BY_DAY else None, self._labels)
+        if name == REPORT:
+            self.store.export(name)
+
     def _check(self, sources: Iterable[str]) -> None:
         unchecked = [name for name in sources if name not in self._checked]
         check_schemas(self.sources, unchecked)

@@ -12,6 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
+_FIRST_DAYS = "2022-05-09", "2022-05-31"  # of the whole test, and of its last fortnight
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -28,10 +29,13 @@ def definitions() -> dict[str, str]:
         name: use.sub(lambda found: macros[found[1]].format(*found[2].split(", ")), sql)
         for name, sql in _read_all(_FOLDER).items()
     }
-    # Two results are the usual chains with one step exchanged.
+    # Some results are the usual chains with one step, or the first day, exchanged.
     located = results | {"session_events": results["located_session_events"]}
     chosen = results | {"orders_in_scopes": results["orders_in_chosen_scopes"]}
+    whole_test = f"""SELECT DATE '{_FIRST_DAYS[0]}' AS start_date, DATE '2022-06-13' AS end_date, *
+        FROM ({_with_inputs(results["long_report"], results)})"""
     return results | {
+        "long_report_by_window": "\nUNION ALL ".join(whole_test.replace(_FIRST_DAYS[0], day) for day in _FIRST_DAYS),
         "cvr_by_location": _with_inputs(results["cvr_overall"], located),
         "chosen_group_analysis": _with_inputs(results["ordered_kpis"], chosen),
     }

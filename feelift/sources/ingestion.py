@@ -2,46 +2,83 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feelift.config import ExperimentConfig
 from feelift.operators.joins import join_back
 from feelift.parallel import in_parallel
 from feelift.sources.raw import RawSources
 from feelift.sources.schemas import DATE_COLUMNS, GROWING_SOURCES
+from feelift.sources.scratch import materialize
 from feelift.sources.store import TableStore
 from feelift.sources.validation import check_schemas
 
-DAY_COLUMNS = DATE_COLUMNS | {"warehouse_orders": "order_date"}
+ORDER_DATE = "order_date"
+DAY_COLUMNS = DATE_COLUMNS | {"warehouse_orders": ORDER_DATE}
+
+_ORDER_CODES = {
+    "session_orders": ["entity_id", "platform_order_code"],
+    "warehouse_orders": ["global_entity_id", "order_id"],
+}
 
 
 def ingest_by_day(sources: RawSources, store: TableStore) -> None:
-    """Create or replace a table for each growing source, with every row unchanged and stored under its day."""
+    """Create or replace a table for each growing source, with every row unchanged and stored under its day.
+
+    Finance records have no date of their own. They gain the ``order_date`` on which their code was first ordered,
+    or null. The orders gain it too, so each order knows under which day its record lies.
+    """
     check_schemas(sources, GROWING_SOURCES)
     tables = {name: sources[name] for name in GROWING_SOURCES}
-    tables["warehouse_orders"] = with_order_date(sources["warehouse_orders"], sources["session_orders"])
-    in_parallel(store.spark, *(partial(store.write, name, rows, DAY_COLUMNS[name]) for name, rows in tables.items()))
+    coded = tables["session_orders"].where("platform_order_code IS NOT NULL")
+    first_days = materialize(coded.groupBy(*_ORDER_CODES["session_orders"]).agg(F.min(DATE_COLUMNS["session_orders"])))
+    for name, code in _ORDER_CODES.items():
+        tables[name] = join_back(tables[name], first_days.toDF(*code, ORDER_DATE), code, "left")
+    # Until all are replaced, the tables may be of two ingestions and must not be analysed together.
+    for name in tables:
+        store.set_labels(name, {})
+    write = partial(store.write, labels={"sources": sources.data_dir})
+    in_parallel(store.spark, *(partial(write, name, rows, DAY_COLUMNS[name]) for name, rows in tables.items()))
 
 
-def with_order_date(warehouse_orders: DataFrame, session_orders: DataFrame) -> DataFrame:
-    """Date each finance record by the earliest order with its code; null if there is none."""
-    order = {"global_entity_id": "entity_id", "order_id": "platform_order_code"}
-    first_days = session_orders.groupBy(*(F.col(column).alias(name) for name, column in order.items())).agg(
-        F.min(DATE_COLUMNS["session_orders"]).alias(DAY_COLUMNS["warehouse_orders"])
-    )
-    return join_back(warehouse_orders, first_days, list(order), "left")
+def is_ingested(store: TableStore) -> bool:
+    """Whether the store holds all tables of one finished ingestion."""
+    return all(store.labels(name) for name in GROWING_SOURCES)
 
 
-def sources_between(store: TableStore, first: date, last: date) -> dict[str, DataFrame]:
-    """The ingested rows of some days, for ``ExperimentTables.with_sources``. No other day's file is opened.
+class DailySources(RawSources):
+    """The sources of one analysis: the growing ones as ingested into ``daily_dir``, the others from ``data_dir``.
 
-    If an order code can recur, start early enough to include its first day, which has the finance record.
+    A dated source is cut to the days of ``config``, so Spark opens no other day's files. The days of the finance
+    records are known only once the window's orders have been read, since a code may recur long after its first
+    order. They come from a join, by which Spark prunes the partitions while the query runs.
     """
-    days = [first + timedelta(days=number) for number in range((last - first).days + 1)]
-    return {name: store.read(name, days) for name in GROWING_SOURCES}
+
+    def __init__(self, spark: SparkSession, data_dir: str, daily_dir: str, config: ExperimentConfig) -> None:
+        super().__init__(spark, data_dir)
+        self._store, self._config = TableStore(spark, daily_dir), config
+        if not is_ingested(self._store):
+            raise FileNotFoundError(f"{self._store.root} holds no finished ingestion")
+
+    @property
+    def origin(self) -> str:
+        return f"{self.data_dir} and {self._store.root}"
+
+    def as_stored(self, name: str) -> DataFrame:
+        return self._store.read(name) if name in GROWING_SOURCES else super().as_stored(name)
+
+    def _as_declared(self, name: str) -> DataFrame:
+        if name not in GROWING_SOURCES:
+            return super()._as_declared(name)
+        rows = self.as_stored(name)
+        if name in DATE_COLUMNS:
+            return rows.where(self._config.in_window(DATE_COLUMNS[name])).drop(ORDER_DATE)
+        # One row for each stored day at most. Spark prunes by a join only if that is a broadcast.
+        days = self._config.restrict(self.as_stored("session_orders")).select(ORDER_DATE).distinct()
+        return rows.join(F.broadcast(days), ORDER_DATE, "semi").drop(ORDER_DATE)
 
 
 def rows_per_day(store: TableStore) -> DataFrame:

@@ -55,9 +55,9 @@ def test_a_run_that_fails_midway_resumes_without_rebuilding_finished_tables(new_
 
 def test_other_parameters_rebuild_the_tables_and_replace_the_report_under_its_fixed_names(spark, new_job, store):
     for config, orders_expected in [({}, 2), ({"end_date": day(0)}, 1)]:
-        new_job(**config).publish_report(view="latest_report")
+        new_job(**config).publish_report()
         published = spark.read.parquet(f"{store.root}/published/{REPORT}")
-        for report in (store.read(REPORT), published, spark.table("latest_report")):
+        for report in (store.read(REPORT), published):
             assert by(report, "variable", "ts_control")["tot_orders_adj"] == orders_expected
 
 

@@ -8,7 +8,6 @@ from feelift import ExperimentTables, RawSources
 from feelift.incremental.daily_kpis import refresh_daily_kpis
 from feelift.plans.job import AnalysisJob
 from feelift.queries import conversion, jobs, orders, sessions
-from feelift.sources.ingestion import sources_between
 from feelift.sources.schemas import GROWING_SOURCES
 from feelift.sources.validation import SchemaMismatch, check_landed_files, check_schemas
 from tests.marketplace import at, by, day
@@ -64,10 +63,6 @@ def test_ingestion_keeps_every_row_and_dates_finance_records_by_their_first_orde
         stored = store.read(name).select(*tables.sources[name].columns)
         assert Counter(map(repr, stored.collect())) == Counter(map(repr, tables.sources[name].collect()))
 
-    one_day = sources_between(store, day(1), day(1))
-    assert all(f"={day(1)}/" in path for rows in one_day.values() for path in rows.inputFiles())
-    assert by(tables.with_sources(**one_day).clean_orders, "order_id", "gross_profit_local") == {1: 5.0}
-
 
 def test_rows_that_differ_by_a_microsecond_or_a_null_are_no_repeats(market):
     for when, customer in [(at(), None), (at(), {}), (at(seconds=1e-6), None)]:
