@@ -37,7 +37,7 @@ VISIT = [*SESSION_DAY, PRICING_SESSION, DEVICE, "vendor_code", "target_group"]
 AT_VENDOR = "vendor_code IS NOT NULL"
 
 # A completed checkout goes by the last two, which also accept other actions with these words in their name.
-_STEPS = {
+STEPS = {
     "listed": f"event_action = '{SHOP_LIST}'",
     "viewed": f"event_action = '{SHOP_PAGE}'",
     "checked_out": f"event_action = '{CHECKOUT}'",
@@ -57,7 +57,7 @@ LOWER_COUNTS = {
     "vendor_count": ("vendor_code", AT_VENDOR),
     "zone_count": ("zone_id", AT_VENDOR),
 }
-_UPPER_COUNTS = {
+UPPER_COUNTS = {
     "all_sessions": (SESSION, "true"),
     "shop_list_sessions": (SESSION, "listed"),
     "all_transactions": (SESSION, "bought"),
@@ -68,7 +68,7 @@ _UPPER_COUNTS = {
 
 def visits(events: DataFrame, detail: Sequence[str] = ("zone_id",)) -> DataFrame:
     """One row per session, device, vendor, target group and ``detail``, with the funnel steps it reached."""
-    steps = (F.expr(f"bool_or({condition}) AS {step}") for step, condition in _STEPS.items())
+    steps = (F.expr(f"bool_or({condition}) AS {step}") for step, condition in STEPS.items())
     return events.groupBy(*VISIT, *detail).agg(*steps)
 
 
@@ -110,7 +110,7 @@ def in_scopes(flagged: DataFrame) -> DataFrame:
 
 def funnel_counts(flagged: DataFrame, grain: Grain) -> DataFrame:
     """The distinct counts of both funnels, from which the three conversion tables are projected."""
-    return distinct_counts(in_scopes(grain.spread(flagged)), grain.keys, LOWER_COUNTS | _UPPER_COUNTS)
+    return distinct_counts(in_scopes(grain.spread(flagged)), grain.keys, LOWER_COUNTS | UPPER_COUNTS)
 
 
 def user_counts(flagged: DataFrame, grain: Grain) -> DataFrame:
@@ -128,9 +128,9 @@ def conversion_table(counts: DataFrame) -> DataFrame:
     )
 
 
-def lower_funnel(counts: DataFrame) -> DataFrame:
-    """From vendor page to purchase (cvr3) and from checkout to purchase (mcvr4)."""
-    return counts.select(*_lower_columns(counts))
+def lower_funnel(counts: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+    """From vendor page to purchase (cvr3) and from checkout to purchase (mcvr4), after any ``leading`` keys."""
+    return counts.select(*leading, *_lower_columns(counts))
 
 
 def upper_funnel(counts: DataFrame) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feelift.config import DEFAULT, ExperimentConfig
+from feelift.config import DEFAULT, DateRange, ExperimentConfig
+from feelift.incremental.daily_funnel import funnel_between, summarise_funnel
 from feelift.operators import conversion, sessions
 from feelift.operators.grain import Grain
 from feelift.plans.job import AnalysisJob
 from feelift.plans.tables import ExperimentTables
+from feelift.sources.store import TableStore
 
 
 def cvr3_overall(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -57,5 +61,21 @@ def cvr_by_location(spark: SparkSession, data_dir: str, config: ExperimentConfig
     Where zones overlap, a session is tagged with both, which lets outside traffic leak into a test.
     """
     tables = ExperimentTables.read(spark, data_dir, config)
-    located = sessions.located_in_tagged_zone(tables.test_sessions, tables.lookups["bands"])
+    located = sessions.located_in_tagged_zone(tables.test_sessions, tables.lookups["cover"])
     return conversion.conversion_table(tables.using(test_sessions=located).funnel_counts(Grain.OVERALL))
+
+
+def conversion_for_date_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    config: ExperimentConfig = DEFAULT,
+    output_dir: str | None = None,
+    ranges: Sequence[DateRange] | None = None,
+) -> DataFrame:
+    """Store daily summaries that combine exactly, and answer the lower funnel for ranges of days from those alone.
+
+    Without ``ranges``, these are all runs of consecutive calendar weeks of the test.
+    """
+    store = TableStore(spark, output_dir)
+    summarise_funnel(store, ExperimentTables.read(spark, data_dir, config))
+    return funnel_between(store, config.runs_of_weeks if ranges is None else ranges)
