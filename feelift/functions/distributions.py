@@ -52,7 +52,12 @@ def proportion_change(x1: Column, n1: Column, x2: Column, n2: Column) -> tuple[C
     return F.try_divide(x1, n1) - F.try_divide(x2, n2), F.when(testable, variance)
 
 
-def two_proportion_p(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:
-    """Two-sided pooled z-test of two proportions, without continuity correction."""
+def two_proportion_z(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:
+    """The pooled z statistic of two proportions, without continuity correction; null if there is nothing to test."""
     change, variance = proportion_change(x1, n1, x2, n2)
-    return two_sided_p(change / F.sqrt(variance))
+    return change / F.sqrt(variance)
+
+
+def two_proportion_p(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:
+    """The two-sided p-value of ``two_proportion_z``."""
+    return two_sided_p(two_proportion_z(x1, n1, x2, n2))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feelift.functions.decimals import REPORT_DIGITS, half_even
@@ -63,20 +63,19 @@ def kpi_pvalues(kpi_per_day: DataFrame, skip_incomplete: bool = True) -> DataFra
 
 
 def cvr_pvalues(cvr_overall: DataFrame) -> DataFrame:
-    """Two-sided two-proportion test of each conversion rate against Control's.
-
-    Upper-funnel rates are tested in the two combined scopes only, since they start before a vendor
-    and its target group are known.
-    """
+    """Two-sided two-proportion test of each conversion rate against Control's."""
     rates = ", ".join(f"'{name}', {x}, {n}" for name, (x, n) in PROPORTIONS.items())
     own = cvr_overall.selectExpr(*CELL, f"stack({len(PROPORTIONS)}, {rates}) AS (variable, x_variant, n_variant)")
     sides = own.withColumns(
         {"x_control": of_control("x_variant", COMPARISON), "n_control": of_control("n_variant", COMPARISON)}
     )
     p_value = two_proportion_p(*map(F.col, ("x_variant", "n_variant", "x_control", "n_control")))
-    combined_scope = F.col("target_group").isin(TREATED_SCOPE, WHOLE_TEST)
-    testable = combined_scope | ~F.col("variable").isin(*_UPPER_FUNNEL_RATES)
-    return without_control(sides).withColumn("p_value", F.when(testable, half_even(p_value)))
+    return without_control(sides).withColumn("p_value", F.when(is_testable_rate(), half_even(p_value)))
+
+
+def is_testable_rate() -> Column:
+    """Upper-funnel rates start before a vendor and its target group are known, so only combined scopes test them."""
+    return F.col("target_group").isin(TREATED_SCOPE, WHOLE_TEST) | ~F.col("variable").isin(*_UPPER_FUNNEL_RATES)
 
 
 def all_pvalues(kpi_per_day: DataFrame, cvr_overall: DataFrame) -> DataFrame:

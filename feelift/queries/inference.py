@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.inference import devices, identity, means, raking, resampling
+from feelift.inference import calibration, devices, identity, means, raking, resampling
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
 from feelift.sources.scratch import materialize
+from feelift.terms import CONTROL
 
 
 def test_exposures(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -83,3 +84,10 @@ def novelty_effects(spark: SparkSession, data_dir: str, config: ExperimentConfig
 def winsorized_mean_test(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """The per-device tests with extreme spenders pulled in, to see whether a few of them make the result."""
     return means.device_mean_test(means.winsorized(materialize(device_outcomes(spark, data_dir, config))))
+
+
+def false_positive_calibration(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """How often the conversion tests find an effect between two halves of Control's devices, over 256 splits."""
+    tables = ExperimentTables.read(spark, data_dir, config)
+    control = tables.with_sources(app_sessions=tables.sources["app_sessions"].where(f"sessions.variant = '{CONTROL}'"))
+    return calibration.false_positive_rates(calibration.split_counts(control.flagged_visits(upper_funnel=True)))
