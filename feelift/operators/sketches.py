@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feelift.operators.conversion import AT_VENDOR, LOWER_COUNTS, in_scopes
-from feelift.terms import ARM, CELL, DAY, DEVICE
+from feelift.operators.conversion import AT_VENDOR, LOWER_COUNTS, STEPS, in_scopes
+from feelift.operators.pricing import PRICE_KEY, SCHEME_RECENCY
+from feelift.operators.setup import drop_invalid_schemes
+from feelift.terms import ARM, CELL, DAY, DEVICE, NON_TARGET, PRICING_SESSION, SESSION
 
 SKETCH_BITS = 14  # 16,384 HyperLogLog registers, for a standard error of about 0.8%
 QUANTILE_ACCURACY = 2000  # a quantile's rank is off by at most 0.05%
@@ -25,10 +27,37 @@ def _sketch(column: str, condition: str = "true") -> Column:
     return F.hll_sketch_agg(member, SKETCH_BITS)
 
 
-def approx_conversion_counts(flagged: DataFrame) -> DataFrame:
-    """Estimates of the lower funnel's counts. Each visit is sketched once; scopes merge the sketches."""
+def _hashed(column: str) -> Column:
+    return F.when(F.isnotnull(column), F.xxhash64(column))
+
+
+def approx_conversion_counts(events: DataFrame, quotes: DataFrame, schemes: DataFrame) -> DataFrame:
+    """Estimates of the lower funnel's counts, from session events and the quotes for target-group vendors.
+
+    An estimate can afford to know every id and price key by a 64-bit hash, so the rows that move are narrow. They
+    move twice, to their price and to their session, and nothing is stored. Each visit is then sketched once, and
+    the scopes merge the sketches.
+    """
+    prices = (
+        quotes.groupBy(F.xxhash64(*PRICE_KEY).alias("price_key"))
+        .agg(F.max(F.struct(*SCHEME_RECENCY)).alias("latest"))
+        .selectExpr("price_key", "latest.scheme_id", f"latest.{DAY} AS priced_on")
+    )
+    price_key = F.xxhash64(PRICING_SESSION, *PRICE_KEY[1:])
+    steps = (F.expr(f"{STEPS[step]} AS {step}") for step in ("viewed", "checked_out", "bought"))
+    visit = F.struct("target_group", DEVICE, "steps.*")
     sketches = (
-        flagged.where(AT_VENDOR)
+        events.where(AT_VENDOR)
+        .withColumns({"price_key": price_key, "steps": F.struct(*steps)})
+        .withColumns({column: _hashed(column) for column in (SESSION, DEVICE)})
+        .join(prices, "price_key", "left")
+        .withColumn("scheme_id", F.when(F.col("priced_on") == F.col(DAY), F.col("scheme_id")))
+        .transform(drop_invalid_schemes, schemes)
+        # Events without a session id have nothing in common, so they are not gathered into one group.
+        .groupBy(SESSION, F.when(F.isnull(SESSION), F.col(DEVICE)).alias("stray"), DAY, *ARM)
+        .agg(F.collect_set(visit).alias("visits"), F.bool_or(F.col("target_group") != NON_TARGET).alias("treated"))
+        .select(SESSION, *ARM, F.when(F.isnotnull(SESSION), F.col("treated")).alias("treated"), F.inline("visits"))
+        .withColumn("vendor_code", F.lit("any"))
         .groupBy(*CELL, "treated")
         .agg(*(_sketch(*LOWER_COUNTS[name]).alias(name) for name in _ESTIMATED_COUNTS))
     )

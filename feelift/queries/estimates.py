@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.operators import sketches
+from feelift.operators import pricing, sketches
 from feelift.plans.job import AnalysisJob
 from feelift.plans.tables import ExperimentTables
 
@@ -13,7 +13,8 @@ from feelift.plans.tables import ExperimentTables
 def approx_conversion_counts(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Estimated sessions, purchases and users per scope and variant."""
     tables = ExperimentTables.read(spark, data_dir, config)
-    return sketches.approx_conversion_counts(tables.flagged_visits())
+    quotes = pricing.target_vendor_quotes(tables.quotes, tables.lookups["groups"])
+    return sketches.approx_conversion_counts(tables.events, quotes, tables.lookups["schemes"])
 
 
 def approx_user_reach(
