@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feelift import queries
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.incremental.costs import COSTS, merge_cost_load
+from feelift.incremental.costs import COSTS, current_costs, merge_cost_load
+from feelift.incremental.daily_funnel import BITMAPS, funnel_between, summarise_funnel
 from feelift.incremental.daily_kpis import DAILY_KPIS, refresh_daily_kpis
+from feelift.operators.areas import countries_from_text
 from feelift.plans.job import REPORT, TABLES, AnalysisJob
+from feelift.plans.publishing import CatalogJob
 from feelift.plans.tables import ExperimentTables
 from feelift.session import build_session
 from feelift.sources.raw import RawSources, read_stream
@@ -27,14 +30,20 @@ from feelift.streaming import activity, daily, prices, quotes
 
 # Each live table with its job and the sources that the job streams.
 _STREAMS = {
-    prices.LAST_PRICE.name: (prices.stream_last_price, ["pricing_logs"]),
+    prices.LAST_PRICE: (prices.stream_last_price, ["pricing_logs"]),
     prices.SCHEME_MONITOR: (prices.stream_scheme_monitor, ["pricing_logs"]),
     daily.ORDER_TOTALS: (daily.stream_order_totals, ["session_orders"]),
     daily.FUNNEL: (daily.stream_funnel, ["app_sessions"]),
     quotes.ORDER_QUOTES: (quotes.stream_order_quotes, ["session_orders", "pricing_logs"]),
-    activity.DEVICE_ACTIVITY.name: (activity.stream_device_activity, ["pricing_logs"]),
+    activity.DEVICE_ACTIVITY: (activity.stream_device_activity, ["pricing_logs"]),
 }
-_JOURNALS = {journal.name: journal for journal in (prices.LAST_PRICE, activity.DEVICE_ACTIVITY, COSTS)}
+_READERS = {
+    prices.LAST_PRICE: prices.last_prices,
+    activity.DEVICE_ACTIVITY: activity.activity_spells,
+    COSTS: current_costs,
+}
+# The options of the query command that only some queries take, with the parameters that they fill.
+_QUERY_OPTIONS = {"output": "output_dir", "daily": "daily_dir", "namespace": "namespace", "range": "ranges"}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -95,8 +104,12 @@ def _list() -> None:
 
 def _run(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Extract the tables and publish the report."""
-    job = AnalysisJob(spark, options.data, config, options.output)
-    job.run(options.resume, options.stop_after, options.view)
+    if options.namespace:
+        job = CatalogJob(spark, options.data, options.namespace, config, options.output, options.daily, options.buckets)
+    else:
+        _refuse("a run without --namespace", ["buckets"] if options.buckets else [])
+        job = AnalysisJob(spark, options.data, config, options.output, options.daily)
+    job.run(options.resume, options.stop_after)
     print(f"complete in {job.store.root}: {', '.join(filter(job.is_current, (*TABLES, REPORT)))}")
 
 
@@ -104,13 +117,15 @@ def _query(spark: SparkSession, config: ExperimentConfig, options: argparse.Name
     """Run one query, and show or export its result."""
     query = named_queries()[options.name]
     parameters = inspect.signature(query).parameters
-    _refuse(options.name, ["output"] if options.output and "output_dir" not in parameters else [])
+    given = {option: name for option, name in _QUERY_OPTIONS.items() if getattr(options, option)}
+    _refuse(options.name, [option for option, name in given.items() if name not in parameters])
     if "config" in parameters:
         config = replace(parameters["config"].default, **_given(options))
     else:
         _refuse(options.name, _given(options))
     config, read = _watched(config)
-    result = query(spark, options.data, **_accepted(query, config=config, output_dir=options.output))
+    arguments = {name: getattr(options, option) for option, name in given.items()}
+    result = query(spark, options.data, **_accepted(query, config=config), **arguments)
     result = _sorted(result, config, options)
     _refuse(options.name, _given(options).keys() - read)
     _deliver(result, options)
@@ -119,13 +134,26 @@ def _query(spark: SparkSession, config: ExperimentConfig, options: argparse.Name
 def _show(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Show or export a stored table."""
     store = TableStore(spark, options.output)
-    rows = _JOURNALS[options.name].read(store) if options.name in _JOURNALS else store.read(options.name)
+    rows = _READERS[options.name](store) if options.name in _READERS else store.read(options.name)
     _deliver(_sorted(rows, config, options), options)
 
 
-def _compact(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
-    """Merge the batches of an upserted table, while its job is not running."""
-    _JOURNALS[options.name].compact(TableStore(spark, options.output))
+def _summarise_funnel(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
+    """Store or refresh the daily summaries of the lower funnel."""
+    store = TableStore(spark, options.output)
+    summarise_funnel(store, ExperimentTables.read(spark, options.data, config), options.days)
+    print(f"{BITMAPS} holds {len(store.partitions(BITMAPS))} days")
+
+
+def _funnel(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
+    """Show or export the lower funnel of some ranges of days, from the stored summaries alone."""
+    _deliver(_sorted(funnel_between(TableStore(spark, options.output), options.range), config, options), options)
+
+
+def _import_maps(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
+    """Make the countries source from a Parquet export whose shapes are well-known text."""
+    countries = countries_from_text(spark.read.parquet(options.export))
+    countries.write.parquet(RawSources(spark, options.data).path("countries"))
 
 
 def _refresh_kpis(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
@@ -181,6 +209,8 @@ def _parser() -> argparse.ArgumentParser:
         flag, usual = _flag(field.name), f"default: {field.default or 'as in the setups'}"
         if isinstance(field.default, date):
             analysis.add_argument(flag, type=date.fromisoformat, metavar="DATE", help=usual)
+        elif isinstance(field.default, bool):
+            analysis.add_argument(flag, action="store_true")
         else:
             item = int if field.name == "test_ids" else str
             analysis.add_argument(flag, type=item, nargs="+", metavar="VALUE", help=usual)
@@ -194,6 +224,12 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--export", help="write the whole result to this new folder instead")
     delivery.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
 
+    places = argparse.ArgumentParser(add_help=False)
+    places.add_argument("--daily", help="folder into which ingest_sources_by_day stored the growing sources")
+    places.add_argument("--namespace", help="publish the tables in the catalog, in this namespace")
+
+    ranges = {"action": "append", "nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+
     parser = argparse.ArgumentParser(prog="feelift", description="Analyse A/B tests of delivery prices.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -205,17 +241,25 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_list)
 
-    run = add(_run, analysis, stored)
+    run = add(_run, analysis, stored, places)
     run.add_argument("--resume", action="store_true", help="keep complete tables made with the same parameters")
     run.add_argument("--stop-after", choices=TABLES, metavar="TABLE", help="extract only up to this table")
-    run.add_argument("--view", help="also offer the report as a catalog view of this name")
+    run.add_argument("--buckets", type=int, help="buckets of the published event and price tables")
 
-    query = add(_query, analysis, delivery)
+    query = add(_query, analysis, delivery, places)
     query.add_argument("name", choices=named_queries(), metavar="QUERY")
     query.add_argument("--output", help="folder for the tables that the query stores")
+    query.add_argument("--range", **ranges, help="a range of days to answer; may be repeated")
 
     add(_show, stored, delivery).add_argument("name", metavar="TABLE")
-    add(_compact, stored).add_argument("name", choices=_JOURNALS)
+
+    summarise = add(_summarise_funnel, analysis, stored)
+    summarise.add_argument("--days", nargs="+", type=date.fromisoformat, help="add or replace only these days")
+    add(_funnel, stored, delivery).add_argument("--range", **ranges, required=True, help="may be repeated")
+
+    maps = add(_import_maps)
+    maps.add_argument("export", help="the exported countries table")
+    maps.add_argument("--data", required=True, help="folder of the raw sources, which has no countries table yet")
 
     refresh = add(_refresh_kpis, analysis, stored)
     refresh.add_argument("--arrivals", help="folder with only the new rows; without it, all days are rebuilt")

@@ -1,7 +1,8 @@
 import pytest
 
 from feelift.cli import main, named_queries
-from tests.marketplace import at, by, write_rows
+from feelift.terms import SHOP_PAGE
+from tests.marketplace import ENTITY, at, by, write_rows
 
 
 @pytest.fixture
@@ -42,6 +43,8 @@ def test_a_query_takes_the_parameters(cli):
         ("query active_entities {data} --entities x", "--entities"),
         ("query delivery_costs {data} --entities x --test-ids 1 2", "--test-ids"),
         ("query delivery_costs {data} {output}", "--output"),
+        ("query delivery_costs {data} --range 2022-05-01 2022-05-02", "--range"),
+        ("run {data} {output} --buckets 4", "--buckets"),
         ("merge-costs {data} {output} --load 1 --variants x", "--variants"),
         ("stream live_device_activity {data} {output} --landing unused --entities x", "--entities"),
     ],
@@ -56,7 +59,7 @@ def test_scopes_are_sorted_in_scope_order(cli):
     assert shown.index("|TG1") < shown.index("|TS") < shown.index("|TGx_Non_TG")
 
 
-def test_stored_tables_can_be_kept_current(cli, market, store, tmp_path):
+def test_stored_tables_can_be_kept_current(cli, market, tmp_path):
     assert cli("merge-costs {data} {output} --load 1") == "load 1 merged\n"
     assert cli("merge-costs {data} {output} --load 1") == "load 1 was merged before\n"
     assert cli("refresh-kpis {data} {output}") == "kpi_per_day holds 2 days\n"
@@ -64,5 +67,10 @@ def test_stored_tables_can_be_kept_current(cli, market, store, tmp_path):
     write_rows(tmp_path / "landing" / "pricing_logs" / "0.parquet", "pricing_logs", market.rows["pricing_logs"])
     for table in ("live_last_price", "live_device_activity"):
         cli(f"stream {table} {{data}} {{output}} --landing {tmp_path}/landing")
-        cli(f"compact {table} {{output}}")
-        assert store.read(table).count() == 1
+        assert cli(f"show {table} {{output}}").count(ENTITY) == 1
+
+
+def test_a_range_of_days_is_answered_from_stored_summaries(cli, market):
+    market.session("s", (SHOP_PAGE, "a"))
+    assert cli("summarise-funnel {data} {output} --geodesic-edges") == "funnel_bitmaps holds 1 days\n"
+    assert cli("funnel {output} --range 2022-05-01 2022-05-31 --range 2022-06-01 2022-06-30").count(ENTITY) == 3
