@@ -24,6 +24,14 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1] > 0
 
 
+def stretches(marked: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the longest ranges of marked places that reach across none of the ``cuts``."""
+    continues = np.zeros(len(marked) + 1, bool)
+    continues[1:-1] = marked[:-1] & marked[1:]
+    continues[cuts] = False
+    return np.flatnonzero(marked & ~continues[:-1]), np.flatnonzero(marked & ~continues[1:]) + 1
+
+
 def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The values between neighbouring bounds, as one list each."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelift.llm.text import WORD, lower_case_words, whole_text
-from feelift.sources.scratch import materialize, materialize_and_measure
+from feelift.llm.arrays import covered, lists, ranges, records, stretches, totals_before
+from feelift.llm.text import WORD, Words, row_slices, whole_text
+from feelift.llm.word_automaton import NO_WORD, ROOT, WordAutomaton
+from feelift.sources.scratch import materialize_and_measure
 from feelift.sources.shipping import ship_library
 
-MAX_AUTOMATON_BYTES = 8 * 1024 * 1024
+MAX_BENCHMARK_BYTES = 64 * 1024 * 1024
 
+_SLICE_BYTES = 4 * 1024 * 1024
 _FINDINGS = (
-    "struct<n_words: bigint, item_ids: array<string>, "
+    "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, "
     "spans: array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>>"
 )
-_WORD = re.compile(WORD)
 # Lower-cases A-Z and turns each byte that belongs to no word into a space.
-_NORMALISE = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+_SPELLING = bytes(byte if re.match(WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
 
 
 def mark_contamination(
@@ -31,7 +34,7 @@ def mark_contamination(
     benchmark: DataFrame,
     window: int = 10,
     item_texts: Sequence[str] = ("text",),
-    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add to each document where it repeats ``window`` consecutive words of a benchmark item.
 
@@ -44,8 +47,9 @@ def mark_contamination(
     - ``item_ids``: the sorted distinct items whose windows occur, as strings;
     - ``n_words`` and ``n_hit``: all words, and those in the spans.
 
-    The texts are scanned once, where they lie. Windows beyond ``max_automaton_bytes`` (an automaton takes
-    about fifty times that) are dealt to further passes, with the same result.
+    One automaton scans the texts once, where they lie, and each text is held whole. The automaton takes up to
+    thirty times the benchmark's text in every worker. So a benchmark beyond ``max_benchmark_bytes`` raises
+    ValueError before it is collected; raise the limit if the executors have the memory.
 
     A null or empty text has no words, in either table. Repeated items count once, and an item with a null
     id hits words without being listed. Each document row is marked on its own, whatever its ``doc_id``.
@@ -53,21 +57,16 @@ def mark_contamination(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id"))))
-    windows, total_bytes = materialize_and_measure(_windows(benchmark, window, item_texts), size)
-    passes = total_bytes // max_automaton_bytes + 1
-    marked = documents.withColumn("spans", F.lit(None).cast(_FINDINGS))
-    for number in range(passes):
-        some = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(passes)) == number)
-        marked = (materialize(marked) if number else marked).withColumn("spans", _scan(some, F.col("spans")))
-    return marked.withColumns(
-        {
-            "n_words": F.col("spans.n_words"),
-            "n_hit": F.expr("aggregate(spans.spans, 0L, (total, span) -> total + span.end_word - span.first_word)"),
-            "item_ids": F.col("spans.item_ids"),
-            "spans": F.col("spans.spans"),
-        }
-    )
+    matcher = WindowMatcher(_items(benchmark, item_texts, max_benchmark_bytes), window)
+    ship_library(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(matcher)
+
+    @F.arrow_udf(_FINDINGS)
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([shared.value.scan(texts[rows]) for rows in row_slices(texts, _SLICE_BYTES)])
+
+    marked = documents.withColumn("spans", scan(whole_text()))
+    return marked.withColumns({name: F.col(f"spans.{name}") for name in ("n_words", "n_hit", "item_ids", "spans")})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -76,85 +75,74 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return mark_contamination(rows, benchmark, **options).where("n_hit = 0").select("row.*")
 
 
-def _windows(benchmark: DataFrame, window: int, item_texts: Sequence[str]) -> DataFrame:
-    texts = F.array(*(lower_case_words(whole_text(name)) for name in item_texts))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    return (
-        benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("words"))
-        .where("size(words) > 0")
-        .select(F.explode(windows).alias("window"), "item_id")
-        .distinct()
-    )
+def _items(benchmark: DataFrame, item_texts: Sequence[str], max_bytes: int) -> pa.Table:
+    texts = F.explode(F.array(*map(whole_text, item_texts))).alias("text")
+    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
+    items, size = materialize_and_measure(benchmark.select(F.col("item_id").cast("string"), texts).distinct(), size)
+    if size > max_bytes:
+        raise ValueError(f"the benchmark has {size} bytes, more than max_benchmark_bytes={max_bytes}")
+    return items.toArrow()
 
 
 class WindowMatcher:
-    """An automaton over windows. Each has a space on either side, so that only whole words match."""
-
-    def __init__(self, windows: Iterable[tuple[str, str | None]]) -> None:
-        self._automaton = ahocorasick.Automaton()
-        self._items: dict[str, set[str]] = {}
-        for window, item_id in windows:
-            self._automaton.add_word(f" {window} ", (window, window.count(" ") + 1))
-            self._items.setdefault(window, set()).update([] if item_id is None else [item_id])
-        self._automaton.make_automaton()
-
-    def scan(self, text: str, earlier: dict | None = None) -> dict:
-        """What one text holds, together with the ``earlier`` findings of another automaton."""
-        words = text.encode().translate(_NORMALISE).split()
-        normalised = f" {b' '.join(words).decode()} "
-        runs, occurring, counted_to, end_word = [], set(), 0, 0
-        for last_space, (window, length) in self._automaton.iter(normalised) if self._items else ():
-            end_word += normalised.count(" ", counted_to, last_space)
-            counted_to = last_space
-            runs.append((end_word - length, end_word))
-            occurring.add(window)
-        item_ids = set().union(*(self._items[window] for window in occurring))
-        if earlier:
-            item_ids.update(earlier["item_ids"])
-            runs += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
-        return {"n_words": len(words), "item_ids": sorted(item_ids), "spans": _locate(text, _merge(runs))}
-
-
-def _merge(runs: list[tuple[int, int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
-    for first, end in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged
-
-
-def _locate(text: str, runs: list[list[int]]) -> list[dict]:
-    """Map separate, rising runs of words back to offsets in the original text."""
-    words, spans = enumerate(_WORD.finditer(text)), []
-    for first_word, end_word in runs:
-        first = next(word for number, word in words if number == first_word)
-        last = first if end_word == first_word + 1 else next(word for number, word in words if number == end_word - 1)
-        spans.append({"first_word": first_word, "end_word": end_word, "start": first.start(), "end": last.end()})
-    return spans
-
-
-_latest_matcher: dict[str, WindowMatcher] = {}
-
-
-def _matcher_of_this_process(name: str, windows) -> WindowMatcher:
-    """Build a broadcast's automaton once for all the tasks of a worker process."""
-    if name not in _latest_matcher:
-        _latest_matcher.clear()
-        _latest_matcher[name] = WindowMatcher(windows.value)
-    return _latest_matcher[name]
-
-
-def _scan(windows: DataFrame, earlier: Column) -> Column:
-    ship_library(windows.sparkSession)
-    name, shared = uuid.uuid4().hex, windows.sparkSession.sparkContext.broadcast(list(map(tuple, windows.collect())))
-
-    @F.arrow_udf(_FINDINGS)
-    def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        matcher = _matcher_of_this_process(name, shared)
-        scanned = [matcher.scan(text.as_py(), found.as_py()) for text, found in zip(texts, findings)]
-        return pa.array(scanned, findings.type)
-
-    return scan(whole_text(), earlier)
+    """The automaton over all windows of some ``items`` (``item_id``, ``text``), and the items of each window."""
+
+    def __init__(self, items: pa.Table, window: int) -> None:
+        words = Words(items["text"].combine_chunks(), _SPELLING)
+        encoded, sizes = words.values.dictionary_encode(), np.diff(words.bounds)
+        windows = np.maximum(sizes - window + 1, sizes > 0)
+        starts = ranges(words.bounds[:-1], words.bounds[:-1] + windows)
+        lengths = np.minimum(sizes, window).repeat(windows)
+        self._vocabulary = encoded.dictionary
+        self._automaton = WordAutomaton(encoded.indices.to_numpy(), starts, lengths, len(self._vocabulary))
+
+        self._item_ids = pc.unique(items["item_id"]).drop_null().sort()
+        item = pc.index_in(items["item_id"], self._item_ids).fill_null(-1).to_numpy().repeat(windows)
+        self._items_by_end = np.unique((self._automaton.ends * len(self._item_ids) + item)[item >= 0])
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """What each text holds. They are scanned in a row, with a foreign word between each and the next."""
+        words = Words(texts, _SPELLING)
+        ids = pc.index_in(words.values, self._vocabulary).fill_null(NO_WORD).to_numpy()
+        states = self._automaton.scan(np.insert(ids, words.bounds, NO_WORD))
+        matches = self._automaton.match[np.delete(states, words.bounds + np.arange(len(words.bounds)))]
+
+        last_words = np.flatnonzero(matches)
+        matches, by_text = matches[last_words], np.searchsorted(last_words, words.bounds)
+        items = [self._items_of(matches[first:end]) for first, end in pairwise(by_text)]
+        hit = covered(last_words + 1 - self._automaton.depth[matches], last_words + 1, len(ids))
+        return records(
+            n_words=np.diff(words.bounds),
+            n_hit=np.diff(totals_before(hit)[words.bounds]),
+            item_ids=lists(self._item_ids.take(np.concatenate(items)), totals_before(list(map(len, items)))),
+            spans=_spans(words, hit),
+        )
+
+    def _items_of(self, matches: np.ndarray) -> np.ndarray:
+        """The items of these windows and of the shorter ones that end with them."""
+        if not len(matches):
+            return matches
+        count, found = len(self._item_ids), []
+        while len(matches := np.unique(matches[matches != ROOT]).astype(np.int64)):
+            entries = ranges(*np.searchsorted(self._items_by_end, [matches * count, (matches + 1) * count]))
+            found.append(self._items_by_end[entries] % count)
+            matches = self._automaton.shorter_match(matches)
+        return np.unique(np.concatenate(found))
+
+
+def _spans(words: Words, hit: np.ndarray) -> pa.Array:
+    """Each text's runs of hit words, mapped back to code points of the original."""
+    first, end = stretches(hit, words.bounds)
+    text, continuing = words.text_of(first), np.flatnonzero(words.data >> 6 == 0b10)
+
+    def code_points(offsets: np.ndarray) -> np.ndarray:
+        return offsets - np.searchsorted(continuing, offsets)
+
+    first_word, first_code_point = words.bounds[text], code_points(words.text_bounds[text])
+    spans = records(
+        first_word=first - first_word,
+        end_word=end - first_word,
+        start=code_points(words.starts[first]) - first_code_point,
+        end=code_points(words.ends[end - 1]) - first_code_point,
+    )
+    return lists(spans, np.searchsorted(first, words.bounds))

@@ -204,5 +204,8 @@ def _merge_spines(spines: DataFrame) -> DataFrame:
         spines.join(last_shards, "spine")
         .withColumns({name: F.col(name) + F.when(goes_on, change).otherwise(0) for name, change in corrections.items()})
         .groupBy("spine", "parent_spine", "depth", "tokens")
-        .agg(*(F.min(name).alias(name) for name in ("shard", "conv_id")), *(F.sum(name).alias(name) for name in _COUNTS))
+        .agg(
+            *(F.min(name).alias(name) for name in ("shard", "conv_id")),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+        )
     )

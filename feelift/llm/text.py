@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feelift.llm.arrays import stretches, totals_before
+
 # A run of ASCII digits, ASCII letters and any characters beyond ASCII. Java and Python read it alike.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -69,13 +71,9 @@ class Words:
         self.data, self.text_bounds = as_bytes(texts)
         spelled = np.frombuffer(self.data.tobytes().translate(spelling), np.uint8)
         in_word = spelled != ord(" ")
-        continues = np.zeros(len(spelled) + 1, bool)
-        continues[1:-1] = in_word[:-1] & in_word[1:]
-        continues[self.text_bounds] = False
-        self.starts = np.flatnonzero(in_word & ~continues[:-1])
-        self.ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+        self.starts, self.ends = stretches(in_word, self.text_bounds)
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
-        self.values = from_bytes(spelled[in_word], np.append(0, np.cumsum(self.ends - self.starts)))
+        self.values = from_bytes(spelled[in_word], totals_before(self.ends - self.starts))
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that each of these words belongs to."""

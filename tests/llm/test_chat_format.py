@@ -12,7 +12,7 @@ from feelift.llm.chat_format import END, MARKERS, SEPARATOR, START, format_chats
 from feelift.llm.tokens import Vocabulary
 from tests.llm.corpus import conversations, in_any_order, prose, whole_turns
 
-PIECES = [*MARKERS, "<|endoftext|>", "<", "|", "\\", "<\\|", ">", " ", "\n", "\n\n", "é", "🙂", "日本", "ok", "a.", "$1"]
+PIECES = [*MARKERS, "<|endoftext|>", "<\\|", *"<|\\> \né🙂", "\n\n", "日本", "ok", "a.", "$1"]
 
 
 @pytest.fixture(scope="module")

@@ -1,10 +1,15 @@
 import hashlib
+import pickle
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from feelift.llm import queries
-from feelift.llm.decontamination import drop_contaminated, mark_contamination
+from feelift.llm.decontamination import WindowMatcher, drop_contaminated, mark_contamination
+from feelift.llm.word_automaton import NO_WORD, WordAutomaton
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, plain_words, prose
 
 
@@ -29,14 +34,42 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [10**6, 600])
-def test_hits_equal_brute_force_in_one_pass_or_several(spark, max_automaton_bytes):
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=4)), st.lists(st.integers(NO_WORD, 2), max_size=200))
+@settings(deadline=None)
+def test_the_automaton_finds_every_pattern_that_ends_at_each_word(patterns, text):
+    lengths = np.array(list(map(len, patterns)), np.int64)
+    automaton = WordAutomaton(np.array(sum(patterns, []), np.int64), np.cumsum(lengths) - lengths, lengths, 3)
+    text *= 3
+    for end, match in enumerate(automaton.match[automaton.scan(np.array(text, np.int64))], 1):
+        found = set()
+        while match:
+            found.update(np.flatnonzero(automaton.ends == match).tolist())
+            match = automaton.shorter_match(match)
+        assert found == {number for number, pattern in enumerate(patterns) if text[:end][-len(pattern) :] == pattern}
+
+
+def test_a_large_benchmark_takes_one_automaton_and_one_scan(spark, tmp_path, capsys):
+    items = [(item_id, prose(item_id, 80, 100_000)) for item_id in range(10_000)]
+    rows = [(n, f"{prose(n + 0.5, 99, 10**5)} {items[97 * n][1][: 4 * n]} {items[n][1][-3 * n :]}") for n in range(99)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents")
+    marked = mark_contamination(spark.read.parquet(f"{tmp_path}/documents"), benchmark(spark, items))
+    marked.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan") == plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    found = marked.select("doc_id", "n_words", "n_hit", "item_ids").collect()
+    assert in_any_order(found) == in_any_order(plain_hits(rows, items, 10))
+    assert len(pickle.dumps(WindowMatcher(benchmark(spark, items).toArrow(), 10))) < 130_000_000
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        mark_contamination(marked, benchmark(spark, items[:9]), max_benchmark_bytes=1000)
+
+
+def test_hits_equal_brute_force(spark):
     items = [(item_id, prose(item_id, 3 + item_id, 9)) for item_id in range(13)]
     items += [(20, None), (21, " ?! "), (22, "ÉCOLE"), (22, "ÉCOLE"), (None, "no id"), (23, "one")]
     rows = [(doc_id, prose(50 + doc_id, 10 * doc_id, 9)) for doc_id in range(30)] + ODD_DOCUMENTS
     rows += [(40, "someone école"), (41, prose(1, 100_000, 9))]
     table = documents(spark, rows, extra=("spans", "n_hit", "window"))
-    marked = mark_contamination(table, benchmark(spark, items), 5, max_automaton_bytes=max_automaton_bytes)
+    marked = mark_contamination(table, benchmark(spark, items), 5)
     found = marked.select("doc_id", "n_words", "n_hit", "item_ids").collect()
     assert in_any_order(found) == in_any_order(plain_hits(rows, items, 5))
 

@@ -94,7 +94,7 @@ def test_copies_that_are_a_third_of_all_rows_are_spread_over_shards(spark):
 
 def test_odd_rows_a_very_long_conversation_and_no_rows(spark):
     long = [("user", str(number)) for number in range(900)]
-    rows = [(1, None), (2, [None]), (3, [(None, "")]), (4, [("", None), ("user", "x" * 1_000_000)]), (None, [("a", "b")])]
+    rows = [(1, None), (2, [None]), (3, [(None, "")]), (4, [("", None), ("user", "x" * 10**6)]), (None, [("a", "b")])]
     rows += [(5, long), (6, long[:700]), (7, [("a", "c")]), (7, [("a", "c")]), (2**63 - 1, [("a", "d")])]
     trie = PrefixTrie(conversations(spark, rows, extra=("path", "tokens", "shard", "row_id")), turns_per_shard=500)
     assert in_any_order(found_nodes(trie)) == in_any_order(plain_trie(rows))
