@@ -22,47 +22,65 @@ from feelift.sources.shipping import ship_library
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
 
+def _blocks_of(part: str) -> str:
+    return f"slice(blocks, {part}.first + 1, {part}.end - {part}.first)"
+
+
+def _with_digests(parts: str) -> str:
+    return f"transform({parts}, part -> struct(part.first, part.end, xxhash64({_blocks_of('part')}) AS digest))"
+
+
+_HOLDS_SUSPECT = "holder.first <= suspect.first AND suspect.end <= holder.end AND holder.depth < suspect.depth"
+_DOUBTS = f"""concat(
+    {_with_digests("filter(holders, holder -> holder.doubtful)")},
+    {_with_digests(f"filter(suspects, suspect -> exists(holders, holder -> {_HOLDS_SUSPECT}))")})"""
+
+
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
     """The article of each page (``page_id``, ``url``, ``html``), as blocks separated by blank lines.
 
     Returns ``page_id``, ``url``, ``host``, ``text``, the ``path`` it was taken from, and whether that path
-    won ``by_consensus``. A path wins with ``min_votes`` and ``min_share`` of its host's votes. A page uses
-    the most voted winner under which it has text, ties going to the first path in text order, and its own
-    best container if there is none. Menus, headers, footers, sidebars, notices, adverts, forms, scripts
-    and comments are left out wherever their markup shows them.
+    won ``by_consensus``. A path wins with ``min_votes``, ``min_share`` of its host's votes, and the votes of half
+    the pages that have prose under it. A page keeps its own best path if that is a winner. Otherwise it takes the
+    most voted winner under which it has more prose than links, ties going to the first path in text order, and
+    its own if there is none. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are
+    left out wherever their markup shows them.
 
-    The text is that of all containers on the path. If the path ends in a tag without class or id, those
-    beside the page's best one are left out if they hold only links, or if the host repeats their text beside
-    most of its different articles on that path, and at least two.
+    The text is that of all containers on the path. Some of it is in doubt: elements whose names only contain a
+    word for furniture, and bare containers beside the best one. Those go if they are links, or if the host repeats
+    their text beside most of its different articles on that path, and at least two.
 
     Null HTML, or a page without prose, gives an empty text and a null path. A page whose URL is null or
     has no host does not vote. Every input row gives one row and one vote, also a repeated one. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. A page of any length is parsed whole, in memory.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     scored = stage(_score_containers(pages), "scored-pages")
     winners = broadcast_if_small(_winning_paths(scored, min_votes, min_share))
-    winner = F.expr("get(filter(winners, winner -> array_contains(containers.path_id, winner.vote.path_id)), 0).vote")
-    holders = "filter(containers, container -> container.path_id = chosen.path_id)"
-    text = "array_join(slice(blocks, holder.first + 1, holder.end - holder.first), '\n\n')"
-    part = f"struct({text} AS text, holder.doubtful AS doubtful)"
+    own, offered = "winner.vote.path_id = vote.path_id", "array_contains(paths, winner.vote.path_id)"
+    winner = F.coalesce(*(F.expr(f"get(filter(winners, winner -> {wanted}), 0).vote") for wanted in (own, offered)))
     articles = (
         scored.join(winners, "host", "left")
         .withColumn("winner", winner)
         .withColumn("chosen", F.coalesce("winner", "vote"))
         .withColumn("path_id", F.col("chosen.path_id"))
-        .withColumn("parts", F.expr(f"transform({holders}, holder -> {part})"))
+        .withColumn("holders", F.expr("filter(containers, container -> container.path_id = chosen.path_id)"))
+        .withColumn("doubts", F.expr(_DOUBTS))
     )
-    is_boilerplate = "part.doubtful AND array_contains(boilerplate, xxhash64(part.text))"
-    kept = f"filter(parts, part -> ({is_boilerplate}) IS NOT TRUE)"
-    return articles.join(broadcast_if_small(_boilerplate(articles)), ["host", "path_id"], "left").selectExpr(
-        "page_id",
-        "url",
-        "host",
-        f"array_join({kept}.text, '\n\n') AS text",
-        "chosen.path",
-        "winner IS NOT NULL AS by_consensus",
+    repeated = "exists(dropped, part -> part.first <= holder.first + at AND holder.first + at < part.end)"
+    kept = f"transform(holders, holder -> filter({_blocks_of('holder')}, (block, at) -> NOT {repeated}))"
+    return (
+        articles.join(broadcast_if_small(_boilerplate(articles)), ["host", "path_id"], "left")
+        .withColumn("dropped", F.expr("filter(doubts, part -> array_contains(boilerplate, part.digest))"))
+        .selectExpr(
+            "page_id",
+            "url",
+            "host",
+            f"array_join(flatten({kept}), '\n\n') AS text",
+            "chosen.path",
+            "winner IS NOT NULL AS by_consensus",
+        )
     )
 
 
@@ -81,11 +99,14 @@ def _score_containers(pages: DataFrame) -> DataFrame:
 
 def _winning_paths(scored: DataFrame, min_votes: int, min_share: float) -> DataFrame:
     """Per host, its at most ``1 / min_share`` winners, best first. Votes are summed before they are shuffled."""
-    ballots = scored.select("host", "vote").dropna()
+    ballots = scored.select("host", "vote", "paths").dropna()
     turnout = ballots.groupBy("host").agg(F.count("*").alias("turnout"))
+    cast = F.when(F.col("path_id") == F.col("vote.path_id"), F.col("vote"))
+    offered = ballots.select("host", "vote", F.explode("paths").alias("path_id")).groupBy("host", "path_id")
+    tallies = offered.agg(F.count(cast).alias("count"), F.count("*").alias("pages"), F.max(cast).alias("vote"))
     return (
-        join_back(ballots.groupBy("host", "vote").count(), turnout, ["host"])
-        .where((F.col("count") >= min_votes) & (F.col("count") >= min_share * F.col("turnout")))
+        join_back(tallies.where(f"count >= {max(min_votes, 1)} AND 2 * count >= pages"), turnout, ["host"])
+        .where(F.col("count") >= min_share * F.col("turnout"))
         .groupBy("host")
         .agg(F.expr("sort_array(collect_list(struct(-count AS standing, vote.path, vote))) AS winners"))
     )
@@ -99,8 +120,8 @@ def _boilerplate(articles: DataFrame) -> DataFrame:
     ballots = articles.dropna(subset=["host", "path_id"]).selectExpr(
         "host",
         "path_id",
-        "xxhash64(filter(parts, part -> NOT part.doubtful).text) AS article",
-        "transform(filter(parts, part -> part.doubtful), part -> xxhash64(part.text)) AS siblings",
+        f"xxhash64(transform(filter(holders, part -> NOT part.doubtful), part -> {_blocks_of('part')})) AS article",
+        "doubts.digest AS siblings",
     )
     ballots, template, votes = stage(ballots, "sibling-votes"), ["host", "path_id"], F.count_distinct("article")
     siblings = ballots.withColumn("sibling", F.explode("siblings")).groupBy(*template, "sibling")

@@ -8,6 +8,8 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from feelift.llm.html_names import Purpose, general_names, purpose_of, words_of
+
 # HTML's own kinds of element.
 CONTAINERS = frozenset("article aside center details div footer form header main nav section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,20 +30,11 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
-# Tags, ARIA roles and words in class names or ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar".split()
-)
-# Class names such as "has-sidebar" or "tag-social" describe a state or topic, not the element's purpose.
-_MODIFIER = re.compile(r"(has|with|without|no|is|tag|category|author)[-_]")
+# Tags and ARIA roles of what surrounds an article. A form is only furniture, as some sites wrap each page in one.
+EXCLUDED_TAGS = frozenset("aside dialog footer header menu nav".split())
+EXCLUDED_ROLES = frozenset("alert banner comment complementary contentinfo dialog menu navigation search".split())
+
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A number, or a whole part between hyphens or underscores that has a digit before a letter.
-_GENERATED_PART = re.compile(r"(?<![^-_])(?![A-Za-z]+\d+(?![^-_]))[A-Za-z]*\d[^-_]*|\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -49,28 +42,35 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 class Block:
     text: str
     link_chars: int
-    is_heading: bool
+    holder: Element
+
+    @property
+    def is_heading(self) -> bool:
+        return self.holder.tag in HEADINGS
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds the blocks from ``first`` up to ``end``. ``parent`` is its nearest container.
+    """An element that holds the blocks from ``first`` up to ``end``.
 
-    ``step`` is its part of a path: the tag with its general class names, or else with its general id.
+    ``outer`` is the block-level element around it and ``parent`` the nearest container. ``step`` is its part of a
+    path: the tag with its general class names, or else with its general id. ``words`` are those of its names that
+    do not mark furniture.
     """
 
     tag: str
     step: str
-    words: frozenset[str] = frozenset()
+    outer: Element | None = None
     parent: Element | None = None
+    depth: int = 0
     first: int = 0
     end: int = 0
+    words: frozenset[str] = frozenset()
+    purpose: Purpose = Purpose.UNKNOWN
+    is_header: bool = False
+    in_article: bool = False
     silent: bool = False
 
-    @property
-    def is_furniture(self) -> bool:
-        return self.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(self.words)
-
 
 def outline(html: str) -> tuple[list[Block], list[Element]]:
     """A page's non-empty blocks, and its block-level elements in the order in which they start, ``body`` first."""
@@ -80,10 +80,17 @@ def outline(html: str) -> tuple[list[Block], list[Element]]:
     return parser.blocks, parser.elements
 
 
-def _general_names(names: str | None) -> tuple[str, ...]:
-    """Class names as they are on every page of a site: "post-17" and "css-1x9f" become "post-*" and "css-*"."""
-    stable = (name for name in (names or "").split() if not _MODIFIER.match(name))
-    return tuple(sorted({_GENERATED_PART.sub("*", name) for name in stable}))
+def _read_names(element: Element, attrs: dict[str, str | None]) -> None:
+    tag, classes = element.tag, general_names(attrs.get("class"))
+    # The id of a heading or anchor repeats its title, which says nothing about its purpose.
+    ids = general_names(attrs.get("id")) if tag in BLOCKS and tag not in HEADINGS else ()
+    purposes = {name: purpose_of(name, may_be_title=tag == "section") for name in ids}
+    purposes |= {name: purpose_of(name) for name in (*classes, attrs.get("role") or "")}
+    element.step = ".".join((tag, *classes)) if classes else "#".join((tag, *ids))
+    element.purpose = max(element.purpose, *purposes.values())
+    unmarked = (name for name, purpose in purposes.items() if purpose < Purpose.FURNITURE)
+    element.words = frozenset(word for name in unmarked for word in words_of(name))
+    element.is_header |= any("header" in words_of(name) for name in purposes)
 
 
 class _OutlineParser(HTMLParser):
@@ -134,25 +141,26 @@ class _OutlineParser(HTMLParser):
         self.elements[0].end = len(self.blocks)
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
-        outer = self._open[-1]
+        outer = self._open[self._block_depths[-1]]
         parent = outer if outer.tag in CONTAINERS or outer.parent is None else outer.parent
-        element = Element(tag, tag, parent=parent, first=len(self.blocks), silent=outer.silent or tag in WITHOUT_PROSE)
+        element = Element(tag, tag, outer, parent, len(self._open), len(self.blocks), is_header=tag == "header")
+        element.in_article = bool(self._depths["article"])
+        element.silent = self._open[-1].silent or tag in WITHOUT_PROSE
+        if tag in EXCLUDED_TAGS or attrs.get("role") in EXCLUDED_ROLES:
+            element.purpose = Purpose.EXCLUDED
+        elif tag == "form":
+            element.purpose = Purpose.FURNITURE
         if attrs:
-            classes = _general_names(attrs.get("class"))
-            # The id of a heading or anchor repeats its title, which says nothing about its purpose.
-            ids = _general_names(attrs.get("id")) if tag in BLOCKS and tag not in HEADINGS else ()
-            element.step = ".".join((tag, *classes)) if classes else "#".join((tag, *ids))
-            names = (*classes, *ids, attrs.get("role") or "")
-            element.words = frozenset(part.lower() for part in _NAME_PART.findall(" ".join(names)))
+            _read_names(element, attrs)
             hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
             hidden = hidden or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
-            element.silent |= hidden or (tag not in BLOCKS and element.is_furniture and not self._depths["code"])
+            in_prose = tag not in BLOCKS and not self._innermost(("code", "pre"))
+            element.silent |= hidden or (in_prose and element.purpose >= Purpose.FURNITURE)
         return element
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            is_heading = self._open[self._block_depths[-1]].tag in HEADINGS
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), is_heading))
+            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[self._block_depths[-1]]))
         self._parts, self._link_chars = [], 0
 
     def _innermost(self, tags: Collection[str]) -> int:

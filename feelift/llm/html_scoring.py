@@ -1,76 +1,159 @@
-"""Scoring the containers of one page by how much each looks like the article."""
+"""Scoring the containers of one page by how much each looks like the article.
+
+Furniture is left out of the containers around it, but its name never deletes a container inside it: a wrapper called
+"sidebar-right" may hold the whole article. So each piece of furniture opens a layer of its own. A container has
+the blocks of its own layer only, and one in an inner layer competes with a penalty.
+"""
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from itertools import accumulate
 
 import xxhash
 
+from feelift.llm.html_names import CONTENT_WORDS, WRAPPER_WORDS, Purpose
 from feelift.llm.html_outline import CONTAINERS, Block, Element, outline
 
 SCORED_PAGE = (
-    "struct<blocks: array<string>, containers: array<struct<path_id: bigint, first: int, end: int, doubtful: boolean>>, "
-    "vote: struct<path_id: bigint, path: string>>"
+    "struct<blocks: array<string>, "
+    "containers: array<struct<path_id: bigint, first: int, end: int, doubtful: boolean, depth: int>>, "
+    "suspects: array<struct<first: int, end: int, depth: int>>, "
+    "paths: array<bigint>, vote: struct<path_id: bigint, path: string>>"
 )
 
-# Words in class names, ids and roles that hint at the article.
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-
 _SHARE_PASSED_UP = 0.75
 _ARTICLE_FACTOR, _HEADLINE_FACTOR, _HINT_FACTOR = 2.0, 1.75, 1.25
+_SUSPECT_FACTOR, _INNER_LAYER_FACTOR = 0.8, 0.3
 
 
 def score_page(html: str) -> dict:
-    """A page's blocks without furniture, each container's path and range of blocks, and the best container.
+    """A page's ``blocks`` by layer, the ranges of them that its ``containers`` hold, and its ``vote`` for the best.
 
     Containers that share a path by their class names have the same role. A bare tag says nothing about
     the role, so beside the best container of such a path the others are ``doubtful``: more of the article, or
-    boilerplate that only the host's other pages give away. Those with nothing but links are menus.
+    boilerplate that only the host's other pages give away. The same goes for the ``suspects`` inside a container.
+    ``paths`` are those under which the page has more prose than links, and the one that it votes for.
     """
-    blocks, elements = outline(html)
-    kept = _outside_furniture(blocks, elements)
-    number = list(accumulate(kept, initial=0))
-    prose = [0, *accumulate((len(block.text) - block.link_chars) * keep for block, keep in zip(blocks, kept))]
-    scores = _scores([element for element in elements if number[element.end] > number[element.first]], prose)
-
+    page = _LayeredPage(*outline(html))
+    scores = page.scores()
     path_ids = {None: 0}
-    for container in scores:
+    for container in page.containers:
         path_ids[container] = xxhash.xxh64_intdigest(container.step.encode(), path_ids[container.parent]) >> 1
     best_of_path = {path_ids[container]: container for container in sorted(reversed(scores), key=scores.get)}
-    doubtful = {each for each in scores if each.step == each.tag and each is not best_of_path[path_ids[each]]}
-    best = max(scores, key=scores.get, default=None)
+    best = max((container for container in scores if page.prose(container)), key=scores.get, default=None)
+
+    containers, prose_over_links = [], Counter()
+    for container in scores:
+        doubtful = container.step == container.tag and container is not best_of_path[path_ids[container]]
+        if not doubtful or page.prose(container):
+            containers.append((path_ids[container], *page.ranges[container], doubtful, container.depth))
+            prose_over_links[path_ids[container]] += page.prose(container) - page.links(container)
     return {
-        "blocks": [block.text for block, keep in zip(blocks, kept) if keep],
-        "containers": [
-            (path_ids[container], number[container.first], number[container.end], container in doubtful)
-            for container in scores
-            if container not in doubtful or prose[container.end] > prose[container.first]
-        ],
-        "vote": (path_ids[best], _path(best)) if prose[-1] else None,
+        "blocks": [block.text for block in page.blocks],
+        "containers": containers,
+        "suspects": [(*held, each.depth) for each, held in page.ranges.items() if each.purpose is Purpose.SUSPECT],
+        "paths": [path for path, surplus in prose_over_links.items() if surplus > 0 or path == path_ids[best]],
+        "vote": (path_ids[best], _path(best)) if best else None,
     }
 
 
-def _scores(elements: list[Element], prose_before: list[int]) -> dict[Element, float]:
-    """The containers in page order, each with its score.
+class _LayeredPage:
+    """The blocks that may belong to an article, ordered by layer, and the range of them that each element holds."""
+
+    def __init__(self, blocks: list[Block], elements: list[Element]) -> None:
+        _settle_purposes(blocks, elements)
+        self.containers = [each for each in elements if each.tag in CONTAINERS or each.parent is None]
+        self._layers = _layers(elements)
+        layers = (self._layers[_headline_holder(block)] for block in blocks)
+        places = sorted((layer, number) for number, layer in enumerate(layers) if layer is not None)
+        self.blocks = [blocks[number] for _, number in places]
+        self.ranges = {
+            element: held
+            for element, layer in self._layers.items()
+            if layer is not None
+            for held in [(bisect_left(places, (layer, element.first)), bisect_left(places, (layer, element.end)))]
+            if held[0] < held[1]
+        }
+        self._chars = [0, *accumulate(len(block.text) for block in self.blocks)]
+        self._links = [0, *accumulate(block.link_chars for block in self.blocks)]
+
+    def links(self, element: Element) -> int:
+        first, end = self.ranges[element]
+        return self._links[end] - self._links[first]
+
+    def prose(self, element: Element) -> int:
+        """The characters outside links."""
+        first, end = self.ranges[element]
+        return self._chars[end] - self._chars[first] - self.links(element)
+
+    def scores(self) -> dict[Element, float]:
+        """The containers that hold any blocks, in page order, each with its score.
+
+        A container has its own blocks' prose and a share of each inner container's, so a wrapper wins only if
+        the text is really spread over its children.
+        """
+        weights = {container: self.prose(container) for container in self.containers if container in self.ranges}
+        for inner in reversed(weights):
+            if inner.parent and self._layers[inner.parent] == self._layers[inner]:
+                weights[inner.parent] += _SHARE_PASSED_UP * weights[inner] - self.prose(inner)
+        headlines = (_headline_holder(block) for block in self.blocks if block.holder.tag == "h1")
+        with_headline = {holder if holder in weights else holder.parent for holder in headlines}
+        return {
+            container: weight
+            * _markup_factor(container)
+            * (_HEADLINE_FACTOR if container in with_headline else 1)
+            * (_SUSPECT_FACTOR if container.purpose is Purpose.SUSPECT else 1)
+            * (_INNER_LAYER_FACTOR if self._layers[container] else 1)
+            for container, weight in weights.items()
+        }
+
+
+def _settle_purposes(blocks: list[Block], elements: list[Element]) -> None:
+    """Correct what tags and names suggest by what the elements hold.
+
+    A list of nothing but links is a menu, unless it stands in an article, and a suspect that is mostly links is
+    furniture. A wrapper of the headline and most of the prose is no furniture, whatever it is called.
+    """
+    prose = [0, *accumulate(0 if block.is_heading else len(block.text) - block.link_chars for block in blocks)]
+    links = [0, *accumulate(block.link_chars for block in blocks)]
+    landmarks = [each.first for each in elements if each.tag in ("h1", "main") and each.end > each.first]
+    for element in elements[1:]:
+        first, end = element.first, element.end
+        own_prose, own_links = prose[end] - prose[first], links[end] - links[first]
+        if element.tag == "ul" and not element.in_article and own_links and not own_prose:
+            element.purpose = Purpose.EXCLUDED
+        elif bisect_left(landmarks, first) < bisect_left(landmarks, end) and 2 * own_prose > prose[-1]:
+            element.purpose = Purpose.UNKNOWN
+        elif element.purpose is Purpose.SUSPECT and own_links > own_prose:
+            element.purpose = Purpose.FURNITURE
+
+
+def _layers(elements: list[Element]) -> dict[Element, int | None]:
+    """The layer of each element, 0 outside all furniture, or None if it can hold no article.
 
-    A block counts its characters outside links. A container has its own blocks' count and a share of each
-    inner container's, so a wrapper wins only if the text is really spread over its children.
+    Inside furniture, a layer opens only at an element whose tag or other names claim content.
     """
-    prose = {
-        element: prose_before[element.end] - prose_before[element.first]
-        for element in elements
-        if element.tag in CONTAINERS or element.parent is None
-    }
-    weights = dict(prose)
-    for inner in reversed(list(prose)[1:]):
-        weights[inner.parent] += _SHARE_PASSED_UP * weights[inner] - prose[inner]
-    headlines = (element.parent for element in elements if element.tag == "h1")
-    with_headline = {holder.parent if _is_header(holder) else holder for holder in headlines}
-    return {
-        container: weight * _markup_factor(container) * (_HEADLINE_FACTOR if container in with_headline else 1)
-        for container, weight in weights.items()
-    }
+    layers, excluded = {elements[0]: 0}, set()
+    for number, element in enumerate(elements[1:], 1):
+        if element.purpose is Purpose.EXCLUDED or element.outer in excluded:
+            excluded.add(element)
+            layers[element] = None
+        elif element.purpose is Purpose.FURNITURE or layers[element.outer] is None:
+            claims = element.tag in ("article", "main") or not WRAPPER_WORDS.isdisjoint(element.words)
+            layers[element] = number if claims and element.tag in CONTAINERS else None
+        else:
+            layers[element] = layers[element.outer]
+    return layers
+
+
+def _headline_holder(block: Block) -> Element:
+    """The element that a block counts to. The headings in an article's own header count to the article."""
+    header = block.holder.parent
+    if block.is_heading and header.is_header and (header.parent.tag == "section" or _markup_factor(header.parent) > 1):
+        return header.parent
+    return block.holder
 
 
 def _markup_factor(container: Element) -> float:
@@ -79,36 +162,6 @@ def _markup_factor(container: Element) -> float:
     return _HINT_FACTOR if container.tag == "main" or not CONTENT_WORDS.isdisjoint(container.words) else 1
 
 
-def _is_header(element: Element) -> bool:
-    return element.tag == "header" or "header" in element.words
-
-
-def _outside_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
-    """Whether each block stays.
-
-    A list of nothing but links is a menu, unless it stands in an article. A wrapper of the whole article is
-    no furniture, whatever it is called, and neither are the headings in the article's own header.
-    """
-    prose = [0, *accumulate(0 if block.is_heading else len(block.text) - block.link_chars for block in blocks)]
-    links = list(accumulate((block.link_chars == len(block.text) for block in blocks), initial=0))
-    landmarks = [each.first for each in elements if each.tag in ("h1", "main") and each.end > each.first]
-    covers = [0] * (len(blocks) + 1)
-    for element in elements[1:]:
-        first, end = element.first, element.end
-        is_menu = element.tag == "ul" and element.parent.tag != "article" and links[end] - links[first] == end - first
-        if not (element.is_furniture or is_menu):
-            continue
-        if bisect_left(landmarks, first) < bisect_left(landmarks, end) and 2 * (prose[end] - prose[first]) > prose[-1]:
-            continue
-        dropped = [(first, end)]
-        if _is_header(element) and (element.parent.tag == "section" or _markup_factor(element.parent) > 1):
-            dropped = [(at, at + 1) for at in range(first, end) if not blocks[at].is_heading]
-        for start, stop in dropped:
-            covers[start] += 1
-            covers[stop] -= 1
-    return [not depth for depth in accumulate(covers[:-1])]
-
-
 def _path(container: Element | None) -> str:
     steps = []
     while container:

@@ -1,7 +1,9 @@
 """All pages here are made up, and some are malformed on purpose."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -84,6 +86,67 @@ def test_an_article_in_bare_siblings_is_whole_without_what_the_host_repeats(spar
     assert [row.text.split("\n\n") for row in found] == articles + 3 * articles[:1]
 
 
+def test_names_that_only_sound_like_furniture_delete_nothing_and_comments_go(spark):
+    other = prose(2, 30)
+    cases = {
+        f'<div class="layout sidebar-right"><article><h2>T</h2><p>{BODY}</article><aside>{other}': ["T", BODY],
+        f'<div class="layout sidebar-right"><h2>T</h2><p>{BODY}</div><div>Imprint</div>': ["T", BODY],
+        f'<div class=content-sidebar-wrap><div class=entry><p>{BODY}</div><div class=sidebar>{other}': [BODY],
+        f'<h1>T</h1><article class="post comments-open"><p>{BODY}': [BODY],
+        f'<article class="post sponsored"><p>{BODY}<p class=ad>Buy</article><footer>{BODY * 3}': [BODY],
+        f"<form><article><p>{BODY}</article></form>": [BODY],
+        f'<article><p>{BODY}<section id="related-work">a</section><section id="binary-search">b</section>'
+        '<section id="code-comments">c</section><div class="cookie-dough">d</div>': [BODY, *"abcd"],
+        '<article><p>Price is <span class="share-price">42</span> euros': ["Price is 42 euros"],
+        '<article><pre>x = 1 <span class="comment"># one</span></pre>': ["x = 1 # one"],
+        f"<article><p>{BODY}<section><ul><li><a href=/>A source</a></ul></section>": [BODY, "A source"],
+        f'<article><p>{BODY}<ol class="commentlist"><li>{other}</ol><div class="author-comment">{other}</div>'
+        f'<div id=disqus_thread>{other}</div><div class="acme-comments"><article>{BODY * 20}</article></div>': [BODY],
+        f'<article><p>{BODY}<div class="related-reading">Also <a href=/>another story</a></div>': [BODY],
+        f"<div><p>{BODY}</div><div class=sidebar><div class=text>{BODY} {other}</div></div>": [BODY],
+        f"<article></article><div class=ad>{other}</div><div class=sidebar><div>{other}</div></div>": [""],
+    }
+    found = extract_main_text(pages(spark, [(number, None, source) for number, source in enumerate(cases)]))
+    assert [row.text.split("\n\n") for row in sorted(found.collect())] == list(cases.values())
+
+
+@pytest.mark.parametrize("beside", ["<a href=/next>Read next</a>", "Read next, if you have the time"])
+def test_a_page_keeps_its_own_path_if_that_wins_too_and_never_takes_one_of_links(spark, beside):
+    rows = [(number, "//a.example", f"<div class=story><p>{prose(number, 50)}</div>") for number in range(6)]
+    rows += [(n, "//a.example", f"<article>{prose(n, 50)}</article><div class=story>{beside}") for n in range(6, 10)]
+    rows += [(10, "//a.example", f"<main>{prose(10, 50)}</main><div class=story><a href=/>Read next</a>")]
+    found = sorted(extract_main_text(pages(spark, rows)).select("page_id", "text", "by_consensus").collect())
+    assert found == [(number, prose(number, 50), number < 10) for number in range(11)]
+
+
+def test_a_suspect_goes_only_if_the_host_repeats_it(spark):
+    page = "<article><p>{}<div class=newsletter-plea>Join us</div><p>The end<div id=related-work>{}</div></article>"
+    rows = [(number, "//a.example", page.format(prose(number, 40), number)) for number in range(4)]
+    found = [row.text.split("\n\n") for row in sorted(extract_main_text(pages(spark, rows)).collect())]
+    assert found == [[prose(number, 40), "The end", str(number)] for number in range(4)]
+
+
+def test_the_vote_equals_a_plain_one_on_hosts_with_several_templates(spark):
+    draw, rows, expected = random.Random(4), [], []
+    for host in range(25):
+        templates = [draw.sample("abcde", draw.randint(1, 3)) for _ in range(draw.randint(1, 4))]
+        site = []
+        for _ in range(draw.randint(1, 30)):
+            names = draw.choice(templates)
+            best = names[0] if draw.random() < 0.8 else draw.choice(names)
+            site.append((best, {name: prose(draw.random(), 90 if name == best else 4) for name in names}))
+        votes, offered = Counter(best for best, _ in site), Counter(name for _, texts in site for name in texts)
+        winners = [name for name, count in votes.items() if count >= max(2, 0.1 * len(site), offered[name] / 2)]
+        for best, texts in site:
+            usable = [name for name in winners if name in texts]
+            chosen = min(usable, key=lambda name: (name != best, -votes[name], name), default=best)
+            source = "".join(f"<div class={name}><p>{text}</div>" for name, text in texts.items())
+            expected.append((len(rows), texts[chosen], bool(usable), chosen != best))
+            rows.append((len(rows), f"https://host{host}.example/", source))
+    found = sorted(extract_main_text(pages(spark, rows)).select("page_id", "text", "by_consensus").collect())
+    assert found == [row[:3] for row in expected] and sum(overruled for *_, overruled in expected) > 10
+
+
 def test_odd_rows_a_very_long_page_and_no_pages(spark):
     long_text = [prose(number, 20) for number in range(10_000)]
     rows = [(1, None, "<p>a"), (2, "no host", "<p>b"), (None, "http://h/", None), (3, "http://h/", "")]
