@@ -1,25 +1,33 @@
-"""Approximate search for the largest inner products, with a hash-prefix forest for each shard of vectors.
+"""Approximate search for the largest inner products in one hash-prefix forest over all vectors.
 
-Among many shards, most hold none of a query's neighbours. Left to itself, such a shard would ascend far to
-make sure of its own mediocre best. So all shards first only descend to their longest matches. The best of
-those set a floor for the query, and the shards then ascend just far enough to find what lies above it.
+Each tree is cut into ranges of its sorted keys, so a prefix lies in consecutive ranges. A query first descends to
+its longest matches, in one range of every tree. The best of those set a floor for its scores, and the floor tells
+how far the trees must ascend. The query then goes only to the ranges that those shorter prefixes cover. The work
+therefore follows how near the neighbours are, not the number of queries times the number of vectors.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feelift.llm.prefix_forest import Goal, PrefixForest
-from feelift.sources.scratch import materialize_and_measure
+from feelift.llm.arrays import lists, records
+from feelift.llm.prefix_forest import MAX_TREES, SALT_BITS, TREE_SHIFT, Forest, TreeRange
+from feelift.sources.scratch import stage
 from feelift.sources.shipping import ship_library
 
-VECTORS_PER_SHARD = 16_384
-QUERIES_PER_BLOCK = 16_384  # with sides of equal size, the fewest rows are copied for a task of given work
+ROWS_PER_RANGE = 8192
+MAX_RANGES = 2**19  # bounds the sample and the broadcast of the ranges' limits; beyond it, the ranges grow
+
+_SAMPLED_PER_RANGE = 16
+_MATCHES_PER_NEIGHBOUR = 4  # what the descent asks of each tree
+_ROUTE = ("query_id", "low", "high", "floor")
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def nearest_neighbours(
@@ -27,37 +35,42 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     recall: float = 0.95,
-    trees: int = 64,
+    trees: int = 8,
     seed: int = 0,
-    vectors_per_shard: int = VECTORS_PER_SHARD,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """For each query, the ``k`` best vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``, and no query finds its own id. Scores are exact inner
-    products in double precision; ties go to the smaller id. Every vector is indexed, and each block of queries
-    searches every shard. A search has no limit on candidates: it ascends until each of the true neighbours
-    has been met with probability ``recall``, even if one shard holds them all. With 1 it is exact.
+    products in double precision; ties go to the smaller id. A search has no limit on candidates: it ascends until
+    each of the true neighbours has been met with probability ``recall``. With 1 it is exact. Every tree is one
+    shuffled copy of the vectors, and more trees let a search stop at longer prefixes.
+
+    Equal queries are searched once. Of equal vectors only the smallest ids can be anyone's neighbours, so those
+    stand for all. A task holds one range and at most ``rows_per_range`` queries at a time.
 
     Rows take no part if their id is null or their vector is null, empty, zero or has a null or non-finite
     component. A repeated id counts once, with its greatest vector in array order. Only vectors of equal
     length are compared. Other columns are ignored, and an empty table on either side gives no rows.
     """
-    if k < 1 or not 0 < recall <= 1 or not 0 < trees < 2**15:
-        raise ValueError("need k of at least 1, a recall above 0 and at most 1, and 1 to 32767 trees")
+    if k < 1 or not 0 < recall <= 1 or not 0 < trees <= MAX_TREES:
+        raise ValueError(f"need k of at least 1, a recall above 0 and at most 1, and 1 to {MAX_TREES} trees")
     ship_library(vectors.sparkSession)
-    vectors, n_vectors = materialize_and_measure(_usable(vectors), F.count("*"))
-    queries, n_queries = materialize_and_measure(_usable(queries), F.count("*"))
-    shards, blocks = n_vectors // vectors_per_shard + 1, n_queries // queries_per_block + 1
-    # Vectors are dealt at random, so a shard rarely holds two deviations more than its share of the neighbours.
-    # The descent asks for no more than that. What it misses only lowers the floor.
-    share = k if recall == 1 else min(k, math.ceil(k / shards + 2 * math.sqrt(k / shards)))
-
-    no_floor = F.lit(-math.inf)
-    descent = _search(vectors, queries.withColumn("floor", no_floor), shards, blocks, Goal(share, 1, 0), trees, seed)
-    floors = _best(descent, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-    queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
-    return _best(_search(vectors, queries, shards, blocks, Goal(k, k, recall), trees, seed), k)
+    wanted = k + 1  # one of them may be the query itself
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    vectors = _usable(vectors).withColumn("place", place).where(F.col("place") <= wanted).drop("place")
+    vectors = stage(vectors, "vectors")
+    askers = stage(_usable(queries), "queries")
+    distinct = stage(askers.groupBy("embedding").agg(F.min("vec_id").alias("query_id")), "distinct-queries")
+
+    index, no_floor = _Index(vectors, trees, seed, rows_per_range), F.lit(-math.inf)
+    descent = index.search(distinct.withColumn("floor", no_floor), wanted, recall=None)
+    floors = _best(descent, wanted).where(F.col("rank") == wanted).selectExpr("query_id", "score AS floor")
+    floored = distinct.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    found = _best(index.search(floored, wanted, recall).union(descent), wanted)
+    same_query = askers.withColumnRenamed("vec_id", "asker").join(distinct, "embedding").select("asker", "query_id")
+    answers = found.join(same_query, "query_id").where("vec_id != asker")
+    return _best(answers.selectExpr("asker AS query_id", "vec_id", "score"), k)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -67,41 +80,102 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.select(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
-def _search(
-    vectors: DataFrame, queries: DataFrame, shards: int, blocks: int, goal: Goal, trees: int, seed: int
-) -> DataFrame:
-    """What each shard's forest finds for each query, with one task per shard and block of queries."""
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        # In a fixed order, the ascent or a repeated task meets the very candidates that the descent met.
-        shard, block = shard.sort_by("vec_id"), block.sort_by("vec_id")
-        query_ids, found = block["vec_id"].to_numpy(), []
-        if len(shard) and len(block):
-            forest = PrefixForest(shard["vec_id"].to_numpy(), _matrix(shard), trees, seed)
-            found = forest.search(query_ids, _matrix(block), block["floor"].to_numpy(), goal)
-        return pa.table(
-            {
-                "query_id": query_ids[: len(found)],
-                "vec_id": pa.array([ids for ids, _ in found], pa.list_(pa.int64())),
-                "score": pa.array([scores for _, scores in found], pa.list_(pa.float64())),
-            }
+class _Index:
+    """The trees of a forest as one row per range. All searches in one plan share the shuffle that builds them."""
+
+    def __init__(self, vectors: DataFrame, trees: int, seed: int, rows_per_range: int) -> None:
+        norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
+        count, scale = vectors.agg(F.count("*"), F.max(norm)).first()
+        self._forest, self._block_size = Forest(trees, scale or 1.0, seed), rows_per_range
+
+        ranges_per_tree = min(count // rows_per_range + 1, MAX_RANGES // trees)
+        drawn = F.pmod(F.hash("vec_id"), F.lit(count // (_SAMPLED_PER_RANGE * ranges_per_tree) + 1)) == 0
+        sample = self._entries(vectors.where(drawn)).select("key").toArrow()["key"].to_numpy()
+        sample = np.sort(sample).reshape(trees, -1)
+        cuts = sample[:, np.arange(1, ranges_per_tree if sample.size else 0) * sample.shape[1] // ranges_per_tree]
+        self._first_keys = vectors.sparkSession.sparkContext.broadcast(np.union1d(cuts, np.arange(trees) << TREE_SHIFT))
+
+        first_keys = self._first_keys
+        range_of = F.arrow_udf(lambda keys: pa.array(_range_of(first_keys.value, keys.to_numpy())), "int")
+        entries = self._by_range(self._entries(vectors).withColumn("range", range_of("key")))
+        entry = F.struct("key", "vec_id", "embedding")
+        self._ranges = entries.groupBy("range").agg(F.collect_list(entry).alias("entries"))
+
+    def search(self, queries: DataFrame, k: int, recall: float | None) -> DataFrame:
+        """What each query finds in each range that it ascends to; or, without ``recall``, descends to."""
+
+        def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for entries, routes in zip(batch["entries"], batch["routes"]):
+                    yield from _search_block(entries.values, routes.values, k, descend=recall is None)
+
+        block = F.floor(F.row_number().over(Window.partitionBy("range").orderBy("low", "query_id")) / self._block_size)
+        blocks = (
+            self._by_range(self._routes(queries, recall))
+            .withColumn("block", block)
+            .groupBy("range", "block")
+            .agg(F.collect_list(F.struct(*_ROUTE, "embedding")).alias("routes"))
         )
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
-        """Each row in one of its own side's parts, once for every part of the other side."""
-        place = {own: F.pmod(F.hash("vec_id"), F.lit(parts)), "dimensions": F.size("embedding")}
-        rows = rows.withColumns(place).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        rows = rows.withColumn("task", F.col("shard") * blocks + F.col("block"))
-        return rows.repartitionById(shards * blocks, "task").groupBy("task", "dimensions")
-
-    tasks = dealt(vectors, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-    found = tasks.applyInArrow(search, "query_id long, vec_id array<long>, score array<double>")
-    return found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+        pairs = blocks.join(self._ranges.hint("merge"), "range").select("entries", "routes")
+        return pairs.mapInArrow(search_blocks, "query_id long, vec_id long, score double").repartition("query_id")
+
+    def _by_range(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(len(self._first_keys.value), "range")
+
+    def _entries(self, vectors: DataFrame) -> DataFrame:
+        """Each vector once per tree, with its ``key`` there."""
+        forest = self._forest
+
+        @F.arrow_udf("array<long>")
+        def keys_of(embeddings: pa.Array) -> pa.Array:
+            keys = np.empty((len(embeddings), forest.trees), np.int64)
+            for rows, matrix in _by_length(embeddings).values():
+                keys[rows] = forest.vector_keys(matrix)
+            return lists(keys.ravel(), np.arange(len(keys) + 1) * forest.trees)
+
+        salt = F.pmod(F.xxhash64("vec_id"), F.lit(2**SALT_BITS))
+        return vectors.withColumn("key", F.explode(keys_of("embedding"))).withColumn("key", F.col("key") + salt)
+
+    def _routes(self, queries: DataFrame, recall: float | None) -> DataFrame:
+        """Each query once per ``range`` that it must visit, with the ``low`` and ``high`` key that it wants there."""
+        forest, first_keys = self._forest, self._first_keys
+
+        @F.arrow_udf("array<struct<low: long, high: long, first: int, last: int>>")
+        def prefixes_of(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+            bounds = np.empty((2, len(embeddings), forest.trees), np.int64)
+            for rows, matrix in _by_length(embeddings).values():
+                own_floors = floors.to_numpy()[rows]
+                bounds[:, rows] = forest.ascent(matrix, own_floors, recall) if recall else forest.query_keys(matrix)
+            (low, high), (first, last) = bounds.reshape(2, -1), _range_of(first_keys.value, bounds.reshape(2, -1))
+            return lists(records(low=low, high=high, first=first, last=last), np.arange(len(floors) + 1) * forest.trees)
+
+        prefixes = queries.select("*", F.inline(prefixes_of("embedding", "floor")))
+        return prefixes.withColumn("range", F.explode(F.sequence("first", "last")))
+
+
+def _search_block(entries: pa.Array, routes: pa.Array, k: int, descend: bool) -> Iterator[pa.RecordBatch]:
+    indexed = _by_length(entries.field("embedding"))
+    for length, (asking, queries) in _by_length(routes.field("embedding")).items():
+        if length not in indexed:
+            continue
+        rows, vectors = indexed[length]
+        tree = TreeRange(*(entries.field(name).to_numpy()[rows] for name in ("key", "vec_id")), vectors)
+        ids, low, high, floors = (routes.field(name).to_numpy()[asking] for name in _ROUTE)
+        if descend:
+            low, high = tree.descend(low, _MATCHES_PER_NEIGHBOUR * k)
+        if found := list(tree.best(queries, low, high, floors, k)):
+            query, *columns = map(np.concatenate, zip(*found))
+            yield pa.record_batch([ids[query], *columns], _FOUND)
+
+
+def _range_of(first_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (np.searchsorted(first_keys, keys, "right") - 1).astype(np.int32)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
+    """Several trees may find the same vector, always with the same score."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -113,5 +187,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _by_length(embeddings: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the numbers of the rows that have it and their vectors as a matrix."""
+    lengths, found = embeddings.value_lengths().to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        found[length] = rows, embeddings.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+    return found

@@ -1,134 +1,120 @@
-"""A hash-prefix forest (Bawa, Condie and Ganesan, 2005) over one bounded shard of vectors."""
+"""The arrays of a hash-prefix forest (Bawa, Condie and Ganesan, 2005), and the search within one range of a tree."""
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-HASH_BITS = 48
+HASH_BITS = 40
+SALT_BITS = 16  # below the hash, so that even equal hashes can be cut into ranges
+TREE_SHIFT = HASH_BITS + SALT_BITS
+MAX_TREES = 127
 
-_VECTORS_AT_ONCE = 1024
+_SCORES_AT_ONCE = 1 << 20
 
 
-class Goal(NamedTuple):
-    """A search gives ``k`` vectors, among them each of the truly best ``assured`` with probability ``recall``.
+@dataclass(frozen=True)
+class Forest:
+    """Each tree is a sorted array of keys: its number, then a vector's hash string with a bit per random hyperplane.
 
-    With a recall of 0, it stops at the longest prefixes that hold ``k`` vectors.
+    An extra coordinate gives all vectors the norm ``scale``, the largest that any has (Neyshabur and Srebro, 2015).
+    That makes the largest inner product the smallest angle.
     """
 
-    k: int
-    assured: int
-    recall: float
+    trees: int
+    scale: float
+    seed: int
 
+    def vector_keys(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's key in every tree, without salt."""
+        rest = np.sqrt(np.maximum(1 - (norms(vectors) / self.scale) ** 2, 0))
+        return self._keys(np.column_stack([vectors / self.scale, rest]))
 
-class PrefixForest:
-    """Each tree is a sorted array of the vectors' hash strings, one bit for each random hyperplane.
+    def query_keys(self, queries: np.ndarray) -> np.ndarray:
+        return self._keys(np.column_stack([queries / norms(queries)[:, None], np.zeros(len(queries))]))
 
-    All trees lie in one array, with the tree's number above the hash bits, so that one binary search
-    serves them all. An extra coordinate gives all vectors the same norm (Neyshabur and Srebro, 2015),
-    which makes the largest inner product the smallest angle.
-    """
+    def ascent(self, queries: np.ndarray, floors: np.ndarray, recall: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each query and tree, the lowest and highest key under the prefix to which the query must ascend.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int) -> None:
-        self._ids, self._vectors, self._trees = ids, vectors, trees
-        dimensions = vectors.shape[1] + 1
-        self._planes = np.random.default_rng(seed).standard_normal((dimensions, trees * HASH_BITS), np.float32)
-        self._rounding = 2 * dimensions * float(np.finfo(np.float32).eps)
-        norms = _norms(vectors)
-        self._scale = norms.max()
-        self._directions = _lifted(vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2))
-        keys = self._keys(self._directions).T.copy()
-        self._rows = np.argsort(keys).astype(np.int32)
-        self._sorted_keys = np.take_along_axis(keys, self._rows, axis=1).ravel()
-
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, goal: Goal
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and inner products of the best vectors found, its own id aside.
-
-        A query's floor is a score that enough vectors elsewhere are known to reach, or minus infinity.
-        Nothing below it is looked for or returned.
+        All trees ascend together, one level after another and tree by tree within a level, until a vector that
+        scores the query's floor would have been met with probability ``recall``. The root of one tree holds all.
         """
-        norms, found = _norms(queries), []
-        directions = _lifted(queries / norms[:, None], np.zeros(len(queries)))
-        least_cosines = np.clip(floors / norms / self._scale, -1, 1)
-        for at, keys in enumerate(self._keys(directions)):
-            rows = self._finalists(self._ids == query_ids[at], directions[at], keys, least_cosines[at], goal)
-            ids, scores = self._ids[rows], (self._vectors[rows] * queries[at]).sum(axis=1)
-            best = np.lexsort((ids, -scores))[: goal.k]
-            best = best[~(scores[best] < floors[at])]
-            found.append((ids[best], scores[best]))
-        return found
+        same_bit = 1 - np.arccos(np.clip(floors / norms(queries) / self.scale - 1e-9, -1, 1)) / np.pi
+        lengths = np.arange(HASH_BITS + 2)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            missed, allowed = np.log1p(-(np.nan_to_num(same_bit)[:, None] ** lengths)), np.log1p(-recall)
+            level = (self.trees * missed[:, :-1] <= allowed).sum(axis=1, keepdims=True) - 1
+            here, below = (np.take_along_axis(missed, length, axis=1) for length in (level, level + 1))
+            ascending = np.where(level > 0, (allowed - self.trees * below) / (here - below), 1)
+        lengths = np.minimum(level + (np.arange(self.trees) >= ascending), HASH_BITS)
+        return prefix_bounds(self.query_keys(queries), lengths)
 
     def _keys(self, directions: np.ndarray) -> np.ndarray:
-        keys = np.zeros((len(directions), self._trees, 8), np.uint8)
-        for start in range(0, len(directions), _VECTORS_AT_ONCE):
-            bits = np.packbits(directions[start : start + _VECTORS_AT_ONCE] @ self._planes > 0, axis=1)
-            keys[start : start + len(bits), :, -HASH_BITS // 8 :] = bits.reshape(len(bits), self._trees, -1)
-        return keys.view(">i8")[:, :, 0] | np.arange(self._trees) << HASH_BITS
-
-    def _finalists(
-        self, seen: np.ndarray, direction: np.ndarray, keys: np.ndarray, least_cosine: float, goal: Goal
-    ) -> np.ndarray:
-        """Descend to each tree's longest matching prefix, then shorten the prefixes in all trees together.
-
-        The first step ascends to the median of those lengths, since few candidates lie any deeper.
-        Candidates are weighed in single precision. Any that rounding might keep from the best ``k`` stays in.
-        """
-        k, assured, recall = goal
-        low = high = np.searchsorted(self._sorted_keys, keys)
-        rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
-        for depth in range(int(np.median(self._longest_matches(keys, low))), -1, -1):
-            needed = math.inf
-            if len(rows) >= k:
-                needed = self._trees_needed(max(cosines[assured - 1], least_cosine), depth, recall)
-            suffix = ((1 << (HASH_BITS - depth)) - 1) >> (np.arange(self._trees) >= needed)
-            wider_low, wider_high = np.searchsorted(self._sorted_keys, [keys & ~suffix, (keys | suffix) + 1])
-            before = seen.copy()
-            seen[self._rows.take(_ranges(np.append(wider_low, high), np.append(low, wider_high)))] = True
-            low, high, candidates = wider_low, wider_high, np.flatnonzero(seen ^ before)
-            rows, cosines = np.append(rows, candidates), np.append(cosines, self._weigh(candidates, direction))
-            if len(rows) >= k:
-                close = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k] - self._rounding)
-                close = close[np.argsort(-cosines[close])]
-                rows, cosines = rows[close], cosines[close]
-            if needed <= self._trees:
-                break
-        return rows
-
-    def _longest_matches(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Per tree, the longest prefix shared with an entry beside the key's place, which may hold the query itself."""
-        differences = (self._sorted_keys.take([places - 1, places + 1], mode="clip") ^ keys).min(axis=0)
-        return np.maximum(HASH_BITS - np.frexp(differences)[1], 0)
-
-    def _weigh(self, rows: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        return self._directions.take(rows, axis=0) @ direction
-
-    def _trees_needed(self, cosine: float, depth: int, recall: float) -> float:
-        """How many trees must ascend to this depth for a vector at this angle to have been met with ``recall``."""
-        if recall == 0:
-            return 0
-        if depth == 0:
-            return 1
-        same_bit = 1 - math.acos(max(float(cosine) - self._rounding, -1.0)) / math.pi
-        missed_here, missed_below = (math.log1p(-(same_bit**bits)) for bits in (depth, depth + 1))
-        if recall == 1 or missed_here == missed_below:
-            return math.inf
-        return (math.log1p(-recall) - self._trees * missed_below) / (missed_here - missed_below)
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    """Lengths that neither overflow nor vanish for extreme components."""
-    return np.hypot.reduce(np.abs(vectors), axis=1)
+        planes = np.random.default_rng(self.seed).standard_normal((directions.shape[1], self.trees * HASH_BITS))
+        hashes = np.zeros((len(directions), self.trees, 8), np.uint8)
+        bits = np.packbits(directions @ planes > 0, axis=1)
+        hashes[:, :, -HASH_BITS // 8 :] = bits.reshape(len(hashes), self.trees, -1)
+        return hashes.view(">i8")[:, :, 0] << SALT_BITS | np.arange(self.trees) << TREE_SHIFT
+
+
+def prefix_bounds(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest key that share the tree and so many hash bits with each key."""
+    rest = (1 << (TREE_SHIFT - lengths)) - 1
+    return keys & ~rest, keys | rest
 
 
-def _lifted(vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
-    return np.column_stack([vectors, extra]).astype(np.float32)
+class TreeRange:
+    """Some consecutive entries of one tree, with their vectors."""
 
+    def __init__(self, keys: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self._keys, self._ids, self._vectors = keys[order], ids[order], vectors[order]
+        self._rounding = 4 * vectors.shape[1] * np.finfo(np.float64).eps * np.abs(vectors).max()
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All numbers of several half-open ranges."""
-    sizes = ends - starts
-    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+    def descend(self, keys: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of each key's longest prefix under which this range has so many entries, or else of its tree."""
+        lows, highs = prefix_bounds(keys[:, None], np.arange(HASH_BITS + 1))
+        enough = np.searchsorted(self._keys, highs, "right") - np.searchsorted(self._keys, lows) >= wanted
+        return prefix_bounds(keys, np.maximum(enough.sum(axis=1) - 1, 0))
+
+    def best(
+        self, queries: np.ndarray, lows: np.ndarray, highs: np.ndarray, floors: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query numbers, ids and scores of each query's ``k`` best entries within its bounds that reach its floor.
+
+        All queries under one prefix are weighed against its entries by one matrix product.
+        """
+        spans = np.searchsorted(self._keys, lows) * (len(self._keys) + 1) + np.searchsorted(self._keys, highs, "right")
+        by_span = np.argsort(spans)
+        for group in np.split(by_span, np.flatnonzero(np.diff(spans[by_span])) + 1):
+            start, end = divmod(int(spans[group[0]]), len(self._keys) + 1)
+            step = _SCORES_AT_ONCE // (end - start + 1) + 1
+            for first in range(0, len(group) if end > start else 0, step):
+                some = group[first : first + step]
+                query, ids, scores = self._best_between(queries[some], floors[some], start, end, k)
+                yield some[query], ids, scores
+
+    def _best_between(self, queries: np.ndarray, floors: np.ndarray, start: int, end: int, k: int) -> tuple:
+        """A matrix product rounds differently from place to place, so all that may be the best is summed again."""
+        rough = queries @ self._vectors[start:end].T
+        slack = self._rounding * np.abs(queries).sum(axis=1)
+        close = ~(rough < (floors - slack)[:, None])
+        if len(crowded := np.flatnonzero(close.sum(axis=1) > k)):
+            close[crowded] &= ~(rough[crowded] < (np.partition(rough[crowded], -k)[:, -k] - slack[crowded])[:, None])
+        query, entry = np.nonzero(close)
+        step = _SCORES_AT_ONCE // queries.shape[1] + 1
+        parts = [slice(first, first + step) for first in range(0, len(query) + 1, step)]
+        products = (queries[query[part]] * self._vectors[start + entry[part]] for part in parts)
+        scores = np.concatenate([terms.sum(axis=1) for terms in products])
+        ids = self._ids[start + entry]
+        ranked = np.lexsort((ids, -scores, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        ranked = ranked[~(scores[ranked] < floors[query[ranked]])]
+        return query[ranked], ids[ranked], scores[ranked]
+
+
+def norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths that neither overflow nor vanish for extreme components."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)

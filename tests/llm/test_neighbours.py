@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from feelift.llm import neighbours, queries
+from feelift.llm import queries
 from feelift.llm.neighbours import measured_recall, nearest_neighbours
-from feelift.llm.prefix_forest import Goal, PrefixForest
+from feelift.llm.prefix_forest import SALT_BITS, TREE_SHIFT, Forest, TreeRange
+from tests.metrics import rows_moved
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -26,13 +27,11 @@ def brute_force(rows, every: int, k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("recall", [0.95, 1.0])
-def test_recall_over_several_shards_and_blocks_with_unequal_norms(spark, recall):
+def test_recall_over_several_ranges_and_blocks_with_unequal_norms(spark, recall):
     draw = np.random.default_rng(1)
     rows = list(enumerate((draw.normal(size=(3000, 24)) * draw.uniform(0.2, 3, (3000, 1))).tolist()))
     table = table_of(spark, rows)
-    found = nearest_neighbours(
-        table, table.where("vec_id % 50 = 0"), 10, recall, vectors_per_shard=1100, queries_per_block=25
-    )
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 10, recall, rows_per_range=1100)
     assert measured_recall(found, spark.createDataFrame(brute_force(rows, 50, 10), NEIGHBOURS)) >= recall
 
 
@@ -43,69 +42,66 @@ def clusters(count: int, size: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@pytest.fixture
-def scored(monkeypatch) -> list[int]:
-    """How many candidates each step of a search in this process has weighed."""
-    counts, weigh = [], PrefixForest._weigh
-    monkeypatch.setattr(PrefixForest, "_weigh", lambda *call: counts.append(len(call[1])) or weigh(*call))
-    return counts
+def test_the_descent_stops_at_the_longest_prefix_with_enough_entries():
+    vectors, forest = clusters(50, 20), Forest(1, 1.0, 0)
+    keys = forest.vector_keys(vectors)[:, 0]
+    asked = forest.query_keys(vectors[::37])[:, 0]
+    for key, low, high in zip(asked, *TreeRange(keys, np.arange(1000), vectors).descend(asked, 12)):
+        differing_bits = sorted(int(key ^ other).bit_length() for other in keys)
+        assert low <= key <= high and int(high - low).bit_length() == max(differing_bits[11], SALT_BITS)
 
 
-def test_a_search_among_clusters_scores_few_vectors(scored):
-    vectors = clusters(200, 25)
-    forest = PrefixForest(np.arange(5000), vectors, 32, 0)
-    found = forest.search(np.arange(0, 5000, 100), vectors[::100], np.full(50, -np.inf), Goal(10, 10, 0.95))
-    assert all((ids // 25 == 4 * query).all() for query, (ids, _) in enumerate(found))
-    assert 0 < sum(scored) < 0.02 * 50 * 5000
+@pytest.mark.parametrize("floor, recall", [(0.99, 0.95), (0.9, 0.9), (0.4, 0.95), (-0.5, 0.95)])
+def test_the_ascent_goes_just_far_enough_for_the_recall(floor, recall):
+    low, high = Forest(8, 1.0, 0).ascent(clusters(1, 1), np.array([floor]), recall)
+    lengths = TREE_SHIFT - np.log2(high[0] - low[0] + 1)
 
+    def met(lengths):
+        return 1 - np.prod(1 - (1 - math.acos(floor) / math.pi) ** lengths)
 
-def test_a_floor_ends_the_ascent_early_in_a_shard_without_neighbours(scored):
-    vectors = clusters(5050, 1)
-    forest, work = PrefixForest(np.arange(50, 5050), vectors[50:], 32, 0), []
-    for floor, results in [(-np.inf, 10), (0.9, 0)]:
-        found = forest.search(np.arange(50), vectors[:50], np.full(50, floor), Goal(10, 1, 0.95))
-        assert {len(ids) for ids, _ in found} == {results}
-        work.append(sum(scored))
-        scored.clear()
-    assert work[1] < 0.02 * 50 * 5000 < work[0] / 10
+    assert np.ptp(lengths) <= 1 and met(lengths + (np.arange(8) == 0)) < recall <= met(lengths)
 
 
-def test_clusters_that_are_spread_over_many_shards_are_found_in_full(spark):
+def test_among_clusters_each_tree_is_built_once_and_the_rows_moved_follow_the_table(spark):
+    moved = []
+    for count in (100, 400):
+        table = table_of(spark, list(enumerate(clusters(count, 25).tolist())))
+        with rows_moved(spark) as rows:
+            found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 3, rows_per_range=1250).collect()
+        assert len(found) == 3 * count * 25 / 20 and all(row.query_id // 25 == row.vec_id // 25 for row in found)
+        moved.append(rows["shuffled"] / (count * 25))
+    assert moved[1] < 1.05 * moved[0] and all(8 < rows_per_vector < 2 * 8 for rows_per_vector in moved)
+
+
+def test_clusters_that_are_spread_over_many_ranges_are_found_in_full(spark):
     rows = list(enumerate(clusters(100, 12).tolist()))
     table = table_of(spark, rows)
-    found = nearest_neighbours(table, table.where("vec_id % 25 = 0"), 5, vectors_per_shard=40).collect()
+    found = nearest_neighbours(table, table.where("vec_id % 25 = 0"), 5, rows_per_range=200).collect()
     exact = {(query, other) for query, _, other, _ in brute_force(rows, 25, 5)}
     assert len(found) == len(exact) and len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(exact)
 
 
-def test_recall_holds_when_one_of_many_shards_has_all_the_neighbours(spark):
+def test_recall_holds_when_a_near_copy_is_met_long_before_the_other_neighbours(spark):
     vectors = np.random.default_rng(3).normal(size=(6000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    in_one_shard = [row.id for row in spark.range(6000).where("pmod(hash(id), 31) = 0").collect()]
     # A near copy is met at once, and close runners-up can fill the places before the other true neighbours are met.
-    groups, cosines = np.reshape(in_one_shard[:150], (10, 15)), np.append(0.999, np.linspace(0.85, 0.7, 13))[:, None]
+    groups, cosines = np.arange(4500).reshape(300, 15), np.append(0.999, np.linspace(0.85, 0.7, 13))[:, None]
     for query, *others in groups:
         vectors[others] = cosines * vectors[query] + np.sqrt(1 - cosines**2) * vectors[others]
     table, asked = table_of(spark, list(enumerate(vectors.tolist()))), groups[:, 0].tolist()
-    found = nearest_neighbours(table, table.where(table.vec_id.isin(asked)), 5, vectors_per_shard=200).collect()
+    found = nearest_neighbours(table, table.where(table.vec_id.isin(asked)), 5, rows_per_range=2000).collect()
     ranked = {query: np.argsort(-vectors @ vectors[query]) for query in asked}
     exact = {(query, other) for query, best in ranked.items() for other in best[best != query][:5]}
     recall = len(exact & {(row.query_id, row.vec_id) for row in found}) / len(exact)
     assert recall >= 0.95
 
 
-def test_the_ascent_assures_all_neighbours_whatever_the_number_of_shards(spark, monkeypatch):
-    last_goals, search = {}, neighbours._search
-
-    def recorded(vectors, asked, shards, blocks, goal, *forest):
-        last_goals[shards] = goal
-        return search(vectors, asked, shards, blocks, goal, *forest)
-
-    monkeypatch.setattr(neighbours, "_search", recorded)
-    table = table_of(spark, list(enumerate(clusters(10, 12).tolist())))
-    for size in (200, 1):
-        nearest_neighbours(table, table, 20, vectors_per_shard=size)
-    assert last_goals == dict.fromkeys((1, 121), Goal(20, 20, 0.95))
+def test_near_copies_that_are_a_third_of_the_rows_are_searched_in_bounded_blocks(spark):
+    draw = np.random.default_rng(5)
+    rows = list(enumerate(np.vstack([clusters(100, 1), 0.2 + draw.normal(0, 1e-9, (50, 32))]).tolist()))
+    table = table_of(spark, rows)
+    found = nearest_neighbours(table, table, 4, recall=1, trees=2, rows_per_range=16).collect()
+    assert sorted(found) == brute_force(rows, 1, 4)
 
 
 def test_ties_odd_vectors_and_fewer_candidates_than_asked_for(spark):
@@ -118,7 +114,7 @@ def test_ties_odd_vectors_and_fewer_candidates_than_asked_for(spark):
 def test_copies_of_one_vector_are_ranked_by_id(spark):
     rows = [(vec_id, [0.1, 0.7, -0.3]) for vec_id in range(500)]
     table = table_of(spark, rows)
-    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), 3, vectors_per_shard=200).collect()
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), 3).collect()
     assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(rows, 100, 3)]
 
 
