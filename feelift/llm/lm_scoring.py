@@ -7,24 +7,28 @@ size. A document whose tokens cost fewer bits under the target model is like the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feelift.llm.ngram_counts import compressed, corpus_counts, decompressed, in_ngram_order
+from feelift.llm.tallies import MAX_FAN_OUT, MESSAGE, Butterfly, Columns, packed, unpacked
 from feelift.llm.text import bounded_slices, whole_text
-from feelift.llm.word_ids import BOUNDARY, UNKNOWN, compressed_words, in_word_order, with_word_ids
-from feelift.sources.scratch import materialize_and_measure
+from feelift.sources.scratch import materialize, materialize_and_measure
 from feelift.sources.shipping import ship_library
 
+BOUNDARY, UNKNOWN, _FIRST_WORD = 1, 2, 3
+
+_MODELS = ("target", "background")
 _BLOCK = (
-    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, places binary, "
-    "words binary, word_counts binary, entries long, target long, background long"
+    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, places binary, keys binary, words binary, "
+    "target long, background long"
 )
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_bits double, background_bits double, score double"
 
@@ -35,6 +39,7 @@ class NgramModel:
 
     The vocabulary has every token that occurs at least ``min_count`` times in the target, however large the
     corpus or long the token. All other tokens are counted and scored as one unknown token. No n-gram is pruned.
+    Tokens are told apart by their 64-bit hashes.
 
     Each order is smoothed towards the next lower one by a Dirichlet prior of weight ``prior``, and single
     tokens by adding one.
@@ -49,12 +54,15 @@ class NgramModel:
             raise ValueError("need an order of 1 to 3 and a positive prior")
 
 
-def cross_entropy_difference(documents: DataFrame, is_target: Column, model: NgramModel = NgramModel()) -> DataFrame:
+def cross_entropy_difference(
+    documents: DataFrame, is_target: Column, model: NgramModel = NgramModel(), max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Per document, the mean bits per token under each model and their difference, ``score``. Lower is better.
 
     Columns: ``doc_id``, ``in_target``, ``n_tokens``, ``target_bits``, ``background_bits`` and ``score``.
     Tokens are lower-cased words, single punctuation marks and the end of the text. Each document is scored
-    with its own counts taken out of both models, so being in the target is no advantage.
+    with its own counts taken out of both models, so being in the target is no advantage. Words are numbered, and
+    n-grams counted, by a ``Butterfly`` in which a block of texts sends at most ``max_fan_out`` rows.
 
     A null or blank text has only its end token, and a null ``is_target`` is false. Every input row is
     counted and scored, also with a null or repeated ``doc_id``. Other columns are ignored. Without target
@@ -62,20 +70,53 @@ def cross_entropy_difference(documents: DataFrame, is_target: Column, model: Ngr
     """
     in_target = F.coalesce(is_target, F.lit(False)).alias("in_target")
     corpus = documents.select(F.col("doc_id").cast("long"), in_target, whole_text().alias("text"))
-    sizes = F.struct(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("entries", "target", "background")))
+    sizes = F.struct(*(F.zeroifnull(F.sum(name)).alias(name) for name in _MODELS), F.count("*"))
     blocks, sizes = materialize_and_measure(_encode(corpus), sizes)
-    blocks, vocabulary_size, id_range = with_word_ids(blocks, model.min_count, sizes.entries)
-    tokens, symbols = sizes.asDict(), vocabulary_size + len((BOUNDARY, UNKNOWN))
+    network, tokens = Butterfly.for_blocks(sizes[-1], max_fan_out), sizes.asDict()
+    word_ids, vocabulary_size, id_range = _number_words(blocks, network, max(model.min_count, 1))
+    word_ids, symbols = word_ids.withColumn("of_words", F.lit(True)), vocabulary_size + len((BOUNDARY, UNKNOWN))
+
+    def block_of(row: pa.Table, replies: pa.Table) -> _Block:
+        ids = network.in_key_order(replies.filter(pc.field("of_words")), unpacked(row["words"][0])["key"])["id"]
+        return _Block(row, ids, model.order, id_range)
+
+    def ask(row: pa.Table, replies: pa.Table) -> pa.Table:
+        return network.ask(row["block_id"][0].as_py(), block_of(row, replies).tally())
+
+    def score(row: pa.Table, replies: pa.Table) -> pa.Table:
+        counts_of = partial(network.in_key_order, replies.filter(~pc.field("of_words")))
+        return _score_block(block_of(row, replies), counts_of, tokens, symbols, model.prior)
+
+    def with_blocks(replies: DataFrame, work: Callable, schema: str) -> DataFrame:
+        return blocks.groupBy("block_id").cogroup(replies.groupBy("sender")).applyInArrow(work, schema)
+
+    asked = with_blocks(word_ids, ask, MESSAGE)
+    counts = network.answers(asked, lambda _, totals: {name: totals[name] for name in _MODELS})
+    return with_blocks(word_ids.union(counts.withColumn("of_words", F.lit(False))), score, _SCORES)
 
-    def ngrams_of(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        block = _Block(row, model.order, id_range)
-        return block.ngrams[:, block.in_target[block.document]].ravel(), block.ngrams.ravel()
 
-    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(_Block(row, model.order, id_range), answers, tokens, symbols, model.prior)
+def _number_words(blocks: DataFrame, network: Butterfly, min_count: int) -> tuple[DataFrame, int, int]:
+    """Replies with the ``id`` of each block's words, the size of the vocabulary, and a number above all ids.
 
-    answers = corpus_counts(blocks, ngrams_of, tokens["background"] * model.order)
-    return blocks.groupBy("block_id").cogroup(answers.groupBy("block_id")).applyInArrow(score, _SCORES)
+    The nodes' ids interleave, so they leave few gaps although no node knows how many the others need.
+    """
+
+    def tallies(least: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block_id, words in zip(batch["block_id"].to_pylist(), map(unpacked, batch["words"])):
+                    wanted = {name: column[words["target"] >= least] for name, column in words.items()}
+                    yield from network.ask(block_id, wanted).to_batches()
+
+        return blocks.select("block_id", "words").mapInArrow(ask, MESSAGE)
+
+    def ids(node: int, totals: Columns) -> Columns:
+        known = totals["target"] >= min_count
+        return {"id": np.where(known, _FIRST_WORD + (np.cumsum(known) - 1) * network.nodes + node, UNKNOWN)}
+
+    sizes = network.summarise(tallies(least=1), lambda totals: int((totals["target"] >= min_count).sum()))
+    size, largest = sizes.agg(F.zeroifnull(F.sum("figure")), F.zeroifnull(F.max("figure"))).first()
+    return materialize(network.answers(tallies(least=0), ids)), size, _FIRST_WORD + largest * network.nodes
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -89,7 +130,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encode(corpus: DataFrame) -> DataFrame:
     """One row for each block of a few megabytes of text.
 
-    It has the block's distinct ``words``, their counts in its target documents, and each token's place among them.
+    It has a tally of the block's ``words``, with their counts in its target documents, each token's place among the
+    words in order of first use, and each of those words' place among the ``keys`` of the tally.
     """
     ship_library(corpus.sparkSession)
 
@@ -97,18 +139,19 @@ def _encode(corpus: DataFrame) -> DataFrame:
         for batch in bounded_slices(batches):
             tokens, counts = _tokens(batch["text"])
             encoded, lengths = tokens.dictionary_encode(), counts + 1
-            words, places = encoded.dictionary, encoded.indices.to_numpy()
+            words, places = encoded.dictionary.cast(pa.binary()).to_pylist(), encoded.indices.to_numpy()
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+            keys, key_of = np.unique(hashes.view(np.int64), return_inverse=True)
             in_target = batch["in_target"].to_numpy(zero_copy_only=False)
-            target_counts = np.bincount(places[np.repeat(in_target, counts)], minlength=len(words))
+            target_counts = np.bincount(key_of[places[np.repeat(in_target, counts)]], minlength=len(keys))
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                     "in_target": [in_target],
                     "lengths": [lengths],
-                    "places": [compressed(places)],
-                    "words": [compressed_words(words.cast(pa.binary()).to_numpy(zero_copy_only=False))],
-                    "word_counts": [compressed(target_counts)],
-                    "entries": [len(words)],
+                    "places": [packed({"place": places})],
+                    "keys": [packed({"place": key_of.astype(np.int32)})],
+                    "words": [packed({"key": keys, "target": target_counts})],
                     "target": [lengths[in_target].sum()],
                     "background": [lengths.sum()],
                 }
@@ -124,11 +167,11 @@ class _Block:
     Beyond, it wraps around and serves as a 64-bit hash, for which the base is odd.
     """
 
-    def __init__(self, row: pa.RecordBatch | pa.Table, order: int, id_range: int) -> None:
+    def __init__(self, row: pa.Table, word_ids: np.ndarray, order: int, id_range: int) -> None:
         self.doc_ids, self.lengths = row["doc_ids"][0].values, row["lengths"][0].values.to_numpy()
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)
-        word_ids = in_word_order(row["word_ids"][0], row["entries"][0].as_py())
-        ids = np.insert(word_ids[decompressed(row["places"][0].as_py())], np.cumsum(self.lengths - 1), BOUNDARY)
+        places, keys = (unpacked(row[name][0])["place"] for name in ("places", "keys"))
+        ids = np.insert(word_ids[keys][places], np.cumsum(self.lengths - 1), BOUNDARY)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
         # The boundary that ends a document also serves as the history of its first token.
@@ -139,6 +182,12 @@ class _Block:
             ngrams.append(ngrams[-1][self.previous] * base + ids)
         self.ngrams = np.stack(ngrams)
 
+    def tally(self) -> Columns:
+        keys, background = np.unique(self.ngrams, return_counts=True)
+        in_target = np.sort(self.ngrams[:, self.in_target[self.document]], axis=None)
+        target = np.bincount(np.searchsorted(keys, in_target), minlength=len(keys))
+        return {"key": keys, "target": target, "background": background}
+
     def mean_bits(self, counts: np.ndarray, tokens: np.ndarray, symbols: int, prior: float) -> np.ndarray:
         """Each document's mean loss, given the ``counts`` of ``ngrams`` in a corpus of so many ``tokens``."""
         probability = (counts[0] + 1) / (tokens + symbols)[self.document]
@@ -150,10 +199,10 @@ class _Block:
         return -np.add.reduceat(np.log2(probability), self.starts) / self.lengths
 
 
-def _score_block(block: _Block, answers: pa.Table, tokens: dict[str, int], symbols: int, prior: float) -> pa.Table:
+def _score_block(block: _Block, counts_of: Callable, tokens: dict[str, int], symbols: int, prior: float) -> pa.Table:
     distinct, ngram = np.unique(block.ngrams, return_inverse=True)
     _, in_document, repeats = np.unique(block.document * len(distinct) + ngram, return_inverse=True, return_counts=True)
-    counts, own = in_ngram_order(answers, distinct), repeats[in_document]
+    counts, own = counts_of(distinct), repeats[in_document]
 
     target_tokens = tokens["target"] - block.lengths * block.in_target
     target_counts = counts["target"][ngram] - own * block.in_target[block.document]

@@ -3,11 +3,13 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feelift.llm import queries
 from feelift.llm.lm_scoring import NgramModel, cross_entropy_difference
+from feelift.llm.tallies import Butterfly, unpacked
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 
 
@@ -44,11 +46,13 @@ def plain_bits(rows, model: NgramModel) -> dict[int, tuple[float, float]]:
     return result
 
 
-@pytest.mark.parametrize("model", [NgramModel(1), NgramModel(2, min_count=5), NgramModel(3, prior=2.0)])
-def test_losses_equal_those_of_models_counted_by_brute_force(spark, model):
+@pytest.mark.parametrize(
+    "model, fan_out", [(NgramModel(1), 9), (NgramModel(2, min_count=5), 9), (NgramModel(3, prior=2.0), 2)]
+)
+def test_losses_equal_those_of_models_counted_by_brute_force(spark, model, fan_out):
     rows = [(doc_id, prose(doc_id, 2 * doc_id, 30 if doc_id % 3 else 60) + ". The END!") for doc_id in range(36)]
     rows += [(39, None), (40, ""), (41, "w1"), (42, "w1 w1 w1 w1")]
-    scored = cross_entropy_difference(documents(spark, rows, 5), F.col("doc_id") % 3 == 0, model).collect()
+    scored = cross_entropy_difference(documents(spark, rows, 5), F.col("doc_id") % 3 == 0, model, fan_out).collect()
     expected = plain_bits(rows, model)
     assert len(scored) == len(rows)
     for row in scored:
@@ -56,6 +60,16 @@ def test_losses_equal_those_of_models_counted_by_brute_force(spark, model):
         assert row.score == pytest.approx(row.target_bits - row.background_bits)
 
 
+@pytest.mark.parametrize("blocks, levels", [(100, 2), (16_384, 2), (200_000, 3), (20_000_000, 4)])
+def test_a_block_sends_few_rows_and_bytes_however_large_the_corpus(blocks, levels):
+    keys = np.unique(np.random.default_rng(1).integers(0, 2**36, 300_000))
+    network = Butterfly.for_blocks(blocks)
+    sent = network.ask(7, {"key": keys, "count": np.ones_like(keys)})
+    assert network.levels == levels and blocks <= network.nodes < 1.1 * blocks
+    assert len(sent) == network.fan_out <= 128 and sent.nbytes < 4 * len(keys)
+    assert np.array_equal(np.sort(np.concatenate([unpacked(part)["key"] for part in sent["content"]])), keys)
+
+
 def test_a_rare_word_of_a_large_target_scores_better_than_gibberish(spark):
     # The texts are made up: filler, a word that the target has twice, and one that it lacks.
     rows = [(3, "w " * 2_100_000), (6, "rare"), (9, "rare"), (1, "rare"), (2, "xqzv")]
