@@ -14,13 +14,17 @@ from feelift.llm.text import WORD
 class Template:
     """A block of text matches if it contains at least ``threshold`` of the distinct words of ``text``.
 
-    A ``verbatim`` template must, beyond that, stand in the block word for word.
+    A short name says little as a set of words, so one that is ``in_order`` must also stand in the block word for
+    word. So must a ``verbatim`` template, whose places are counted too. A template gives way to the more specific
+    labels that it is ``superseded_by``, where a document has one of those.
     """
 
     label: str
     text: str
     threshold: float = 0.8
     verbatim: bool = False
+    in_order: bool = False
+    superseded_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.words or not 0 < self.threshold <= 1:
@@ -49,14 +53,16 @@ TEMPLATES = (
     Template("mit", "under the MIT License", 1.0, verbatim=True),
     Template("apache-2", "Apache License, Version 2", 1.0, verbatim=True),
     Template("cc-by-nc", "CC BY-NC", 1.0, verbatim=True),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", 1.0),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", 1.0),
-    Template("cc-by-sa", "CC BY-SA", 1.0),
-    Template("cc0", "CC0 1.0 Universal", 1.0),
-    Template("gpl", "GNU General Public License", 1.0),
-    Template("lgpl", "GNU Lesser General Public License", 1.0),
-    Template("agpl", "GNU Affero General Public License", 1.0),
-    Template("all-rights-reserved", "All rights reserved", 1.0),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", 1.0, in_order=True),
+    Template("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike", 1.0, in_order=True),
+    Template("cc-by-nc-sa", "CC BY-NC-SA", 1.0, in_order=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", 1.0, in_order=True),
+    Template("cc-by-sa", "CC BY-SA", 1.0, in_order=True),
+    Template("cc0", "CC0 1.0 Universal", 1.0, in_order=True),
+    Template("gpl", "GNU General Public License", 1.0, in_order=True),
+    Template("lgpl", "GNU Lesser General Public License", 1.0, in_order=True),
+    Template("agpl", "GNU Affero General Public License", 1.0, in_order=True),
+    Template("all-rights-reserved", "All rights reserved", 1.0, in_order=True),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -76,6 +82,7 @@ TEMPLATES = (
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation",
+        superseded_by=("lgpl", "agpl"),
     ),
     Template(
         "isc",

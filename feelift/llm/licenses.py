@@ -37,7 +37,8 @@ class LicenseScan:
     as long as the template lies wholly in a block, however the lines are wrapped.
 
     A null or empty text has no words. Every input row gets a result of its own, also with a null or
-    repeated ``doc_id``. Other columns are ignored, and no rows give no rows.
+    repeated ``doc_id``. Other columns are ignored, and no rows give no rows. A text of any length is
+    split whole, in memory.
     """
 
     def __init__(self, documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> None:
@@ -59,8 +60,8 @@ class LicenseScan:
         """Every block that meets a template's threshold.
 
         Columns: ``doc_id``, ``block_start`` (its first word, from 0), ``template`` (an index into the
-        templates), ``label``, ``containment``, and ``places``: where a verbatim template starts, each
-        place being listed for one block only, or null for other templates.
+        templates), ``label``, ``containment``, and ``places``: where a template that must stand word for
+        word does so, each place being listed for one block only, or null for other templates.
         """
         return self._matches().drop("row_id")
 
@@ -71,18 +72,22 @@ class LicenseScan:
         smallest and largest start or null, and ``verbatim_labels`` their labels. ``labels`` adds those of
         the other templates, and ``score`` is the best containment behind any label, or 0.
         """
+        verbatim = F.col("template").isin([number for number, each in enumerate(self._templates) if each.verbatim])
+        places = F.when(verbatim, F.col("places"))
+        stronger = _constant([each.superseded_by for each in self._templates], "array<array<string>>")
         found = (
             self._matches()
             .where("places IS NULL OR size(places) > 0")
             .groupBy("row_id")
             .agg(
-                F.sum(F.array_size("places")).alias("n_verbatim"),
-                F.min(F.array_min("places")).alias("first_word"),
-                F.max(F.array_max("places")).alias("last_word"),
-                F.collect_set(F.when(F.isnotnull("places"), F.col("label"))).alias("verbatim_labels"),
-                F.collect_set("label").alias("labels"),
-                F.max("containment").alias("score"),
+                F.sum(F.array_size(places)).alias("n_verbatim"),
+                F.min(F.array_min(places)).alias("first_word"),
+                F.max(F.array_max(places)).alias("last_word"),
+                F.collect_set(F.when(verbatim, F.col("label"))).alias("verbatim_labels"),
+                F.collect_set(F.struct("template", "label", "containment")).alias("hits"),
             )
+            .withColumn("hits", F.filter("hits", lambda hit: ~F.arrays_overlap(stronger[hit.template], "hits.label")))
+            .withColumns({"labels": F.array_distinct("hits.label"), "score": F.array_max("hits.containment")})
         )
         sizes = self._documents.select("row_id", "doc_id", F.size("words").cast("long").alias("n_words"))
         return sizes.join(found, "row_id", "left").select(
@@ -139,7 +144,7 @@ class LicenseScan:
                 "template_tokens": self._tokens(template.words),
                 "required": template.required,
                 "label": template.label,
-                "phrase": template.words if template.verbatim else None,
+                "phrase": template.words if template.verbatim or template.in_order else None,
             }
             for number, template in enumerate(self._templates)
             for place, token in enumerate(self._prefix(template))

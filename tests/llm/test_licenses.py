@@ -59,6 +59,23 @@ def test_a_reworded_notice_is_found_but_not_its_words_scattered_over_a_text(spar
     assert sorted(scan.select("doc_id", "labels", "score").collect()) == [(1, ["bsd"], 17 / 19), (2, [], 0)]
 
 
+def test_a_name_counts_only_in_its_order_and_the_more_specific_licence_wins(spark):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the {} "
+    notice += "General Public License as published by the Free Software Foundation"
+    expected = {
+        "Licensed as CC BY-NC-SA 4.0": ["cc-by-nc", "cc-by-nc-sa"],
+        "Licensed as CC BY-SA 4.0. All rights reserved.": ["all-rights-reserved", "cc-by-sa"],
+        "We reserved all the tables for the human rights dinner": [],
+        notice.format("GNU Lesser"): ["lgpl"],
+        notice.format("GNU Affero"): ["agpl"],
+        notice.format(""): ["gpl"],
+        notice.format("GNU") + ", or the GNU Lesser General Public License": ["gpl", "lgpl"],
+    }
+    scan = sorted(LicenseScan(documents(spark, list(enumerate(expected)))).per_document().collect())
+    assert [row.labels for row in scan] == list(expected.values())
+    assert [row.n_verbatim for row in scan] == [1, 0, 0, 0, 0, 0, 0] and scan[2].score == 0
+
+
 def test_no_documents_and_bad_templates(spark):
     assert LicenseScan(documents(spark, [])).per_document().collect() == []
     with pytest.raises(ValueError):
