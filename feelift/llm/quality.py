@@ -112,7 +112,8 @@ def train_classifier(
     """Fit a classifier to the texts that ``labels`` (``doc_id``, ``label`` from 0) marks.
 
     Null labels, labels outside the classes, null ids and ids with conflicting labels are left out, and
-    repeated label rows count once. With nothing to learn from, all classes stay equally likely.
+    repeated label rows count once. Every document row with a labelled id is an example, also a repeated one, unless
+    its text is null or blank. With nothing to learn from, all classes stay equally likely.
     """
     sample = sample_texts(documents, labels, training)
     examples = [(*features.shares(text.as_py()), label.as_py()) for text, label in zip(sample["text"], sample["label"])]
@@ -120,7 +121,10 @@ def train_classifier(
 
 
 def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add ``score``, the probability of class 1, to every row. Only ``text`` is read; an old score is replaced."""
+    """Add ``score``, the probability of class 1, to every row, and give no rows for none.
+
+    Only ``text`` is read, whole at any length. An old score is replaced.
+    """
     return documents.withColumn("score", classifier.probability(documents.sparkSession))
 
 

@@ -1,4 +1,5 @@
 import struct
+import zlib
 from bisect import bisect_left
 from collections import Counter
 
@@ -67,3 +68,24 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_documents):
     loads = loads_of(rows)
     assert sorted(loads) == list(range(8)) and max(loads.values()) - min(loads.values()) <= 1
     assert {row.doc_id: row.size for row in rows} == {key: len(text.encode()) + 1 for key, text in sample_documents}
+
+
+def test_every_column_of_the_query_equals_placing_the_keys_one_by_one(spark, sample_dir, sample_documents):
+    def priority(row: tuple) -> int:
+        as_json = '{"doc_id":%d,"size":%d,"text_crc32":%d}' % row
+        return int.from_bytes(xxhash.xxh64_digest(as_json.encode(), 42), signed=True)
+
+    rows = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in sample_documents]
+    room = [len(rows) // 8 + (shard < len(rows) % 8) for shard in range(8)]
+    waiting, loads, expected = sorted(rows, key=priority), Counter(), []
+    while waiting:
+        ring = sorted((ring_position(s, node), s) for s in range(8) if loads[s] < room[s] for node in range(256))
+        queue, waiting, overflowed = waiting, [], bool(expected)
+        for row in queue:
+            _, shard = ring[bisect_left(ring, (ring_position(row[0]),)) % len(ring)]
+            if loads[shard] < room[shard]:
+                expected.append((*row, "rows", shard, loads[shard], None, overflowed))
+                loads[shard] += 1
+            else:
+                waiting.append(row)
+    assert sorted(queries.shard_assignment(spark, sample_dir).collect()) == sorted(expected)
