@@ -7,50 +7,63 @@ and joins them to the places that the plan keeps for that length.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feelift.llm.arrays import lists
 from feelift.llm.bin_packing import Pattern, plan_bins
 from feelift.llm.tokens import EncodedDocuments, Vocabulary, map_encoded
 from feelift.operators.joins import broadcast_if_small
 from feelift.operators.ranks import sections_for, with_total_before
 from feelift.sources.scratch import stage
+from feelift.sources.shipping import ship_library
+
+TOKENS_PER_GROUP = 2**25
 
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACE = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
 
-def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, compact: bool = False) -> DataFrame:
     """Encode each document, end id included, and cut it if it is longer than ``capacity``.
 
     Only the first piece of a document may be shorter than that. A row has ``doc_id``, ``piece`` (from 0),
     ``start`` (the document's ids before it), ``length`` and ``token_ids`` (little-endian unsigned 32-bit).
     A null or empty text is one piece with the end id. Rows with a null or repeated ``doc_id`` are encoded
     like any other, and other columns are ignored.
+
+    With ``compact``, the ids have the vocabulary's narrowest type, and ``ids_crc32`` is that of the 32-bit ones.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    dtype = vocabulary.narrowest_dtype if compact else "<u4"
 
     def cut(encoded: EncodedDocuments) -> pa.RecordBatch:
         counts = -(-np.diff(encoded.bounds) // capacity)
         document = np.repeat(np.arange(len(counts)), counts)
         piece = np.arange(len(document)) - (np.cumsum(counts) - counts)[document]
         bounds = np.append(0, encoded.bounds[document + 1] - (counts[document] - 1 - piece) * capacity)
-        return pa.record_batch(
+        rows = pa.record_batch(
             {
                 "doc_id": encoded.doc_ids.take(document),
                 "piece": piece.astype(np.int32),
                 "start": bounds[:-1] - encoded.bounds[document],
                 "length": np.diff(bounds),
-                "token_ids": encoded.cut_at(bounds, "<u4"),
+                "token_ids": encoded.cut_at(bounds, dtype),
             }
         )
+        if not compact:
+            return rows
+        ids = encoded.ids.astype("<u4")
+        return rows.append_column("ids_crc32", pa.array(zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)))
 
-    return map_encoded(documents, vocabulary, cut, _PIECE)
+    return map_encoded(documents, vocabulary, cut, f"{_PIECE}, ids_crc32 long" if compact else _PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -62,24 +75,59 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     give no rows; a length that is null or outside 1 to ``capacity`` raises ValueError.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    length = F.col("length")
-    histogram = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
+    histogram = _histogram(pieces, capacity)
     places = pieces.sparkSession.createDataFrame(_places(plan_bins(histogram, capacity)))
 
     sections = ", ".join(str(sections_for(histogram.get(size, 0))) for size in range(capacity + 1))
     section = F.expr(f"pmod(xxhash64(row.doc_id, row.piece), array({sections})[length])")
     rows = pieces.select(F.struct("*").alias("row"), "length")
     ranked = with_total_before(rows, "rank", F.lit(1), ["length"], section, ["row.doc_id", "row.piece"])
-    return (
-        ranked.join(broadcast_if_small(places), "length")
-        .where("rank BETWEEN first_rank AND last_rank")
-        .selectExpr(
-            "row.*",
-            "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
-        )
+    return _placed(ranked.join(broadcast_if_small(places), "length"))
+
+
+def pack_in_groups(pieces: DataFrame, capacity: int, tokens_per_group: int = TOKENS_PER_GROUP) -> DataFrame:
+    """``pack`` for pieces that carry their ids: they are shuffled once, and leave in order of sequence and offset.
+
+    Pieces are dealt by a hash to groups of about ``tokens_per_group``, and each group is planned on its own, so no
+    sequence draws on two tasks. That costs about one sequence a group. The ``sequence_id`` values may have gaps.
+    """
+    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    groups = sum(length * count for length, count in _histogram(pieces, capacity).items()) // tokens_per_group + 1
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int")
+    rows = pieces.select(F.struct("*").alias("row"), "length", group.alias("group"))
+
+    def plan(histogram: pa.Table) -> pa.Table:
+        counts = dict(zip(histogram["length"].to_pylist(), histogram["count"].to_pylist()))
+        places = _places(plan_bins(counts, capacity)).sort_by("length")
+        entries = places.drop_columns("length").to_struct_array().combine_chunks()
+        by_length = lists(entries, np.searchsorted(places["length"].to_numpy(), np.arange(capacity + 2)))
+        return pa.table({"group": histogram["group"][:1], "places": lists(by_length, [0, len(by_length)])})
+
+    ship_library(pieces.sparkSession)
+    schema = f"group int, places array<array<struct<{', '.join(f'{name}: long' for name in _PLACE[1:])}>>>"
+    histograms = rows.groupBy("group", "length").count().repartitionById(groups, "group")
+    plans = histograms.groupBy("group").applyInArrow(plan, schema)
+    rank = F.row_number().over(Window.partitionBy("group", "length").orderBy("row.doc_id", "row.piece")) - 1
+    ranked = rows.repartitionById(groups, "group").withColumn("rank", rank)
+    planned = ranked.join(plans.repartitionById(groups, "group").hint("merge"), "group")
+    packed = _placed(planned.selectExpr("*", "inline(places[length])"), numbering=f"* {groups} + group")
+    return packed.sortWithinPartitions("sequence_id", "offset")
+
+
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    length = F.col("length")
+    histogram = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
+    return histogram
+
+
+def _placed(candidates: DataFrame, numbering: str = "") -> DataFrame:
+    """Of the pairs of a ranked piece and a place for its length, keep the one whose ranks include it."""
+    return candidates.where("rank BETWEEN first_rank AND last_rank").selectExpr(
+        "row.*",
+        f"(first_sequence + (rank - first_rank) DIV copies) {numbering} AS sequence_id",
+        "first_offset + (rank - first_rank) % copies * length AS offset",
     )
 
 

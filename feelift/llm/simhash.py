@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feelift.llm.hamming_join import hamming_links
 from feelift.llm.text import whole_text, word_chunks
 from feelift.operators.components import connected_components
-from feelift.operators.joins import join_back
+from feelift.operators.joins import KeyFilter, join_back
 from feelift.sources.scratch import materialize, stage
 from feelift.sources.shipping import ship_library
 
@@ -58,14 +58,20 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Of each group of ``group_near_duplicates``, the one row with the smallest ``doc_id``, unchanged.
 
-    Null ids come last, and a row that is repeated stays once.
+    Null ids come last, and a row that is repeated stays once. Of rows that differ only in further columns, the one
+    stays in which those come first as JSON. Texts that a Bloom filter of bounded size shows to be alone in their
+    group pass without being shuffled.
     """
-    _, groups = _members_and_groups(documents, shingle_words, max_distance)
+    members, groups = _members_and_groups(documents, shingle_words, max_distance)
+    in_company = KeyFilter(join_back(members, groups.where("NOT alone"), ["fingerprint"]), ["doc_id"])
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     # Plain keys that are never null let the join and the removal of repeats share one shuffle of the texts.
     keys = {"id_or_zero": F.zeroifnull("member.doc_id"), "row_hash": F.col("member.row_hash")}
     kept = groups.groupBy("component").agg(F.min("first").alias("member")).withColumns(keys).select(*keys)
-    rows = documents.select(_member().alias("member"), F.struct("*").alias("row")).withColumns(keys)
-    return rows.join(kept, list(keys)).dropDuplicates(list(keys)).select("row.*")
+    doubtful = in_company.thin_out(rows).select(_member().alias("member"), "row").withColumns(keys)
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    chosen = doubtful.join(kept, list(keys)).groupBy(*keys).agg(first)
+    return chosen.select("row.*").union(in_company.strangers(rows).select("row.*"))
 
 
 def _member() -> Column:
@@ -74,7 +80,8 @@ def _member() -> Column:
 
 
 def _members_and_groups(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint; and each distinct fingerprint's ``first`` member and ``component``."""
+    """Each row's fingerprint; and each distinct fingerprint's ``first`` member, ``component``, and
+    whether that member is ``alone`` in it."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     ship_library(documents.sparkSession)
@@ -85,8 +92,11 @@ def _members_and_groups(documents: DataFrame, shingle_words: int, max_distance:
 
     hashed = fingerprints(whole_text().cast("binary")).alias("fingerprint")
     members = stage(documents.select(_member().alias("member"), hashed), "fingerprints")
-    distinct = stage(members.groupBy("fingerprint").agg(F.min("member").alias("first")), "distinct-fingerprints")
+    distinct = members.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("copies"))
+    distinct = stage(distinct, "distinct-fingerprints")
     links = materialize(hamming_links(distinct.selectExpr("fingerprint AS value"), max_distance))
     groups = distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
-    groups = groups.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    groups = groups.selectExpr(
+        "fingerprint", "first", "ifnull(component, fingerprint) AS component", "copies = 1 AND node IS NULL AS alone"
+    )
     return members.select("member.doc_id", "fingerprint"), groups

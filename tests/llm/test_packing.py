@@ -2,16 +2,17 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
 
 from feelift.llm import queries
 from feelift.llm.bin_packing import best_fit_decreasing, plan_bins, reduce_by_dominance
-from feelift.llm.packing import assemble_sequences, cut_into_pieces, pack
+from feelift.llm.packing import assemble_sequences, cut_into_pieces, pack, pack_in_groups
 from feelift.llm.tokens import Vocabulary
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, plain_ids, prose
+from tests.metrics import rows_moved
 
 
 @cache
@@ -110,3 +111,25 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_documents):
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
     assert sum(row.length for row in pieces) == (tokens := sum(map(len, ids.values())))
     assert assert_gapless(pieces, 2048) <= 1.01 * tokens / 2048
+
+
+def test_packing_in_groups_moves_the_ids_once_and_leaves_whole_sequences_in_a_row(spark):
+    rows = [(doc_id, prose(doc_id, doc_id * 7 % 900)) for doc_id in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = cut_into_pieces(table, Vocabulary.from_file(), 1024, compact=True)
+    with rows_moved(spark) as moved:
+        packed = pack_in_groups(pieces, 1024, tokens_per_group=200_000).collect()
+    tokens = sum(row.length for row in packed)
+    assert moved["shuffled_bytes"] < 1.2 * 2 * tokens
+
+    sequences = [list(members) for _, members in groupby(packed, lambda row: row.sequence_id)]
+    assert len(sequences) == len({row.sequence_id for row in packed}) <= 1.03 * tokens / 1024
+    for members in sequences:
+        *offsets, end = accumulate((row.length for row in members), initial=0)
+        assert [row.offset for row in members] == offsets and end <= 1024
+    ids = defaultdict(list)
+    for row in sorted(packed):
+        own = np.frombuffer(row.token_ids, "<u2")
+        assert row.ids_crc32 == zlib.crc32(own.astype("<u4"))
+        ids[row.doc_id] += own.tolist()
+    assert ids == {doc_id: plain_ids(text) for doc_id, text in rows}

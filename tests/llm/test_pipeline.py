@@ -1,3 +1,7 @@
+import shutil
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -17,7 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, sampl
 
     assert not kept & leaked and len({groups[doc_id] for doc_id in kept}) == len(kept)
     assert len(kept & junk) <= 0.05 * len(junk) and len(kept & clean) >= 0.99 * len(clean)
-    assert sum(len(row.token_ids) for row in packed) == 4 * sum(len(plain_ids(texts[doc_id])) for doc_id in kept)
+    ids = np.frombuffer(b"".join(row.token_ids for row in sorted(packed)), "<u2")
+    assert ids.tolist() == [token for doc_id in sorted(kept) for token in plain_ids(texts[doc_id])]
 
 
 def test_a_resumed_run_repeats_only_stages_that_are_missing_or_stale(spark, sample_dir, tmp_path, monkeypatch, capsys):
@@ -43,6 +48,21 @@ def test_a_resumed_run_repeats_only_stages_that_are_missing_or_stale(spark, samp
     assert capsys.readouterr().out.endswith("first: 5 rows\nsecond: 3 rows\n")
 
 
+def test_resuming_notices_another_benchmark_or_threshold(spark, sample_dir, tmp_path, monkeypatch):
+    def resumed_runs() -> int:
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume=True)
+        return len(list((tmp_path / "out" / "first").iterdir()))
+
+    for name in ("documents", "labels", "benchmark"):
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lambda spark, docs, _: docs.limit(1))])
+    assert [resumed_runs(), resumed_runs()] == [1, 1]
+    pq.write_table(pq.read_table(f"{sample_dir}/benchmark.parquet")[:5], tmp_path / "benchmark.parquet")
+    assert resumed_runs() == 2
+    monkeypatch.setattr(queries, "QUALITY_THRESHOLD", 0.9)
+    assert resumed_runs() == 3
+
+
 def test_results_are_plain_parquet_folders_that_later_runs_leave_alone(spark, sample_dir, tmp_path, monkeypatch):
     for rows in (5, 3):
         monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lambda spark, docs, _, rows=rows: docs.limit(rows))])
@@ -52,9 +72,14 @@ def test_results_are_plain_parquet_folders_that_later_runs_leave_alone(spark, sa
 
 @pytest.mark.parametrize("name, step", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, sample_dir, name, step):
-    table = documents(spark, ODD_DOCUMENTS, extra=("score", "fingerprint", "row", "spans", "length", "offset"))
+    good = queries.read_table(spark, sample_dir, "labels").where("quality = 1")
+    good = queries.read_table(spark, sample_dir, "documents").join(good, "doc_id").orderBy("doc_id").first().text
+    long_text = f"{good}\n" * (1_000_000 // len(good))
+    extra = ("score", "fingerprint", "row", "spans", "length", "offset", "group", "filter_word")
+    table = documents(spark, [*ODD_DOCUMENTS, (1, long_text), (1, long_text)], extra=extra)
     result = step(spark, table, sample_dir)
-    kept = [row.doc_id for row in result.collect()]
+    kept = [row.doc_id for row in result.collect() if not getattr(row, "piece", 0)]
+    assert kept.count(1) == (1 if step is corpus_pipeline.remove_near_duplicates else 2)
     assert step is corpus_pipeline.pack_sequences or result.dtypes == table.dtypes
     assert (9001 in kept) == (step is not corpus_pipeline.filter_by_quality)
     assert step(spark, table.limit(0), sample_dir).collect() == []
