@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 
 from feelift.llm import queries
 from feelift.llm.decontamination import drop_contaminated
-from feelift.llm.packing import cut_into_pieces, pack
+from feelift.llm.packing import cut_into_pieces, pack_in_groups
 from feelift.llm.quality import keep_good_documents
 from feelift.llm.simhash import drop_near_duplicates
 from feelift.llm.tokens import Vocabulary
 from feelift.session import build_session
-from feelift.sources.files import FileSystem
+from feelift.sources.files import FileSystem, stamp_of_files
 from feelift.sources.scratch import new_folder
 
 _MADE_FROM = "_MADE_FROM"  # a file that marks a result as finished and names its input
@@ -44,9 +45,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence. A null text is only its end id."""
-    pieces = cut_into_pieces(docs, Vocabulary.from_file(), queries.SEQUENCE_LENGTH)
-    packed = pack(pieces, queries.SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("token_ids"))
+    """One row per piece, with its compact token ids, in order of sequence. A null text is only its end id."""
+    pieces = cut_into_pieces(docs, Vocabulary.from_file(), queries.SEQUENCE_LENGTH, compact=True)
+    packed = pack_in_groups(pieces, queries.SEQUENCE_LENGTH)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
@@ -63,15 +64,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume:
 
     A result is the plain folder ``<stage>/<attempt>-<id>`` in ``output_dir``, or in a new folder under
     ``spark.checkpoint.dir``; none is ever overwritten. With ``resume``, a finished stage is kept if it was made
-    from the same folder, whose tables are taken to be unchanged, or from the very result that now precedes it.
+    from the same files and parameters, and from the very result that now precedes it.
     """
     return _run_stages(spark, sf_dir, output_dir, resume)[-1]
 
 
+def _stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes with any file that the stages read, and with their parameters."""
+    files = stamp_of_files(*(queries.read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")))
+    parameters = {name: value for name, value in vars(queries).items() if isinstance(value, int | float)}
+    return f"{files} {zlib.crc32(Vocabulary.from_file().definition.encode())} {parameters}"
+
+
 def _run_stages(spark: SparkSession, sf_dir: str, output_dir: str | None, resume: bool) -> list[DataFrame]:
     root = new_folder(spark, "corpus") if output_dir is None else str(output_dir).rstrip("/")
     files, results = FileSystem(spark, root), []
-    docs, origin = queries.read_table(spark, sf_dir, "documents"), str(sf_dir).rstrip("/")
+    docs, origin = queries.read_table(spark, sf_dir, "documents"), _stamp(spark, sf_dir)
     for name, step in STAGES:
         attempts = [entry for entry in files.names(f"{root}/{name}") if entry.partition("-")[0].isdecimal()]
         result = max((each for each in attempts if files.exists(f"{root}/{name}/{each}/{_MADE_FROM}")), default=None)
