@@ -8,7 +8,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-from feelift.llm.html_names import Purpose, general_names, purpose_of, words_of
+from feelift.llm.html_names import FURNITURE_WORDS, Purpose, general_names, purpose_of, words_of
 
 # HTML's own kinds of element.
 CONTAINERS = frozenset("article aside center details div footer form header main nav section td".split())
@@ -87,10 +87,11 @@ def _read_names(element: Element, attrs: dict[str, str | None]) -> None:
     purposes = {name: purpose_of(name, may_be_title=tag == "section") for name in ids}
     purposes |= {name: purpose_of(name) for name in (*classes, attrs.get("role") or "")}
     element.step = ".".join((tag, *classes)) if classes else "#".join((tag, *ids))
-    element.purpose = max(element.purpose, *purposes.values())
     unmarked = (name for name, purpose in purposes.items() if purpose < Purpose.FURNITURE)
     element.words = frozenset(word for name in unmarked for word in words_of(name))
-    element.is_header |= any("header" in words_of(name) for name in purposes)
+    element.is_header |= any(FURNITURE_WORDS.intersection(words_of(name)) == {"header"} for name in purposes)
+    if not (tag in HEADINGS and element.is_header):
+        element.purpose = max(element.purpose, *purposes.values())
 
 
 class _OutlineParser(HTMLParser):

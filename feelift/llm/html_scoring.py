@@ -149,10 +149,10 @@ def _layers(elements: list[Element]) -> dict[Element, int | None]:
 
 
 def _headline_holder(block: Block) -> Element:
-    """The element that a block counts to. The headings in an article's own header count to the article."""
+    """The element that a block counts to. The headings in an article's own header count to what holds that."""
     header = block.holder.parent
     if block.is_heading and header.is_header and (header.parent.tag == "section" or _markup_factor(header.parent) > 1):
-        return header.parent
+        return header.outer
     return block.holder
 
 

@@ -94,6 +94,8 @@ def test_names_that_only_sound_like_furniture_delete_nothing_and_comments_go(spa
         f'<div class=content-sidebar-wrap><div class=entry><p>{BODY}</div><div class=sidebar>{other}': [BODY],
         f'<h1>T</h1><article class="post comments-open"><p>{BODY}': [BODY],
         f'<article class="post sponsored"><p>{BODY}<p class=ad>Buy</article><footer>{BODY * 3}': [BODY],
+        f'<article><h2 class="section-header">T</h2><p>{BODY}<div class=comments-header><h3>2 comments</h3></div>'
+        "<ol class=commentlist><li><header><h4>A reader</h4></header></ol>": ["T", BODY],
         f"<form><article><p>{BODY}</article></form>": [BODY],
         f'<article><p>{BODY}<section id="related-work">a</section><section id="binary-search">b</section>'
         '<section id="code-comments">c</section><div class="cookie-dough">d</div>': [BODY, *"abcd"],
