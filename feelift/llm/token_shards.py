@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from feelift.llm.feistel import FeistelPermutation
 from feelift.llm.tokens import EncodedDocuments, Vocabulary, map_encoded
-from feelift.operators.joins import broadcast_if_small
+from feelift.operators.joins import broadcast_if_small, flag_matches
 from feelift.operators.ranks import with_total_before
 from feelift.sources.files import FileSystem
 from feelift.sources.scratch import materialize_and_measure, stage
@@ -90,10 +90,11 @@ def write_training_shards(
 ) -> DataFrame:
     """Write the shards to a new folder that both Spark and PyArrow can reach, and return its ``sequences`` table.
 
-    With distinct ids, the bytes depend only on the documents and the parameters, so a task that is run
-    again writes the same file. The last sequence of the stream is padded with end ids. A null or empty text
-    is just its end id. Rows with a null or repeated ``doc_id`` are each written once, at no fixed place.
-    Other columns are ignored, and no rows give a manifest without shards.
+    The bytes depend only on the documents and the parameters, so a task that is run again writes the same
+    file. The last sequence of the stream is padded with end ids. A null or empty text is just its end id, and
+    a long one spans as many sequences as it needs. Every row is written, also a repeated one. Null ids come
+    first, and rows with equal ids follow the signed ``xxhash64`` of their stored token ids. Other columns are
+    ignored, and no rows give a manifest without shards.
     """
     if sequence_length < 1 or sequences_per_shard < 1:
         raise ValueError("sequences and shards cannot be empty")
@@ -160,13 +161,34 @@ def _stream(documents: DataFrame, vocabulary: Vocabulary, dtype: str) -> tuple[D
 
     schema = "doc_id long, row_in_run long, start_in_run long, length long, ids binary"
     rows = map_encoded(documents, vocabulary, with_runs, schema)
-    rows = stage(rows.withColumn("run", F.monotonically_increasing_id() - F.col("row_in_run")), "token-ids")
-    runs = rows.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.sum("length").alias("tokens"))
-    runs = runs.repartitionByRange("first_id", "run").withColumn("id_range", F.spark_partition_id())
-    runs, tokens = materialize_and_measure(runs, F.zeroifnull(F.sum("tokens")))
-    starts = with_total_before(runs, "run_start", F.col("tokens"), [], F.col("id_range"), ["first_id", "run"])
-    placed = rows.join(broadcast_if_small(starts.select("run", "run_start")), "run")
-    return placed.selectExpr("doc_id", "run_start + start_in_run AS start", "length", "ids"), tokens
+    run = F.monotonically_increasing_id() - F.col("row_in_run")
+    rows = stage(rows.withColumns({"run": run, "tie_breaker": F.xxhash64("ids")}), "token-ids")
+
+    order = ["first_id", "tie_breaker", "run", "row_in_run"]
+    stretches = _stretches(rows).repartitionByRange(*order).withColumn("id_range", F.spark_partition_id())
+    stretches, tokens = materialize_and_measure(stretches, F.zeroifnull(F.sum("tokens")))
+    starts = (
+        with_total_before(stretches, "start", F.col("tokens"), [], F.col("id_range"), order)
+        .groupBy("run")
+        .agg(F.sort_array(F.collect_list(F.struct("row_in_run", "start")))["start"].alias("starts"))
+    )
+    start = "if(size(starts) = 1, starts[0] + start_in_run, starts[int(row_in_run)]) AS start"
+    return rows.join(broadcast_if_small(starts), "run").selectExpr("doc_id", start, "length", "ids"), tokens
+
+
+def _stretches(rows: DataFrame) -> DataFrame:
+    """What stays together in the stream: a whole run, or each single row of a run with a null or repeated id.
+
+    A run never outgrows the batch that it was encoded in, which bounds its number of stretches.
+    """
+    tied = rows.groupBy(F.col("doc_id").alias("tied_id")).count().where("count > 1 OR tied_id IS NULL")
+    broken = rows.join(tied, F.expr("doc_id <=> tied_id"), "semi").select("run")
+    own = (F.when(F.col("broken"), F.col(name)).alias(name) for name in ("row_in_run", "tie_breaker"))
+    return (
+        flag_matches(rows, broken, ["run"], "broken")
+        .groupBy("run", *own)
+        .agg(F.min("doc_id").alias("first_id"), F.sum("length").alias("tokens"))
+    )
 
 
 def _parcels(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 
 from feelift.llm import queries
 from feelift.llm.feistel import FeistelPermutation
@@ -62,6 +63,22 @@ def test_odd_rows_and_a_very_long_text_can_be_read_back(spark, tmp_path):
     assert in_any_order(found) == in_any_order((doc_id, plain_ids(text)) for doc_id, text in rows)
 
 
+def test_null_and_repeated_ids_have_one_place_however_the_input_is_stored(spark, tmp_path):
+    consecutive = [(doc_id, prose(doc_id, 5 + doc_id % 7)) for doc_id in [-2, -1, *range(1, 40), *range(50, 70)]]
+    without_id = [(None, prose(seed, 6)) for seed in (100, 101)]
+    one_hot_id = [(20, prose(seed % 25, 4)) for seed in range(30)]
+    rows = [*consecutive[:2], without_id[0], *consecutive[2:], *one_hot_id, *consecutive[5:9], without_id[1]]
+
+    def place(row: tuple) -> tuple:
+        digest = xxhash.xxh64_digest(np.array(plain_ids(row[1]), "<u2"), seed=42)
+        return row[0] is not None, row[0] or 0, int.from_bytes(digest, signed=True)
+
+    expected = [token for _, text in sorted(rows, key=place) for token in plain_ids(text)]
+    in_order = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for name, table in {"in order": in_order, "scattered": documents(spark, rows[::-1], 5)}.items():
+        assert stream_of(tmp_path / name, write(table, tmp_path / name)) == expected
+
+
 def test_no_documents_and_a_folder_that_is_taken(spark, tmp_path):
     assert write(documents(spark, []), tmp_path) == [] == list(read_sequences(str(tmp_path)))
     with pytest.raises(FileExistsError):
