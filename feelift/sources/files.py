@@ -59,6 +59,10 @@ class FileSystem:
     def remove(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Remove an existing folder when the application ends, unless it is killed."""
+        self._hadoop.deleteOnExit(self._path(folder))
+
 
 def stamp_of_files(*tables: DataFrame) -> str:
     """A text that changes with the name, size or time of any file of the tables.

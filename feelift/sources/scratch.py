@@ -60,7 +60,11 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: smaller, read column by column, and of a size that Spark knows."""
+    """Like ``materialize``, but as Parquet: smaller, read column by column, and of a size that Spark knows.
+
+    The folder that this makes is removed when the application ends.
+    """
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder, compression="zstd")
+    FileSystem(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
