@@ -28,7 +28,8 @@ class CatalogStore:
 
     Every write goes to a new folder, and one change in the catalog then points the table at it. A reader finds
     all the old rows or all the new ones, and a failed write changes nothing. No file is ever removed, so queries
-    that are running can finish. Only if the columns or buckets change is the table dropped and made anew.
+    that are running can finish. Only if the columns or buckets change does the swap take two renames, of which
+    the first is undone if the second fails.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None) -> None:
@@ -70,12 +71,27 @@ class CatalogStore:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
             else:
                 self._set_property(draft, _LAYOUT, layout)
-                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-                self.spark.sql(f"ALTER TABLE {self._table(draft)} RENAME TO {table}")
+                self._swap(name, draft, f"{name}_replaced_{write_id}")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._table(draft)}")
         self.set_labels(name, labels or {})
 
+    def _swap(self, name: str, draft: str, aside: str) -> None:
+        """Give the draft the table's name. The earlier table stays in the catalog until that has succeeded."""
+        earlier = self.exists(name)
+        if earlier:
+            self._rename(name, aside)
+        try:
+            self._rename(draft, name)
+        except BaseException:
+            if earlier:
+                self._rename(aside, name)
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._table(aside)}")
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._table(name)} RENAME TO {self._table(new_name)}")
+
     def _table(self, name: str) -> str:
         return f"{self._namespace}.{_identifier(name)}"
 

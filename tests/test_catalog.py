@@ -89,3 +89,24 @@ def test_publishing_again_replaces_every_table_and_a_failure_keeps_the_report(sp
     assert set(found) == {*TABLES, REPORT} and spark.table(f"{namespace}.unrelated").count() == 7
     assert found["target_groups"] == (ENTITY, 2, 7)
     assert (found["clean_orders"], found[REPORT]) == ((None, 0, 85), (None, 0, 67))
+
+
+def test_a_wider_table_that_cannot_take_its_name_leaves_the_old_one(spark, namespace, tmp_path, monkeypatch):
+    named = CatalogStore(spark, namespace, str(tmp_path))
+    named.write("report", spark.range(3), labels={"made": "first"})
+    run_sql = spark.sql
+
+    def refuse_to_rename_drafts(statement: str):
+        if "_draft_" in statement and "RENAME TO" in statement:
+            raise ConnectionError("the metastore is unreachable")
+        return run_sql(statement)
+
+    wider = spark.range(5).selectExpr("id", "1 AS added")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(spark, "sql", refuse_to_rename_drafts)
+        named.write("report", wider, labels={"made": "second"})
+    assert (named.read("report").count(), named.labels("report")) == (3, {"made": "first"})
+
+    named.write("report", wider, labels={"made": "second"})
+    assert (sorted(named.read("report").collect()), named.labels("report")) == (wider.collect(), {"made": "second"})
+    assert [table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary] == ["report"]
