@@ -12,7 +12,7 @@ from feelift.sources.store import Labels, Partition, TableStore
 from feelift.terms import DAY
 
 
-def unseen(store: TableStore, name: str, rows: DataFrame, partition_by: Partition) -> DataFrame:
+def _unseen(store: TableStore, name: str, rows: DataFrame, partition_by: Partition) -> DataFrame:
     """The distinct rows that a table does not have yet. Only the partitions that they fall in are scanned."""
     if not store.exists(name):
         return rows.distinct()
@@ -28,6 +28,6 @@ def enter_in_ledger(store: TableStore, ledger: str, entries: DataFrame, labels:
     """
     if store.labels(ledger) != labels:
         store.remove_replaced(ledger)
-        new = unseen(store, ledger, entries, DAY)
+        new = _unseen(store, ledger, entries, DAY)
         store.append(ledger, new.withColumn("batch", F.lit(labels["batch"])), DAY, labels)
     return store.read(ledger, store.last_written(ledger)).where(F.col("batch") == labels["batch"]).drop("batch")

@@ -2,87 +2,72 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.time import MINUTE, utc_day
-from feelift.operators.joins import among
 from feelift.operators.pricing import QUOTED_VENDORS
-from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, TableStore
-from feelift.streaming.ledger import enter_in_ledger, unseen
 from feelift.streaming.sink import maintain
-from feelift.terms import DAY
 
 ORDER_QUOTES = "live_order_quotes"
 LOOKBACK = 30 * MINUTE
 
-_LEDGER = f"{ORDER_QUOTES}_ledger"
 _SESSION_VENDOR = ["session_id", "vendor_code", "entity_id"]
 
 
 def stream_order_quotes(
     session_orders: DataFrame, pricing_logs: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append each pair of an order and a quote for its session and vendor from the 30 minutes before it.
+    """Append each pair of ``order_quotes`` once, under the day of the order.
 
-    Both sides wait in a ledger, so either may come first. A batch's new orders fetch only the stored
-    quotes that can match them, and its new quotes only such orders. Pairs are stored by the day of the order.
+    Both sides wait in the state of Spark's stream-stream join, so either may come first, and by any margin.
     """
-    orders = session_orders.selectExpr(
-        "entity_id",
-        "dps_sessionid AS session_id",
-        "vendor_id AS vendor_code",
-        "order_placed_at AS at",
-        "scheme_id",
-        "order_id",
-    )
-    calls = pricing_logs.selectExpr(
-        "entity_id", "customer.session.id AS session_id", "created_at AS at", *QUOTED_VENDORS.lists()
-    )
-    quotes = QUOTED_VENDORS.unnest(calls).select(*_SESSION_VENDOR, "at", "scheme_id")
-    both = orders.unionByName(quotes, allowMissingColumns=True).dropna(subset=_SESSION_VENDOR)
 
-    def apply(batch: DataFrame, labels: Labels) -> None:
-        new = _slotted(enter_in_ledger(store, _LEDGER, batch.withColumn(DAY, utc_day("at")), labels))
-        days = map(date.fromisoformat, store.last_written(_LEDGER))
-        nearby = store.read(_LEDGER, {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
-        earlier = _slotted(nearby.where(F.col("batch") < labels["batch"]).drop("batch"))
-        pairs = _matches(materialize(new.unionByName(among(earlier, _partner_keys(new)))))
-        day = utc_day("order_placed_at")
-        store.append(ORDER_QUOTES, unseen(store, ORDER_QUOTES, pairs, day), day, labels)
+    def append(pairs: DataFrame, labels: Labels) -> None:
+        store.append(ORDER_QUOTES, pairs, utc_day("order_placed_at"), labels)
+
+    return maintain(store, ORDER_QUOTES, order_quotes(session_orders, pricing_logs), append, every)
 
-    return maintain(store, ORDER_QUOTES, both, apply, every)
 
+def order_quotes(session_orders: DataFrame, pricing_logs: DataFrame) -> DataFrame:
+    """The distinct pairs of an order and a quote for its session and vendor from the 30 minutes before it.
 
-def _slotted(entries: DataFrame) -> DataFrame:
-    """Joining on a time slot as well keeps an order from meeting every quote of a session that never ends."""
-    return entries.withColumns({"slot": F.floor(F.unix_micros("at") / LOOKBACK), "is_order": F.isnotnull("order_id")})
+    It takes two tables or two streams. Null keys never match. Repeats go before the join, so they cannot multiply,
+    and joining on a time slot as well keeps an order from meeting every quote of a session that never ends.
+    """
+    own_slot = _slot("order_placed_at")
+    orders = _orders(session_orders).withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+    quotes = _quotes(pricing_logs).withColumn("slot", _slot("quoted_at"))
+    return (
+        orders.join(quotes, [*_SESSION_VENDOR, "slot"])
+        .where((F.unix_micros("order_placed_at") - F.unix_micros("quoted_at")).between(0, LOOKBACK))
+        .select("entity_id", "order_id", "order_placed_at", "order_scheme_id", "quoted_at", "quoted_scheme_id")
+        .dropDuplicates()
+        .withColumn("same_scheme", F.expr("(order_scheme_id = quoted_scheme_id) IS TRUE"))
+    )
 
 
-def _partner_keys(entries: DataFrame) -> DataFrame:
-    """An order's quotes lie in its own slot or the one before; a quote's orders in its own or the next."""
-    slots = "explode(array(slot, slot + if(is_order, -1, 1))) AS slot"
-    return entries.selectExpr(*_SESSION_VENDOR, slots, "NOT is_order AS is_order")
+def _slot(time: str) -> Column:
+    return F.floor(F.unix_micros(time) / LOOKBACK)
 
 
-def _matches(entries: DataFrame) -> DataFrame:
-    orders = entries.where("is_order").selectExpr(
-        *_SESSION_VENDOR,
-        "explode(array(slot - 1, slot)) AS slot",
+def _orders(session_orders: DataFrame) -> DataFrame:
+    orders = session_orders.selectExpr(
+        "dps_sessionid AS session_id",
+        "vendor_id AS vendor_code",
+        "entity_id",
         "order_id",
-        "at AS order_placed_at",
+        "order_placed_at",
         "scheme_id AS order_scheme_id",
     )
-    quotes = entries.where("NOT is_order").selectExpr(
-        *_SESSION_VENDOR, "slot", "at AS quoted_at", "scheme_id AS quoted_scheme_id"
-    )
-    return (
-        orders.join(quotes, [*_SESSION_VENDOR, "slot"])
-        .where((F.unix_micros("order_placed_at") - F.unix_micros("quoted_at")).between(0, LOOKBACK))
-        .select("entity_id", "order_id", "order_placed_at", "order_scheme_id", "quoted_at", "quoted_scheme_id")
-        .withColumn("same_scheme", F.expr("(order_scheme_id = quoted_scheme_id) IS TRUE"))
+    return orders.dropna(subset=_SESSION_VENDOR).dropDuplicates()
+
+
+def _quotes(pricing_logs: DataFrame) -> DataFrame:
+    calls = pricing_logs.selectExpr(
+        "entity_id", "customer.session.id AS session_id", "created_at AS quoted_at", *QUOTED_VENDORS.lists()
     )
+    quotes = QUOTED_VENDORS.unnest(calls).selectExpr(*_SESSION_VENDOR, "quoted_at", "scheme_id AS quoted_scheme_id")
+    return quotes.dropna(subset=_SESSION_VENDOR).dropDuplicates()

@@ -35,6 +35,9 @@ def maintain(
         if number > applied:
             store.remove_replaced(name)
             apply(batch, {"batch": number, **parameters})
+        else:
+            # Spark commits the state of a stream only for a batch whose rows have all been computed.
+            batch.write.format("noop").mode("append").save()
 
     return resumable(store, name, stream, every).foreachBatch(apply_once).start()
 

@@ -135,7 +135,7 @@ def test_scheme_monitor(rough_ride, static, messy_rows):
     assert_rows(live, [(*hour, total, wrong[hour], wrong[hour] / total) for hour, total in shown.items()])
 
 
-def test_order_quotes(rough_ride, messy_rows):
+def test_order_quotes(rough_ride, messy_rows, static):
     shown, pairs = defaultdict(set), set()
     for call in messy_rows("pricing_logs"):
         for vendor in call["vendors"] or []:
@@ -151,6 +151,7 @@ def test_order_quotes(rough_ride, messy_rows):
 
     live = rough_ride(quotes.stream_order_quotes, quotes.ORDER_QUOTES, "session_orders", "pricing_logs")
     assert_rows(live, pairs)
+    assert_rows(quotes.order_quotes(static.sources["session_orders"], static.sources["pricing_logs"]), pairs)
 
 
 def test_device_activity(rough_ride_in_state, messy_rows):
@@ -204,6 +205,18 @@ def test_a_quote_from_before_midnight_meets_its_order_once_whichever_comes_first
         assert by(store.read(quotes.ORDER_QUOTES), "order_id", "quoted_scheme_id same_scheme") == {1: (11, False)}
 
 
+def test_copies_of_a_quote_wait_once_in_the_join_for_an_order_that_is_a_month_late(market, deliver, store):
+    copies = [market.call(session, {"a": 11}, when=at(minutes=5)) for session in ("s", "other")] * 50
+    newest = market.call("newest", {"a": 12}, when=at(days=30))
+    deliver(quotes.stream_order_quotes, session_orders=[], pricing_logs=[*copies, newest])
+    mapped_twice = [market.order(1, when=at(minutes=20), dps_sessionid=session) for session in ("s", "other")]
+    query = deliver(quotes.stream_order_quotes, session_orders=mapped_twice * 3, pricing_logs=[])
+    (join,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "symmetricHashJoin"]
+    distinct_quotes, slots_per_order = 3, 2
+    assert (join.numRowsTotal, join.numRowsDroppedByWatermark) == (distinct_quotes + 2 * slots_per_order, 0)
+    assert [(row.order_id, row.quoted_scheme_id) for row in store.read(quotes.ORDER_QUOTES).collect()] == [(1, 11)]
+
+
 def test_last_prices_leave_no_row_behind_in_the_partition_of_an_earlier_day(market, deliver, store):
     job = partial(prices.stream_last_price, static=market.tables())
     for days in (0, 5):
