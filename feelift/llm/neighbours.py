@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feelift.llm.arrays import lists, records
+from feelift.llm.arrays import lists, records, totals_before
 from feelift.llm.prefix_forest import MAX_TREES, SALT_BITS, TREE_SHIFT, Forest, TreeRange
 from feelift.sources.scratch import stage
 from feelift.sources.shipping import ship_library
@@ -58,12 +59,14 @@ def nearest_neighbours(
     ship_library(vectors.sparkSession)
     wanted = k + 1  # one of them may be the query itself
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    vectors = _usable(vectors).withColumn("place", place).where(F.col("place") <= wanted).drop("place")
+    single_precision = all(dict(rows.dtypes)["embedding"] == "array<float>" for rows in (vectors, queries))
+    dtype = np.dtype("<f4" if single_precision else "<f8")
+    vectors = _usable(vectors, dtype).withColumn("place", place).where(F.col("place") <= wanted).drop("place")
     vectors = stage(vectors, "vectors")
-    askers = stage(_usable(queries), "queries")
+    askers = stage(_usable(queries, dtype), "queries")
     distinct = stage(askers.groupBy("embedding").agg(F.min("vec_id").alias("query_id")), "distinct-queries")
 
-    index, no_floor = _Index(vectors, trees, seed, rows_per_range), F.lit(-math.inf)
+    index, no_floor = _Index(vectors, dtype, trees, seed, rows_per_range), F.lit(-math.inf)
     descent = index.search(distinct.withColumn("floor", no_floor), wanted, recall=None)
     floors = _best(descent, wanted).where(F.col("rank") == wanted).selectExpr("query_id", "score AS floor")
     floored = distinct.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
@@ -83,10 +86,9 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
 class _Index:
     """The trees of a forest as one row per range. All searches in one plan share the shuffle that builds them."""
 
-    def __init__(self, vectors: DataFrame, trees: int, seed: int, rows_per_range: int) -> None:
-        norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
-        count, scale = vectors.agg(F.count("*"), F.max(norm)).first()
-        self._forest, self._block_size = Forest(trees, scale or 1.0, seed), rows_per_range
+    def __init__(self, vectors: DataFrame, dtype: np.dtype, trees: int, seed: int, rows_per_range: int) -> None:
+        count, scale = vectors.agg(F.count("*"), F.max("norm")).first()
+        self._forest, self._dtype, self._block_size = Forest(trees, scale or 1.0, seed), dtype, rows_per_range
 
         ranges_per_tree = min(count // rows_per_range + 1, MAX_RANGES // trees)
         drawn = F.pmod(F.hash("vec_id"), F.lit(count // (_SAMPLED_PER_RANGE * ranges_per_tree) + 1)) == 0
@@ -103,11 +105,12 @@ class _Index:
 
     def search(self, queries: DataFrame, k: int, recall: float | None) -> DataFrame:
         """What each query finds in each range that it ascends to; or, without ``recall``, descends to."""
+        dtype = self._dtype
 
         def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for entries, routes in zip(batch["entries"], batch["routes"]):
-                    yield from _search_block(entries.values, routes.values, k, descend=recall is None)
+                    yield from _search_block(entries.values, routes.values, dtype, k, descend=recall is None)
 
         block = F.floor(F.row_number().over(Window.partitionBy("range").orderBy("low", "query_id")) / self._block_size)
         blocks = (
@@ -124,12 +127,12 @@ class _Index:
 
     def _entries(self, vectors: DataFrame) -> DataFrame:
         """Each vector once per tree, with its ``key`` there."""
-        forest = self._forest
+        forest, dtype = self._forest, self._dtype
 
         @F.arrow_udf("array<long>")
         def keys_of(embeddings: pa.Array) -> pa.Array:
             keys = np.empty((len(embeddings), forest.trees), np.int64)
-            for rows, matrix in _by_length(embeddings).values():
+            for rows, matrix in _by_length(embeddings, dtype).values():
                 keys[rows] = forest.vector_keys(matrix)
             return lists(keys.ravel(), np.arange(len(keys) + 1) * forest.trees)
 
@@ -138,12 +141,12 @@ class _Index:
 
     def _routes(self, queries: DataFrame, recall: float | None) -> DataFrame:
         """Each query once per ``range`` that it must visit, with the ``low`` and ``high`` key that it wants there."""
-        forest, first_keys = self._forest, self._first_keys
+        forest, dtype, first_keys = self._forest, self._dtype, self._first_keys
 
         @F.arrow_udf("array<struct<low: long, high: long, first: int, last: int>>")
         def prefixes_of(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
             bounds = np.empty((2, len(embeddings), forest.trees), np.int64)
-            for rows, matrix in _by_length(embeddings).values():
+            for rows, matrix in _by_length(embeddings, dtype).values():
                 own_floors = floors.to_numpy()[rows]
                 bounds[:, rows] = forest.ascent(matrix, own_floors, recall) if recall else forest.query_keys(matrix)
             (low, high), (first, last) = bounds.reshape(2, -1), _range_of(first_keys.value, bounds.reshape(2, -1))
@@ -153,9 +156,11 @@ class _Index:
         return prefixes.withColumn("range", F.explode(F.sequence("first", "last")))
 
 
-def _search_block(entries: pa.Array, routes: pa.Array, k: int, descend: bool) -> Iterator[pa.RecordBatch]:
-    indexed = _by_length(entries.field("embedding"))
-    for length, (asking, queries) in _by_length(routes.field("embedding")).items():
+def _search_block(
+    entries: pa.Array, routes: pa.Array, dtype: np.dtype, k: int, descend: bool
+) -> Iterator[pa.RecordBatch]:
+    indexed = _by_length(entries.field("embedding"), dtype)
+    for length, (asking, queries) in _by_length(routes.field("embedding"), dtype).items():
         if length not in indexed:
             continue
         rows, vectors = indexed[length]
@@ -178,19 +183,32 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame, dtype: np.dtype) -> DataFrame:
+    """Each id with its ``norm`` and its ``embedding`` as bytes, which Spark copies and compares in one piece."""
+
+    @F.arrow_udf("embedding binary, norm double")
+    def packed(embeddings: pa.Array) -> pa.Array:
+        values = embeddings.flatten().to_numpy().astype(dtype) + 0.0  # the sum turns -0.0 into 0.0
+        bounds = totals_before(embeddings.value_lengths().to_numpy())
+        buffers = [None, pa.py_buffer(bounds * dtype.itemsize), pa.py_buffer(values)]
+        data = pa.Array.from_buffers(pa.large_binary(), len(embeddings), buffers).cast(pa.binary())
+        return records(embedding=data, norm=np.hypot.reduceat(np.abs(values, dtype=np.float64), bounds[:-1]))
+
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return (
         rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max("embedding").alias("embedding"))
+        .select("vec_id", packed("embedding").alias("packed"))
+        .select("vec_id", "packed.*")
     )
 
 
-def _by_length(embeddings: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each length, the numbers of the rows that have it and their vectors as a matrix."""
-    lengths, found = embeddings.value_lengths().to_numpy(), {}
+def _by_length(embeddings: pa.Array, dtype: np.dtype) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length of some packed vectors, the numbers of the rows that have it and their vectors as a matrix."""
+    lengths, found = pc.binary_length(embeddings).to_numpy() // dtype.itemsize, {}
     for length in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == length)
-        found[length] = rows, embeddings.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+        values = np.frombuffer(embeddings.take(rows).buffers()[2], dtype, len(rows) * length)
+        found[length] = rows, values.astype(np.float64).reshape(-1, length)
     return found

@@ -118,6 +118,12 @@ def test_copies_of_one_vector_are_ranked_by_id(spark):
     assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(rows, 100, 3)]
 
 
+def test_queries_in_double_precision_lose_nothing_against_vectors_in_single_precision(spark):
+    vectors = spark.createDataFrame([(1, [0.5, -0.0]), (2, [0.5, 0.0])], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, table_of(spark, [(0, [0.1, 3.0])]), 2, recall=1, trees=1).collect()
+    assert sorted(found) == [(0, 1, 1, 0.05), (0, 2, 2, 0.05)]
+
+
 def test_an_empty_table_on_either_side(spark):
     some, none = table_of(spark, [(1, [1.0])]), table_of(spark, [])
     for vectors, asked in [(some, none), (none, some), (some, some)]:
