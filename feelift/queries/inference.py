@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.inference import calibration, devices, identity, means, raking, resampling
+from feelift.inference import calibration, clustered_rates, devices, identity, means, raking, resampling
 from feelift.plans.tables import ExperimentTables
 from feelift.sources.raw import RawSources
 from feelift.sources.scratch import materialize
@@ -91,3 +91,10 @@ def false_positive_calibration(spark: SparkSession, data_dir: str, config: Exper
     tables = ExperimentTables.read(spark, data_dir, config)
     control = tables.with_sources(app_sessions=tables.sources["app_sessions"].where(f"sessions.variant = '{CONTROL}'"))
     return calibration.false_positive_rates(calibration.split_counts(control.flagged_visits(upper_funnel=True)))
+
+
+def clustered_conversion_test(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
+    """The report's conversion tests with errors that allow for several sessions from one device."""
+    visits = ExperimentTables.read(spark, data_dir, config).flagged_visits(upper_funnel=True)
+    rates = clustered_rates.rates_with_variance(clustered_rates.sessions_per_device(visits))
+    return clustered_rates.clustered_tests(rates)
