@@ -87,8 +87,7 @@ class TableStore:
         marker = self._marker(name)
         rows = self._rows(name, marker)
         if partitions is not None:
-            as_text = F.ifnull(F.col(marker.partition).cast("string"), F.lit(str(None)))
-            rows = rows.where(as_text.isin(*map(str, partitions)))
+            rows = rows.where(_as_text(marker.partition).isin(*map(str, partitions)))
         columns = StructType.fromJson(marker.schema).names
         return rows.selectExpr(*(f"`{column}`" for column in columns if column != _PART))
 
@@ -161,7 +160,7 @@ class TableStore:
         committed = (write <= marker.last_write) & ~write.isin(*marker.failed_writes)
         if marker.replaced:
             first_writes = F.from_json(F.lit(json.dumps(marker.replaced)), "map<string, int>")
-            committed &= write >= F.zeroifnull(first_writes[F.col(marker.partition).cast("string")])
+            committed &= write >= F.zeroifnull(first_writes[_as_text(marker.partition)])
         return rows.where(committed)
 
     def _add(
@@ -194,5 +193,9 @@ class TableStore:
         self._files.publish_text(f"{self.root}/{name}/versions", f"{marker.version}.json", json.dumps(asdict(marker)))
 
 
+def _as_text(partition: str) -> Column:
+    return F.ifnull(F.col(partition).cast("string"), F.lit(str(None)))
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

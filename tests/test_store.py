@@ -80,6 +80,15 @@ def test_a_plain_filter_prunes_the_partitions_and_null_is_one_of_them(store, row
     assert values(store.read("t").where(F.col("day") > day(0))) == [2] and values(store.read("t", [None])) == [3]
 
 
+def test_the_null_partition_can_be_replaced(store, rows):
+    def dated(*pairs):
+        return rows(*pairs).selectExpr("if(value % 2 = 0, created_date, NULL) AS day", "value")
+
+    store.write("t", dated((0, 1), (0, 2)), "day")
+    store.replace_partitions("t", dated((0, 3), (0, 4)), "day", [None])
+    assert values(store.read("t")) == [2, 3, 4]
+
+
 def test_a_store_removes_only_replaced_folders_that_it_wrote_itself(spark, store, rows):
     TableStore(spark, store.root).write("t", rows((0, 0)))
     Path(store.root, "t", "data", "notes").write_text("not written by any store")
