@@ -1,6 +1,6 @@
 """Live tables, kept by Structured Streaming.
 
-No job here has a watermark, since a row counts however late it comes. Last prices and device activity are
+By default no job has a watermark, since a row counts however late it comes. Last prices and device activity are
 streaming aggregations that live in Spark's state, and orders meet their quotes in a stream-stream join.
 The other jobs keep what they must remember in stored tables: a batch only appends to them, and shuffles
 only those stored rows that share a key with it.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,31 +20,41 @@ _SESSION_VENDOR = ["session_id", "vendor_code", "entity_id"]
 
 
 def stream_order_quotes(
-    session_orders: DataFrame, pricing_logs: DataFrame, store: TableStore, every: str | None = None
+    session_orders: DataFrame,
+    pricing_logs: DataFrame,
+    store: TableStore,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of ``order_quotes`` once, under the day of the order.
 
-    Both sides wait in the state of Spark's stream-stream join, so either may come first, and by any margin.
+    Both sides wait in the state of Spark's stream-stream join, so either may come first. By default they wait for
+    ever. With a ``max_delay`` such as "4 days", the state holds only that much of the past, and a row that is
+    further behind the newest of both streams may be dropped; the query's progress counts those.
     """
 
     def append(pairs: DataFrame, labels: Labels) -> None:
         store.append(ORDER_QUOTES, pairs, utc_day("order_placed_at"), labels)
 
-    return maintain(store, ORDER_QUOTES, order_quotes(session_orders, pricing_logs), append, every)
+    return maintain(store, ORDER_QUOTES, order_quotes(session_orders, pricing_logs, max_delay), append, every)
 
 
-def order_quotes(session_orders: DataFrame, pricing_logs: DataFrame) -> DataFrame:
+def order_quotes(session_orders: DataFrame, pricing_logs: DataFrame, max_delay: str | None = None) -> DataFrame:
     """The distinct pairs of an order and a quote for its session and vendor from the 30 minutes before it.
 
     It takes two tables or two streams. Null keys never match. Repeats go before the join, so they cannot multiply,
     and joining on a time slot as well keeps an order from meeting every quote of a session that never ends.
     """
-    own_slot = _slot("order_placed_at")
-    orders = _orders(session_orders).withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
-    quotes = _quotes(pricing_logs).withColumn("slot", _slot("quoted_at"))
+    orders = _distinct(_orders(session_orders), "order_placed_at", max_delay)
+    quotes = _distinct(_quotes(pricing_logs), "quoted_at", max_delay).withColumn("slot", _slot("quoted_at"))
+    placed, own_slot = F.col("order_placed_at"), _slot("order_placed_at")
+    # A stream can be deduplicated by one event time only, so the quote's becomes a plain value after the join.
+    plain_time = F.timestamp_micros(F.unix_micros("quoted_at"))
     return (
-        orders.join(quotes, [*_SESSION_VENDOR, "slot"])
-        .where((F.unix_micros("order_placed_at") - F.unix_micros("quoted_at")).between(0, LOOKBACK))
+        orders.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        .join(quotes, [*_SESSION_VENDOR, "slot"])
+        .where(F.col("quoted_at").between(placed - timedelta(microseconds=LOOKBACK), placed))
+        .withColumn("quoted_at", plain_time)
         .select("entity_id", "order_id", "order_placed_at", "order_scheme_id", "quoted_at", "quoted_scheme_id")
         .dropDuplicates()
         .withColumn("same_scheme", F.expr("(order_scheme_id = quoted_scheme_id) IS TRUE"))
@@ -53,8 +65,13 @@ def _slot(time: str) -> Column:
     return F.floor(F.unix_micros(time) / LOOKBACK)
 
 
+def _distinct(rows: DataFrame, time: str, max_delay: str | None) -> DataFrame:
+    keyed = rows.dropna(subset=_SESSION_VENDOR)
+    return (keyed if max_delay is None else keyed.withWatermark(time, max_delay)).dropDuplicates()
+
+
 def _orders(session_orders: DataFrame) -> DataFrame:
-    orders = session_orders.selectExpr(
+    return session_orders.selectExpr(
         "dps_sessionid AS session_id",
         "vendor_id AS vendor_code",
         "entity_id",
@@ -62,12 +79,10 @@ def _orders(session_orders: DataFrame) -> DataFrame:
         "order_placed_at",
         "scheme_id AS order_scheme_id",
     )
-    return orders.dropna(subset=_SESSION_VENDOR).dropDuplicates()
 
 
 def _quotes(pricing_logs: DataFrame) -> DataFrame:
     calls = pricing_logs.selectExpr(
         "entity_id", "customer.session.id AS session_id", "created_at AS quoted_at", *QUOTED_VENDORS.lists()
     )
-    quotes = QUOTED_VENDORS.unnest(calls).selectExpr(*_SESSION_VENDOR, "quoted_at", "scheme_id AS quoted_scheme_id")
-    return quotes.dropna(subset=_SESSION_VENDOR).dropDuplicates()
+    return QUOTED_VENDORS.unnest(calls).selectExpr(*_SESSION_VENDOR, "quoted_at", "scheme_id AS quoted_scheme_id")

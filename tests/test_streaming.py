@@ -19,7 +19,7 @@ from feelift.streaming.static import StaticCopy
 from feelift.terms import CHECKOUT, PURCHASE, SHOP_PAGE
 from tests.faults import commits_fail, spoil_other_days
 from tests.marketplace import VARIANTS, at, by, day, write_rows
-from tests.metrics import rows_moved
+from tests.metrics import rows_moved, settings
 from tests.sql_check import SqlResults, assert_same_rows
 
 HALF_HOUR = timedelta(minutes=30)
@@ -217,6 +217,27 @@ def test_copies_of_a_quote_wait_once_in_the_join_for_an_order_that_is_a_month_la
     assert [(row.order_id, row.quoted_scheme_id) for row in store.read(quotes.ORDER_QUOTES).collect()] == [(1, 11)]
 
 
+def test_with_a_limit_on_delay_the_join_forgets_old_rows_and_counts_those_too_late(spark, market, deliver, store):
+    def quote(days):
+        return market.call(f"s{days}", {"a": 10}, when=at(days=days))
+
+    def order(days):
+        return market.order(days, when=at(days=days, minutes=30), dps_sessionid=f"s{days}")
+
+    def state_after(orders, calls):
+        job = partial(quotes.stream_order_quotes, max_delay="80 hours")
+        with settings(spark, shuffle_partitions="2"):
+            query = deliver(job, session_orders=list(map(order, orders)), pricing_logs=list(map(quote, calls)))
+        dropped = sum(each.numRowsDroppedByWatermark for batch in query.recentProgress for each in batch.stateOperators)
+        return sum(each.numRowsTotal for each in query.lastProgress.stateOperators), dropped
+
+    # A quote is held against repeats and in the join; an order also in a second slot, and as a pair.
+    per_quote, per_order = 2, 4
+    assert state_after([*range(19), 20], range(21)) == (4 * per_quote + 3 * per_order, 0)
+    assert state_after([5, 19, *range(20, 41)], range(20, 41)) == (4 * per_quote + 4 * per_order, 1)
+    assert by(store.read(quotes.ORDER_QUOTES), "order_id", "same_scheme") == dict.fromkeys(range(41), True)
+
+
 def test_last_prices_leave_no_row_behind_in_the_partition_of_an_earlier_day(market, deliver, store):
     job = partial(prices.stream_last_price, static=market.tables())
     for days in (0, 5):
