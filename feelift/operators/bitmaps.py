@@ -49,9 +49,9 @@ def new_numbers(members: DataFrame, known: DataFrame | None) -> DataFrame:
     else:
         taken = broadcast_if_small(known.groupBy(*_NUMBERING).agg(F.max("number").alias("taken")))
         new = new.join(known, _MEMBER, "anti").join(taken, _NUMBERING, "left")
-    new, count = materialize_and_measure(new, F.count("*"))
-    sections = sections_for(count)
-    section = F.unix_date("first_day").cast("long") * sections + F.pmod(F.xxhash64("member"), F.lit(sections))
+    new, (count, days) = materialize_and_measure(new, F.struct(F.count("*"), F.size(F.collect_set("first_day"))))
+    per_day = sections_for(count) // max(days, 1) + 1
+    section = F.unix_date("first_day").cast("long") * per_day + F.pmod(F.xxhash64("member"), F.lit(per_day))
     numbered = with_total_before(new, "before", F.lit(1), _NUMBERING, section, ["member"])
     return numbered.select(*_MEMBER, (F.zeroifnull("taken") + F.col("before") + 1).alias("number"))
 
@@ -70,16 +70,29 @@ def daily_bitmaps(members: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def counts_between(bitmaps: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
     """The lower funnel's distinct counts for each range of days that has rows. A repeated range counts once."""
+    totals = (F.sum(F.when(F.col("measure") == name, F.col("size")).otherwise(0)).alias(name) for name in LOWER_COUNTS)
+    return united_between(bitmaps, ranges, [*CELL, "measure"]).groupBy(*RANGE, *CELL).agg(*totals)
+
+
+def united_between(
+    bitmaps: DataFrame, ranges: Sequence[DateRange], keys: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
+    """For each range, ``keys`` and bucket, the ``size`` of the union of its days' bitmaps and the total of ``sums``.
+
+    A bitmap is shuffled once however many ranges hold its day, and days that no range holds are not read. The
+    limits of the ranges cut the days into stretches, which are united first, so overlapping ranges share that work.
+    """
     if not ranges or any(start > end for start, end in ranges):
         raise ValueError("need at least one range, and none that ends before it starts")
     listed = ", ".join(f"struct(DATE '{start}', DATE '{end}')" for start, end in sorted(set(map(tuple, ranges))))
-    holding = f"filter(array({listed}), days -> days.col1 <= {DAY} AND {DAY} <= days.col2)"
-    totals = (F.sum(F.when(F.col("measure") == name, F.col("size")).otherwise(0)).alias(name) for name in LOWER_COUNTS)
+    holding = F.expr(f"filter(array({listed}), days -> days.col1 <= {DAY} AND {DAY} <= days.col2)")
+    united, totals = F.bitmap_or_agg("bitmap"), [F.sum(name).alias(name) for name in sums]
     return (
-        bitmaps.where(F.col(DAY).between(min(start for start, _ in ranges), max(end for _, end in ranges)))
-        .selectExpr("*", f"inline({holding}) AS ({', '.join(RANGE)})")
-        .groupBy("bucket", *RANGE, *CELL, "measure")
-        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("size"))
-        .groupBy(*RANGE, *CELL)
-        .agg(*totals)
+        bitmaps.where(F.size(holding) > 0)
+        .repartition("bucket", *keys)
+        .groupBy("bucket", *keys, holding.alias("ranges"))
+        .agg(united.alias("bitmap"), *totals)
+        .select("*", F.inline("ranges").alias(*RANGE))
+        .groupBy("bucket", *keys, *RANGE)
+        .agg(F.bitmap_count(united).alias("size"), *totals)
     )

@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 from datetime import date
+from itertools import combinations_with_replacement
 
 import pytest
+from pyspark.sql import functions as F
 
 from feelift import ExperimentConfig, ExperimentTables
 from feelift.incremental.daily_funnel import BITMAPS, NUMBERS, funnel_between, summarise_funnel
@@ -12,7 +14,7 @@ from feelift.queries import conversion
 from feelift.terms import PURCHASE, SHOP_PAGE
 from tests.faults import commits_fail, spoil_other_days
 from tests.marketplace import at, by, day
-from tests.metrics import files_of
+from tests.metrics import files_of, rows_moved
 from tests.sql_check import assert_same_rows
 
 
@@ -74,6 +76,22 @@ def test_large_sets_span_buckets_and_stay_exact_at_about_a_bit_a_member(spark):
         bitmaps.counts_between(daily, [(day(1), day(0))])
 
 
+def test_a_bitmap_is_shuffled_once_for_all_ranges_and_days_between_them_are_not_read(spark, store):
+    dated = f"DATE '{day(0)}' + int(id DIV 5) AS created_date"
+    members = spark.range(100).selectExpr(dated, "id DIV 5 + id % 5 AS bit")
+    daily = members.groupBy("created_date").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    store.write("sets", daily.selectExpr("*", "1L AS bucket", "'x' AS key", "2 AS amount"), "created_date")
+    weeks = range(8), range(12, 20)
+    assert spoil_other_days(store.root, [day(number) for week in weeks for number in week]) == 4
+
+    numbered = [limits for week in weeks for limits in combinations_with_replacement(week, 2)]
+    ranges = {(day(first), day(last)): last - first + 1 for first, last in numbered}
+    with rows_moved(spark) as moved:
+        united = bitmaps.united_between(store.read("sets"), list(ranges), ["key"], ["amount"])
+        found = by(united, "start_date end_date", "size amount")
+    assert found == {limits: (days + 4, 2 * days) for limits, days in ranges.items()} and moved["shuffled"] == 16
+
+
 def test_runs_of_weeks_are_cut_to_the_analysed_days():
     assert len(ExperimentConfig().runs_of_weeks) == 21
     config = ExperimentConfig(start_date=date(2022, 5, 13), end_date=date(2022, 5, 17))
