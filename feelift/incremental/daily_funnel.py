@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from feelift.config import DateRange
+from feelift.incremental.summaries import DailySummary
 from feelift.operators import bitmaps, conversion
 from feelift.plans.tables import ExperimentTables
-from feelift.sources.scratch import materialize
 from feelift.sources.store import TableStore
-from feelift.terms import DAY
 
 BITMAPS = "funnel_bitmaps"
 NUMBERS = "funnel_member_numbers"
@@ -21,25 +20,14 @@ _SOURCES = ("experiment_setups", "countries", "vendor_directory", "pricing_logs"
 
 
 def summarise_funnel(store: TableStore, tables: ExperimentTables, days: Collection[date] | None = None) -> None:
-    """Store the summaries of all days, or add and replace those of some ``days`` only.
-
-    Members keep their numbers and new ones get the next, so the other days' files stay as they are. All days
-    are summarised on a first run, and after a change of parameters or sources. A failed run can be repeated.
-    """
-    tables.check_sources(*_SOURCES)
-    labels = {"sources": tables.origin, "parameters": tables.config.to_json()}
-    if days is not None and store.labels(BITMAPS) == store.labels(NUMBERS) == labels:
-        members = materialize(bitmaps.daily_members(tables.on_days(days, ["app_sessions"]).flagged_visits(["zone_id"])))
-        store.append(NUMBERS, bitmaps.new_numbers(members, store.read(NUMBERS)), labels=labels)
-        store.replace_partitions(BITMAPS, bitmaps.daily_bitmaps(members, store.read(NUMBERS)), DAY, days, labels)
-    else:
-        members = materialize(bitmaps.daily_members(tables.flagged_visits(["zone_id"])))
-        # Until both tables are new, no later run may add to the old bitmaps with the new numbers.
-        store.set_labels(BITMAPS, {})
-        store.write(NUMBERS, bitmaps.new_numbers(members, None), labels=labels)
-        store.write(BITMAPS, bitmaps.daily_bitmaps(members, store.read(NUMBERS)), DAY, labels)
+    """Store the funnel's bitmaps for all days, or add and replace those of some ``days`` only."""
+    DailySummary(BITMAPS, NUMBERS, _SOURCES, _members, bitmaps.daily_bitmaps).refresh(store, tables, days)
 
 
 def funnel_between(store: TableStore, ranges: Sequence[DateRange]) -> DataFrame:
     """The exact lower funnel of each range of days, both ends included, from the stored summaries alone."""
     return conversion.lower_funnel(bitmaps.counts_between(store.read(BITMAPS), ranges), bitmaps.RANGE)
+
+
+def _members(tables: ExperimentTables) -> DataFrame:
+    return bitmaps.daily_members(tables.flagged_visits(["zone_id"]))

@@ -20,10 +20,10 @@ from feelift.operators.ranks import sections_for, with_total_before
 from feelift.sources.scratch import materialize_and_measure
 from feelift.terms import ARM, CELL, DAY
 
-RANGE = ["start_date", "end_date"]
-
 _NUMBERING = ["kind", *ARM]
-_MEMBER = ["member", *_NUMBERING]
+
+MEMBER = ["member", *_NUMBERING]
+RANGE = ["start_date", "end_date"]
 
 
 def daily_members(flagged: DataFrame) -> DataFrame:
@@ -36,31 +36,31 @@ def daily_members(flagged: DataFrame) -> DataFrame:
         in_scopes(flagged.where(AT_VENDOR))
         .selectExpr(DAY, *CELL, f"stack({len(marks)}, {kinds}) AS (kind, member, marks)")
         .where("member IS NOT NULL")
-        .groupBy(*_MEMBER, DAY, "target_group")
+        .groupBy(*MEMBER, DAY, "target_group")
         .agg(F.bit_or("marks").alias("marks"))
     )
 
 
 def new_numbers(members: DataFrame, known: DataFrame | None) -> DataFrame:
     """A ``number`` for each member that is not ``known``. Each kind of each variant counts on without gaps, from 1."""
-    new = members.groupBy(*_MEMBER).agg(F.min(DAY).alias("first_day"))
+    new = members.groupBy(*MEMBER).agg(F.min(DAY).alias("first_day"))
     if known is None:
         new = new.withColumn("taken", F.lit(0))
     else:
         taken = broadcast_if_small(known.groupBy(*_NUMBERING).agg(F.max("number").alias("taken")))
-        new = new.join(known, _MEMBER, "anti").join(taken, _NUMBERING, "left")
+        new = new.join(known, MEMBER, "anti").join(taken, _NUMBERING, "left")
     new, (count, days) = materialize_and_measure(new, F.struct(F.count("*"), F.size(F.collect_set("first_day"))))
     per_day = sections_for(count) // max(days, 1) + 1
     section = F.unix_date("first_day").cast("long") * per_day + F.pmod(F.xxhash64("member"), F.lit(per_day))
     numbered = with_total_before(new, "before", F.lit(1), _NUMBERING, section, ["member"])
-    return numbered.select(*_MEMBER, (F.zeroifnull("taken") + F.col("before") + 1).alias("number"))
+    return numbered.select(*MEMBER, (F.zeroifnull("taken") + F.col("before") + 1).alias("number"))
 
 
 def daily_bitmaps(members: DataFrame, numbers: DataFrame) -> DataFrame:
     """For each day, scope, variant and ``measure``, the ``bitmap`` of every ``bucket`` that has members."""
     measures = (F.when(F.bit_get("marks", F.lit(bit)) == 1, name) for bit, name in enumerate(LOWER_COUNTS))
     return (
-        members.join(numbers, _MEMBER)
+        members.join(numbers, MEMBER)
         .withColumn("measure", F.explode(F.array(*measures)))
         .where("measure IS NOT NULL")
         .groupBy(F.bitmap_bucket_number("number").alias("bucket"), DAY, *CELL, "measure")

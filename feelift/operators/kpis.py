@@ -65,6 +65,12 @@ KPIS = [
 ]
 
 
+def additive_totals(measures: Sequence[str] = (*AMOUNTS, *MEANS)) -> dict[str, Column]:
+    """The aggregates that add up over any parts of the orders: each measure's exact sum, and a mean's rows."""
+    sums = {f"tot_{name}": exact_sum(name) for name in measures}
+    return sums | {f"rows_{name}": F.count(name) for name in measures if name in MEANS}
+
+
 def order_totals(
     orders: DataFrame,
     detail: Sequence[str],
@@ -78,9 +84,7 @@ def order_totals(
     columns. Sums add up, so they are taken once by ``detail`` and only the subtotals are spread.
     Distinct counts do not, so they spread the bare order ids.
     """
-    additive = {f"tot_{name}": exact_sum(name) for name in measures}
-    additive |= {f"rows_{name}": F.count(name) for name in measures if name in MEANS}
-
+    additive = additive_totals(measures)
     values = (f"{(AMOUNTS | MEANS)[name]} AS {name}" for name in measures)
     orders = materialize(orders.selectExpr(*detail, "order_id", *values))
     subtotals = orders.groupBy(*detail).agg(*(value.alias(name) for name, value in additive.items()))
@@ -92,7 +96,7 @@ def order_totals(
     )
 
 
-def _in_scopes(rows: DataFrame, config: ExperimentConfig) -> DataFrame:
+def in_scopes(rows: DataFrame, config: ExperimentConfig) -> DataFrame:
     """An order counts in its own group and in each combined scope that has this group as a member."""
     group = F.col("target_group")
     in_whole_test = F.lit(True) if config.whole_test_groups is None else group.isin(*config.whole_test_groups)
@@ -105,7 +109,7 @@ def scope_totals(
     orders: DataFrame, grain: Grain, config: ExperimentConfig, measures: Sequence[str] = (*AMOUNTS, *MEANS)
 ) -> DataFrame:
     """The totals of cleaned orders per scope and variant."""
-    return order_totals(orders, grain.keys, lambda rows: _in_scopes(grain.spread(rows), config), grain.keys, measures)
+    return order_totals(orders, grain.keys, lambda rows: in_scopes(grain.spread(rows), config), grain.keys, measures)
 
 
 def _divisor(average: str) -> Column:
@@ -130,22 +134,22 @@ def order_kpis(totals: DataFrame) -> DataFrame:
     return totals.select(*keys_of(totals), "tot_orders", *map(plain_kpi, names))
 
 
-def correction_factors(conversions: DataFrame) -> DataFrame:
+def correction_factors(conversions: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     """By how much each variant's totals must grow to stand for as many users as Control has."""
-    keys = keys_of(conversions)
+    keys = [*leading, *keys_of(conversions)]
     users = conversions.select(
         *keys, F.col("users").alias("users_variant"), of_control("users", keys).alias("users_control")
     )
     return users.withColumn("corr_factor", F.try_divide("users_control", "users_variant") - 1)
 
 
-def corrected_kpis(totals: DataFrame, factors: DataFrame) -> DataFrame:
-    """All 40 KPIs as they are reported. Without a factor, the corrected ones are null.
+def corrected_kpis(totals: DataFrame, factors: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+    """All 40 KPIs as they are reported, after any ``leading`` keys. Without a factor, the corrected ones are null.
 
     Scaling a total by the ratio of users is the same as multiplying its average by the corrected
     number of orders, and it can be rounded from the exact fraction.
     """
-    keys = keys_of(totals)
+    keys = [*leading, *keys_of(totals)]
     control_users, users = F.col("users_control"), F.col("users_variant")
     exact_values = {"corr_factor": quotient(control_users - users, users)}
     for amount in AMOUNTS:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feelift.config import DEFAULT, ExperimentConfig
+from feelift.config import DEFAULT, DateRange, ExperimentConfig
+from feelift.incremental.daily_funnel import summarise_funnel
+from feelift.incremental.daily_orders import kpis_between, summarise_orders
 from feelift.operators import kpis, significance
 from feelift.operators.grain import Grain
+from feelift.parallel import in_parallel
 from feelift.plans.results import kpi_table
 from feelift.plans.tables import ExperimentTables
+from feelift.sources.store import TableStore
 
 
 def corr_factor_overall(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
@@ -39,6 +46,22 @@ def kpi_per_day(spark: SparkSession, data_dir: str, config: ExperimentConfig = D
     return kpi_table(ExperimentTables.read(spark, data_dir, config), Grain.PER_DAY)
 
 
+def kpis_for_date_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    config: ExperimentConfig = DEFAULT,
+    output_dir: str | None = None,
+    ranges: Sequence[DateRange] | None = None,
+) -> DataFrame:
+    """Store daily summaries of orders and users, and give the 40 KPIs for ranges of days from those alone.
+
+    Without ``ranges``, these are all runs of consecutive calendar weeks of the test.
+    """
+    store, tables = TableStore(spark, output_dir), ExperimentTables.read(spark, data_dir, config)
+    in_parallel(spark, *(partial(summarise, store, tables) for summarise in (summarise_orders, summarise_funnel)))
+    return kpis_between(store, config.runs_of_weeks if ranges is None else ranges, config)
+
+
 def fee_histogram(spark: SparkSession, data_dir: str, config: ExperimentConfig = DEFAULT) -> DataFrame:
     """Cleaned orders by delivery fee paid, in bins of 0.25, per target group and variant."""
     return kpis.fee_histogram(ExperimentTables.read(spark, data_dir, config).clean_orders)
