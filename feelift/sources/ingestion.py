@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feelift.config import ExperimentConfig
-from feelift.operators.joins import join_back
+from feelift.operators.joins import among, join_back
 from feelift.parallel import in_parallel
-from feelift.sources.raw import RawSources
+from feelift.sources.raw import RawSources, Sources
 from feelift.sources.schemas import DATE_COLUMNS, GROWING_SOURCES
 from feelift.sources.scratch import materialize
 from feelift.sources.store import TableStore
@@ -19,10 +19,8 @@ from feelift.sources.validation import check_schemas
 ORDER_DATE = "order_date"
 DAY_COLUMNS = DATE_COLUMNS | {"warehouse_orders": ORDER_DATE}
 
-_ORDER_CODES = {
-    "session_orders": ["entity_id", "platform_order_code"],
-    "warehouse_orders": ["global_entity_id", "order_id"],
-}
+_ORDERS, _FINANCE = "session_orders", "warehouse_orders"
+_ORDER_CODES = {_ORDERS: ["entity_id", "platform_order_code"], _FINANCE: ["global_entity_id", "order_id"]}
 
 
 def ingest_by_day(sources: RawSources, store: TableStore) -> None:
@@ -33,10 +31,8 @@ def ingest_by_day(sources: RawSources, store: TableStore) -> None:
     """
     check_schemas(sources, GROWING_SOURCES)
     tables = {name: sources[name] for name in GROWING_SOURCES}
-    coded = tables["session_orders"].where("platform_order_code IS NOT NULL")
-    first_days = materialize(coded.groupBy(*_ORDER_CODES["session_orders"]).agg(F.min(DATE_COLUMNS["session_orders"])))
-    for name, code in _ORDER_CODES.items():
-        tables[name] = join_back(tables[name], first_days.toDF(*code, ORDER_DATE), code, "left")
+    first_days = materialize(_first_days(tables[_ORDERS], DATE_COLUMNS[_ORDERS]))
+    tables |= {name: _with_order_date(name, tables[name], first_days) for name in _ORDER_CODES}
     # Until all are replaced, the tables may be of two ingestions and must not be analysed together.
     for name in tables:
         store.set_labels(name, {})
@@ -44,11 +40,77 @@ def ingest_by_day(sources: RawSources, store: TableStore) -> None:
     in_parallel(store.spark, *(partial(write, name, rows, DAY_COLUMNS[name]) for name, rows in tables.items()))
 
 
+def ingest_load(store: TableStore, load: int, arrivals: Sources) -> bool:
+    """Add the new rows of some growing sources to an ingestion. Returns False for a load that it already holds.
+
+    Loads are numbered from 1 without gaps. Every row goes under its own day, however late it is, and the stored days
+    are not rewritten. A finance record without an order waits under the null day until a load brings one. An order
+    code keeps the ``order_date`` that it got first, even if an earlier order with that code turns up, so that its
+    stored orders still find their record. Each table records its last load, so a failed one can simply be repeated.
+    """
+    if unknown := set(arrivals) - set(GROWING_SOURCES):
+        raise ValueError(f"not growing sources: {sorted(unknown)}")
+    held = _last_loads(store)
+    complete = min(held.values())
+    if not 1 <= load <= complete + 1:
+        raise ValueError(f"load {complete + 1} must come next, not load {load}")
+    if load <= complete:
+        return False
+
+    def add(*names: str) -> None:
+        for name in (name for name in names if held[name] < load):
+            rows, labels = arrivals.get(name), store.labels(name) | {"load": load}
+            if name == _FINANCE and _ORDER_CODES.keys() & arrivals.keys():
+                store.replace_partitions(name, _with_waiting_records(store, rows), ORDER_DATE, [None], labels)
+            elif rows is None:
+                store.set_labels(name, labels)
+            else:
+                store.append(name, _new_orders(store, rows) if name == _ORDERS else rows, DAY_COLUMNS[name], labels)
+
+    others = (partial(add, name) for name in GROWING_SOURCES if name not in _ORDER_CODES)
+    in_parallel(store.spark, partial(add, _ORDERS, _FINANCE), *others)
+    return True
+
+
 def is_ingested(store: TableStore) -> bool:
     """Whether the store holds all tables of one finished ingestion."""
     return all(store.labels(name) for name in GROWING_SOURCES)
 
 
+def _last_loads(store: TableStore) -> dict[str, int]:
+    if not is_ingested(store):
+        raise FileNotFoundError(f"{store.root} holds no finished ingestion")
+    return {name: store.labels(name).get("load", 0) for name in GROWING_SOURCES}
+
+
+def _first_days(orders: DataFrame, day: str) -> DataFrame:
+    coded = orders.where("platform_order_code IS NOT NULL")
+    return coded.groupBy(*_ORDER_CODES[_ORDERS]).agg(F.min(day).alias(ORDER_DATE))
+
+
+def _with_order_date(name: str, rows: DataFrame, days: DataFrame) -> DataFrame:
+    return join_back(rows, days.toDF(*_ORDER_CODES[name], ORDER_DATE), _ORDER_CODES[name], "left")
+
+
+def _stored_days(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """The days that the codes of these rows already have. Three columns of the stored orders are scanned for them."""
+    codes = rows.select(*_ORDER_CODES[name]).toDF(*_ORDER_CODES[_ORDERS])
+    return _first_days(among(store.read(_ORDERS), codes), ORDER_DATE)
+
+
+def _new_orders(store: TableStore, orders: DataFrame) -> DataFrame:
+    code, stored = _ORDER_CODES[_ORDERS], _stored_days(store, _ORDERS, orders).withColumnRenamed(ORDER_DATE, "stored")
+    days = _first_days(orders, DATE_COLUMNS[_ORDERS]).join(stored, code, "left")
+    return _with_order_date(_ORDERS, orders, days.select(*code, F.coalesce("stored", ORDER_DATE)))
+
+
+def _with_waiting_records(store: TableStore, new: DataFrame | None) -> DataFrame:
+    """The new and the waiting finance records, dated as far as the stored orders now allow."""
+    waiting = store.read(_FINANCE, [None]).drop(ORDER_DATE)
+    records = waiting if new is None else waiting.unionByName(new)
+    return _with_order_date(_FINANCE, records, _stored_days(store, _FINANCE, records))
+
+
 class DailySources(RawSources):
     """The sources of one analysis: the growing ones as ingested into ``daily_dir``, the others from ``data_dir``.
 
@@ -60,8 +122,8 @@ class DailySources(RawSources):
     def __init__(self, spark: SparkSession, data_dir: str, daily_dir: str, config: ExperimentConfig) -> None:
         super().__init__(spark, data_dir)
         self._store, self._config = TableStore(spark, daily_dir), config
-        if not is_ingested(self._store):
-            raise FileNotFoundError(f"{self._store.root} holds no finished ingestion")
+        if len(loads := set(_last_loads(self._store).values())) > 1:
+            raise ValueError(f"load {max(loads)} is in only some of the sources; ingest it again")
 
     @property
     def origin(self) -> str:
