@@ -17,11 +17,13 @@ from feelift.config import DEFAULT, ExperimentConfig
 from feelift.incremental.costs import COSTS, current_costs, merge_cost_load
 from feelift.incremental.daily_funnel import BITMAPS, funnel_between, summarise_funnel
 from feelift.incremental.daily_kpis import DAILY_KPIS, refresh_daily_kpis
+from feelift.incremental.daily_orders import ORDER_SUMMARIES, kpis_between, summarise_orders
 from feelift.operators.areas import countries_from_text
 from feelift.plans.job import REPORT, TABLES, AnalysisJob
 from feelift.plans.publishing import CatalogJob
 from feelift.plans.tables import ExperimentTables
 from feelift.session import build_session
+from feelift.sources.ingestion import ingest_load
 from feelift.sources.raw import RawSources, read_stream
 from feelift.sources.schemas import DELIVERY_SOURCES
 from feelift.sources.store import TableStore
@@ -150,6 +152,27 @@ def _funnel(spark: SparkSession, config: ExperimentConfig, options: argparse.Nam
     _deliver(_sorted(funnel_between(TableStore(spark, options.output), options.range), config, options), options)
 
 
+def _summarise_orders(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
+    """Store or refresh the daily summaries of the cleaned orders."""
+    store = TableStore(spark, options.output)
+    summarise_orders(store, ExperimentTables.read(spark, options.data, config), options.days)
+    print(f"{ORDER_SUMMARIES} holds {len(store.partitions(ORDER_SUMMARIES))} days")
+
+
+def _kpis(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
+    """Show or export the 40 KPIs of some ranges of days, from the summaries of orders and funnel alone."""
+    _deliver(_sorted(kpis_between(TableStore(spark, options.output), options.range, config), config, options), options)
+
+
+def _ingest_load(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
+    """Add a numbered load of new rows to the sources that are stored by day."""
+    load = RawSources(spark, options.arrivals)
+    arrivals = load.present()
+    check_schemas(load, arrivals)
+    added = ingest_load(TableStore(spark, options.daily), options.load, arrivals)
+    print(f"load {options.load} {'ingested' if added else 'was ingested before'}")
+
+
 def _import_maps(spark: SparkSession, config: ExperimentConfig, options: argparse.Namespace) -> None:
     """Make the countries source from a Parquet export whose shapes are well-known text."""
     countries = countries_from_text(spark.read.parquet(options.export))
@@ -180,10 +203,12 @@ def _stream(spark: SparkSession, config: ExperimentConfig, options: argparse.Nam
     job, streamed = _STREAMS[options.name]
     static = _accepted(job, static=ExperimentTables.read(spark, options.data, config))
     _refuse(options.name, [] if static else _given(options))
+    delay = _accepted(job, max_delay=options.max_delay)
+    _refuse(options.name, ["max_delay"] if options.max_delay and not delay else [])
     for name in streamed:
         check_landed_files(spark, name, f"{options.landing}/{name}")
     streams = [read_stream(spark, name, f"{options.landing}/{name}", options.files_per_batch) for name in streamed]
-    job(*streams, **static, store=TableStore(spark, options.output), every=options.every).awaitTermination()
+    job(*streams, **static, **delay, store=TableStore(spark, options.output), every=options.every).awaitTermination()
 
 
 def _accepted(function: Callable, **offered: object) -> dict[str, object]:
@@ -253,9 +278,18 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_show, stored, delivery).add_argument("name", metavar="TABLE")
 
-    summarise = add(_summarise_funnel, analysis, stored)
-    summarise.add_argument("--days", nargs="+", type=date.fromisoformat, help="add or replace only these days")
+    for summarise in (add(_summarise_funnel, analysis, stored), add(_summarise_orders, analysis, stored)):
+        summarise.add_argument("--days", nargs="+", type=date.fromisoformat, help="add or replace only these days")
     add(_funnel, stored, delivery).add_argument("--range", **ranges, required=True, help="may be repeated")
+    kpis = add(_kpis, stored, delivery)
+    kpis.add_argument("--range", **ranges, required=True, help="may be repeated")
+    for scope in ("--treated-groups", "--whole-test-groups"):
+        kpis.add_argument(scope, nargs="+", metavar="GROUP", default=argparse.SUPPRESS, help="default: all")
+
+    ingest = add(_ingest_load)
+    ingest.add_argument("arrivals", help="folder with only the new rows of some growing sources")
+    ingest.add_argument("--daily", required=True, help="folder into which ingest_sources_by_day stored the sources")
+    ingest.add_argument("--load", type=int, required=True, help="the load's number, from 1 and without gaps")
 
     maps = add(_import_maps)
     maps.add_argument("export", help="the exported countries table")
@@ -271,4 +305,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder for each streamed source")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help='keep running with this trigger interval, such as "1 minute"')
+    stream.add_argument("--max-delay", help='how late an order or its quote may come, such as "4 days"; default: any')
     return parser

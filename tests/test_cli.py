@@ -47,6 +47,7 @@ def test_a_query_takes_the_parameters(cli):
         ("run {data} {output} --buckets 4", "--buckets"),
         ("merge-costs {data} {output} --load 1 --variants x", "--variants"),
         ("stream live_device_activity {data} {output} --landing unused --entities x", "--entities"),
+        ("stream live_funnel {data} {output} --landing unused --max-delay 1day", "--max-delay"),
     ],
 )
 def test_an_option_that_would_have_no_effect_is_refused(cli, command, option):

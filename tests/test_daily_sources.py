@@ -1,15 +1,18 @@
 """Analyses that read the sources as they were ingested by day."""
 
+from collections import Counter
+
 import pytest
 
 from feelift import ExperimentConfig, ExperimentTables, RawSources
 from feelift.cli import main
 from feelift.queries import jobs
-from feelift.sources.ingestion import DailySources, ingest_by_day
+from feelift.sources.ingestion import DailySources, ingest_by_day, ingest_load
 from feelift.sources.schemas import GROWING_SOURCES
 from feelift.terms import SHOP_PAGE
-from tests.faults import spoil_other_days
-from tests.marketplace import at, by, day
+from tests.faults import commits_fail, spoil_other_days
+from tests.marketplace import at, by, day, write_rows
+from tests.metrics import files_of, rows_moved
 
 
 def test_a_window_opens_only_its_days_and_those_that_hold_its_finance_records(spark, market, store, tmp_path, capsys):
@@ -42,6 +45,65 @@ def test_a_window_opens_only_its_days_and_those_that_hold_its_finance_records(sp
     assert sorted(row.order_id for row in spark.table("daily.order_fact").collect()) == [12, 13]
 
 
+@pytest.fixture
+def load_folder(tmp_path):
+    def write(number: int, **tables: list) -> str:
+        for name, rows in tables.items():
+            write_rows(tmp_path / f"load {number}" / f"{name}.parquet", name, rows)
+        return f"{tmp_path}/load {number}"
+
+    return write
+
+
+def test_loads_add_every_row_once_and_records_meet_their_orders_in_any_order(spark, market, store, load_folder, capsys):
+    for number in range(5):
+        market.order(number, when=at(days=number))
+    orders, records = market.rows["session_orders"], market.rows["warehouse_orders"]
+    # The code of order 2 turns up late with an earlier day, and one record never gets an order.
+    orders += [orders[2] | {"order_id": 99, "created_date": day(0)}, orders[0] | {"platform_order_code": None}]
+    records += 2 * [records[0] | {"order_id": "no such order"}]
+    market.rows |= {"session_orders": orders[:3], "warehouse_orders": [records[0], records[2], records[3], records[5]]}
+    ingest_by_day(RawSources(spark, market.save()), store)
+    settled = files_of(store.read("warehouse_orders", [day(0), day(2)]))
+
+    late_call = market.call("s", {"a": 10}, when=at(days=-20))
+    first = load_folder(1, session_orders=orders[3:4], warehouse_orders=records[4::2], pricing_logs=[late_call])
+    with commits_fail("warehouse_orders"):
+        ingest_load(store, 1, RawSources(spark, first).present())
+    with pytest.raises(ValueError, match="load 1 is in only some"):
+        DailySources(spark, market.save(), store.root, ExperimentConfig())
+    with pytest.raises(ValueError, match="load 1 must come next"):
+        ingest_load(store, 2, {})
+    second, third = load_folder(2, session_orders=orders[4:]), load_folder(3, warehouse_orders=records[1:2])
+    for number, folder in [(1, first), (2, second), (1, first), (3, third)]:
+        main(["ingest-load", folder, "--daily", store.root, "--load", str(number)], spark)
+    assert capsys.readouterr().out.splitlines()[1:3] == ["load 2 ingested", "load 1 was ingested before"]
+
+    market.rows |= {"session_orders": orders, "warehouse_orders": records}
+    raw = RawSources(spark, market.save())
+    for name in GROWING_SOURCES:
+        stored = store.read(name).select(*raw[name].columns)
+        assert Counter(map(repr, stored.collect())) == Counter(map(repr, raw[name].collect()))
+    filed = by(store.read("warehouse_orders").distinct(), "order_id", "order_date")
+    assert filed == {f"code-{number}": day(number) for number in range(5)} | {"no such order": None}
+    assert files_of(store.read("warehouse_orders", [day(0), day(2)])) == settled
+    config = ExperimentConfig(start_date=day(0), end_date=day(1))
+    analysed = ExperimentTables(DailySources(spark, raw.data_dir, store.root, config), config).orders_in_test_zones
+    assert sorted(row.order_id for row in analysed.collect()) == [0, 1, 99]
+
+
+def test_a_load_moves_only_its_own_rows(spark, market, store, load_folder):
+    for number in range(3000):
+        market.order(number)
+    newest = {name: [market.rows[name].pop()] for name in ("session_orders", "warehouse_orders")}
+    ingest_by_day(RawSources(spark, market.save()), store)
+    with rows_moved(spark) as moved:
+        assert ingest_load(store, 1, RawSources(spark, load_folder(1, **newest)).present())
+    assert moved["written"] == 2 and 0 < moved["shuffled"] < 30
+    with pytest.raises(ValueError, match="not growing sources"):
+        ingest_load(store, 2, {"countries": market.tables().sources["countries"]})
+
+
 def test_an_unfinished_ingestion_is_not_analysed(spark, market, store):
     store.write("pricing_logs", market.tables().sources["pricing_logs"], labels={"sources": "somewhere"})
     with pytest.raises(FileNotFoundError, match="no finished ingestion"):
