@@ -108,3 +108,16 @@ def test_an_unfinished_ingestion_is_not_analysed(spark, market, store):
     store.write("pricing_logs", market.tables().sources["pricing_logs"], labels={"sources": "somewhere"})
     with pytest.raises(FileNotFoundError, match="no finished ingestion"):
         DailySources(spark, market.save(), store.root, ExperimentConfig())
+
+
+def test_a_source_is_shuffled_for_ingestion_only_if_its_days_are_scattered(spark, market, store):
+    def shuffled_with(days: int) -> int:
+        market.rows["pricing_logs"] = [market.call("s", {"a": 10}, when=at(n)) for n in range(days)] * (12_000 // days)
+        with rows_moved(spark) as moved:
+            ingest_by_day(RawSources(spark, market.save()), store)
+        stored = store.read("pricing_logs")
+        assert stored.count() == 12_000
+        assert [path.endswith(".zstd.parquet") for path in stored.inputFiles()] == [True] * days
+        return moved["shuffled"]
+
+    assert shuffled_with(days=2) < 100 and shuffled_with(days=6) >= 12_000
