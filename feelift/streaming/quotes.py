@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelift.functions.time import MINUTE, utc_day
+from feelift.operators.joins import KeyFilter
 from feelift.operators.pricing import QUOTED_VENDORS
 from feelift.sources.store import Labels, TableStore
+from feelift.streaming.ledger import unseen
 from feelift.streaming.sink import maintain
 
 ORDER_QUOTES = "live_order_quotes"
+WAITING = f"{ORDER_QUOTES}_waiting"
 LOOKBACK = 30 * MINUTE
 
 _SESSION_VENDOR = ["session_id", "vendor_code", "entity_id"]
@@ -25,17 +28,31 @@ def stream_order_quotes(
     store: TableStore,
     every: str | None = None,
     max_delay: str | None = None,
+    wait_in_table: bool = False,
 ) -> StreamingQuery:
     """Append each pair of ``order_quotes`` once, under the day of the order.
 
     Both sides wait in the state of Spark's stream-stream join, so either may come first. By default they wait for
     ever. With a ``max_delay`` such as "4 days", the state holds only that much of the past, and a row that is
     further behind the newest of both streams may be dropped; the query's progress counts those.
+
+    A state that never expires outgrows the executors. With ``wait_in_table``, the rows wait for ever in a table
+    stored by day instead, of which a batch opens only the days around its own. The pairs are the same.
     """
+    if wait_in_table and max_delay is not None:
+        raise ValueError("rows that wait in a table are never dropped, so max_delay does not apply")
+    if store.exists(WAITING) != wait_in_table and (store.exists(WAITING) or store.exists(ORDER_QUOTES)):
+        raise ValueError(f"{ORDER_QUOTES} was begun with wait_in_table={not wait_in_table}")
 
     def append(pairs: DataFrame, labels: Labels) -> None:
         store.append(ORDER_QUOTES, pairs, utc_day("order_placed_at"), labels)
 
+    def match(arrivals: DataFrame, labels: Labels) -> None:
+        pairs = _pairs(*_enter_and_look_up(store, arrivals, labels))
+        append(unseen(store, ORDER_QUOTES, pairs, utc_day("order_placed_at")), labels)
+
+    if wait_in_table:
+        return maintain(store, ORDER_QUOTES, _arrivals(session_orders, pricing_logs), match, every)
     return maintain(store, ORDER_QUOTES, order_quotes(session_orders, pricing_logs, max_delay), append, every)
 
 
@@ -45,8 +62,12 @@ def order_quotes(session_orders: DataFrame, pricing_logs: DataFrame, max_delay:
     It takes two tables or two streams. Null keys never match. Repeats go before the join, so they cannot multiply,
     and joining on a time slot as well keeps an order from meeting every quote of a session that never ends.
     """
-    orders = _distinct(_orders(session_orders), "order_placed_at", max_delay)
-    quotes = _distinct(_quotes(pricing_logs), "quoted_at", max_delay).withColumn("slot", _slot("quoted_at"))
+    return _pairs(_orders(session_orders), _quotes(pricing_logs), max_delay)
+
+
+def _pairs(orders: DataFrame, quotes: DataFrame, max_delay: str | None = None) -> DataFrame:
+    orders = _distinct(orders, "order_placed_at", max_delay)
+    quotes = _distinct(quotes, "quoted_at", max_delay).withColumn("slot", _slot("quoted_at"))
     placed, own_slot = F.col("order_placed_at"), _slot("order_placed_at")
     # A stream can be deduplicated by one event time only, so the quote's becomes a plain value after the join.
     plain_time = F.timestamp_micros(F.unix_micros("quoted_at"))
@@ -61,6 +82,25 @@ def order_quotes(session_orders: DataFrame, pricing_logs: DataFrame, max_delay:
     )
 
 
+def _arrivals(session_orders: DataFrame, pricing_logs: DataFrame) -> DataFrame:
+    """The orders and quotes that can match, as one stream with their ``day``. The other kind's columns are null."""
+    orders = _orders(session_orders).withColumn("day", utc_day("order_placed_at"))
+    quotes = _quotes(pricing_logs).withColumn("day", utc_day("quoted_at"))
+    return orders.unionByName(quotes, allowMissingColumns=True).dropna(subset=[*_SESSION_VENDOR, "day"])
+
+
+def _enter_and_look_up(store: TableStore, arrivals: DataFrame, labels: Labels) -> tuple[DataFrame, DataFrame]:
+    """Let a batch wait, unless an interrupted attempt did. Return its orders and quotes with all that they may meet."""
+    if store.labels(WAITING) != labels:
+        store.append(WAITING, arrivals.withColumn("batch", F.lit(labels["batch"])), "day", labels, rebalance=False)
+    days = {date.fromisoformat(day) + timedelta(shift) for day in store.last_written(WAITING) for shift in (-1, 0, 1)}
+    nearby = store.read(WAITING, sorted(days))
+    related = KeyFilter(nearby.where(F.col("batch") == labels["batch"]), ["session_id"]).thin_out(nearby)
+    orders = related.select(*_SESSION_VENDOR, "order_id", "order_placed_at", "order_scheme_id")
+    quotes = related.select(*_SESSION_VENDOR, "quoted_at", "quoted_scheme_id")
+    return orders.where("order_placed_at IS NOT NULL"), quotes.where("quoted_at IS NOT NULL")
+
+
 def _slot(time: str) -> Column:
     return F.floor(F.unix_micros(time) / LOOKBACK)
 

@@ -336,3 +336,27 @@ def test_a_live_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, ma
     store.write(prices.SCHEME_MONITOR, spark.range(1), labels={"batch": 7})
     with pytest.raises(StreamingQueryException, match="holds batch 7"):
         deliver(partial(prices.stream_scheme_monitor, static=market.tables()), pricing_logs=[market.call("s", {})])
+
+
+def test_rows_that_wait_in_a_table_give_the_same_pairs_despite_failures(rough_ride, static):
+    job = partial(quotes.stream_order_quotes, wait_in_table=True)
+    live = rough_ride(job, quotes.ORDER_QUOTES, "session_orders", "pricing_logs")
+    expected = quotes.order_quotes(static.sources["session_orders"], static.sources["pricing_logs"]).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(live.toArrow(), expected)
+
+
+@pytest.mark.parametrize("first", ["session_orders", "pricing_logs"])
+def test_rows_that_wait_in_a_table_need_no_state_and_meet_across_midnight(market, deliver, store, first):
+    job = partial(quotes.stream_order_quotes, wait_in_table=True)
+    rows = {
+        "session_orders": [market.order(days, when=at(days, minutes=730), dps_sessionid="s") for days in (0, 30)],
+        "pricing_logs": [market.call("s", {"a": 11}, when=at(days, minutes=700)) for days in (0, 30)],
+    }
+    assert not deliver(job, **dict.fromkeys(rows, []) | {first: rows[first]}).lastProgress.stateOperators
+    assert spoil_other_days(f"{store.root}/{quotes.WAITING}", [day(0), day(1)]) == 1
+    for _ in range(2):
+        deliver(job, **{name: [] if name == first else late[:1] for name, late in rows.items()})
+        assert [(row.order_id, row.quoted_scheme_id) for row in store.read(quotes.ORDER_QUOTES).collect()] == [(0, 11)]
+    with pytest.raises(ValueError, match="begun with wait_in_table=True"):
+        deliver(quotes.stream_order_quotes, **rows)
