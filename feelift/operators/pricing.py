@@ -44,6 +44,10 @@ QUOTED_VENDORS = RecordList(
 SCHEME_RECENCY = ["created_at", "scheme_id", "vendor_price_scheme_type", DAY]
 _RECENCY = [*SCHEME_RECENCY, "variant", "endpoint", "perseus_id", "vertical_parent", "session_timestamp"]
 
+BUSY_SESSION_QUOTES = 5_000
+_BUSIEST_SESSIONS = 1_000
+_QUOTES_PER_TASK = 500_000
+
 
 def calls_by_test(pricing_logs: DataFrame, config: ExperimentConfig) -> DataFrame:
     """One flat row per call and test that has the device in an analysed variant. Vendors stay lists."""
@@ -89,6 +93,24 @@ def pricing_log_rows(
     )
 
 
+def quotes_by_session(quotes: DataFrame, pricing_logs: DataFrame) -> list[DataFrame]:
+    """The quotes of some logs in parts that share no session, laid out for aggregating. This runs Spark jobs.
+
+    The quotes of a session differ in little but the vendor, so they compress far better if they move together. The
+    busiest sessions, such as a crawler's, are a part of their own that stays in place, to be reduced before it moves.
+    """
+    calls = pricing_logs.selectExpr("customer.session.id", "array_size(vendors.id) AS quotes").dropna()
+    total = calls.agg(F.sum("quotes")).first()[0] or 0
+    busy = calls.groupBy("id").agg(F.sum("quotes").alias("quotes")).where(F.col("quotes") > BUSY_SESSION_QUOTES)
+    busiest = [row.id for row in busy.orderBy(F.desc("quotes")).take(_BUSIEST_SESSIONS)]
+
+    cores = quotes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(total // _QUOTES_PER_TASK + 1, min(total // BUSY_SESSION_QUOTES + 1, cores))
+    is_busy = F.col("dps_session_id").isin(busiest).eqNullSafe(True)
+    gathered = quotes.where(~is_busy).repartition(tasks, "dps_session_id")
+    return [gathered, quotes.where(is_busy)] if busiest else [gathered]
+
+
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """Per pricing session and vendor, the other columns of its ``latest`` quote. The quotes may be a stream.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,7 +169,11 @@ class ExperimentTables:
 
     @cached_property
     def last_price_seen(self) -> DataFrame:
-        return pricing.last_price_seen(self.quotes)
+        return self._last_of(self.quotes)
+
+    def _last_of(self, quotes: DataFrame) -> DataFrame:
+        parts = pricing.quotes_by_session(quotes, self.config.restrict(self.sources["pricing_logs"]))
+        return reduce(DataFrame.union, map(pricing.last_price_seen, parts))
 
     @cached_property
     def target_vendor_prices(self) -> DataFrame:
