@@ -120,7 +120,8 @@ class AnalysisJob:
 
     def _write(self, name: str, rows: DataFrame) -> None:
         """Other tools find the report in ``<output_dir>/published/full_report``."""
-        self.store.write(name, rows, DAY if name in STORED_BY_DAY else None, self._labels)
+        # The tables by day are the largest, and a shuffled copy of one takes several times the space of its files.
+        self.store.write(name, rows, DAY if name in STORED_BY_DAY else None, self._labels, rebalance=False)
         if name == REPORT:
             self.store.export(name)
 

@@ -10,6 +10,7 @@ from feelift.operators import orders, pricing, sessions
 from feelift.plans.job import REPORT, STORED_BY_DAY, TABLES, AnalysisJob
 from feelift.terms import PURCHASE, SHOP_PAGE
 from tests.marketplace import at, by, day
+from tests.metrics import rows_moved
 from tests.sql_check import SqlResults, assert_same_rows
 
 
@@ -101,3 +102,12 @@ def test_a_test_without_traffic_gives_empty_tables(market, store):
 def test_unknown_tables_are_refused(new_job):
     with pytest.raises(ValueError, match="cleen_orders"):
         new_job().extract(["cleen_orders"])
+
+
+def test_tables_are_stored_by_day_without_another_shuffle(spark, new_job, store):
+    job, rows = new_job(), spark.range(0, 100, 1, 2).selectExpr("id", f"DATE '{day(0)}' + int(id % 2) AS created_date")
+    with rows_moved(spark) as moved:
+        for name in STORED_BY_DAY:
+            job.save(name, rows)
+    assert (moved["shuffled"], moved["written"]) == (0, 100 * len(STORED_BY_DAY))
+    assert [store.read(name, [day(1)]).count() for name in STORED_BY_DAY] == [50] * len(STORED_BY_DAY)
