@@ -20,6 +20,8 @@ SESSION_DAY = [SESSION, DAY, *ARM]
 
 # What an event and a last price must agree in.
 PRICED_BY = [PRICING_SESSION, "vendor_code", DAY, *TEST]
+# The part of it that a session's events share. The day leads, so that joined rows can be stored by day as they come.
+PRICED_SESSION = [DAY, PRICING_SESSION, *TEST]
 
 EVENT_COLUMNS = [
     "created_date",
@@ -74,6 +76,8 @@ _ZONES = RecordList(
     {"zone_id": "id", "zone_name": "name", "city_id": "city_id", "city_name": "city_name", "timezone": "timezone"},
 )
 
+_SESSION_DETAILS = set(EVENT_COLUMNS) - {*SESSION_DAY, *PRICED_BY, *EVENTS.fields, *_ZONES.fields, "target_group"}
+
 SCHEME_COLUMNS = ["vendor_price_scheme_type", "scheme_id"]
 SESSION_TAGS = [
     "all_events_per_ga_session",
@@ -124,15 +128,37 @@ def sessions_with_events(test_sessions: DataFrame, config: ExperimentConfig) ->
     return test_sessions.where(F.coalesce(overlap, F.lit(True)) | (F.size("all_vertical_type") == 0))
 
 
-def sessions_with_price(events: DataFrame, last_prices: DataFrame) -> DataFrame:
-    """Add the scheme last shown for each event's vendor, if it was shown on the session's day."""
+def sessions_with_price(events: DataFrame, last_prices: DataFrame, by_vendor: bool = False) -> DataFrame:
+    """Add the scheme last shown for each event's vendor, if it was shown on the session's day.
+
+    Most columns repeat within a session, so its events are shuffled together, where they compress well. An event
+    then meets its session's prices of that day, one per vendor at most. ``by_vendor`` suits rows with few columns:
+    it spreads a session over the tasks, and each event meets only its own price.
+    """
     prices = last_prices.withColumnRenamed("dps_session_id", PRICING_SESSION).selectExpr(*PRICED_BY, *SCHEME_COLUMNS)
-    return events.join(prices, PRICED_BY, "left").selectExpr(*events.columns, *SCHEME_COLUMNS)
+    if by_vendor:
+        return events.join(prices, PRICED_BY, "left").selectExpr(*events.columns, *SCHEME_COLUMNS)
+    renamed = {key: f"{key}_of_price" for key in PRICED_BY}
+    # Written as an equality, the vendor would become a key of the shuffle.
+    same_vendor = F.expr("vendor_code >= vendor_code_of_price AND vendor_code <= vendor_code_of_price")
+    same_session = [F.col(key) == F.col(renamed[key]) for key in PRICED_SESSION]
+    priced = _packed(events).join(prices.withColumnsRenamed(renamed), [*same_session, same_vendor], "left")
+    return _unpacked(priced).selectExpr(*events.columns, *SCHEME_COLUMNS)
+
+
+def _packed(events: DataFrame) -> DataFrame:
+    """The events with their session's details as one value, which a shuffle compresses better than single columns."""
+    details = [name for name in events.columns if name in _SESSION_DETAILS]
+    return events.select(F.struct(*details).alias("session_details"), *events.drop(*details).columns)
+
+
+def _unpacked(events: DataFrame) -> DataFrame:
+    return events.select("*", "session_details.*").drop("session_details")
 
 
 def correctly_priced(events: DataFrame, last_prices: DataFrame, schemes: DataFrame) -> DataFrame:
     """The events, or summaries of them, that were not shown a wrong scheme. No columns are added."""
-    return drop_invalid_schemes(sessions_with_price(events, last_prices), schemes).drop(*SCHEME_COLUMNS)
+    return drop_invalid_schemes(sessions_with_price(events, last_prices, by_vendor=True), schemes).drop(*SCHEME_COLUMNS)
 
 
 def session_summaries(events: DataFrame) -> DataFrame:

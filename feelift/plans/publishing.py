@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feelift.config import DEFAULT, ExperimentConfig
-from feelift.operators.sessions import PRICED_BY
+from feelift.operators.sessions import PRICED_SESSION
 from feelift.plans.job import REPORT, TABLES, AnalysisJob
 from feelift.sources.catalog import Buckets, CatalogStore
-from feelift.terms import TEST
+from feelift.terms import DAY, TEST
 
 # The two sides of the largest join. Each is bucketed by all of its keys, in the join's order.
-BUCKET_KEYS = {"session_events": PRICED_BY, "last_price_seen": ["dps_session_id", *PRICED_BY[1:]]}
+BUCKET_KEYS = {"session_events": PRICED_SESSION, "last_price_seen": [DAY, "dps_session_id", *TEST]}
 
 
 class CatalogJob(AnalysisJob):
