@@ -64,7 +64,7 @@ class CatalogStore:
         if buckets:
             keys, count = buckets
             writer = rows.repartition(count, *keys).write.bucketBy(count, *keys).sortBy(*keys)
-        writer.saveAsTable(self._table(draft), format="parquet", path=folder)
+        writer.saveAsTable(self._table(draft), format="parquet", path=folder, compression="zstd")
         try:
             if self._property(name, _LAYOUT) == layout:
                 self.set_labels(name, {})

@@ -110,3 +110,12 @@ def test_a_wider_table_that_cannot_take_its_name_leaves_the_old_one(spark, names
     named.write("report", wider, labels={"made": "second"})
     assert (sorted(named.read("report").collect()), named.labels("report")) == (wider.collect(), {"made": "second"})
     assert [table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary] == ["report"]
+
+
+def test_the_published_events_of_a_session_lie_in_one_compressed_file(spark, market, namespace, tmp_path):
+    for number in range(10):
+        market.session(f"s{number}", *((SHOP_PAGE, vendor) for vendor in (None, "a", "b", "other")))
+    CatalogJob(spark, market.save(), namespace, output_dir=f"{tmp_path}/out", buckets=5).extract(["session_events"])
+    places = spark.sql(f"SELECT events_ga_session_id, input_file_name() FROM {namespace}.session_events").collect()
+    assert (len(places), len(set(places))) == (40, 10)
+    assert all(path.endswith(".zstd.parquet") for _, path in places)
