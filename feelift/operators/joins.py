@@ -31,15 +31,20 @@ def flag_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag:
     return rows.join(broadcast_if_small(known), list(keys), "left").withColumn(flag, F.isnotnull(flag))
 
 
-def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", leading: str | None = None
+) -> DataFrame:
     """Attach to each row the summary of its group, a null key being a group like any other.
 
     This stands in for a window where one group may hold much of the data. The summary is reduced
     before its shuffle. Null-safe keys then give both sides a shuffle of their own, which is the plan
     in which adaptive execution can split an oversized partition of ``rows`` over many tasks.
+
+    ``leading`` names one of the keys that is never null. A merge join leaves each task's rows sorted by it.
     """
     renamed = {key: f"{key}_of_group" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    equal = [f"{key} <=> {other}" for key, other in renamed.items() if key != leading]
+    same_group = F.expr(" AND ".join([f"{leading} = {renamed[leading]}", *equal] if leading else equal))
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

@@ -203,10 +203,14 @@ def treatment_scope(summaries: DataFrame) -> DataFrame:
 
 
 def enrich_sessions(events: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Tag each event with what its session saw, replacing any earlier tags. Events without a session id get none."""
+    """Tag each event with what its session saw, replacing any earlier tags. Events without a session id get none.
+
+    Every event has a day. The join sorts by that first, so storing the result by day takes no second sort.
+    """
     events = events.drop(*SESSION_TAGS)
     return (
-        join_back(events, summaries.where(F.isnotnull(SESSION)), SESSION_DAY, "left")
+        join_back(_packed(events), summaries.where(F.isnotnull(SESSION)), SESSION_DAY, "left", leading=DAY)
+        .transform(_unpacked)
         .withColumn("all_events_per_ga_session", F.try_element_at("event_strings", "target_group"))
         .selectExpr(*events.columns, *SESSION_TAGS)
     )
