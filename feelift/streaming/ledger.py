@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feelift.incremental.batches import partition_values
-from feelift.operators.joins import among
+from feelift.operators.joins import KeyFilter, broadcast_if_small, join_back
 from feelift.sources.scratch import materialize
 from feelift.sources.store import Labels, Partition, TableStore
 from feelift.terms import DAY
 
 
 def unseen(store: TableStore, name: str, rows: DataFrame, partition_by: Partition) -> DataFrame:
-    """The distinct rows that a table does not have yet. Only the partitions that they fall in are scanned."""
+    """The distinct rows that a table does not have yet. Only the partitions that they fall in are scanned.
+
+    The stored rows are thinned out where they lie. Unless many of them remain, the new ones are shuffled only once.
+    """
     if not store.exists(name):
         return rows.distinct()
     rows = materialize(rows.distinct())
     stored = store.read(name, partition_values(partition_by, rows)).select(*rows.columns)
-    return rows.subtract(among(stored, rows))
+    candidates = broadcast_if_small(KeyFilter(rows, rows.columns).thin_out(stored))
+    return join_back(rows, candidates, rows.columns, "anti")
 
 
 def enter_in_ledger(store: TableStore, ledger: str, entries: DataFrame, labels: Labels) -> DataFrame:
@@ -29,5 +33,5 @@ def enter_in_ledger(store: TableStore, ledger: str, entries: DataFrame, labels:
     if store.labels(ledger) != labels:
         store.remove_replaced(ledger)
         new = unseen(store, ledger, entries, DAY)
-        store.append(ledger, new.withColumn("batch", F.lit(labels["batch"])), DAY, labels)
+        store.append(ledger, new.withColumn("batch", F.lit(labels["batch"])), DAY, labels, rebalance=False)
     return store.read(ledger, store.last_written(ledger)).where(F.col("batch") == labels["batch"]).drop("batch")

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from feelift import ExperimentTables
 from feelift.sources.raw import read_stream
 from feelift.streaming import activity, daily, prices, quotes
+from feelift.streaming.ledger import enter_in_ledger
 from feelift.streaming.static import StaticCopy
 from feelift.terms import CHECKOUT, PURCHASE, SHOP_PAGE
 from tests.faults import commits_fail, spoil_other_days
@@ -360,3 +361,16 @@ def test_rows_that_wait_in_a_table_need_no_state_and_meet_across_midnight(market
         assert [(row.order_id, row.quoted_scheme_id) for row in store.read(quotes.ORDER_QUOTES).collect()] == [(0, 11)]
     with pytest.raises(ValueError, match="begun with wait_in_table=True"):
         deliver(quotes.stream_order_quotes, **rows)
+
+
+def test_a_ledger_shuffles_a_large_batch_once_and_enters_exactly_its_new_rows(spark, store):
+    def enter(batch, first, last):
+        rows = spark.range(first, last, 1, 2).selectExpr(f"DATE '{day(0)}' AS created_date", "nullif(id, 4950) AS id")
+        return enter_in_ledger(store, "ledger", rows, {"batch": batch})
+
+    enter(0, 0, 5000)
+    with settings(spark, autoBroadcastJoinThreshold="-1"), rows_moved(spark) as moved:
+        new = enter(1, 4900, 9900)
+    assert sorted(row.id for row in new.collect()) == list(range(5000, 9900))
+    # Each entry moves once, and once more as a word of the Bloom filter.
+    assert moved["shuffled"] < 2 * 5000 + 50
