@@ -171,6 +171,13 @@ class ExperimentTables:
     def last_price_seen(self) -> DataFrame:
         return self._last_of(self.quotes)
 
+    @cached_property
+    def _last_schemes(self) -> DataFrame:
+        """The rows of ``last_price_seen``, without the columns that no event is matched by or takes over."""
+        if "last_price_seen" in self._known:
+            return self.last_price_seen
+        return self._last_of(self.quotes.select(*pricing.PRICE_KEY, *pricing.SCHEME_RECENCY))
+
     def _last_of(self, quotes: DataFrame) -> DataFrame:
         parts = pricing.quotes_by_session(quotes, self.config.restrict(self.sources["pricing_logs"]))
         return reduce(DataFrame.union, map(pricing.last_price_seen, parts))
@@ -204,7 +211,7 @@ class ExperimentTables:
 
     @cached_property
     def sessions_with_price(self) -> DataFrame:
-        return sessions.sessions_with_price(*self._together("session_events", "last_price_seen"))
+        return sessions.sessions_with_price(*self._together("session_events", "_last_schemes"))
 
     @cached_property
     def clean_sessions(self) -> DataFrame:
