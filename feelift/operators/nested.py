@@ -23,6 +23,12 @@ class RecordList:
         """Expressions that split the records into one list per field. Select them before any explode."""
         return [f"{self.source}.{field} AS all_{name}" for name, field in self.fields.items()]
 
+    def without_repeats(self, rows: DataFrame) -> DataFrame:
+        """Keep each record of a row's lists once, nulls being equal. The work is quadratic in their length."""
+        lists = [f"all_{name}" for name in self.fields]
+        zipped = rows.selectExpr("*", f"array_distinct(arrays_zip({', '.join(lists)})) AS records").drop(*lists)
+        return zipped.selectExpr("* EXCEPT (records)", *(f"records.{name} AS {name}" for name in lists))
+
     def unnest(self, rows: DataFrame, outer: bool = False) -> DataFrame:
         """Turn the lists into one row per record. With ``outer``, no records give one row of nulls."""
         first, *rest = self.fields

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from feelift.config import ExperimentConfig
 from feelift.functions.geometry import point_text
 from feelift.functions.text import joined, joined_values
-from feelift.operators.joins import join_back
+from feelift.operators.joins import KeyFilter, join_back
 from feelift.operators.nested import RecordList
 from feelift.operators.orders import TAGGED_ZONE
 from feelift.operators.setup import ZONE, by_experiment, drop_invalid_schemes, inside_tested_zones, with_target_group
 from feelift.operators.spatial import ZoneCover
-from feelift.terms import ARM, CELL, DAY, NO_VENDOR, NON_TARGET, PRICING_SESSION, SESSION, TEST
+from feelift.terms import ARM, CELL, DAY, DEVICE, NO_VENDOR, NON_TARGET, PRICING_SESSION, SESSION, TEST
 
 # A session id may recur on another day or in another variant, and is flagged separately there.
 SESSION_DAY = [SESSION, DAY, *ARM]
@@ -78,6 +78,10 @@ _ZONES = RecordList(
 
 _SESSION_DETAILS = set(EVENT_COLUMNS) - {*SESSION_DAY, *PRICED_BY, *EVENTS.fields, *_ZONES.fields, "target_group"}
 
+# Rows of sessions that differ in one of these columns cannot give equal events.
+_IDENTITY = [*SESSION_DAY, PRICING_SESSION, DEVICE, "fullvisitor_id", "visit_id", "zone_id"]
+MAX_EVENTS_COMPARED = 500  # within one list, Spark compares each event with every other
+
 SCHEME_COLUMNS = ["vendor_price_scheme_type", "scheme_id"]
 SESSION_TAGS = [
     "all_events_per_ga_session",
@@ -121,6 +125,18 @@ def session_events(test_sessions: DataFrame, groups: DataFrame, config: Experime
     )
 
 
+def split_by_repeats(test_sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sessions whose events are distinct without a shuffle, and all the others. This runs Spark jobs.
+
+    A session that has one row for a zone can repeat events only within its own list, where the repeats are dropped.
+    Sessions with several rows or a very long list go to the second part, with a few others that hash like them.
+    """
+    keyed = test_sessions.withColumn("identity", F.xxhash64(*_IDENTITY))
+    sizes = keyed.groupBy("identity").agg(F.count("*").alias("copies"), F.max(F.size("all_event_time")).alias("length"))
+    unsure = KeyFilter(sizes.where(f"copies > 1 OR length > {MAX_EVENTS_COMPARED}"), ["identity"])
+    return EVENTS.without_repeats(unsure.strangers(keyed)).drop("identity"), unsure.thin_out(keyed).drop("identity")
+
+
 def sessions_with_events(test_sessions: DataFrame, config: ExperimentConfig) -> DataFrame:
     """The sessions that have rows in ``session_events``, found without unpacking their events."""
     # The overlap is null, not false, when the list is null or holds an event without a vertical.

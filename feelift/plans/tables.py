@@ -207,7 +207,12 @@ class ExperimentTables:
 
     @cached_property
     def session_events(self) -> DataFrame:
-        return distinct_rows(self.events)
+        if "events" in self._known:
+            return distinct_rows(self.events)
+        test_sessions, groups = self._together("test_sessions", "groups")
+        parts = sessions.split_by_repeats(test_sessions)
+        distinct, others = (sessions.session_events(part, groups.distinct(), self.config) for part in parts)
+        return distinct.union(distinct_rows(others))
 
     @cached_property
     def sessions_with_price(self) -> DataFrame:

@@ -1,6 +1,10 @@
+from collections import Counter
+
+from feelift.operators.sessions import MAX_EVENTS_COMPARED
 from feelift.queries import audits, sessions
 from feelift.terms import CHECKOUT, PURCHASE, SHOP_LIST, SHOP_PAGE
 from tests.marketplace import at, box, by, zone
+from tests.metrics import rows_moved
 
 
 def test_the_last_price_is_the_latest_even_if_null_and_ties_go_to_the_greatest_scheme(market):
@@ -65,3 +69,21 @@ def test_switches_are_counted_within_and_across_time_slices(market):
         market.call("s", {"a": scheme, "b": 20}, when=at(seconds=seconds))
     summary = "quotes scheme_count switches first_scheme_id last_scheme_id"
     assert by(market.run(audits.scheme_switches), "vendor_code", summary) == {"a": (5, 3, 3, 10, 12)}
+
+
+def test_every_kind_of_repeat_goes_without_shuffling_the_events_of_single_sessions(spark, market):
+    for number in range(50):
+        market.session(f"s{number}", *[(SHOP_PAGE, "a")] * 40)
+    market.session("within its list", (SHOP_PAGE, "a", 0), (CHECKOUT, "a", 0), (SHOP_PAGE, "a", 0))
+    market.session("long list", *[(SHOP_PAGE, "a", 0)] * (MAX_EVENTS_COMPARED + 1))
+    market.session("zone twice", (SHOP_PAGE, "a"), zones=(1, 1))
+    market.session("empty events")["events"] = [None, {}]
+    for name in ("two rows", None):
+        market.session(name, (SHOP_PAGE, "a"))
+        market.session(name, (SHOP_PAGE, "a"), (CHECKOUT, "a"))
+    market.rows["experiment_setups"] += [row | {"test_name": "renamed"} for row in market.rows["experiment_setups"]]
+    tables = market.tables()
+    with rows_moved(spark) as moved:
+        events = Counter(tables.session_events.collect())
+    assert events == dict.fromkeys(tables.events.collect(), 1) and len(events) == 2009
+    assert moved["shuffled"] < 200
