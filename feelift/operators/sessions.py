Sort fewer events per task in extract_experiment_tables

Symptom: Storing session_events by day sorted every event of a source split in one task, so the task grew with the split until it spilled.
Evidence: On 0.12 GB of sources, whose splits are a third of the full size, that stage held 194 MB in a task, 159 MB of it in the writer's sort. Nothing spills yet at this size.
Fix: Rebalance the sessions by day while their events are still nested, so adaptive execution sizes the tasks that unpack and sort them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3244 -> 2831 s, shuffle 8.76 -> 9.87 GB, spill 1.06 -> 0.00 GB, read 4.19 -> 4.11 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 1212 -> 545 MB; at 6 GB of input CPU 13501 -> 12926 s, shuffle 53.65 -> 60.39 GB, spill 12.93 -> 4.34 GB, read 25.06 -> 24.40 GB, longest task 59 -> 45 s, peak JVM execution memory of a task 1227 -> 906 MB; with hot keys, at 1 GB of input CPU 2986 -> 3026 s, shuffle 8.73 -> 9.85 GB, spill 0.55 -> 0.00 GB, read 4.17 -> 4.09 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 1212 -> 545 MB.

@@ -81,6 +81,7 @@ _SESSION_DETAILS = set(EVENT_COLUMNS) - {*SESSION_DAY, *PRICED_BY, *EVENTS.field
 # Rows of sessions that differ in one of these columns cannot give equal events.
 _IDENTITY = [*SESSION_DAY, PRICING_SESSION, DEVICE, "fullvisitor_id", "visit_id", "zone_id"]
 MAX_EVENTS_COMPARED = 500  # within one list, Spark compares each event with every other
+_SLICES_PER_DAY = 8
 
 SCHEME_COLUMNS = ["vendor_price_scheme_type", "scheme_id"]
 SESSION_TAGS = [
@@ -137,6 +138,15 @@ def split_by_repeats(test_sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return EVENTS.without_repeats(unsure.strangers(keyed)).drop("identity"), unsure.thin_out(keyed).drop("identity")
 
 
+def gathered_by_day(test_sessions: DataFrame) -> DataFrame:
+    """The sessions in tasks of few days each, which adaptive execution sizes however large a day is.
+
+    Spark never splits what one task sends to another, so a day goes in slices in case its source is stored by day.
+    """
+    sliced = test_sessions.withColumn("slice", F.pmod(F.xxhash64(SESSION), F.lit(_SLICES_PER_DAY)))
+    return sliced.hint("rebalance", DAY, "slice").drop("slice")
+
+
 def sessions_with_events(test_sessions: DataFrame, config: ExperimentConfig) -> DataFrame:
     """The sessions that have rows in ``session_events``, found without unpacking their events."""
     # The overlap is null, not false, when the list is null or holds an event without a vertical.

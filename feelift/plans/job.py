@@ -119,6 +119,9 @@ class AnalysisJob:
         """Whether a table is complete and was made from this job's sources and parameters."""
         return self.store.labels(name) == self._labels
 
+    def _rows_to_write(self, tables: ExperimentTables, name: str) -> DataFrame:
+        return tables.distinct_events(by_day=True) if name == "session_events" else getattr(tables, name)
+
     def _write(self, name: str, rows: DataFrame) -> None:
         """Other tools find the report in ``<output_dir>/published/full_report``."""
         # The tables by day are the largest, and a shuffled copy of one takes several times the space of its files.
@@ -152,7 +155,7 @@ class AnalysisJob:
 
     def _store_step(self, tables: ExperimentTables, names: Sequence[str]) -> ExperimentTables:
         """Write those of the tables that are not current, and carry on from the stored copies."""
-        missing = {name: getattr(tables, name) for name in names if not self.is_current(name)}
+        missing = {name: self._rows_to_write(tables, name) for name in names if not self.is_current(name)}
         written = in_parallel(self.spark, *(partial(self.save, name, rows) for name, rows in missing.items()))
         kept = {name: self.store.read(name) for name in names if name not in missing}
         return tables.using(**kept, **dict(zip(missing, written)))

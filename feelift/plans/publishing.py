@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feelift.config import DEFAULT, ExperimentConfig
 from feelift.operators.sessions import PRICED_SESSION
 from feelift.plans.job import REPORT, TABLES, AnalysisJob
+from feelift.plans.tables import ExperimentTables
 from feelift.sources.catalog import Buckets, CatalogStore
 from feelift.terms import DAY, TEST
 
@@ -38,6 +39,10 @@ class CatalogJob(AnalysisJob):
         self.store = CatalogStore(spark, namespace, self.store.root)
         self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def _rows_to_write(self, tables: ExperimentTables, name: str) -> DataFrame:
+        """No table is stored by day here, and the buckets decide how many events a task sorts."""
+        return getattr(tables, name)
+
     def _write(self, name: str, rows: DataFrame) -> None:
         buckets = Buckets(BUCKET_KEYS[name], self._buckets) if name in BUCKET_KEYS else None
         self.store.write(name, rows, buckets, self._labels)

@@ -207,10 +207,19 @@ class ExperimentTables:
 
     @cached_property
     def session_events(self) -> DataFrame:
+        return self.distinct_events()
+
+    def distinct_events(self, by_day: bool = False) -> DataFrame:
+        """The rows of ``session_events``, with ``by_day`` laid out for storing by day. This runs Spark jobs.
+
+        Such a write sorts all of a task's rows, and one split of the source unpacks to more events than fit in
+        memory. So the sessions are dealt out first, while their events are still nested and cheap to move.
+        """
         if "events" in self._known:
             return distinct_rows(self.events)
         test_sessions, groups = self._together("test_sessions", "groups")
-        parts = sessions.split_by_repeats(test_sessions)
+        single, repeated = sessions.split_by_repeats(test_sessions)
+        parts = (sessions.gathered_by_day(single) if by_day else single, repeated)
         distinct, others = (sessions.session_events(part, groups.distinct(), self.config) for part in parts)
         return distinct.union(distinct_rows(others))
 

@@ -44,7 +44,10 @@ def _event_log(spark, folder: Path) -> Iterator[None]:
 
 @contextmanager
 def rows_moved(spark) -> Iterator[Counter]:
-    """After the block, holds the rows that it ``shuffled`` and those that were ``written`` to tables."""
+    """After the block, holds the rows that it ``shuffled`` and those that were ``written`` to tables.
+
+    ``most_written`` is the largest number of rows that one task wrote.
+    """
     moved = Counter()
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, Path(folder)):
@@ -54,6 +57,7 @@ def rows_moved(spark) -> Iterator[Counter]:
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 moved["written"] += task["Output Metrics"]["Records Written"]
+                moved["most_written"] = max(moved["most_written"], task["Output Metrics"]["Records Written"])
 
 
 def files_of(rows) -> set[str]:

@@ -1,5 +1,6 @@
 """Reruns, restarts and failures of the batch job."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from feelift.operators import orders, pricing, sessions
 from feelift.plans.job import REPORT, STORED_BY_DAY, TABLES, AnalysisJob
 from feelift.terms import PURCHASE, SHOP_PAGE
 from tests.marketplace import at, by, day
-from tests.metrics import rows_moved
+from tests.metrics import rows_moved, settings
 from tests.sql_check import SqlResults, assert_same_rows
 
 
@@ -111,3 +112,25 @@ def test_tables_are_stored_by_day_without_another_shuffle(spark, new_job, store)
             job.save(name, rows)
     assert (moved["shuffled"], moved["written"]) == (0, 100 * len(STORED_BY_DAY))
     assert [store.read(name, [day(1)]).count() for name in STORED_BY_DAY] == [50] * len(STORED_BY_DAY)
+
+
+def test_the_events_of_one_source_file_and_day_are_sorted_by_several_tasks(spark, market, store):
+    for number in range(200):
+        market.session(f"s{number}", *[(SHOP_PAGE, "a")] * 20, priced=False)
+    job = AnalysisJob(spark, market.save(), output_dir=store.root)
+    as_if_large = {"adaptive_advisoryPartitionSizeInBytes": "1k", "adaptive_coalescePartitions_minPartitionSize": "1"}
+    with settings(spark, shuffle_partitions="32", **as_if_large), rows_moved(spark) as moved:
+        job.extract(["session_events"])
+    assert moved["written"] == 4000 and moved["most_written"] < 1500
+    assert moved["shuffled"] < 1000
+
+
+def test_events_stored_by_day_keep_null_keys_and_empty_lists_and_lose_their_repeats(market, store):
+    for name in ("twice", "twice", None, None):
+        market.session(name, (SHOP_PAGE, "a"), (PURCHASE, None))
+    market.session(None, (SHOP_PAGE, "b"), when=at(days=1))["ga_dps_session_id"] = None
+    market.session("empty")
+    market.session("null")["events"] = None
+    AnalysisJob(market.spark, market.save(), output_dir=store.root).extract(["session_events"])
+    stored = Counter(store.read("session_events").collect())
+    assert stored == dict.fromkeys(market.tables().events.collect(), 1) and len(stored) == 7
