Size the price tasks of analysis_with_restart by their real rows

Symptom: The tasks that pick each session's last price sort their rows twice, and got more rows than planned when calls take part in several tests.
Evidence: On 0.12 GB of sources they were the largest tasks of the extraction that this query runs, at 218 MB. Their number came from the vendors of a call alone, though each vendor gives a row per test.
Fix: Count vendors times tests when choosing the number of tasks and the busiest sessions.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3156 -> 3250 s, shuffle 8.91 -> 10.02 GB, spill 0.55 -> 0.00 GB, read 4.17 -> 4.09 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1212 -> 545 MB; at 6 GB of input CPU 13133 -> 13002 s, shuffle 54.50 -> 61.24 GB, spill 13.02 -> 4.34 GB, read 24.96 -> 24.29 GB, longest task 55 -> 38 s, peak JVM execution memory of a task 1831 -> 906 MB; with hot keys, at 1 GB of input CPU 3234 -> 3259 s, shuffle 8.86 -> 9.98 GB, spill 1.37 -> 0.00 GB, read 4.15 -> 4.08 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 943 -> 545 MB.

@@ -98,8 +98,11 @@ def quotes_by_session(quotes: DataFrame, pricing_logs: DataFrame) -> list[DataFr
 
     The quotes of a session differ in little but the vendor, so they compress far better if they move together. The
     busiest sessions, such as a crawler's, are a part of their own that stays in place, to be reduced before it moves.
+
+    A call gives a quote for each of its vendors in each of its tests, and the tasks are sized for that many.
     """
-    calls = pricing_logs.selectExpr("customer.session.id", "array_size(vendors.id) AS quotes").dropna()
+    per_call = "bigint(array_size(vendors.id)) * array_size(customer.experiments.id) AS quotes"
+    calls = pricing_logs.selectExpr("customer.session.id", per_call).dropna()
     total = calls.agg(F.sum("quotes")).first()[0] or 0
     busy = calls.groupBy("id").agg(F.sum("quotes").alias("quotes")).where(F.col("quotes") > BUSY_SESSION_QUOTES)
     busiest = [row.id for row in busy.orderBy(F.desc("quotes")).take(_BUSIEST_SESSIONS)]
