Count daily and overall funnels apart in analysis_with_restart

Symptom: One task kept the distinct sessions, devices, vendors and zones of every day and of the whole test in a single hash table.
Evidence: On 0.12 GB of sources that stage held 207 MB in a task, 151 MB of it in the aggregate, in the extraction that this query runs.
Fix: Count the days and the whole test in separate stages that read the same shuffled visits.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3156 -> 3250 s, shuffle 8.91 -> 10.02 GB, spill 0.55 -> 0.00 GB, read 4.17 -> 4.09 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1212 -> 545 MB; at 6 GB of input CPU 13133 -> 13002 s, shuffle 54.50 -> 61.24 GB, spill 13.02 -> 4.34 GB, read 24.96 -> 24.29 GB, longest task 55 -> 38 s, peak JVM execution memory of a task 1831 -> 906 MB; with hot keys, at 1 GB of input CPU 3234 -> 3259 s, shuffle 8.86 -> 9.98 GB, spill 1.37 -> 0.00 GB, read 4.15 -> 4.08 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 943 -> 545 MB.

@@ -1,7 +1,7 @@
 """Funnel counts and conversion rates per scope and variant.
 
 Events are first reduced to visits, which keep only what the funnel needs. Each visit is flagged
-with what its whole session saw, and all counts of all scopes then come from one aggregation.
+with what its whole session saw, and all counts of all scopes then come from one aggregation per grain.
 
 The lower funnel starts at a vendor's page and counts only events at a vendor. The upper funnel
 starts with the session, so it also counts events without a vendor and has no single target group.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feelift.functions.decimals import rate
 from feelift.operators.aggregates import distinct_counts
-from feelift.operators.grain import Grain, keys_of
+from feelift.operators.grain import Grain, daily_part, keys_of
 from feelift.operators.joins import join_back
 from feelift.operators.sessions import SESSION_DAY
 from feelift.terms import (
@@ -109,7 +109,14 @@ def in_scopes(flagged: DataFrame) -> DataFrame:
 
 
 def funnel_counts(flagged: DataFrame, grain: Grain) -> DataFrame:
-    """The distinct counts of both funnels, from which the three conversion tables are projected."""
+    """The distinct counts of both funnels, from which the three conversion tables are projected.
+
+    A task holds every distinct member of every scope that it meets. The days and the whole test share none of
+    these entries, so they are counted in tasks of their own, which read the same shuffled visits.
+    """
+    if grain is Grain.BOTH:
+        daily, overall = (funnel_counts(flagged, part) for part in (Grain.PER_DAY, Grain.OVERALL))
+        return daily_part(daily).unionByName(overall, allowMissingColumns=True)
     return distinct_counts(in_scopes(grain.spread(flagged)), grain.keys, LOWER_COUNTS | UPPER_COUNTS)
 
 
