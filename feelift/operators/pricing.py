@@ -103,9 +103,12 @@ def quotes_by_session(quotes: DataFrame, pricing_logs: DataFrame) -> list[DataFr
     """
     per_call = "bigint(array_size(vendors.id)) * array_size(customer.experiments.id) AS quotes"
     calls = pricing_logs.selectExpr("customer.session.id", per_call).dropna()
-    total = calls.agg(F.sum("quotes")).first()[0] or 0
-    busy = calls.groupBy("id").agg(F.sum("quotes").alias("quotes")).where(F.col("quotes") > BUSY_SESSION_QUOTES)
-    busiest = [row.id for row in busy.orderBy(F.desc("quotes")).take(_BUSIEST_SESSIONS)]
+    # The rollup adds the total of all sessions under a null id, so that one scan gives both.
+    sums = calls.rollup("id").agg(F.sum("quotes").alias("quotes"))
+    busy = sums.where(F.isnull("id") | (F.col("quotes") > BUSY_SESSION_QUOTES))
+    largest = dict(busy.orderBy(F.desc("quotes"), "id").take(_BUSIEST_SESSIONS + 1))
+    total = largest.pop(None, 0)
+    busiest = list(largest)
 
     cores = quotes.sparkSession.sparkContext.defaultParallelism
     tasks = max(total // _QUOTES_PER_TASK + 1, min(total // BUSY_SESSION_QUOTES + 1, cores))

@@ -46,7 +46,7 @@ def _event_log(spark, folder: Path) -> Iterator[None]:
 def rows_moved(spark) -> Iterator[Counter]:
     """After the block, holds the rows that it ``shuffled`` and those that were ``written`` to tables.
 
-    ``most_written`` is the largest number of rows that one task wrote.
+    ``most_written`` is the largest number of rows that one task wrote, and ``read`` counts those taken from files.
     """
     moved = Counter()
     with tempfile.TemporaryDirectory() as folder:
@@ -56,6 +56,7 @@ def rows_moved(spark) -> Iterator[Counter]:
             if task := event.get("Task Metrics"):
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                moved["read"] += task["Input Metrics"]["Records Read"]
                 moved["written"] += task["Output Metrics"]["Records Written"]
                 moved["most_written"] = max(moved["most_written"], task["Output Metrics"]["Records Written"])
 
