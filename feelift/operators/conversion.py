@@ -36,14 +36,16 @@ from feelift.terms import (
 VISIT = [*SESSION_DAY, PRICING_SESSION, DEVICE, "vendor_code", "target_group"]
 AT_VENDOR = "vendor_code IS NOT NULL"
 
+_CHECKOUT_WORD, _PURCHASE_WORD = "checkout", "transaction"
+
 # A completed checkout goes by the last two, which also accept other actions with these words in their name.
 STEPS = {
     "listed": f"event_action = '{SHOP_LIST}'",
     "viewed": f"event_action = '{SHOP_PAGE}'",
     "checked_out": f"event_action = '{CHECKOUT}'",
     "bought": f"event_action = '{PURCHASE}'",
-    "any_checkout": "contains(event_action, 'checkout')",
-    "any_transaction": "contains(event_action, 'transaction')",
+    "any_checkout": f"contains(event_action, '{_CHECKOUT_WORD}')",
+    "any_transaction": f"contains(event_action, '{_PURCHASE_WORD}')",
 }
 
 # Each count with the column whose distinct values it counts, and the visits that it takes.
@@ -72,17 +74,23 @@ def visits(events: DataFrame, detail: Sequence[str] = ("zone_id",)) -> DataFrame
     return events.groupBy(*VISIT, *detail).agg(*steps)
 
 
-def flag_visits(stored_visits: DataFrame) -> DataFrame:
-    """Add what a visit's session did as a whole. The visits are read twice and may be repeated.
+def flag_visits(stored_visits: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+    """Add what a visit's session did as a whole. The visits may be repeated.
 
     ``treated`` says whether the session met a target-group vendor; it is null if the session has no
     id or met no vendor. ``completed`` says whether it both checked out and bought in this visit's
-    target group.
+    target group. The visits are read twice, unless the ``session_summaries`` of the same events are given.
     """
+    sessions = _flags_from_visits(stored_visits) if summaries is None else _flags_from_summaries(summaries)
+    flagged = join_back(stored_visits, sessions, SESSION_DAY, "left")
+    return flagged.withColumn("completed", F.array_contains("completed", F.col("target_group")))
+
+
+def _flags_from_visits(stored_visits: DataFrame) -> DataFrame:
     group = F.col("target_group")
     checked_out_in = F.collect_set(F.when(F.col("any_checkout"), group))
     bought_in = F.collect_set(F.when(F.col("any_transaction"), group))
-    sessions = (
+    return (
         stored_visits.where(f"{AT_VENDOR} AND {SESSION} IS NOT NULL")
         .groupBy(*SESSION_DAY)
         .agg(
@@ -90,8 +98,17 @@ def flag_visits(stored_visits: DataFrame) -> DataFrame:
             F.array_intersect(checked_out_in, bought_in).alias("completed"),
         )
     )
-    flagged = join_back(stored_visits, sessions, SESSION_DAY, "left")
-    return flagged.withColumn("completed", F.array_contains("completed", group))
+
+
+def _flags_from_summaries(summaries: DataFrame) -> DataFrame:
+    def is_completed(group: Column, actions: Column) -> Column:
+        return (group != NO_VENDOR) & actions.contains(_CHECKOUT_WORD) & actions.contains(_PURCHASE_WORD)
+
+    return summaries.where(f"session_in_treatment_flag IS NOT NULL AND {SESSION} IS NOT NULL").select(
+        *SESSION_DAY,
+        (F.col("session_in_treatment_flag") == "Y").alias("treated"),
+        F.map_keys(F.map_filter("event_strings", is_completed)).alias("completed"),
+    )
 
 
 def in_scopes(flagged: DataFrame) -> DataFrame:

@@ -142,13 +142,12 @@ class AnalysisJob:
                 tables = self._store_step(tables, [name for name in step if name in names])
             return tables
 
-        def store_tags(tables: ExperimentTables) -> None:
-            if not all(self.is_current(name) for name in _TAG_TABLES if name in names):
-                store(tables.using(session_summaries=materialize(tables.session_summaries)), _TAG_TABLES)
-
         def store_sessions(tables: ExperimentTables) -> None:
             priced = store(tables, ["last_price_seen", "session_events"], ["sessions_with_price"])
-            in_parallel(self.spark, partial(store_tags, priced), partial(store, priced, _CONVERSION_TABLES))
+            if not all(self.is_current(name) for name in _TAG_TABLES if name in names):
+                # The conversion tables take their session flags from these summaries too.
+                priced = priced.using(session_summaries=materialize(priced.session_summaries))
+            in_parallel(self.spark, partial(store, priced, _TAG_TABLES), partial(store, priced, _CONVERSION_TABLES))
 
         setup = store(self.tables, _SETUP_TABLES)
         in_parallel(self.spark, partial(store, setup, ["order_fact"], ["clean_orders"]), partial(store_sessions, setup))

@@ -268,13 +268,15 @@ class ExperimentTables:
         return devices.device_outcomes(self.exposures, self.clean_orders, self.sources["session_orders"], self.config)
 
     def flagged_visits(self, detail: Sequence[str] = (), upper_funnel: bool = False) -> DataFrame:
-        """The enriched sessions, reduced to visits that keep the ``detail`` columns. This runs a Spark job.
+        """The enriched sessions, reduced to visits that keep the ``detail`` columns. This may run a Spark job.
 
         Events without a vendor count in the upper funnel only, and are left out unless it is wanted.
         """
         wanted = "true" if upper_funnel else conversion.AT_VENDOR
-        visits = self._clean(lambda events: conversion.visits(events.where(wanted), detail))
-        return conversion.flag_visits(materialize(visits.drop(PRICING_SESSION)))
+        visits = self._clean(lambda events: conversion.visits(events.where(wanted), detail)).drop(PRICING_SESSION)
+        if "session_summaries" in self._known:
+            return conversion.flag_visits(visits, self.session_summaries)
+        return conversion.flag_visits(materialize(visits))
 
     def funnel_counts(self, grain: Grain, upper_funnel: bool = True) -> DataFrame:
         """The counts behind the conversion tables. Without ``upper_funnel``, only the lower one's hold."""
